@@ -149,7 +149,7 @@ def _read_clause(token: re.Match, tokens: Iterator[re.Match], field: str, requir
         # A question mark that only ends a word is punctuation.
         clause = _leaf("pattern", field, text=word)
     elif any(map(str.isalnum, word)):
-        clause = _leaf("all" if require_all else "any", field, text=word)
+        clause = _leaf("all" if require_all else "any", field, text=word.lower())
     else:
         return None
     return _boosted(clause, token["boost"])
@@ -166,6 +166,8 @@ def _leaf(kind: str, field: str, text: str = "", slack: int = 0, **bounds: float
 
 
 def _group(children: list[Clause]) -> Clause:
+    """A repeated clause counts once, like a repeated word of a plain search."""
+    children = list(dict.fromkeys(children))
     if len(children) == 1 and children[0].role in ("must", "should"):
         return children[0]._replace(role="should")
     return Clause("group", children=tuple(children))

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sparkdocs.functions.columns import ColumnOrName, as_column, bind
-from sparkdocs.functions.text import TERM_CHARACTER, terms
+from sparkdocs.functions.text import TERM_CHARACTER, labelled, terms
 
 # The label of texts in any other language, which get the standard analyzer.
 OTHER = "und"
@@ -21,7 +21,7 @@ class Language(NamedTuple):
     endings: str
 
 
-# Each language's commonest function words, and its inflectional endings without accents.
+# Each language's commonest function words, and its inflectional endings.
 LANGUAGES = {
     "en": Language(
         "a an and are as at be but by for from has have in is it not of on or that the this to was were with",
@@ -29,7 +29,7 @@ LANGUAGES = {
     ),
     "fr": Language(
         "au aux avec ce dans de des du elle en est et il la le les ne ou par pas pour que qui se sur un une",
-        "aient ais ait al ale ales ant aux e ee ees ent er es euse euses eux ez ons s x",
+        "aient ais ait al ale ales ant aux e é ée ées ent er es és euse euses eux ez ons s x",
     ),
     "de": Language(
         "auf das dem den der des die ein eine es für im in ist mit nicht sich sie und von zu",
@@ -37,13 +37,10 @@ LANGUAGES = {
     ),
     "es": Language(
         "al con de del el en es la las lo los no o para por que se su un una y",
-        "a aba ada adas ado ados an ando ar as e en er es ida idas ido idos iendo ir o os s",
+        "a aba ada adas ado ados an ando ar as e en er es ida idas ido idos iendo ir o ó os s",
     ),
 }
 
-_ACCENTED = "áàâäçéèêëíîïóôöúùûü"
-_PLAIN = "aaaaceeeeiiiooouuuu"
-
 
 def detect_language(text: ColumnOrName) -> Column:
     """The language of which the text has the most distinct stop words, or :data:`OTHER` if it has none."""
@@ -69,16 +66,19 @@ def language_of(text: ColumnOrName, declared: ColumnOrName) -> Column:
 def language_terms(text: ColumnOrName, language: ColumnOrName) -> Column:
     """The terms of a text under its language's analyzer, as ``code:stem`` so that languages never mix."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    analyzed = F.coalesce(
-        *[F.when(as_column(language) == code, _stems(lowered, rules)) for code, rules in LANGUAGES.items()], terms(text)
-    )
-    return F.transform(analyzed, lambda term: F.concat_ws(":", language, term))
+
+    def analyze(code: Column) -> Column:
+        stems = [F.when(code == known, _stems(lowered, rules)) for known, rules in LANGUAGES.items()]
+        return labelled(F.coalesce(*stems, terms(text)), code)
+
+    return bind(as_column(language), analyze)
 
 
 def _stems(lowered: Column, language: Language) -> Column:
     """One pass of a pattern that consumes every word, and captures the stem of all but the stop words."""
-    stop_words = "|".join(language.stop_words.translate(str.maketrans(_ACCENTED, _PLAIN)).split())
-    endings = "|".join(language.endings.split())
-    letter = TERM_CHARACTER
-    word = f"(?:{stop_words}|({letter}{{3,}}?|{letter}{{1,2}}+)(?:{endings})?)(?!{letter})"
-    return F.array_remove(F.regexp_extract_all(F.translate(lowered, _ACCENTED, _PLAIN), F.lit(word), 1), "")
+    stop_words, endings, letter = language.stop_words.split(), language.endings.split(), TERM_CHARACTER
+    longest = max(map(len, endings))
+    # The stem takes at once what no ending can reach, then as little more as leaves an ending or nothing.
+    stem = f"{letter}{{1,3}}+(?>(?:{letter}*(?={letter}{{{longest}}}))?){letter}*?"
+    word = f"(?={letter})(?:{'|'.join(stop_words)}|({stem})(?:{'|'.join(endings)})?)(?!{letter})"
+    return F.array_remove(F.regexp_extract_all(lowered, F.lit(word), 1), "")

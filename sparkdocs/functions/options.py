@@ -19,6 +19,16 @@ def name_list(text: ColumnOrName) -> Column:
     return F.when(~F.trim(text).isin("", ALL), F.array_distinct(comma_list(text)))
 
 
+def asked_scopes() -> Column:
+    """A row per name in the array ``indices``, or one for all indices, with the join key ``scope``."""
+    return F.expr("explode(coalesce(transform(indices, name -> '/' || name), array('')))").alias("scope")
+
+
+def offered_scopes() -> Column:
+    """A row for a document's own ``index_name`` and one for all indices, to join with :func:`asked_scopes`."""
+    return F.expr("explode(IF(index_name IS NULL, array(''), array('/' || index_name, '')))").alias("scope")
+
+
 def requires_all(operator: ColumnOrName) -> Column:
     """Whether an operator is AND, in any case. Everything else means OR."""
     return holds(F.upper(operator) == "AND")

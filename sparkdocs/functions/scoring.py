@@ -11,6 +11,9 @@ B = 0.75
 # Scores are compared at this many decimals, so the order of a floating-point sum cannot decide a rank.
 SCORE_DECIMALS = 6
 
+# Scores that are further apart than this never tie, so bounds are loosened by it before they prune.
+SCORE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
+
 
 def idf(doc_freq: Column, doc_count: int) -> Column:
     """BM25's weight of a term that ``doc_freq`` of ``doc_count`` documents hold."""

@@ -31,6 +31,11 @@ def distinct_terms(text: ColumnOrName) -> Column:
     return F.array_distinct(terms(text))
 
 
+def labelled(analyzed: Column, label: ColumnOrName) -> Column:
+    """Each term as ``label:term``, which keeps the terms of different fields, indices or languages apart."""
+    return F.transform(analyzed, lambda term: F.concat(label, F.lit(":"), term))
+
+
 def filter_terms(
     analyzed: Column, stop_words: tuple[str, ...] = (), min_length: int = 1, max_length: int | None = None
 ) -> Column:

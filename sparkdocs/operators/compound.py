@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from sparkdocs.functions import scoring
 from sparkdocs.functions.clauses import MAX_FUZZINESS, NUMBER_FIELDS, STRING_FIELDS, read_clauses
 from sparkdocs.functions.columns import bind, content_key
-from sparkdocs.functions.options import DEFAULT_PAGE_SIZE
+from sparkdocs.functions.options import DEFAULT_PAGE_SIZE, asked_scopes, offered_scopes
 from sparkdocs.functions.predicates import fits_star_pattern
 from sparkdocs.functions.text import terms
 from sparkdocs.operators.matching import scope
-from sparkdocs.operators.postings import EVERY_DOCUMENT, count_terms
+from sparkdocs.operators.postings import EVERY_DOCUMENT, build_postings
 from sparkdocs.operators.vocabulary import similar_terms
-from sparkdocs.plans.balance import join_skewed
+from sparkdocs.plans.balance import join_skewed, never_broadcast, spread
 from sparkdocs.plans.ranking import top_rows
 from sparkdocs.plans.scratch import materialize
 
@@ -49,14 +49,21 @@ def search_definitions(docs: DataFrame, requests: DataFrame, keys: Sequence[str]
     queries = materialize(routes.drop(*keys).distinct().withColumn("read", read_clauses(F.col("definition"))))
     unreadable = join_skewed(routes, queries.select("query", "read.reason").dropna(), ["query"]).select(*keys, "reason")
 
-    leaves = _leaves(queries)
-    nesting, limit, fields, kinds = leaves.agg(
-        F.max(F.size("path")), F.max("size"), F.collect_set("field"), F.collect_set("kind")
+    leaves = materialize(_leaves(queries))
+    nesting, limit, fields, expanded_fields = leaves.selectExpr(
+        "coalesce(max(size(path)), 1)",
+        "coalesce(max(size), 1)",
+        "collect_set(field)",
+        "collect_set(IF(kind IN ('pattern', 'fuzzy'), field, NULL))",
     ).first()
-    postings, dictionary = _field_postings(docs, [name for name in STRING_FIELDS if name in ("text", *fields)])
-    leaf_terms = materialize(_with_strategy(materialize(_leaf_terms(leaves, dictionary, kinds)), leaves))
-    hits = _verified(_leaf_hits(leaf_terms, postings), leaves, docs)
-    ranked = top_rows(_combine_groups(hits, nesting or 1), ["query"], [scoring.best_first()], ["doc_no"], limit or 1, F.col("size"))
+    wanted = _literal_terms(leaves)
+    if expanded_fields:
+        wanted = materialize(wanted.union(_expanded_terms(leaves, _field_values(docs, expanded_fields))))
+    postings, dictionary = _field_postings(_field_values(docs, ["text", *fields]), wanted)
+    known = join_skewed(wanted, dictionary, _TERM).withColumn("weight", F.expr("weight / (1 + distance)"))
+    leaf_terms = materialize(_with_strategy(materialize(known), leaves))
+    hits = _combine_groups(_verified(_leaf_hits(leaf_terms, postings), leaves, docs), nesting)
+    ranked = top_rows(hits, ["query"], [scoring.best_first()], ["doc_no"], limit, F.col("size"))
     return join_skewed(routes, ranked, ["query"]).select(*keys, "hit_rank", "doc_no", "score"), unreadable
 
 
@@ -70,43 +77,46 @@ def _leaves(queries: DataFrame) -> DataFrame:
     )
 
 
-def _field_postings(docs: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Postings with their BM25 ``impact``, and each field's terms with ``doc_freq`` and ``weight``."""
-    values = docs.select(
-        "doc_no", "index_name", "doc_type", F.explode(F.map_from_arrays(F.lit(list(fields)), F.array(*fields)))
-    ).withColumnRenamed("key", "field")
-    marked = F.array_append(terms("value"), EVERY_DOCUMENT)
-    rows = materialize(count_terms(values, ["doc_no", "index_name", "doc_type", "field"], marked))
-    rows = rows.withColumn("dl", F.col("dl") - 1)
+def _field_values(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per document and string ``field`` among ``fields``, with its ``value``."""
+    values = ", ".join(f"'{name}', {name}" for name in STRING_FIELDS if name in fields)
+    return docs.selectExpr("doc_no", "index_name", "doc_type", f"explode(map({values})) AS (field, value)")
+
+
+def _field_postings(values: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The wanted postings with their BM25 ``impact``, and their terms with ``doc_freq`` and ``weight``."""
+    postings = build_postings(values, wanted.selectExpr("array(term) AS terms"), ("doc_no", "field"), terms("value"))
     # One row per field.
-    corpora = rows.where((F.col("term") == EVERY_DOCUMENT) & (F.col("dl") > 0)).groupBy("field")
+    corpora = postings.lengths.where("dl > 0").groupBy("field").agg(F.count("*"), F.avg("dl")).collect()
     impact = weight = F.when(F.col("term") == EVERY_DOCUMENT, 1.0)
-    for field, doc_count, mean_length in corpora.agg(F.count("*"), F.avg("dl")).collect():
+    for field, doc_count, mean_length in corpora:
         impact = impact.when(F.col("field") == field, scoring.saturation(F.col("tf"), F.col("dl"), mean_length))
         weight = weight.when(F.col("field") == field, scoring.idf(F.col("doc_freq"), doc_count))
-    dictionary = rows.groupBy(*_TERM).agg(F.count("*").alias("doc_freq")).withColumn("weight", weight)
-    return rows.withColumn("impact", impact).drop("tf", "dl"), materialize(dictionary)
+    dictionary = postings.rows.groupBy(*_TERM).agg(F.count("*").alias("doc_freq")).withColumn("weight", weight)
+    return postings.rows.withColumn("impact", impact).drop("tf", "dl"), dictionary
 
 
-def _leaf_terms(leaves: DataFrame, dictionary: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """The known terms that each leaf stands for. Leaves without words stand for every document."""
+def _literal_terms(leaves: DataFrame) -> DataFrame:
+    """The terms of the leaves that spell them out. A leaf without words stands for every document."""
     wordless = F.expr("kind IN ('range', 'everything') OR kind = 'exact' AND size(words) = 0")
-    rows = leaves.where("kind NOT IN ('pattern', 'fuzzy')").select(
+    return leaves.where("kind NOT IN ('pattern', 'fuzzy')").select(
         "query",
         "leaf",
         F.when(wordless, "text").otherwise(F.col("field")).alias("field"),
         F.explode(F.when(wordless, F.lit([EVERY_DOCUMENT])).otherwise(F.array_distinct("words"))).alias("term"),
         F.lit(0).alias("distance"),
     )
-    known = dictionary.where(F.col("term") != EVERY_DOCUMENT)
+
+
+def _expanded_terms(leaves: DataFrame, values: DataFrame) -> DataFrame:
+    """All terms of the vocabulary that pattern and fuzzy leaves stand for, with their edit ``distance``."""
+    known = materialize(spread(values).select("field", F.explode(terms("value")).alias("term")).distinct())
     spelled = leaves.select("query", "leaf", "kind", "field", "slack", F.lower("text").alias("token"))
-    if "pattern" in kinds:
-        rows = rows.unionByName(_expand_patterns(spelled.where("kind = 'pattern'"), known).select(*rows.columns))
-    if "fuzzy" in kinds:
-        fuzzy = spelled.where("kind = 'fuzzy'")
-        near = similar_terms(fuzzy.select("token").distinct(), known.selectExpr("term", "0 AS doc_freq"), MAX_FUZZINESS)
-        rows = rows.unionByName(join_skewed(fuzzy, near, ["token"]).where("distance <= slack").select(*rows.columns))
-    return join_skewed(rows, dictionary, _TERM).withColumn("weight", F.expr("weight / (1 + distance)")).drop("distance")
+    fuzzy = spelled.where("kind = 'fuzzy'")
+    near = similar_terms(fuzzy.select("token").distinct(), known.selectExpr("term", "0 AS doc_freq"), MAX_FUZZINESS)
+    columns = ["query", "leaf", *_TERM, "distance"]
+    similar = join_skewed(fuzzy, near, ["token"]).where("distance <= slack").select(*columns)
+    return similar.union(_expand_patterns(spelled.where("kind = 'pattern'"), known).select(*columns))
 
 
 def _expand_patterns(patterns: DataFrame, known: DataFrame) -> DataFrame:
@@ -157,15 +167,15 @@ def _with_strategy(leaf_terms: DataFrame, leaves: DataFrame) -> DataFrame:
 
 def _leaf_hits(leaf_terms: DataFrame, postings: DataFrame) -> DataFrame:
     """``matched`` and ``score`` per leaf and in-scope document, complete for all documents that can be hits."""
-    probes = leaf_terms.withColumn("index", F.explode_outer("indices")).withColumn("scope", F.expr("array_compact(array(index))"))
-    offered = postings.withColumn("scope", F.expr("explode(array(array(index_name), array()))"))
+    probes, offered = leaf_terms.select("*", asked_scopes()), postings.select("*", offered_scopes())
 
     def scanned(which: str) -> DataFrame:
         pairs = join_skewed(offered, probes.where(which), [*_TERM, "scope"])
         return pairs.where("doc_types IS NULL OR array_contains(doc_types, doc_type)")
 
     candidates = scanned("lead").select("query", "doc_no").distinct()
-    looked_up = join_skewed(candidates, leaf_terms.where("NOT scan"), ["query"]).join(postings, ["doc_no", *_TERM])
+    lookups = join_skewed(candidates, leaf_terms.where("NOT scan"), ["query"])
+    looked_up = lookups.join(never_broadcast(postings), ["doc_no", *_TERM])
     pair = ["query", "leaf", "doc_no", F.expr("weight * impact AS score")]
     pairs = scanned("scan").select(*pair).union(looked_up.select(*pair))
     return pairs.groupBy("query", "leaf", "doc_no").agg(F.count("*").alias("matched"), F.sum("score").alias("score"))
@@ -173,7 +183,7 @@ def _leaf_hits(leaf_terms: DataFrame, postings: DataFrame) -> DataFrame:
 
 def _verified(leaf_hits: DataFrame, leaves: DataFrame, docs: DataFrame) -> DataFrame:
     """The leaves that hold. Phrases, exact values and ranges are checked on the document itself."""
-    hits = join_skewed(leaf_hits, leaves, ["query", "leaf"]).where("matched >= required")
+    hits = materialize(join_skewed(leaf_hits, leaves, ["query", "leaf"]).where("matched >= required"))
     needs_document = F.col("kind").isin("phrase", "exact", "range")
 
     def own(names: Sequence[str]) -> Column:

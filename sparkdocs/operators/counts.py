@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkdocs.functions.options import asked_scopes, offered_scopes
+from sparkdocs.functions.text import distinct_terms
 from sparkdocs.operators.matching import find_hits, plan_searches, scope, words
 from sparkdocs.operators.postings import Postings, build_postings
-from sparkdocs.functions.text import distinct_terms
 from sparkdocs.plans.balance import join_skewed, spread
 from sparkdocs.plans.ordered import with_preceding
 from sparkdocs.plans.scratch import materialize
@@ -38,17 +39,13 @@ def estimate_hits(docs: DataFrame, requests: DataFrame) -> DataFrame:
     held = spread(docs).select("doc_no", "index_name", "doc_type", F.explode(distinct_terms("text")).alias("term"))
     sketches = (
         join_skewed(held, searches.select(F.explode("terms").alias("term")).distinct(), ["term"], "left_semi")
-        .withColumn("indices", F.explode(F.array(F.array("index_name"), F.array())))
-        .groupBy("term", "indices", "doc_type")
+        .select("*", offered_scopes())
+        .groupBy("term", "scope", "doc_type")
         .agg(F.hll_sketch_agg("doc_no", _SKETCH_BITS).alias("sketch"))
     )
-    probes = (
-        searches.select("search_id", "doc_types", "terms", F.explode_outer("indices").alias("index_name"))
-        .select("search_id", "doc_types", F.array_compact(F.array("index_name")).alias("indices"), F.explode("terms"))
-        .withColumnRenamed("col", "term")
-    )
+    probes = searches.select("search_id", "doc_types", F.explode("terms").alias("term"), asked_scopes())
     estimates = (
-        join_skewed(probes, sketches, ["term", "indices"])
+        join_skewed(probes, sketches, ["term", "scope"])
         .where("doc_types IS NULL OR array_contains(doc_types, doc_type)")
         .groupBy("search_id")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
@@ -68,7 +65,7 @@ def count_as_of(stored: DataFrame, writes: DataFrame, requests: DataFrame) -> Da
     postings = build_postings(_versions(stored, writes), searches, key=("version",), scored=False)
     queries = plan_searches(postings, searches, share_common=True)
     steps = (
-        find_hits(postings, queries.plans)
+        find_hits(postings, queries.probes)
         .where("shared_score IS NULL")
         .selectExpr("query", "stack(2, version.since, 1, version.until, -1) AS (sent_at, step)")
         .where("step = 1 OR sent_at IS NOT NULL")
@@ -104,7 +101,7 @@ def _count_per_route(postings: Postings, searches: DataFrame, keys: Sequence[str
     """Counts that add up per search: the own half of a split search leaves out what the shared half counts."""
     queries = plan_searches(postings, searches, share_common=True)
     counts = (
-        find_hits(postings, queries.plans)
+        find_hits(postings, queries.probes)
         .groupBy("query", *by)
         .agg(
             F.expr("count_if(shared_score IS NULL) AS total"),

@@ -32,7 +32,7 @@ def find_purged(stored: DataFrame, purges: DataFrame) -> DataFrame:
     """``doc_no`` and ``index_name`` of each document that at least one of the searches matches."""
     searches = purges.select("saved_id", *words(), *scope())
     postings = build_postings(stored, searches, key=("doc_no", "index_name"), scored=False)
-    hits = find_hits(postings, plan_searches(postings, searches).plans)
+    hits = find_hits(postings, plan_searches(postings, searches, share_common=True).probes)
     return materialize(hits.select("doc_no", "index_name").distinct())
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkdocs.functions.columns import bind
 from sparkdocs.functions.options import ALL, requires_all
-from sparkdocs.functions.text import ANALYZERS
+from sparkdocs.functions.text import ANALYZERS, labelled
 from sparkdocs.operators.filters import TEXT_FIELDS
 from sparkdocs.operators.matching import match
 from sparkdocs.operators.postings import build_postings
@@ -26,17 +27,24 @@ def match_in_fields(docs: DataFrame, saved: DataFrame) -> DataFrame:
     asked = F.coalesce(*[F.when(F.col("analyzer") == name, analyzer("q")) for name, analyzer in ANALYZERS.items()])
     searches = requests.select(
         "saved_id",
-        _labelled(asked, F.concat_ws(":", "analyzer", "field_name")).alias("terms"),
+        labelled(asked, F.concat_ws(":", "analyzer", "field_name")).alias("terms"),
         requires_all("default_op").alias("require_all"),
     )
-    views = [F.array().cast("array<string>")]
     # There are only twelve combinations of analyzer and field.
-    for analyzer, field in requests.select("analyzer", "field_name").distinct().collect():
-        pooled = F.concat(*map(ANALYZERS[analyzer], TEXT_FIELDS if field == ALL else [field]))
-        views.append(_labelled(pooled, F.lit(f"{analyzer}:{field}")))
-    hits = match(build_postings(docs, searches, analyzed=F.concat(*views), scored=False), searches)
+    views = [tuple(view) for view in requests.select("analyzer", "field_name").distinct().collect()]
+    hits = match(build_postings(docs, searches, analyzed=_terms_of_views(views), scored=False), searches)
     return hits.select("saved_id", "doc_no", F.col("matched").cast("int").alias("matched_terms"))
 
 
-def _labelled(analyzed: Column, label: Column) -> Column:
-    return F.transform(F.array_distinct(analyzed), lambda term: F.concat(label, F.lit(":"), term))
+def _terms_of_views(views: list[tuple[str, str]]) -> Column:
+    """A document's labelled terms under each (analyzer, field), running no analyzer twice on one field."""
+    labels = {}
+    for analyzer, name in views:
+        for field in TEXT_FIELDS if name == ALL else [name]:
+            labels.setdefault((analyzer, field), []).append(F.lit(f"{analyzer}:{name}"))
+
+    def under_all_labels(analyzer: str, field: str) -> Column:
+        distinct = F.array_distinct(ANALYZERS[analyzer](field))
+        return bind(distinct, lambda held: F.concat(*[labelled(held, label) for label in labels[analyzer, field]]))
+
+    return F.concat(F.array().cast("array<string>"), *[under_all_labels(*source) for source in sorted(labels)])

@@ -50,9 +50,10 @@ def parents_of_matches(docs: DataFrame, requests: DataFrame) -> DataFrame:
     children = with_parents(docs.where("parent_id IS NOT NULL"), docs).where("parent_doc_no IS NOT NULL")
     searches = requests.select("search_id", *words(), *scope())
     postings = build_postings(children, searches, key=("doc_no", "parent_doc_no"), scored=False)
-    queries = plan_searches(postings, searches)
+    queries = plan_searches(postings, searches, share_common=True)
     families = (
-        find_hits(postings, queries.plans)
+        find_hits(postings, queries.probes)
+        .where("shared_score IS NULL")
         .groupBy("query", "parent_doc_no")
         .agg(F.count("*").alias("children"), F.min("doc_no").alias("first_child"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sparkdocs.functions.columns import bind, holds
 from sparkdocs.functions.options import name_list, non_negative, page_bounds
 from sparkdocs.functions.scoring import SCORE_DECIMALS, tf_idf
-from sparkdocs.functions.text import distinct_terms, term_counts, terms
+from sparkdocs.functions.text import distinct_terms, labelled, term_counts, terms
 from sparkdocs.operators.lookup import find_documents
 from sparkdocs.operators.matching import plan_term, share_queries
 from sparkdocs.operators.postings import Postings, build_postings
@@ -45,12 +45,7 @@ def _terms_of_all_views() -> Column:
 
     def views(fields: Column) -> Column:
         title, text = fields[0], fields[1]
-        return F.concat(
-            F.transform(title, lambda term: F.concat(F.lit("title:"), term)),
-            F.transform(text, lambda term: F.concat(F.lit("text:"), term)),
-            title,
-            text,
-        )
+        return F.concat(labelled(title, F.lit("title")), labelled(text, F.lit("text")), title, text)
 
     return bind(F.array(distinct_terms("title"), distinct_terms("text")), views)
 

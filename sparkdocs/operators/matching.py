@@ -13,20 +13,24 @@ quadratic. Three things avoid that, and none of them changes a result:
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkdocs.functions.columns import ColumnOrName, as_column, content_key
-from sparkdocs.functions.options import name_list, non_negative, requires_all
+from sparkdocs.functions.options import asked_scopes, name_list, non_negative, requires_all
 from sparkdocs.functions.text import distinct_terms
 from sparkdocs.operators.postings import EVERY_DOCUMENT, Postings
-from sparkdocs.plans.balance import join_skewed
+from sparkdocs.plans.balance import join_skewed, never_broadcast
+from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.plans.scratch import materialize
 from sparkdocs.settings import COMMON_TERM_DOCS
 
 # What defines a query. ``terms`` is an array of (doc_freq, term, weight), rarest first. ``split``
 # says that another query covers the documents that hold a trailing term.
-_PLAN = ("terms", "leading", "required", "split", "min_score", "scope_index", "scope_type")
+_PLAN = ("terms", "leading", "required", "split", "min_score", "scope", "scope_type")
+
+# Looking a term up for one candidate costs about as much as scanning this many postings.
+_LOOKUP_COST = 5
 
 _OPTIONAL = {
     "indices": "CAST(NULL AS ARRAY<STRING>)",
@@ -41,11 +45,11 @@ class Queries:
     """The distinct queries behind a table of searches.
 
     ``routes`` has a row for each search and each of its queries, with the search's own columns and
-    the key ``query``. ``plans`` has a row for each query.
+    the key ``query``. ``probes`` has a row for each query and each of its terms.
     """
 
     routes: DataFrame
-    plans: DataFrame
+    probes: DataFrame
 
     def per_search(self, per_query: DataFrame) -> DataFrame:
         """Hand the rows computed for each query to the searches that asked for it."""
@@ -73,7 +77,7 @@ def minimum_score(min_score: ColumnOrName = "min_score") -> Column:
 def match(postings: Postings, searches: DataFrame) -> DataFrame:
     """Every hit of every search: the search's own columns, the document's key, ``matched`` and ``score``."""
     queries = plan_searches(postings, searches)
-    hits = find_hits(postings, queries.plans).where("score >= min_score")
+    hits = find_hits(postings, queries.probes).where("score >= min_score")
     return queries.per_search(hits.select("query", *postings.key, "matched", "score"))
 
 
@@ -88,13 +92,12 @@ def plan_searches(postings: Postings, searches: DataFrame, share_common: bool =
     each_term = searches.select(*others, F.explode("terms").alias("term"))
     weighed = (
         join_skewed(each_term, postings.doc_freqs, ["term"], "left")
-        .withColumn("doc_freq", F.coalesce("doc_freq", F.lit(0)))
-        .where("doc_freq > 0 OR require_all")
+        .where("doc_freq IS NOT NULL OR require_all")
         .groupBy(*others)
         .agg(F.sort_array(F.collect_set(plan_term(postings.term_weight))).alias("terms"))
-        .where("terms[0].doc_freq > 0")
-        .withColumn("required", F.expr("IF(require_all, size(terms), 1)"))
-        .withColumn("leading", F.expr("size(terms) - required + 1"))
+        # An unknown term sorts first, and a search that requires one has no hits.
+        .where("terms[0].doc_freq IS NOT NULL")
+        .selectExpr("*", "IF(require_all, size(terms), 1) AS required", "IF(require_all, 1, size(terms)) AS leading")
         .drop("require_all")
     )
     return share_queries(_split_off_common_terms(weighed) if share_common else weighed)
@@ -110,109 +113,81 @@ def share_queries(planned: DataFrame) -> Queries:
 
     If the searches have a page ``depth``, each query gets the deepest that is asked of it.
     """
-    routes = materialize(
-        planned.withColumns({name: F.expr(value) for name, value in _OPTIONAL.items() if name not in planned.columns})
-        .withColumn("scope_index", F.explode_outer("indices"))
-        .withColumn("scope_type", F.explode_outer("doc_types"))
+    given = planned.columns
+    depth = ["depth"] if "depth" in given else []
+    scoped = (
+        planned.selectExpr("*", *[f"{value} AS {name}" for name, value in _OPTIONAL.items() if name not in given])
+        .select("*", asked_scopes(), F.explode_outer("doc_types").alias("scope_type"))
         .withColumn("query", content_key(*_PLAN))
-        .drop("indices", "doc_types")
     )
-    if "depth" in routes.columns:
-        plans = routes.groupBy("query", *_PLAN).agg(F.max("depth").alias("depth"))
-    else:
-        plans = routes.select("query", *_PLAN).distinct()
-    return Queries(routes.drop(*_PLAN), plans)
+    routes = scoped.drop("indices", "doc_types", *_PLAN)
+    plans = last_per_key(scoped.select("query", *depth, *_PLAN), ["query"], "depth" if depth else "required")
+    each_term = plans.selectExpr("*", "posexplode(terms) AS (place, planned)").select("*", "planned.*")
+    probes = lead_with(each_term, F.expr("place < leading")).drop("terms", "leading", "place", "planned")
+    # Both come from the same shuffle, so one write stores them.
+    both = materialize(routes.unionByName(probes, allowMissingColumns=True))
+    return Queries(both.where("term IS NULL").select(*routes.columns), both.dropna(subset="term").select(*probes.columns))
+
 
+def lead_with(probes: DataFrame, leads: Column) -> DataFrame:
+    """Set which probes lead, and note on all of a query's probes what that means for the query.
+
+    ``visits`` are the postings of its leading terms in the whole store. A search for everything counts
+    none: there are few such queries, so together they visit each document only a few times.
+    """
+    query = Window.partitionBy("query")
+    return probes.withColumn("leads", leads).withColumns(
+        {
+            "visits": F.expr(f"sum(IF(leads AND term != '{EVERY_DOCUMENT}', doc_freq, 0D))").over(query),
+            "trailing_count": F.expr("count_if(NOT leads)").over(query),
+            "trailing_weight": F.expr("sum(IF(leads, 0D, weight))").over(query),
+        }
+    )
 
-def find_hits(postings: Postings, plans: DataFrame, floor: Column | None = None) -> DataFrame:
+
+def find_hits(postings: Postings, probes: DataFrame, floor: Column | None = None) -> DataFrame:
     """The documents that hold the required number of each query's terms.
 
     Rows have ``query``, ``min_score``, the document's key, ``matched`` and ``score``. For a split
     query, ``shared_score`` is the score that the shared query gives the same document; it is null
     where no other query of the search finds the document. ``min_score`` is not applied. ``floor`` is
-    a score, per plan, below which the caller has no use for a hit; such hits may be missing.
+    a score, per query, below which the caller has no use for a hit; such hits may be missing.
     """
-    has_trailing = F.col("leading") < F.size("terms")
-    direct = _find_candidates(postings, plans.where(~has_trailing))
-    verified = _find_and_verify(postings, plans.where(has_trailing), F.lit(0.0) if floor is None else floor)
-    return verified.unionByName(direct, allowMissingColumns=True).where("matched >= required").drop("required", "split")
-
-
-def sum_over(plan_terms: Column, field: str) -> Column:
-    """The sum of ``doc_freq`` or ``weight`` over some of a query's terms."""
-    return F.aggregate(plan_terms[field], F.lit(0.0), lambda total, value: total + value)
-
-
-def leading_terms() -> Column:
-    return F.slice("terms", 1, F.col("leading"))
+    hit = [*(name for name in ("query", "required", "min_score", "depth") if name in probes.columns), *postings.key]
+    held = postings.rows.select(*postings.key, "term", postings.impact.alias("impact"))
 
+    def candidates(which: str, *carried: str) -> DataFrame:
+        pairs = postings.offered.join(probes.where(f"leads AND {which}"), ["term", "scope"])
+        pairs = pairs.where("scope_type IS NULL OR scope_type = doc_type")
+        return pairs.groupBy(*hit, *carried).agg(F.expr("count(*) AS matched"), F.expr("sum(weight * impact) AS score"))
 
-def _trailing_terms() -> Column:
-    return F.slice("terms", F.col("leading") + 1, F.size("terms"))
+    hopeful = candidates("trailing_count > 0", "split", "trailing_count", "trailing_weight").where(
+        "matched + trailing_count >= required"
+    )
+    if floor is not None:
+        hopeful = hopeful.where(F.col("score") + F.col("trailing_weight") * postings.max_impact >= floor)
+    verified = (
+        join_skewed(hopeful, probes.where("NOT leads").select("query", "term", "weight"), ["query"])
+        .join(never_broadcast(held), [*postings.key, "term"], "left")
+        .groupBy(*hit, "split", "matched", "score")
+        .agg(F.expr("count(impact) AS more_matched"), F.expr("sum(weight * impact) AS more_score"))
+        .selectExpr(*hit, "matched + more_matched", "score + coalesce(more_score, 0D)", "IF(split, more_score, NULL)")
+    )
+    complete = candidates("trailing_count = 0").selectExpr("*", "CAST(NULL AS DOUBLE) AS shared_score")
+    return complete.union(verified).where("matched >= required").drop("required")
 
 
 def _split_off_common_terms(planned: DataFrame) -> DataFrame:
     """Split the OR searches for which looking up the common terms costs less than scanning them."""
     limit = COMMON_TERM_DOCS.of(planned.sparkSession)
-    rare = F.filter("terms", lambda term: term["doc_freq"] <= limit)
-    common = F.filter("terms", lambda term: term["doc_freq"] > limit)
-    lookups = sum_over(rare, "doc_freq") * F.size(common)
-    worthwhile = (F.col("required") == 1) & (lookups > 0) & (lookups < sum_over(common, "doc_freq"))
-
-    def part(plan_terms: Column, leading: Column, split: bool) -> Column:
-        return F.struct(plan_terms.alias("terms"), leading.alias("leading"), F.lit(split).alias("split"))
-
-    halves = F.array(part(F.col("terms"), F.size(rare), True), part(common, F.size(common), False))
-    whole = F.array(part(F.col("terms"), F.col("leading"), False))
-    parts = planned.withColumn("part", F.explode(F.when(worthwhile, halves).otherwise(whole)))
-    return parts.drop("terms", "leading").select("*", "part.*").drop("part")
-
-
-def _find_candidates(postings: Postings, plans: DataFrame) -> DataFrame:
-    """The in-scope documents that hold a leading term, scored on the leading terms."""
-    kept = [name for name in plans.columns if name not in ("terms", "leading", "scope_index", "scope_type")]
-    probes = plans.select(*kept, "scope_index", "scope_type", F.explode(leading_terms()).alias("probe"))
-    # A posting is offered under its own index and under "all", so that the index is part of the join key.
-    offered = postings.rows.select(
-        *dict.fromkeys([*postings.key, "doc_type", "term"]),
-        postings.impact.alias("impact"),
-        F.explode(F.array_distinct(F.array("index_name", F.lit(None)))).alias("offered_index"),
-    )
-    pairs = offered.join(
-        probes,
-        F.expr("term = probe.term AND offered_index <=> scope_index AND (scope_type IS NULL OR scope_type = doc_type)"),
-    )
-    return pairs.groupBy(*kept, *postings.key).agg(
-        F.count("*").alias("matched"), F.sum(F.col("probe.weight") * F.col("impact")).alias("score")
-    )
-
-
-def _find_and_verify(postings: Postings, plans: DataFrame, floor: Column) -> DataFrame:
-    """Find candidates, drop the hopeless, and look up the trailing terms for the others."""
-    trailing = _trailing_terms()
-    bounded = plans.withColumns(
-        {
-            "least_matched": F.col("required") - F.size(trailing),
-            "least_score": floor - sum_over(trailing, "weight") * postings.max_impact,
-        }
-    )
-    candidates = (
-        _find_candidates(postings, bounded)
-        .where("matched >= least_matched AND score >= least_score")
-        .drop("least_matched", "least_score")
-    )
-    lookups = join_skewed(candidates, plans.select("query", F.inline(trailing)).drop("doc_freq"), ["query"])
-    held = postings.rows.select(*postings.key, "term", postings.impact.alias("impact"))
-    return (
-        lookups.join(held, [*postings.key, "term"], "left")
-        .groupBy(*candidates.columns)
-        .agg(F.count("impact").alias("more_matched"), F.sum(F.col("weight") * F.col("impact")).alias("more_score"))
-        .withColumns(
-            {
-                "matched": F.expr("matched + more_matched"),
-                "score": F.expr("score + coalesce(more_score, 0D)"),
-                "shared_score": F.expr("IF(split, more_score, NULL)"),
-            }
-        )
-        .drop("more_matched", "more_score")
-    )
+    postings_of = "aggregate({}.doc_freq, 0D, (total, doc_freq) -> total + doc_freq)".format
+    parts = f"""inline(IF(
+        required = 1 AND {postings_of("rare")} * size(common) * {_LOOKUP_COST} BETWEEN 1 AND {postings_of("common")},
+        array(struct(terms, size(rare) AS leading, true AS split),
+              struct(common AS terms, size(common) AS leading, false AS split)),
+        array(struct(terms, leading, false AS split))))"""
+    return planned.selectExpr(
+        "*",
+        f"filter(terms, term -> term.doc_freq <= {limit}) AS rare",
+        f"filter(terms, term -> term.doc_freq > {limit}) AS common",
+    ).selectExpr("* EXCEPT (terms, leading, rare, common)", parts)

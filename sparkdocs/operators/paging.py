@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkdocs.functions.columns import ColumnOrName
-from sparkdocs.functions.options import comma_list, name_list, page_bounds
+from sparkdocs.functions.columns import ColumnOrName, content_key
+from sparkdocs.functions.options import asked_scopes, comma_list, name_list, offered_scopes, page_bounds
 from sparkdocs.plans.balance import join_skewed, spread
 from sparkdocs.plans.ordered import number_rows
 from sparkdocs.plans.ranking import top_rows
@@ -40,22 +40,23 @@ def sorted_pages(docs: DataFrame, saved: DataFrame, fields: Sequence[str] = SORT
     That is a comma list of ``field`` or ``field:desc``; entries naming none of ``fields`` are skipped.
     Nulls come last and ties go by ``doc_no``. Requests with the same order and indices share one listing.
     """
-    requests = saved.select(
-        "saved_id",
-        _sort_codes(fields).alias("codes"),
-        F.coalesce(F.sort_array(name_list("indices")), F.array()).alias("indices"),
-        *page_bounds("from_hit", "page_size"),
-    ).where("depth > skip")
-    limit, key_count = requests.agg(F.max("depth"), F.max(F.size("codes"))).first()
-    listings = requests.groupBy("codes", "indices").agg(F.min("saved_id").alias("listing"), F.max("depth").alias("most"))
-    # The empty array stands for all indices, which lets both kinds of scope use one equi-join.
-    scopes = listings.select("listing", "codes", "most", F.explode_outer("indices").alias("index_name"))
-    scopes = scopes.withColumn("scope", F.array_compact(F.array("index_name"))).drop("index_name")
-    offered = spread(docs).select("doc_no", *fields, F.expr("explode(array(array(index_name), array())) AS scope"))
-    order = [key for place in range(key_count or 0) for key in _sort_keys(docs, fields, F.get("codes", place))]
-    listed = top_rows(join_skewed(offered, scopes, ["scope"]), ["listing"], order, ["doc_no"], limit or 1, F.col("most"))
-    readers = join_skewed(requests, listings, ["codes", "indices"]).select("listing", "saved_id", "skip", "depth")
-    pages = join_skewed(listed, readers, ["listing"]).where("hit_rank > skip AND hit_rank <= depth")
+    requests = (
+        saved.select(
+            "saved_id",
+            _sort_codes(fields).alias("codes"),
+            name_list("indices").alias("indices"),
+            *page_bounds("from_hit", "page_size"),
+        )
+        .where("depth > skip")
+        .withColumn("listing", content_key("codes", "indices"))
+    )
+    listings = materialize(requests.groupBy("listing", "codes", "indices").agg(F.max("depth").alias("most")))
+    limit, key_count = listings.selectExpr("coalesce(max(most), 1)", "coalesce(max(size(codes)), 0)").first()
+    offered = spread(docs).select("doc_no", *fields, offered_scopes())
+    rows = join_skewed(offered, listings.select("listing", "codes", "most", asked_scopes()), ["scope"])
+    order = [key for place in range(key_count) for key in _sort_keys(docs, fields, F.get("codes", place))]
+    listed = top_rows(rows, ["listing"], order, ["doc_no"], limit, F.col("most")).select("listing", "hit_rank", "doc_no")
+    pages = join_skewed(requests, listed, ["listing"]).where("hit_rank > skip AND hit_rank <= depth")
     return pages.select("saved_id", "hit_rank", "doc_no")
 
 

@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkdocs.functions.options import requires_all
 from sparkdocs.functions.predicates import fits_star_pattern
-from sparkdocs.operators.matching import Queries, find_hits, plan_searches, words
+from sparkdocs.functions.text import distinct_terms, labelled
+from sparkdocs.operators.matching import Queries, find_hits, plan_searches
 from sparkdocs.operators.postings import build_postings
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.sources.schemas import ADDRESS
@@ -89,7 +91,14 @@ def transitions(stored: DataFrame, last_writes: DataFrame, registered: DataFrame
 def _match_registered(
     docs: DataFrame, registered: DataFrame, doc_key: Sequence[str], query_columns: Sequence[str]
 ) -> tuple[Queries, DataFrame]:
-    searches = registered.select("query_id", *query_columns, *words(), F.array("index_name").alias("indices"))
-    postings = build_postings(docs, searches, doc_key, scored=False)
+    # With the index as part of each term, only postings that a query of their own index wants are kept.
+    searches = registered.select(
+        "query_id",
+        *query_columns,
+        labelled(distinct_terms("q"), "index_name").alias("terms"),
+        requires_all("default_op").alias("require_all"),
+    )
+    texts = docs.select(*doc_key, "text", F.col("index_name").alias("label"))
+    postings = build_postings(texts, searches, doc_key, labelled(distinct_terms("text"), "label"), scored=False)
     queries = plan_searches(postings, searches)
-    return queries, find_hits(postings, queries.plans).select("query", *doc_key)
+    return queries, find_hits(postings, queries.probes).select("query", *doc_key)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkdocs.functions import scoring
+from sparkdocs.functions.options import offered_scopes
 from sparkdocs.functions.text import term_counts, terms
 from sparkdocs.plans.balance import join_skewed, spread
 from sparkdocs.plans.scratch import materialize
@@ -68,6 +69,11 @@ class Postings:
             return F.lit(1.0)
         return _unless_every_document(scoring.saturation(F.col("tf"), F.col("dl"), self.corpus.mean_length))
 
+    @cached_property
+    def offered(self) -> DataFrame:
+        """``rows`` with their ``impact``, once for each ``scope`` under which a query can ask for them."""
+        return self.rows.select("*", self.impact.alias("impact"), offered_scopes())
+
     @property
     def max_impact(self) -> float:
         return scoring.K1 + 1 if self.scored else 1.0

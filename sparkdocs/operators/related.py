@@ -10,7 +10,7 @@ from sparkdocs.functions.scoring import best_first, tf_idf
 from sparkdocs.functions.text import terms
 from sparkdocs.operators.like import required_terms
 from sparkdocs.operators.postings import count_documents, count_terms
-from sparkdocs.plans.balance import join_skewed
+from sparkdocs.plans.balance import join_skewed, never_broadcast
 from sparkdocs.plans.graphs import connected_components
 from sparkdocs.plans.ranking import top_rows
 from sparkdocs.plans.scratch import materialize
@@ -36,12 +36,10 @@ def related_documents(
     sum of their weights. Only terms of at most ``max_doc_freq`` documents count as characteristic,
     so the work is linear in the store.
     """
-    postings = _shared_postings(docs, within, max_doc_freq)
+    postings = materialize(_shared_postings(docs, within, max_doc_freq))
     chosen = _heaviest_terms(postings, docs.count(), term_count)
-    holders = postings.select(F.col("doc_no").alias("related_doc_no"), *within, "term")
     hits = (
-        chosen.join(holders, [*within, "term"])
-        .where("related_doc_no != doc_no")
+        _with_holders(chosen, postings.select("doc_no", *within, "term"), [*within, "term"])
         .groupBy("doc_no", "related_doc_no", "required")
         .agg(F.count("*").alias("matched"), F.sum("weight").alias("score"))
     )
@@ -116,6 +114,18 @@ def _heaviest_terms(postings: DataFrame, doc_count: int, term_count: int) -> Dat
     return chosen.withColumn("required", required_terms(F.count("*").over(Window.partitionBy("doc_no"))))
 
 
+def _with_holders(chosen: DataFrame, postings: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each chosen term with every other document that holds it in ``postings``, partitioned by ``doc_no``.
+
+    The caller bounds the holders per term. They travel as one array and are unpacked only after the
+    last shuffle, so no pair of documents is ever shuffled.
+    """
+    holder = F.struct(F.col("doc_no").alias("related_doc_no"), *postings.drop("doc_no", *on).columns)
+    holders = postings.groupBy(*on).agg(F.collect_list(holder).alias("holders"))
+    packed = join_skewed(chosen, holders, on).repartition("doc_no")
+    return packed.select(*chosen.columns, F.inline("holders")).where("related_doc_no != doc_no")
+
+
 def _best(hits: DataFrame, size: int) -> DataFrame:
     return top_rows(hits.where("matched >= required"), ["doc_no"], [best_first()], ["related_doc_no"], size)
 
@@ -124,26 +134,35 @@ def _search_within_reach(chosen: DataFrame, postings: DataFrame, reach: int, sam
     """The best hits among all holders of the terms within reach and about ``sample`` holders of the others.
 
     The sample lets a large family of near copies, whose terms are all common, find each other cheaply.
+    The terms out of reach are looked up, except where a document's ``signature`` rules them out.
     """
     near = F.col("doc_freq") <= reach
-    holders = postings.withColumnRenamed("doc_no", "related_doc_no")
-    visited = holders.where(near | (F.pmod(F.xxhash64("related_doc_no"), F.col("doc_freq")) < sample))
-    with_far = chosen.withColumn("far_terms", F.count_if(~near).over(Window.partitionBy("doc_no")))
-    candidates = (
-        with_far.join(visited.select("term", "related_doc_no"), "term")
-        .where("related_doc_no != doc_no")
-        .groupBy("doc_no", "related_doc_no", "required", "far_terms")
-        .agg(F.count_if(near).alias("near_matched"), F.sum(F.when(near, F.col("weight")).otherwise(0.0)).alias("near"))
-        .where("near_matched + far_terms >= required")
+    bit = F.when(~near, F.expr("shiftleft(1L, hash(term))"))
+    far = postings.where(~near)
+    # One of 64 bits for each term out of reach: a tiny Bloom filter.
+    signatures = far.groupBy("doc_no").agg(F.bit_or(bit).alias("signature"))
+    visited = postings.where(near | (F.pmod(F.xxhash64("doc_no"), 2**32) / 2**32 * F.col("doc_freq") < sample))
+    own = Window.partitionBy("doc_no")
+    seeds = chosen.withColumns({"far_terms": F.count(bit).over(own), "far_bits": F.bit_or(bit).over(own)})
+    candidates = materialize(
+        _with_holders(seeds, visited.select("doc_no", "term").join(signatures, "doc_no", "left"), ["term"])
+        .withColumn("open_bits", F.expr("coalesce(far_bits & signature, 0L)"))
+        .withColumn("open_terms", F.expr("far_terms - coalesce(bit_count(far_bits & ~open_bits), 0)"))
+        .groupBy("doc_no", "related_doc_no", "required", "open_bits", "open_terms")
+        .agg(F.count_if(near).alias("matched"), F.sum(F.when(near, F.col("weight")).otherwise(0.0)).alias("score"))
+        .where("matched + open_terms >= required")
+    )
+    lookups = candidates.where("open_bits != 0").join(chosen.where(~near).drop("required"), "doc_no")
+    held = lookups.where(F.col("open_bits").bitwiseAND(bit) != 0).join(
+        never_broadcast(far.selectExpr("doc_no AS related_doc_no", "term")), ["related_doc_no", "term"], "left_semi"
     )
+    pair = ["doc_no", "related_doc_no", "required"]
     hits = (
-        candidates.join(chosen.where(~near).select("doc_no", "term", "weight"), "doc_no", "left")
-        .join(holders.where(~near).select("related_doc_no", "term", "tf"), ["related_doc_no", "term"], "left")
-        .groupBy(*candidates.columns)
-        .agg(
-            F.expr("near_matched + count(tf) AS matched"),
-            F.expr("near + sum(IF(tf IS NULL, 0D, weight)) AS score"),
-        )
+        candidates.select(*pair, "matched", "score")
+        .union(held.select(*pair, F.lit(1), "weight"))
+        .repartition("doc_no")
+        .groupBy(*pair)
+        .agg(F.sum("matched").alias("matched"), F.sum("score").alias("score"))
     )
     return _best(hits, size).select("doc_no", "related_doc_no", "score")
 

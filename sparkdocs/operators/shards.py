@@ -1,0 +1,126 @@
+"""Rank the queries that hit a large share of the store, such as whole passages, shard by shard.
+
+A join would shuffle a row for every such query and document. Here the documents are hashed into
+shards of bounded size and the queries into batches of bounded size. Each task adds up one batch's
+scores for one shard in NumPy, and only each query's best hits leave the task.
+"""
+
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkdocs.functions.scoring import SCORE_DECIMALS, SCORE_MARGIN
+from sparkdocs.operators.postings import Postings
+from sparkdocs.plans.balance import join_skewed
+from sparkdocs.plans.scratch import materialize
+from sparkdocs.settings import BROAD_QUERY_POSTINGS, SHARD_ROWS
+
+# Sends this module's functions along with the tasks, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def rank_broad_queries(postings: Postings, probes: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+    """Each shard's best hits for the broad queries, and the probes of the other queries. Either may be None.
+
+    A query is broad if it visits enough postings per shard to repay being sent to all shards of its scope.
+    """
+    spark = probes.sparkSession
+    total = postings.rows.count()
+    shard_rows = min(SHARD_ROWS.of(spark), math.ceil(total / spark.sparkContext.defaultParallelism))
+    sizes = postings.offered.groupBy("scope").agg(
+        F.ceil(F.count("*") / shard_rows).alias("shards"), (F.count("*") / total).alias("share")
+    )
+    is_broad = F.expr("visits * (1 + trailing_count) * share / shards") >= BROAD_QUERY_POSTINGS.of(spark)
+    placed = materialize(join_skewed(probes, sizes, ["scope"]).withColumn("broad", is_broad))
+    broad_count, other_count = placed.selectExpr("count_if(broad)", "count_if(NOT broad)").first()
+    batches = math.ceil(broad_count / SHARD_ROWS.of(spark))
+    return (
+        _rank_in_shards(postings, placed.where("broad"), batches) if broad_count else None,
+        placed.where("NOT broad").select(*probes.columns) if other_count else None,
+    )
+
+
+def _rank_in_shards(postings: Postings, probes: DataFrame, batches: int) -> DataFrame:
+    key, max_impact = list(postings.key), postings.max_impact
+    task = "concat_ws(':', shard, batch, scope) AS task"
+    probes = probes.withColumn("batch", F.pmod(F.xxhash64("query"), batches))
+    queries = (
+        probes.groupBy("query", "scope", "batch", "shards", "scope_type", "required", "min_score", "depth")
+        .agg(F.collect_list(F.struct("term", "weight", "leads")).alias("terms"))
+        .withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
+        .selectExpr(task, "* EXCEPT (scope, batch, shard, shards)")
+    )
+    wanted = probes.select("term", "scope", "batch", "shards").distinct()
+    rows = (
+        join_skewed(postings.offered, wanted, ["term", "scope"])
+        .withColumn("shard", F.pmod(F.xxhash64(*key), F.col("shards")))
+        .selectExpr(task, *dict.fromkeys([*key, "doc_type", "term", "impact"]))
+    )
+
+    def rank_shard(shard_rows: pa.Table, batch: pa.Table) -> pa.Table:
+        shard = _Shard(shard_rows, key)
+        found = [shard.best(query, max_impact) for query in batch.to_pylist()]
+        docs, scores = map(np.concatenate, zip(_Shard.NOTHING, *found))
+        askers = np.repeat(np.arange(len(found)), [len(hits) for hits, _ in found])
+        columns = [*batch.select(["query", "depth"]).take(askers).columns, *shard.docs.select(key).take(docs).columns]
+        return pa.table([*columns, scores], ["query", "depth", *key, "score"])
+
+    schema = probes.select("query", "depth").schema.toDDL() + "," + rows.selectExpr(*key, "impact AS score").schema.toDDL()
+    return rows.groupBy("task").cogroup(queries.groupBy("task")).applyInArrow(rank_shard, schema)
+
+
+class _Shard:
+    """One shard's postings by term, with its documents numbered in the order of their keys."""
+
+    NOTHING = (np.empty(0, np.int64), np.empty(0))
+
+    def __init__(self, rows: pa.Table, key: list[str]):
+        rows = rows.sort_by([(name, "ascending") for name in key])
+        starts_document = np.arange(len(rows)) == 0
+        for values in (rows[name].to_numpy() for name in key):
+            starts_document[1:] |= values[1:] != values[:-1]
+        self.docs = rows.filter(starts_document)
+        self.doc_types = self.docs["doc_type"].to_numpy()
+        coded = rows["term"].combine_chunks().dictionary_encode()
+        codes = coded.indices.to_numpy()
+        by_term, ends = np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))
+        docs = np.split((np.cumsum(starts_document) - 1)[by_term], ends)
+        impacts = np.split(rows["impact"].to_numpy()[by_term], ends)
+        self.postings = dict(zip(coded.dictionary.to_pylist(), zip(docs, impacts)))
+
+    def best(self, query: dict, max_impact: float) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and scores of a query's first ``depth`` hits."""
+        scores, matched = np.zeros(len(self.docs)), np.zeros(len(self.docs), np.int64)
+        trailing = []
+        for probe in query["terms"]:
+            docs, impacts = self.postings.get(probe["term"], self.NOTHING)
+            if probe["leads"]:
+                np.add.at(scores, docs, probe["weight"] * impacts)
+                np.add.at(matched, docs, 1)
+            elif len(docs):
+                trailing.append((probe["weight"], docs, impacts))
+        floor = query["min_score"] - SCORE_MARGIN - max_impact * sum(weight for weight, _, _ in trailing)
+        hits = np.flatnonzero((matched > 0) & (scores >= floor))
+        for weight, docs, impacts in trailing:
+            places = np.searchsorted(docs, hits) % len(docs)
+            places = places[docs[places] == hits]
+            scores[docs[places]] += weight * impacts[places]
+            matched[docs[places]] += 1
+        hits = hits[(matched[hits] >= query["required"]) & (scores[hits] >= query["min_score"])]
+        if query["scope_type"] is not None:
+            hits = hits[self.doc_types[hits] == query["scope_type"]]
+        hits = hits[_first_places(-np.rint(scores[hits] * 10**SCORE_DECIMALS), query["depth"])]
+        return hits, scores[hits]
+
+
+def _first_places(values: np.ndarray, count: int) -> np.ndarray:
+    """Where the ``count`` lowest values are; of equal ones the earlier."""
+    if len(values) <= count:
+        return np.arange(len(values))
+    places = np.flatnonzero(values <= np.partition(values, count - 1)[count - 1])
+    return places[np.argsort(values[places], kind="stable")[:count]]

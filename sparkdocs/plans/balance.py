@@ -32,3 +32,11 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str =
     key_hash = F.xxhash64(*on)
     left, right = rows.withColumn("_key_hash", key_hash), other.withColumn("_key_hash", key_hash)
     return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the store.
+
+    Postings compress so well that Spark would take millions of them for a small table.
+    """
+    return rows.hint("merge")

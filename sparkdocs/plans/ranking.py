@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from sparkdocs.functions.columns import ColumnOrName
 from sparkdocs.plans.ordered import number_rows
-from sparkdocs.settings import SHUFFLE_PARTITIONS
+from sparkdocs.settings import MAP_SIDE_RANK_LIMIT, SHUFFLE_PARTITIONS
 
-# Up to this rank Spark trims every group on the map side, before the shuffle of a ranking window.
-_MAP_SIDE_LIMIT = 1_000
-
-# Up to this rank the leaders of all salted parts of a group still fit into one task.
-_SALTED_LIMIT = 10_000
+# Up to this rank the leaders of all parts of a group still fit into one task.
+ONE_TASK_LIMIT = 10_000
 
 
 def top_rows(
@@ -24,11 +21,16 @@ def top_rows(
     limit: int,
     depth: Column | None = None,
     rank: str = "hit_rank",
+    trimmed: bool = False,
 ) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
 
     ``ties`` are columns that identify a row within its group; they settle what ``order`` leaves
-    open. ``depth`` lowers the limit per group.
+    open. ``depth`` lowers the limit per group. ``trimmed`` says that the groups already consist of
+    the leaders of a few parts.
+
+    For a small limit Spark trims each group before the shuffle. For a larger one, salted parts of
+    each group are trimmed first. Beyond that all rows are numbered by a distributed sort.
     """
     ordering = [*order, *ties]
     wanted = F.col(rank) <= limit
@@ -39,19 +41,17 @@ def top_rows(
         window = Window.partitionBy(*groups).orderBy(*ordering)
         return candidates.withColumn(rank, F.row_number().over(window)).where(wanted)
 
-    if limit <= _MAP_SIDE_LIMIT:
-        return leaders(rows, keys)
-    if limit <= _SALTED_LIMIT:
-        salt = F.pmod(F.xxhash64(*ties), SHUFFLE_PARTITIONS.of(rows.sparkSession))
-        return leaders(leaders(rows, [*keys, salt]), keys)
-    return number_rows(rows, keys, ordering, rank).where(wanted).withColumn(rank, F.col(rank).cast("int"))
+    if limit > ONE_TASK_LIMIT:
+        return number_rows(rows, keys, ordering, rank).where(wanted).withColumn(rank, F.col(rank).cast("int"))
+    if limit > MAP_SIDE_RANK_LIMIT.of(rows.sparkSession) and not trimmed:
+        rows = leaders(rows, [*keys, F.pmod(F.xxhash64(*ties), SHUFFLE_PARTITIONS.of(rows.sparkSession))])
+    return leaders(rows, keys)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName, *aggregates: Column) -> DataFrame:
     """The row with the highest ``order`` of each group, and any further aggregates of the group.
 
-    This is an aggregation, so a hot key is reduced to one row per task before the shuffle. It also
-    runs on streams.
+    This is an aggregation, so a hot key is reduced to one row per task before the shuffle.
     """
     others = [name for name in rows.columns if name not in keys]
     reduced = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_last"), *aggregates)

@@ -6,8 +6,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins by hashing instead of sorting wherever every partition of one side turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # With thousands of partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Lets deep pages, too, be trimmed before the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
+    # One job generates more classes than the default cache holds, so streams would compile them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Keeps streaming state on disk, where it can outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -493,7 +493,7 @@ def free_script_update(tables: Tables):
             continue
         doc["doc_version"] += 1
         for field, action, operand in statement.findall(script):
-            value, old = json.loads(operand or "null"), doc.get(field)
+            value, old = int(operand) if operand.isdigit() else json.loads(operand or "null"), doc.get(field)
             if field == "delete":
                 del store[address(change)]
             elif action in ("=", "clear"):

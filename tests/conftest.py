@@ -15,7 +15,11 @@ AS_IF_HUGE = {
     settings.MAX_GROUP_ROWS.key: 8,
     settings.COMMON_TERM_DOCS.key: 25,
     settings.PRUNE_ABOVE_POSTINGS.key: 0,
+    settings.SHARD_ABOVE_POSTINGS.key: 0,
+    settings.BROAD_QUERY_POSTINGS.key: 6,
+    settings.SHARD_ROWS.key: 200,
     settings.PREDICATES_PER_SCAN.key: 16,
+    "spark.sql.shuffle.partitions": 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
@@ -30,6 +34,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Tiny jobs end before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
