@@ -83,7 +83,8 @@ def from_definition(definition: dict) -> Clause:
         return _boosted(_group(children), body.get("boost"))
     if kind == "query_string":
         require_all = str(body.get("default_operator")).upper() == "AND"
-        return _boosted(from_query_string(body["query"], body.get("default_field", "text"), require_all), body.get("boost"))
+        clause = from_query_string(body["query"], body.get("default_field", "text"), require_all)
+        return _boosted(clause, body.get("boost"))
     if kind == "match_all":
         return _boosted(Clause("everything"), body.get("boost"))
     ((field, options),) = body.items()

@@ -42,6 +42,12 @@ def more_like_this(spark: SparkSession, input_dir: str, output_dir: str | None =
     return run.write("hits", hits)
 
 
+def more_like_this_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count all documents like each requested example, without ranking them."""
+    run = Run("more_like_this_counts", spark, input_dir, output_dir)
+    return run.answer("counts", like.count_like(run.table("stored_docs"), run.table("like_requests")))
+
+
 def related_docs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write, for every document, the ten most similar ones of its index and type."""
     run = Run("related_docs", spark, input_dir, output_dir)

@@ -3,21 +3,19 @@
 from sparkdocs.jobs.shared_sql import best_first, listed, or_default, terms, weights
 
 
-def heaviest_terms(count: int, condition: str) -> str:
+def _heaviest_terms(count: int, condition: str) -> str:
     """Each document's heaviest terms by tf-idf among those of ``weights`` that satisfy a condition."""
     return f"""(
         SELECT *, count(*) OVER (PARTITION BY doc_no) AS chosen FROM (
-            SELECT doc_no, term, tf * ln((SELECT count(*) FROM stored_docs) / df) AS heft FROM weights WHERE {condition})
-        WHERE (doc_no, term) IN (
-            SELECT (doc_no, term) FROM weights WHERE {condition} QUALIFY row_number() OVER (
-                PARTITION BY doc_no ORDER BY round(tf * ln((SELECT count(*) FROM stored_docs) / df), 6) DESC, term
-            ) <= {count}))"""
+            SELECT doc_no, term, tf * ln(doc_count / df) AS heft
+            FROM weights, (SELECT count(*) AS doc_count FROM stored_docs) WHERE {condition}
+            QUALIFY row_number() OVER (PARTITION BY doc_no ORDER BY round(heft, 6) DESC, term) <= {count}))"""
 
 
 def _related(condition: str) -> str:
     return f"""
         SELECT c.doc_no, p.doc_no AS related_doc_no, sum(heft) AS score
-        FROM {heaviest_terms(10, condition)} c JOIN postings p ON p.term = c.term AND p.doc_no <> c.doc_no
+        FROM {_heaviest_terms(10, condition)} c JOIN postings p ON p.term = c.term AND p.doc_no <> c.doc_no
         GROUP BY c.doc_no, p.doc_no, chosen HAVING 10 * count(*) >= 3 * chosen"""
 
 
@@ -35,11 +33,11 @@ RELATED_PAIRS_WITHOUT_LIMIT = f"WITH {weights()} {_related('df >= 2')}"
 
 # The links whose chains make up the groups of similar documents.
 SIMILAR_PAIRS = f"""
-    WITH {weights()}, keys AS {heaviest_terms(5, "df BETWEEN 2 AND 100")}
+    WITH {weights()}, keys AS {_heaviest_terms(5, "df BETWEEN 2 AND 100")}
     SELECT a.doc_no, b.doc_no AS other_no FROM keys a JOIN keys b ON a.term = b.term AND a.doc_no <> b.doc_no
     GROUP BY ALL HAVING count(*) >= 2"""
 
-MORE_LIKE_THIS = f"""
+_LIKE_HITS = f"""
     WITH postings AS (
         SELECT *, count(*) OVER (PARTITION BY fields, term) AS df FROM (
             SELECT doc_no, fields, term, count(*) AS tf FROM (
@@ -71,6 +69,13 @@ MORE_LIKE_THIS = f"""
         FROM shared JOIN examples e USING (like_id) JOIN stored_docs d USING (doc_no)
         WHERE doc_no <> example_no AND share >= {or_default("percent_terms_to_match", "0.3")}
           AND if(search_indices IS NULL, d.index_name = e.index_name, {listed("d.index_name", "search_indices")})
-          AND if(search_types IS NULL, d.doc_type = example_type, {listed("d.doc_type", "search_types")}))
+          AND if(search_types IS NULL, d.doc_type = example_type, {listed("d.doc_type", "search_types")}))"""
+
+MORE_LIKE_THIS = f"""{_LIKE_HITS}
     SELECT like_id, {best_first("like_id", "doc_no")} AS hit_rank, doc_no, score FROM hits
     QUALIFY hit_rank - {or_default("search_from", "0")} BETWEEN 1 AND {or_default("search_size", "10")}"""
+
+MORE_LIKE_THIS_COUNTS = f"""{_LIKE_HITS}
+    SELECT like_id, if(count(example_no) > 0, count(doc_no), NULL) AS total
+    FROM (SELECT DISTINCT like_id FROM like_requests) LEFT JOIN examples USING (like_id) LEFT JOIN hits USING (like_id)
+    GROUP BY like_id"""

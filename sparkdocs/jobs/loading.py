@@ -67,7 +67,8 @@ def reindex_alias(
     view, even if the store or the alias has changed in the meantime.
     """
     run = Run("reindex_alias", spark, input_dir, output_dir, alias, target)
-    candidates = copies.reindex_candidates(run.live_table("index_catalog"), run.live_table("stored_docs"), alias, target)
+    catalog, stored = run.live_table("index_catalog"), run.live_table("stored_docs")
+    candidates = copies.reindex_candidates(catalog, stored, alias, target)
     copied = run.write("target_index", copies.settle_reindex(run.write("view", candidates), target))
     return copied.select("doc_type", "doc_id", "from_index", "doc_version", "title", "text", "candidates")
 

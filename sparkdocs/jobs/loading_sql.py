@@ -42,7 +42,7 @@ _DIFFERING = ", ".join(
 
 SNAPSHOT_DIFF = f"""
     SELECT {ADDRESS},
-           CASE WHEN old.doc_id IS NULL THEN 'added' WHEN new.doc_id IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+           if(old.doc_id IS NULL, 'added', if(new.doc_id IS NULL, 'removed', 'changed')) AS change_kind,
            if(change_kind = 'changed', concat_ws(',', {_DIFFERING}), NULL) AS changed_fields
     FROM stored_docs old FULL JOIN {STORE_AFTER_WRITES} new USING ({ADDRESS})
     WHERE changed_fields IS DISTINCT FROM ''"""

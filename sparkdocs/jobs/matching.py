@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkdocs.jobs.run import Run
-from sparkdocs.operators import fields, filters, hierarchy, open_fields, percolate, snapshots
+from sparkdocs.operators import fields, filters, hierarchy, open_fields, percolate, snapshots, write_log
 
 
 def match_fields(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +61,15 @@ def percolate_docs(spark: SparkSession, input_dir: str, output_dir: str | None =
 def percolate_on_write(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the registered queries that each logged write asks for on the document that it sends."""
     run = Run("percolate_on_write", spark, input_dir, output_dir)
-    return run.write("matches", percolate.percolate_writes(run.table("doc_changes"), run.table("registered_queries")))
+    sent = percolate.sent_documents(run.table("doc_changes").where("percolate IS NOT NULL"))
+    return run.write("matches", percolate.percolate_writes(sent, run.table("registered_queries")))
+
+
+def percolate_on_update(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the registered queries that each accepted update asks for on the whole document as it leaves it."""
+    run = Run("percolate_on_update", spark, input_dir, output_dir)
+    updated = write_log.texts_after_updates(run.table("stored_docs"), write_log.read_writes(run.table("doc_changes")))
+    return run.write("matches", percolate.percolate_writes(updated, run.table("registered_queries")))
 
 
 def percolate_transitions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

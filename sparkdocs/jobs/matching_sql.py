@@ -55,7 +55,8 @@ WILDCARD_MATCH = _pattern_matches("wildcard", rf"value LIKE replace({_like_patte
 
 PARENTS_BY_CHILD_MATCH = f"""
     SELECT search_id, parent_doc_no, count(*) AS child_count, min(doc_no) AS first_child_no
-    FROM {SEARCH_MATCHES} JOIN {PARENTS} USING (doc_no) WHERE q IS NOT NULL AND parent_doc_no IS NOT NULL GROUP BY ALL"""
+    FROM {SEARCH_MATCHES} JOIN {PARENTS} USING (doc_no)
+    WHERE q IS NOT NULL AND parent_doc_no IS NOT NULL GROUP BY ALL"""
 
 PERCOLATE_DOCS = f"SELECT doc_no, query_id, query_name FROM {percolated('stored_docs')}"
 

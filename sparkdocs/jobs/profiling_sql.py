@@ -7,6 +7,14 @@ INDEX_OVERVIEW = """
            count(doc_no) AS doc_count, count(DISTINCT doc_type) AS type_count, max(ts) AS newest_ts
     FROM index_catalog FULL JOIN stored_docs USING (index_name) GROUP BY ALL"""
 
+ALIAS_OVERVIEW = """
+    SELECT alias, string_agg(DISTINCT index_name, ',' ORDER BY index_name) AS indices, count(doc_no) AS doc_count,
+           count(DISTINCT (doc_type, doc_id)) FILTER (holders > 1) AS clash_count
+    FROM (SELECT *, count(doc_no) OVER (PARTITION BY alias, doc_type, doc_id) AS holders
+          FROM (SELECT DISTINCT index_name, unnest(aliases) AS alias FROM index_catalog)
+          LEFT JOIN stored_docs USING (index_name))
+    WHERE alias IS NOT NULL GROUP BY alias"""
+
 ANALYZE_POSTINGS = f"""
     SELECT doc_no, term, count(*) AS tf, CAST(sum(count(*)) OVER (PARTITION BY doc_no) AS BIGINT) AS dl
     FROM (SELECT doc_no, unnest({terms("text")}) AS term FROM stored_docs)

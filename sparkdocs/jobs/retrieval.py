@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkdocs.jobs.run import Run
 from sparkdocs.operators import catalog, hierarchy, lookup, paging, projection
-from sparkdocs.sources.collections import read_collections
+from sparkdocs.sources.collections import find_collections, read_collections
 
 SOURCE_PATHS = ("author", "title", "text", "view_count", "place.city", "place.geo.lat", "place.geo.lon")
 
@@ -58,15 +58,17 @@ def scan_collections(
     input_dir: str,
     output_dir: str | None = None,
     names: tuple[str, ...] = ("documents", "pages", "conversations", "retired"),
+    doc_types: tuple[str, ...] = (),
     ignore_missing: bool = True,
 ) -> DataFrame:
     """Read collections of different shapes as one table of documents, and report the missing ones."""
-    run = Run("scan_collections", spark, input_dir, output_dir, names)
-    documents, missing = read_collections(spark, run.input_dir, names, ignore_missing)
-    run.depend_on(*[name for name in names if name not in missing])
+    run = Run("scan_collections", spark, input_dir, output_dir, names, doc_types)
+    present, missing = find_collections(spark, run.input_dir, names, ignore_missing)
+    for name in present:
+        run.depend_on(name)
     skipped = F.explode(F.lit(missing).cast("array<string>")).alias("index_name")
     run.write("missing", spark.range(1, numPartitions=1).select(skipped))
-    return run.answer("scanned", documents)
+    return run.answer("scanned", read_collections(spark, run.input_dir, present, doc_types))
 
 
 def sort_page(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,7 +77,9 @@ def sort_page(spark: SparkSession, input_dir: str, output_dir: str | None = None
     return run.answer("pages", paging.sorted_pages(run.table("stored_docs"), run.saved_searches("sort")))
 
 
-def scroll_export(spark: SparkSession, input_dir: str, output_dir: str | None = None, page_size: int = 250) -> DataFrame:
+def scroll_export(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, page_size: int = 250
+) -> DataFrame:
     """Export the whole store, newest first, in fixed pages.
 
     The sorted store is published first, as ``view``. An export that is resumed cuts its pages from
@@ -85,7 +89,8 @@ def scroll_export(spark: SparkSession, input_dir: str, output_dir: str | None =
     order = [F.desc_nulls_last("ts"), "doc_no"]
     pages = paging.paginate(run.live_table("stored_docs"), order, page_size, keep=lambda rows: run.write("view", rows))
     volumes = pages.drop("hit_rank").withColumn("volume", F.expr(f"(page_no - 1) DIV {PAGES_PER_VOLUME} + 1"))
-    return run.write("pages", volumes, partition_by="volume").select("doc_no", "index_name", "ts", "page_no", "page_pos")
+    written = run.write("pages", volumes.sortWithinPartitions("volume", "page_no", "page_pos"), partition_by="volume")
+    return written.select("doc_no", "index_name", "ts", "page_no", "page_pos")
 
 
 def thread_roots(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -32,9 +32,9 @@ class Run:
         self.depend_on(name)
         return self.live_table(name)
 
-    def depend_on(self, *names: str) -> None:
-        """Note that the results written from now on come from the present files of these input tables."""
-        for name in names if self._durable else ():
+    def depend_on(self, name: str) -> None:
+        """Note that the results written from now on come from the present files of an input table."""
+        if self._durable:
             self._origin.append(tables.file_fingerprint(self.spark, tables.table_path(self.input_dir, name)))
 
     def live_table(self, name: str) -> DataFrame:

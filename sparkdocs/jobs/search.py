@@ -49,7 +49,8 @@ def language_analyzer_search(spark: SparkSession, input_dir: str, output_dir: st
     passages = (
         run.table("benchmark")
         .withColumn("lang", languages.detect_language("text"))
-        .select("item_id", "lang", F.array_distinct(stems).alias("terms"), F.lit(False).alias("require_all"), *first_page())
+        .withColumns({"terms": F.array_distinct(stems), "require_all": F.lit(False)})
+        .select("item_id", "lang", "terms", "require_all", *first_page())
     )
     return run.answer("hits", search.search_many(docs, passages, ["item_id", "lang"], ["doc_id"], stems))
 

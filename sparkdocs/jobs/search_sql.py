@@ -50,7 +50,8 @@ COUNT_AS_OF_REQUEST = f"""
         UNION ALL
         SELECT search_id FROM seen d JOIN s USING (search_id)
         WHERE op = 'index' AND (q IS NULL OR {has_words()}) AND {in_scope()})
-    SELECT s.search_id, count(hits.search_id) AS total FROM s LEFT JOIN hits ON s.search_id = hits.search_id GROUP BY ALL"""
+    SELECT s.search_id, count(hits.search_id) AS total
+    FROM s LEFT JOIN hits ON s.search_id = hits.search_id GROUP BY ALL"""
 
 _ONE_SEARCH = "(SELECT 1 AS search_id, 'License with REST, avec license' AS q, 'OR' AS default_op)"
 
@@ -107,5 +108,6 @@ EXPLAIN_SCORES = f"""
 # What the sketches estimate: the in-scope documents with any term of each search.
 DOCUMENTS_WITH_ANY_TERM = f"""
     SELECT search_id, len(list_distinct({terms("q")})) AS term_count,
-           (SELECT count(*) FROM {analysed("stored_docs")} d WHERE list_has_any(d.words, s.words) AND {in_scope()}) AS total
+           (SELECT count(*) FROM {analysed("stored_docs")} d
+            WHERE list_has_any(d.words, s.words) AND {in_scope()}) AS total
     FROM {analysed("search_requests", "q")} s"""

@@ -78,7 +78,7 @@ STORE_AFTER_WRITES = f"""(
         QUALIFY seq = max(seq) OVER (PARTITION BY {ADDRESS}))
     SELECT {ADDRESS}, author, title, text, tags, view_count, attrs FROM stored_docs ANTI JOIN last USING ({ADDRESS})
     UNION ALL
-    SELECT {ADDRESS}, doc.author, doc.title, doc.text, doc.tags, doc.view_count, doc.attrs FROM last WHERE op = 'index')"""
+    SELECT {ADDRESS}, doc.* FROM last WHERE op = 'index')"""
 
 # Every logged search with every stored document that it matches; a null q matches all in scope.
 SEARCH_MATCHES = f"""(
@@ -88,4 +88,5 @@ SEARCH_MATCHES = f"""(
 # Every stored document with the number of its parent, if it has one.
 PARENTS = """(
     SELECT c.doc_no, min(p.doc_no) AS parent_doc_no
-    FROM stored_docs c LEFT JOIN stored_docs p ON p.index_name = c.index_name AND p.doc_id = c.parent_id GROUP BY ALL)"""
+    FROM stored_docs c LEFT JOIN stored_docs p ON p.index_name = c.index_name AND p.doc_id = c.parent_id
+    GROUP BY ALL)"""

@@ -81,7 +81,10 @@ def update_by_query(spark: SparkSession, input_dir: str, output_dir: str | None
     tagged, additions = updates.add_query_tags(run.table("stored_docs"), run.table("registered_queries"))
     changed = run.write("stored_docs", tagged).join(additions, "doc_no", "left")
     return changed.selectExpr(
-        "doc_no", "concat_ws(',', added_tags) AS added_tags", "coalesce(array_size(tags), 0) AS tag_count", "doc_version"
+        "doc_no",
+        "concat_ws(',', added_tags) AS added_tags",
+        "coalesce(array_size(tags), 0) AS tag_count",
+        "doc_version",
     )
 
 

@@ -23,7 +23,8 @@ UPSERT_DOCS = f"""
     SELECT {ADDRESS}, parent_id, doc_version, author, title, text, view_count
     FROM stored_docs ANTI JOIN last USING ({ADDRESS})
     UNION ALL
-    SELECT {ADDRESS}, last.parent_id, coalesce(d.doc_version, 0) + writes, doc.author, doc.title, doc.text, doc.view_count
+    SELECT {ADDRESS}, last.parent_id, coalesce(d.doc_version, 0) + writes,
+           doc.author, doc.title, doc.text, doc.view_count
     FROM last LEFT JOIN stored_docs d USING ({ADDRESS})"""
 
 CREATE_DOCS = f"""
@@ -46,7 +47,8 @@ UPDATE_SCRIPT = f"""
         SELECT {ADDRESS}, count(*) AS scripts_run,
                list([strpos('+-', regexp_extract(script, '[+=-]')), regexp_extract(script, '[0-9]+')::BIGINT]
                     ORDER BY seq) AS steps
-        FROM {CHANGES} WHERE op = 'update' AND regexp_full_match(script, 'view_count *[+-]?= *[0-9]{{1,9}}') GROUP BY ALL)
+        FROM {CHANGES} WHERE op = 'update' AND regexp_full_match(script, 'view_count *[+-]?= *[0-9]{{1,9}}')
+        GROUP BY ALL)
     SELECT doc_no, coalesce(scripts_run, 0) AS scripts_run, doc_version + coalesce(scripts_run, 0) AS doc_version,
            if(steps IS NULL, view_count, list_reduce([[0, coalesce(view_count, 0)]] || steps, lambda so_far, step:
                [0, CASE step[1] WHEN 1 THEN so_far[2] + step[2] WHEN 2 THEN so_far[2] - step[2] ELSE step[2] END]

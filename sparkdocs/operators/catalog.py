@@ -77,3 +77,21 @@ def describe_indices(catalog: DataFrame, docs: DataFrame) -> DataFrame:
     )
     described = listed.join(filled, "index_name", "full").fillna(0, ["doc_count", "type_count"])
     return described.withColumn("aliases", F.concat_ws(",", "aliases"))
+
+
+def describe_aliases(catalog: DataFrame, docs: DataFrame) -> DataFrame:
+    """Every alias with its ``indices``, its ``doc_count``, and its ``clash_count``.
+
+    A clash is a type and id that several of the indices hold, so that a lookup through the alias is
+    ambiguous and copying the alias into one index loses documents.
+    """
+    members = catalog.select(F.explode(F.array_distinct(F.array_compact("aliases"))).alias("alias"), "index_name")
+    counts = (
+        join_skewed(docs, members, ["index_name"])
+        .groupBy("alias", "doc_type", "doc_id")
+        .agg(F.count("*").alias("holders"))
+        .groupBy("alias")
+        .agg(F.sum("holders").alias("doc_count"), F.expr("count_if(holders > 1) AS clash_count"))
+    )
+    listed = members.groupBy("alias").agg(F.expr("array_join(sort_array(collect_list(index_name)), ',') AS indices"))
+    return listed.join(counts, "alias", "left").fillna(0, ["doc_count", "clash_count"])

@@ -33,10 +33,11 @@ _TERM = ["field", "term"]
 def saved_definitions(saved: DataFrame) -> DataFrame:
     """Saved searches of kind ``syntax`` or ``json`` as requests for :func:`search_definitions`."""
     query_string = F.expr(
-        "named_struct('query_string', named_struct('query', q, 'default_operator', default_op, 'default_field', '_all'))"
+        "struct(struct(q AS query, default_op AS default_operator, '_all' AS default_field) AS query_string)"
     )
     definition = F.when(F.col("kind") == "json", F.col("q")).otherwise(F.to_json(query_string))
-    return saved.select("saved_id", "indices", "doc_types", F.lit(DEFAULT_PAGE_SIZE).alias("size"), definition.alias("definition"))
+    requests = saved.withColumns({"size": F.lit(DEFAULT_PAGE_SIZE), "definition": definition})
+    return requests.select("saved_id", "indices", "doc_types", "size", "definition")
 
 
 def search_definitions(docs: DataFrame, requests: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +73,7 @@ def _leaves(queries: DataFrame) -> DataFrame:
     rows = queries.select("query", "size", "indices", "doc_types", F.posexplode("read.leaves").alias("leaf", "clause"))
     return (
         rows.select("*", "clause.*", terms("clause.text").alias("words"))
-        .withColumn("required", F.expr("IF(kind IN ('all', 'phrase', 'exact'), greatest(size(array_distinct(words)), 1), 1)"))
+        .withColumn("required", F.expr("IF(kind IN ('all', 'phrase', 'exact'), size(array_distinct(words)), 1)"))
         .drop("clause")
     )
 
@@ -128,7 +129,8 @@ def _expand_patterns(patterns: DataFrame, known: DataFrame) -> DataFrame:
         patterns.withColumn("gram", F.expr(f"left({longest_run}, {_GRAM_LENGTH})")),
         ["field", "gram"],
     )
-    return candidates.where(fits_star_pattern(F.col("term"), F.col("token"), any_one="?")).withColumn("distance", F.lit(0))
+    fitting = candidates.where(fits_star_pattern(F.col("term"), F.col("token"), any_one="?"))
+    return fitting.withColumn("distance", F.lit(0))
 
 
 def _with_strategy(leaf_terms: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -205,7 +207,7 @@ def _has_phrase(analyzed: Column) -> Column:
 
     def starts_here(term: Column, at: Column) -> Column:
         window = F.slice(analyzed, at + 1, F.size("words") + F.col("slack"))
-        found = F.aggregate(window, F.lit(0), lambda count, seen: count + seen.eqNullSafe(F.get("words", count)).cast("int"))
+        found = F.aggregate(window, F.lit(0), lambda n, seen: n + seen.eqNullSafe(F.get("words", n)).cast("int"))
         return (term == F.get("words", 0)) & (found == F.size("words"))
 
     return F.array_contains(F.transform(analyzed, starts_here), True)
@@ -225,6 +227,7 @@ def _combine_groups(hits: DataFrame, nesting: int) -> DataFrame:
                 F.sum("score").alias("score"),
             )
             .where("members = 0 OR musts = element_at(path, -1).musts AND forbidden = 0")
-            .selectExpr("query", "size", "doc_no", "path", "score * IF(members = 0, 1, element_at(path, -1).boost) AS score")
+            .withColumn("score", F.expr("score * IF(members = 0, 1, element_at(path, -1).boost)"))
+            .drop("members", "musts", "forbidden")
         )
     return hits.drop("path")

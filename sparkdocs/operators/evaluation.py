@@ -113,6 +113,7 @@ def _count_ordered_pairs(examples: DataFrame) -> DataFrame:
     (bit, leading bits), and within a group a running count by score tells how many worse examples
     each better one beats.
     """
+    # These windows see only a search's distinct mean grades, however many examples it has.
     search = Window.partitionBy("search_id")
     label_bits = (
         examples.select("search_id", "label")

@@ -1,18 +1,21 @@
 """More like this: search for documents with the most characteristic terms of an example."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkdocs.functions.columns import bind, holds
+from sparkdocs.functions.columns import bind, content_key, holds
 from sparkdocs.functions.options import name_list, non_negative, page_bounds
 from sparkdocs.functions.scoring import SCORE_DECIMALS, tf_idf
 from sparkdocs.functions.text import distinct_terms, labelled, term_counts, terms
 from sparkdocs.operators.lookup import find_documents
-from sparkdocs.operators.matching import plan_term, share_queries
+from sparkdocs.operators.matching import find_hits, plan_term, share_queries
 from sparkdocs.operators.postings import Postings, build_postings
 from sparkdocs.operators.top_hits import merge_pages, query_leaders
 from sparkdocs.plans.balance import join_skewed, spread
 from sparkdocs.plans.scratch import materialize
+from sparkdocs.sources.schemas import ADDRESS
 
 DEFAULT_SHARE = 0.3
 
@@ -23,21 +26,46 @@ def required_terms(chosen: Column, share: Column | float = DEFAULT_SHARE) -> Col
     return F.greatest(F.ceil(chosen * share - 1e-9), F.lit(1)).cast("int")
 
 
-def more_like(docs: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def more_like(docs: DataFrame, requests: DataFrame, among: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """The page of hits for each row of ``like_requests``, and the requests whose example is missing.
 
     The example's terms are limited by the request's bounds and stop words and weighed by tf-idf. A hit
     is another document with enough of the heaviest ones, and scores the sum of their weights.
+    ``among`` is a further condition that hits must satisfy; it does not affect the weights.
     """
-    examples = materialize(_read_examples(docs, requests))
-    wanted = examples.select(F.col("counts.term").alias("terms"))
-    postings = build_postings(docs, wanted, analyzed=_terms_of_all_views(), scored=False)
-    planned = _choose_terms(examples, postings, docs.count())
+    askers, examples = _read_examples(docs, requests)
+    postings, planned = _plan(docs, examples, among)
     # The example is usually a hit of its own query, so one more hit is asked for than the page holds.
     leaders, limit = query_leaders(postings, share_queries(planned.withColumn("depth", F.col("depth") + 1)))
     others = leaders.where("doc_no != example_no").withColumn("depth", F.col("depth") - 1)
-    missing = examples.where("example_no IS NULL").select("like_id", "index_name", "doc_type", "doc_id")
-    return merge_pages(others, ["like_id"], ["doc_no"], limit), missing
+    missing = examples.where("example_no IS NULL").select("request", *ADDRESS)
+    return _per_asker(askers, merge_pages(others, ["request"], ["doc_no"], limit)), _per_asker(askers, missing)
+
+
+def count_like(docs: DataFrame, requests: DataFrame) -> DataFrame:
+    """``like_id`` and the ``total`` of all hits that :func:`more_like` pages through; null without an example."""
+    askers, examples = _read_examples(docs, requests)
+    postings, planned = _plan(docs, examples, None)
+    queries = share_queries(planned.drop("skip", "depth"))
+    counts = queries.per_search(find_hits(postings, queries.probes).groupBy("query").count())
+    # An example holds all of its own terms, so it is among the hits exactly if it is in scope.
+    total = """CASE WHEN example_no IS NOT NULL THEN coalesce(hits - IF(
+        array_contains(indices, index_name) IS FALSE OR array_contains(doc_types, example_type) IS FALSE, 0, 1), 0)
+        END AS total"""
+    totals = examples.join(counts.groupBy("request").agg(F.sum("count").alias("hits")), "request", "left")
+    return _per_asker(askers, totals.selectExpr("request", total))
+
+
+def _per_asker(askers: DataFrame, per_request: DataFrame) -> DataFrame:
+    return join_skewed(askers, per_request, ["request"]).drop("request")
+
+
+def _plan(docs: DataFrame, examples: DataFrame, among: Column | None) -> tuple[Postings, DataFrame]:
+    wanted = examples.select(F.col("counts.term").alias("terms"))
+    postings = build_postings(docs, wanted, analyzed=_terms_of_all_views(), scored=False)
+    if among is not None:
+        postings = replace(postings, rows=postings.rows.join(docs.where(among), "doc_no", "left_semi"))
+    return postings, _choose_terms(examples, postings, docs.count())
 
 
 def _terms_of_all_views() -> Column:
@@ -50,9 +78,13 @@ def _terms_of_all_views() -> Column:
     return bind(F.array(distinct_terms("title"), distinct_terms("text")), views)
 
 
-def _read_examples(docs: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request with its options settled and ``counts``, the example's terms that the options allow."""
-    keys = requests.distinct().withColumn("parent_id", F.lit(None).cast("string"))
+def _read_examples(docs: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``like_id`` with its ``request``, a key that equal requests share, and one row per such key.
+
+    That row has the options settled and ``counts``, the example's terms that the options allow.
+    """
+    keyed = requests.withColumn("request", content_key(*requests.drop("like_id").columns))
+    keys = keyed.drop("like_id").distinct().withColumn("parent_id", F.lit(None).cast("string"))
     found = spread(find_documents(docs, keys, ["doc_type", "title", "text"]))
     view = F.expr("IF(like_fields IN ('title', 'text'), like_fields || ':', '')")
     text = F.expr(
@@ -68,15 +100,14 @@ def _read_examples(docs: DataFrame, requests: DataFrame) -> DataFrame:
     def names(option: str, own: str) -> Column:
         return F.when(F.col(option).isNull(), F.array(own)).otherwise(name_list(option))
 
-    return found.withColumn("stop_words", F.transform("stop_words", lambda word: F.lower(word))).select(
-        "like_id",
-        "index_name",
-        "doc_type",
-        "doc_id",
+    examples = found.withColumn("stop_words", F.transform("stop_words", lambda word: F.lower(word))).select(
+        "request",
+        *ADDRESS,
         "min_doc_freq",
         "max_doc_freq",
         F.transform(allowed, lambda count: count.withField("term", F.concat(view, count["term"]))).alias("counts"),
         F.col("doc.doc_no").alias("example_no"),
+        F.col("doc.doc_type").alias("example_type"),
         non_negative("max_query_terms").alias("term_limit"),
         non_negative("boost_terms", 1.0).alias("boost"),
         # Every share above 1 finds nothing; the cap only keeps the arithmetic finite.
@@ -85,26 +116,27 @@ def _read_examples(docs: DataFrame, requests: DataFrame) -> DataFrame:
         names("search_types", "doc.doc_type").alias("doc_types"),
         *page_bounds("search_from", "search_size"),
     )
+    return keyed.select("like_id", "request").distinct(), materialize(examples)
 
 
 def _choose_terms(examples: DataFrame, postings: Postings, doc_count: int) -> DataFrame:
     """The search that each example stands for."""
-    each_term = examples.select("like_id", "min_doc_freq", "max_doc_freq", "boost", F.inline("counts"))
+    each_term = examples.select("request", "min_doc_freq", "max_doc_freq", "boost", F.inline("counts"))
     weight = tf_idf(F.col("tf"), F.col("doc_freq"), doc_count)
     ranked = F.struct(-F.rint(weight * 10**SCORE_DECIMALS), "term", plan_term(weight * F.col("boost")).alias("planned"))
     heaviest_first = (
         join_skewed(each_term, postings.doc_freqs, ["term"])
         .where(_within(F.col("doc_freq"), "min_doc_freq", "max_doc_freq"))
-        .groupBy("like_id")
+        .groupBy("request")
         .agg(F.sort_array(F.collect_list(ranked))["planned"].alias("terms"))
     )
     return (
-        examples.join(heaviest_first, "like_id")
+        examples.join(heaviest_first, "request")
         .withColumn("terms", F.expr("sort_array(slice(terms, 1, least(term_limit, size(terms))))"))
         .withColumn("required", required_terms(F.size("terms"), F.col("share")))
         .withColumn("leading", F.expr("size(terms) - required + 1"))
         .where("leading > 0")
-        .select("like_id", "example_no", "skip", "depth", "indices", "doc_types", "terms", "required", "leading")
+        .select("request", "example_no", "skip", "depth", "indices", "doc_types", "terms", "required", "leading")
     )
 
 

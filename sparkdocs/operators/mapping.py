@@ -49,9 +49,9 @@ def infer_mapping(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy(*field, "value_kind", F.expr("IF(unreadable, doc_no, NULL) AS unreadable_no"))
         .agg(F.count("*").alias("values"), F.min("doc_no").alias("first_no"))
     )
-    first_kinds = last_per_key(
-        kinds.where("unreadable_no IS NULL"), field, F.bitwise_not("first_no"), F.sum("values").alias("value_count")
-    )
+    earliest = F.struct(F.bitwise_not("first_no"), "value_kind")
+    readable = kinds.where("unreadable_no IS NULL")
+    first_kinds = last_per_key(readable, field, earliest, F.sum("values").alias("value_count"))
     return (
         first_kinds.selectExpr(
             *field, "value_kind AS field_type", "value_count", "value_count - values AS conflict_count"
@@ -86,6 +86,9 @@ def _leaves(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
         nodes.selectExpr(*columns, "explode(coalesce(nodes, array(NULL))) AS node")
         .where("node IS NULL OR node.kind NOT IN ('object', 'null')")
         .selectExpr(
-            *columns, "node IS NULL AS unreadable", "array_join(node.path, '.') AS field_path", "node.kind AS value_kind"
+            *columns,
+            "node IS NULL AS unreadable",
+            "array_join(node.path, '.') AS field_path",
+            "node.kind AS value_kind",
         )
     )

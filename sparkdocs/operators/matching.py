@@ -126,7 +126,8 @@ def share_queries(planned: DataFrame) -> Queries:
     probes = lead_with(each_term, F.expr("place < leading")).drop("terms", "leading", "place", "planned")
     # Both come from the same shuffle, so one write stores them.
     both = materialize(routes.unionByName(probes, allowMissingColumns=True))
-    return Queries(both.where("term IS NULL").select(*routes.columns), both.dropna(subset="term").select(*probes.columns))
+    is_route = F.isnull("term")
+    return Queries(both.where(is_route).select(*routes.columns), both.where(~is_route).select(*probes.columns))
 
 
 def lead_with(probes: DataFrame, leads: Column) -> DataFrame:

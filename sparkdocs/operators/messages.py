@@ -21,7 +21,8 @@ def classify(requests: DataFrame) -> DataFrame:
                 WHEN http_method = 'DELETE' AND doc_id != '' THEN 'delete'
                 WHEN http_method = 'POST' AND doc_id != '' AND text IS NOT NULL THEN 'post' END"""
     )
-    return requests.withColumns({"kind": kind, "author": F.coalesce(F.nullif("user_name", F.lit("")), F.lit(ANONYMOUS))})
+    author = F.coalesce(F.nullif("user_name", F.lit("")), F.lit(ANONYMOUS))
+    return requests.withColumns({"kind": kind, "author": author})
 
 
 def malformed(requests: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def malformed(requests: DataFrame) -> DataFrame:
 def final_messages(requests: DataFrame) -> DataFrame:
     """The messages that are left after all requests."""
     writes = classify(requests).where("kind IN ('post', 'delete')")
-    last = last_per_key(writes.select("doc_id", "request_id", "kind", "author", "text", "sent_at"), ["doc_id"], "request_id")
+    last = last_per_key(writes.drop("received_at", "http_method", "user_name"), ["doc_id"], "request_id")
     return last.where("kind = 'post'").select(
         F.lit(MESSAGE_INDEX).alias("index_name"),
         F.lit(MESSAGE_TYPE).alias("doc_type"),

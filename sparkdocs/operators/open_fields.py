@@ -63,7 +63,10 @@ def count_comparisons(docs: DataFrame, saved: DataFrame) -> DataFrame:
     counts = (
         join_skewed(histogram, requests, ["path"])
         .groupBy("saved_id")
-        .agg(F.sum(F.when(satisfied, F.col("docs"))).alias("hits"), F.expr("sum(IF(number IS NULL, docs, 0)) AS misfits"))
+        .agg(
+            F.sum(F.when(satisfied, F.col("docs"))).alias("hits"),
+            F.sum(F.when(F.isnull("number"), F.col("docs"))).alias("misfits"),
+        )
     )
     status = F.expr(
         """CASE WHEN path IS NULL THEN 'invalid'

@@ -55,7 +55,7 @@ def sorted_pages(docs: DataFrame, saved: DataFrame, fields: Sequence[str] = SORT
     offered = spread(docs).select("doc_no", *fields, offered_scopes())
     rows = join_skewed(offered, listings.select("listing", "codes", "most", asked_scopes()), ["scope"])
     order = [key for place in range(key_count) for key in _sort_keys(docs, fields, F.get("codes", place))]
-    listed = top_rows(rows, ["listing"], order, ["doc_no"], limit, F.col("most")).select("listing", "hit_rank", "doc_no")
+    listed = top_rows(rows, ["listing"], order, ["doc_no"], limit, F.col("most")).drop("codes")
     pages = join_skewed(requests, listed, ["listing"]).where("hit_rank > skip AND hit_rank <= depth")
     return pages.select("saved_id", "hit_rank", "doc_no")
 

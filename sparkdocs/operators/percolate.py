@@ -42,14 +42,14 @@ def sent_documents(changes: DataFrame) -> DataFrame:
     return whole.select("seq", "sent_at", "index_name", "percolate", "doc.text").dropDuplicates(["seq"])
 
 
-def percolate_writes(changes: DataFrame, registered: DataFrame) -> DataFrame:
+def percolate_writes(writes: DataFrame, registered: DataFrame) -> DataFrame:
     """``seq``, ``query_id`` and ``query_name`` for the matching queries that each write asks for.
 
-    A write's ``percolate`` is ``tag:X`` for the queries tagged X, or a query name in which ``*``
-    stands for any run.
+    ``writes`` are distinct and have ``seq``, ``index_name``, ``text`` and ``percolate``, which is
+    ``tag:X`` for the queries tagged X, or a query name in which ``*`` stands for any run.
     """
-    sent = sent_documents(changes.where("percolate IS NOT NULL"))
-    queries, hits = _match_registered(sent, registered, ["seq", "percolate"], ["query_name", "tag"])
+    asking = writes.where("percolate IS NOT NULL")
+    queries, hits = _match_registered(asking, registered, ["seq", "percolate"], ["query_name", "tag"])
     # Tags and plain names are part of the join key, so only patterns are tested query by query.
     choice = F.expr(
         """CASE WHEN startswith(percolate, 'tag:') THEN percolate

@@ -56,7 +56,8 @@ def suggest_rewrites(docs: DataFrame, requests: DataFrame, max_distance: int = 2
     alone = F.col("count") / total
     following = BIGRAM_WEIGHT * F.coalesce("together", F.lit(0)) / F.col("previous_count") + (1 - BIGRAM_WEIGHT) * alone
     likelihood = F.log(F.when(F.col("at") == 0, alone).otherwise(following))
-    step = F.struct("previous", "word", "edits", (likelihood + F.col("edits") * math.log(EDIT_PROBABILITY)).alias("gain"))
+    gain = likelihood + F.col("edits") * math.log(EDIT_PROBABILITY)
+    step = F.struct("previous", "word", "edits", gain.alias("gain"))
     rewrites = (
         join_skewed(steps, bigrams, ["previous", "word"], "left")
         .groupBy("phrase", "at")
@@ -77,7 +78,7 @@ def suggest_rewrites(docs: DataFrame, requests: DataFrame, max_distance: int = 2
 def _with_previous(words: str) -> Column:
     return F.transform(
         words,
-        lambda word, at: F.struct(F.coalesce(F.get(words, at - 1), F.lit(_START)).alias("previous"), word.alias("word")),
+        lambda word, at: F.struct(F.nvl(F.get(words, at - 1), F.lit(_START)).alias("previous"), word.alias("word")),
     )
 
 
@@ -107,7 +108,8 @@ def _best_path(lattice: Column) -> Column:
 
     def path(score: Column, text: Column, word: Column, edits: Column) -> Column:
         rank = F.round(score, SCORE_DECIMALS)
-        return F.struct(rank.alias("rank"), text.alias("text"), word.alias("word"), edits.alias("edits"), score.alias("score"))
+        members = {"rank": rank, "text": text, "word": word, "edits": edits, "score": score}
+        return F.struct(*[value.alias(name) for name, value in members.items()])
 
     def advance(paths: Column, steps: Column) -> Column:
         def extend(step: Column) -> Column:

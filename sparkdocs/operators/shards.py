@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkdocs.functions.scoring import SCORE_DECIMALS, SCORE_MARGIN
 from sparkdocs.operators.postings import Postings
@@ -70,7 +71,7 @@ def _rank_in_shards(postings: Postings, probes: DataFrame, batches: int) -> Data
         columns = [*batch.select(["query", "depth"]).take(askers).columns, *shard.docs.select(key).take(docs).columns]
         return pa.table([*columns, scores], ["query", "depth", *key, "score"])
 
-    schema = probes.select("query", "depth").schema.toDDL() + "," + rows.selectExpr(*key, "impact AS score").schema.toDDL()
+    schema = StructType([*probes.select("query", "depth").schema, *rows.selectExpr(*key, "impact AS score").schema])
     return rows.groupBy("task").cogroup(queries.groupBy("task")).applyInArrow(rank_shard, schema)
 
 

@@ -52,7 +52,9 @@ def merge(
     return rows.withColumns(patched).select(*stored.columns)
 
 
-def replace_documents(stored: DataFrame, patches: DataFrame, version: Column, delete: Column | None = None) -> DataFrame:
+def replace_documents(
+    stored: DataFrame, patches: DataFrame, version: Column, delete: Column | None = None
+) -> DataFrame:
     """Merge patches that each hold a :data:`WHOLE_DOCUMENT`, adding those whose address is new."""
     assign = {name: F.col(f"patch.{name}") for name in WHOLE_DOCUMENT}
     return merge(stored, patches, {**assign, "doc_version": version}, delete, insert=True)

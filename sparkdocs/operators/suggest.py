@@ -75,7 +75,7 @@ def correct_searches(docs: DataFrame, requests: DataFrame) -> DataFrame:
         .where("words.token != words.term")
         .selectExpr(*search, "array_join(words.term, ' ') AS corrected_q", "words.token AS old", "words.term AS new")
     )
-    both = corrected.selectExpr(*search, "posexplode(array(array_distinct(old), array_distinct(new))) AS (after, terms)")
+    both = corrected.selectExpr(*search, "posexplode(array(old, new)) AS (after, terms)")
     totals = (
         count_hits(Postings(analysed.rows, known, analysed.key), both, ["search_id", "after"])
         .groupBy("search_id")

@@ -60,6 +60,17 @@ def replay(stored: DataFrame, writes: DataFrame) -> Applied:
     )
 
 
+def texts_after_updates(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """``seq``, ``index_name`` and ``percolate`` of each accepted update, with the ``text`` that it leaves."""
+    accepted = answer_writes(stored, writes).where(F.col("result").isin(*ACCEPTED))
+    edits = _as_edits(writes, "op", "percolate").select("seq", *ADDRESS, "op", "percolate", "text").distinct()
+    last_text = (F.max, F.expr("IF(text IS NULL, NULL, struct(seq, text))"))
+    history = with_preceding(materialize(edits.join(accepted, "seq", "left_semi")), ADDRESS, ["seq"], last=last_text)
+    originals = stored.select(*ADDRESS, setting(F.lit(True), F.col("text")).alias("original"))
+    updates = join_skewed(history.where("op = 'update'"), originals, ADDRESS, "left")
+    return updates.selectExpr("seq", "index_name", "percolate", "coalesce(text, last.text, original).value AS text")
+
+
 def replace_if_version_matches(stored: DataFrame, changes: DataFrame) -> tuple[Applied, DataFrame]:
     """Optimistic locking: accept an ``index`` only if it names the current version of an existing document.
 
@@ -82,7 +93,8 @@ def replace_if_version_newer(stored: DataFrame, changes: DataFrame) -> tuple[App
         writes.select(*_VERSION_COLUMNS).distinct(), ADDRESS, ["seq"], highest_sent=(F.max, F.col("doc_version"))
     )
     current = "greatest(highest_sent, coalesce(stored_version, 0))"
-    outcomes = join_skewed(sent, stored.selectExpr(*ADDRESS, "doc_version AS stored_version"), ADDRESS, "left").selectExpr(
+    versions = stored.selectExpr(*ADDRESS, "doc_version AS stored_version")
+    outcomes = join_skewed(sent, versions, ADDRESS, "left").selectExpr(
         "seq",
         f"IF(doc_version > {current}, NULL, 'conflict') AS reason",
         f"greatest(doc_version, {current}) AS version_after",
@@ -90,7 +102,7 @@ def replace_if_version_newer(stored: DataFrame, changes: DataFrame) -> tuple[App
     return _replace_accepted(stored, writes, outcomes)
 
 
-def _as_edits(writes: DataFrame) -> DataFrame:
+def _as_edits(writes: DataFrame, *kept: str) -> DataFrame:
     """What each write does to the fields if it is accepted."""
     whole = F.col("op").isin("index", "create")
     partial = F.expr("op = 'update' AND script IS NULL")
@@ -100,7 +112,7 @@ def _as_edits(writes: DataFrame) -> DataFrame:
     }
     scripted = {name: F.when(F.col("op") == "update", edit) for name, edit in counter_edit().items()}
     edits |= scripted | {"view_count": F.coalesce(edits["view_count"], scripted["view_count"])}
-    return writes.select("seq", *ADDRESS, *[edit.alias(name) for name, edit in edits.items()])
+    return writes.select("seq", *ADDRESS, *kept, *[edit.alias(name) for name, edit in edits.items()])
 
 
 def _versioned_writes(changes: DataFrame) -> DataFrame:

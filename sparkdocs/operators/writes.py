@@ -64,6 +64,7 @@ def assign_content_ids(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumns({"doc_id": content, **sent_document()})
         .select("seq", *ADDRESS, *WHOLE_DOCUMENT)
     )
-    documents = materialize(last_per_key(posted, ["doc_id"], F.bitwise_not("seq")).withColumnRenamed("seq", "first_seq"))
+    first_posts = last_per_key(posted, ["doc_id"], F.bitwise_not("seq"))
+    documents = materialize(first_posts.withColumnRenamed("seq", "first_seq"))
     ids = join_skewed(posted.select("seq", "doc_id").distinct(), documents.select("doc_id", "first_seq"), ["doc_id"])
     return ids.selectExpr("seq", "doc_id AS assigned_id", "first_seq"), documents

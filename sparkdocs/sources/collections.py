@@ -1,5 +1,7 @@
 """Read tables of different shapes as one table of documents."""
 
+import fnmatch
+import itertools
 import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -7,9 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkdocs.sources import files
 from sparkdocs.sources.schemas import SCHEMAS
-from sparkdocs.sources.tables import read_table, table_path
+from sparkdocs.sources.tables import read_table, table_names, table_path
 
 _log = logging.getLogger(__name__)
 
@@ -23,33 +24,44 @@ RENAMES = {
 }
 
 
+def find_collections(
+    spark: SparkSession, folder: str, names: Sequence[str], ignore_missing: bool = False
+) -> tuple[list[str], list[str]]:
+    """The named tables that a folder has, and those that it lacks, which is an error unless ``ignore_missing``.
+
+    A name with ``*`` stands for all tables that fit it, if any.
+    """
+    stored = table_names(spark, folder)
+    expanded = (fnmatch.filter(stored, name) if "*" in name else [name] for name in names)
+    wanted = dict.fromkeys(itertools.chain.from_iterable(expanded))
+    missing = [name for name in wanted if name not in stored]
+    if missing and not ignore_missing:
+        raise FileNotFoundError(f"no collection {', '.join(missing)} in {folder}")
+    if missing:
+        _log.warning("skipping missing collections: %s", ", ".join(missing))
+    return [name for name in wanted if name in stored], missing
+
+
 def read_collections(
     spark: SparkSession,
     folder: str,
     names: Sequence[str],
-    ignore_missing: bool = False,
+    doc_types: Sequence[str] = (),
     renames: Mapping[str, Mapping[str, str]] = RENAMES,
-) -> tuple[DataFrame, list[str]]:
-    """All rows of the named tables with ``index_name`` and :data:`COLUMNS` as text, and the missing names.
+) -> DataFrame:
+    """All rows of the named tables, with ``index_name`` and :data:`COLUMNS` as text.
 
-    Columns that a collection lacks are null. A missing collection is an error unless ``ignore_missing``.
+    Columns that a collection lacks are null. ``doc_types``, unless empty, are the types to keep.
     """
-    names = list(dict.fromkeys(names))
-    missing = [name for name in names if not files.exists(spark, table_path(folder, name))]
-    if missing and not ignore_missing:
-        raise FileNotFoundError(f"no collection {', '.join(missing)} in {folder}")
-    if missing:
-        _log.warning("skipping missing collections: %s", ", ".join(missing))
 
     def as_documents(name: str, table: DataFrame) -> DataFrame:
         origins = {column: renames.get(name, {}).get(column, column) for column in COLUMNS}
-        values = {column: table[origin] if origin in table.columns else F.lit(None) for column, origin in origins.items()}
-        return table.select(
-            F.lit(name).alias("index_name"), *[value.cast("string").alias(column) for column, value in values.items()]
-        )
+        values = [table[origin] if origin in table.columns else F.lit(None) for origin in origins.values()]
+        return table.select(F.lit(name), *[value.cast("string") for value in values]).toDF("index_name", *COLUMNS)
 
     def read(name: str) -> DataFrame:
         return read_table(spark, folder, name) if name in SCHEMAS else spark.read.parquet(table_path(folder, name))
 
-    present = [as_documents(name, read(name)) for name in names if name not in missing]
-    return reduce(DataFrame.union, present or [as_documents("", spark.range(0))]), missing
+    present = [as_documents(name, read(name)) for name in names]
+    documents = reduce(DataFrame.union, present or [as_documents("", spark.range(0))])
+    return documents.where(F.col("doc_type").isin(*doc_types)) if doc_types else documents

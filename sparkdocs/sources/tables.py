@@ -18,6 +18,10 @@ def table_path(folder: str, name: str) -> str:
     return posixpath.join(folder, f"{name}.parquet")
 
 
+def table_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name.removesuffix(".parquet") for name in files.children(spark, folder) if name.endswith(".parquet")]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table with its declared schema. Its files are listed once, so all uses see the same rows."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

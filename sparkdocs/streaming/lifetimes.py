@@ -34,7 +34,8 @@ def follow_expiry(changes: DataFrame, folder: str) -> LiveResult:
         is_due = F.col("expires_at") <= latest(clock.rows_before(batch_no + 1))
         # A renewed lease may be marked here too, which is harmless: the higher seq wins on reading.
         falling_due = leases.rows_before(batch_no).where(is_due & ~holds(F.col("expires_at") <= before))
-        leases.commit(batch_no, batch.drop("sent_at").union(falling_due.drop("expired")).withColumn("expired", holds(is_due)))
+        touched = batch.drop("sent_at").union(falling_due.drop("expired"))
+        leases.commit(batch_no, touched.withColumn("expired", holds(is_due)))
 
     return LiveResult(each_batch(writes, folder, handle), leases.read)
 

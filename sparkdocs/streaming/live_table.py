@@ -73,7 +73,8 @@ class LiveTable:
 
     def _parts(self, start: int, stop: int | None) -> list[str]:
         """The fewest parts that hold each batch from ``start`` up to ``stop`` once."""
-        spans = {name: tuple(map(int, name.split("-"))) for name in files.children(self.spark, self.path) if name[0].isdigit()}
+        names = [name for name in files.children(self.spark, self.path) if name[0].isdigit()]
+        spans = {name: tuple(map(int, name.split("-"))) for name in names}
         chosen = []
         for name in sorted(spans, key=lambda name: (spans[name][0], -spans[name][1])):
             first, last = spans[name]
@@ -118,4 +119,5 @@ def each_batch(stream: DataFrame, folder: str, handle: Callable[[int, DataFrame]
             batch.write.parquet(path)
             handle(batch_id + 1, spark.read.schema(batch.schema).parquet(path))
 
-    return stream.writeStream.foreachBatch(handle_stored).option("checkpointLocation", posixpath.join(folder, "progress"))
+    progress = posixpath.join(folder, "progress")
+    return stream.writeStream.foreachBatch(handle_stored).option("checkpointLocation", progress)

@@ -82,7 +82,8 @@ def follow_term_dictionary(changes: DataFrame, stored: DataFrame, folder: str) -
             .join(former(stored.join(arrived, list(ADDRESS), "left_semi"), "original", "text"), list(ADDRESS), "left")
             .selectExpr(*ADDRESS, "seq", "text", "IF(written IS NULL, original.text, written.text) AS old_text")
         )
-        swaps = newer.where("NOT (text <=> old_text)").selectExpr("index_name", "stack(2, 1, text, -1, old_text) AS (sign, text)")
+        changed = newer.where("NOT (text <=> old_text)")
+        swaps = changed.selectExpr("index_name", "stack(2, 1, text, -1, old_text) AS (sign, text)")
         dictionary.commit(batch_no, _signed_counts(swaps))
         texts.commit(batch_no, newer.drop("old_text"))
 

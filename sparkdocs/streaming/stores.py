@@ -67,7 +67,8 @@ def follow_write_log(changes: DataFrame, stored: DataFrame, folder: str) -> Live
         repeated = at(touched.where("first_seq <= known.last_seq"), history.rows_before(batch_no))
         start = materialize(restarted.unionByName(continued.select(*original.columns)))
         result = replay(start, batch.unionByName(repeated)).snapshot
-        marks = touched.selectExpr(*ADDRESS, "greatest(top_seq, known.last_seq) AS last_seq", f"{batch_no}L AS batch_no")
+        last_seq = F.greatest("top_seq", "known.last_seq").alias("last_seq")
+        marks = touched.select(*ADDRESS, last_seq, F.lit(batch_no).alias("batch_no"))
         history.commit(batch_no, batch)
         documents.commit(batch_no, marks.join(result, list(ADDRESS), "left"))
 
@@ -96,7 +97,8 @@ def follow_external_versions(changes: DataFrame, stored: DataFrame, folder: str)
     writes = (
         index_or_delete(changes)
         .where("version_type = 'external' AND doc_version IS NOT NULL")
-        .selectExpr(*ADDRESS, "doc_version", "seq", "op = 'delete' AS deleted", "IF(op = 'index', doc.text, NULL) AS text")
+        .withColumns({"deleted": F.col("op") == "delete", "text": F.expr("IF(op = 'index', doc.text, NULL)")})
+        .select(*ADDRESS, "doc_version", "seq", "deleted", "text")
     )
     precedence = F.struct("doc_version", F.isnull("seq"), F.bitwise_not("seq"))
     newest = LiveTable(stored.sparkSession, f"{folder}/newest", writes.schema, keep_last(ADDRESS, precedence))

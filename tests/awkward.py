@@ -17,7 +17,7 @@ IDS = ["hot"] * 20 + ["", " hot", "HOT", "auto-3-1"] + [f"d{number}" for number
 
 COMMON_WORDS = ["the", "of", "with"]
 LONG_WORD = "donaudampfschifffahrtsgesellschaftskapitän"
-RARE_WORDS = [f"{stem}{ending}" for stem in ("spark", "lake", "rest", "licens", "tabl") for ending in ("", "e", "s", "ed")]
+RARE_WORDS = [stem + end for stem in ("spark", "lake", "rest", "licens", "tabl") for end in ("", "e", "s", "ed")]
 RARE_WORDS += ["é", "ét", "a", "ab", "ba", "中文", "中", "привет", "x1", "42", "𠀀b", LONG_WORD, LONG_WORD[:24]]
 MISSPELT = ["sprak", "lakee", "rst", "zzzzzz", "b", "文", "𠀀", "x" + LONG_WORD[:-1], LONG_WORD[:26], LONG_WORD[2:]]
 
@@ -45,11 +45,13 @@ ATTRS = [
 ]
 
 SCRIPTS = ["view_count += 3", "view_count-=10", "view_count = 007", "view_count += 1\n", "view_count += many", ""]
-SCRIPTS += ['tags.add("a")', 'tags.remove("a"); tags.add("z;")', 'tags.clear();tags.add("b");', "ttl_ms -= -5; author = null"]
-SCRIPTS += ['title = "a \\"b\\" (c)"; title += "\\u00e9"', 'text += " more"', "view_count = null", "delete", "colour = 1"]
+SCRIPTS += ['tags.add("a")', 'tags.remove("a"); tags.add("z;")', 'tags.clear();tags.add("b");']
+SCRIPTS += ["ttl_ms -= -5; author = null", 'title = "a \\"b\\" (c)"; title += "\\u00e9"', 'text += " more"']
+SCRIPTS += ["view_count = null", "delete", "colour = 1"]
 
-QUERY_STRINGS = ["+the -spark", "title:lake rest", '"of the"', 'text:"THE, of"  +a', "spar* the", "-the", '""', '+"!" the']
-QUERY_STRINGS += [None, "", "a-b", '"open', "colour:the", "the**", '"a"b', "the\tof", "+author:ann -title:tabl* 中文", "+ a"]
+QUERY_STRINGS = ["+the -spark", "title:lake rest", '"of the"', 'text:"THE, of"  +a', "spar* the", "-the", '""']
+QUERY_STRINGS += ['+"!" the', None, "", "a-b", '"open', "colour:the", "the**", '"a"b', "the\tof"]
+QUERY_STRINGS += ["+author:ann -title:tabl* 中文", "+ a"]
 
 DEFINITIONS = [
     None,
@@ -68,7 +70,8 @@ DEFINITIONS = [
     '{"bool": {}}',
     '{"bool": {"must": {"match_all": {}}}}',
     '{"bool": {"must_not": [{"term": {"author": ""}}, {"range": {"view_count": {"lt": 3}}}]}}',
-    '{"bool": {"must": [], "should": [{"match": {"title": "the"}}, {"bool": {"must_not": [{"match": {"text": "of"}}]}}]}}',
+    '{"bool": {"must": [], "should": [{"match": {"title": "the"}},'
+    ' {"bool": {"must_not": [{"match": {"text": "of"}}]}}]}}',
     '{"bool": {"must": [{"match": {"text": "the"}}], "should": [{"match": {"text": "zzzzzz"}}]}}',
     '{"bool": {"must": [{"match_all": {}}], "should": [{"nearby": {}}]}}',
     '{"bool": {"must_not": [' * 41 + '{"match": {"text": "the"}}' + "]}}" * 41,
@@ -93,7 +96,8 @@ class _Dice(random.Random):
     def text(self, longest: int = 14, extra: tuple = ()) -> str | None:
         if self.random() < 0.15:
             return self.pick(None, "", "?! ", "The spark of the lake.")
-        words = [self.choice(self.pick(COMMON_WORDS, RARE_WORDS + list(extra))) for _ in range(self.randint(1, longest))]
+        rare = [*RARE_WORDS, *extra]
+        words = [self.choice(self.pick(COMMON_WORDS, rare)) for _ in range(self.randint(1, longest))]
         cased = [self.pick(word, word, word.upper()) for word in words]
         return "".join(word + self.pick(" ", " ", ", ", "-", "_", "\n", " ", " ", '"\\', "🙂") for word in cased)
 
@@ -142,7 +146,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "hit_ratings": dice.log(
             "rating_id",
             500,
-            lambda: {"search_id": dice.choice(rated), "doc_no": dice.randrange(-9, 70), "grade": dice.pick(None, 0, 1, 2, 3)},
+            lambda: {
+                "search_id": dice.choice(rated),
+                "doc_no": dice.randrange(-9, 70),
+                "grade": dice.pick(None, 0, 1, 2, 3),
+            },
             timed=False,
         ),
         "index_catalog": [
@@ -154,7 +162,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "saved_searches": [{"saved_id": number, **row} for number, row in enumerate(_saved_searches(dice))],
         "documents": [
-            {"doc_id": number, "text": dice.text(40), "lang": dice.pick("en", "fr", "xx", None), "source": dice.pick("web", None)}
+            {
+                "doc_id": number,
+                "text": dice.text(40),
+                "lang": dice.pick("en", "fr", "xx", None),
+                "source": dice.pick("web", None),
+            }
             for number in range(400)
         ],
         "benchmark": [{"item_id": number, "text": dice.text(25)} for number in range(20)],
@@ -165,7 +178,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
 def _stored_docs(dice: _Dice) -> list[dict]:
     addresses = {tuple(address.values()): address for address in (dice.address() for _ in range(320))}
-    placed = [{**address, "parent_id": dice.pick(None, None, "gone", dice.choice(IDS))} for address in addresses.values()]
+    placed = [{**place, "parent_id": dice.pick(None, None, "gone", dice.choice(IDS))} for place in addresses.values()]
     # One chain that is 70 deep, and one loop with a tail.
     links = [(f"c{step}", f"c{step - 1}" if step else "hot") for step in range(70)]
     links += [("l0", "l1"), ("l1", "l2"), ("l2", "l0"), ("l3", "l0"), ("self", "self")]
@@ -187,7 +200,7 @@ def _stored_docs(dice: _Dice) -> list[dict]:
 
 
 def _change(dice: _Dice, docs: list[dict]) -> dict:
-    op = dice.pick("index", "index", "index", "create", "create", "update", "update", "update", "update", "delete", "INDEX")
+    op = dice.pick(*["index"] * 3, *["create"] * 2, *["update"] * 4, "delete", "INDEX")
     stored = dice.choice(docs)
     fresh = dice.source()
     return {
@@ -222,10 +235,12 @@ def _bulk_call(dice: _Dice) -> dict:
         names = dict(zip(("_index", "_type", "_id"), dice.address().values()))
         members = {name: dice.pick(*[value] * 12, None, 7) for name, value in names.items() if dice.random() < 0.85}
         source = json.dumps({**dice.source(), "price": 2}, ensure_ascii=dice.pick(True, False))
-        odd = dice.pick('{"index": {}}', '{"delete": {"_id": "hot"}}', '{"title": 5, "text": "a", "text": "b"}', "[]", source[:-1])
+        repeated_key = '{"title": 5, "text": "a", "text": "b"}'
+        odd = dice.pick('{"index": {}}', '{"delete": {"_id": "hot"}}', repeated_key, "[]", source[:-1])
         refusing = dice.pick('{"update": {}}', '{"index": 1}', '{"delete": {}, "x": 1}', '{"delete": {}} x')
         index = json.dumps({"index": members})
-        lines += dice.choices([[index, source], [index, odd], [json.dumps({"delete": members})], [refusing]], [20, 8, 10, 1])[0]
+        delete = json.dumps({"delete": members})
+        lines += dice.choices([[index, source], [index, odd], [delete], [refusing]], [20, 8, 10, 1])[0]
     lines += dice.pick([], [], [], ['{"index": {"_id": "last"}}'])
     body = dice.pick("\n", "\r\n", "\n \t\n").join(lines) + dice.pick("", "\n")
     return {"default_index": dice.pick(None, "main"), "default_type": dice.pick(None, "note"), "body": body or None}
@@ -306,7 +321,9 @@ def _saved_searches(dice: _Dice):
     for _ in range(40):
         yield {
             "kind": "scan",
-            "indices": dice.pick(None, "_all", "main", "live, gone", "articles", "a*s*", "all?docs", "*.2*,empty", "x*,live"),
+            "indices": dice.pick(
+                None, "_all", "main", "live, gone", "articles", "a*s*", "all?docs", "*.2*,empty", "x*,live"
+            ),
             "doc_types": dice.search()["doc_types"],
             "expand_wildcards": dice.pick(None, "open", "closed", "all", "none", "ALL"),
             "ignore_unavailable": flag(),
@@ -318,7 +335,9 @@ def _saved_searches(dice: _Dice):
             **dice.pick({}, {}, {"q": "Ann Lee"}),
             "field_name": field(),
             "analyzer": dice.pick(None, "whitespace", "keyword", "Keyword"),
-            "indices_boost": dice.pick(None, "", "main:0", "main:2, main:x ,articles-v1:0.5,main:3.", "main:2,main:4", "7"),
+            "indices_boost": dice.pick(
+                None, "", "main:0", "main:2, main:x ,articles-v1:0.5,main:3.", "main:2,main:4", "7"
+            ),
         }
         yield {
             "kind": "compare",
@@ -332,8 +351,10 @@ def _saved_searches(dice: _Dice):
         ("wildcard", [None, "", "*", "?", "?b", "*THE*of*", "A?n*", "*%_\\[x]", "%", "d?", "*e?", "s**k*", "*?o*o*"]),
     ]:
         for pattern in patterns * 3:
-            yield {"kind": kind, "field_name": field(), "q": pattern, "analyze_wildcard": flag(), "lowercase_terms": flag()}
-    for spec in [None, "ts:desc", "title:desc, view_count", "author,colour:desc,ts:DESC,author:desc", "view_count:desc"] * 3:
+            request = {"kind": kind, "field_name": field(), "q": pattern}
+            yield {**request, "analyze_wildcard": flag(), "lowercase_terms": flag()}
+    specs = [None, "ts:desc", "title:desc, view_count", "author,colour:desc,ts:DESC,author:desc", "view_count:desc"]
+    for spec in specs * 3:
         paging = {"from_hit": dice.pick(None, -1, 3, 5000), "page_size": dice.pick(None, -1, 0, 4, 500)}
         yield {"kind": "sort", "indices": dice.search()["indices"], "sort_spec": spec, **paging}
     yield from ({"kind": "syntax", "q": q, "default_op": op} for q in QUERY_STRINGS for op in (None, "And"))

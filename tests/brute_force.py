@@ -32,6 +32,10 @@ def listed(name: str, comma_list: str | None) -> bool:
     return comma_list in (None, "", "_all") or name in entries(comma_list)
 
 
+def fits(name: str | None, pattern: str) -> bool:
+    return name is not None and bool(regex.fullmatch(".*".join(map(regex.escape, pattern.split("*"))), name))
+
+
 def is_and(operator_name: str | None) -> bool:
     return (operator_name or "").upper() == "AND"
 
@@ -172,7 +176,8 @@ def run_write_log(tables: Tables) -> tuple[dict, list[tuple]]:
         op, given, doc, sent = change["op"], change["doc_version"], store.get(place), change["doc"] or {}
         script = regex.fullmatch("view_count *([+-]?)= *([0-9]{1,9})", change["script"] or "")
         current, external = doc["doc_version"] if doc else 0, change["version_type"] == "external" and given is not None
-        if op not in ("index", "create", "update", "delete") or op == "update" and change["script"] is not None and not script:
+        bad_script = op == "update" and change["script"] is not None and not script
+        if bad_script or op not in ("index", "create", "update", "delete"):
             result = "invalid"
         elif op == "create" and doc:
             result = "exists"
@@ -186,11 +191,12 @@ def run_write_log(tables: Tables) -> tuple[dict, list[tuple]]:
         else:
             result = "updated" if doc else "created"
             if op == "update" and script:
-                sent = {**doc, "view_count": int(script[1] + script[2]) + (doc.get("view_count") or 0 if script[1] else 0)}
+                start = (doc.get("view_count") or 0) if script[1] else 0
+                sent = {**doc, "view_count": start + int(script[1] + script[2])}
             elif op == "update":
                 sent = {**doc, **{name: sent.get(name) for name in change["set_fields"] or []}}
             store[place] = {**sent, "doc_version": given if external else current + 1}
-        replies.append((change["seq"], result, store.get(place, {}).get("doc_version")))
+        replies.append((change, result, store.get(place, {})))
     return store, replies
 
 
@@ -203,7 +209,19 @@ def write_log_stream(tables: Tables):
 
 
 def write_log_replies(tables: Tables):
-    return run_write_log(tables)[1]
+    return [(change["seq"], result, doc.get("doc_version")) for change, result, doc in run_write_log(tables)[1]]
+
+
+def percolate_on_update(tables: Tables):
+    registered = tables.rows("registered_queries")
+    for change, result, doc in run_write_log(tables)[1]:
+        choice, held = change["percolate"], set(terms(doc.get("text")))
+        for query in registered if (change["op"], result) == ("update", "updated") and choice is not None else []:
+            chosen = query["tag"] == choice[4:] if choice.startswith("tag:") else fits(query["query_name"], choice)
+            asked = set(terms(query["q"]))
+            matches = asked & held and (asked <= held or not is_and(query["default_op"]))
+            if query["index_name"] == change["index_name"] and chosen and matches:
+                yield change["seq"], query["query_id"], query["query_name"]
 
 
 def version_match(tables: Tables):
@@ -248,7 +266,8 @@ def suggest_missing(tables: Tables):
     texts = Collection(tables.rows("stored_docs"))
     for search in tables.log("search_requests"):
         for token in set(terms(search["q"])).difference(texts.doc_freq):
-            yield from ((search["search_id"], token, rank, *near) for rank, near in enumerate(texts.near(token, 2)[:5], 1))
+            for rank, near in enumerate(texts.near(token, 2)[:5], 1):
+                yield search["search_id"], token, rank, *near
 
 
 def suggest_always(tables: Tables):
@@ -299,7 +318,8 @@ def thread_roots(tables: Tables):
 def cascade_delete(tables: Tables):
     named = {address(change) for change in tables.rows("doc_changes") if change["op"] == "delete"}
     for chain, _ in parent_chains(tables):
-        yield from [(chain[0]["doc_no"], doc["doc_no"], depth) for depth, doc in enumerate(chain) if address(doc) in named][:1]
+        if causes := [(doc["doc_no"], depth) for depth, doc in enumerate(chain) if address(doc) in named]:
+            yield chain[0]["doc_no"], *causes[0]
 
 
 def scan_indices(tables: Tables):
@@ -307,11 +327,10 @@ def scan_indices(tables: Tables):
     for request in tables.saved("scan"):
         selected, failed = set(), False
         for entry in ["*"] if request["indices"] in (None, "", "_all") else entries(request["indices"]):
-            pattern = regex.compile(".*".join(map(regex.escape, entry.split("*"))))
             closed = {
                 index["index_name"]: index["index_state"] == "closed"
                 for index in catalog
-                if any(name is not None and pattern.fullmatch(name) for name in [index["index_name"], *(index["aliases"] or [])])
+                if any(fits(name, entry) for name in [index["index_name"], *(index["aliases"] or [])])
             }
             wanted = request["expand_wildcards"] if "*" in entry else "open"
             states = {"closed": [True], "all": [True, False], "none": []}.get(wanted, [False])
@@ -415,8 +434,9 @@ def json_fields_lenient(tables: Tables):
     for doc in tables.rows("stored_docs"):
         attrs = json_object(doc["attrs"])
         active = {"true": True, "false": False}.get(string(attrs, "active"), member(attrs, "active", kinds=(bool,)))
-        numbers = as_number(member(attrs, "price")), whole(member(attrs, "stock")), whole(member(attrs, "client", "build"))
-        yield doc["doc_no"], attrs is not None, *numbers, active, day(string(attrs, "published") or ""), string(attrs, "lang")
+        counts = whole(member(attrs, "stock")), whole(member(attrs, "client", "build"))
+        price, published = as_number(member(attrs, "price")), day(string(attrs, "published") or "")
+        yield doc["doc_no"], attrs is not None, price, *counts, active, published, string(attrs, "lang")
 
 
 def lenient_compare(tables: Tables):
@@ -458,14 +478,17 @@ def json_query_search(tables: Tables):
         match list(clause.items()) if isinstance(clause, dict) else None:
             case [("match_all", body)] if body == {}:
                 return True
-            case [("bool", dict(body))] if all(key in ("must", "must_not", "should") and type(body[key]) is list for key in body):
+            case [("bool", dict(body))] if all(
+                key in ("must", "must_not", "should") and type(body[key]) is list for key in body
+            ):
                 held = defaultdict(list, {key: [holds(inner, doc) for inner in body[key]] for key in body})
                 optional = bool(held["must"]) or not held["should"]
                 return all(held["must"]) and not any(held["must_not"]) and (optional or any(held["should"]))
             case [("range", {"view_count": dict(bounds), **rest})] if not rest and all(
                 key in tests and type(bound) in (int, float) for key, bound in bounds.items()
             ):
-                return doc["view_count"] is not None and all(tests[key](doc["view_count"], bounds[key]) for key in bounds)
+                views = doc["view_count"]
+                return views is not None and all(tests[key](views, bounds[key]) for key in bounds)
             case [("term" | "match" as kind, dict(body))] if len(body) == 1:
                 ((field, text),) = body.items()
                 if field in (*TEXT_FIELDS, "index_name", "doc_type") and isinstance(text, str):
@@ -504,4 +527,5 @@ def free_script_update(tables: Tables):
                 doc[field] = old and [tag for tag in old if tag != value]
             else:
                 doc[field] = (old or type(value)()) + (value if action == "+=" else -value)
-    return [(doc["doc_no"], *place, doc["doc_version"], *map(doc.get, (*TEXT_FIELDS, "tags", "view_count", "attrs"))) for place, doc in store.items()]
+    fields = ("doc_version", *TEXT_FIELDS, "tags", "view_count", "attrs")
+    return [(doc["doc_no"], *place, *map(doc.get, fields)) for place, doc in store.items()]

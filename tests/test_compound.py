@@ -65,7 +65,8 @@ def test_query_strings_are_read_with_the_usual_precedence(text, require_all, tre
 
 def score(clause: Clause, doc: dict, fields: dict[str, Collection]) -> float | None:
     """The clause's score for one document, or None if it does not hold."""
-    held, asked, field = terms(doc.get(clause.field) if clause.field in fields else None), terms(clause.text), clause.field
+    field = clause.field
+    held, asked = terms(doc[field] if field in fields else None), terms(clause.text)
     if clause.kind == "group":
         scores = [(child.role, score(child, doc, fields)) for child in clause.children]
         fails = any((role == "must") == (value is None) for role, value in scores if role != "should")
@@ -121,4 +122,5 @@ def test_plain_words_rank_as_in_multi_search(spark, sample):
         found_no, found_value = found[("multi_search", *place)]
         assert found_no == doc_no and math.isclose(found_value, value)
     saved_hits = {(key[1], doc_no) for key, (doc_no, _) in found.items() if key[0] == "saved"}
-    assert saved_hits and saved_hits <= {*brute_force.query_string_search(sample), *brute_force.json_query_search(sample)}
+    matches = {*brute_force.query_string_search(sample), *brute_force.json_query_search(sample)}
+    assert saved_hits and saved_hits <= matches

@@ -87,7 +87,8 @@ def test_no_rewrite_is_likelier_than_the_suggested_one(spark, awkward, as_if_hug
         return sum(map(math.log, chances)) + sum(map(edit_distance, tokens, words)) * math.log(EDIT_PROBABILITY)
 
     rewrites = tuples(suggest_phrases(spark, awkward.folder))
-    assert sorted(row[0] for row in rewrites) == [row["search_id"] for row in awkward.log("search_requests") if terms(row["q"])]
+    with_terms = [row["search_id"] for row in awkward.log("search_requests") if terms(row["q"])]
+    assert sorted(row[0] for row in rewrites) == with_terms
     for _, original, suggested, _, score in rewrites:
         tokens = original.split()
         assert score == pytest.approx(likelihood(tokens, suggested.split()))

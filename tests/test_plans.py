@@ -31,7 +31,8 @@ def test_preceding_aggregates_equal_a_window(spark, skewed, keys, largest):
     expected = skewed.select("*", F.sum("value").over(before), F.min("value").over(before))
     with configured(spark, {MAX_GROUP_ROWS.key: largest}):
         value = F.col("value")
-        assert_same_rows(with_preceding(skewed, keys, [F.desc("id")], a=(F.sum, value), b=(F.min, value)), tuples(expected))
+        scanned = with_preceding(skewed, keys, [F.desc("id")], total=(F.sum, value), lowest=(F.min, value))
+        assert_same_rows(scanned, tuples(expected))
 
 
 def test_only_the_hot_group_is_cut_and_its_blocks_are_even(spark, skewed):

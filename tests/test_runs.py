@@ -66,7 +66,8 @@ def test_a_missing_collection_is_reported_or_fails(spark, awkward, tmp_path):
 
 
 def test_the_command_line_runs_a_job_with_options(spark, awkward, tmp_path):
-    main(["source_filter", "--input", awkward.folder, "--output", str(tmp_path), "--include", "tags,ts", "--exclude", ""])
+    folders = ["--input", awkward.folder, "--output", str(tmp_path)]
+    main(["source_filter", *folders, "--include", "tags,ts", "--exclude", ""])
     assert_same_rows(Tables(tmp_path).sql("FROM sources"), awkward.sql("SELECT doc_no, ts, tags FROM stored_docs"))
 
 

@@ -76,7 +76,8 @@ def test_the_state_of_spaced_creates_stays_bounded(spark, tmp_path):
     for day in range(6):
         creates = [change(100 * day + number, "create", f"{day}-{number}", 24 * day) for number in range(20)]
         arrive(growing, "doc_changes", day, creates)
-    live = follow_spaced_creates(stream_table(spark, growing.folder, "doc_changes", 1), str(tmp_path / "out"), hour, hour)
+    changes = stream_table(spark, growing.folder, "doc_changes", files_per_batch=1)
+    live = follow_spaced_creates(changes, str(tmp_path / "out"), delay=hour, disorder=hour)
     query = live.writer.trigger(availableNow=True).start()
     query.awaitTermination()
     # Each create is in two windows, and the watermark trails by one batch.

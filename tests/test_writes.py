@@ -84,7 +84,8 @@ def test_a_null_condition_neither_deletes_nor_updates(spark):
 @pytest.mark.parametrize("name", ["write_log_replay", "bulk_load", "create_docs", "version_external"])
 def test_a_new_snapshot_is_a_complete_store(spark, sample, tmp_path, name):
     JOBS[name](spark, sample.folder, tmp_path)
-    old, new = ({brute_force.address(doc): doc for doc in each.rows("stored_docs")} for each in (sample, Tables(tmp_path)))
+    old = {brute_force.address(doc): doc for doc in sample.rows("stored_docs")}
+    new = {brute_force.address(doc): doc for doc in Tables(tmp_path).rows("stored_docs")}
     shape = "SELECT column_name, column_type FROM (DESCRIBE stored_docs)"
     assert Tables(tmp_path).sql(shape) == sample.sql(shape)
     assert Tables(tmp_path).sql("SELECT count(*), count(DISTINCT doc_no) FROM stored_docs") == [(len(new), len(new))]
@@ -106,12 +107,14 @@ def test_refused_calls_and_invalid_items_are_quarantined(spark, awkward, tmp_pat
     calls = [(call, None) for call, status, *_ in brute_force.bulk_validate(awkward) if status == "refused"]
     items = [reply[:2] for reply in brute_force.bulk_item_replies(awkward) if reply[-1] == "invalid"]
     assert calls and items
-    assert_same_rows(Tables(tmp_path).sql("SELECT request_id, item_no FROM quarantine WHERE reason <> ''"), calls + items)
+    quarantined = Tables(tmp_path).sql("SELECT request_id, item_no FROM quarantine WHERE reason <> ''")
+    assert_same_rows(quarantined, calls + items)
 
 
 def test_merged_attrs_are_stored_as_json(spark, awkward, tmp_path):
     writing.update_json_merge(spark, awkward.folder, tmp_path)
-    attrs, merged = dict(Tables(tmp_path).sql("SELECT doc_no, attrs FROM stored_docs")), brute_force.merged_attrs(awkward)
+    attrs = dict(Tables(tmp_path).sql("SELECT doc_no, attrs FROM stored_docs"))
+    merged = brute_force.merged_attrs(awkward)
     assert merged and {doc_no: json.loads(attrs[doc_no]) for doc_no in merged} == merged
 
 
