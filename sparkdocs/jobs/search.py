@@ -10,6 +10,7 @@ from sparkdocs.jobs.run import Run
 from sparkdocs.operators import compound, counts, explain, paging, search, snapshots, writes
 from sparkdocs.operators.matching import scope, words
 from sparkdocs.operators.postings import build_postings
+from sparkdocs.plans.balance import spread
 from sparkdocs.plans.scratch import materialize
 from sparkdocs.sources.multi_search_text import parse_multi_search
 from sparkdocs.sources.schemas import ADDRESS
@@ -159,4 +160,4 @@ def count_as_of_request(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def _multi_search_items(run: Run) -> DataFrame:
-    return materialize(parse_multi_search(run.table("multi_search_requests").distinct()))
+    return materialize(parse_multi_search(spread(run.table("multi_search_requests").distinct())))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkdocs.operators.writes import index_and_delete
-from sparkdocs.plans.balance import join_skewed
+from sparkdocs.plans.balance import join_skewed, spread
 from sparkdocs.plans.ordered import with_preceding
 from sparkdocs.plans.scratch import materialize
 from sparkdocs.sources.bulk_text import parse_bulk
@@ -13,7 +13,7 @@ from sparkdocs.sources.schemas import ADDRESS
 
 def parse_calls(requests: DataFrame) -> DataFrame:
     """Parse each distinct call once and store the result."""
-    return materialize(parse_bulk(requests.dropDuplicates(["request_id"])))
+    return materialize(parse_bulk(spread(requests.dropDuplicates(["request_id"]))))
 
 
 def item_order() -> Column:

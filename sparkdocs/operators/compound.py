@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkdocs.functions import scoring
 from sparkdocs.functions.clauses import MAX_FUZZINESS, NUMBER_FIELDS, STRING_FIELDS, read_clauses
-from sparkdocs.functions.columns import bind, content_key
+from sparkdocs.functions.columns import bind, content_key, holds
 from sparkdocs.functions.options import DEFAULT_PAGE_SIZE, asked_scopes, offered_scopes
 from sparkdocs.functions.predicates import fits_star_pattern
 from sparkdocs.functions.text import terms
@@ -205,9 +205,11 @@ def _verified(leaf_hits: DataFrame, leaves: DataFrame, docs: DataFrame) -> DataF
 def _has_phrase(analyzed: Column) -> Column:
     """Whether ``words`` occur in order with at most ``slack`` other terms between them."""
 
+    def advance(found: Column, at: Column) -> Column:
+        return found + holds(F.get(analyzed, at) == F.get("words", found)).cast("int")
+
     def starts_here(term: Column, at: Column) -> Column:
-        window = F.slice(analyzed, at + 1, F.size("words") + F.col("slack"))
-        found = F.aggregate(window, F.lit(0), lambda n, seen: n + seen.eqNullSafe(F.get("words", n)).cast("int"))
+        found = F.aggregate(F.sequence(at, at + F.size("words") + F.col("slack") - 1), F.lit(0), advance)
         return (term == F.get("words", 0)) & (found == F.size("words"))
 
     return F.array_contains(F.transform(analyzed, starts_here), True)

@@ -78,6 +78,11 @@ class Postings:
     def max_impact(self) -> float:
         return scoring.K1 + 1 if self.scored else 1.0
 
+    def narrowed_to(self, searches: DataFrame) -> "Postings":
+        """Only the postings of the terms that some searches ask for, found in one scan."""
+        rows = materialize(_wanted_by(searches, self.rows))
+        return Postings(rows, count_documents(rows), self.key)
+
 
 def count_terms(docs: DataFrame, columns: Sequence[str], analyzed: Column) -> DataFrame:
     """``columns``, ``term``, ``tf`` and ``dl`` for every distinct term of every document."""
@@ -105,10 +110,7 @@ def build_postings(
         rows = count_terms(docs, columns, marked).withColumn("dl", F.col("dl") - 1)
     else:
         rows = spread(docs).select(*columns, F.explode(F.array_distinct(marked)).alias("term"))
-    if searches is not None:
-        wanted = F.array_append("terms", EVERY_DOCUMENT) if scored else F.col("terms")
-        rows = join_skewed(rows, searches.select(F.explode(wanted).alias("term")).distinct(), ["term"], "left_semi")
-    rows = materialize(rows)
+    rows = materialize(rows if searches is None else _wanted_by(searches, rows))
     return Postings(rows, count_documents(rows), tuple(key))
 
 
@@ -117,5 +119,10 @@ def count_documents(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.count("*").alias("doc_freq"))
 
 
+def _wanted_by(searches: DataFrame, rows: DataFrame) -> DataFrame:
+    wanted = F.array_append("terms", EVERY_DOCUMENT) if "dl" in rows.columns else F.col("terms")
+    return join_skewed(rows, searches.select(F.explode(wanted).alias("term")).distinct(), ["term"], "left_semi")
+
+
 def _unless_every_document(factor: Column) -> Column:
     return F.when(F.col("term") == EVERY_DOCUMENT, 1.0).otherwise(factor)

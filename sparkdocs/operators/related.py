@@ -104,7 +104,7 @@ def _shared_postings(docs: DataFrame, columns: Sequence[str], max_doc_freq: int
     doc_freqs = count_documents(postings).where("doc_freq >= 2")
     if max_doc_freq is not None:
         doc_freqs = doc_freqs.where(F.col("doc_freq") <= max_doc_freq)
-    return join_skewed(postings, doc_freqs, ["term"])
+    return join_skewed(postings, materialize(doc_freqs), ["term"])
 
 
 def _heaviest_terms(postings: DataFrame, doc_count: int, term_count: int) -> DataFrame:

@@ -25,8 +25,8 @@ from sparkdocs.settings import BROAD_QUERY_POSTINGS, SHARD_ROWS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def rank_broad_queries(postings: Postings, probes: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
-    """Each shard's best hits for the broad queries, and the probes of the other queries. Either may be None.
+def mark_broad(postings: Postings, probes: DataFrame) -> DataFrame:
+    """Add to each probe the number of ``shards`` in its query's scope, and whether the query is ``broad``.
 
     A query is broad if it visits enough postings per shard to repay being sent to all shards of its scope.
     """
@@ -37,16 +37,12 @@ def rank_broad_queries(postings: Postings, probes: DataFrame) -> tuple[DataFrame
         F.ceil(F.count("*") / shard_rows).alias("shards"), (F.count("*") / total).alias("share")
     )
     is_broad = F.expr("visits * (1 + trailing_count) * share / shards") >= BROAD_QUERY_POSTINGS.of(spark)
-    placed = materialize(join_skewed(probes, sizes, ["scope"]).withColumn("broad", is_broad))
-    broad_count, other_count = placed.selectExpr("count_if(broad)", "count_if(NOT broad)").first()
-    batches = math.ceil(broad_count / SHARD_ROWS.of(spark))
-    return (
-        _rank_in_shards(postings, placed.where("broad"), batches) if broad_count else None,
-        placed.where("NOT broad").select(*probes.columns) if other_count else None,
-    )
+    return materialize(join_skewed(probes, sizes, ["scope"]).withColumn("broad", is_broad))
 
 
-def _rank_in_shards(postings: Postings, probes: DataFrame, batches: int) -> DataFrame:
+def rank_in_shards(postings: Postings, probes: DataFrame) -> DataFrame:
+    """``query``, ``depth``, the document's key and ``score`` for each shard's best hits of each broad query."""
+    batches = math.ceil(probes.count() / SHARD_ROWS.of(probes.sparkSession))
     key, max_impact = list(postings.key), postings.max_impact
     task = "concat_ws(':', shard, batch, scope) AS task"
     probes = probes.withColumn("batch", F.pmod(F.xxhash64("query"), batches))

@@ -39,8 +39,9 @@ def merge(
 ) -> DataFrame:
     """The store with one patch per address applied, like SQL's MERGE.
 
-    ``assign`` and ``delete`` see the stored columns, null for a new document, and the patch as the
-    struct ``patch``. Few patches are broadcast, so that the store is not shuffled.
+    ``assign`` and ``delete`` see the patch as the struct ``patch``; ``assign`` also sees the stored
+    columns, which are null for a new document. The patches are stored first, so Spark knows their
+    size: if they are few it broadcasts them, and the store is not shuffled.
     """
     packed = materialize(patches).select(*ADDRESS, F.struct(*patches.drop(*ADDRESS).columns).alias("patch"))
     stays = F.lit(True) if delete is None else ~holds(delete)

@@ -7,7 +7,7 @@ from sparkdocs.functions.options import requires_all
 from sparkdocs.functions.text import distinct_terms, terms
 from sparkdocs.operators.counts import count_hits
 from sparkdocs.operators.matching import scope
-from sparkdocs.operators.postings import EVERY_DOCUMENT, Postings, build_postings
+from sparkdocs.operators.postings import EVERY_DOCUMENT, build_postings
 from sparkdocs.operators.vocabulary import similar_terms, vocabulary
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.ranking import top_rows
@@ -77,7 +77,7 @@ def correct_searches(docs: DataFrame, requests: DataFrame) -> DataFrame:
     )
     both = corrected.selectExpr(*search, "posexplode(array(old, new)) AS (after, terms)")
     totals = (
-        count_hits(Postings(analysed.rows, known, analysed.key), both, ["search_id", "after"])
+        count_hits(analysed.narrowed_to(both), both, ["search_id", "after"])
         .groupBy("search_id")
         .agg(F.expr("sum((1 - after) * total) AS total_before"), F.expr("sum(after * total) AS total_after"))
     )

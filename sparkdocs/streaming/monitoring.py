@@ -1,7 +1,5 @@
 """Alerts and statistics over streams of documents and searches."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +38,6 @@ def follow_search_stats(requests: DataFrame, stored: DataFrame, folder: str) ->
     schema = "hour_start timestamp_ntz, stats_tag string, search_count bigint, no_hit_count bigint"
     stats = LiveTable(stored.sparkSession, f"{folder}/stats", schema, add_up(bucket))
     postings = build_postings(stored, scored=False)
-    postings = replace(postings, doc_freqs=materialize(postings.doc_freqs))
 
     def handle(batch_no: int, batch: DataFrame) -> None:
         searches = batch.select(
@@ -50,7 +47,7 @@ def follow_search_stats(requests: DataFrame, stored: DataFrame, folder: str) ->
             *words(null_finds_all=True),
             *scope(),
         )
-        totals = count_hits(postings, searches, ["search_id", *bucket])
+        totals = count_hits(postings.narrowed_to(searches), searches, ["search_id", *bucket])
         stats.commit(batch_no, totals.selectExpr(*bucket, "1 AS search_count", "IF(total = 0, 1, 0) AS no_hit_count"))
 
     return LiveResult(each_batch(requests.dropDuplicates(["search_id"]), folder, handle), stats.read)
