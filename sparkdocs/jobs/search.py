@@ -66,7 +66,7 @@ def search_after_writes(spark: SparkSession, input_dir: str, output_dir: str | N
     """Write the store as the logged index and delete requests leave it, and run all searches on that."""
     run = Run("search_after_writes", spark, input_dir, output_dir)
     searches = run.table("search_requests").select("search_id", *words(), *scope(), *first_page())
-    logged = snapshots.whole_writes(run.table("doc_changes"), "index", "delete").dropDuplicates(["seq"])
+    logged = snapshots.whole_writes(run.table("doc_changes"), "index", "delete")
     refreshed = run.write("stored_docs", writes.index_and_delete(run.table("stored_docs"), logged, "seq"))
     return run.answer("hits", search.search_many(refreshed, searches, ["search_id"], ADDRESS))
 

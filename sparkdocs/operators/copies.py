@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkdocs.operators.snapshots import WHOLE_DOCUMENT, whole_writes
+from sparkdocs.operators.snapshots import WHOLE_DOCUMENT, stored_at, whole_writes
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.sources.schemas import ADDRESS, DOC_FIELDS
@@ -41,8 +41,9 @@ def differences(stored: DataFrame, changes: DataFrame) -> DataFrame:
                 WHEN old IS NULL THEN 'added'
                 WHEN differing != '' THEN 'changed' END"""
     )
+    old = stored_at(stored, last).select(*ADDRESS, F.struct(*fields).alias("old"))
     return (
-        last.join(stored.select(*ADDRESS, F.struct(*fields).alias("old")), list(ADDRESS), "left")
+        last.join(old, list(ADDRESS), "left")
         .withColumn("differing", differing)
         .withColumn("change_kind", kind)
         .where("change_kind IS NOT NULL")

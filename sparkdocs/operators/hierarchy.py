@@ -11,9 +11,9 @@ from sparkdocs.sources.schemas import ADDRESS
 
 
 def with_parents(children: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``parent_doc_no``: the lowest of the documents with the parent's id, or null if there is none."""
+    """The rows that have a parent, with ``parent_doc_no``: the lowest of the documents with that id."""
     ids = docs.groupBy("index_name", F.col("doc_id").alias("parent_id")).agg(F.min("doc_no").alias("parent_doc_no"))
-    return join_skewed(children, ids, ["index_name", "parent_id"], "left")
+    return join_skewed(children, ids, ["index_name", "parent_id"])
 
 
 def find_roots(docs: DataFrame) -> DataFrame:
@@ -21,15 +21,11 @@ def find_roots(docs: DataFrame) -> DataFrame:
 
     The status is ``rooted``, ``orphan`` if the root names a parent that does not exist, or ``loop``.
     """
-    children = with_parents(docs.where("parent_id IS NOT NULL"), docs).select("doc_no", "parent_doc_no")
-    links = children.union(docs.where("parent_id IS NULL").select("doc_no", F.lit(None)))
-    ends = follow_to_end(links.toDF("node", "next")).toDF("doc_no", "root_doc_no", "depth")
-    roots = docs.selectExpr("doc_no AS root_doc_no", "IF(parent_id IS NULL, 'rooted', 'orphan') AS status")
-    return (
-        docs.select("doc_no")
-        .join(join_skewed(ends, roots, ["root_doc_no"]), "doc_no", "left")
-        .selectExpr("doc_no", "coalesce(status, 'loop') AS status", "root_doc_no", "CAST(depth AS INT) AS depth")
-    )
+    chains = _follow_parents(docs, docs).toDF("doc_no", "root_doc_no", "depth")
+    as_roots = docs.selectExpr("doc_no", "IF(parent_id IS NULL, 'rooted', 'orphan') AS status", "doc_no AS root_doc_no")
+    tops = as_roots.join(chains, "doc_no", "left_anti").withColumn("depth", F.lit(0))
+    below = join_skewed(chains, as_roots.drop("doc_no"), ["root_doc_no"], "left").fillna({"status": "loop"})
+    return tops.unionByName(below)
 
 
 def find_descendants(docs: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -38,16 +34,15 @@ def find_descendants(docs: DataFrame, addresses: DataFrame) -> DataFrame:
     The cause is the nearest addressed document on the chain of parents, which may be the document itself.
     """
     named = addresses.select(*ADDRESS).distinct()
-    direct = docs.join(named, list(ADDRESS), "left_semi").select("doc_no", F.lit(None).cast("long"))
-    others = docs.where("parent_id IS NOT NULL").join(named, list(ADDRESS), "left_anti")
-    links = with_parents(others, docs).where("parent_doc_no IS NOT NULL").select("doc_no", "parent_doc_no")
-    ends = follow_to_end(direct.union(links).toDF("node", "next"))
-    return ends.selectExpr("node AS doc_no", "end AS cause_doc_no", "CAST(steps AS INT) AS depth")
+    direct = docs.join(named, list(ADDRESS), "left_semi").selectExpr("doc_no", "doc_no AS cause_doc_no", "0 AS depth")
+    others = docs.join(named, list(ADDRESS), "left_anti")
+    chains = _follow_parents(others, docs).toDF(*direct.columns)
+    return direct.unionByName(join_skewed(chains, direct, ["cause_doc_no"], "left_semi"))
 
 
 def parents_of_matches(docs: DataFrame, requests: DataFrame) -> DataFrame:
     """Per search and ``parent_doc_no``, the ``child_count`` and ``first_child_no`` of its matching children."""
-    children = with_parents(docs.where("parent_id IS NOT NULL"), docs).where("parent_doc_no IS NOT NULL")
+    children = with_parents(docs, docs)
     searches = requests.select("search_id", *words(), *scope())
     postings = build_postings(children, searches, key=("doc_no", "parent_doc_no"), scored=False)
     queries = plan_searches(postings, searches, share_common=True)
@@ -62,3 +57,9 @@ def parents_of_matches(docs: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("search_id", "parent_doc_no")
         .agg(F.sum("children").alias("child_count"), F.min("first_child").alias("first_child_no"))
     )
+
+
+def _follow_parents(children: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each child that has a parent, its first ancestor that is no such child, and the steps to that."""
+    links = with_parents(children, docs).selectExpr("doc_no AS node", "parent_doc_no AS next")
+    return follow_to_end(links).withColumn("steps", F.col("steps").cast("int"))

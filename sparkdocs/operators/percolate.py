@@ -14,6 +14,7 @@ from sparkdocs.functions.predicates import fits_star_pattern
 from sparkdocs.functions.text import distinct_terms, labelled
 from sparkdocs.operators.matching import Queries, find_hits, plan_searches
 from sparkdocs.operators.postings import build_postings
+from sparkdocs.operators.snapshots import stored_at
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.sources.schemas import ADDRESS
 
@@ -79,7 +80,7 @@ def transitions(stored: DataFrame, last_writes: DataFrame, registered: DataFrame
     """
     texts = (
         last_writes.select(*ADDRESS, F.expr("IF(op = 'index', doc.text, NULL) AS new_text"))
-        .join(stored.select(*ADDRESS, "text"), list(ADDRESS), "left")
+        .join(stored_at(stored, last_writes).select(*ADDRESS, "text"), list(ADDRESS), "left")
         .where("NOT (text <=> new_text)")
         .selectExpr(*ADDRESS, "stack(2, -1, text, 1, new_text) AS (step, text)")
     )

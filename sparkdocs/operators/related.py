@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkdocs.functions.scoring import best_first, tf_idf
@@ -118,7 +118,7 @@ def _with_holders(chosen: DataFrame, postings: DataFrame, on: Sequence[str]) ->
     """Each chosen term with every other document that holds it in ``postings``, partitioned by ``doc_no``.
 
     The caller bounds the holders per term. They travel as one array and are unpacked only after the
-    last shuffle, so no pair of documents is ever shuffled.
+    shuffle, so pairs of documents are counted up where they arise.
     """
     holder = F.struct(F.col("doc_no").alias("related_doc_no"), *postings.drop("doc_no", *on).columns)
     holders = postings.groupBy(*on).agg(F.collect_list(holder).alias("holders"))
@@ -134,27 +134,33 @@ def _search_within_reach(chosen: DataFrame, postings: DataFrame, reach: int, sam
     """The best hits among all holders of the terms within reach and about ``sample`` holders of the others.
 
     The sample lets a large family of near copies, whose terms are all common, find each other cheaply.
-    The terms out of reach are looked up, except where a document's ``signature`` rules them out.
+    The terms that were not followed into a candidate are looked up, unless its signature rules them out.
     """
     near = F.col("doc_freq") <= reach
+
+    def followed_into(holder: str) -> Column:
+        return near | (F.pmod(F.xxhash64(holder), 2**48) / 2**48 * F.col("doc_freq") < sample)
+
+    # A signature has one of 64 bits set for each of a document's terms out of reach: a tiny Bloom filter.
     bit = F.when(~near, F.expr("shiftleft(1L, hash(term))"))
-    far = postings.where(~near)
-    # One of 64 bits for each term out of reach: a tiny Bloom filter.
-    signatures = far.groupBy("doc_no").agg(F.bit_or(bit).alias("signature"))
-    visited = postings.where(near | (F.pmod(F.xxhash64("doc_no"), 2**32) / 2**32 * F.col("doc_freq") < sample))
+    signatures = postings.where(~near).groupBy("doc_no").agg(F.bit_or(bit).alias("signature"))
+    followed = postings.where(followed_into("doc_no")).select("doc_no", "term").join(signatures, "doc_no", "left")
     own = Window.partitionBy("doc_no")
     seeds = chosen.withColumns({"far_terms": F.count(bit).over(own), "far_bits": F.bit_or(bit).over(own)})
     candidates = materialize(
-        _with_holders(seeds, visited.select("doc_no", "term").join(signatures, "doc_no", "left"), ["term"])
+        _with_holders(seeds, followed, ["term"])
         .withColumn("open_bits", F.expr("coalesce(far_bits & signature, 0L)"))
         .withColumn("open_terms", F.expr("far_terms - coalesce(bit_count(far_bits & ~open_bits), 0)"))
         .groupBy("doc_no", "related_doc_no", "required", "open_bits", "open_terms")
-        .agg(F.count_if(near).alias("matched"), F.sum(F.when(near, F.col("weight")).otherwise(0.0)).alias("score"))
+        .agg(F.count("*").alias("matched"), F.sum("weight").alias("score"))
         .where("matched + open_terms >= required")
     )
-    lookups = candidates.where("open_bits != 0").join(chosen.where(~near).drop("required"), "doc_no")
-    held = lookups.where(F.col("open_bits").bitwiseAND(bit) != 0).join(
-        never_broadcast(far.selectExpr("doc_no AS related_doc_no", "term")), ["related_doc_no", "term"], "left_semi"
+    far_postings = postings.where(~near).selectExpr("doc_no AS related_doc_no", "term")
+    held = (
+        candidates.where("open_bits != 0")
+        .join(chosen.where(~near).drop("required"), "doc_no")
+        .where((F.col("open_bits").bitwiseAND(bit) != 0) & ~followed_into("related_doc_no"))
+        .join(never_broadcast(far_postings), ["related_doc_no", "term"], "left_semi")
     )
     pair = ["doc_no", "related_doc_no", "required"]
     hits = (

@@ -47,7 +47,7 @@ def merge(
     stays = F.lit(True) if delete is None else ~holds(delete)
     rows = stored.join(packed, list(ADDRESS), "left").where(stays)
     if insert:
-        added = packed.where(stays).join(stored, list(ADDRESS), "left_anti")
+        added = packed.where(stays).join(stored_at(stored, packed), list(ADDRESS), "left_anti")
         rows = rows.unionByName(number_new_documents(added, stored), allowMissingColumns=True)
     patched = {name: F.when(F.col("patch").isNull(), F.col(name)).otherwise(value) for name, value in assign.items()}
     return rows.withColumns(patched).select(*stored.columns)
@@ -106,9 +106,31 @@ def refusals(changes: DataFrame, reason: Column) -> DataFrame:
     return changes.select("seq", *ADDRESS, reason.alias("reason"))
 
 
+def stored_at(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored documents that some change addresses.
+
+    An outer or anti join from the changes would shuffle the whole store, however few they are. This
+    semi-join can broadcast them, so it goes first.
+    """
+    return stored.join(changes.select(*ADDRESS).distinct(), list(ADDRESS), "left_semi")
+
+
 def without_document(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """The changes whose address holds no stored document."""
-    return join_skewed(changes, stored.select(*ADDRESS), ADDRESS, "left_anti")
+    return join_skewed(changes, stored_at(stored, changes).select(*ADDRESS), ADDRESS, "left_anti")
+
+
+def sum_since_reset(steps: DataFrame) -> DataFrame:
+    """Per address, ``was_reset`` and the ``total`` of the amounts after its last reset, null if there are none.
+
+    ``steps`` are distinct rows of the address, their order ``at``, and an ``amount`` that is null for a reset.
+    """
+    resets = steps.where("amount IS NULL").groupBy(*ADDRESS).agg(F.max("at").alias("reset_at"))
+    return (
+        join_skewed(steps, resets, ADDRESS, "left")
+        .groupBy(*ADDRESS)
+        .agg(F.expr("count(reset_at) > 0 AS was_reset"), F.expr("sum(IF(at < reset_at, NULL, amount)) AS total"))
+    )
 
 
 def setting(condition: Column, value: Column) -> Column:
@@ -117,17 +139,18 @@ def setting(condition: Column, value: Column) -> Column:
 
 
 def fold_edits(edits: DataFrame, fields: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Reduce each address's edits, in ``seq`` order, to one patch.
+    """Reduce each address's edits, in ``seq`` order, to one patch. Repeated rows count once.
 
     ``edits`` has a :func:`setting` column per field, and the last setting wins. If it also has
     ``views_added``, the patch has the sum of those after the last setting of ``view_count``.
     """
-    if "views_added" in edits.columns:
-        resets = edits.where("view_count IS NOT NULL").groupBy(*ADDRESS).agg(F.max("seq").alias("reset_seq"))
-        edits = join_skewed(edits, resets, ADDRESS, "left")
-        aggregates += (F.expr("sum(IF(seq < reset_seq, NULL, views_added)) AS views_added"),)
     last = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col("seq"))).alias(name) for name in fields]
-    return edits.groupBy(*ADDRESS).agg(*last, *aggregates)
+    patches = edits.groupBy(*ADDRESS).agg(*last, *aggregates)
+    if "views_added" not in edits.columns:
+        return patches
+    counting = edits.where("view_count IS NOT NULL OR views_added IS NOT NULL")
+    totals = sum_since_reset(counting.selectExpr(*ADDRESS, "seq AS at", "views_added AS amount").distinct())
+    return patches.join(totals.selectExpr(*ADDRESS, "total AS views_added"), list(ADDRESS), "left")
 
 
 def edited_values(patches: DataFrame, fields: Sequence[str]) -> dict[str, Column]:

@@ -51,7 +51,7 @@ def replay(stored: DataFrame, writes: DataFrame) -> Applied:
     """Apply rows of :func:`read_writes` to the store in ``seq`` order."""
     outcomes = materialize(answer_writes(stored, writes))
     accepted = F.col("result").isin(*ACCEPTED)
-    edits = _as_edits(writes).dropDuplicates(["seq"]).join(outcomes.where(accepted), "seq")
+    edits = _as_edits(writes).join(outcomes.where(accepted), "seq")
     patches = fold_edits(edits, WHOLE_DOCUMENT, F.max_by("version_after", "seq").alias("version"))
     assign = {**edited_values(patches, WHOLE_DOCUMENT), "doc_version": F.col("patch.version")}
     return Applied(

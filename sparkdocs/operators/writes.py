@@ -11,6 +11,7 @@ from sparkdocs.operators.snapshots import (
     refusals,
     replace_documents,
     sent_document,
+    sum_since_reset,
     whole_writes,
     without_document,
 )
@@ -27,16 +28,13 @@ def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def index_and_delete(stored: DataFrame, writes: DataFrame, order: ColumnOrName) -> DataFrame:
-    """The store after distinct writes with ``op`` index or delete, applied in ``order``.
+    """The store after writes with ``op`` index or delete, applied in ``order``.
 
     A delete forgets the version, so only the writes after an address's last delete count towards it.
     """
-    deletes = writes.where("op = 'delete'").groupBy(*ADDRESS).agg(F.max(order).alias("deleted_at"))
-    effective = join_skewed(writes, deletes, ADDRESS, "left").where(
-        F.col("deleted_at").isNull() | (as_column(order) >= F.col("deleted_at"))
-    )
-    last = last_per_key(effective, ADDRESS, order, F.expr("count_if(op = 'index') AS writes"))
-    version = F.expr("IF(patch.deleted_at IS NULL, coalesce(doc_version, 0), 0) + patch.writes")
+    steps = writes.select(*ADDRESS, as_column(order).alias("at"), F.expr("IF(op = 'index', 1, NULL) AS amount"))
+    last = last_per_key(writes, ADDRESS, order).join(sum_since_reset(steps.distinct()), list(ADDRESS))
+    version = F.expr("IF(patch.was_reset, 0, coalesce(doc_version, 0)) + patch.total")
     return replace_documents(stored, last, version, delete=F.col("patch.op") == "delete")
 
 

@@ -14,30 +14,28 @@ _JUMPS_PER_PASS = 3
 def follow_to_end(links: DataFrame) -> DataFrame:
     """For ``(node, next)`` rows, the ``end`` of each node's chain and the ``steps`` to it.
 
-    A chain ends at a node whose ``next`` is null. Nodes that lead into a loop, or to a node without
-    a row, are left out. By pointer jumping (Wyllie, 1979), each pass lets the unfinished nodes reach
-    four times as far.
+    A chain ends at a node that has no row. Both columns are null for a node that leads into a loop. By
+    pointer jumping (Wyllie, 1979), each pass lets the unfinished nodes reach four times as far.
     """
-    at_end = F.col("next").isNull()
-    latest = materialize(
-        links.select(
-            "node", F.coalesce("next", "node").alias("end"), (~at_end).cast("long").alias("steps"), at_end.alias("done")
-        )
-    )
+    latest = materialize(links.selectExpr("node", "next AS end", "1L AS steps", "false AS done"))
     finished = []
     while True:
         known = reduce(DataFrame.union, finished, latest).toDF("end", "further_end", "further_steps", "further_done")
         finished.append(latest.where("done"))
-        walking = latest.where(~F.col("done"))
+        walking = latest.where("NOT done")
         for _ in range(_JUMPS_PER_PASS):
-            walking = join_skewed(walking, known, ["end"]).selectExpr(
-                "node", "further_end AS end", "steps + further_steps AS steps", "further_done AS done"
+            walking = join_skewed(walking, known, ["end"], "left").selectExpr(
+                "node",
+                "coalesce(further_end, end) AS end",
+                "steps + coalesce(further_steps, 0) AS steps",
+                "coalesce(further_done, true) AS done",
             )
         latest = materialize(walking)
         arrived, walked = latest.agg(F.count_if("done"), F.count("*")).first()
         # The unfinished node nearest to an end always arrives, so if none did, only loops are left.
         if arrived in (0, walked):
-            return reduce(DataFrame.union, finished, latest.where("done")).drop("done")
+            chains = reduce(DataFrame.union, finished, latest)
+            return chains.selectExpr("node", "IF(done, end, NULL) AS end", "IF(done, steps, NULL) AS steps")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

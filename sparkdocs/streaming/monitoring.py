@@ -9,7 +9,7 @@ from sparkdocs.operators import percolate
 from sparkdocs.operators.counts import count_hits
 from sparkdocs.operators.matching import scope, words
 from sparkdocs.operators.postings import build_postings, count_terms
-from sparkdocs.operators.snapshots import index_or_delete
+from sparkdocs.operators.snapshots import index_or_delete, stored_at
 from sparkdocs.plans.scratch import materialize
 from sparkdocs.sources.schemas import ADDRESS
 from sparkdocs.streaming.live_table import LiveResult, LiveTable, add_up, each_batch, keep_last
@@ -68,15 +68,13 @@ def follow_term_dictionary(changes: DataFrame, stored: DataFrame, folder: str) -
 
     def handle(batch_no: int, batch: DataFrame) -> None:
         arrived = texts.combine(batch)
-
-        def former(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-            return rows.select(*ADDRESS, F.struct(*columns).alias(name))
-
-        written = texts.combine(texts.rows_before(batch_no).join(arrived, list(ADDRESS), "left_semi"))
+        earlier = texts.combine(stored_at(texts.rows_before(batch_no), batch))
+        written = earlier.select(*ADDRESS, F.struct("seq", "text").alias("written"))
+        original = stored_at(stored, batch).select(*ADDRESS, F.struct("text").alias("original"))
         newer = materialize(
-            arrived.join(former(written, "written", "seq", "text"), list(ADDRESS), "left")
+            arrived.join(written, list(ADDRESS), "left")
             .where("written IS NULL OR seq > written.seq")
-            .join(former(stored.join(arrived, list(ADDRESS), "left_semi"), "original", "text"), list(ADDRESS), "left")
+            .join(original, list(ADDRESS), "left")
             .selectExpr(*ADDRESS, "seq", "text", "IF(written IS NULL, original.text, written.text) AS old_text")
         )
         changed = newer.where("NOT (text <=> old_text)")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkdocs.operators import bulk
-from sparkdocs.operators.snapshots import WHOLE_DOCUMENT, index_or_delete, whole_writes
+from sparkdocs.operators.snapshots import WHOLE_DOCUMENT, index_or_delete, stored_at, whole_writes
 from sparkdocs.operators.write_log import read_writes, replay
 from sparkdocs.operators.writes import first_creates
 from sparkdocs.plans.balance import join_skewed
@@ -104,8 +104,8 @@ def follow_external_versions(changes: DataFrame, stored: DataFrame, folder: str)
     newest = LiveTable(stored.sparkSession, f"{folder}/newest", writes.schema, keep_last(ADDRESS, precedence))
 
     def handle(batch_no: int, batch: DataFrame) -> None:
-        rivals = stored.join(batch.select(*ADDRESS).distinct(), list(ADDRESS), "left_semi")
-        newest.commit(batch_no, batch.union(rivals.selectExpr(*ADDRESS, "doc_version", "NULL", "false", "text")))
+        rivals = stored_at(stored, batch).selectExpr(*ADDRESS, "doc_version", "NULL", "false", "text")
+        newest.commit(batch_no, batch.union(rivals))
 
     return LiveResult(each_batch(writes, folder, handle), newest.read)
 

@@ -87,9 +87,10 @@ def count_passes(monkeypatch) -> list:
 
 def test_a_deep_chain_is_followed_in_few_passes(spark, monkeypatch):
     passes = count_passes(monkeypatch)
-    links = [(node, node - 1 if node else None) for node in range(3_000)] + [(-1, -2), (-2, -1), (-3, -1), (-4, -9)]
+    links = [(node, node - 1) for node in range(1, 3_000)] + [(-1, -2), (-2, -1), (-3, -1), (-4, -9)]
     ends = graphs.follow_to_end(spark.createDataFrame(links, "node bigint, next bigint"))
-    assert_same_rows(ends, [(node, 0, node) for node in range(3_000)])
+    looping = [(node, None, None) for node in (-1, -2, -3)]
+    assert_same_rows(ends, [(node, 0, node) for node in range(1, 3_000)] + looping + [(-4, -9, 1)])
     assert len(passes) <= 8
 
 
