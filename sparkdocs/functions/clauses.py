@@ -128,7 +128,12 @@ def _read_group(tokens: Iterator[re.Match], field: str, require_all: bool) -> tu
             forbidden = token["sign"] == "-" or "NOT" in joints
             siblings.append(clause._replace(role="must_not" if forbidden else "must" if required else "should"))
             joints = set()
-    return _group([_group(siblings) for siblings in alternatives]), closing
+    return _group([_group(_without_repeats(siblings)) for siblings in alternatives]), closing
+
+
+def _without_repeats(siblings: list[Clause]) -> list[Clause]:
+    """A clause that is repeated in any case counts once, like a repeated word of a plain search."""
+    return list({repr(clause).lower(): clause for clause in siblings}.values())
 
 
 def _read_clause(token: re.Match, tokens: Iterator[re.Match], field: str, require_all: bool) -> Clause | None:
@@ -150,7 +155,7 @@ def _read_clause(token: re.Match, tokens: Iterator[re.Match], field: str, requir
         # A question mark that only ends a word is punctuation.
         clause = _leaf("pattern", field, text=word)
     elif any(map(str.isalnum, word)):
-        clause = _leaf("all" if require_all else "any", field, text=word.lower())
+        clause = _leaf("all" if require_all else "any", field, text=word)
     else:
         return None
     return _boosted(clause, token["boost"])
@@ -167,8 +172,6 @@ def _leaf(kind: str, field: str, text: str = "", slack: int = 0, **bounds: float
 
 
 def _group(children: list[Clause]) -> Clause:
-    """A repeated clause counts once, like a repeated word of a plain search."""
-    children = list(dict.fromkeys(children))
     if len(children) == 1 and children[0].role in ("must", "should"):
         return children[0]._replace(role="should")
     return Clause("group", children=tuple(children))

@@ -46,8 +46,8 @@ def delete_addresses(stored: DataFrame, changes: DataFrame) -> Applied:
                 WHEN IF(version_type = 'external', doc_version <= stored_version, doc_version != stored_version)
                 THEN 'conflict' END"""
     )
-    judged = materialize(join_skewed(deletes.distinct(), targets, ADDRESS, "left").withColumn("reason", reason))
+    decided = materialize(join_skewed(deletes.distinct(), targets, ADDRESS, "left").withColumn("reason", reason))
     return Applied(
-        delete_numbers(stored, judged.where("reason IS NULL")),
-        refusals(judged.where("reason IS NOT NULL"), F.col("reason")),
+        delete_numbers(stored, decided.where("reason IS NULL")),
+        refusals(decided.where("reason IS NOT NULL"), F.col("reason")),
     )

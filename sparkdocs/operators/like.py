@@ -49,11 +49,10 @@ def count_like(docs: DataFrame, requests: DataFrame) -> DataFrame:
     queries = share_queries(planned.drop("skip", "depth"))
     counts = queries.per_search(find_hits(postings, queries.probes).groupBy("query").count())
     # An example holds all of its own terms, so it is among the hits exactly if it is in scope.
-    total = """CASE WHEN example_no IS NOT NULL THEN coalesce(hits - IF(
-        array_contains(indices, index_name) IS FALSE OR array_contains(doc_types, example_type) IS FALSE, 0, 1), 0)
-        END AS total"""
+    excluded = F.expr("NOT array_contains(indices, index_name) OR NOT array_contains(doc_types, example_type)")
+    others = F.coalesce(F.col("hits") - F.when(excluded, 0).otherwise(1), F.lit(0))
     totals = examples.join(counts.groupBy("request").agg(F.sum("count").alias("hits")), "request", "left")
-    return _per_asker(askers, totals.selectExpr("request", total))
+    return _per_asker(askers, totals.select("request", F.when(F.isnotnull("example_no"), others).alias("total")))
 
 
 def _per_asker(askers: DataFrame, per_request: DataFrame) -> DataFrame:

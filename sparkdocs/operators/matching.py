@@ -20,10 +20,10 @@ from sparkdocs.functions.columns import ColumnOrName, as_column, content_key
 from sparkdocs.functions.options import asked_scopes, name_list, non_negative, requires_all
 from sparkdocs.functions.text import distinct_terms
 from sparkdocs.operators.postings import EVERY_DOCUMENT, Postings
-from sparkdocs.plans.balance import join_skewed, never_broadcast
+from sparkdocs.plans.balance import join_salted, join_skewed, never_broadcast
 from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.plans.scratch import materialize
-from sparkdocs.settings import COMMON_TERM_DOCS
+from sparkdocs.settings import COMMON_TERM_DOCS, MAX_GROUP_ROWS
 
 # What defines a query. ``terms`` is an array of (doc_freq, term, weight), rarest first. ``split``
 # says that another query covers the documents that hold a trailing term.
@@ -32,6 +32,9 @@ _PLAN = ("terms", "leading", "required", "split", "min_score", "scope", "scope_t
 # Looking a term up for one candidate costs about as much as scanning this many postings.
 _LOOKUP_COST = 5
 
+# Only this many of the busiest terms are salted. Each of the others is too small a share to matter.
+_SALTED_TERMS = 10_000
+
 _OPTIONAL = {
     "indices": "CAST(NULL AS ARRAY<STRING>)",
     "doc_types": "CAST(NULL AS ARRAY<STRING>)",
@@ -154,11 +157,13 @@ def find_hits(postings: Postings, probes: DataFrame, floor: Column | None = None
     where no other query of the search finds the document. ``min_score`` is not applied. ``floor`` is
     a score, per query, below which the caller has no use for a hit; such hits may be missing.
     """
-    hit = [*(name for name in ("query", "required", "min_score", "depth") if name in probes.columns), *postings.key]
-    held = postings.rows.select(*postings.key, "term", postings.impact.alias("impact"))
+    key = postings.key
+    hit = [*(name for name in ("query", "required", "min_score", "depth") if name in probes.columns), *key]
+    held = postings.rows.select(*key, "term", postings.impact.alias("impact"))
+    is_hot = hot_terms(probes.where("leads"))
 
     def candidates(which: str, *carried: str) -> DataFrame:
-        pairs = postings.offered.join(probes.where(f"leads AND {which}"), ["term", "scope"])
+        pairs = join_salted(postings.offered, probes.where(f"leads AND {which}"), ["term", "scope"], is_hot, key)
         pairs = pairs.where("scope_type IS NULL OR scope_type = doc_type")
         return pairs.groupBy(*hit, *carried).agg(F.expr("count(*) AS matched"), F.expr("sum(weight * impact) AS score"))
 
@@ -169,7 +174,7 @@ def find_hits(postings: Postings, probes: DataFrame, floor: Column | None = None
         hopeful = hopeful.where(F.col("score") + F.col("trailing_weight") * postings.max_impact >= floor)
     verified = (
         join_skewed(hopeful, probes.where("NOT leads").select("query", "term", "weight"), ["query"])
-        .join(never_broadcast(held), [*postings.key, "term"], "left")
+        .join(never_broadcast(held), [*key, "term"], "left")
         .groupBy(*hit, "split", "matched", "score")
         .agg(F.expr("count(impact) AS more_matched"), F.expr("sum(weight * impact) AS more_score"))
         .selectExpr(*hit, "matched + more_matched", "score + coalesce(more_score, 0D)", "IF(split, more_score, NULL)")
@@ -178,6 +183,14 @@ def find_hits(postings: Postings, probes: DataFrame, floor: Column | None = None
     return complete.union(verified).where("matched >= required").drop("required")
 
 
+def hot_terms(probes: DataFrame) -> Column | None:
+    """A condition for the terms that pair very many postings with probes, or None if there are none."""
+    large = probes.where(F.col("doc_freq") > MAX_GROUP_ROWS.of(probes.sparkSession))
+    busiest = large.groupBy("term").agg(F.expr("sum(double(doc_freq)) AS pairs")).orderBy(F.desc("pairs"))
+    listed = [row.term for row in busiest.take(_SALTED_TERMS)]
+    return F.col("term").isin(listed) if listed else None
+
+
 def _split_off_common_terms(planned: DataFrame) -> DataFrame:
     """Split the OR searches for which looking up the common terms costs less than scanning them."""
     limit = COMMON_TERM_DOCS.of(planned.sparkSession)

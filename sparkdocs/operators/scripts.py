@@ -1,7 +1,8 @@
 """Update documents by scripts that users send. A script is statements separated by semicolons::
 
     title = "New title"; author = null; text += " (edited)"
-    view_count += 3; ttl_ms = 86400000
+    view_count += 3; ttl_ms = 86400000; ts = "2025-01-31 12:00:00"
+    place.city = "Oslo"; place.geo.lat = 59.9
     tags.add("urgent"); tags.remove("draft"); tags.clear()
     delete
 
@@ -10,31 +11,42 @@ statement reads another field, which lets any number of them be folded by aggreg
 the last assignment and what was added after it.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkdocs.functions.columns import holds
 from sparkdocs.operators.snapshots import Applied, merge, refusals
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.plans.scratch import materialize
 from sparkdocs.sources.schemas import ADDRESS
 
-TEXT_FIELDS = ("author", "title", "text", "attrs", "parent_id", "routing")
-NUMBER_FIELDS = ("view_count", "ttl_ms")
+# The fields that a script can assign, by their type. Tags have statements of their own.
+FIELDS = {
+    "string": ("author", "title", "text", "attrs", "parent_id", "routing", "place.city"),
+    "long": ("view_count", "ttl_ms"),
+    "double": ("place.geo.lat", "place.geo.lon"),
+    "timestamp_ntz": ("ts",),
+}
 
 _STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_NUMBER = "-?[0-9]{1,18}"
-_FORMS = (
-    rf"(?:{'|'.join(TEXT_FIELDS)})\s*(?:\+?=\s*{_STRING}|=\s*null)",
-    rf"(?:{'|'.join(NUMBER_FIELDS)})\s*(?:[+-]?=\s*{_NUMBER}|=\s*null)",
-    rf"tags\.(?:add|remove)\({_STRING}\)",
-    r"tags\.clear\(\)",
+_CHANGES = {
+    "string": rf"\+?=\s*{_STRING}",
+    "long": r"[+-]?=\s*-?[0-9]{1,18}",
+    "double": r"=\s*-?[0-9]+(?:\.[0-9]+)?",
+    "timestamp_ntz": r'=\s*"[0-9]{4}-[0-9T:. -]+"',
+}
+_FORMS = [
+    *(rf"(?:{'|'.join(map(re.escape, names))})\s*(?:{_CHANGES[kind]}|=\s*null)" for kind, names in FIELDS.items()),
+    rf"tags\.(?:(?:add|remove)\({_STRING}\)|clear\(\))",
     "delete",
-)
+]
 _STATEMENT = rf"\G\s*({'|'.join(_FORMS)})\s*(?:;\s*|\z)"
 
 # Takes a valid statement apart into its field, action and operand.
-_PARTS = r"(?s)\A(\w+)[\s.]*([+-]?=|\w*)[\s(]*(.*?)\)?\z"
+_PARTS = r"(?s)\A(tags|[\w.]+)[\s.]*([+-]?=|\w*)[\s(]*(.*?)\)?\z"
 
 
 def run_scripts(stored: DataFrame, changes: DataFrame) -> Applied:
@@ -45,70 +57,96 @@ def run_scripts(stored: DataFrame, changes: DataFrame) -> Applied:
     empty text. Tags are a set: those that stay keep their order, and new ones follow, sorted.
     """
     scripts = changes.where("op = 'update' AND script IS NOT NULL").select("seq", *ADDRESS, "script").distinct()
-    readable = (F.col("script") != "") & (F.regexp_replace("script", _STATEMENT, "") == "")
-    parsed = scripts.withColumn("statements", F.when(readable, F.regexp_extract_all("script", F.lit(_STATEMENT), 1)))
-    deletes = parsed.where("array_contains(statements, 'delete')").groupBy(*ADDRESS).agg(F.min("seq").alias("last_seq"))
-    targets = stored.select(*ADDRESS, F.lit(True).alias("present")).join(deletes, list(ADDRESS), "left")
-    reason = "CASE WHEN statements IS NULL THEN 'invalid' WHEN present IS NULL OR seq > last_seq THEN 'missing' END"
-    judged = materialize(join_skewed(parsed, targets, ADDRESS, "left").withColumn("reason", F.expr(reason)))
-    snapshot = merge(stored, _fold(judged.where("reason IS NULL")), _assignments(), delete=F.col("patch.deleted"))
-    return Applied(snapshot, refusals(judged.where("reason IS NOT NULL"), F.col("reason")))
-
-
-def _statements(scripts: DataFrame) -> DataFrame:
-    """One row per statement: its position ``at``, ``field``, ``action`` and unescaped ``operand``."""
-    field, action, operand = (F.regexp_extract("statement", _PARTS, group) for group in (1, 2, 3))
-    unquoted = F.from_json(F.concat(F.lit("["), operand, F.lit("]")), "array<string>")
-    return scripts.select(*ADDRESS, "seq", F.posexplode("statements").alias("place", "statement")).select(
-        *ADDRESS,
-        F.struct("seq", "place").alias("at"),
-        field.alias("field"),
-        F.when(action == "clear", "=").otherwise(action).alias("action"),
-        F.when(operand.startswith('"'), F.get(unquoted, 0)).when(operand != "null", operand).alias("operand"),
+    parsed = materialize(scripts.select("seq", *ADDRESS, _read_script().alias("statements")))
+    deleting = parsed.where("array_contains(statements.field, 'delete')")
+    targets = stored.select(*ADDRESS, F.lit(True).alias("present")).join(
+        deleting.groupBy(*ADDRESS).agg(F.min("seq").alias("last_seq")), list(ADDRESS), "left"
     )
+    reason = "CASE WHEN statements IS NULL THEN 'invalid' WHEN present IS NULL OR seq > last_seq THEN 'missing' END"
+    decided = materialize(join_skewed(parsed, targets, ADDRESS, "left").withColumn("reason", F.expr(reason)))
+    is_deleted = F.map_contains_key("patch.effects", "delete")
+    snapshot = merge(stored, _fold(decided.where("reason IS NULL")), _assignments(), delete=is_deleted)
+    return Applied(snapshot, refusals(decided.where("reason IS NOT NULL"), F.col("reason")))
+
+
+def _read_script() -> Column:
+    """``script`` as an array of ``field``, ``action`` and unescaped ``operand``, or null if any of it is unreadable."""
+
+    def take_apart(statement: Column) -> Column:
+        field, action, operand = (F.regexp_extract(statement, _PARTS, group) for group in (1, 2, 3))
+        value = F.when(operand.startswith('"'), F.parse_json(operand).cast("string")).when(operand != "null", operand)
+        action = F.when(action == "clear", "=").otherwise(action)
+        return F.struct(field.alias("field"), action.alias("action"), value.alias("operand"))
+
+    def names_no_time(statement: Column) -> Column:
+        time = statement["operand"]
+        return (statement["field"] == "ts") & time.isNotNull() & time.try_cast("timestamp_ntz").isNull()
+
+    statements = F.transform(F.regexp_extract_all("script", F.lit(_STATEMENT), 1), take_apart)
+    nothing_else = (F.col("script") != "") & (F.regexp_replace("script", _STATEMENT, "") == "")
+    return F.when(nothing_else & ~F.exists(statements, names_no_time), statements)
 
 
 def _fold(scripts: DataFrame) -> DataFrame:
-    """One patch per address. What is collected are the parts of the resulting texts and tags."""
-    statements = _statements(scripts)
+    """Per address, its number of ``scripts`` and their ``effects`` by field.
+
+    All that is collected here are the parts of the resulting texts, and one entry per tag.
+    """
     per_field = [*ADDRESS, "field"]
+    statements = scripts.select(*ADDRESS, "seq", F.posexplode("statements")).select(
+        *ADDRESS, F.struct("seq", "pos").alias("at"), "col.*"
+    )
     resets = statements.where("action = '='").groupBy(*per_field).agg(F.max("at").alias("reset_at"))
     live = join_skewed(statements, resets, per_field, "left").where("reset_at IS NULL OR at >= reset_at")
     # Of the statements about one tag only the last matters.
     slot = F.expr("IF(action IN ('add', 'remove'), 'tag ' || operand, CAST(at AS STRING))")
-    effective = last_per_key(live.withColumn("slot", slot), [*per_field, "slot"], "at")
-    amount = "try_cast(operand AS BIGINT) * IF(action = '-=', -1, 1)"
-    parts = [
-        *(f"max(IF(field = '{name}' AND action = '=', struct(operand), NULL)) AS {name}_set" for name in _all_fields()),
-        *(f"try_sum(IF(field = '{name}' AND action != '=', {amount}, NULL)) AS {name}_added" for name in NUMBER_FIELDS),
-        *(
-            f"sort_array(collect_list(IF(field = '{name}' AND action = '+=', (at, operand), NULL))) AS {name}_added"
-            for name in TEXT_FIELDS
-        ),
-        "sort_array(collect_list(IF(action = 'add', operand, NULL))) AS tags_added",
-        "collect_list(IF(action = 'remove', operand, NULL)) AS tags_removed",
-        "any(field = 'delete') AS deleted",
-    ]
-    counts = scripts.groupBy(*ADDRESS).agg(F.count("*").alias("scripts"))
-    return effective.groupBy(*ADDRESS).agg(*map(F.expr, parts)).join(counts, list(ADDRESS))
+    action, operand = F.col("action"), F.col("operand")
+    amount, appends = operand.try_cast("long"), (action == "+=") & F.col("field").isin(*FIELDS["string"])
+    effect = F.struct(
+        F.bool_or(action == "=").alias("assigned"),
+        F.max(F.when(action == "=", operand)).alias("value"),
+        F.try_sum(F.when(action == "+=", amount).when(action == "-=", -amount)).alias("added"),
+        F.sort_array(F.collect_list(F.when(appends, F.struct("at", "operand"))))["operand"].alias("appended"),
+        F.sort_array(F.collect_list(F.when(action == "add", operand))).alias("new_tags"),
+        F.collect_list(F.when(action == "remove", operand)).alias("removed_tags"),
+    )
+    return (
+        last_per_key(live.withColumn("slot", slot), [*per_field, "slot"], "at")
+        .groupBy(*per_field)
+        .agg(effect.alias("effect"))
+        .groupBy(*ADDRESS)
+        .agg(F.map_from_entries(F.collect_list(F.struct("field", "effect"))).alias("effects"))
+        .join(scripts.groupBy(*ADDRESS).agg(F.count("*").alias("scripts")), list(ADDRESS))
+    )
 
 
 def _assignments() -> dict[str, Column]:
-    values = {"doc_version": "doc_version + patch.scripts"}
-    for name in (*TEXT_FIELDS, *NUMBER_FIELDS):
-        assigned, added = f"patch.{name}_set", f"patch.{name}_added"
-        if name in TEXT_FIELDS:
-            start = f"IF({assigned} IS NULL, {name}, {assigned}.operand)"
-            values[name] = f"IF(size({added}) = 0, {start}, concat_ws('', {start}, {added}.operand))"
-        else:
-            start = f"IF({assigned} IS NULL, {name}, try_cast({assigned}.operand AS BIGINT))"
-            values[name] = f"IF({added} IS NULL, {start}, try_add(coalesce({start}, 0), {added}))"
-    kept = """IF(patch.tags_set IS NOT NULL, array(),
-                 filter(tags, tag -> tag IS NULL OR NOT array_contains(patch.tags_removed, tag)))"""
-    start = f"coalesce({kept}, array())"
-    values["tags"] = f"IF(size(patch.tags_added) = 0, {kept}, concat({start}, array_except(patch.tags_added, {start})))"
-    return {name: F.expr(value) for name, value in values.items()}
-
-
-def _all_fields() -> tuple[str, ...]:
-    return (*TEXT_FIELDS, *NUMBER_FIELDS, "tags")
+    values = {name: _new_value(name, kind) for kind, names in FIELDS.items() for name in names}
+    geo = _new_struct("place.geo", lat=values.pop("place.geo.lat"), lon=values.pop("place.geo.lon"))
+    place = _new_struct("place", city=values.pop("place.city"), geo=geo)
+    return values | {"place": place, "tags": _new_tags(), "doc_version": F.expr("doc_version + patch.scripts")}
+
+
+def _new_value(name: str, kind: str) -> Column:
+    effect = F.col("patch.effects")[name]
+    start = F.when(effect["assigned"], effect["value"].try_cast(kind)).otherwise(F.col(name))
+    if kind == "string":
+        return F.when(F.size(effect["appended"]) > 0, F.concat_ws("", start, effect["appended"])).otherwise(start)
+    if kind == "long":
+        return F.when(effect["added"].isNull(), start).otherwise(F.try_add(F.nvl(start, F.lit(0)), effect["added"]))
+    return start
+
+
+def _new_struct(name: str, **members: Column) -> Column:
+    """A null struct stays null until one of its members gets a value."""
+    is_needed = F.greatest(F.isnotnull(name), *[value.isNotNull() for value in members.values()])
+    return F.when(is_needed, F.struct(*[value.alias(member) for member, value in members.items()]))
+
+
+def _new_tags() -> Column:
+    effect = F.col("patch.effects")["tags"]
+    remaining = F.filter("tags", lambda tag: ~holds(F.array_contains(effect["removed_tags"], tag)))
+    kept = F.when(effect["assigned"], F.array()).otherwise(remaining)
+    start = F.coalesce(kept, F.array())
+    extended = F.concat(start, F.array_except(effect["new_tags"], start))
+    return F.when(F.size(effect["new_tags"]) > 0, extended).otherwise(kept)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkdocs.settings import SHUFFLE_PARTITIONS
@@ -34,6 +34,22 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str =
     return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
 
 
+def join_salted(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], is_hot: Column | None, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner equi-join that deals the hot keys of ``rows`` out to all tasks, and copies those of ``other``.
+
+    This is for keys that repeat on both sides. Their output can be huge while their input is too small
+    for adaptive execution to notice. ``is_hot`` is a condition on the key, or None if no key is hot.
+    """
+    if is_hot is None:
+        return rows.join(other, list(on))
+    salts = F.when(is_hot, SHUFFLE_PARTITIONS.of(rows.sparkSession)).otherwise(1).cast("long")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*on, "_salt"]).drop("_salt")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the store.
 

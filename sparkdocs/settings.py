@@ -19,7 +19,7 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A group with more rows is cut into blocks before anything walks it in order.
+# A key with more rows is hot: it is cut into blocks before it is walked in order, or salted for a join.
 MAX_GROUP_ROWS = Limit("spark.sparkdocs.maxGroupRows", 100_000)
 
 # A term in more documents is common: searches share one pass over its postings.

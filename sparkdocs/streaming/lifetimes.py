@@ -73,12 +73,12 @@ def follow_spaced_creates(changes: DataFrame, folder: str, delay: timedelta, dis
         )
     )
     schema = candidates.selectExpr("*", "0L AS batch_no").schema
-    judged = LiveTable(changes.sparkSession, f"{folder}/creates", schema, keep_last([*ADDRESS, "period"], "batch_no"))
+    decided = LiveTable(changes.sparkSession, f"{folder}/creates", schema, keep_last([*ADDRESS, "period"], "batch_no"))
 
     def handle(batch_no: int, batch: DataFrame) -> None:
-        judged.commit(batch_no, batch.withColumn("batch_no", F.lit(batch_no)))
+        decided.commit(batch_no, batch.withColumn("batch_no", F.lit(batch_no)))
 
     return LiveResult(
         each_batch(candidates, folder, handle).outputMode("update"),
-        lambda: judged.read().where("NOT repeat").select(*ADDRESS, "seq", "received_at", "title", "text"),
+        lambda: decided.read().where("NOT repeat").select(*ADDRESS, "seq", "received_at", "title", "text"),
     )

@@ -69,7 +69,8 @@ class LiveTable:
 
     def _publish(self, first: int, last: int, rows: DataFrame) -> None:
         part = posixpath.join(self.path, f"{first:010d}-{last:010d}")
-        tables.publish(self.spark, part, self.combine(rows).to(self._scan([]).schema).write.parquet)
+        columns = self._scan([]).schema.toNullable()
+        tables.publish(self.spark, part, self.combine(rows).to(columns).write.parquet)
 
     def _parts(self, start: int, stop: int | None) -> list[str]:
         """The fewest parts that hold each batch from ``start`` up to ``stop`` once."""
@@ -84,8 +85,9 @@ class LiveTable:
         return chosen
 
     def _scan(self, parts: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*parts)
-        return rows if parts else rows.limit(0)
+        if not parts:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*parts)
 
 
 @dataclass(frozen=True)

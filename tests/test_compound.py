@@ -52,6 +52,7 @@ def spelled(clause: Clause) -> str:
     "text, require_all, tree",
     [
         ("a +b -c", False, "(any:a +any:b -any:c)"),
+        ("A b a", False, "(any:a any:b)"),
         ("a b-c ...", True, "(+all:a +all:b-c)"),
         ("a OR b AND NOT c", False, "(any:a (+any:b -any:c))"),
         ("a b OR c", True, "((+all:a +all:b) all:c)"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkdocs.jobs.retrieval import source_filter
 from sparkdocs.plans import graphs, scratch
-from sparkdocs.plans.balance import join_skewed
+from sparkdocs.plans.balance import join_salted, join_skewed
 from sparkdocs.plans.ordered import BLOCK, cut_into_blocks, number_rows, split_by_group_size, with_preceding
 from sparkdocs.plans.ranking import top_rows
 from sparkdocs.settings import MAP_SIDE_RANK_LIMIT, MAX_GROUP_ROWS
@@ -79,6 +79,14 @@ def test_a_hot_key_is_split_even_between_two_groupings(spark, skewed):
         assert is_split(join_skewed(skewed, lowest, ["key"], "left"))
 
 
+def test_a_salted_join_spreads_the_pairs_of_a_hot_key(spark, skewed, as_if_huge):
+    other = spark.range(30).selectExpr("id AS other_id", "id % 3 AS key")
+    salted = join_salted(skewed, other, ["key"], F.col("key") == 0, ["id"])
+    assert_same_rows(salted, tuples(skewed.join(other, "key")))
+    sizes = [size for _, size in tuples(salted.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) > 1 and max(sizes) < 0.7 * sum(sizes)
+
+
 def count_passes(monkeypatch) -> list:
     passes = []
     monkeypatch.setattr(graphs, "materialize", lambda rows: passes.append(1) or scratch.materialize(rows))

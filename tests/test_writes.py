@@ -1,6 +1,7 @@
 """Write operators beyond their listed results: version chains, scripts, ids and whole snapshots."""
 
 import json
+from datetime import datetime
 
 import pytest
 from hypothesis import given, settings
@@ -66,6 +67,33 @@ def test_scripts_equal_running_them_one_by_one(spark, tables):
     )
 
 
+def test_scripts_reach_nested_fields_and_are_refused_whole(spark, tmp_path):
+    scripts = [
+        ("a", 'place.geo.lat = -1.5; ts = "2025-01-31 12:00:00"; ttl_ms += 5; tags.add("z"); tags.add("b")'),
+        ("a", 'ttl_ms = 0; ts = "2025-02-31"'),
+        ("b", 'routing = "r"; tags.remove("x")'),
+        ("c", "delete"),
+        ("c", "view_count = 1"),
+    ]
+    place = {"index_name": "main", "doc_type": "note"}
+    tables = Tables.write(
+        tmp_path / "in",
+        stored_docs=[{**place, "doc_id": name, "doc_version": 1, "tags": ["x", None]} for name in "abc"],
+        doc_changes=[
+            {**place, "seq": seq, "op": "update", "doc_id": name, "script": script}
+            for seq, (name, script) in enumerate(scripts)
+        ],
+    )
+    output = Tables(tmp_path / "out")
+    writing.free_script_update(spark, tables.folder, output.folder)
+    moved = {"city": None, "geo": {"lat": -1.5, "lon": None}}
+    assert output.sql("SELECT doc_id, doc_version, routing, ts, ttl_ms, tags, place FROM stored_docs ORDER BY 1") == [
+        ("a", 2, None, datetime(2025, 1, 31, 12), 5, ["x", None, "b", "z"], moved),
+        ("b", 2, "r", None, None, [None], None),
+    ]
+    assert_same_rows(output.sql("SELECT seq, reason FROM refused"), [(1, "invalid"), (4, "missing")])
+
+
 def test_assigned_ids_are_equal_exactly_for_equal_content(spark, tables, tmp_path):
     ids = tuples(writing.assign_ids(spark, tables.folder, tmp_path))
     assert_same_rows([(seq, first_seq) for seq, _, first_seq in ids], tables.sql(FIRST_POSTS))
