@@ -31,19 +31,12 @@ def resolve_indices(catalog: DataFrame, saved: DataFrame) -> Resolved:
         "ignore_unavailable",
         "allow_no_indices",
         F.explode(F.coalesce(name_list("indices"), F.lit(["*"]))).alias("entry"),
-    ).withColumns({"is_pattern": F.col("entry").contains("*"), "stem": F.substring_index("entry", "*", 1)})
-    # Every name is offered under each of its prefixes, so an entry meets only names that start like it.
-    names = (
-        catalog.withColumn("name", F.expr("explode(array_append(coalesce(aliases, array()), index_name))"))
-        .withColumn("cut", F.expr("explode(sequence(0, length(name)))"))
-        .selectExpr("index_name", "index_state = 'closed' AS closed", "name", "left(name, cut) AS start")
-    )
-    fits = (F.col("stem") == F.col("start")) & fits_star_pattern(F.col("name"), F.col("entry"))
+    ).withColumn("is_pattern", F.col("entry").contains("*"))
     usable = F.expr(
         """index_name IS NOT NULL AND CASE IF(is_pattern, expand_wildcards, 'open')
            WHEN 'all' THEN true WHEN 'none' THEN false WHEN 'closed' THEN closed ELSE NOT closed END"""
     )
-    found = materialize(entries.join(names, fits, "left").withColumn("usable", usable))
+    found = materialize(_with_named_indices(entries, catalog).withColumn("usable", usable))
     reason = F.expr(
         """CASE WHEN is_pattern THEN IF(NOT any(usable) AND NOT allow_no_indices, 'pattern selects no index', NULL)
                 WHEN ignore_unavailable THEN NULL
@@ -95,3 +88,17 @@ def describe_aliases(catalog: DataFrame, docs: DataFrame) -> DataFrame:
     )
     listed = members.groupBy("alias").agg(F.expr("array_join(sort_array(collect_list(index_name)), ',') AS indices"))
     return listed.join(counts, "alias", "left").fillna(0, ["doc_count", "clash_count"])
+
+
+def _with_named_indices(entries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each ``entry`` with the ``index_name`` and ``closed`` of every index that it names, or once with nulls.
+
+    Every name is offered under each of its prefixes, so an entry meets only names that start like it.
+    """
+    names = (
+        catalog.withColumn("name", F.expr("explode(array_append(coalesce(aliases, array()), index_name))"))
+        .withColumn("cut", F.expr("explode(sequence(0, length(name)))"))
+        .selectExpr("index_name", "index_state = 'closed' AS closed", "name", "left(name, cut) AS start")
+    )
+    starts_alike = F.substring_index("entry", "*", 1) == F.col("start")
+    return entries.join(names, starts_alike & fits_star_pattern(F.col("name"), F.col("entry")), "left")

@@ -3,6 +3,7 @@
 import itertools
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,23 +87,21 @@ def compare_settings(
     rows, corpus = pair_terms(docs, requests, label_pairs(ratings))
     scores = F.array(*[F.round(F.sum(term_score(corpus, k1, b)), SCORE_DECIMALS) for k1, b in grid])
     pairs = _count_ordered_pairs(materialize(rows.groupBy(*EXAMPLE).agg(scores.alias("scores"))))
-    no_pairs = docs.sparkSession.range(len(grid), numPartitions=1).selectExpr("CAST(id AS INT)", "0", "0")
-    setting = F.struct(
-        (F.col("setting") + 1).alias("setting_no"),
-        F.lit([k1 for k1, _ in grid])[F.col("setting")].alias("k1"),
-        F.lit([b for _, b in grid])[F.col("setting")].alias("b"),
-        "pair_count",
-        F.try_divide("half_points", 2 * F.col("pair_count")).alias("agreement"),
+    totals = pairs.groupBy("setting").agg(*[F.sum(name).alias(name) for name in ("pair_count", "half_points")])
+    settings = docs.sparkSession.createDataFrame(
+        pa.Table.from_pylist([{"setting": place, "k1": k1, "b": b} for place, (k1, b) in enumerate(grid)])
     )
-    return (
-        pairs.union(no_pairs)
-        .groupBy("setting")
-        .agg(F.sum("pair_count").alias("pair_count"), F.sum("half_points").alias("half_points"))
-        .agg(F.collect_list(setting).alias("grid"), F.expr("max_by(setting + 1, (half_points, -setting)) AS winner"))
-        .select(F.inline("grid"), "winner")
-        .withColumn("best", F.col("setting_no") == F.col("winner"))
-        .drop("winner")
+    results = settings.join(totals, "setting", "left").selectExpr(
+        "CAST(setting + 1 AS INT) AS setting_no",
+        "k1",
+        "b",
+        "coalesce(pair_count, 0) AS pair_count",
+        "try_divide(half_points, 2 * pair_count) AS agreement",
     )
+    # There is one row per setting, so all of them fit into the row that names the winner.
+    winner = F.expr("max_by(setting_no, (agreement, -setting_no)) AS winner")
+    gathered = results.agg(F.collect_list(F.struct("*")).alias("results"), winner)
+    return gathered.select(F.inline("results"), "winner").selectExpr(*results.columns, "setting_no = winner AS best")
 
 
 def _count_ordered_pairs(examples: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Saved searches that are arbitrary conditions: prefixes, wildcards, query strings and JSON definitions.
 
 These are few and long-lived, and no join key fits them all. So each becomes a column predicate, and
-one scan without any shuffle tests a whole batch of them. More than a batch take further scans.
+one scan without any shuffle tests a whole batch of them. If there are more, equal ones are tested
+once, and each further batch takes another scan.
 """
 
 import itertools
@@ -17,11 +18,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sparkdocs.functions import predicates
-from sparkdocs.functions.columns import holds
+from sparkdocs.functions.columns import content_key, holds
 from sparkdocs.functions.options import requires_all
 from sparkdocs.functions.predicates import all_of, any_of
 from sparkdocs.functions.text import TERM_CHARACTER, terms
-from sparkdocs.plans.balance import spread
+from sparkdocs.plans.balance import join_skewed, spread
+from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.plans.scratch import materialize
 from sparkdocs.settings import PREDICATES_PER_SCAN
 
@@ -94,10 +96,18 @@ def scan_with_predicates(docs: DataFrame, requests: DataFrame, predicate_of: Cal
     analysed = spread(docs).withColumns({f"{field}_terms": terms(field) for field in fields})
     if len(first := requests.take(size + 1)) <= size:
         return _scan(analysed, first, predicate_of)
-    remaining, scans = requests.toLocalIterator(), []
+    keyed = requests.withColumn("condition", content_key(*requests.drop("saved_id").columns))
+    distinct = materialize(last_per_key(keyed, ["condition"], "saved_id"))
+    remaining, scans = distinct.toLocalIterator(), []
     while batch := list(itertools.islice(remaining, size)):
         scans.append(Filtered(*map(materialize, _scan(analysed, batch, predicate_of))))
-    return Filtered(*[reduce(DataFrame.union, parts) for parts in zip(*scans)])
+
+    def for_equal_requests(parts: tuple[DataFrame, ...]) -> DataFrame:
+        results = join_skewed(reduce(DataFrame.union, parts), distinct.select("saved_id", "condition"), ["saved_id"])
+        askers = keyed.select("condition", "saved_id")
+        return join_skewed(askers, results.drop("saved_id"), ["condition"]).drop("condition")
+
+    return Filtered(*map(for_equal_requests, zip(*scans)))
 
 
 def _scan(analysed: DataFrame, batch: list[Row], predicate_of: Callable[[Row], Column]) -> Filtered:

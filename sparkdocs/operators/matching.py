@@ -29,12 +29,16 @@ from sparkdocs.settings import COMMON_TERM_DOCS, MAX_GROUP_ROWS
 # says that another query covers the documents that hold a trailing term.
 _PLAN = ("terms", "leading", "required", "split", "min_score", "scope", "scope_type")
 
+# What a candidate carries along while its trailing terms are still to be looked up.
+_FOR_LOOKUPS = ("split", "trailing_count", "trailing_weight")
+
 # Looking a term up for one candidate costs about as much as scanning this many postings.
 _LOOKUP_COST = 5
 
 # Only this many of the busiest terms are salted. Each of the others is too small a share to matter.
 _SALTED_TERMS = 10_000
 
+# The values of the columns that a table of searches may leave out.
 _OPTIONAL = {
     "indices": "CAST(NULL AS ARRAY<STRING>)",
     "doc_types": "CAST(NULL AS ARRAY<STRING>)",
@@ -48,7 +52,8 @@ class Queries:
     """The distinct queries behind a table of searches.
 
     ``routes`` has a row for each search and each of its queries, with the search's own columns and
-    the key ``query``. ``probes`` has a row for each query and each of its terms.
+    the key ``query``. ``probes`` has a row for each query and each of its terms: the term's
+    ``doc_freq``, its ``weight`` and whether it ``leads``, beside what defines the query.
     """
 
     routes: DataFrame
@@ -157,30 +162,17 @@ def find_hits(postings: Postings, probes: DataFrame, floor: Column | None = None
     where no other query of the search finds the document. ``min_score`` is not applied. ``floor`` is
     a score, per query, below which the caller has no use for a hit; such hits may be missing.
     """
-    key = postings.key
-    hit = [*(name for name in ("query", "required", "min_score", "depth") if name in probes.columns), *key]
-    held = postings.rows.select(*key, "term", postings.impact.alias("impact"))
-    is_hot = hot_terms(probes.where("leads"))
-
-    def candidates(which: str, *carried: str) -> DataFrame:
-        pairs = join_salted(postings.offered, probes.where(f"leads AND {which}"), ["term", "scope"], is_hot, key)
-        pairs = pairs.where("scope_type IS NULL OR scope_type = doc_type")
-        return pairs.groupBy(*hit, *carried).agg(F.expr("count(*) AS matched"), F.expr("sum(weight * impact) AS score"))
-
-    hopeful = candidates("trailing_count > 0", "split", "trailing_count", "trailing_weight").where(
-        "matched + trailing_count >= required"
-    )
+    hit = [*(name for name in ("query", "min_score", "depth") if name in probes.columns), *postings.key]
+    leading = probes.where("leads")
+    is_hot = hot_terms(leading)
+    complete = _find_candidates(postings, leading.where("trailing_count = 0"), is_hot, hit)
+    partial = _find_candidates(postings, leading.where("trailing_count > 0"), is_hot, [*hit, *_FOR_LOOKUPS])
+    hopeful = partial.where("matched + trailing_count >= required")
     if floor is not None:
         hopeful = hopeful.where(F.col("score") + F.col("trailing_weight") * postings.max_impact >= floor)
-    verified = (
-        join_skewed(hopeful, probes.where("NOT leads").select("query", "term", "weight"), ["query"])
-        .join(never_broadcast(held), [*key, "term"], "left")
-        .groupBy(*hit, "split", "matched", "score")
-        .agg(F.expr("count(impact) AS more_matched"), F.expr("sum(weight * impact) AS more_score"))
-        .selectExpr(*hit, "matched + more_matched", "score + coalesce(more_score, 0D)", "IF(split, more_score, NULL)")
-    )
-    complete = candidates("trailing_count = 0").selectExpr("*", "CAST(NULL AS DOUBLE) AS shared_score")
-    return complete.union(verified).where("matched >= required").drop("required")
+    checked = _look_up_trailing(postings, probes.where("NOT leads"), hopeful)
+    hits = checked.unionByName(complete, allowMissingColumns=True)
+    return hits.where("matched >= required").select(*hit, "matched", "score", "shared_score")
 
 
 def hot_terms(probes: DataFrame) -> Column | None:
@@ -191,6 +183,34 @@ def hot_terms(probes: DataFrame) -> Column | None:
     return F.col("term").isin(listed) if listed else None
 
 
+def _find_candidates(postings: Postings, leading: DataFrame, is_hot: Column | None, kept: list[str]) -> DataFrame:
+    """The in-scope documents that hold a leading term, with ``matched`` and ``score`` for those terms."""
+    pairs = join_salted(postings.offered, leading, ["term", "scope"], is_hot, postings.key)
+    return (
+        pairs.where("scope_type IS NULL OR scope_type = doc_type")
+        .groupBy(*kept, "required")
+        .agg(F.expr("count(*) AS matched"), F.expr("sum(weight * impact) AS score"))
+    )
+
+
+def _look_up_trailing(postings: Postings, trailing: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Complete ``matched`` and ``score`` of the candidates, and add their ``shared_score``."""
+    held = postings.rows.select(*postings.key, "term", postings.impact.alias("impact"))
+    return (
+        join_skewed(candidates, trailing.select("query", "term", "weight"), ["query"])
+        .join(never_broadcast(held), [*postings.key, "term"], "left")
+        .groupBy(*candidates.columns)
+        .agg(F.expr("count(impact) AS more_matched"), F.expr("sum(weight * impact) AS more_score"))
+        .withColumns(
+            {
+                "matched": F.expr("matched + more_matched"),
+                "score": F.expr("score + coalesce(more_score, 0D)"),
+                "shared_score": F.expr("IF(split, more_score, NULL)"),
+            }
+        )
+    )
+
+
 def _split_off_common_terms(planned: DataFrame) -> DataFrame:
     """Split the OR searches for which looking up the common terms costs less than scanning them."""
     limit = COMMON_TERM_DOCS.of(planned.sparkSession)

@@ -41,6 +41,11 @@ class Postings:
     doc_freqs: DataFrame
     key: tuple[str, ...]
 
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str] = ("doc_no",)) -> "Postings":
+        """Postings from stored ``rows``, such as those that an earlier run saved."""
+        return cls(rows, count_documents(rows), tuple(key))
+
     @cached_property
     def scored(self) -> bool:
         return "dl" in self.rows.columns
@@ -80,8 +85,7 @@ class Postings:
 
     def narrowed_to(self, searches: DataFrame) -> "Postings":
         """Only the postings of the terms that some searches ask for, found in one scan."""
-        rows = materialize(_wanted_by(searches, self.rows))
-        return Postings(rows, count_documents(rows), self.key)
+        return Postings.of(materialize(_wanted_by(searches, self.rows)), self.key)
 
 
 def count_terms(docs: DataFrame, columns: Sequence[str], analyzed: Column) -> DataFrame:
@@ -110,8 +114,7 @@ def build_postings(
         rows = count_terms(docs, columns, marked).withColumn("dl", F.col("dl") - 1)
     else:
         rows = spread(docs).select(*columns, F.explode(F.array_distinct(marked)).alias("term"))
-    rows = materialize(rows if searches is None else _wanted_by(searches, rows))
-    return Postings(rows, count_documents(rows), tuple(key))
+    return Postings.of(materialize(rows if searches is None else _wanted_by(searches, rows)), key)
 
 
 def count_documents(postings: DataFrame) -> DataFrame:

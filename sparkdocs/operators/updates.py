@@ -9,7 +9,7 @@ from sparkdocs.functions.columns import fully_matches, holds
 from sparkdocs.operators.percolate import matching_tags
 from sparkdocs.operators.snapshots import Applied, edited_values, fold_edits, merge, refusals, setting, without_document
 from sparkdocs.plans.scratch import materialize
-from sparkdocs.sources.schemas import ADDRESS, DOC_FIELDS
+from sparkdocs.sources.schemas import DOC_FIELDS
 
 _COUNTER_SCRIPT = "view_count *([+-]?)= *([0-9]{1,9})"
 
@@ -17,28 +17,36 @@ _COUNTER_SCRIPT = "view_count *([+-]?)= *([0-9]{1,9})"
 def update_fields(stored: DataFrame, changes: DataFrame) -> Applied:
     """Apply the updates without a script. Each sets the fields named in ``set_fields``, also to null."""
     updates = changes.where("op = 'update' AND script IS NULL")
-    edits = updates.withColumns(
-        {name: setting(F.array_contains("set_fields", name), F.col(f"doc.{name}")) for name in DOC_FIELDS}
-    )
+    edits = partial_edits() | renewal_edits()
     missing = refusals(without_document(updates, stored), F.lit("missing"))
-    return Applied(_apply_edits(stored, edits, DOC_FIELDS), missing.distinct())
+    return Applied(_apply_edits(stored, updates, edits), missing.distinct())
 
 
 def update_counters(stored: DataFrame, changes: DataFrame) -> Applied:
     """Apply the updates whose script is ``view_count += n``, ``-= n`` or ``= n``, taking null as 0."""
-    scripted = changes.where("op = 'update' AND script IS NOT NULL").select("seq", *ADDRESS, "script").distinct()
+    scripted = changes.where("op = 'update' AND script IS NOT NULL")
     valid = scripted.where(is_counter_script())
     invalid = refusals(scripted.where(~is_counter_script()), F.lit("invalid"))
     missing = refusals(without_document(valid, stored), F.lit("missing"))
-    return Applied(_apply_edits(stored, valid.withColumns(counter_edit()), ["view_count"]), invalid.union(missing))
+    return Applied(_apply_edits(stored, valid, counter_edits() | renewal_edits()), invalid.union(missing).distinct())
+
+
+def partial_edits() -> dict[str, Column]:
+    """What an update without a script does, as columns for :func:`~sparkdocs.operators.snapshots.fold_edits`."""
+    return {name: setting(F.array_contains("set_fields", name), F.col(f"doc.{name}")) for name in DOC_FIELDS}
+
+
+def renewal_edits() -> dict[str, Column]:
+    """Any update that gives a timestamp or a time to live also sets that."""
+    return {name: setting(F.isnotnull(name), F.col(name)) for name in ("ts", "ttl_ms")}
 
 
 def is_counter_script() -> Column:
     return holds(fully_matches("script", _COUNTER_SCRIPT))
 
 
-def counter_edit() -> dict[str, Column]:
-    """What a valid counter ``script`` does, as columns for :func:`~sparkdocs.operators.snapshots.fold_edits`."""
+def counter_edits() -> dict[str, Column]:
+    """What a valid counter ``script`` does."""
     sign = F.regexp_extract("script", _COUNTER_SCRIPT, 1)
     amount = F.concat(sign, F.regexp_extract("script", _COUNTER_SCRIPT, 2)).try_cast("long")
     return {"view_count": setting(sign == "", amount), "views_added": F.when(sign != "", amount)}
@@ -69,7 +77,8 @@ def add_query_tags(stored: DataFrame, registered: DataFrame) -> tuple[DataFrame,
     return tagged.select(*stored.columns), additions
 
 
-def _apply_edits(stored: DataFrame, edits: DataFrame, fields) -> DataFrame:
-    patches = fold_edits(edits, fields, F.count_distinct("seq").alias("updates"))
+def _apply_edits(stored: DataFrame, updates: DataFrame, edits: dict[str, Column]) -> DataFrame:
+    fields = [name for name in edits if name in stored.columns]
+    patches = fold_edits(updates.withColumns(edits), fields, F.count_distinct("seq").alias("updates"))
     version = F.expr("doc_version + patch.updates")
     return merge(stored, patches, {**edited_values(patches, fields), "doc_version": version})

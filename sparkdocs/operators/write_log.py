@@ -4,7 +4,7 @@ First the writes are accepted or refused, from their versions alone. Then the ac
 folded by aggregation, so documents never pass through Python.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkdocs.functions.columns import is_filled
@@ -19,13 +19,13 @@ from sparkdocs.operators.snapshots import (
     sent_document,
     setting,
 )
-from sparkdocs.operators.updates import counter_edit, is_counter_script
+from sparkdocs.operators.updates import counter_edits, is_counter_script, partial_edits, renewal_edits
 from sparkdocs.operators.version_checks import ACCEPTED, decide_writes
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.ordered import with_preceding
 from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.plans.scratch import materialize
-from sparkdocs.sources.schemas import ADDRESS, DOC_FIELDS
+from sparkdocs.sources.schemas import ADDRESS
 
 _VERSION_COLUMNS = ("seq", *ADDRESS, "op", "doc_version", "version_type")
 
@@ -104,15 +104,17 @@ def replace_if_version_newer(stored: DataFrame, changes: DataFrame) -> tuple[App
 
 def _as_edits(writes: DataFrame, *kept: str) -> DataFrame:
     """What each write does to the fields if it is accepted."""
-    whole = F.col("op").isin("index", "create")
-    partial = F.expr("op = 'update' AND script IS NULL")
-    edits = {
-        name: setting(whole | (partial & F.array_contains("set_fields", name)) if name in DOC_FIELDS else whole, value)
-        for name, value in sent_document().items()
-    }
-    scripted = {name: F.when(F.col("op") == "update", edit) for name, edit in counter_edit().items()}
-    edits |= scripted | {"view_count": F.coalesce(edits["view_count"], scripted["view_count"])}
-    return writes.select("seq", *ADDRESS, *kept, *[edit.alias(name) for name, edit in edits.items()])
+    replacement = {name: setting(F.lit(True), value) for name, value in sent_document().items()}
+    cases = [
+        (F.expr("op IN ('index', 'create')"), replacement),
+        (F.expr("op = 'update' AND script IS NULL"), partial_edits() | renewal_edits()),
+        (F.expr("op = 'update' AND script IS NOT NULL"), counter_edits() | renewal_edits()),
+    ]
+
+    def edit_of(name: str) -> Column:
+        return F.coalesce(*[F.when(applies, edits[name]) for applies, edits in cases if name in edits]).alias(name)
+
+    return writes.select("seq", *ADDRESS, *kept, *map(edit_of, [*WHOLE_DOCUMENT, "views_added"]))
 
 
 def _versioned_writes(changes: DataFrame) -> DataFrame:

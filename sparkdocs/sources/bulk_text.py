@@ -36,31 +36,7 @@ def parse_bulk(requests: DataFrame) -> DataFrame:
     says why a call is refused or an item invalid, and is null otherwise.
     """
     accept_repeated_keys(requests.sparkSession)
-    call = ["request_id", "sent_at", "default_index", "default_type"]
-    # One letter per line: I and D look like actions, X does not. Whatever follows an index action is
-    # its source, which a left-to-right replacement marks as s.
-    roles = F.regexp_replace(F.array_join(F.transform("lines", _line_letter), ""), "I.", "Is")
-    items = F.zip_with(
-        F.regexp_extract_all("roles", F.lit("."), 0),
-        F.transform("lines", lambda line, at: F.struct(line.alias("action"), F.get("lines", at + 1).alias("next"))),
-        lambda role, lines: F.when(role != "s", lines),
-    )
-    status = F.expr("CASE WHEN roles = '' THEN 'empty' WHEN contains(roles, 'X') THEN 'refused' ELSE 'accepted' END")
-    rows = (
-        requests.select(*call, json_lines("body").alias("lines"))
-        .withColumn("roles", roles)
-        .withColumns({"status": status, "bad_line": F.instr("roles", "X")})
-        .select(*call, "status", "bad_line", F.posexplode_outer(F.when(F.col("bad_line") == 0, F.array_compact(items))))
-        .select(
-            *call,
-            "status",
-            "bad_line",
-            (F.col("pos") + 1).alias("item_no"),
-            F.map_keys("col.action")[0].alias("op"),
-            as_object(F.map_values("col.action")[0]).alias("action"),
-            F.when(F.map_contains_key("col.action", "index"), F.col("col.next")).alias("source"),
-        )
-    )
+    rows = _split_into_items(requests)
     columns = _item_address() | _item_document()
     reason = F.expr(
         """CASE WHEN status = 'refused' THEN 'no action in non-blank line ' || bad_line
@@ -118,6 +94,35 @@ def read_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
+def _split_into_items(requests: DataFrame) -> DataFrame:
+    """A row per item with ``op`` and the members of its ``action`` and ``source``, or one for a call without items.
+
+    What a line is depends on the lines before it. So each call is spelled as one letter per line: I and
+    D look like actions, and X does not. Whatever follows an index action is its source, which one
+    left-to-right replacement marks as s. An X that is left stands where an action is due.
+    """
+    roles = F.regexp_replace(F.array_join(F.transform("lines", _line_letter), ""), "I.", "Is")
+    status = F.expr("CASE WHEN roles = '' THEN 'empty' WHEN contains(roles, 'X') THEN 'refused' ELSE 'accepted' END")
+    calls = (
+        requests.withColumn("lines", json_lines("body"))
+        .withColumn("roles", roles)
+        .withColumns({"status": status, "bad_line": F.instr("roles", "X")})
+    )
+    line_pairs = F.transform("lines", lambda line, at: F.array(line, F.get("lines", at + 1)))
+    letters = F.regexp_extract_all("roles", F.lit("."), 0)
+    items = F.array_compact(F.zip_with(letters, line_pairs, lambda role, pair: F.when(role != "s", pair)))
+    rows = calls.select("*", F.posexplode_outer(F.when(F.col("status") == "accepted", items)).alias("place", "pair"))
+    action_line, next_line = F.col("pair")[0], F.col("pair")[1]
+    return rows.withColumns(
+        {
+            "item_no": F.col("place") + 1,
+            "op": F.map_keys(action_line)[0],
+            "action": as_object(F.map_values(action_line)[0]),
+            "source": F.when(F.map_contains_key(action_line, "index"), next_line),
+        }
+    )
+
+
 def _line_letter(line: Column) -> Column:
     def is_action(op: str) -> Column:
         return (F.size(line) == 1) & as_object(line[op]).isNotNull()

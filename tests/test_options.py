@@ -9,7 +9,8 @@ from sparkdocs.functions.text import terms, whitespace_terms
 from sparkdocs.jobs.retrieval import scan_collections
 from sparkdocs.jobs.search import search_batch
 from sparkdocs.operators.like import more_like
-from sparkdocs.operators.search import search
+from sparkdocs.operators.postings import Postings, build_postings
+from sparkdocs.operators.search import read_searches, search, search_postings
 from sparkdocs.sources.tables import read_table
 from tests.brute_force import Collection, ranked
 from tests.expected import expected_rows
@@ -30,6 +31,15 @@ def test_pruning_and_sharding_do_not_change_a_page(spark, awkward, prune_above,
         assert_same_rows(search_batch(spark, awkward.folder), expected_rows("search_batch", awkward))
 
 
+def test_saved_postings_answer_searches_without_the_documents(spark, awkward, tmp_path):
+    saved = str(tmp_path / "postings")
+    build_postings(read_table(spark, awkward.folder, "stored_docs")).rows.write.parquet(saved)
+    searches = read_searches(read_table(spark, awkward.folder, "search_requests"))
+    hits = search_postings(Postings.of(spark.read.parquet(saved)).narrowed_to(searches), searches, ["search_id"])
+    expected = [row[:4] for row in expected_rows("search_batch", awkward)]
+    assert_same_rows(hits.select("search_id", "hit_rank", "score", "doc_no"), expected)
+
+
 def test_one_search_with_every_option(spark, awkward):
     docs = awkward.rows("stored_docs")
     asked = {"q": "the OF", "default_op": "AND", "indices": "main", "doc_types": None}

@@ -94,6 +94,19 @@ def test_scripts_reach_nested_fields_and_are_refused_whole(spark, tmp_path):
     assert_same_rows(output.sql("SELECT seq, reason FROM refused"), [(1, "invalid"), (4, "missing")])
 
 
+@pytest.mark.parametrize("name, ttl_ms", [("update_partial", 5), ("update_script", 9), ("write_log_replay", 9)])
+def test_an_update_renews_only_the_lifetime_that_it_gives(spark, tmp_path, name, ttl_ms):
+    place, written = {"index_name": "main", "doc_type": "note", "doc_id": "a"}, datetime(2024, 5, 6)
+    updates = [{"ttl_ms": 5}, {}, {"ttl_ms": 9, "script": "view_count += 1"}, {"script": "view_count = 2"}]
+    tables = Tables.write(
+        tmp_path / "in",
+        stored_docs=[{**place, "doc_no": 1, "doc_version": 1, "ts": written, "ttl_ms": 1}],
+        doc_changes=[{**place, "seq": seq, "op": "update", **update} for seq, update in enumerate(updates)],
+    )
+    JOBS[name](spark, tables.folder, tmp_path / "out")
+    assert Tables(tmp_path / "out").sql("SELECT ts, ttl_ms FROM stored_docs") == [(written, ttl_ms)]
+
+
 def test_assigned_ids_are_equal_exactly_for_equal_content(spark, tables, tmp_path):
     ids = tuples(writing.assign_ids(spark, tables.folder, tmp_path))
     assert_same_rows([(seq, first_seq) for seq, _, first_seq in ids], tables.sql(FIRST_POSTS))
