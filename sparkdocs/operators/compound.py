@@ -17,10 +17,10 @@ from sparkdocs.functions.columns import bind, content_key, holds
 from sparkdocs.functions.options import DEFAULT_PAGE_SIZE, asked_scopes, offered_scopes
 from sparkdocs.functions.predicates import fits_star_pattern
 from sparkdocs.functions.text import terms
-from sparkdocs.operators.matching import hot_terms, scope
+from sparkdocs.operators.matching import choose_join, scope
 from sparkdocs.operators.postings import EVERY_DOCUMENT, build_postings
 from sparkdocs.operators.vocabulary import similar_terms
-from sparkdocs.plans.balance import join_salted, join_skewed, never_broadcast, spread
+from sparkdocs.plans.balance import join_skewed, never_broadcast, spread
 from sparkdocs.plans.ranking import top_rows
 from sparkdocs.plans.scratch import materialize
 
@@ -169,12 +169,11 @@ def _with_strategy(leaf_terms: DataFrame, leaves: DataFrame) -> DataFrame:
 
 def _leaf_hits(leaf_terms: DataFrame, postings: DataFrame) -> DataFrame:
     """``matched`` and ``score`` per leaf and in-scope document, complete for all documents that can be hits."""
-    probes, offered = leaf_terms.select("*", asked_scopes()), postings.select("*", offered_scopes())
-    is_hot = hot_terms(leaf_terms.where("scan"))
+    probes = leaf_terms.where("scan").select("*", asked_scopes())
+    paired = choose_join(postings.select("*", offered_scopes()), probes, [*_TERM, "scope"], ["doc_no"])
 
     def scanned(which: str) -> DataFrame:
-        pairs = join_salted(offered, probes.where(which), [*_TERM, "scope"], is_hot, ["doc_no"])
-        return pairs.where("doc_types IS NULL OR array_contains(doc_types, doc_type)")
+        return paired(probes.where(which)).where("doc_types IS NULL OR array_contains(doc_types, doc_type)")
 
     candidates = scanned("lead").select("query", "doc_no").distinct()
     lookups = join_skewed(candidates, leaf_terms.where("NOT scan"), ["query"])

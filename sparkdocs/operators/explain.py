@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sparkdocs.functions import scoring
 from sparkdocs.operators.matching import words
 from sparkdocs.operators.postings import Corpus, build_postings
-from sparkdocs.plans.balance import join_skewed
+from sparkdocs.plans.balance import join_skewed, never_broadcast
 
 
 def pair_terms(docs: DataFrame, requests: DataFrame, pairs: DataFrame) -> tuple[DataFrame, Corpus]:
@@ -22,7 +22,7 @@ def pair_terms(docs: DataFrame, requests: DataFrame, pairs: DataFrame) -> tuple[
     asked = join_skewed(each_term, postings.doc_freqs, ["term"], "left")
     rows = (
         join_skewed(join_skewed(pairs, postings.lengths, ["doc_no"]), asked, ["search_id"])
-        .join(postings.rows.select("doc_no", "term", "tf"), ["doc_no", "term"], "left")
+        .join(never_broadcast(postings.rows.select("doc_no", "term", "tf")), ["doc_no", "term"], "left")
         .withColumnRenamed("doc_freq", "df")
         .withColumns({name: F.coalesce(name, F.lit(0)).cast("long") for name in ("tf", "df", "dl")})
         .withColumn("idf", scoring.idf(F.col("df"), postings.corpus.doc_count))

@@ -1,7 +1,5 @@
 """More like this: search for documents with the most characteristic terms of an example."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from sparkdocs.functions.options import name_list, non_negative, page_bounds
 from sparkdocs.functions.scoring import SCORE_DECIMALS, tf_idf
 from sparkdocs.functions.text import distinct_terms, labelled, term_counts, terms
 from sparkdocs.operators.lookup import find_documents
-from sparkdocs.operators.matching import find_hits, plan_term, share_queries
+from sparkdocs.operators.matching import Queries, find_hits, plan_term, share_queries
 from sparkdocs.operators.postings import Postings, build_postings
 from sparkdocs.operators.top_hits import merge_pages, query_leaders
 from sparkdocs.plans.balance import join_skewed, spread
@@ -34,9 +32,8 @@ def more_like(docs: DataFrame, requests: DataFrame, among: Column | None = None)
     ``among`` is a further condition that hits must satisfy; it does not affect the weights.
     """
     askers, examples = _read_examples(docs, requests)
-    postings, planned = _plan(docs, examples, among)
     # The example is usually a hit of its own query, so one more hit is asked for than the page holds.
-    leaders, limit = query_leaders(postings, share_queries(planned.withColumn("depth", F.col("depth") + 1)))
+    leaders, limit = query_leaders(*_plan(docs, examples.withColumn("depth", F.col("depth") + 1), among))
     others = leaders.where("doc_no != example_no").withColumn("depth", F.col("depth") - 1)
     missing = examples.where("example_no IS NULL").select("request", *ADDRESS)
     return _per_asker(askers, merge_pages(others, ["request"], ["doc_no"], limit)), _per_asker(askers, missing)
@@ -45,8 +42,7 @@ def more_like(docs: DataFrame, requests: DataFrame, among: Column | None = None)
 def count_like(docs: DataFrame, requests: DataFrame) -> DataFrame:
     """``like_id`` and the ``total`` of all hits that :func:`more_like` pages through; null without an example."""
     askers, examples = _read_examples(docs, requests)
-    postings, planned = _plan(docs, examples, None)
-    queries = share_queries(planned.drop("skip", "depth"))
+    postings, queries = _plan(docs, examples, None)
     counts = queries.per_search(find_hits(postings, queries.probes).groupBy("query").count())
     # An example holds all of its own terms, so it is among the hits exactly if it is in scope.
     excluded = F.expr("NOT array_contains(indices, index_name) OR NOT array_contains(doc_types, example_type)")
@@ -59,12 +55,14 @@ def _per_asker(askers: DataFrame, per_request: DataFrame) -> DataFrame:
     return join_skewed(askers, per_request, ["request"]).drop("request")
 
 
-def _plan(docs: DataFrame, examples: DataFrame, among: Column | None) -> tuple[Postings, DataFrame]:
+def _plan(docs: DataFrame, examples: DataFrame, among: Column | None) -> tuple[Postings, Queries]:
+    """The examples' queries, and the postings of the terms that they chose."""
     wanted = examples.select(F.col("counts.term").alias("terms"))
     postings = build_postings(docs, wanted, analyzed=_terms_of_all_views(), scored=False)
+    queries = share_queries(_choose_terms(examples, postings, docs.count()))
     if among is not None:
-        postings = replace(postings, rows=postings.rows.join(docs.where(among), "doc_no", "left_semi"))
-    return postings, _choose_terms(examples, postings, docs.count())
+        postings = Postings.of(postings.rows.join(docs.where(among), "doc_no", "left_semi"))
+    return postings.narrowed_to(queries.probes.selectExpr("array(term) AS terms")), queries
 
 
 def _terms_of_all_views() -> Column:

@@ -11,6 +11,7 @@ quadratic. Three things avoid that, and none of them changes a result:
   and a second query for the common words is shared with all other searches for them.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +21,7 @@ from sparkdocs.functions.columns import ColumnOrName, as_column, content_key
 from sparkdocs.functions.options import asked_scopes, name_list, non_negative, requires_all
 from sparkdocs.functions.text import distinct_terms
 from sparkdocs.operators.postings import EVERY_DOCUMENT, Postings
-from sparkdocs.plans.balance import join_salted, join_skewed, never_broadcast
+from sparkdocs.plans.balance import fits_broadcast, join_salted, join_skewed, never_broadcast
 from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.plans.scratch import materialize
 from sparkdocs.settings import COMMON_TERM_DOCS, MAX_GROUP_ROWS
@@ -46,6 +47,8 @@ _OPTIONAL = {
     "split": "false",
 }
 
+ProbeJoin = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Queries:
@@ -164,9 +167,9 @@ def find_hits(postings: Postings, probes: DataFrame, floor: Column | None = None
     """
     hit = [*(name for name in ("query", "min_score", "depth") if name in probes.columns), *postings.key]
     leading = probes.where("leads")
-    is_hot = hot_terms(leading)
-    complete = _find_candidates(postings, leading.where("trailing_count = 0"), is_hot, hit)
-    partial = _find_candidates(postings, leading.where("trailing_count > 0"), is_hot, [*hit, *_FOR_LOOKUPS])
+    paired = choose_join(postings.offered, leading, ["term", "scope"], postings.key)
+    complete = _find_candidates(paired(leading.where("trailing_count = 0")), hit)
+    partial = _find_candidates(paired(leading.where("trailing_count > 0")), [*hit, *_FOR_LOOKUPS])
     hopeful = partial.where("matched + trailing_count >= required")
     if floor is not None:
         hopeful = hopeful.where(F.col("score") + F.col("trailing_weight") * postings.max_impact >= floor)
@@ -175,17 +178,18 @@ def find_hits(postings: Postings, probes: DataFrame, floor: Column | None = None
     return hits.where("matched >= required").select(*hit, "matched", "score", "shared_score")
 
 
-def hot_terms(probes: DataFrame) -> Column | None:
-    """A condition for the terms that pair very many postings with probes, or None if there are none."""
+def choose_join(postings: DataFrame, probes: DataFrame, on: list[str], doc_key: Sequence[str]) -> ProbeJoin:
+    """How to pair postings with any of these probes: by broadcast if they measure small, else with hot terms salted."""
+    if fits_broadcast(probes, on):
+        return lambda some: postings.join(F.broadcast(some), on)
     large = probes.where(F.col("doc_freq") > MAX_GROUP_ROWS.of(probes.sparkSession))
     busiest = large.groupBy("term").agg(F.expr("sum(double(doc_freq)) AS pairs")).orderBy(F.desc("pairs"))
-    listed = [row.term for row in busiest.take(_SALTED_TERMS)]
-    return F.col("term").isin(listed) if listed else None
+    is_hot = F.col("term").isin([row.term for row in busiest.take(_SALTED_TERMS)])
+    return lambda some: join_salted(postings, some, on, is_hot, doc_key)
 
 
-def _find_candidates(postings: Postings, leading: DataFrame, is_hot: Column | None, kept: list[str]) -> DataFrame:
+def _find_candidates(pairs: DataFrame, kept: list[str]) -> DataFrame:
     """The in-scope documents that hold a leading term, with ``matched`` and ``score`` for those terms."""
-    pairs = join_salted(postings.offered, leading, ["term", "scope"], is_hot, postings.key)
     return (
         pairs.where("scope_type IS NULL OR scope_type = doc_type")
         .groupBy(*kept, "required")

@@ -34,8 +34,8 @@ def suggest_rewrites(docs: DataFrame, requests: DataFrame, max_distance: int = 2
     Each word stays or becomes one of its ``choices`` best single-word suggestions. Searches with the
     same terms are solved once, and only the word pairs that some rewrite could contain are counted.
     """
-    texts = materialize(spread(docs).select(terms("text").alias("words")))
-    unigrams = materialize(texts.select(F.explode("words").alias("term")).groupBy("term").count())
+    texts = spread(docs)
+    unigrams = materialize(texts.select(F.explode(terms("text")).alias("term")).groupBy("term").count())
     total = unigrams.agg(F.sum("count")).first()[0] or 1
     searches = requests.select("search_id", terms("q").alias("tokens")).withColumn("phrase", content_key("tokens"))
     phrases = searches.select("phrase", "tokens").distinct()
@@ -45,7 +45,7 @@ def suggest_rewrites(docs: DataFrame, requests: DataFrame, max_distance: int = 2
     steps = materialize(_steps(positions, _candidates(positions, unigrams, max_distance, choices)))
     bigrams = (
         join_skewed(
-            texts.select(F.inline(_with_previous("words"))),
+            texts.select(terms("text").alias("words")).select(F.inline(_with_previous("words"))),
             steps.where(F.col("previous") != _START).select("previous", "word").distinct(),
             ["previous", "word"],
             "left_semi",

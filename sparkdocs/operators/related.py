@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from sparkdocs.functions.scoring import best_first, tf_idf
 from sparkdocs.functions.text import terms
 from sparkdocs.operators.like import required_terms
-from sparkdocs.operators.postings import count_documents, count_terms
+from sparkdocs.operators.postings import count_terms
+from sparkdocs.operators.vocabulary import vocabulary
 from sparkdocs.plans.balance import join_skewed, never_broadcast
 from sparkdocs.plans.graphs import connected_components
 from sparkdocs.plans.ranking import top_rows
@@ -100,8 +101,8 @@ def similar_groups(docs: DataFrame, term_count: int = 5, max_doc_freq: int = 100
 
 def _shared_postings(docs: DataFrame, columns: Sequence[str], max_doc_freq: int | None = None) -> DataFrame:
     """The postings, with ``doc_freq``, of the terms that at least two documents hold."""
-    postings = materialize(count_terms(docs, ["doc_no", *columns], terms("text")).drop("dl"))
-    doc_freqs = count_documents(postings).where("doc_freq >= 2")
+    postings = count_terms(docs, ["doc_no", *columns], terms("text")).drop("dl")
+    doc_freqs = vocabulary(docs).where("doc_freq >= 2")
     if max_doc_freq is not None:
         doc_freqs = doc_freqs.where(F.col("doc_freq") <= max_doc_freq)
     return join_skewed(postings, materialize(doc_freqs), ["term"])

@@ -7,7 +7,7 @@ from sparkdocs.functions.options import requires_all
 from sparkdocs.functions.text import distinct_terms, terms
 from sparkdocs.operators.counts import count_hits
 from sparkdocs.operators.matching import scope
-from sparkdocs.operators.postings import EVERY_DOCUMENT, build_postings
+from sparkdocs.operators.postings import build_postings
 from sparkdocs.operators.vocabulary import similar_terms, vocabulary
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.ranking import top_rows
@@ -58,8 +58,7 @@ def correct_searches(docs: DataFrame, requests: DataFrame) -> DataFrame:
 
     Gives ``search_id``, ``corrected_q``, ``total_before`` and ``total_after`` where a word was replaced.
     """
-    analysed = build_postings(docs, scored=False)
-    known = materialize(analysed.doc_freqs.where(F.col("term") != EVERY_DOCUMENT))
+    known = materialize(vocabulary(docs))
     search = ["search_id", "require_all", "indices", "doc_types"]
     tokens = requests.select(
         "search_id",
@@ -77,7 +76,7 @@ def correct_searches(docs: DataFrame, requests: DataFrame) -> DataFrame:
     )
     both = corrected.selectExpr(*search, "posexplode(array(old, new)) AS (after, terms)")
     totals = (
-        count_hits(analysed.narrowed_to(both), both, ["search_id", "after"])
+        count_hits(build_postings(docs, both, scored=False), both, ["search_id", "after"])
         .groupBy("search_id")
         .agg(F.expr("sum((1 - after) * total) AS total_before"), F.expr("sum(after * total) AS total_after"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkdocs.functions.text import distinct_terms
 from sparkdocs.operators.postings import count_documents
-from sparkdocs.plans.balance import join_skewed, spread
+from sparkdocs.plans.balance import fits_broadcast, join_skewed, never_broadcast, spread
 from sparkdocs.plans.ranking import top_rows
 
 # Longer terms have too many deletions and are found through their pieces instead.
@@ -53,7 +53,9 @@ def _share_a_deletion(tokens: DataFrame, known: DataFrame, max_distance: int, be
     long_keys = _deletions(spread(known).where(~short), "term", max_distance)
     offered = long_keys.select("key", "term", "doc_freq").union(short_keys.select("key", "term", "doc_freq"))
     asked = _deletions(tokens.where(F.length("token") <= _LONGEST_BY_DELETION + max_distance), "token", max_distance)
-    return join_skewed(offered, asked.select("key", "token"), ["key"]).drop("key")
+    asked = asked.select("key", "token")
+    asked = F.broadcast(asked) if fits_broadcast(asked, asked.columns) else never_broadcast(asked)
+    return join_skewed(offered, asked, ["key"]).drop("key")
 
 
 def _deletions(words: DataFrame, word: str, count: int) -> DataFrame:
@@ -81,4 +83,4 @@ def _share_a_piece(tokens: DataFrame, known: DataFrame, max_distance: int) -> Da
         .withColumn("size", F.length("token") + F.col("growth"))
         .withColumn("key", F.expr(f"substr(token, piece * {width} + 1 + shift, {width})"))
     )
-    return join_skewed(offered, asked, ["size", "piece", "key"]).select("token", "term", "doc_freq")
+    return join_skewed(offered, never_broadcast(asked), ["size", "piece", "key"]).select("token", "term", "doc_freq")

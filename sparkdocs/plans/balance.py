@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkdocs.settings import SHUFFLE_PARTITIONS
+from sparkdocs.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
+
+# What a broadcast row takes in memory besides its texts, at most.
+_ROW_BYTES = 150
+
+# Bounds the copies that salting makes. Adaptive execution splits a salted part that is still large.
+_MOST_SALTS = 1_024
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -35,24 +41,29 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str =
 
 
 def join_salted(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], is_hot: Column | None, spread_by: Sequence[str]
+    rows: DataFrame, other: DataFrame, on: Sequence[str], is_hot: Column, spread_by: Sequence[str]
 ) -> DataFrame:
     """An inner equi-join that deals the hot keys of ``rows`` out to all tasks, and copies those of ``other``.
 
     This is for keys that repeat on both sides. Their output can be huge while their input is too small
-    for adaptive execution to notice. ``is_hot`` is a condition on the key, or None if no key is hot.
+    for adaptive execution to notice. ``is_hot`` is a condition on the key.
     """
-    if is_hot is None:
-        return rows.join(other, list(on))
-    salts = F.when(is_hot, SHUFFLE_PARTITIONS.of(rows.sparkSession)).otherwise(1).cast("long")
+    salts = F.when(is_hot, min(SHUFFLE_PARTITIONS.of(rows.sparkSession), _MOST_SALTS)).otherwise(1).cast("long")
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, "_salt"]).drop("_salt")
+    return dealt.join(never_broadcast(copied), [*on, "_salt"]).drop("_salt")
+
+
+def fits_broadcast(rows: DataFrame, texts: Sequence[str]) -> bool:
+    """Measure whether rows, whose only columns of any length are ``texts``, are small enough to broadcast."""
+    size = rows.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + _ROW_BYTES)).first()[0]
+    return (size or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark a join side that grows with the store.
+    """Make a join shuffle, where Spark would mistake this side for a small one.
 
-    Postings compress so well that Spark would take millions of them for a small table.
+    Spark goes by the size of files, which says little about postings, since they compress so well, or
+    about rows that are multiplied after they are read.
     """
     return rows.hint("merge")

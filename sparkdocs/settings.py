@@ -22,6 +22,9 @@ class Limit:
 # A key with more rows is hot: it is cut into blocks before it is walked in order, or salted for a join.
 MAX_GROUP_ROWS = Limit("spark.sparkdocs.maxGroupRows", 100_000)
 
+# The terms and keys of requests are broadcast if they measure at most this, and otherwise shuffled.
+BROADCAST_BYTES = Limit("spark.sparkdocs.broadcastBytes", 64 * 2**20)
+
 # A term in more documents is common: searches share one pass over its postings.
 COMMON_TERM_DOCS = Limit("spark.sparkdocs.commonTermDocs", 1_000)
 

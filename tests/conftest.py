@@ -13,6 +13,7 @@ from tests.support import Tables, configured
 # Limits so low that small tables take every path meant for huge ones, and a time zone that is not UTC.
 AS_IF_HUGE = {
     settings.MAX_GROUP_ROWS.key: 8,
+    settings.BROADCAST_BYTES.key: 0,
     settings.COMMON_TERM_DOCS.key: 25,
     settings.PRUNE_ABOVE_POSTINGS.key: 0,
     settings.SHARD_ABOVE_POSTINGS.key: 0,
