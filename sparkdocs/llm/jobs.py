@@ -1,13 +1,25 @@
 """Reports on the tables of a folder. Each is ``job(spark, input_dir)`` and has one row per document."""
 
-from pyspark.sql import DataFrame, SparkSession
+import warnings
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkdocs.llm.credentials import STRONG_KINDS, find_credentials
+from sparkdocs.llm.decontamination import find_leaks
 from sparkdocs.llm.jaccard_join import similar_groups
 from sparkdocs.llm.language_model import score_texts
+from sparkdocs.llm.mixing import Recipe, plan_mix, weights_in_turn
+from sparkdocs.llm.quality import judge_quality
 from sparkdocs.llm.repeated_bytes import remove_repeated_bytes
 from sparkdocs.llm.repeated_phrases import remove_repeated_phrases
-from sparkdocs.sources.tables import read_table
+from sparkdocs.llm.surrogates import replace_personal_data
+from sparkdocs.sources.tables import read_table, table_path
+
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.sparkdocs.llm.surrogateSecret"
+
+STANDARD_MIX = Recipe(weights_in_turn(1, 2, 3), share=1.0, max_repeats=3)
 
 
 def repeated_phrases(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -32,3 +44,62 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document with a trigram model that is learned from four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return score_texts(read_table(spark, input_dir, "documents"), held_out, order=3)
+
+
+def anonymised_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The documents, with surrogates in place of personal data."""
+    return anonymise(read_table(spark, input_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many words of each document a mix takes, in which the sources weigh 1, 2 and 3 in turn."""
+    return plan_mix(read_table(spark, input_dir, "documents"), STANDARD_MIX)
+
+
+def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, which ones, and how much of the best-matched."""
+    found = find_leaks(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
+def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where each document holds secrets and further parts of credentials, with counts of the sure kinds."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_credentials(read_table(spark, input_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in STRONG_KINDS),
+        F.sha2(listed(of_kind(*STRONG_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's counts, and whether the quality rules keep it with the cutoffs learned for its language."""
+    judged = judge_quality(read_table(spark, input_dir, "documents"), read_labels(spark, input_dir))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    rules = F.array_join("rejected_by", ",").alias("rejected_by")
+    return judged.select("doc_id", *counts, "base_failed", "kept", rules)
+
+
+def read_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(input_dir, "labels"))
+
+
+def anonymise(docs: DataFrame) -> DataFrame:
+    """Replace personal data under the session's key, and bring ``n_chars`` up to date."""
+    key = docs.sparkSession.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{SURROGATE_KEY_SETTING} is not set, so anyone can test guesses against the surrogates")
+    replaced = replace_personal_data(docs, (key or "for trials only").encode())
+    return replaced.withColumn("n_chars", F.length("text").cast("long"))
