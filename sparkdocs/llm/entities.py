@@ -136,9 +136,8 @@ def _patterned(text: str) -> Iterator[Mention]:
     for kind, pattern in _PATTERNS.items():
         for match in pattern.finditer(text):
             value = "".join(filter(str.isalnum, match[1])) if kind in _GROUPED else match[1].lower()
-            # Sixteen digits count as a card even with a wrong check digit, since a typing error hides little.
-            is_no_card = kind == "card" and len(value) != 16 and _luhn_remainder(value)
-            if not (is_no_card or kind == "iban" and _iban_remainder(value) != 1):
+            fails_check = _luhn_remainder(value) if kind == "card" else kind == "iban" and _iban_remainder(value) != 1
+            if not fails_check:
                 yield Mention(*match.span(1), kind, value)
 
 
