@@ -51,8 +51,11 @@ def as_string(value: Column) -> Column:
 
 
 def as_integer(value: Column) -> Column:
-    """A number written without fraction or exponent."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    """A number written without fraction or exponent. One beyond 64 bits, however written, gives the nearest."""
+    kind, number = F.schema_of_variant(value), value.try_cast("double")
+    is_huge = kind.rlike("^(DECIMAL|DOUBLE)") & (F.abs(number) >= 2.0**63)
+    nearest = F.when(number > 0, 2**63 - 1).otherwise(-(2**63))
+    return F.when(kind == "BIGINT", value.try_cast("long")).when(is_huge, nearest)
 
 
 def at_path(value: Column, keys: Column) -> Column:

@@ -8,6 +8,9 @@ from sparkdocs.functions.columns import ColumnOrName, as_column, holds
 ALL = "_all"
 DEFAULT_PAGE_SIZE = 10
 
+# No result has this many rows, so larger offsets and sizes mean the same. It keeps their arithmetic in range.
+_BEYOND_ALL_RANKS = 2**50
+
 
 def comma_list(text: ColumnOrName) -> Column:
     """The entries of a comma list, with the spaces around them trimmed."""
@@ -42,8 +45,9 @@ def non_negative(number: ColumnOrName, default: float | None = None) -> Column:
 
 def page_bounds(offset: ColumnOrName, size: ColumnOrName) -> list[Column]:
     """The columns ``skip`` and ``depth``: a page holds the ranks above ``skip``, up to ``depth``."""
-    skip = non_negative(offset, 0).cast("long")
-    return [skip.alias("skip"), (skip + non_negative(size, DEFAULT_PAGE_SIZE)).alias("depth")]
+    skip = F.least(non_negative(offset, 0), F.lit(_BEYOND_ALL_RANKS))
+    kept = F.least(non_negative(size, DEFAULT_PAGE_SIZE), F.lit(_BEYOND_ALL_RANKS))
+    return [skip.alias("skip"), (skip + kept).alias("depth")]
 
 
 def first_page(size: int = DEFAULT_PAGE_SIZE) -> list[Column]:

@@ -56,7 +56,8 @@ class Queries:
 
     ``routes`` has a row for each search and each of its queries, with the search's own columns and
     the key ``query``. ``probes`` has a row for each query and each of its terms: the term's
-    ``doc_freq``, its ``weight`` and whether it ``leads``, beside what defines the query.
+    ``doc_freq``, its ``weight``, whether it ``leads``, and its ``peak``, the share of the greatest
+    impact that its postings can reach, beside what defines the query.
     """
 
     routes: DataFrame
@@ -133,7 +134,7 @@ def share_queries(planned: DataFrame) -> Queries:
     )
     routes = scoped.drop("indices", "doc_types", *_PLAN)
     plans = last_per_key(scoped.select("query", *depth, *_PLAN), ["query"], "depth" if depth else "required")
-    each_term = plans.selectExpr("*", "posexplode(terms) AS (place, planned)").select("*", "planned.*")
+    each_term = plans.selectExpr("*", "1D AS peak", "posexplode(terms) AS (place, planned)").select("*", "planned.*")
     probes = lead_with(each_term, F.expr("place < leading")).drop("terms", "leading", "place", "planned")
     # Both come from the same shuffle, so one write stores them.
     both = materialize(routes.unionByName(probes, allowMissingColumns=True))
@@ -152,7 +153,7 @@ def lead_with(probes: DataFrame, leads: Column) -> DataFrame:
         {
             "visits": F.expr(f"sum(IF(leads AND term != '{EVERY_DOCUMENT}', doc_freq, 0D))").over(query),
             "trailing_count": F.expr("count_if(NOT leads)").over(query),
-            "trailing_weight": F.expr("sum(IF(leads, 0D, weight))").over(query),
+            "trailing_weight": F.expr("sum(IF(leads, 0D, weight * peak))").over(query),
         }
     )
 
@@ -180,10 +181,10 @@ def find_hits(postings: Postings, probes: DataFrame, floor: Column | None = None
 
 def choose_join(postings: DataFrame, probes: DataFrame, on: list[str], doc_key: Sequence[str]) -> ProbeJoin:
     """How to pair postings with any of these probes: by broadcast if they measure small, else with hot terms salted."""
-    if fits_broadcast(probes, on):
+    if fits_broadcast(probes, [name for name, kind in probes.dtypes if kind in ("string", "array<string>")]):
         return lambda some: postings.join(F.broadcast(some), on)
-    large = probes.where(F.col("doc_freq") > MAX_GROUP_ROWS.of(probes.sparkSession))
-    busiest = large.groupBy("term").agg(F.expr("sum(double(doc_freq)) AS pairs")).orderBy(F.desc("pairs"))
+    loads = probes.groupBy("term").agg(F.expr("sum(double(doc_freq)) AS pairs"))
+    busiest = loads.where(F.col("pairs") > MAX_GROUP_ROWS.of(probes.sparkSession)).orderBy(F.desc("pairs"))
     is_hot = F.col("term").isin([row.term for row in busiest.take(_SALTED_TERMS)])
     return lambda some: join_salted(postings, some, on, is_hot, doc_key)
 
@@ -199,7 +200,8 @@ def _find_candidates(pairs: DataFrame, kept: list[str]) -> DataFrame:
 
 def _look_up_trailing(postings: Postings, trailing: DataFrame, candidates: DataFrame) -> DataFrame:
     """Complete ``matched`` and ``score`` of the candidates, and add their ``shared_score``."""
-    held = postings.rows.select(*postings.key, "term", postings.impact.alias("impact"))
+    asked = join_skewed(postings.rows, trailing.select("term").distinct(), ["term"], "left_semi")
+    held = asked.select(*postings.key, "term", postings.impact.alias("impact"))
     return (
         join_skewed(candidates, trailing.select("query", "term", "weight"), ["query"])
         .join(never_broadcast(held), [*postings.key, "term"], "left")

@@ -107,14 +107,20 @@ def build_postings(
     columns that depend on the document, none of them null. ``analyzed`` defaults to the standard
     terms of ``text``. Documents without ``index_name`` or ``doc_type`` are found by unscoped searches.
     """
+    rows = posting_rows(docs, key, analyzed, scored)
+    return Postings.of(materialize(rows if searches is None else _wanted_by(searches, rows)), key)
+
+
+def posting_rows(
+    docs: DataFrame, key: Sequence[str] = ("doc_no",), analyzed: Column | None = None, scored: bool = True
+) -> DataFrame:
+    """All rows that :func:`build_postings` would store, for saving elsewhere."""
     docs = docs.withColumns({name: F.lit(None).cast("string") for name in _SCOPE if name not in docs.columns})
     columns = list(dict.fromkeys([*key, *_SCOPE]))
     marked = F.array_append(terms("text") if analyzed is None else analyzed, EVERY_DOCUMENT)
     if scored:
-        rows = count_terms(docs, columns, marked).withColumn("dl", F.col("dl") - 1)
-    else:
-        rows = spread(docs).select(*columns, F.explode(F.array_distinct(marked)).alias("term"))
-    return Postings.of(materialize(rows if searches is None else _wanted_by(searches, rows)), key)
+        return count_terms(docs, columns, marked).withColumn("dl", F.col("dl") - 1)
+    return spread(docs).select(*columns, F.explode(F.array_distinct(marked)).alias("term"))
 
 
 def count_documents(postings: DataFrame) -> DataFrame:

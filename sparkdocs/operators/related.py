@@ -15,6 +15,10 @@ from sparkdocs.plans.balance import join_skewed, never_broadcast
 from sparkdocs.plans.graphs import connected_components
 from sparkdocs.plans.ranking import top_rows
 from sparkdocs.plans.scratch import materialize
+from sparkdocs.settings import MAX_GROUP_ROWS
+
+# About this many holders of a term travel in one array.
+_CHUNK_HOLDERS = 1_000
 
 # The approximate search first follows the terms of at most this many documents, and widens by this factor.
 _FIRST_REACH = 64
@@ -115,14 +119,14 @@ def _heaviest_terms(postings: DataFrame, doc_count: int, term_count: int) -> Dat
     return chosen.withColumn("required", required_terms(F.count("*").over(Window.partitionBy("doc_no"))))
 
 
-def _with_holders(chosen: DataFrame, postings: DataFrame, on: Sequence[str]) -> DataFrame:
+def _with_holders(chosen: DataFrame, postings: DataFrame, on: Sequence[str], *chunk: str) -> DataFrame:
     """Each chosen term with every other document that holds it in ``postings``, partitioned by ``doc_no``.
 
-    The caller bounds the holders per term. They travel as one array and are unpacked only after the
-    shuffle, so pairs of documents are counted up where they arise.
+    Holders travel in arrays of bounded size and are unpacked only after the shuffle, so pairs of
+    documents are counted up where they arise. ``chunk`` divides the holders of a term that has many.
     """
-    holder = F.struct(F.col("doc_no").alias("related_doc_no"), *postings.drop("doc_no", *on).columns)
-    holders = postings.groupBy(*on).agg(F.collect_list(holder).alias("holders"))
+    holder = F.struct(F.col("doc_no").alias("related_doc_no"), *postings.drop("doc_no", *on, *chunk).columns)
+    holders = postings.groupBy(*on, *chunk).agg(F.collect_list(holder).alias("holders"))
     packed = join_skewed(chosen, holders, on).repartition("doc_no")
     return packed.select(*chosen.columns, F.inline("holders")).where("related_doc_no != doc_no")
 
@@ -145,11 +149,13 @@ def _search_within_reach(chosen: DataFrame, postings: DataFrame, reach: int, sam
     # A signature has one of 64 bits set for each of a document's terms out of reach: a tiny Bloom filter.
     bit = F.when(~near, F.expr("shiftleft(1L, hash(term))"))
     signatures = postings.where(~near).groupBy("doc_no").agg(F.bit_or(bit).alias("signature"))
-    followed = postings.where(followed_into("doc_no")).select("doc_no", "term").join(signatures, "doc_no", "left")
+    chunks = F.ceil(F.least("doc_freq", F.lit(reach)) / min(MAX_GROUP_ROWS.of(chosen.sparkSession), _CHUNK_HOLDERS))
+    chunk = F.pmod(F.hash("doc_no"), chunks).alias("chunk")
+    followed = postings.where(followed_into("doc_no")).select("doc_no", "term", chunk)
     own = Window.partitionBy("doc_no")
     seeds = chosen.withColumns({"far_terms": F.count(bit).over(own), "far_bits": F.bit_or(bit).over(own)})
     candidates = materialize(
-        _with_holders(seeds, followed, ["term"])
+        _with_holders(seeds, followed.join(signatures, "doc_no", "left"), ["term"], "chunk")
         .withColumn("open_bits", F.expr("coalesce(far_bits & signature, 0L)"))
         .withColumn("open_terms", F.expr("far_terms - coalesce(bit_count(far_bits & ~open_bits), 0)"))
         .groupBy("doc_no", "related_doc_no", "required", "open_bits", "open_terms")

@@ -65,13 +65,15 @@ def number_new_documents(added: DataFrame, stored: DataFrame) -> DataFrame:
     """Give new addresses a ``doc_no`` above all stored ones, if the store has such numbers.
 
     The numbers have gaps, but do not depend on partitioning, so a rerun gives the same ones.
+    Only the addresses are sorted for this.
     """
     if "doc_no" not in stored.columns:
         return added
     highest = stored.agg(F.max("doc_no")).first()[0] or 0
     series = F.pmod(F.xxhash64(*ADDRESS), _NUMBER_SERIES)
     place = F.row_number().over(Window.partitionBy(series).orderBy(*ADDRESS)).cast("long") - 1
-    return added.withColumn("doc_no", place * _NUMBER_SERIES + series + 1 + highest)
+    numbers = added.select(*ADDRESS, (place * _NUMBER_SERIES + series + 1 + highest).alias("doc_no"))
+    return added.join(numbers, list(ADDRESS))
 
 
 def sent_document() -> dict[str, Column]:

@@ -17,11 +17,11 @@ _MOST_SALTS = 1_024
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before costly per-row work, if they come from fewer files than cores.
 
-    A large table has many files and is left as it is.
+    A large table has many files and is left as it is. They are counted in the JVM, not listed here.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= min(cores, SHUFFLE_PARTITIONS.of(spark)):
+    if len(rows._jdf.inputFiles()) >= min(cores, SHUFFLE_PARTITIONS.of(spark)):
         return rows
     return rows.repartition(cores)
 

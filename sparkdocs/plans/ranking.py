@@ -30,7 +30,8 @@ def top_rows(
     the leaders of a few parts.
 
     For a small limit Spark trims each group before the shuffle. For a larger one, salted parts of
-    each group are trimmed first. Beyond that all rows are numbered by a distributed sort.
+    each group are trimmed first. Beyond that all rows are numbered by a distributed sort. Each
+    group gets the method that suits its own depth, so one deep page does not slow down the others.
     """
     ordering = [*order, *ties]
     wanted = F.col(rank) <= limit
@@ -41,11 +42,23 @@ def top_rows(
         window = Window.partitionBy(*groups).orderBy(*ordering)
         return candidates.withColumn(rank, F.row_number().over(window)).where(wanted)
 
+    def by_sorting(deep: DataFrame) -> DataFrame:
+        return number_rows(deep, keys, ordering, rank).where(wanted).withColumn(rank, F.col(rank).cast("int"))
+
+    def by_salting(deep: DataFrame) -> DataFrame:
+        salt = F.pmod(F.xxhash64(*ties), SHUFFLE_PARTITIONS.of(rows.sparkSession))
+        return leaders(leaders(deep, [*keys, salt]), keys)
+
     if limit > ONE_TASK_LIMIT:
-        return number_rows(rows, keys, ordering, rank).where(wanted).withColumn(rank, F.col(rank).cast("int"))
-    if limit > MAP_SIDE_RANK_LIMIT.of(rows.sparkSession) and not trimmed:
-        rows = leaders(rows, [*keys, F.pmod(F.xxhash64(*ties), SHUFFLE_PARTITIONS.of(rows.sparkSession))])
-    return leaders(rows, keys)
+        method, cheaper_limit = by_sorting, ONE_TASK_LIMIT
+    else:
+        method, cheaper_limit = by_salting, limit if trimmed else MAP_SIDE_RANK_LIMIT.of(rows.sparkSession)
+    if limit <= cheaper_limit:
+        return leaders(rows, keys)
+    if depth is None:
+        return method(rows)
+    shallow = top_rows(rows.where(depth <= cheaper_limit), keys, order, ties, cheaper_limit, depth, rank, trimmed)
+    return shallow.unionByName(method(rows.where(depth > cheaper_limit)))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName, *aggregates: Column) -> DataFrame:

@@ -70,5 +70,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sparkdocs-"))
+    folder = tempfile.mkdtemp(prefix="sparkdocs-")
+    system, location = files.locate(spark, folder)
+    system.deleteOnExit(location)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()

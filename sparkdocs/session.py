@@ -1,5 +1,8 @@
 """The Spark session that the command line uses. The library also runs on any other session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -27,3 +30,19 @@ RECOMMENDED_SETTINGS = {
 def build_session(name: str = "sparkdocs", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, values: dict) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -28,17 +28,11 @@ BROADCAST_BYTES = Limit("spark.sparkdocs.broadcastBytes", 64 * 2**20)
 # A term in more documents is common: searches share one pass over its postings.
 COMMON_TERM_DOCS = Limit("spark.sparkdocs.commonTermDocs", 1_000)
 
-# A ranked query that would visit more postings first works out which score its page demands.
+# If ranked queries would together visit more postings, they first work out which score their page demands.
 PRUNE_ABOVE_POSTINGS = Limit("spark.sparkdocs.pruneAbovePostings", 2_000_000)
 
-# If ranked queries would together visit more postings, the broad ones are ranked shard by shard.
-SHARD_ABOVE_POSTINGS = Limit("spark.sparkdocs.shardAbovePostings", 3_000_000)
-
-# A query is broad if it visits at least this many postings per shard.
-BROAD_QUERY_POSTINGS = Limit("spark.sparkdocs.broadQueryPostings", 300)
-
-# The number of postings in a shard, and of query terms in a batch, that one task holds in memory.
-SHARD_ROWS = Limit("spark.sparkdocs.shardRows", 1_000_000)
+# The rows in one file of a table that streams look keys up in. A batch reads only the files of its keys.
+LOOKUP_FILE_ROWS = Limit("spark.sparkdocs.lookupFileRows", 200_000)
 
 # The most saved searches that are tested as column predicates in one scan of the store.
 PREDICATES_PER_SCAN = Limit("spark.sparkdocs.predicatesPerScan", 64)

@@ -7,8 +7,9 @@ import pytest
 
 from sparkdocs import settings
 from sparkdocs.session import build_session
+from sparkdocs.session import configured
 from tests.awkward import awkward_tables
-from tests.support import Tables, configured
+from tests.support import Tables
 
 # Limits so low that small tables take every path meant for huge ones, and a time zone that is not UTC.
 AS_IF_HUGE = {
@@ -16,9 +17,7 @@ AS_IF_HUGE = {
     settings.BROADCAST_BYTES.key: 0,
     settings.COMMON_TERM_DOCS.key: 25,
     settings.PRUNE_ABOVE_POSTINGS.key: 0,
-    settings.SHARD_ABOVE_POSTINGS.key: 0,
-    settings.BROAD_QUERY_POSTINGS.key: 6,
-    settings.SHARD_ROWS.key: 200,
+    settings.LOOKUP_FILE_ROWS.key: 100,
     settings.PREDICATES_PER_SCAN.key: 16,
     "spark.sql.shuffle.partitions": 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,

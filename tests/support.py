@@ -2,7 +2,7 @@
 
 import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -74,21 +74,6 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: list[tuple]) ->
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-@contextmanager
-def configured(spark, values: dict):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _same(value, expected) -> bool:
     if isinstance(value, float) and isinstance(expected, (int, float)):
         return math.isclose(value, expected, rel_tol=1e-9, abs_tol=1e-9) or math.isnan(value) and math.isnan(expected)

@@ -79,12 +79,13 @@ def test_a_large_family_of_copies_finds_itself(spark, tmp_path):
 
 
 def test_learned_ranking_beats_the_mean_and_its_saved_model_scores_new_hits(spark, sample, tmp_path):
+    sample = Tables(sample.path.with_name("sf0.1"))
     rows = tuples(relevance.learn_ranking(spark, sample.folder, tmp_path))
     training = [label for _, _, label, held_out, _ in rows if not held_out]
     held = [(label, predicted) for search_id, _, label, _, predicted in rows if search_id % 5 == 0]
     model_error = sum((label - predicted) ** 2 for label, predicted in held) / len(held)
     mean_error = sum((label - sum(training) / len(training)) ** 2 for label, _ in held) / len(held)
-    assert model_error < 0.9 * mean_error
+    assert len(held) >= 1_000 and model_error < 0.8 * mean_error
     assert_same_rows(Tables(tmp_path).sql("FROM error"), [(len(training), len(held), model_error, mean_error)])
 
     docs, requests = (read_table(spark, sample.folder, name) for name in ("stored_docs", "search_requests"))

@@ -11,23 +11,18 @@ from sparkdocs.jobs.search import search_batch
 from sparkdocs.operators.like import more_like
 from sparkdocs.operators.postings import Postings, build_postings
 from sparkdocs.operators.search import read_searches, search, search_postings
+from sparkdocs.session import configured
 from sparkdocs.sources.tables import read_table
 from tests.brute_force import Collection, ranked
 from tests.expected import expected_rows
-from tests.support import Tables, assert_same_rows, configured, tuples
+from tests.support import Tables, assert_same_rows, tuples
 
 NEVER = 10**15
 
 
-@pytest.mark.parametrize("prune_above, shard_above", [(0, NEVER), (NEVER, 0), (0, 0)])
-def test_pruning_and_sharding_do_not_change_a_page(spark, awkward, prune_above, shard_above):
-    limits = {
-        settings.PRUNE_ABOVE_POSTINGS.key: prune_above,
-        settings.SHARD_ABOVE_POSTINGS.key: shard_above,
-        settings.BROAD_QUERY_POSTINGS.key: 0,
-        settings.SHARD_ROWS.key: 150,
-    }
-    with configured(spark, limits):
+@pytest.mark.parametrize("prune_above", [0, NEVER])
+def test_pruning_does_not_change_a_page(spark, awkward, prune_above):
+    with configured(spark, {settings.PRUNE_ABOVE_POSTINGS.key: prune_above}):
         assert_same_rows(search_batch(spark, awkward.folder), expected_rows("search_batch", awkward))
 
 

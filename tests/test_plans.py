@@ -12,9 +12,10 @@ from sparkdocs.plans import graphs, scratch
 from sparkdocs.plans.balance import join_salted, join_skewed
 from sparkdocs.plans.ordered import BLOCK, cut_into_blocks, number_rows, split_by_group_size, with_preceding
 from sparkdocs.plans.ranking import top_rows
+from sparkdocs.session import configured
 from sparkdocs.settings import MAP_SIDE_RANK_LIMIT, MAX_GROUP_ROWS
 from sparkdocs.sources import files
-from tests.support import assert_same_rows, configured, plan_of, tuples
+from tests.support import assert_same_rows, plan_of, tuples
 
 
 @pytest.fixture

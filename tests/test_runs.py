@@ -4,9 +4,10 @@ import pytest
 
 from sparkdocs.__main__ import build_parser, main
 from sparkdocs.jobs import loading, retrieval, writing
+from sparkdocs.session import configured
 from sparkdocs.sources import files
 from tests.expected import JOBS, expected_rows
-from tests.support import Tables, assert_same_rows, configured
+from tests.support import Tables, assert_same_rows
 
 
 def run_until(table: str, monkeypatch, job, *arguments) -> None:

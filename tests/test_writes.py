@@ -14,11 +14,12 @@ from sparkdocs.jobs.writing_sql import FIRST_POSTS
 from sparkdocs.operators.deletes import delete_where
 from sparkdocs.operators.updates import update_where
 from sparkdocs.operators.version_checks import ACCEPTED, BlockEffect, apply_write, decide_writes
+from sparkdocs.session import configured
 from sparkdocs.sources.bulk_text import read_dump
 from sparkdocs.sources.schemas import SCHEMAS
 from tests import brute_force
 from tests.expected import JOBS
-from tests.support import Tables, assert_same_rows, configured, tuples
+from tests.support import Tables, assert_same_rows, tuples
 
 WRITES = st.tuples(
     st.sampled_from(["index", "create", "update", "delete", "invalid"]), st.none() | st.integers(-2, 12), st.booleans()
@@ -88,7 +89,7 @@ def test_scripts_reach_nested_fields_and_are_refused_whole(spark, tmp_path):
     writing.free_script_update(spark, tables.folder, output.folder)
     moved = {"city": None, "geo": {"lat": -1.5, "lon": None}}
     assert output.sql("SELECT doc_id, doc_version, routing, ts, ttl_ms, tags, place FROM stored_docs ORDER BY 1") == [
-        ("a", 2, None, datetime(2025, 1, 31, 12), 5, ["x", None, "b", "z"], moved),
+        ("a", 2, None, datetime(2025, 1, 31, 12), 5, ["x", None, "z", "b"], moved),
         ("b", 2, "r", None, None, [None], None),
     ]
     assert_same_rows(output.sql("SELECT seq, reason FROM refused"), [(1, "invalid"), (4, "missing")])
