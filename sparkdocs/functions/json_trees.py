@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 # Sends this module's functions along with the tasks, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+TOO_DEEP = "too deep"
+
 _NODES = pa.list_(pa.struct([("path", pa.list_(pa.string())), ("kind", pa.string()), ("text", pa.string())]))
 
 
-class _Long(str):
+class _Spelled(str):
+    """A piece of JSON text."""
+
+
+class _Long(_Spelled):
     """A number without fraction or exponent, as it was spelled."""
 
 
-class _Double(str):
+class _Double(_Spelled):
     """Any other number, as it was spelled."""
 
 
@@ -35,7 +41,8 @@ def json_nodes(text: Column) -> Column:
     ``path`` is the array of keys. ``kind`` is object, array, string, boolean, long, double or null.
     ``text`` holds a string unescaped and other values as JSON; it is null for an object, whose
     members are nodes themselves. Arrays are not entered, and of repeated keys the last counts.
-    The result is null unless the text is exactly one JSON object.
+    The result is null unless the text is exactly one JSON object. A text that nests too deeply for
+    Python's decoder to tell gives one node of the kind :data:`TOO_DEEP`.
     """
     return F.arrow_udf(_flatten_batch, "array<struct<path:array<string>,kind:string,text:string>>")(text)
 
@@ -53,20 +60,25 @@ def _flatten_batch(texts: pa.Array) -> pa.Array:
 def _flatten(decoder: json.JSONDecoder, text: str | None) -> list[tuple] | None:
     try:
         root = decoder.decode(text or "null")
-        return list(_walk(root, [])) if isinstance(root, dict) else None
-    except (ValueError, RecursionError):
+    except ValueError:
         return None
+    except RecursionError:
+        return [([], TOO_DEEP, None)]
+    return list(_walk(root)) if isinstance(root, dict) else None
 
 
-def _walk(members: dict, parent: list[str]):
-    for key, value in members.items():
-        path = [*parent, _encodable(key)]
-        kind = _KINDS.get(type(value), "null")
-        if kind == "object":
-            yield path, kind, None
-            yield from _walk(value, path)
-        else:
-            yield path, kind, _encodable(value if kind == "string" else _spell(value))
+def _walk(root: dict):
+    objects = [([], root)]
+    while objects:
+        parent, members = objects.pop()
+        for key, value in members.items():
+            path = [*parent, _encodable(key)]
+            kind = _KINDS.get(type(value), "null")
+            if kind == "object":
+                objects.append((path, value))
+                yield path, kind, None
+            else:
+                yield path, kind, _encodable(value if kind == "string" else _spell(value))
 
 
 def _assemble_batch(node_lists: pa.Array) -> pa.Array:
@@ -87,14 +99,19 @@ def _assemble(nodes: list[dict]) -> str:
 
 
 def _spell(value) -> str:
-    """Like ``json.dumps``, but numbers keep their spelling."""
-    if isinstance(value, (_Long, _Double)):
-        return str(value)
-    if isinstance(value, list):
-        return "[" + ",".join(map(_spell, value)) + "]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_spell(key)}:{_spell(member)}" for key, member in value.items()) + "}"
-    return json.dumps(value, ensure_ascii=False)
+    """Like ``json.dumps``, but to any depth, and numbers keep their spelling."""
+    parts, waiting = [], [value]
+    while waiting:
+        value = waiting.pop()
+        if isinstance(value, list):
+            inner = [piece for member in value for piece in (_Spelled(","), member)]
+            waiting += reversed([_Spelled("["), *inner[1:], _Spelled("]")])
+        elif isinstance(value, dict):
+            inner = [piece for key, member in value.items() for piece in (_Spelled(","), key, _Spelled(":"), member)]
+            waiting += reversed([_Spelled("{"), *inner[1:], _Spelled("}")])
+        else:
+            parts.append(value if isinstance(value, _Spelled) else json.dumps(value, ensure_ascii=False))
+    return "".join(parts)
 
 
 def _encodable(text: str) -> str:

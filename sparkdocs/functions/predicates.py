@@ -25,9 +25,11 @@ def match(analyzed: Column, text: str, require_all: bool = False, analyzer: Call
     return holds(F.arrays_overlap(analyzed, wanted))
 
 
-def phrase(analyzed: Column, text: str) -> Column:
-    """Has the standard terms of ``text`` next to each other, in order."""
-    return match(analyzed, text) & _spaced(analyzed).contains(_spaced(terms(F.lit(text))))
+def phrase(analyzed: Column, text: str, open_ended: bool = False) -> Column:
+    """Has the standard terms of ``text`` next to each other, in order. If ``open_ended``, the last may go on."""
+    wanted = terms(F.lit(text))
+    spelled = F.rtrim(_spaced(wanted)) if open_ended else _spaced(wanted)
+    return holds((F.size(wanted) > 0) & _spaced(analyzed).contains(spelled))
 
 
 def prefix(value: Column, start: str) -> Column:

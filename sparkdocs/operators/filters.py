@@ -8,7 +8,7 @@ once, and each further batch takes another scan.
 import itertools
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from decimal import Decimal
 from functools import reduce
 from typing import NamedTuple
@@ -37,6 +37,9 @@ _CLAUSE_PARTS = ("sign", "field", "word", "star", "phrase")
 
 _LONG_RANGE = (-(2**63), 2**63 - 1)
 
+# Where the walk through a definition's clauses can end.
+_HOLDS, _FAILS = -1, -2
+
 
 class UnreadableQuery(ValueError):
     """A saved search does not follow the syntax of its kind."""
@@ -152,28 +155,53 @@ def _query_string_predicate(request: Row) -> Column:
 
 
 def _clause_predicate(clause: Row, analyzed: Column) -> Column:
-    if clause.star:
-        return predicates.any_term(analyzed, predicates.prefix, clause.word)
-    return F.array_contains(analyzed, clause.word) if clause.word else predicates.phrase(analyzed, clause.phrase)
+    # Lowercasing can turn one word into several terms, so words too are matched as phrases.
+    return predicates.phrase(analyzed, clause.word or clause.phrase, open_ended=bool(clause.star))
 
 
 def _definition_predicate(text: str | None) -> Column:
+    """A flat expression for a definition of any depth.
+
+    The clauses are listed from the outside in. Each names the clause that decides next if it holds,
+    and if it does not, so one walk along the list ends at the answer.
+    """
     try:
-        definition = json.loads(text or "", parse_float=Decimal)
+        waiting = [(json.loads(text or "", parse_float=Decimal), 0, _HOLDS, _FAILS)]
     except (ValueError, RecursionError) as error:
         raise UnreadableQuery(f"broken JSON: {error}") from error
-    return _definition_clause(definition)
-
-
-def _definition_clause(clause) -> Column:
-    kind, body = _only_member(clause)
+    numbers, steps = itertools.count(1), []
+    while waiting:
+        clause, number, if_true, if_false = waiting.pop()
+        kind, body = _only_member(clause)
+        if kind == "bool" and _has_only(body, ("must", "must_not", "should"), (list,)):
+            first, members = _chain_members(body, numbers, if_true, if_false)
+            waiting += members
+            target = F.lit(first)
+        else:
+            target = F.when(_leaf_predicate(kind, body), if_true).otherwise(if_false)
+        steps.append(F.array(F.lit(number), target))
+    end = F.aggregate(F.array(*steps), F.lit(0), lambda due, step: F.when(step[0] == due, step[1]).otherwise(due))
+    return end == _HOLDS
+
+
+def _chain_members(body: dict, numbers: Iterator[int], if_true: int, if_false: int) -> tuple[int, list[tuple]]:
+    """Number and link the members of a ``bool`` from the last to the first. Also gives where to begin."""
+    members, following = [], if_false
+    for inner, number in zip(body.get("should", []), numbers):
+        members.append((inner, number, if_true, following))
+        following = number
+    if body.get("must") or not body.get("should"):
+        following = if_true
+    for role in ("must_not", "must"):
+        for inner, number in zip(body.get(role, []), numbers):
+            members.append((inner, number, *((following, if_false) if role == "must" else (if_false, following))))
+            following = number
+    return following, members
+
+
+def _leaf_predicate(kind: str, body) -> Column:
     if kind == "match_all" and body == {}:
         return F.lit(True)
-    if kind == "bool" and _has_only(body, ("must", "must_not", "should"), (list,)):
-        must, must_not, should = (
-            [_definition_clause(inner) for inner in body.get(name, [])] for name in ("must", "must_not", "should")
-        )
-        return (any_of(should) if should and not must else all_of(must)) & ~any_of(must_not)
     if kind in ("term", "match", "range"):
         field, value = _only_member(body)
         if kind == "range" and field == "view_count" and _has_only(value, ("gt", "gte", "lt", "lte"), (int, Decimal)):

@@ -8,7 +8,7 @@ counts, unless a later value that is no object replaced one of the objects above
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkdocs.functions.json_trees import json_from_nodes, json_nodes
+from sparkdocs.functions.json_trees import TOO_DEEP, json_from_nodes, json_nodes
 from sparkdocs.operators.snapshots import Applied, refusals
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.ranking import last_per_key
@@ -19,15 +19,21 @@ from sparkdocs.sources.schemas import ADDRESS
 def merge_attrs(stored: DataFrame, changes: DataFrame) -> tuple[Applied, DataFrame]:
     """Apply the updates that set ``attrs`` to a JSON object. Also gives the nodes of every patched document.
 
-    Stored ``attrs`` that are no JSON object count as an empty one.
+    Stored ``attrs`` that are no JSON object count as an empty one. If the patch or the stored text
+    nests too deeply to be decoded, the patch is refused as ``too deep`` and the document stays.
     """
     sent = changes.where("op = 'update' AND script IS NULL AND array_contains(set_fields, 'attrs')")
     parsed = sent.select("seq", *ADDRESS, "doc.attrs").distinct().withColumn("nodes", json_nodes(F.col("attrs")))
     patches = materialize(join_skewed(parsed.drop("attrs"), stored.select("doc_no", *ADDRESS), ADDRESS, "left"))
-    reason = F.expr("CASE WHEN nodes IS NULL THEN 'invalid' WHEN doc_no IS NULL THEN 'missing' END")
+    addressed = stored.join(patches.select("doc_no").distinct(), "doc_no", "left_semi")
+    originals = materialize(addressed.select("doc_no", json_nodes(F.col("attrs")).alias("nodes")))
+    too_deep = F.array_contains("nodes.kind", TOO_DEEP)
+    patches = join_skewed(patches, originals.where(too_deep).selectExpr("doc_no", "true AS sealed"), ["doc_no"], "left")
+    reason = F.when(F.isnull("nodes"), "invalid").when(F.isnull("doc_no"), "missing")
+    reason = reason.when(too_deep | F.col("sealed"), TOO_DEEP)
     accepted = patches.where(reason.isNull())
     counts = accepted.groupBy("doc_no").agg(F.count("*").alias("updates"))
-    nodes = _surviving_nodes(stored.join(counts, "doc_no", "left_semi"), accepted)
+    nodes = _surviving_nodes(originals.join(counts, "doc_no", "left_semi"), accepted)
     # What is collected here is exactly one resulting document.
     per_document = nodes.groupBy("doc_no").agg(F.collect_list(F.struct("path", "kind", "text")).alias("nodes"))
     merged = counts.join(per_document, "doc_no", "left").withColumn("merged", json_from_nodes(F.col("nodes")))
@@ -50,7 +56,7 @@ def leaf_values(nodes: DataFrame) -> DataFrame:
 
 def _surviving_nodes(patched: DataFrame, patches: DataFrame) -> DataFrame:
     """``doc_no``, ``path``, ``kind`` and ``text`` of the merged documents."""
-    original = patched.select("doc_no", F.expr("struct(false AS patch, 0L AS seq) AS at"), json_nodes(F.col("attrs")))
+    original = patched.selectExpr("doc_no", "struct(false AS patch, 0L AS seq) AS at", "nodes")
     written = patches.selectExpr("doc_no", "struct(true AS patch, seq) AS at", "nodes").union(original)
     latest = materialize(
         last_per_key(
@@ -61,8 +67,8 @@ def _surviving_nodes(patched: DataFrame, patches: DataFrame) -> DataFrame:
         )
     )
     replaced = latest.where("replaced_at IS NOT NULL").selectExpr("doc_no", "path AS above", "replaced_at")
-    ancestors = latest.where("size(path) > 1").selectExpr(
-        "doc_no", "path", "at", "explode(transform(sequence(1, size(path) - 1), n -> slice(path, 1, n))) AS above"
-    )
+    levels = replaced.selectExpr("doc_no", "size(above) AS level").distinct()
+    below = join_skewed(latest, levels, ["doc_no"]).where("level < size(path)")
+    ancestors = below.selectExpr("doc_no", "path", "at", "slice(path, 1, level) AS above")
     lost = join_skewed(ancestors, replaced, ["doc_no", "above"]).where("at < replaced_at").select("doc_no", "path")
     return latest.join(lost, ["doc_no", "path"], "left_anti").select("doc_no", "path", "kind", "text")

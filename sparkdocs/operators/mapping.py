@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkdocs.functions.json_trees import json_nodes
+from sparkdocs.functions.json_trees import TOO_DEEP, json_nodes
 from sparkdocs.plans.balance import spread
 from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.plans.scratch import materialize
@@ -87,7 +87,7 @@ def _leaves(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where("node IS NULL OR node.kind NOT IN ('object', 'null')")
         .selectExpr(
             *columns,
-            "node IS NULL AS unreadable",
+            f"node IS NULL OR node.kind = '{TOO_DEEP}' AS unreadable",
             "array_join(node.path, '.') AS field_path",
             "node.kind AS value_kind",
         )

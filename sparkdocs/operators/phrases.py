@@ -3,20 +3,31 @@
 This is a noisy channel (Mays, Damerau and Mercer, 1991). A bigram model of the stored texts says how
 likely a rewrite is, each edit makes it less likely, and the Viterbi algorithm finds the best of all
 combinations of candidates. So context decides between similar words, and can even correct a known one.
+
+Up to a constant, a rewrite's score is the sum of what its words score ``alone``, plus a ``lift`` for
+each pair of neighbours that the store has seen. So a candidate that is in no such pair can never beat
+the one that scores best alone, and only those are left out.
 """
 
 import math
+import sys
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from sparkdocs.functions.columns import bind, content_key
+from sparkdocs.functions.columns import content_key
 from sparkdocs.functions.scoring import SCORE_DECIMALS
 from sparkdocs.functions.text import terms
-from sparkdocs.operators.suggest import rank_suggestions
+from sparkdocs.operators.vocabulary import similar_terms
 from sparkdocs.plans.balance import join_skewed, spread
 from sparkdocs.plans.scratch import materialize
 
+# Sends this module's functions along with the tasks, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The chance of one typing error, and the weight of the bigram estimate against the single word's.
 EDIT_PROBABILITY = 0.01
 BIGRAM_WEIGHT = 0.6
@@ -24,47 +35,32 @@ BIGRAM_WEIGHT = 0.6
 # The occurrences credited to a word that the store never has: few enough that two edits are likelier.
 UNKNOWN_COUNT = EDIT_PROBABILITY**3
 
-# Stands before the first word of a search.
-_START = ""
+_PATH = pa.struct({"score": pa.float64(), "text": pa.string(), "edits": pa.int32()})
 
 
-def suggest_rewrites(docs: DataFrame, requests: DataFrame, max_distance: int = 2, choices: int = 5) -> DataFrame:
+def suggest_rewrites(docs: DataFrame, requests: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each search with terms: ``original_q`` and ``suggested_q`` as terms, the ``edits`` and a log ``score``.
 
-    Each word stays or becomes one of its ``choices`` best single-word suggestions. Searches with the
-    same terms are solved once, and only the word pairs that some rewrite could contain are counted.
+    Each word stays or becomes any stored word within ``max_distance`` edits. Searches with the same
+    terms are solved once, and only the word pairs that some rewrite could contain are counted.
     """
-    texts = spread(docs)
-    unigrams = materialize(texts.select(F.explode(terms("text")).alias("term")).groupBy("term").count())
+    texts = spread(docs).select(terms("text").alias("words"))
+    unigrams = materialize(texts.select(F.explode("words").alias("term")).groupBy("term").count())
     total = unigrams.agg(F.sum("count")).first()[0] or 1
     searches = requests.select("search_id", terms("q").alias("tokens")).withColumn("phrase", content_key("tokens"))
     phrases = searches.select("phrase", "tokens").distinct()
     positions = phrases.select("phrase", F.posexplode(_with_previous("tokens")).alias("at", "pair")).selectExpr(
         "phrase", "at", "pair.previous AS previous_token", "pair.word AS token"
     )
-    steps = materialize(_steps(positions, _candidates(positions, unigrams, max_distance, choices)))
-    bigrams = (
-        join_skewed(
-            texts.select(terms("text").alias("words")).select(F.inline(_with_previous("words"))),
-            steps.where(F.col("previous") != _START).select("previous", "word").distinct(),
-            ["previous", "word"],
-            "left_semi",
-        )
-        .groupBy("previous", "word")
-        .agg(F.count("*").alias("together"))
-    )
-    alone = F.col("count") / total
-    following = BIGRAM_WEIGHT * F.coalesce("together", F.lit(0)) / F.col("previous_count") + (1 - BIGRAM_WEIGHT) * alone
-    likelihood = F.log(F.when(F.col("at") == 0, alone).otherwise(following))
-    gain = likelihood + F.col("edits") * math.log(EDIT_PROBABILITY)
-    step = F.struct("previous", "word", "edits", gain.alias("gain"))
+    candidates = _candidates(positions.select("token").distinct(), unigrams, total, max_distance)
+    pairs = positions.select("previous_token", "token").dropna().distinct()
+    links = _seen_links(pairs, candidates, _bigrams(texts, candidates), total)
+    best_alone = candidates.groupBy("token").agg(F.max("candidate").alias("best"))
+    lattice = F.sort_array(F.collect_list(F.struct("at", "best", F.coalesce("links", F.array()).alias("links"))))
     rewrites = (
-        join_skewed(steps, bigrams, ["previous", "word"], "left")
-        .groupBy("phrase", "at")
-        .agg(F.collect_list(step).alias("steps"))
+        join_skewed(join_skewed(positions, best_alone, ["token"]), links, pairs.columns, "left")
         .groupBy("phrase")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "steps")))["steps"].alias("lattice"))
-        .select("phrase", _best_path(F.col("lattice")).alias("best"))
+        .agg(F.arrow_udf(_best_paths, from_arrow_type(_PATH))(lattice).alias("best"))
     )
     return join_skewed(searches.distinct(), rewrites, ["phrase"]).select(
         "search_id",
@@ -76,56 +72,64 @@ def suggest_rewrites(docs: DataFrame, requests: DataFrame, max_distance: int = 2
 
 
 def _with_previous(words: str) -> Column:
-    return F.transform(
-        words,
-        lambda word, at: F.struct(F.nvl(F.get(words, at - 1), F.lit(_START)).alias("previous"), word.alias("word")),
-    )
+    return F.transform(words, lambda word, at: F.struct(F.get(words, at - 1).alias("previous"), word.alias("word")))
 
 
-def _candidates(positions: DataFrame, unigrams: DataFrame, max_distance: int, choices: int) -> DataFrame:
-    """For each ``token``, the ``word`` it may stand for, with that word's ``count`` and the ``edits`` to it."""
-    known = unigrams.withColumnRenamed("count", "doc_freq")
-    others = rank_suggestions(positions, known, "always", max_distance, choices)
-    tokens = positions.select(F.explode(F.array("previous_token", "token")).alias("term")).distinct()
-    itself = tokens.join(unigrams, "term", "left").select(
-        F.col("term").alias("token"),
-        F.col("term").alias("word"),
-        F.coalesce("count", F.lit(UNKNOWN_COUNT)).alias("count"),
-        F.lit(0).alias("edits"),
-    )
-    return materialize(itself.union(others.select("token", "suggestion", "doc_freq", "distance")))
+def _candidates(tokens: DataFrame, unigrams: DataFrame, total: int, max_distance: int) -> DataFrame:
+    """For each ``token``, every ``word`` it may stand for, with that word's ``count`` and as a ``candidate``."""
+    known = similar_terms(tokens, unigrams.withColumnRenamed("count", "doc_freq"), max_distance)
+    unknown = tokens.join(unigrams, F.col("token") == F.col("term"), "left_anti")
+    rows = known.selectExpr("token", "term AS word", "doc_freq AS count", "distance AS edits")
+    rows = rows.union(unknown.select("token", "token", F.lit(UNKNOWN_COUNT), F.lit(0)))
+    alone = F.log(F.col("count") / total) + F.col("edits") * math.log(EDIT_PROBABILITY)
+    candidate = F.struct(alone.alias("alone"), "word", "edits").alias("candidate")
+    return materialize(rows.select("token", "word", "count", candidate))
+
+
+def _bigrams(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    pairs, words = texts.select(F.inline(_with_previous("words"))).dropna(), candidates.select("word").distinct()
+    for side in ("previous", "word"):
+        pairs = join_skewed(pairs, words.toDF(side), [side], "left_semi")
+    return materialize(pairs.groupBy("previous", "word").agg(F.count("*").alias("together")))
+
+
+def _seen_links(pairs: DataFrame, candidates: DataFrame, bigrams: DataFrame, total: int) -> DataFrame:
+    """For each pair of tokens, the ``links``: the pairs of their candidates that the store has seen.
+
+    A first candidate is combined with its followers in the store or with the candidates for the
+    second token, whichever are fewer.
+    """
+    firsts = candidates.toDF("previous_token", "previous", "previous_count", "first")
+    firsts = join_skewed(pairs, firsts, ["previous_token"])
+    firsts = join_skewed(firsts, bigrams.groupBy("previous").agg(F.count("*").alias("followers")), ["previous"])
+    firsts = join_skewed(firsts, candidates.groupBy("token").agg(F.count("*").alias("choices")), ["token"])
+    firsts = spread(materialize(firsts))
+    by_follower = join_skewed(firsts.where("followers < choices"), bigrams, ["previous"])
+    by_choice = join_skewed(firsts.where("followers >= choices"), candidates, ["token"])
+    seen = join_skewed(by_follower, candidates, ["token", "word"])
+    seen = seen.unionByName(join_skewed(by_choice, bigrams, ["previous", "word"]))
+    odds = BIGRAM_WEIGHT / (1 - BIGRAM_WEIGHT) * F.col("together") / F.col("previous_count") * total / F.col("count")
+    link = F.struct("first", F.col("candidate").alias("second"), F.log1p(odds).alias("lift"))
+    return seen.groupBy(*pairs.columns).agg(F.collect_list(link).alias("links"))
 
 
-def _steps(positions: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every way from a candidate for the previous token to one for this token: at most (choices + 1) squared."""
-    before = candidates.selectExpr("token AS previous_token", "word AS previous", "count AS previous_count")
-    steps = join_skewed(join_skewed(positions, candidates, ["token"]), before, ["previous_token"])
-    return steps.drop("token", "previous_token")
+def _best_paths(lattices: pa.Array) -> pa.Array:
+    return pa.array([_best_path(lattice.as_py()) for lattice in lattices], _PATH)
 
 
-def _best_path(lattice: Column) -> Column:
+def _best_path(lattice: list[dict]) -> tuple[float, str, int]:
     """Viterbi over one search: after each position, keep the best path that ends in each word."""
 
-    def path(score: Column, text: Column, word: Column, edits: Column) -> Column:
-        rank = F.round(score, SCORE_DECIMALS)
-        members = {"rank": rank, "text": text, "word": word, "edits": edits, "score": score}
-        return F.struct(*[value.alias(name) for name, value in members.items()])
-
-    def advance(paths: Column, steps: Column) -> Column:
-        def extend(step: Column) -> Column:
-            return bind(
-                F.filter(paths, lambda earlier: earlier["word"] == step["previous"])[0],
-                lambda earlier: path(
-                    earlier["score"] + step["gain"],
-                    F.concat_ws(" ", earlier["text"], step["word"]),
-                    step["word"],
-                    earlier["edits"] + step["edits"],
-                ),
-            )
-
-        return F.transform(
-            F.array_distinct(steps["word"]),
-            lambda word: F.array_max(F.transform(F.filter(steps, lambda step: step["word"] == word), extend)),
-        )
-
-    return F.array_max(F.aggregate(lattice, F.array(path(F.lit(0.0), F.lit(""), F.lit(_START), F.lit(0))), advance))
+    def rank(path: tuple) -> tuple:
+        return round(path[0], SCORE_DECIMALS), path[1]
+
+    paths = {None: ((len(lattice) - 1) * math.log(1 - BIGRAM_WEIGHT), "", 0)}
+    for position, following in zip(lattice, [*lattice[1:], {"links": []}]):
+        leader = max(paths.values(), key=rank)
+        steps = [(paths[link["first"]["word"]], link["second"], link["lift"]) for link in position["links"]]
+        steps += [(leader, own, 0.0) for own in [position["best"], *(link["first"] for link in following["links"])]]
+        paths = {}
+        for (score, text, edits), own, lift in steps:
+            path = score + own["alone"] + lift, f"{text} {own['word']}", edits + own["edits"]
+            paths[own["word"]] = max(path, paths.get(own["word"], path), key=rank)
+    return max(paths.values(), key=rank)

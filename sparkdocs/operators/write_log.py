@@ -19,7 +19,14 @@ from sparkdocs.operators.snapshots import (
     sent_document,
     setting,
 )
-from sparkdocs.operators.updates import counter_edits, is_counter_script, partial_edits, renewal_edits
+from sparkdocs.operators.updates import (
+    counter_edits,
+    has_huge_counts,
+    is_counter_script,
+    overflowing,
+    partial_edits,
+    renewal_edits,
+)
 from sparkdocs.operators.version_checks import ACCEPTED, decide_writes
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.ordered import with_preceding
@@ -43,8 +50,20 @@ def read_writes(changes: DataFrame) -> DataFrame:
 
 
 def answer_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """``seq``, ``result`` and ``version_after`` for each distinct row of :func:`read_writes`."""
-    return decide_writes(stored, writes.select(*_VERSION_COLUMNS).distinct())
+    """``seq``, ``result`` and ``version_after`` for each distinct row of :func:`read_writes`.
+
+    Additions that would take a counter out of range count as invalid.
+    """
+    outcomes = _decide(stored, writes)
+    if not has_huge_counts(stored.select("view_count").union(writes.select("doc.view_count"))):
+        return outcomes
+    while True:
+        excess = overflowing(stored, _as_edits(writes).join(outcomes.where(F.col("result").isin(*ACCEPTED)), "seq"))
+        if excess.isEmpty():
+            return outcomes
+        marked = writes.join(excess.selectExpr("seq", "'invalid' AS verdict"), "seq", "left")
+        writes = marked.withColumn("op", F.coalesce("verdict", "op")).drop("verdict")
+        outcomes = _decide(stored, writes)
 
 
 def replay(stored: DataFrame, writes: DataFrame) -> Applied:
@@ -78,7 +97,7 @@ def replace_if_version_matches(stored: DataFrame, changes: DataFrame) -> tuple[A
     """
     writes = _versioned_writes(changes).where("NOT (version_type <=> 'external')")
     # Like an update, such a write needs a document to be there.
-    outcomes = answer_writes(stored, writes.withColumn("op", F.lit("update")))
+    outcomes = _decide(stored, writes.withColumn("op", F.lit("update")))
     return _replace_accepted(stored, writes, outcomes.withColumn("reason", F.nullif("result", F.lit("updated"))))
 
 
@@ -102,6 +121,10 @@ def replace_if_version_newer(stored: DataFrame, changes: DataFrame) -> tuple[App
     return _replace_accepted(stored, writes, outcomes)
 
 
+def _decide(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    return decide_writes(stored, writes.select(*_VERSION_COLUMNS).distinct())
+
+
 def _as_edits(writes: DataFrame, *kept: str) -> DataFrame:
     """What each write does to the fields if it is accepted."""
     replacement = {name: setting(F.lit(True), value) for name, value in sent_document().items()}

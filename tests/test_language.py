@@ -75,8 +75,7 @@ def test_no_rewrite_is_likelier_than_the_suggested_one(spark, awkward, as_if_hug
     pairs = Counter(pair for words in texts for pair in itertools.pairwise(words))
 
     def choices(token: str) -> list[str]:
-        near = sorted((edit_distance(token, word), -count, word) for word, count in singles.items() if word != token)
-        return [token] + [word for distance, _, word in near[:5] if distance <= 2]
+        return [token] + [word for word in singles if 0 < edit_distance(token, word) <= 2]
 
     def likelihood(tokens: list[str], words) -> float:
         counts = [singles.get(word, UNKNOWN_COUNT) for word in words]
