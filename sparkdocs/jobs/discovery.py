@@ -1,6 +1,7 @@
 """Help people find more: spelling suggestions and similar documents."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkdocs.jobs.run import Run
 from sparkdocs.operators import like, phrases, related, suggest
@@ -28,10 +29,13 @@ def did_you_mean(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return run.answer("corrections", suggest.correct_searches(run.table("stored_docs"), run.table("search_requests")))
 
 
-def suggest_phrases(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def suggest_phrases(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_distance: int = 2
+) -> DataFrame:
     """Learn word sequences from the store, and give the likeliest whole rewrite of each logged search."""
-    run = Run("suggest_phrases", spark, input_dir, output_dir)
-    return run.answer("rewrites", phrases.suggest_rewrites(run.table("stored_docs"), run.table("search_requests")))
+    run = Run("suggest_phrases", spark, input_dir, output_dir, max_distance)
+    rewrites = phrases.suggest_rewrites(run.table("stored_docs"), run.table("search_requests"), max_distance)
+    return run.answer("rewrites", rewrites)
 
 
 def more_like_this(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,6 +46,16 @@ def more_like_this(spark: SparkSession, input_dir: str, output_dir: str | None =
     return run.write("hits", hits)
 
 
+def scroll_similar_docs(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, condition: str = "view_count >= 10"
+) -> DataFrame:
+    """Export in pages every document that is like a requested example and meets a condition in Spark SQL."""
+    run = Run("scroll_similar_docs", spark, input_dir, output_dir, condition)
+    pages, missing = like.scroll_like(run.table("stored_docs"), run.table("like_requests"), F.expr(condition))
+    run.write("missing", missing)
+    return run.write("pages", pages.select("like_id", "hit_rank", "page_no", "doc_no", "score"))
+
+
 def more_like_this_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count all documents like each requested example, without ranking them."""
     run = Run("more_like_this_counts", spark, input_dir, output_dir)

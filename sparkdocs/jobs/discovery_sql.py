@@ -79,3 +79,8 @@ MORE_LIKE_THIS_COUNTS = f"""{_LIKE_HITS}
     SELECT like_id, if(count(example_no) > 0, count(doc_no), NULL) AS total
     FROM (SELECT DISTINCT like_id FROM like_requests) LEFT JOIN examples USING (like_id) LEFT JOIN hits USING (like_id)
     GROUP BY like_id"""
+
+SCROLL_SIMILAR_DOCS = f"""{_LIKE_HITS}
+    SELECT like_id, hit_rank, (hit_rank - 1) // if(search_size > 0, search_size, 10) + 1 AS page_no, doc_no, score
+    FROM (SELECT hits.*, {best_first("like_id", "doc_no")}::BIGINT AS hit_rank
+          FROM hits JOIN stored_docs USING (doc_no) WHERE view_count >= 10)"""

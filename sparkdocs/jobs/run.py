@@ -24,7 +24,7 @@ class Run:
         self.spark = spark
         self.input_dir = str(input_dir)
         self.output_dir = str(output_dir or scratch_path(spark))
-        self._durable = output_dir is not None
+        self.is_durable = output_dir is not None
         self._origin = [job, self.input_dir.rstrip("/"), *options]
 
     def table(self, name: str) -> DataFrame:
@@ -34,7 +34,7 @@ class Run:
 
     def depend_on(self, name: str) -> None:
         """Note that the results written from now on come from the present files of an input table."""
-        if self._durable:
+        if self.is_durable:
             self._origin.append(tables.file_fingerprint(self.spark, tables.table_path(self.input_dir, name)))
 
     def live_table(self, name: str) -> DataFrame:
@@ -44,6 +44,9 @@ class Run:
     def saved_searches(self, *kinds: str) -> DataFrame:
         return self.table("saved_searches").where(F.col("kind").isin(*kinds))
 
+    def query_requests(self, kind: str) -> DataFrame:
+        return self.table("query_requests").where(F.col("kind") == kind)
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         return tables.stream_table(self.spark, self.input_dir, name, files_per_batch)
 
@@ -66,11 +69,11 @@ class Run:
 
     def answer(self, name: str, rows: DataFrame) -> DataFrame:
         """The result of a read-only job: published if an output folder was given, else left lazy."""
-        return self.write(name, rows) if self._durable else rows
+        return self.write(name, rows) if self.is_durable else rows
 
     def publish(self, path: str, write: Callable[[str], None]) -> None:
         """Publish the folder that ``write`` fills, unless an earlier attempt at this run did."""
-        if not self._durable:
+        if not self.is_durable:
             write(path)
             return
         marker = "_origin-" + hashlib.sha256(repr(self._origin).encode()).hexdigest()

@@ -7,9 +7,9 @@ from sparkdocs.functions import languages
 from sparkdocs.functions.options import first_page, page_bounds
 from sparkdocs.functions.scoring import best_first
 from sparkdocs.jobs.run import Run
-from sparkdocs.operators import compound, counts, explain, paging, search, snapshots, writes
+from sparkdocs.operators import catalog, compound, counts, explain, field_search, paging, search, snapshots, writes
 from sparkdocs.operators.matching import scope, words
-from sparkdocs.operators.postings import build_postings
+from sparkdocs.operators.postings import Postings, build_postings, posting_rows
 from sparkdocs.plans.balance import spread
 from sparkdocs.plans.scratch import materialize
 from sparkdocs.sources.multi_search_text import parse_multi_search
@@ -18,15 +18,47 @@ from sparkdocs.sources.schemas import ADDRESS
 _ITEM = ("request_id", "item_no")
 
 
-def search_batch(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run every logged search on the store and write each one's page of hits, best first."""
+def search_batch(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, postings_dir: str = ""
+) -> DataFrame:
+    """Run every logged search on the store and write each one's page of hits, best first.
+
+    Given a postings folder, the first run on a snapshot saves its postings there, and later runs reuse them.
+    """
     run = Run("search_batch", spark, input_dir, output_dir)
-    docs = run.table("stored_docs")
-    pages = search.search_many(docs, search.read_searches(run.table("search_requests")), ["search_id"])
+    docs, searches = run.table("stored_docs"), search.read_searches(run.table("search_requests"))
+    pages = search.search_postings(_postings(run, docs, searches, postings_dir), searches, ["search_id"])
     hits = pages.select("search_id", "hit_rank", "score", "doc_no")
     return run.write("hits", search.fetch(hits, docs, [*ADDRESS, "doc_version", "title"]))
 
 
+def sorted_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run text searches whose hits are ordered by fields instead of by score, and write each one's page."""
+    run = Run("sorted_search", spark, input_dir, output_dir)
+    docs = run.table("stored_docs")
+    pages = paging.sorted_hits(docs, run.query_requests("sorted"))
+    return run.write("hits", search.fetch(pages, docs, [*ADDRESS, *paging.SORT_FIELDS]))
+
+
+def multi_field_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank documents over the fields that each search chooses, and write the hits with the fields it asks for."""
+    run = Run("multi_field_search", spark, input_dir, output_dir)
+    return run.write("hits", field_search.search_fields(run.table("stored_docs"), run.query_requests("fields")))
+
+
+def alias_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Search and count through aliases and index patterns, and report requests for closed or missing indices."""
+    run = Run("alias_search", spark, input_dir, output_dir)
+    docs = run.table("stored_docs")
+    searches, failed = catalog.resolve_searches(run.table("index_catalog"), run.query_requests("alias"))
+    run.write("failed", failed)
+    postings = build_postings(docs, searches)
+    totals = run.write("totals", counts.count_hits(postings, searches, ["request_id"]).drop("total_kept"))
+    pages = search.search_postings(postings, searches.select("*", *first_page()), ["request_id"])
+    hits = search.fetch(pages, docs, ADDRESS).join(totals, "request_id")
+    return run.write("hits", hits.select("request_id", "hit_rank", "doc_no", *ADDRESS, "score", "total"))
+
+
 def search_ranked(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, text: str = "License with REST, avec license"
 ) -> DataFrame:
@@ -95,6 +127,12 @@ def explain_scores(spark: SparkSession, input_dir: str, output_dir: str | None =
     return run.answer("explanations", explained)
 
 
+def explain_hits(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each logged search's page of hits, with the computation of every score term by term."""
+    run = Run("explain_hits", spark, input_dir, output_dir)
+    return run.write("hits", explain.explain_pages(run.table("stored_docs"), run.table("search_requests")))
+
+
 def multi_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse raw multi-search calls, quarantine the invalid searches, and write the hits of the others."""
     run = Run("multi_search", spark, input_dir, output_dir)
@@ -129,11 +167,16 @@ def full_query_language_search(spark: SparkSession, input_dir: str, output_dir:
     return run.answer("hits", hits)
 
 
-def count_matches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write how many documents each logged search matches, with and without its minimum score."""
+def count_matches(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, postings_dir: str = ""
+) -> DataFrame:
+    """Write how many documents each logged search matches, with and without its minimum score.
+
+    A postings folder is used as by search_batch, and can be shared with it.
+    """
     run = Run("count_matches", spark, input_dir, output_dir)
     searches = search.read_searches(run.table("search_requests")).drop("skip", "depth")
-    postings = build_postings(run.table("stored_docs"), searches)
+    postings = _postings(run, run.table("stored_docs"), searches, postings_dir)
     return run.write("counts", counts.count_hits(postings, searches, ["search_id"]))
 
 
@@ -159,5 +202,12 @@ def count_as_of_request(spark: SparkSession, input_dir: str, output_dir: str | N
     return run.answer("counts", counts.count_as_of(run.table("stored_docs"), logged, run.table("search_requests")))
 
 
+def _postings(run: Run, docs: DataFrame, searches: DataFrame, postings_dir: str) -> Postings:
+    if not postings_dir:
+        return build_postings(docs, searches)
+    saving = Run("postings", run.spark, run.input_dir, postings_dir)
+    return Postings.of(saving.write("postings", posting_rows(saving.table("stored_docs")))).narrowed_to(searches)
+
+
 def _multi_search_items(run: Run) -> DataFrame:
     return materialize(parse_multi_search(spread(run.table("multi_search_requests").distinct())))

@@ -8,10 +8,14 @@ from sparkdocs.jobs.shared_sql import (
     STORE_AFTER_WRITES,
     analysed,
     best_first,
+    entries,
     has_words,
     in_scope,
+    listed,
     or_default,
+    requests,
     saved,
+    selected_indices,
     terms,
     text_hits,
     weights,
@@ -111,3 +115,55 @@ DOCUMENTS_WITH_ANY_TERM = f"""
            (SELECT count(*) FROM {analysed("stored_docs")} d
             WHERE list_has_any(d.words, s.words) AND {in_scope()}) AS total
     FROM {analysed("search_requests", "q")} s"""
+
+EXPLAIN_HITS = f"""
+    WITH {weights()}
+    SELECT search_id, hit_rank, term, doc_no, score, tf, df, dl, idf, weight
+    FROM ({SEARCH_BATCH}) JOIN {analysed("search_requests", "q")} USING (search_id) JOIN weights USING (doc_no)
+    WHERE list_contains(words, term)"""
+
+ALIAS_SEARCH = f"""
+    WITH {weights()}
+    SELECT request_id, {best_first("request_id", "doc_no")} AS hit_rank, doc_no, {ADDRESS}, score,
+           count(*) OVER (PARTITION BY request_id) AS total
+    FROM {text_hits(requests("alias"), "request_id")} JOIN stored_docs USING (doc_no)
+    JOIN {selected_indices("alias")} USING (request_id, index_name) QUALIFY hit_rank <= 10"""
+
+_FIELD_WEIGHTS = " UNION ALL ".join(
+    f"(WITH {weights(f'(SELECT doc_no, {name} AS text FROM stored_docs)')} SELECT '{name}' AS field, * FROM weights)"
+    for name in ("author", "title", "text")
+)
+_HIT_FIELDS = ", ".join(
+    f"if({listed(repr(name), 'hit_fields')}, {name}, NULL) AS {name}"
+    for name in ("author", "title", "text", "view_count", "attrs")
+)
+
+MULTI_FIELD_SEARCH = f"""
+    WITH searches AS {analysed(requests("fields"), "q")},
+    hits AS (
+        SELECT request_id, doc_no, sum(weight) AS score
+        FROM (SELECT *, unnest(list_distinct(words)) AS term FROM searches) JOIN ({_FIELD_WEIGHTS}) USING (term)
+        WHERE {listed("field", "search_fields")} GROUP BY request_id, doc_no, default_op, words
+        HAVING upper(default_op) IS DISTINCT FROM 'AND' OR count(DISTINCT term) = len(list_distinct(words)))
+    SELECT request_id, {best_first("request_id", "doc_no")} AS hit_rank, doc_no, score, {_HIT_FIELDS}
+    FROM hits JOIN searches s USING (request_id) JOIN stored_docs d USING (doc_no)
+    WHERE {in_scope()} QUALIFY hit_rank <= {or_default("page_size", "10")}"""
+
+# Each value stands for its place among all values of its field, so that one list of numbers orders a hit.
+_PLACES = ", ".join(
+    f"'{name}': if({name} IS NULL, NULL, dense_rank() OVER (ORDER BY {name}))"
+    for name in ("ts", "view_count", "author", "title")
+)
+
+SORTED_SEARCH = f"""
+    WITH hits AS (
+        SELECT request_id, from_hit, page_size, d.*,
+               list_transform({entries("sort_spec")}, lambda pair: coalesce(
+                   places[split_part(pair, ':', 1)] * if(pair = split_part(pair, ':', 1) || ':desc', -1, 1),
+                   1 << 30)) AS sort_key
+        FROM {analysed(requests("sorted"), "q")} s,
+             (SELECT *, MAP {{{_PLACES}}} AS places FROM {analysed("stored_docs")}) d
+        WHERE (s.q IS NULL OR {has_words()}) AND {in_scope()})
+    SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY sort_key, doc_no) AS INT) AS hit_rank,
+           doc_no, {ADDRESS}, ts, view_count, author, title
+    FROM hits QUALIFY hit_rank - {or_default("from_hit", "0")} BETWEEN 1 AND {or_default("page_size", "10")}"""

@@ -35,6 +35,24 @@ def saved(kind: str) -> str:
     return f"(SELECT * FROM saved_searches WHERE kind = '{kind}')"
 
 
+def requests(kind: str) -> str:
+    return f"(SELECT DISTINCT * FROM query_requests WHERE kind = '{kind}')"
+
+
+def selected_indices(kind: str) -> str:
+    """The ``request_id`` and ``index_name`` that the requests of a kind select, unless they fail."""
+    return rf"""(
+        WITH named AS (
+            SELECT request_id, index_name, contains(entry, '*') AS is_pattern, index_state = 'closed' AS closed,
+                   ignore_indices IS NOT DISTINCT FROM 'missing' AS lenient
+            FROM (SELECT *, unnest(if(coalesce(trim(indices, ' '), '') IN ('', '_all'), ['*'], {entries("indices")}))
+                            AS entry FROM {requests(kind)})
+            LEFT JOIN (SELECT *, unnest(list_append(aliases, index_name)) AS name FROM index_catalog)
+                ON regexp_full_match(name, '(?s)' || replace(regexp_escape(entry), '\*', '.*')))
+        SELECT DISTINCT request_id, index_name FROM named WHERE NOT closed AND request_id NOT IN (
+            SELECT request_id FROM named WHERE NOT is_pattern AND coalesce(closed, NOT lenient)))"""
+
+
 def has_words(search: str = "s", doc: str = "d") -> str:
     """Whether an analysed document matches an analysed search."""
     return f"""(list_has_any({doc}.words, {search}.words) AND

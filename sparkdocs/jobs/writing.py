@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkdocs.functions.times import expiry_time
 from sparkdocs.jobs.run import Run
-from sparkdocs.operators import deletes, hierarchy, json_merge, scripts, updates, write_log, writes
+from sparkdocs.operators import catalog, deletes, hierarchy, json_merge, purges, scripts, updates, write_log, writes
 from sparkdocs.operators.snapshots import Applied
 from sparkdocs.sources.schemas import ADDRESS
 
@@ -98,10 +98,19 @@ def delete_by_id(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def delete_by_query(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove the documents that any saved purge query matches, and report how many per index."""
     run = Run("delete_by_query", spark, input_dir, output_dir)
-    stored = run.table("stored_docs")
-    purged = deletes.find_purged(stored, run.saved_searches("purge"))
+    remaining, purged = deletes.purge(run.table("stored_docs"), run.saved_searches("purge"))
     run.write("deleted_counts", purged.groupBy("index_name").agg(F.count("*").alias("deleted_count")))
-    return run.write("stored_docs", deletes.delete_numbers(stored, purged)).select("doc_no", *ADDRESS, "doc_version")
+    return run.write("stored_docs", remaining).select("doc_no", *ADDRESS, "doc_version")
+
+
+def purge_log_replay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay writes and deletes by query in time order, report void purges, and tell each address's fate."""
+    run = Run("purge_log_replay", spark, input_dir, output_dir)
+    searches, void = catalog.resolve_searches(run.table("index_catalog"), run.query_requests("purge"))
+    run.write("void", void)
+    snapshot, fates = purges.replay_with_purges(*_store_and_log(run), searches)
+    final = fates.join(run.write("stored_docs", snapshot), list(ADDRESS), "left")
+    return run.answer("fates", final.selectExpr(*ADDRESS, "doc_no IS NOT NULL AS present", "text", "purged_by"))
 
 
 def cascade_delete(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,16 @@
 """The results of the jobs that apply logged writes, in DuckDB SQL."""
 
 from sparkdocs.jobs.matching_sql import percolated
-from sparkdocs.jobs.shared_sql import ADDRESS, CHANGES, analysed, has_words, in_scope, saved
+from sparkdocs.jobs.shared_sql import (
+    ADDRESS,
+    CHANGES,
+    analysed,
+    has_words,
+    in_scope,
+    requests,
+    saved,
+    selected_indices,
+)
 
 
 def expiry(start: str) -> str:
@@ -92,3 +101,20 @@ FIRST_POSTS = f"""
     SELECT seq, min(seq) OVER (PARTITION BY index_name, doc_type, parent_id, doc.author, doc.title, doc.text,
                                             doc.tags, doc.view_count, doc.attrs) AS first_seq
     FROM {CHANGES} WHERE op IN ('index', 'create') AND coalesce(doc_id, '') = ''"""
+
+PURGE_LOG_REPLAY = f"""
+    WITH events AS (
+        SELECT {ADDRESS}, 'index' AS op, '-infinity'::TIMESTAMP AS sent_at, 0 AS seq, text FROM stored_docs
+        UNION ALL SELECT {ADDRESS}, op, sent_at, seq, doc.text FROM {CHANGES} WHERE doc_id <> ''),
+    latest AS (
+        SELECT *, (SELECT min(e.sent_at) FROM events e
+                   WHERE e.op = 'delete' AND (e.sent_at, e.seq) > (d.sent_at, d.seq)
+                     AND (e.index_name, e.doc_type, e.doc_id) = (d.index_name, d.doc_type, d.doc_id)) AS deleted_at
+        FROM (FROM {analysed("events")} WHERE op = 'index'
+              QUALIFY row_number() OVER (PARTITION BY {ADDRESS} ORDER BY sent_at DESC, seq DESC) = 1) d),
+    purges AS (FROM {analysed(requests("purge"), "q")} JOIN {selected_indices("purge")} USING (request_id))
+    SELECT d.index_name, doc_type, doc_id, deleted_at IS NULL AND request_id IS NULL AS present,
+           if(present, text, NULL) AS text, request_id AS purged_by
+    FROM latest d LEFT JOIN purges s ON s.index_name = d.index_name AND {has_words()}
+        AND s.sent_at >= d.sent_at AND s.sent_at < coalesce(deleted_at, 'infinity')
+    QUALIFY row_number() OVER (PARTITION BY d.index_name, doc_type, doc_id ORDER BY s.sent_at, request_id) = 1"""

@@ -5,14 +5,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkdocs.functions.columns import content_key
 from sparkdocs.functions.options import name_list
 from sparkdocs.functions.predicates import fits_star_pattern
+from sparkdocs.operators.matching import words
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.scratch import materialize
 
 
 class Resolved(NamedTuple):
-    """``selected`` has ``saved_id`` and ``index_name``; ``failed`` has ``saved_id``, ``entry`` and ``reason``."""
+    """Beside the request's key, ``selected`` has ``index_name``, and ``failed`` has ``entry`` and ``reason``."""
 
     selected: DataFrame
     failed: DataFrame
@@ -25,32 +27,30 @@ def resolve_indices(catalog: DataFrame, saved: DataFrame) -> Resolved:
     ``expand_wildcards`` names, and fails if it finds nothing and ``allow_no_indices`` is false. A plain
     entry fails on a missing or closed index, unless ``ignore_unavailable`` is true.
     """
-    entries = saved.select(
-        "saved_id",
-        "expand_wildcards",
-        "ignore_unavailable",
-        "allow_no_indices",
-        F.explode(F.coalesce(name_list("indices"), F.lit(["*"]))).alias("entry"),
-    ).withColumn("is_pattern", F.col("entry").contains("*"))
-    usable = F.expr(
-        """index_name IS NOT NULL AND CASE IF(is_pattern, expand_wildcards, 'open')
-           WHEN 'all' THEN true WHEN 'none' THEN false WHEN 'closed' THEN closed ELSE NOT closed END"""
-    )
-    found = materialize(_with_named_indices(entries, catalog).withColumn("usable", usable))
-    reason = F.expr(
-        """CASE WHEN is_pattern THEN IF(NOT any(usable) AND NOT allow_no_indices, 'pattern selects no index', NULL)
-                WHEN ignore_unavailable THEN NULL
-                WHEN count(index_name) = 0 THEN 'index is missing'
-                WHEN any(closed) THEN 'index is closed' END"""
-    )
-    failed = (
-        found.groupBy("saved_id", "entry", "is_pattern", "ignore_unavailable", "allow_no_indices")
-        .agg(reason.alias("reason"))
-        .where("reason IS NOT NULL")
-        .select("saved_id", "entry", "reason")
-    )
-    selected = found.where("usable").join(failed, "saved_id", "left_anti").select("saved_id", "index_name").distinct()
-    return Resolved(selected, failed)
+    ignored = dict.fromkeys(["ignore_missing", "ignore_closed"], F.col("ignore_unavailable"))
+    return _resolve(catalog, saved.withColumns(ignored), "saved_id")
+
+
+def resolve_searches(catalog: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``query_requests`` as searches of the indices that they select, and the failed entries.
+
+    Patterns skip closed indices. A plain entry fails its request on a closed index, and on a missing
+    one unless ``ignore_indices`` is ``missing``.
+    """
+    options = {
+        "expand_wildcards": F.lit("open"),
+        "allow_no_indices": F.lit(True),
+        "ignore_missing": F.col("ignore_indices") == "missing",
+        "ignore_closed": F.lit(False),
+    }
+    keyed = requests.withColumn("selection", content_key("indices", "ignore_indices"))
+    distinct = keyed.select("selection", "indices", "ignore_indices").distinct()
+    selected, failed = _resolve(catalog, distinct.withColumns(options), "selection")
+    scopes = selected.groupBy("selection").agg(F.sort_array(F.collect_list("index_name")).alias("names"))
+    sound = join_skewed(join_skewed(keyed, failed, ["selection"], "left_anti"), scopes, ["selection"], "left")
+    searches = sound.select("request_id", "sent_at", *words(), F.coalesce("names", F.array()).alias("indices"))
+    failures = join_skewed(keyed, failed, ["selection"]).select("request_id", "entry", "reason")
+    return materialize(searches.distinct()), failures.distinct()
 
 
 def scan_selected(docs: DataFrame, saved: DataFrame, selected: DataFrame) -> DataFrame:
@@ -90,6 +90,30 @@ def describe_aliases(catalog: DataFrame, docs: DataFrame) -> DataFrame:
     return listed.join(counts, "alias", "left").fillna(0, ["doc_count", "clash_count"])
 
 
+def _resolve(catalog: DataFrame, requests: DataFrame, key: str) -> Resolved:
+    options = ["expand_wildcards", "allow_no_indices", "ignore_missing", "ignore_closed"]
+    entry = F.explode(F.coalesce(name_list("indices"), F.lit(["*"]))).alias("entry")
+    entries = requests.select(key, *options, entry).withColumn("is_pattern", F.col("entry").contains("*"))
+    usable = F.expr(
+        """index_name IS NOT NULL AND CASE IF(is_pattern, expand_wildcards, 'open')
+           WHEN 'all' THEN true WHEN 'none' THEN false WHEN 'closed' THEN closed ELSE NOT closed END"""
+    )
+    found = materialize(_with_named_indices(entries, catalog).withColumn("usable", usable))
+    reason = F.expr(
+        """CASE WHEN is_pattern THEN IF(NOT any(usable) AND NOT allow_no_indices, 'pattern selects no index', NULL)
+                WHEN count(index_name) = 0 THEN IF(ignore_missing, NULL, 'index is missing')
+                WHEN any(closed) THEN IF(ignore_closed, NULL, 'index is closed') END"""
+    )
+    failed = (
+        found.groupBy(key, "entry", "is_pattern", *options)
+        .agg(reason.alias("reason"))
+        .where("reason IS NOT NULL")
+        .select(key, "entry", "reason")
+    )
+    selected = found.where("usable").join(failed, key, "left_anti").select(key, "index_name").distinct()
+    return Resolved(selected, failed)
+
+
 def _with_named_indices(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each ``entry`` with the ``index_name`` and ``closed`` of every index that it names, or once with nulls.
 

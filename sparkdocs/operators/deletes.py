@@ -1,15 +1,19 @@
 """Remove documents by condition, query, id or age."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from sparkdocs.functions.columns import holds
+from sparkdocs.functions.columns import bind, holds
+from sparkdocs.functions.options import requires_all
+from sparkdocs.functions.predicates import all_of, any_of, match
+from sparkdocs.functions.text import terms
 from sparkdocs.functions.times import expiry_time, timestamp
 from sparkdocs.operators.matching import find_hits, plan_searches, scope, words
 from sparkdocs.operators.postings import build_postings
 from sparkdocs.operators.snapshots import Applied, refusals
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.scratch import materialize
+from sparkdocs.settings import PREDICATES_PER_SCAN
 from sparkdocs.sources.schemas import ADDRESS
 
 
@@ -28,12 +32,22 @@ def expire(stored: DataFrame, now: str) -> DataFrame:
     return delete_where(stored, expiry_time(F.col("ts"), F.col("ttl_ms")) <= timestamp(now))
 
 
-def find_purged(stored: DataFrame, purges: DataFrame) -> DataFrame:
-    """``doc_no`` and ``index_name`` of each document that at least one of the searches matches."""
+def purge(stored: DataFrame, purges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The store without the documents that any of the searches matches, and their ``doc_no`` and ``index_name``.
+
+    A few searches make one filter, which shuffles nothing and analyses only the texts in their
+    scopes. More than one scan should test are joined with the postings instead.
+    """
+    searches = purges.select("q", requires_all("default_op").alias("require_all"), *scope()).distinct()
+    most = PREDICATES_PER_SCAN.of(stored.sparkSession)
+    if len(few := searches.take(most + 1)) <= most:
+        matches = _matches_any(few)
+        return delete_where(stored, matches), stored.where(matches).select("doc_no", "index_name")
     searches = purges.select("saved_id", *words(), *scope())
     postings = build_postings(stored, searches, key=("doc_no", "index_name"), scored=False)
     hits = find_hits(postings, plan_searches(postings, searches, share_common=True).probes)
-    return materialize(hits.select("doc_no", "index_name").distinct())
+    purged = materialize(hits.select("doc_no", "index_name").distinct())
+    return delete_numbers(stored, purged), purged
 
 
 def delete_addresses(stored: DataFrame, changes: DataFrame) -> Applied:
@@ -51,3 +65,14 @@ def delete_addresses(stored: DataFrame, changes: DataFrame) -> Applied:
         delete_numbers(stored, decided.where("reason IS NULL")),
         refusals(decided.where("reason IS NOT NULL"), F.col("reason")),
     )
+
+
+def _matches_any(searches: list[Row]) -> Column:
+    def in_scope(search: Row) -> Column:
+        names = {"index_name": search.indices, "doc_type": search.doc_types}
+        return all_of([F.col(column).isin(listed) for column, listed in names.items() if listed])
+
+    def has_words(analyzed: Column) -> Column:
+        return any_of([in_scope(search) & match(analyzed, search.q, search.require_all) for search in searches])
+
+    return F.when(any_of(list(map(in_scope, searches))), bind(terms("text"), has_words))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sparkdocs.functions import scoring
 from sparkdocs.operators.matching import words
 from sparkdocs.operators.postings import Corpus, build_postings
+from sparkdocs.operators.search import read_searches, search_postings
 from sparkdocs.plans.balance import join_skewed, never_broadcast
 
 
@@ -42,3 +43,19 @@ def explain(docs: DataFrame, requests: DataFrame, pairs: DataFrame) -> DataFrame
     matched = F.when(F.col("require_all"), F.min("tf").over(pair)).otherwise(F.max("tf").over(pair)) > 0
     explained = rows.where("term IS NOT NULL").withColumns({"weight": term_score(corpus), "matched": matched})
     return explained.select("search_id", "doc_no", "term", "tf", "df", "dl", "idf", "weight", "matched")
+
+
+def explain_pages(docs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each search's page of hits, with a row for every query term that a hit has: its statistics and ``weight``."""
+    searches = read_searches(requests.where("q IS NOT NULL"))
+    postings = build_postings(docs, searches)
+    each_term = searches.select("search_id", F.explode("terms").alias("term")).distinct()
+    asked = join_skewed(each_term, postings.doc_freqs.withColumnRenamed("doc_freq", "df"), ["term"])
+    return (
+        join_skewed(search_postings(postings, searches, ["search_id"]), asked, ["search_id"])
+        .join(never_broadcast(postings.rows), ["doc_no", "term"])
+        .withColumns({name: F.col(name).cast("long") for name in ("tf", "dl")})
+        .withColumn("idf", scoring.idf(F.col("df"), postings.corpus.doc_count))
+        .withColumn("weight", term_score(postings.corpus))
+        .select("search_id", "hit_rank", "term", "doc_no", "score", "tf", "df", "dl", "idf", "weight")
+    )

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkdocs.functions.columns import bind, content_key, holds
-from sparkdocs.functions.options import name_list, non_negative, page_bounds
-from sparkdocs.functions.scoring import SCORE_DECIMALS, tf_idf
+from sparkdocs.functions.options import DEFAULT_PAGE_SIZE, name_list, non_negative, page_bounds
+from sparkdocs.functions.scoring import SCORE_DECIMALS, best_first, tf_idf
 from sparkdocs.functions.text import distinct_terms, labelled, term_counts, terms
 from sparkdocs.operators.lookup import find_documents
 from sparkdocs.operators.matching import Queries, find_hits, plan_term, share_queries
-from sparkdocs.operators.postings import Postings, build_postings
+from sparkdocs.operators.paging import paginate
+from sparkdocs.operators.postings import Postings, build_postings, count_documents
 from sparkdocs.operators.top_hits import merge_pages, query_leaders
 from sparkdocs.plans.balance import join_skewed, spread
 from sparkdocs.plans.scratch import materialize
@@ -35,8 +36,18 @@ def more_like(docs: DataFrame, requests: DataFrame, among: Column | None = None)
     # The example is usually a hit of its own query, so one more hit is asked for than the page holds.
     leaders, limit = query_leaders(*_plan(docs, examples.withColumn("depth", F.col("depth") + 1), among))
     others = leaders.where("doc_no != example_no").withColumn("depth", F.col("depth") - 1)
-    missing = examples.where("example_no IS NULL").select("request", *ADDRESS)
-    return _per_asker(askers, merge_pages(others, ["request"], ["doc_no"], limit)), _per_asker(askers, missing)
+    return _per_asker(askers, merge_pages(others, ["request"], ["doc_no"], limit)), _missing(askers, examples)
+
+
+def scroll_like(docs: DataFrame, requests: DataFrame, among: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`more_like` with every hit, and its ``page_no`` in pages of ``search_size`` from one view."""
+    askers, examples = _read_examples(docs, requests)
+    postings, queries = _plan(docs, examples, among)
+    hits = queries.per_search(find_hits(postings, queries.probes).select("query", "doc_no", "score"))
+    size = F.coalesce(F.nullifzero(F.col("depth") - F.col("skip")), F.lit(DEFAULT_PAGE_SIZE)).alias("size")
+    others = materialize(hits.where("doc_no != example_no").select("request", size, "doc_no", "score"))
+    pages = paginate(others, [best_first(), "doc_no"], F.col("size"), ["request"]).drop("size", "page_pos")
+    return _per_asker(askers, pages), _missing(askers, examples)
 
 
 def count_like(docs: DataFrame, requests: DataFrame) -> DataFrame:
@@ -55,14 +66,18 @@ def _per_asker(askers: DataFrame, per_request: DataFrame) -> DataFrame:
     return join_skewed(askers, per_request, ["request"]).drop("request")
 
 
+def _missing(askers: DataFrame, examples: DataFrame) -> DataFrame:
+    return _per_asker(askers, examples.where("example_no IS NULL").select("request", *ADDRESS))
+
+
 def _plan(docs: DataFrame, examples: DataFrame, among: Column | None) -> tuple[Postings, Queries]:
     """The examples' queries, and the postings of the terms that they chose."""
-    wanted = examples.select(F.col("counts.term").alias("terms"))
-    postings = build_postings(docs, wanted, analyzed=_terms_of_all_views(), scored=False)
-    queries = share_queries(_choose_terms(examples, postings, docs.count()))
-    if among is not None:
-        postings = Postings.of(postings.rows.join(docs.where(among), "doc_no", "left_semi"))
-    return postings.narrowed_to(queries.probes.selectExpr("array(term) AS terms")), queries
+    held = spread(docs).select(F.explode(F.array_distinct(_terms_of_all_views())).alias("term"))
+    wanted = examples.select(F.explode("counts.term").alias("term")).distinct()
+    doc_freqs = count_documents(join_skewed(held, wanted, ["term"], "left_semi"))
+    queries = share_queries(_choose_terms(examples, doc_freqs, docs.count()))
+    chosen, eligible = queries.probes.selectExpr("array(term) AS terms"), docs if among is None else docs.where(among)
+    return build_postings(eligible, chosen, analyzed=_terms_of_all_views(), scored=False), queries
 
 
 def _terms_of_all_views() -> Column:
@@ -116,13 +131,13 @@ def _read_examples(docs: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
     return keyed.select("like_id", "request").distinct(), materialize(examples)
 
 
-def _choose_terms(examples: DataFrame, postings: Postings, doc_count: int) -> DataFrame:
+def _choose_terms(examples: DataFrame, doc_freqs: DataFrame, doc_count: int) -> DataFrame:
     """The search that each example stands for."""
     each_term = examples.select("request", "min_doc_freq", "max_doc_freq", "boost", F.inline("counts"))
     weight = tf_idf(F.col("tf"), F.col("doc_freq"), doc_count)
     ranked = F.struct(-F.rint(weight * 10**SCORE_DECIMALS), "term", plan_term(weight * F.col("boost")).alias("planned"))
     heaviest_first = (
-        join_skewed(each_term, postings.doc_freqs, ["term"])
+        join_skewed(each_term, doc_freqs, ["term"])
         .where(_within(F.col("doc_freq"), "min_doc_freq", "max_doc_freq"))
         .groupBy("request")
         .agg(F.sort_array(F.collect_list(ranked))["planned"].alias("terms"))

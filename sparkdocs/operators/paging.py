@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sparkdocs.functions.columns import ColumnOrName, content_key
 from sparkdocs.functions.options import asked_scopes, comma_list, name_list, offered_scopes, page_bounds
+from sparkdocs.operators.matching import find_hits, plan_searches, scope, words
+from sparkdocs.operators.postings import build_postings
 from sparkdocs.plans.balance import join_skewed, spread
 from sparkdocs.plans.ordered import number_rows
 from sparkdocs.plans.ranking import top_rows
@@ -18,7 +20,7 @@ SORT_FIELDS = ("ts", "view_count", "author", "title")
 def paginate(
     rows: DataFrame,
     order: Sequence[ColumnOrName],
-    page_size: int,
+    page_size: int | Column,
     keys: Sequence[str] = (),
     keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
@@ -26,12 +28,9 @@ def paginate(
 
     The rows are sorted once and stored by ``keep``, so all pages come from one consistent view.
     """
-    return number_rows(rows, keys, order, "hit_rank", keep).withColumns(
-        {
-            "page_no": F.expr(f"(hit_rank - 1) DIV {page_size:d} + 1"),
-            "page_pos": F.expr(f"CAST((hit_rank - 1) % {page_size:d} + 1 AS INT)"),
-        }
-    )
+    before, size = F.col("hit_rank") - 1, F.lit(page_size)
+    places = {"page_no": F.call_function("div", before, size) + 1, "page_pos": (before % size + 1).cast("int")}
+    return number_rows(rows, keys, order, "hit_rank", keep).withColumns(places)
 
 
 def sorted_pages(docs: DataFrame, saved: DataFrame, fields: Sequence[str] = SORT_FIELDS) -> DataFrame:
@@ -51,15 +50,47 @@ def sorted_pages(docs: DataFrame, saved: DataFrame, fields: Sequence[str] = SORT
         .withColumn("listing", content_key("codes", "indices"))
     )
     listings = materialize(requests.groupBy("listing", "codes", "indices").agg(F.max("depth").alias("most")))
-    limit, key_count = listings.selectExpr("coalesce(max(most), 1)", "coalesce(max(size(codes)), 0)").first()
+    order, limit = _order_and_limit(docs, fields, listings)
     offered = spread(docs).select("doc_no", *fields, offered_scopes())
     rows = join_skewed(offered, listings.select("listing", "codes", "most", asked_scopes()), ["scope"])
-    order = [key for place in range(key_count) for key in _sort_keys(docs, fields, F.get("codes", place))]
     listed = top_rows(rows, ["listing"], order, ["doc_no"], limit, F.col("most")).drop("codes")
     pages = join_skewed(requests, listed, ["listing"]).where("hit_rank > skip AND hit_rank <= depth")
     return pages.select("saved_id", "hit_rank", "doc_no")
 
 
+def sorted_hits(docs: DataFrame, requests: DataFrame, fields: Sequence[str] = SORT_FIELDS) -> DataFrame:
+    """``request_id``, ``hit_rank`` and ``doc_no`` for one page of each text search, in the order of its ``sort_spec``.
+
+    The order is as for :func:`sorted_pages`, and a null ``q`` finds everything in scope. Each distinct
+    query is listed once per order, and a request merges the beginnings of its queries' listings.
+    """
+    searches = requests.select(
+        "request_id",
+        *words(null_finds_all=True),
+        *scope(),
+        _sort_codes(fields).alias("codes"),
+        *page_bounds("from_hit", "page_size"),
+    ).where("depth > skip")
+    postings = build_postings(docs, searches, scored=False)
+    queries = plan_searches(postings, searches, share_common=True)
+    routes = queries.routes.withColumn("listing", content_key("query", "codes"))
+    listings = materialize(routes.groupBy("listing", "query", "codes").agg(F.max("depth").alias("most")))
+    order, limit = _order_and_limit(docs, fields, listings)
+    hits = find_hits(postings, queries.probes).select("query", "doc_no")
+    rows = join_skewed(join_skewed(hits, docs.select("doc_no", *fields), ["doc_no"]), listings, ["query"])
+    listed = top_rows(rows, ["listing"], order, ["doc_no"], limit, F.col("most")).drop("query", "codes")
+    leaders = join_skewed(routes, listed, ["listing"]).where("hit_rank <= depth")
+    merged = leaders.select("request_id", "codes", "skip", "depth", "doc_no", *fields).distinct()
+    pages = top_rows(merged, ["request_id"], order, ["doc_no"], limit, F.col("depth"), trimmed=True)
+    return pages.where("hit_rank > skip").select("request_id", "hit_rank", "doc_no")
+
+
+def _order_and_limit(docs: DataFrame, fields: Sequence[str], listings: DataFrame) -> tuple[list[Column], int]:
+    """Sort keys that follow each row's own ``codes``, and the greatest depth of all listings."""
+    limit, key_count = listings.selectExpr("coalesce(max(most), 1)", "coalesce(max(size(codes)), 0)").first()
+    return [key for place in range(key_count) for key in _sort_keys(docs, fields, F.get("codes", place))], limit
+
+
 def _sort_codes(fields: Sequence[str]) -> Column:
     """``sort_spec`` as the places of its fields in ``fields``, from 1, negative where descending."""
 

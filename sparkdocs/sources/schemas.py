@@ -49,6 +49,10 @@ SCHEMAS = {
         default_op string, analyzer string, indices_boost string, analyze_wildcard boolean,
         lowercase_terms boolean, compare_op string, lenient boolean, expand_wildcards string,
         ignore_unavailable boolean, allow_no_indices boolean, sort_spec string, from_hit int, page_size int""",
+    "query_requests": f"""
+        request_id bigint, {_TIMES}, kind string, indices string, doc_types string, ignore_indices string,
+        q string, default_op string, search_fields string, hit_fields string, sort_spec string,
+        from_hit int, page_size int""",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",

@@ -173,6 +173,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "benchmark": [{"item_id": number, "text": dice.text(25)} for number in range(20)],
         "pages": [{"page_id": -1, "url": None}, {"page_id": 2, "url": "https://example.com/"}],
         "conversations": [{"conv_id": 1, "turn": None, "role": "user", "text": "made-up turn"}] * 2,
+        "query_requests": dice.log("request_id", 240, lambda: _query_request(dice)),
     }
 
 
@@ -229,6 +230,23 @@ def _search(dice: _Dice) -> dict:
     }
 
 
+def _query_request(dice: _Dice) -> dict:
+    kind = dice.pick("sorted", "sorted", "fields", "fields", "alias", "alias", "purge")
+    lists = [None, "_all", "main", "live, gone", "articles", "a*s*", "all?docs", "*.2*,empty", "x*", "unlisted"]
+    named = dice.choice(lists)
+    return {
+        "kind": kind,
+        **dice.search(),
+        **({"indices": named} if kind in ("alias", "purge") else {}),
+        "ignore_indices": dice.pick(None, "missing", "missing", "none"),
+        "search_fields": dice.pick(None, "_all", "title", "text, title,text", "author,colour", "Title"),
+        "hit_fields": dice.pick(None, "", "title", "attrs, view_count", "colour"),
+        "sort_spec": dice.pick(None, "ts:desc", "title:desc, view_count", "author,colour:desc,ts:DESC,author:desc"),
+        "from_hit": dice.pick(None, -1, 0, 2, 1000),
+        "page_size": dice.pick(None, -1, 0, 3, 200),
+    }
+
+
 def _bulk_call(dice: _Dice) -> dict:
     lines = []
     for _ in range(dice.randrange(9)):
