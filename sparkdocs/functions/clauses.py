@@ -21,21 +21,24 @@ from pyspark.sql.pandas.types import from_arrow_type
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_FIELDS = ("author", "title", "text")
-STRING_FIELDS = (*DEFAULT_FIELDS, "index_name", "doc_type", "doc_id")
+# These are not cut into terms: the whole lowercased value is one.
+KEYWORD_FIELDS = ("index_name", "doc_type", "doc_id")
+STRING_FIELDS = (*DEFAULT_FIELDS, *KEYWORD_FIELDS)
 NUMBER_FIELDS = ("view_count", "doc_version", "ttl_ms")
 
-MAX_FUZZINESS = 2
-MAX_NESTING = 20
+DEFAULT_FUZZINESS = 2
 
 _TOKEN = re.compile(
-    r"""\s*(?:(?P<joint>AND|OR|NOT)(?=[\s(])
+    r"""\s*(?:(?P<joint>(?:AND|OR|NOT)(?=[\s(])|&&|\|\||!(?=[\w("]))
         |(?:(?P<close>\))
            |(?P<sign>[+-])?(?:(?P<field>\w+):)?
-            (?:(?P<open>\()|"(?P<phrase>[^"]*)"|\[(?P<low>\S+)\ TO\ (?P<high>[^\s\]]+)]|(?P<word>[^\s()"\[\]^~:]+)))
-         (?:~(?P<slack>[0-9]{0,4}))?(?:\^(?P<boost>[0-9]+(?:\.[0-9]+)?))?
+            (?:(?P<open>\()|"(?P<phrase>[^"]*)"|\[(?P<low>\S+)\ TO\ (?P<high>[^\s\]]+)]
+              |(?P<word>(?:(?!&&|\|\|)[^\s()"\[\]^~:])+)))
+         (?:~(?P<slack>[0-9.]*))?(?:\^(?P<boost>[0-9]+(?:\.[0-9]+)?))?
         |(?P<stray>\S))""",
     re.VERBOSE,
 )
+_JOINT_SIGNS = {"&&": "AND", "||": "OR", "!": "NOT"}
 
 _STEP = pa.struct({"node": pa.int32(), "role": pa.string(), "boost": pa.float64(), "musts": pa.int32()})
 _LEAF = pa.struct(
@@ -45,8 +48,12 @@ _LEAF = pa.struct(
 _READ = pa.struct({"leaves": pa.list_(_LEAF), "reason": pa.string()})
 
 
+class Unreadable(ValueError):
+    """Says in plain words what is wrong with a query."""
+
+
 class Clause(NamedTuple):
-    """``kind`` is group, any, all, phrase, exact, pattern, fuzzy, range or everything."""
+    """``kind`` is group, any, all, phrase, exact, prefix, pattern, fuzzy, range or everything."""
 
     kind: str
     field: str = "text"
@@ -68,7 +75,7 @@ def from_query_string(text: str, field: str = "_all", require_all: bool = False)
     """Read ``+a -b title:c "d e"~2 f~1 g*h? (i OR j)^2 k AND NOT l view_count:[1 TO *]``."""
     clause, closing = _read_group(_TOKEN.finditer(text), field, require_all)
     if closing:
-        raise ValueError("a closing bracket has no opening one")
+        raise Unreadable("a closing bracket has no opening one")
     return clause
 
 
@@ -102,11 +109,11 @@ def _definition_leaf(kind: str, field: str, options: dict) -> Clause:
         "match": ("all" if str(options.get("operator")).upper() == "AND" else "any", text, 0),
         "match_phrase": ("phrase", text, options.get("slop", 0)),
         "term": ("exact", text, 0),
-        "prefix": ("pattern", text + "*", 0),
+        "prefix": ("prefix", text, 0),
         "wildcard": ("pattern", text, 0),
-        "fuzzy": ("fuzzy", text, options.get("fuzziness", MAX_FUZZINESS)),
+        "fuzzy": ("fuzzy", text, options.get("fuzziness", DEFAULT_FUZZINESS)),
     }[kind]
-    return _leaf(kind, field, text=text, slack=int(slack))
+    return _leaf(kind, field, text=text, slack=slack)
 
 
 def _read_group(tokens: Iterator[re.Match], field: str, require_all: bool) -> tuple[Clause, re.Match | None]:
@@ -116,11 +123,11 @@ def _read_group(tokens: Iterator[re.Match], field: str, require_all: bool) -> tu
         if token["close"]:
             closing = token
             break
-        siblings = alternatives[-1]
-        if token["joint"] == "OR":
+        siblings, joint = alternatives[-1], _JOINT_SIGNS.get(token["joint"], token["joint"])
+        if joint == "OR":
             alternatives.append([])
-        elif token["joint"]:
-            joints.add(token["joint"])
+        elif joint:
+            joints = joints ^ {joint} if joint == "NOT" else joints | {joint}
         elif clause := _read_clause(token, tokens, token["field"] or field, require_all):
             if "AND" in joints and siblings and siblings[-1].role == "should":
                 siblings[-1] = siblings[-1]._replace(role="must")
@@ -138,21 +145,20 @@ def _without_repeats(siblings: list[Clause]) -> list[Clause]:
 
 def _read_clause(token: re.Match, tokens: Iterator[re.Match], field: str, require_all: bool) -> Clause | None:
     if token["stray"]:
-        raise ValueError(f"unexpected {token['stray']}")
+        raise Unreadable(f"unexpected {token['stray']}")
     word, slack = token["word"], token["slack"]
     if token["open"]:
         clause, token = _read_group(tokens, field, require_all)
         if not token:
-            raise ValueError("an opening bracket is not closed")
+            raise Unreadable("an opening bracket is not closed")
     elif token["low"]:
         low, high = (float(token[end].replace("*", open_end)) for end, open_end in (("low", "-inf"), ("high", "inf")))
         clause = _leaf("range", field, low=low, high=high)
     elif word is None:
-        clause = _leaf("phrase", field, text=token["phrase"], slack=int(slack or 0))
+        clause = _leaf("phrase", field, text=token["phrase"], slack=slack or 0)
     elif slack is not None:
-        clause = _leaf("fuzzy", field, text=word, slack=int(slack or MAX_FUZZINESS))
-    elif "*" in word or "?" in word.rstrip("?"):
-        # A question mark that only ends a word is punctuation.
+        clause = _leaf("fuzzy", field, text=word, slack=slack or DEFAULT_FUZZINESS)
+    elif "*" in word or "?" in word:
         clause = _leaf("pattern", field, text=word)
     elif any(map(str.isalnum, word)):
         clause = _leaf("all" if require_all else "any", field, text=word)
@@ -161,19 +167,22 @@ def _read_clause(token: re.Match, tokens: Iterator[re.Match], field: str, requir
     return _boosted(clause, token["boost"])
 
 
-def _leaf(kind: str, field: str, text: str = "", slack: int = 0, **bounds: float) -> Clause:
+def _leaf(kind: str, field: str, text: str = "", slack: int | str = 0, **bounds: float) -> Clause:
     if field == "_all" and kind != "range":
         return _group([_leaf(kind, name, text, slack) for name in DEFAULT_FIELDS])
     if field not in (NUMBER_FIELDS if kind == "range" else STRING_FIELDS):
-        raise ValueError(f"no such field: {field}")
-    if not 0 <= slack <= (MAX_FUZZINESS if kind == "fuzzy" else 9999):
-        raise ValueError(f"distance out of range: {slack}")
-    return Clause(kind, field, text.encode().decode(), slack, **bounds)
+        raise Unreadable(f"no such field: {field}")
+    if not str(slack).isdigit():
+        raise Unreadable(f"a distance must be a whole number, not {slack}")
+    # No text is longer than this, so greater distances mean the same.
+    return Clause(kind, field, text.encode().decode(), min(int(slack), 2**31 - 1), **bounds)
 
 
 def _group(children: list[Clause]) -> Clause:
     if len(children) == 1 and children[0].role in ("must", "should"):
         return children[0]._replace(role="should")
+    if children and all(child.role == "must_not" for child in children):
+        children = [*children, Clause("everything", role="must")]
     return Clause("group", children=tuple(children))
 
 
@@ -183,9 +192,7 @@ def _boosted(clause: Clause, boost) -> Clause:
 
 def _leaves(clause: Clause, node: int, above: list[tuple]) -> Iterator[tuple]:
     if clause.role not in ("must", "should", "must_not") or not 0 <= clause.boost < math.inf:
-        raise ValueError("unknown role or unusable boost")
-    if len(above) == MAX_NESTING:
-        raise ValueError(f"groups nest more than {MAX_NESTING} deep")
+        raise Unreadable("unknown role or unusable boost")
     path = [*above, (node, clause.role, clause.boost, sum(child.role == "must" for child in clause.children))]
     if clause.kind != "group":
         yield path, clause.kind, clause.field, clause.text, clause.slack, clause.low, clause.high
@@ -200,5 +207,11 @@ def _read_batch(definitions: pa.Array) -> pa.Array:
 def _read(definition: str | None) -> tuple:
     try:
         return list(_leaves(from_definition(json.loads(definition or "")), 0, [])), None
-    except (ValueError, TypeError, KeyError, AttributeError, OverflowError, RecursionError) as error:
-        return None, ascii(error)
+    except Unreadable as error:
+        return None, str(error).encode(errors="replace").decode()
+    except json.JSONDecodeError:
+        return None, "the definition is missing or is not JSON"
+    except RecursionError:
+        return None, "the groups nest too deeply to be read"
+    except (ValueError, TypeError, KeyError, AttributeError, OverflowError):
+        return None, "a clause is of an unknown kind or lacks the form of its kind"

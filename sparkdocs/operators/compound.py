@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkdocs.functions import scoring
-from sparkdocs.functions.clauses import MAX_FUZZINESS, NUMBER_FIELDS, STRING_FIELDS, read_clauses
-from sparkdocs.functions.columns import bind, content_key, holds
+from sparkdocs.functions.clauses import DEFAULT_FUZZINESS, KEYWORD_FIELDS, NUMBER_FIELDS, STRING_FIELDS, read_clauses
+from sparkdocs.functions.columns import ColumnOrName, bind, content_key, holds
 from sparkdocs.functions.options import DEFAULT_PAGE_SIZE, asked_scopes, offered_scopes
 from sparkdocs.functions.predicates import fits_star_pattern
-from sparkdocs.functions.text import terms
+from sparkdocs.functions.text import keyword_terms, terms
+from sparkdocs.operators.field_search import field_postings, field_values
 from sparkdocs.operators.matching import choose_join, scope
-from sparkdocs.operators.postings import EVERY_DOCUMENT, build_postings
+from sparkdocs.operators.postings import EVERY_DOCUMENT
 from sparkdocs.operators.vocabulary import similar_terms
 from sparkdocs.plans.balance import join_skewed, never_broadcast, spread
 from sparkdocs.plans.ranking import top_rows
@@ -27,7 +28,11 @@ from sparkdocs.plans.scratch import materialize
 # A pattern meets only the terms that contain this many characters of its longest literal run.
 _GRAM_LENGTH = 3
 
+# The hits are stored after this many levels of groups, which keeps the plan of a deep query small.
+_LEVELS_PER_PLAN = 16
+
 _TERM = ["field", "term"]
+_EXPANDS = "kind IN ('prefix', 'pattern', 'fuzzy')"
 
 
 def saved_definitions(saved: DataFrame) -> DataFrame:
@@ -54,13 +59,14 @@ def search_definitions(docs: DataFrame, requests: DataFrame, keys: Sequence[str]
     nesting, limit, fields, expanded_fields = leaves.selectExpr(
         "coalesce(max(size(path)), 1)",
         "coalesce(max(size), 1)",
-        "collect_set(field)",
-        "collect_set(IF(kind IN ('pattern', 'fuzzy'), field, NULL))",
+        "collect_set(IF(kind = 'range', NULL, field))",
+        f"collect_set(IF({_EXPANDS}, field, NULL))",
     ).first()
     wanted = _literal_terms(leaves)
     if expanded_fields:
-        wanted = materialize(wanted.union(_expanded_terms(leaves, _field_values(docs, expanded_fields))))
-    postings, dictionary = _field_postings(_field_values(docs, ["text", *fields]), wanted)
+        wanted = materialize(wanted.union(_expanded_terms(leaves, field_values(docs, expanded_fields))))
+    asked = wanted.selectExpr("array(term) AS terms")
+    postings, dictionary = field_postings(field_values(docs, ["text", *fields]), asked, _analyzed("value"))
     known = join_skewed(wanted, dictionary, _TERM).withColumn("weight", F.expr("weight / (1 + distance)"))
     leaf_terms = materialize(_with_strategy(materialize(known), leaves))
     hits = _combine_groups(_verified(_leaf_hits(leaf_terms, postings), leaves, docs), nesting)
@@ -72,35 +78,22 @@ def _leaves(queries: DataFrame) -> DataFrame:
     """One row per leaf, with the ``words`` it asks for and how many of its terms are ``required``."""
     rows = queries.select("query", "size", "indices", "doc_types", F.posexplode("read.leaves").alias("leaf", "clause"))
     return (
-        rows.select("*", "clause.*", terms("clause.text").alias("words"))
+        rows.select("*", "clause.*")
+        .withColumn("words", _analyzed("text"))
         .withColumn("required", F.expr("IF(kind IN ('all', 'phrase', 'exact'), size(array_distinct(words)), 1)"))
         .drop("clause")
     )
 
 
-def _field_values(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per document and string ``field`` among ``fields``, with its ``value``."""
-    values = ", ".join(f"'{name}', {name}" for name in STRING_FIELDS if name in fields)
-    return docs.selectExpr("doc_no", "index_name", "doc_type", f"explode(map({values})) AS (field, value)")
-
-
-def _field_postings(values: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The wanted postings with their BM25 ``impact``, and their terms with ``doc_freq`` and ``weight``."""
-    postings = build_postings(values, wanted.selectExpr("array(term) AS terms"), ("doc_no", "field"), terms("value"))
-    # One row per field.
-    corpora = postings.lengths.where("dl > 0").groupBy("field").agg(F.count("*"), F.avg("dl")).collect()
-    impact = weight = F.when(F.col("term") == EVERY_DOCUMENT, 1.0)
-    for field, doc_count, mean_length in corpora:
-        impact = impact.when(F.col("field") == field, scoring.saturation(F.col("tf"), F.col("dl"), mean_length))
-        weight = weight.when(F.col("field") == field, scoring.idf(F.col("doc_freq"), doc_count))
-    dictionary = postings.rows.groupBy(*_TERM).agg(F.count("*").alias("doc_freq")).withColumn("weight", weight)
-    return postings.rows.withColumn("impact", impact).drop("tf", "dl"), dictionary
+def _analyzed(value: ColumnOrName) -> Column:
+    """The terms of a value of the row's ``field``."""
+    return F.when(F.col("field").isin(*KEYWORD_FIELDS), keyword_terms(F.lower(value))).otherwise(terms(value))
 
 
 def _literal_terms(leaves: DataFrame) -> DataFrame:
     """The terms of the leaves that spell them out. A leaf without words stands for every document."""
     wordless = F.expr("kind IN ('range', 'everything') OR kind = 'exact' AND size(words) = 0")
-    return leaves.where("kind NOT IN ('pattern', 'fuzzy')").select(
+    return leaves.where(f"NOT {_EXPANDS}").select(
         "query",
         "leaf",
         F.when(wordless, "text").otherwise(F.col("field")).alias("field"),
@@ -110,27 +103,34 @@ def _literal_terms(leaves: DataFrame) -> DataFrame:
 
 
 def _expanded_terms(leaves: DataFrame, values: DataFrame) -> DataFrame:
-    """All terms of the vocabulary that pattern and fuzzy leaves stand for, with their edit ``distance``."""
-    known = materialize(spread(values).select("field", F.explode(terms("value")).alias("term")).distinct())
-    spelled = leaves.select("query", "leaf", "kind", "field", "slack", F.lower("text").alias("token"))
-    fuzzy = spelled.where("kind = 'fuzzy'")
-    near = similar_terms(fuzzy.select("token").distinct(), known.selectExpr("term", "0 AS doc_freq"), MAX_FUZZINESS)
+    """All terms of the vocabulary that prefix, pattern and fuzzy leaves stand for, with their edit ``distance``."""
+    known = materialize(spread(values).select("field", F.explode(_analyzed("value")).alias("term")).distinct())
+    spelled = leaves.where(_EXPANDS).select("query", "leaf", "kind", "field", "slack", F.lower("text").alias("token"))
+    is_near = F.expr(f"kind = 'fuzzy' AND slack <= {DEFAULT_FUZZINESS}")
+    tokens = spelled.where(is_near).select("token").distinct()
+    near = similar_terms(tokens, known.selectExpr("term", "0 AS doc_freq"), DEFAULT_FUZZINESS)
     columns = ["query", "leaf", *_TERM, "distance"]
-    similar = join_skewed(fuzzy, near, ["token"]).where("distance <= slack").select(*columns)
-    return similar.union(_expand_patterns(spelled.where("kind = 'pattern'"), known).select(*columns))
+    similar = join_skewed(spelled.where(is_near), near, ["token"]).where("distance <= slack").select(*columns)
+    return similar.union(_expand_by_grams(spelled.where(~is_near), known).select(*columns).distinct())
 
 
-def _expand_patterns(patterns: DataFrame, known: DataFrame) -> DataFrame:
+def _expand_by_grams(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """A term must hold a pattern's longest literal run, or one of the ``slack`` + 1 pieces of a fuzzy word."""
     longest_run = "array_max(transform(split(token, '[*?]'), run -> (length(run) AS width, run AS run))).run"
+    width = "int(length(token) DIV (slack + 1L))"
+    runs = f"""CASE WHEN kind = 'prefix' THEN array(token)
+        WHEN kind = 'pattern' THEN array({longest_run})
+        ELSE transform(sequence(0, least(slack, length(token))), n -> substr(token, n * {width} + 1, {width})) END"""
     grams = f"""array_distinct(flatten(transform(sequence(1, length(term)),
                     at -> transform(sequence(0, {_GRAM_LENGTH}), width -> substr(term, at, width)))))"""
     candidates = join_skewed(
         known.selectExpr(*_TERM, f"explode({grams}) AS gram"),
-        patterns.withColumn("gram", F.expr(f"left({longest_run}, {_GRAM_LENGTH})")),
+        asked.selectExpr("*", f"explode(array_distinct(transform({runs}, run -> left(run, {_GRAM_LENGTH})))) AS gram"),
         ["field", "gram"],
-    )
-    fitting = candidates.where(fits_star_pattern(F.col("term"), F.col("token"), any_one="?"))
-    return fitting.withColumn("distance", F.lit(0))
+    ).withColumn("distance", F.expr("IF(kind = 'fuzzy', levenshtein(token, term), 0)"))
+    fits_pattern = fits_star_pattern(F.col("term"), F.col("token"), any_one="?")
+    fits_otherwise = F.expr("IF(kind = 'prefix', startswith(term, token), distance <= slack)")
+    return candidates.where(F.when(F.col("kind") == "pattern", fits_pattern).otherwise(fits_otherwise))
 
 
 def _with_strategy(leaf_terms: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -194,7 +194,7 @@ def _verified(leaf_hits: DataFrame, leaves: DataFrame, docs: DataFrame) -> DataF
     confirmed = (
         F.when(F.col("kind") == "range", own(NUMBER_FIELDS).between(F.col("low"), F.col("high")))
         .when(F.col("kind") == "exact", own(STRING_FIELDS) == F.col("text"))
-        .otherwise(bind(terms(own(STRING_FIELDS)), _has_phrase))
+        .otherwise(bind(_analyzed(own(STRING_FIELDS)), _has_phrase))
     )
     values = docs.select("doc_no", F.struct(*STRING_FIELDS, *NUMBER_FIELDS).alias("doc"))
     checked = join_skewed(hits.where(needs_document), values, ["doc_no"]).where(confirmed).drop("doc")
@@ -209,8 +209,8 @@ def _has_phrase(analyzed: Column) -> Column:
         return found + holds(F.get(analyzed, at) == F.get("words", found)).cast("int")
 
     def starts_here(term: Column, at: Column) -> Column:
-        found = F.aggregate(F.sequence(at, at + F.size("words") + F.col("slack") - 1), F.lit(0), advance)
-        return (term == F.get("words", 0)) & (found == F.size("words"))
+        last = at + F.size("words") + F.least("slack", F.size(analyzed) - at) - 1
+        return (term == F.get("words", 0)) & (F.aggregate(F.sequence(at, last), F.lit(0), advance) == F.size("words"))
 
     return F.array_contains(F.transform(analyzed, starts_here), True)
 
@@ -232,4 +232,6 @@ def _combine_groups(hits: DataFrame, nesting: int) -> DataFrame:
             .withColumn("score", F.expr("score * IF(members = 0, 1, element_at(path, -1).boost)"))
             .drop("members", "musts", "forbidden")
         )
+        if level % _LEVELS_PER_PLAN == 0:
+            hits = materialize(hits).repartition("query", "doc_no")
     return hits.drop("path")

@@ -1,152 +1,200 @@
-"""Update documents by scripts that users send. A script is statements separated by semicolons::
+"""Update documents by scripts that users send. Values and conditions in a script are Spark SQL::
 
-    title = "New title"; author = null; text += " (edited)"
-    view_count += 3; ttl_ms = 86400000; ts = "2025-01-31 12:00:00"
-    place.city = "Oslo"; place.geo.lat = 59.9
-    tags.add("urgent"); tags.remove("draft"); tags.clear()
-    delete
+    view_count *= 2; title = author || ': ' || upper(title)
+    text += IF(view_count > 100, ' (popular)', ''); place.geo.lat = 59.9
+    tags.add('urgent'); tags.remove('draft'); tags.clear()
+    delete where ts < '2024-01-01'
 
-Scripts are data and are never executed, so they cannot reach anything but their own document. No
-statement reads another field, which lets any number of them be folded by aggregation: per field,
-the last assignment and what was added after it.
+Spark parses and evaluates the expressions. They may name only the document's own fields and the
+functions listed here, so a script can reach nothing else. Scripts that differ only in their
+constants have the same *shape*, and are compiled once.
 """
 
+import itertools
 import re
+from collections.abc import Iterator
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkdocs.functions.columns import holds
-from sparkdocs.operators.snapshots import Applied, merge, refusals
+from sparkdocs.operators.snapshots import WHOLE_DOCUMENT, Applied, merge, refusals, stored_at
 from sparkdocs.plans.balance import join_skewed
-from sparkdocs.plans.ranking import last_per_key
+from sparkdocs.plans.ranking import top_rows
 from sparkdocs.plans.scratch import materialize
+from sparkdocs.session import configured
+from sparkdocs.settings import MAX_GROUP_ROWS, PREDICATES_PER_SCAN
 from sparkdocs.sources.schemas import ADDRESS
 
-# The fields that a script can assign, by their type. Tags have statements of their own.
+# The fields that a script can assign, and their types.
 FIELDS = {
-    "string": ("author", "title", "text", "attrs", "parent_id", "routing", "place.city"),
-    "long": ("view_count", "ttl_ms"),
-    "double": ("place.geo.lat", "place.geo.lon"),
-    "timestamp_ntz": ("ts",),
+    **dict.fromkeys(("author", "title", "text", "attrs", "parent_id", "routing", "place.city"), "string"),
+    **dict.fromkeys(("view_count", "ttl_ms"), "bigint"),
+    **dict.fromkeys(("place.geo.lat", "place.geo.lon"), "double"),
+    "ts": "timestamp_ntz",
+    "tags": "array<string>",
 }
 
-_STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_CHANGES = {
-    "string": rf"\+?=\s*{_STRING}",
-    "long": r"[+-]?=\s*-?[0-9]{1,18}",
-    "double": r"=\s*-?[0-9]+(?:\.[0-9]+)?",
-    "timestamp_ntz": r'=\s*"[0-9]{4}-[0-9T:. -]+"',
+# The keywords and functions of Spark SQL that scripts may use. None has side effects or fails on a value.
+ALLOWED_WORDS = frozenset(
+    """and between case div else end false in is not null or then true when
+    abs array array_append array_contains array_distinct array_except array_join array_remove array_size array_union
+    ceil coalesce concat concat_ws contains endswith floor greatest if initcap least left length lower nullif
+    replace right round sort_array startswith substr trim upper year""".split()
+)
+
+_CONSTANT = r""""(?:[^"\\]|\\.)*+"|'[^']*'|(?<![\w.])[0-9]+(?:\.[0-9]+)?"""
+_CONSTANT_TYPES = {"''": "string", "0": "decimal(38, 0)", "0.0": "double"}
+
+_TAG_CHANGES = {
+    "add": "IF(array_contains(doc.tags, {0}), doc.tags, array_append(coalesce(doc.tags, array()), {0}))",
+    "remove": "filter(doc.tags, tag -> NOT tag <=> {0})",
 }
-_FORMS = [
-    *(rf"(?:{'|'.join(map(re.escape, names))})\s*(?:{_CHANGES[kind]}|=\s*null)" for kind, names in FIELDS.items()),
-    rf"tags\.(?:(?:add|remove)\({_STRING}\)|clear\(\))",
-    "delete",
-]
-_STATEMENT = rf"\G\s*({'|'.join(_FORMS)})\s*(?:;\s*|\z)"
 
-# Takes a valid statement apart into its field, action and operand.
-_PARTS = r"(?s)\A(tags|[\w.]+)[\s.]*([+-]?=|\w*)[\s(]*(.*?)\)?\z"
+_MEMBERS = {
+    "doc": (*WHOLE_DOCUMENT, "doc_version", "deleted"),
+    "doc.place": ("city", "geo"),
+    "doc.place.geo": ("lat", "lon"),
+}
 
 
 def run_scripts(stored: DataFrame, changes: DataFrame) -> Applied:
     """Run the script of every update in ``seq`` order. Each raises its document's version by 1.
 
-    A script with any unreadable statement is refused whole as ``invalid``; one whose document is
-    absent, or was deleted by an earlier script, as ``missing``. Adding to null starts from 0 or the
-    empty text. Tags are a set: those that stay keep their order, and new ones follow, sorted.
-    """
-    scripts = changes.where("op = 'update' AND script IS NOT NULL").select("seq", *ADDRESS, "script").distinct()
-    parsed = materialize(scripts.select("seq", *ADDRESS, _read_script().alias("statements")))
-    deleting = parsed.where("array_contains(statements.field, 'delete')")
-    targets = stored.select(*ADDRESS, F.lit(True).alias("present")).join(
-        deleting.groupBy(*ADDRESS).agg(F.min("seq").alias("last_seq")), list(ADDRESS), "left"
-    )
-    reason = "CASE WHEN statements IS NULL THEN 'invalid' WHEN present IS NULL OR seq > last_seq THEN 'missing' END"
-    decided = materialize(join_skewed(parsed, targets, ADDRESS, "left").withColumn("reason", F.expr(reason)))
-    is_deleted = F.map_contains_key("patch.effects", "delete")
-    snapshot = merge(stored, _fold(decided.where("reason IS NULL")), _assignments(), delete=is_deleted)
-    return Applied(snapshot, refusals(decided.where("reason IS NOT NULL"), F.col("reason")))
-
-
-def _read_script() -> Column:
-    """``script`` as an array of ``field``, ``action`` and unescaped ``operand``, or null if any of it is unreadable."""
-
-    def take_apart(statement: Column) -> Column:
-        field, action, operand = (F.regexp_extract(statement, _PARTS, group) for group in (1, 2, 3))
-        value = F.when(operand.startswith('"'), F.parse_json(operand).cast("string")).when(operand != "null", operand)
-        action = F.when(action == "clear", "=").otherwise(action)
-        return F.struct(field.alias("field"), action.alias("action"), value.alias("operand"))
-
-    def names_no_time(statement: Column) -> Column:
-        time = statement["operand"]
-        return (statement["field"] == "ts") & time.isNotNull() & time.try_cast("timestamp_ntz").isNull()
-
-    statements = F.transform(F.regexp_extract_all("script", F.lit(_STATEMENT), 1), take_apart)
-    nothing_else = (F.col("script") != "") & (F.regexp_replace("script", _STATEMENT, "") == "")
-    return F.when(nothing_else & ~F.exists(statements, names_no_time), statements)
-
+    A script is refused whole: as ``invalid`` if it cannot be read or a value does not fit its field,
+    and as ``missing`` if its document is absent or was deleted by an earlier script. ``+=`` and the
+    like take null for 0 or the empty text.
 
-def _fold(scripts: DataFrame) -> DataFrame:
-    """Per address, its number of ``scripts`` and their ``effects`` by field.
-
-    All that is collected here are the parts of the resulting texts, and one entry per tag.
+    A script can read what the one before wrote, so those of one document cannot run in parallel.
+    Each pass runs a bounded number of them per document, of a bounded number of shapes.
     """
-    per_field = [*ADDRESS, "field"]
-    statements = scripts.select(*ADDRESS, "seq", F.posexplode("statements")).select(
-        *ADDRESS, F.struct("seq", "pos").alias("at"), "col.*"
-    )
-    resets = statements.where("action = '='").groupBy(*per_field).agg(F.max("at").alias("reset_at"))
-    live = join_skewed(statements, resets, per_field, "left").where("reset_at IS NULL OR at >= reset_at")
-    # Of the statements about one tag only the last matters.
-    slot = F.expr("IF(action IN ('add', 'remove'), 'tag ' || operand, CAST(at AS STRING))")
-    action, operand = F.col("action"), F.col("operand")
-    amount, appends = operand.try_cast("long"), (action == "+=") & F.col("field").isin(*FIELDS["string"])
-    effect = F.struct(
-        F.bool_or(action == "=").alias("assigned"),
-        F.max(F.when(action == "=", operand)).alias("value"),
-        F.try_sum(F.when(action == "+=", amount).when(action == "-=", -amount)).alias("added"),
-        F.sort_array(F.collect_list(F.when(appends, F.struct("at", "operand"))))["operand"].alias("appended"),
-        F.sort_array(F.collect_list(F.when(action == "add", operand))).alias("new_tags"),
-        F.collect_list(F.when(action == "remove", operand)).alias("removed_tags"),
-    )
-    return (
-        last_per_key(live.withColumn("slot", slot), [*per_field, "slot"], "at")
-        .groupBy(*per_field)
-        .agg(effect.alias("effect"))
-        .groupBy(*ADDRESS)
-        .agg(F.map_from_entries(F.collect_list(F.struct("field", "effect"))).alias("effects"))
-        .join(scripts.groupBy(*ADDRESS).agg(F.count("*").alias("scripts")), list(ADDRESS))
+    scripts = changes.where("op = 'update' AND script IS NOT NULL").select("seq", *ADDRESS, "script").distinct()
+    state = F.struct(*WHOLE_DOCUMENT, "doc_version", F.lit(False).alias("deleted")).alias("doc")
+    docs = materialize(stored_at(stored, scripts).select(*ADDRESS, state))
+    refused = [refusals(join_skewed(scripts, docs, ADDRESS, "left_anti"), F.lit("missing"))]
+    waiting = materialize(join_skewed(scripts, docs, ADDRESS, "left_semi").select("seq", *ADDRESS, *_split_script()))
+    finished = [docs.limit(0)]
+    while not waiting.isEmpty():
+        # Without ANSI mode, a failed conversion or division gives null instead of ending the job.
+        with configured(stored.sparkSession, {"spark.sql.ansi.enabled": False}):
+            docs = _run_pass(docs.select(*ADDRESS, "doc"), waiting)
+        refused.append(refusals(docs.select(*ADDRESS, F.inline("refused")), F.col("reason")))
+        rest = join_skewed(waiting, docs, ADDRESS).where("last_seq IS NULL OR seq > last_seq")
+        waiting = materialize(rest.select(*waiting.columns))
+        unfinished = waiting.select(*ADDRESS).distinct()
+        finished.append(docs.join(unfinished, list(ADDRESS), "left_anti").select(*ADDRESS, "doc"))
+        docs = stored_at(docs, unfinished)
+    assign = {name: F.col(f"patch.doc.{name}") for name in (*WHOLE_DOCUMENT, "doc_version")}
+    snapshot = merge(stored, reduce(DataFrame.union, finished), assign, delete=F.col("patch.doc.deleted"))
+    return Applied(snapshot, reduce(DataFrame.union, refused))
+
+
+def _split_script() -> list[Column]:
+    """A script's ``constants``, and its ``shape``: the script with ``''``, ``0`` or ``0.0`` in their places."""
+
+    def value(constant: Column) -> Column:
+        as_json = F.when(constant.startswith('"'), F.try_parse_json(constant).cast("string"))
+        return F.coalesce(as_json, F.regexp_replace(constant, r"""\A['"]|['"]\z""", ""))
+
+    def stand_in(gap: Column, constant: Column) -> Column:
+        kind = F.when(constant.rlike("\\A['\"]"), "''").when(constant.contains("."), "0.0").when(constant != "", "0")
+        return F.concat_ws("", gap, kind)
+
+    found = F.regexp_extract_all("script", F.lit(_CONSTANT), 0)
+    shape = F.array_join(F.zip_with(F.split("script", _CONSTANT), found, stand_in), "")
+    return [shape.alias("shape"), F.transform(found, value).alias("constants")]
+
+
+def _run_pass(docs: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Run each document's next scripts, up to the first whose shape has to wait for a later pass."""
+    spark = docs.sparkSession
+    longest = waiting.groupBy(*ADDRESS).count().agg(F.max("count")).first()[0]
+    due = materialize(top_rows(waiting, ADDRESS, [], ["seq"], min(longest, MAX_GROUP_ROWS.of(spark)), rank="turn"))
+    urgent = due.groupBy("shape").agg(F.min("turn").alias("turn")).orderBy("turn", "shape")
+    shapes = [row.shape for row in urgent.take(PREDICATES_PER_SCAN.of(spark))]
+    cases = [f"WHEN {n} THEN {program}" for n, shape in enumerate(shapes, 1) if (program := _compile(shape, docs))]
+    number = F.array_position(F.lit(shapes), F.col("shape")).alias("number")
+    queues = due.groupBy(*ADDRESS).agg(
+        F.sort_array(F.collect_list(F.struct("seq", number, "constants"))).alias("scripts"),
+        F.min(F.when(number == 0, F.col("turn") - 1)).alias("ready"),
     )
-
-
-def _assignments() -> dict[str, Column]:
-    values = {name: _new_value(name, kind) for kind, names in FIELDS.items() for name in names}
-    geo = _new_struct("place.geo", lat=values.pop("place.geo.lat"), lon=values.pop("place.geo.lon"))
-    place = _new_struct("place", city=values.pop("place.city"), geo=geo)
-    return values | {"place": place, "tags": _new_tags(), "doc_version": F.expr("doc_version + patch.scripts")}
-
-
-def _new_value(name: str, kind: str) -> Column:
-    effect = F.col("patch.effects")[name]
-    start = F.when(effect["assigned"], effect["value"].try_cast(kind)).otherwise(F.col(name))
-    if kind == "string":
-        return F.when(F.size(effect["appended"]) > 0, F.concat_ws("", start, effect["appended"])).otherwise(start)
-    if kind == "long":
-        return F.when(effect["added"].isNull(), start).otherwise(F.try_add(F.nvl(start, F.lit(0)), effect["added"]))
-    return start
-
-
-def _new_struct(name: str, **members: Column) -> Column:
-    """A null struct stays null until one of its members gets a value."""
-    is_needed = F.greatest(F.isnotnull(name), *[value.isNotNull() for value in members.values()])
-    return F.when(is_needed, F.struct(*[value.alias(member) for member, value in members.items()]))
-
-
-def _new_tags() -> Column:
-    effect = F.col("patch.effects")["tags"]
-    remaining = F.filter("tags", lambda tag: ~holds(F.array_contains(effect["removed_tags"], tag)))
-    kept = F.when(effect["assigned"], F.array()).otherwise(remaining)
-    start = F.coalesce(kept, F.array())
-    extended = F.concat(start, F.array_except(effect["new_tags"], start))
-    return F.when(F.size(effect["new_tags"]) > 0, extended).otherwise(kept)
+    ready = queues.withColumn("scripts", F.expr("slice(scripts, 1, coalesce(ready, size(scripts)))"))
+    ran = docs.join(ready, list(ADDRESS)).selectExpr(*ADDRESS, "array_max(scripts.seq) AS last_seq", _fold(cases))
+    return materialize(ran).select(*ADDRESS, "last_seq", "state.*")
+
+
+def _fold(cases: list[str]) -> str:
+    return f"""aggregate(
+        scripts,
+        struct(doc, CAST(array() AS ARRAY<STRUCT<seq: BIGINT, reason: STRING>>) AS refused),
+        (state, script) -> transform(
+            array(CASE IF(state.doc.deleted, NULL, script.number) {" ".join(cases)} WHEN 0 THEN state.doc END),
+            result -> struct(coalesce(result, state.doc) AS doc, IF(
+                result IS NOT NULL,
+                state.refused,
+                array_append(state.refused, (script.seq AS seq, IF(state.doc.deleted, 'missing', 'invalid') AS reason))
+            ) AS refused))[0]) AS state"""
+
+
+def _compile(shape: str, docs: DataFrame) -> str | None:
+    """SQL for ``state.doc`` after a ``script``, which is null if a value does not fit. None if Spark rejects it."""
+    constants = (f"script.constants[{number}]" for number in itertools.count())
+    try:
+        steps = [_statement(text.strip(), constants) for text in shape.strip().removesuffix(";").split(";")]
+        program = "array(state.doc)"
+        for step in [*steps, _with_value("doc_version", "doc.doc_version + 1")]:
+            program = f"transform({program}, doc -> IF(doc IS NULL, NULL, {step}))"
+        docs.selectExpr("struct(doc) AS state", "struct(doc.tags AS constants) AS script").selectExpr(program)
+    except (ValueError, AnalysisException):
+        return None
+    return f"{program}[0]"
+
+
+def _statement(text: str, constants: Iterator[str]) -> str:
+    """SQL for ``doc`` after one statement."""
+    if deletion := re.fullmatch(r"(?is)delete(?:\s+where\b(.+))?", text):
+        return _with_value("deleted", f"doc.deleted OR ({_expression(deletion[1] or 'true', constants)}) IS TRUE")
+    if text == "tags.clear()":
+        return _assign("tags", "array()")
+    if call := re.fullmatch(r"(?s)tags\.(add|remove)\((.*)\)", text):
+        return _assign("tags", _TAG_CHANGES[call[1]].format(_expression(call[2], constants)))
+    assignment = re.fullmatch(r"(?s)([\w.]+)\s*([-+*/]?)=(.*)", text)
+    if not assignment or assignment[1] not in FIELDS:
+        raise ValueError(f"{text} is no statement")
+    field, sign, value = assignment[1], assignment[2], _expression(assignment[3], constants)
+    if sign == "+" and FIELDS[field] == "string":
+        return _assign(field, f"concat_ws('', doc.{field}, {value})")
+    return _assign(field, f"coalesce({_expression(field, constants)}, 0) {sign} {value}" if sign else value)
+
+
+def _expression(text: str, constants: Iterator[str]) -> str:
+    """One expression, with its fields and constants filled in. Whole numbers are widened, so they cannot wrap."""
+
+    def fill_in(found: re.Match) -> str:
+        word = found[0]
+        if word in _CONSTANT_TYPES:
+            return f"CAST({next(constants)} AS {_CONSTANT_TYPES[word]})"
+        if word in FIELDS:
+            return f"CAST(doc.{word} AS {_CONSTANT_TYPES['0']})" if FIELDS[word] == "bigint" else f"doc.{word}"
+        if word.lower() in ALLOWED_WORDS:
+            return word
+        raise ValueError(f"{word} is not allowed")
+
+    if min(itertools.accumulate((sign == "(") - (sign == ")") for sign in text), default=0) < 0:
+        raise ValueError("a closing bracket has no opening one")
+    return "(" + re.sub(r"''|--|/\*|[\w.]+|[^-+*/%=<>!|(),\s]", fill_in, text) + ")"
+
+
+def _assign(field: str, value: str) -> str:
+    fitted = f"try_cast(value AS {FIELDS[field]})"
+    changed = f"IF(value IS NOT NULL AND {fitted} IS NULL, NULL, {_with_value(field, fitted)})"
+    return f"transform(array({value}), value -> {changed})[0]"
+
+
+def _with_value(path: str, value: str, parent: str = "doc") -> str:
+    """SQL for a struct in which the member at a dotted path is replaced."""
+    first, _, rest = path.partition(".")
+    replacement = _with_value(rest, value, f"{parent}.{first}") if rest else value
+    members = (f"{replacement if name == first else f'{parent}.{name}'} AS {name}" for name in _MEMBERS[parent])
+    return f"struct({', '.join(members)})"

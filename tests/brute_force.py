@@ -71,9 +71,9 @@ def edit_distance(word: str, other: str) -> int:
 class Collection:
     """The analysed values of one field of all documents."""
 
-    def __init__(self, docs: list[dict], field: str = "text"):
+    def __init__(self, docs: list[dict], field: str = "text", analyzer=terms):
         self.docs = docs
-        self.counts = {doc["doc_no"]: Counter(terms(doc[field])) for doc in docs}
+        self.counts = {doc["doc_no"]: Counter(analyzer(doc[field])) for doc in docs}
         self.doc_freq = Counter(term for counts in self.counts.values() for term in counts)
         lengths = [counts.total() for counts in self.counts.values() if counts]
         self.size, self.mean_length = len(lengths), sum(lengths) / max(len(lengths), 1)

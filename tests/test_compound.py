@@ -6,13 +6,13 @@ from fnmatch import fnmatchcase
 
 import pytest
 
-from sparkdocs.functions.clauses import STRING_FIELDS, Clause, from_definition, from_query_string
+from sparkdocs.functions.clauses import KEYWORD_FIELDS, STRING_FIELDS, Clause, from_definition, from_query_string
 from sparkdocs.jobs.search import full_query_language_search
 from sparkdocs.operators.compound import search_definitions
 from sparkdocs.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import Collection, edit_distance, listed, terms
-from tests.support import assert_same_rows, tuples
+from tests.support import Tables, assert_same_rows, tuples
 
 QUERY_STRINGS = [
     "spark lake^2.5",
@@ -28,6 +28,7 @@ QUERY_STRINGS = [
     "+the +view_count:[1 TO 40]",
     "view_count:[* TO -1] spark-lake",
     '+the +"!"',
+    "title:lcnesd~3 author:a~3",
 ]
 
 DEFINITIONS = [
@@ -39,7 +40,7 @@ DEFINITIONS = [
     {"bool": {"must": [{"range": {"view_count": {"gt": 0, "lt": 40}}}, {"wildcard": {"doc_id": "c?"}}], "boost": 3}},
 ]
 
-UNREADABLE = ['"open', "(open", "shut)", "colour:red", "a~3", "text:[1 TO 2]", "(" * 25 + "a" + " b)" * 25]
+UNREADABLE = ['"open', "(open", "shut)", "colour:red", "a~0.5", "text:[1 TO 2]"]
 
 
 def spelled(clause: Clause) -> str:
@@ -57,17 +58,21 @@ def spelled(clause: Clause) -> str:
         ("a OR b AND NOT c", False, "(any:a (+any:b -any:c))"),
         ("a b OR c", True, "((+all:a +all:b) all:c)"),
         ('+(a "b c"~2)^3 d~ e~1^2', False, "(+(any:a phrase:b c~2)^3 fuzzy:d~2 fuzzy:e~1^2)"),
-        ("a*b c?d why? ORDER", False, "(pattern:a*b pattern:c?d any:why? any:ORDER)"),
+        ("a*b c?d why? ORDER", False, "(pattern:a*b pattern:c?d pattern:why? any:ORDER)"),
     ],
 )
 def test_query_strings_are_read_with_the_usual_precedence(text, require_all, tree):
     assert spelled(from_query_string(text, "text", require_all)) == tree
 
 
+def analyzer(field: str):
+    return (lambda value: [value.lower()] if value else []) if field in KEYWORD_FIELDS else terms
+
+
 def score(clause: Clause, doc: dict, fields: dict[str, Collection]) -> float | None:
     """The clause's score for one document, or None if it does not hold."""
     field = clause.field
-    held, asked = terms(doc[field] if field in fields else None), terms(clause.text)
+    held, asked = map(analyzer(field), (doc[field] if field in fields else None, clause.text))
     if clause.kind == "group":
         scores = [(child.role, score(child, doc, fields)) for child in clause.children]
         fails = any((role == "must") == (value is None) for role, value in scores if role != "should")
@@ -103,7 +108,7 @@ def test_hits_and_scores_match_a_plain_evaluation(spark, awkward, as_if_huge):
     hits, unreadable = search_definitions(read_table(spark, awkward.folder, "stored_docs"), requests, ["number"])
 
     docs, expected = awkward.rows("stored_docs"), []
-    fields = {name: Collection(docs, name) for name in STRING_FIELDS}
+    fields = {name: Collection(docs, name, analyzer(name)) for name in STRING_FIELDS}
     for number, (definition, indices, doc_types, size) in enumerate(asked):
         in_scope = [doc for doc in docs if listed(doc["index_name"], indices) and listed(doc["doc_type"], doc_types)]
         scores = {doc["doc_no"]: score(from_definition(definition), doc, fields) for doc in in_scope}
@@ -113,6 +118,36 @@ def test_hits_and_scores_match_a_plain_evaluation(spark, awkward, as_if_huge):
     assert sorted(number for number, _ in tuples(unreadable)) == list(range(len(asked), len(asked + broken)))
 
 
+def test_hits_and_reasons_as_a_reader_expects_them(spark, tmp_path):
+    texts = ["red fox", "red hen", "grey owl", "0 8"]
+    strings = {
+        "red AND (NOT fox)": ["red hen"],
+        "owl OR NOT fox": ["red hen", "grey owl", "0 8"],
+        "red AND !fox": ["red hen"],
+        "red AND NOT NOT fox": ["red fox"],
+        "red && fox": ["red fox"],
+        "owl||fox": ["red fox", "grey owl"],
+        "fo?": ["red fox"],
+        '"red fox"~10000': ["red fox"],
+        '"red fox"~99999999999999999999': ["red fox"],
+        "greyish~3": ["grey owl"],
+        "(" * 25 + "owl" + " bat)" * 25: ["grey owl"],
+        "fax~0.8": ["a distance must be a whole number, not 0.8"],
+    }
+    cases = [({"query_string": {"query": text}}, expected) for text, expected in strings.items()]
+    cases += [({"prefix": {"text": "f?"}}, []), ({"prefix": {"doc_id": "d-"}}, texts)]
+    cases += [({"bool": 1}, ["a clause is of an unknown kind or lacks the form of its kind"])]
+    docs = [{"doc_no": number, "doc_id": f"d-{number}", "text": text} for number, text in enumerate(texts)]
+    requests = spark.createDataFrame(
+        [(number, json.dumps(definition), None, None, 10) for number, (definition, _) in enumerate(cases)],
+        "number int, definition string, indices string, doc_types string, size int",
+    )
+    stored = read_table(spark, Tables.write(tmp_path, stored_docs=docs).folder, "stored_docs")
+    hits, unreadable = search_definitions(stored, requests, ["number"])
+    found = [(number, texts[doc_no]) for number, _, doc_no, _ in tuples(hits)] + tuples(unreadable)
+    assert_same_rows(found, [(number, text) for number, (_, expected) in enumerate(cases) for text in expected])
+
+
 def test_plain_words_rank_as_in_multi_search(spark, sample):
     found = {row[:4]: row[4:] for row in tuples(full_query_language_search(spark, sample.folder))}
     items = brute_force.multi_search_items(sample)
@@ -122,6 +157,8 @@ def test_plain_words_rank_as_in_multi_search(spark, sample):
     for *place, doc_no, value in expected:
         found_no, found_value = found[("multi_search", *place)]
         assert found_no == doc_no and math.isclose(found_value, value)
-    saved_hits = {(key[1], doc_no) for key, (doc_no, _) in found.items() if key[0] == "saved"}
+    # A query that only forbids finds the rest here, but nothing in the simple syntax.
+    forbidding = {row["saved_id"] for row in sample.saved("syntax") if all(w[0] == "-" for w in row["q"].split())}
+    saved_hits = {(key[1], hit[0]) for key, hit in found.items() if key[0] == "saved" and key[1] not in forbidding}
     matches = {*brute_force.query_string_search(sample), *brute_force.json_query_search(sample)}
     assert saved_hits and saved_hits <= matches
