@@ -3,6 +3,10 @@
 Each reads its log as a stream of files, catches up with what has arrived, and returns the current
 result. Run it again with the same output folder to continue where it stopped. To run without end,
 start the ``writer`` of the matching function in :mod:`sparkdocs.streaming` instead.
+
+After each run, the subfolder ``as-of-N`` of the output folder holds the results after N micro-batches
+as ordinary tables. For the streams that maintain the store that includes a complete ``stored_docs``,
+which any batch job can take as its input; the others write ``result``.
 """
 
 from datetime import timedelta
@@ -12,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkdocs.jobs.run import Run
 from sparkdocs.sources.schemas import ADDRESS
 from sparkdocs.streaming import lifetimes, monitoring, stores
+from sparkdocs.streaming.live_table import LiveResult, finished_batches
 
 FILES_PER_BATCH = 1_000
 
@@ -23,7 +28,7 @@ def bulk_load_stream(
     run = Run("bulk_load_stream", spark, input_dir, output_dir)
     calls = run.stream("bulk_requests", files_per_batch)
     live = stores.follow_bulk_calls(calls, run.table("stored_docs"), run.stream_folder())
-    return live.catch_up().select(*ADDRESS, "title", "text", "last_request_id")
+    return _catch_up(run, live).select(*ADDRESS, "title", "text", "last_request_id")
 
 
 def write_log_stream(
@@ -33,7 +38,7 @@ def write_log_stream(
     run = Run("write_log_stream", spark, input_dir, output_dir)
     changes = run.stream("doc_changes", files_per_batch)
     live = stores.follow_write_log(changes, run.table("stored_docs"), run.stream_folder())
-    return live.catch_up().select(*ADDRESS, "doc_version", "title", "text", "view_count")
+    return _catch_up(run, live).select(*ADDRESS, "doc_version", "title", "text", "view_count")
 
 
 def create_once_stream(
@@ -43,7 +48,7 @@ def create_once_stream(
     run = Run("create_once_stream", spark, input_dir, output_dir)
     changes = run.stream("doc_changes", files_per_batch)
     live = stores.follow_creates(changes, run.table("stored_docs"), run.stream_folder())
-    return live.catch_up().select(*ADDRESS, "seq", "title", "text")
+    return _catch_up(run, live).select(*ADDRESS, "seq", "title", "text")
 
 
 def create_within_delay_stream(
@@ -58,7 +63,7 @@ def create_within_delay_stream(
     run = Run("create_within_delay_stream", spark, input_dir, output_dir, delay_hours, disorder_hours)
     changes = run.stream("doc_changes", files_per_batch)
     delay, disorder = timedelta(hours=delay_hours), timedelta(hours=disorder_hours)
-    return lifetimes.follow_spaced_creates(changes, run.stream_folder(), delay, disorder).catch_up()
+    return _catch_up(run, lifetimes.follow_spaced_creates(changes, run.stream_folder(), delay, disorder))
 
 
 def version_stream(
@@ -67,7 +72,7 @@ def version_stream(
     """Keep the newest outside version of each document from a stream that arrives out of order."""
     run = Run("version_stream", spark, input_dir, output_dir)
     changes = run.stream("doc_changes", files_per_batch)
-    return stores.follow_external_versions(changes, run.table("stored_docs"), run.stream_folder()).catch_up()
+    return _catch_up(run, stores.follow_external_versions(changes, run.table("stored_docs"), run.stream_folder()))
 
 
 def expire_stream(
@@ -75,7 +80,7 @@ def expire_stream(
 ) -> DataFrame:
     """Expire streamed documents as event time passes their time to live, unless a later write renews them."""
     run = Run("expire_stream", spark, input_dir, output_dir)
-    return lifetimes.follow_expiry(run.stream("doc_changes", files_per_batch), run.stream_folder()).catch_up()
+    return _catch_up(run, lifetimes.follow_expiry(run.stream("doc_changes", files_per_batch), run.stream_folder()))
 
 
 def percolate_stream(
@@ -84,7 +89,7 @@ def percolate_stream(
     """Raise an alert for each arriving document and each registered query that matches it."""
     run = Run("percolate_stream", spark, input_dir, output_dir)
     changes = run.stream("doc_changes", files_per_batch)
-    return monitoring.follow_alerts(changes, run.live_table("registered_queries"), run.stream_folder()).catch_up()
+    return _catch_up(run, monitoring.follow_alerts(changes, run.live_table("registered_queries"), run.stream_folder()))
 
 
 def term_dictionary_stream(
@@ -93,7 +98,7 @@ def term_dictionary_stream(
     """Keep the term statistics of each index current as documents are written and deleted."""
     run = Run("term_dictionary_stream", spark, input_dir, output_dir)
     changes = run.stream("doc_changes", files_per_batch)
-    return monitoring.follow_term_dictionary(changes, run.table("stored_docs"), run.stream_folder()).catch_up()
+    return _catch_up(run, monitoring.follow_term_dictionary(changes, run.table("stored_docs"), run.stream_folder()))
 
 
 def search_stats_stream(
@@ -102,4 +107,14 @@ def search_stats_stream(
     """Track arriving searches per hour and statistics tag, and how many of them find nothing."""
     run = Run("search_stats_stream", spark, input_dir, output_dir)
     requests = run.stream("search_requests", files_per_batch)
-    return monitoring.follow_search_stats(requests, run.table("stored_docs"), run.stream_folder()).catch_up()
+    return _catch_up(run, monitoring.follow_search_stats(requests, run.table("stored_docs"), run.stream_folder()))
+
+
+def _catch_up(run: Run, live: LiveResult) -> DataFrame:
+    result = live.catch_up()
+    if run.is_durable:
+        folder = f"as-of-{finished_batches(run.spark, run.output_dir)}"
+        results = live.tables if "stored_docs" in live.tables else {**live.tables, "result": live.current}
+        for name, read in results.items():
+            run.write(f"{folder}/{name}", read())
+    return result

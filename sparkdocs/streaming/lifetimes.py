@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkdocs.functions.columns import holds, is_filled
 from sparkdocs.functions.times import as_instant, expiry_time, timestamp
+from sparkdocs.plans.balance import join_skewed
 from sparkdocs.sources.schemas import ADDRESS
 from sparkdocs.streaming.live_table import LiveResult, LiveTable, each_batch, keep_last
 
@@ -44,16 +45,17 @@ def follow_spaced_creates(changes: DataFrame, folder: str, delay: timedelta, dis
     """The creates that are not repeats: none of the same address arrived less than ``delay`` before.
 
     State is bounded, since the watermark on ``received_at`` forgets an address soon after its delay.
-    Rows may reach the stream up to ``disorder`` out of their order of arrival; later ones may be lost.
+    Rows may reach the stream up to ``disorder`` out of their order of arrival. Those that come too
+    late to be judged are kept in the table ``late``.
 
     Time is cut into periods of one delay. Only an address's first create in a period can pass, and it
     does unless the period before ended with a create too close to it. Both come from one windowed
     aggregation, so a flood of repeats is reduced before the shuffle and batches do not matter.
     """
     period = int(delay.total_seconds())
+    sent = changes.where((F.col("op") == "create") & is_filled("doc_id"))
     creates = (
-        changes.where((F.col("op") == "create") & is_filled("doc_id"))
-        .withColumn("arrival", as_instant(F.col("received_at")))
+        sent.withColumn("arrival", as_instant(F.col("received_at")))
         .withWatermark("arrival", f"{int(disorder.total_seconds())} seconds")
         .withColumn("span", F.window("arrival", f"{2 * period} seconds", f"{period} seconds"))
     )
@@ -72,13 +74,21 @@ def follow_spaced_creates(changes: DataFrame, folder: str, delay: timedelta, dis
             holds(F.col("first.received_at") - F.col("previous") < F.lit(delay)).alias("repeat"),
         )
     )
+    columns, group = [*ADDRESS, "seq", "received_at", "title", "text"], [*ADDRESS, "period"]
+    own_period = (F.floor(F.unix_seconds(as_instant(F.col("received_at"))) / period) + 1) * period
+    arrivals = sent.select(*ADDRESS, own_period.alias("period"), "seq", "received_at", "doc.title", "doc.text")
     schema = candidates.selectExpr("*", "0L AS batch_no").schema
-    decided = LiveTable(changes.sparkSession, f"{folder}/creates", schema, keep_last([*ADDRESS, "period"], "batch_no"))
+    decided = LiveTable(changes.sparkSession, f"{folder}/creates", schema, keep_last(group, "batch_no"))
+    late = LiveTable(changes.sparkSession, f"{folder}/late", arrivals.select(columns).schema, DataFrame.distinct)
 
     def handle(batch_no: int, batch: DataFrame) -> None:
-        decided.commit(batch_no, batch.withColumn("batch_no", F.lit(batch_no)))
+        # The aggregation reports every group that it let a row into, so the other rows were too late.
+        judged = batch.where("repeat IS NOT NULL")
+        late.commit(batch_no, join_skewed(batch.where("repeat IS NULL"), judged, group, "left_anti"))
+        decided.commit(batch_no, judged.withColumn("batch_no", F.lit(batch_no)))
 
     return LiveResult(
-        each_batch(candidates, folder, handle).outputMode("update"),
-        lambda: decided.read().where("NOT repeat").select(*ADDRESS, "seq", "received_at", "title", "text"),
+        each_batch(candidates.unionByName(arrivals, allowMissingColumns=True), folder, handle).outputMode("update"),
+        lambda: decided.read().where("NOT repeat").select(columns),
+        {"late": late.read},
     )

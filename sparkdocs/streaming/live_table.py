@@ -1,8 +1,8 @@
 """Result tables that a stream keeps current, exactly once, on plain Parquet."""
 
 import posixpath
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,15 @@ from pyspark.sql.types import StructType
 
 from sparkdocs.functions.columns import ColumnOrName
 from sparkdocs.plans.ranking import last_per_key
-from sparkdocs.plans.scratch import scratch_path, scratch_scope
-from sparkdocs.sources import files, tables
+from sparkdocs.plans.scratch import materialize, scratch_path, scratch_scope
+from sparkdocs.sources import files, keyed, tables
 
 # This many parts are combined into one, and as many of those into the next larger one.
 _PARTS_PER_LEVEL = 8
 
+# Replaced parts are kept for this many batches, for readers that are under way and for a replayed batch.
+_GRACE_BATCHES = 2
+
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -41,13 +44,19 @@ class LiveTable:
 
     A batch writes only its own rows, so its cost does not grow with the table. Parts appear whole or
     not at all and are named by their batches, so a replayed batch changes nothing. Runs of parts are
-    combined into larger ones, which keeps the number that a reader needs logarithmic.
+    combined into larger ones, which keeps the number that a reader needs logarithmic. If the table
+    has ``keys``, those larger parts are laid out for looking them up.
+
+    A part is removed some batches after a larger one has replaced it, but only by the run that
+    wrote it. So a DataFrame from :meth:`read` should be used soon.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     combine: Combine = keep_all
+    keys: Sequence[str] = ()
+    _own_parts: set[str] = field(default_factory=set, init=False)
 
     def commit(self, batch_no: int, rows: DataFrame) -> None:
         """Merge the rows of a batch into the table, unless an earlier attempt did."""
@@ -55,8 +64,9 @@ class LiveTable:
         span = _PARTS_PER_LEVEL
         while batch_no and batch_no % span == 0:
             first = batch_no - span + 1
-            self._publish(first, batch_no, self._scan(self._parts(first, batch_no + 1)))
+            self._publish(first, batch_no, self._scan(self._parts(first, batch_no + 1)), self.keys)
             span *= _PARTS_PER_LEVEL
+        self._retire(batch_no - _GRACE_BATCHES)
 
     def read(self) -> DataFrame:
         """The table as of its last committed batch."""
@@ -67,10 +77,31 @@ class LiveTable:
         """What earlier batches wrote, not yet combined, so that a filter can come first."""
         return self._scan(self._parts(0, batch_no))
 
-    def _publish(self, first: int, last: int, rows: DataFrame) -> None:
+    def look_up(self, wanted: DataFrame, batch_no: int) -> DataFrame:
+        """The :meth:`rows_before` a batch whose key occurs in ``wanted``, from only the files that can hold them."""
+        rows = self._scan(keyed.paths_for(self._parts(0, batch_no), self.keys, wanted))
+        return keyed.with_keys_of(wanted, rows, self.keys)
+
+    def _publish(self, first: int, last: int, rows: DataFrame, keys: Sequence[str] = ()) -> None:
         part = posixpath.join(self.path, f"{first:010d}-{last:010d}")
-        columns = self._scan([]).schema.toNullable()
-        tables.publish(self.spark, part, self.combine(rows).to(columns).write.parquet)
+        combined = self.combine(rows).to(self._scan([]).schema.toNullable())
+
+        def write(folder: str) -> None:
+            if keys:
+                keyed.write_keyed(combined, keys, folder, rows.count())
+            else:
+                combined.write.parquet(folder)
+            self._own_parts.add(part)
+
+        tables.publish(self.spark, part, write)
+
+    def _retire(self, batch_no: int) -> None:
+        """Remove the parts of this run that had been replaced by the end of a batch."""
+        finished = {part for part in self._own_parts if int(part.rpartition("-")[2]) <= batch_no}
+        for part in finished and finished - set(self._parts(0, batch_no + 1)):
+            system, location = files.locate(self.spark, part)
+            system.delete(location, True)
+            self._own_parts.remove(part)
 
     def _parts(self, start: int, stop: int | None) -> list[str]:
         """The fewest parts that hold each batch from ``start`` up to ``stop`` once."""
@@ -94,11 +125,13 @@ class LiveTable:
 class LiveResult:
     """A stream that is ready to start, and the result that it maintains.
 
-    Start ``writer`` with any trigger. ``current`` may be called at any time, also while it runs.
+    Start ``writer`` with any trigger. ``current`` may be called at any time, also while it runs. So
+    may the functions in ``tables``, which give further results by name, such as the whole ``stored_docs``.
     """
 
     writer: DataStreamWriter
     current: Callable[[], DataFrame]
+    tables: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result."""
@@ -121,5 +154,17 @@ def each_batch(stream: DataFrame, folder: str, handle: Callable[[int, DataFrame]
             batch.write.parquet(path)
             handle(batch_id + 1, spark.read.schema(batch.schema).parquet(path))
 
-    progress = posixpath.join(folder, "progress")
-    return stream.writeStream.foreachBatch(handle_stored).option("checkpointLocation", progress)
+    return stream.writeStream.foreachBatch(handle_stored).option("checkpointLocation", f"{folder}/progress")
+
+
+def finished_batches(spark: SparkSession, folder: str) -> int:
+    """How many micro-batches the stream of :func:`each_batch` has finished in all its runs."""
+    names = files.children(spark, f"{folder}/progress/commits")
+    return max((int(name) + 1 for name in names if name.isdigit()), default=0)
+
+
+def unseen(batch: DataFrame, earlier: DataFrame, number: str) -> DataFrame:
+    """One row for each ``number`` that ``earlier`` lacks. Numbers rise with time, so its old files are skipped."""
+    lowest, highest = batch.agg(F.min(number), F.max(number)).first()
+    seen = earlier.where(F.col(number).between(lowest, highest)).select(number)
+    return materialize(batch.dropDuplicates([number]).join(seen, number, "left_anti"))

@@ -1,56 +1,71 @@
 """Alerts and statistics over streams of documents and searches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkdocs.functions.text import terms
+from sparkdocs.functions.text import distinct_terms, labelled, terms
 from sparkdocs.functions.times import hour_start
 from sparkdocs.operators import percolate
 from sparkdocs.operators.counts import count_hits
 from sparkdocs.operators.matching import scope, words
-from sparkdocs.operators.postings import build_postings, count_terms
-from sparkdocs.operators.snapshots import index_or_delete, stored_at
+from sparkdocs.operators.postings import Postings, build_postings, count_terms
+from sparkdocs.operators.snapshots import index_or_delete
 from sparkdocs.plans.scratch import materialize
+from sparkdocs.sources.keyed import Lookup
 from sparkdocs.sources.schemas import ADDRESS
-from sparkdocs.streaming.live_table import LiveResult, LiveTable, add_up, each_batch, keep_last
+from sparkdocs.streaming.live_table import LiveResult, LiveTable, add_up, each_batch, keep_last, unseen
 
 
 def follow_alerts(changes: DataFrame, registered: DataFrame, folder: str) -> LiveResult:
     """An alert for each arriving document and each query, registered by then, that matches it.
 
-    A retry must not alert again however late it comes, so the state store keeps every ``seq`` seen.
+    The queries are filed under their terms once, and a batch meets only those that share one with it.
+    A retry does not alert again, however late it comes.
     """
     schema = "seq bigint, query_id bigint, sent_at timestamp_ntz, query_name string"
     alerts = LiveTable(registered.sparkSession, f"{folder}/alerts", schema)
+    seen = LiveTable(registered.sparkSession, f"{folder}/seen", "seq bigint")
+
+    def each_term(text: str) -> Column:
+        return F.explode(labelled(distinct_terms(text), "index_name")).alias("term")
+
+    by_term = Lookup.of(materialize(registered.select("*", each_term("q"))), ["term"])
 
     def handle(batch_no: int, batch: DataFrame) -> None:
-        alerts.commit(batch_no, percolate.alerts(batch, registered))
+        sent = unseen(percolate.sent_documents(batch), seen.rows_before(batch_no), "seq")
+        concerned = materialize(by_term.at(sent.select(each_term("text"))).drop("term").distinct())
+        alerts.commit(batch_no, percolate.alerts(sent, concerned))
+        seen.commit(batch_no, sent)
 
-    return LiveResult(each_batch(percolate.sent_documents(changes), folder, handle), alerts.read)
+    return LiveResult(each_batch(changes.where("op IN ('index', 'create')"), folder, handle), alerts.read)
 
 
 def follow_search_stats(requests: DataFrame, stored: DataFrame, folder: str) -> LiveResult:
     """Per hour and ``stats_tag``, the ``search_count`` and the ``no_hit_count`` of distinct searches.
 
-    The store is analysed once at the start, and every batch is counted against those postings.
+    The store is analysed once at the start, and every batch reads only the postings of its terms.
     """
     bucket = ["hour_start", "stats_tag"]
     schema = "hour_start timestamp_ntz, stats_tag string, search_count bigint, no_hit_count bigint"
     stats = LiveTable(stored.sparkSession, f"{folder}/stats", schema, add_up(bucket))
-    postings = build_postings(stored, scored=False)
+    seen = LiveTable(stored.sparkSession, f"{folder}/seen", "search_id bigint")
+    by_term = Lookup.of(build_postings(stored, scored=False).rows, ["term"])
 
     def handle(batch_no: int, batch: DataFrame) -> None:
-        searches = batch.select(
+        fresh = unseen(batch, seen.rows_before(batch_no), "search_id")
+        searches = fresh.select(
             "search_id",
             hour_start(F.col("sent_at")).alias("hour_start"),
             F.coalesce("stats_tag", F.lit("")).alias("stats_tag"),
             *words(null_finds_all=True),
             *scope(),
         )
-        totals = count_hits(postings.narrowed_to(searches), searches, ["search_id", *bucket])
+        postings = Postings.of(materialize(by_term.at(searches.select(F.explode("terms").alias("term")))))
+        totals = count_hits(postings, searches, ["search_id", *bucket])
         stats.commit(batch_no, totals.selectExpr(*bucket, "1 AS search_count", "IF(total = 0, 1, 0) AS no_hit_count"))
+        seen.commit(batch_no, fresh)
 
-    return LiveResult(each_batch(requests.dropDuplicates(["search_id"]), folder, handle), stats.read)
+    return LiveResult(each_batch(requests, folder, handle), stats.read)
 
 
 def follow_term_dictionary(changes: DataFrame, stored: DataFrame, folder: str) -> LiveResult:
@@ -61,16 +76,17 @@ def follow_term_dictionary(changes: DataFrame, stored: DataFrame, folder: str) -
     """
     spark = stored.sparkSession
     writes = index_or_delete(changes).selectExpr(*ADDRESS, "seq", "IF(op = 'index', doc.text, NULL) AS text")
-    texts = LiveTable(spark, f"{folder}/texts", writes.schema, keep_last(ADDRESS, "seq"))
+    texts = LiveTable(spark, f"{folder}/texts", writes.schema, keep_last(ADDRESS, "seq"), ADDRESS)
+    beginning = Lookup.of(stored.select(*ADDRESS, "text"), ADDRESS, f"{folder}/start")
     schema = "index_name string, term string, doc_freq bigint, total_freq bigint"
     dictionary = LiveTable(spark, f"{folder}/dictionary", schema, add_up(["index_name", "term"]))
     dictionary.commit(0, _signed_counts(stored.withColumn("sign", F.lit(1))))
 
     def handle(batch_no: int, batch: DataFrame) -> None:
         arrived = texts.combine(batch)
-        earlier = texts.combine(stored_at(texts.rows_before(batch_no), batch))
+        earlier = texts.combine(texts.look_up(batch, batch_no))
         written = earlier.select(*ADDRESS, F.struct("seq", "text").alias("written"))
-        original = stored_at(stored, batch).select(*ADDRESS, F.struct("text").alias("original"))
+        original = beginning.at(batch).select(*ADDRESS, F.struct("text").alias("original"))
         newer = materialize(
             arrived.join(written, list(ADDRESS), "left")
             .where("written IS NULL OR seq > written.seq")

@@ -2,20 +2,23 @@
 
 The starting snapshot is never rewritten. The current store is that snapshot with a live table of the
 written addresses laid over it. Each function keeps its tables and progress under ``folder``, and
-resumes when it is given the same folder again.
+resumes when it is given the same folder again. A large snapshot is copied there once, laid out by
+address, so that a batch reads only the files that its addresses can be in.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkdocs.operators import bulk
-from sparkdocs.operators.snapshots import WHOLE_DOCUMENT, index_or_delete, stored_at, whole_writes
+from sparkdocs.operators.snapshots import WHOLE_DOCUMENT, index_or_delete, replace_documents, whole_writes
 from sparkdocs.operators.write_log import read_writes, replay
-from sparkdocs.operators.writes import first_creates
+from sparkdocs.operators.writes import first_creates, index_and_delete
 from sparkdocs.plans.balance import join_skewed
+from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.plans.scratch import materialize
+from sparkdocs.sources.keyed import Lookup
 from sparkdocs.sources.schemas import ADDRESS
-from sparkdocs.streaming.live_table import LiveResult, LiveTable, each_batch, keep_last
+from sparkdocs.streaming.live_table import LiveResult, LiveTable, each_batch, keep_last, unseen
 
 
 def follow_bulk_calls(calls: DataFrame, stored: DataFrame, folder: str) -> LiveResult:
@@ -27,6 +30,9 @@ def follow_bulk_calls(calls: DataFrame, stored: DataFrame, folder: str) -> LiveR
     original = stored.select(*ADDRESS, *WHOLE_DOCUMENT, F.lit(None).cast("long").alias("request_id"))
     item_schema = original.selectExpr("*", "0 AS item_no", "'' AS op").schema
     items = LiveTable(spark, f"{folder}/written", item_schema, keep_last(ADDRESS, bulk.item_order()))
+    # Versions count all items, also those that lost, so a short record of each is kept.
+    step_schema = items.read().drop(*WHOLE_DOCUMENT).schema
+    steps = LiveTable(spark, f"{folder}/steps", step_schema)
     quarantine = LiveTable(
         spark, f"{folder}/quarantine", "request_id bigint, item_no int, reason string", DataFrame.distinct
     )
@@ -34,47 +40,61 @@ def follow_bulk_calls(calls: DataFrame, stored: DataFrame, folder: str) -> LiveR
     def handle(batch_no: int, batch: DataFrame) -> None:
         parsed = bulk.parse_calls(batch)
         quarantine.commit(batch_no, bulk.rejects(parsed))
+        steps.commit(batch_no, bulk.valid_items(parsed))
         items.commit(batch_no, bulk.valid_items(parsed))
 
     def current() -> DataFrame:
         return _overlay(original, items.read(), "op = 'index'").withColumnRenamed("request_id", "last_request_id")
 
-    return LiveResult(each_batch(calls, folder, handle), current)
+    def snapshot() -> DataFrame:
+        return index_and_delete(stored, steps.read().join(items.read(), step_schema.names, "left"), bulk.item_order())
+
+    tables = {"quarantine": quarantine.read, "stored_docs": snapshot}
+    return LiveResult(each_batch(calls, folder, handle), current, tables)
 
 
 def follow_write_log(changes: DataFrame, stored: DataFrame, folder: str) -> LiveResult:
     """The store under a stream of index, create, update and delete requests, applied in ``seq`` order.
 
-    An address usually continues from its current document. But a late write can change the fate of
-    every write after it, so such an address is replayed from the snapshot and its kept history.
+    Each batch saves the state of the addresses that it writes, and the next usually continues from
+    there. Retries are dropped first. A late write can change the fate of every write after it, so its
+    address goes back to the last state before it, and replays only the history since then.
     """
     spark = stored.sparkSession
     original = stored.drop("doc_no")
+    beginning = Lookup.of(original, ADDRESS, f"{folder}/start")
     writes = read_writes(changes).drop("received_at", "percolate")
-    history = LiveTable(spark, f"{folder}/history", writes.schema)
-    document_schema = original.selectExpr("*", "0L AS last_seq", "0L AS batch_no").schema
-    documents = LiveTable(spark, f"{folder}/written", document_schema, keep_last(ADDRESS, "batch_no"))
-
-    def at(addresses: DataFrame, rows: DataFrame) -> DataFrame:
-        return join_skewed(rows, addresses.select(*ADDRESS), ADDRESS, "left_semi")
+    history = LiveTable(spark, f"{folder}/history", writes.schema, keys=ADDRESS)
+    state_schema = original.selectExpr("*", "0L AS first_seq", "0L AS last_seq", "0L AS batch_no").schema
+    states = LiveTable(spark, f"{folder}/states", state_schema, keys=ADDRESS)
 
     def handle(batch_no: int, batch: DataFrame) -> None:
-        touched = batch.groupBy(*ADDRESS).agg(F.min("seq").alias("first_seq"), F.max("seq").alias("top_seq"))
-        known = documents.combine(at(touched, documents.rows_before(batch_no)))
-        touched = materialize(touched.join(known.select(*ADDRESS, F.struct("*").alias("known")), list(ADDRESS), "left"))
-        continued = touched.where("first_seq > known.last_seq AND known.doc_version IS NOT NULL").select("known.*")
-        restarted = at(touched.where("known IS NULL OR first_seq <= known.last_seq"), original)
-        repeated = at(touched.where("first_seq <= known.last_seq"), history.rows_before(batch_no))
-        start = materialize(restarted.unionByName(continued.select(*original.columns)))
-        result = replay(start, batch.unionByName(repeated)).snapshot
-        last_seq = F.greatest("top_seq", "known.last_seq").alias("last_seq")
-        marks = touched.select(*ADDRESS, last_seq, F.lit(batch_no).alias("batch_no"))
-        history.commit(batch_no, batch)
-        documents.commit(batch_no, marks.join(result, list(ADDRESS), "left"))
-
-    return LiveResult(
-        each_batch(writes, folder, handle), lambda: _overlay(original, documents.read(), "doc_version IS NOT NULL")
-    )
+        fresh = unseen(batch, history.rows_before(batch_no), "seq")
+        touched = fresh.groupBy(*ADDRESS).agg(F.min("seq").alias("first_seq"), F.max("seq").alias("top_seq"))
+        points = _resume_points(touched, states.look_up(fresh, batch_no))
+        continued = points.where("state.doc_version IS NOT NULL").select("state.*").select(*original.columns)
+        start = materialize(beginning.at(points.where("state IS NULL")).union(continued))
+        late = points.where("first_seq < known_seq").selectExpr(*ADDRESS, "state.last_seq AS since")
+        earliest = late.agg(F.min(F.struct("since"))["since"]).first()[0]
+        earlier = history.look_up(late, batch_no).where("true" if earliest is None else f"seq > {earliest}")
+        repeated = join_skewed(earlier, late, ADDRESS).where("since IS NULL OR seq > since").drop("since")
+        result = replay(start, fresh.unionByName(materialize(repeated))).snapshot
+        last_seq = F.greatest("top_seq", "known_seq").alias("last_seq")
+        marks = points.select(*ADDRESS, "first_seq", last_seq, F.lit(batch_no).alias("batch_no"))
+        history.commit(batch_no, fresh)
+        states.commit(batch_no, marks.join(result, list(ADDRESS), "left"))
+
+    def written() -> DataFrame:
+        return last_per_key(states.read(), ADDRESS, "batch_no")
+
+    def snapshot() -> DataFrame:
+        is_deleted = F.expr("patch IS NOT NULL AND patch.doc_version IS NULL")
+        return replace_documents(stored, written(), F.col("patch.doc_version"), is_deleted)
+
+    def current() -> DataFrame:
+        return _overlay(original, written(), "doc_version IS NOT NULL")
+
+    return LiveResult(each_batch(writes, folder, handle), current, {"stored_docs": snapshot})
 
 
 def follow_creates(changes: DataFrame, stored: DataFrame, folder: str) -> LiveResult:
@@ -82,10 +102,12 @@ def follow_creates(changes: DataFrame, stored: DataFrame, folder: str) -> LiveRe
     creates = changes.where("op = 'create'")
     schema = whole_writes(creates, "create").schema
     created = LiveTable(stored.sparkSession, f"{folder}/created", schema, keep_last(ADDRESS, F.bitwise_not("seq")))
-    return LiveResult(
-        each_batch(creates, folder, lambda batch_no, batch: created.commit(batch_no, first_creates(stored, batch))),
-        created.read,
-    )
+    taken = Lookup.of(stored.select(*ADDRESS), ADDRESS, f"{folder}/start")
+
+    def handle(batch_no: int, batch: DataFrame) -> None:
+        created.commit(batch_no, first_creates(taken.at(batch), batch))
+
+    return LiveResult(each_batch(creates, folder, handle), created.read)
 
 
 def follow_external_versions(changes: DataFrame, stored: DataFrame, folder: str) -> LiveResult:
@@ -102,14 +124,29 @@ def follow_external_versions(changes: DataFrame, stored: DataFrame, folder: str)
     )
     precedence = F.struct("doc_version", F.isnull("seq"), F.bitwise_not("seq"))
     newest = LiveTable(stored.sparkSession, f"{folder}/newest", writes.schema, keep_last(ADDRESS, precedence))
+    original = Lookup.of(stored.select(*ADDRESS, "doc_version", "text"), ADDRESS, f"{folder}/start")
 
     def handle(batch_no: int, batch: DataFrame) -> None:
-        rivals = stored_at(stored, batch).selectExpr(*ADDRESS, "doc_version", "NULL", "false", "text")
+        rivals = original.at(batch).selectExpr(*ADDRESS, "doc_version", "NULL", "false", "text")
         newest.commit(batch_no, batch.union(rivals))
 
     return LiveResult(each_batch(writes, folder, handle), newest.read)
 
 
+def _resume_points(touched: DataFrame, states: DataFrame) -> DataFrame:
+    """Each touched address with its ``known_seq`` so far, and the latest ``state`` that its new writes all follow.
+
+    A state is of no use once a later batch has brought a write that belongs before its last one.
+    """
+    later = Window.partitionBy(*ADDRESS).orderBy(F.desc("batch_no")).rowsBetween(Window.unboundedPreceding, -1)
+    states = states.select(*ADDRESS, F.struct("*").alias("state"), F.min("first_seq").over(later).alias("next_seq"))
+    state = F.expr("IF(state.last_seq < least(first_seq, next_seq), state, NULL)")
+    options = touched.join(states, list(ADDRESS), "left")
+    options = options.withColumns({"known": F.col("state.last_seq"), "state": state})
+    best = last_per_key(options, ADDRESS, F.coalesce("state.batch_no", F.lit(0)), F.max("known").alias("known_seq"))
+    return materialize(best.drop("known", "next_seq"))
+
+
 def _overlay(original: DataFrame, written: DataFrame, is_present: str) -> DataFrame:
     untouched = original.join(written, list(ADDRESS), "left_anti")
     return untouched.unionByName(written.where(is_present).select(*original.columns))

@@ -7,7 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sparkdocs.jobs import streams
+from sparkdocs.jobs.search import search_batch
+from sparkdocs.session import configured
+from sparkdocs.settings import LOOKUP_FILE_ROWS
+from sparkdocs.sources.keyed import Lookup
 from sparkdocs.sources.tables import stream_table
+from sparkdocs.streaming import stores
 from sparkdocs.streaming.lifetimes import follow_spaced_creates
 from sparkdocs.streaming.live_table import LiveTable, add_up
 from tests.expected import JOBS, expected_rows
@@ -15,10 +20,17 @@ from tests.support import Tables, assert_same_rows, tuples, write_file
 
 STREAMS = [name for name, job in JOBS.items() if job.__module__ == streams.__name__]
 LOGS = {"bulk_load_stream": "bulk_requests", "search_stats_stream": "search_requests"}
+BATCH_FORMS = {"bulk_load_stream": "bulk_load", "write_log_stream": "write_log_replay"}
 
 NOON = datetime(2025, 1, 1, 12)
 
 
+@pytest.fixture(autouse=True)
+def small_lookup_files(spark):
+    with configured(spark, {LOOKUP_FILE_ROWS.key: 100}):
+        yield
+
+
 def arrive(tables: Tables, log: str, number: int, rows: list[dict]) -> None:
     """Add a file to a log. Its time puts it after the files with lower numbers."""
     path = tables.path / f"{log}.parquet" / f"part-{number}.parquet"
@@ -56,6 +68,12 @@ def test_batches_and_a_crash_do_not_change_the_result(spark, awkward, tmp_path,
 
     arrive(growing, log, 3, rows[2 * third :])
     assert_same_rows(JOBS[name](spark, growing.folder, output, files_per_batch=1), expected_rows(name, awkward))
+    published = Tables(max(output.glob("as-of-*")))
+    if name in BATCH_FORMS:
+        JOBS[BATCH_FORMS[name]](spark, awkward.folder, tmp_path / "batch")
+        assert_same_rows(published.sql("FROM stored_docs"), Tables(tmp_path / "batch").sql("FROM stored_docs"))
+    else:
+        assert_same_rows(published.sql("FROM result"), expected_rows(name, awkward))
 
 
 def test_documents_expire_as_the_clock_advances_and_can_be_renewed(spark, tmp_path):
@@ -88,8 +106,62 @@ def test_the_state_of_spaced_creates_stays_bounded(spark, tmp_path):
 def test_a_live_table_combines_old_parts_and_ignores_replays(spark, tmp_path):
     table = LiveTable(spark, str(tmp_path), "key string, total bigint", add_up(["key"]))
     assert table.read().isEmpty()
-    for batch_no in [*range(11), 8, 10]:
+    for batch_no in [*range(9), 8, 9, 10, 10]:
         table.commit(batch_no, spark.sql(f"SELECT 'a' AS key, {2**batch_no} AS total"))
+        if batch_no == 8:
+            assert table.rows_before(8).count() == 8
     assert tuples(table.read()) == [("a", 2**11 - 1)]
     assert sorted(total for _, total in tuples(table.rows_before(10))) == [1, 2**9 - 2, 2**9]
-    assert table.rows_before(8).count() == 8
+    assert Tables(tmp_path).sql(f"SELECT count(*), sum(total) FROM '{tmp_path}/*/*.parquet'") == [(4, 2**11 - 1)]
+
+
+def test_lookups_read_only_the_files_of_their_keys_and_a_run_removes_only_its_own_parts(spark, tmp_path):
+    wanted = spark.range(7, 8)
+    found = Lookup.of(spark.range(1_500), ["id"]).at(wanted)
+    assert tuples(found) == [(7,)] and spark.read.parquet(*found.inputFiles()).count() < 150
+    first, resumed = (LiveTable(spark, str(tmp_path), "id bigint", keys=["id"]) for _ in range(2))
+    for batch_no in range(1, 11):
+        (first if batch_no < 3 else resumed).commit(batch_no, spark.range(batch_no, 1_500, 10, 1))
+    found = resumed.look_up(wanted, 9)
+    assert tuples(found) == [(7,)] and spark.read.parquet(*found.inputFiles()).count() < 150
+    spans = [tuple(map(int, part.name.split("-"))) for part in sorted(tmp_path.glob("0*"))]
+    assert spans == [(1, 1), (1, 8), (2, 2), (9, 9), (10, 10)]
+
+
+def test_retries_and_late_writes_do_not_replay_the_whole_history_of_a_hot_address(spark, tmp_path, monkeypatch):
+    def visit(seq: int) -> dict:
+        return change(seq, "update", "hot", 0, script="view_count = 0" if seq == 850 else "view_count += 1")
+
+    def counting_replay(start, writes):
+        replayed.append(writes.count())
+        return replay(start, writes)
+
+    growing = Tables.write(tmp_path / "in", stored_docs=[{**change(0, "", "hot", 0), "doc_no": 1, "doc_version": 1}])
+    for number in range(10):
+        own = [seq for seq in range(100 * number, 100 * number + 100) if seq != 850]
+        arrive(growing, "doc_changes", number, list(map(visit, [*own, 3, *[850] * (number == 9)])))
+    replay, replayed = stores.replay, []
+    monkeypatch.setattr(stores, "replay", counting_replay)
+    result = streams.write_log_stream(spark, growing.folder, files_per_batch=1)
+    assert tuples(result.select("doc_version", "view_count")) == [(1_001, 149)]
+    assert replayed == [100] * 8 + [99, 200]
+
+
+def test_a_create_that_comes_too_late_to_be_judged_is_reported(spark, tmp_path):
+    growing = Tables(tmp_path / "in")
+    for number, (doc_id, hours) in enumerate([("a", 1_000), ("b", 1_001), ("c", 0)]):
+        arrive(growing, "doc_changes", number, [change(number, "create", doc_id, hours)])
+    admitted = streams.create_within_delay_stream(spark, growing.folder, tmp_path / "out", files_per_batch=1)
+    assert_same_rows(admitted.select("doc_id"), [("a",), ("b",)])
+    assert Tables(max((tmp_path / "out").glob("as-of-*"))).sql("SELECT doc_id, seq FROM late") == [("c", 2)]
+
+
+def test_a_batch_job_searches_what_a_stream_has_loaded(spark, tmp_path):
+    growing = Tables.write(tmp_path / "in", stored_docs=[])
+    # The second call is broken on purpose.
+    bodies = ['{"index": {"_index": "main", "_type": "note", "_id": "a"}}\n{"text": "red fox"}', "{"]
+    arrive(growing, "bulk_requests", 1, [{"request_id": number, "body": body} for number, body in enumerate(bodies)])
+    streams.bulk_load_stream(spark, growing.folder, tmp_path / "out")
+    loaded = Tables.write(tmp_path / "out" / "as-of-1", search_requests=[{"search_id": 1, "q": "fox"}])
+    assert tuples(search_batch(spark, loaded.folder).select("doc_id", "doc_version")) == [("a", 1)]
+    assert loaded.sql("SELECT request_id, item_no FROM quarantine WHERE reason <> ''") == [(1, None)]
