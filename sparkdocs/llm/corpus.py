@@ -7,13 +7,12 @@ only these notes are shuffled to meet it.
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
@@ -21,6 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from sparkdocs.llm.arrays import pieces
 from sparkdocs.llm.limits import BLOCK_BYTES
 from sparkdocs.plans.scratch import scratch_path
+from sparkdocs.session import configured
 from sparkdocs.settings import SHUFFLE_PARTITIONS, Limit
 
 # A row's place holds its input partition, its block in that partition, and its row in that block.
@@ -81,7 +81,7 @@ def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder, release the shuffles behind them, and return a scan."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    with _releasing_shuffles(spark):
+    with configured(spark, {_SHUFFLE_CLEANUP: True}):
         rows.write.options(**_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -147,13 +147,3 @@ def _write_bucketed(rows: DataFrame) -> DataFrame:
         return spark.table(name).select("*")
     finally:
         spark.sql(f"DROP TABLE {name}")
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

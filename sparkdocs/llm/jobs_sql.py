@@ -12,7 +12,8 @@ WITH RECURSIVE checksums(doc_id, step, crc) AS (
     WHERE step < 8 * length(doc_id::TEXT)),
 folds AS (SELECT doc_id, xor(arg_max(crc, step), 4294967295) % 5 = 1 AS held_out FROM checksums GROUP BY doc_id),
 tokens AS (
-    SELECT doc_id, held_out, unnest({_WORDS.format(_LOWERED)} || [' ']) AS token FROM documents JOIN folds USING (doc_id)),
+    SELECT doc_id, held_out, unnest({_WORDS.format(_LOWERED)} || [' ']) AS token
+    FROM documents JOIN folds USING (doc_id)),
 counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
 totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
@@ -23,7 +24,8 @@ FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL"""
 SOURCE_TARGETS = f"""
 WITH sized AS (SELECT doc_id, source, len({_WORDS.format("text")}) AS size FROM documents),
 sources AS (
-    SELECT source, sum(size)::BIGINT AS source_size, (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
+    SELECT source, sum(size)::BIGINT AS source_size,
+        (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
     FROM sized GROUP BY source),
 levels AS (
     SELECT (sum(source_size) OVER () - 3 * (sum(source_size) OVER so_far - source_size))

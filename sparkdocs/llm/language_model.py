@@ -28,7 +28,9 @@ _START, _END = 0, 1
 _OCTAVES = 64
 _MOST_STEPS, _TOLERANCE = 500, 1e-7
 
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 class _Model(NamedTuple):

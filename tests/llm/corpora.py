@@ -47,7 +47,8 @@ def odd_corpus() -> list[tuple]:
     chance.shuffle(texts)
     rows = [(3 * number - 20, text) for number, text in enumerate(texts)]
     twice, unnamed = prose(chance, 60), prose(chance, 60)
-    return [*rows, (901, twice), (901, twice), (901, prose(chance, 50)), (None, unnamed), (None, unnamed), (None, popular)]
+    rows += [(901, twice), (901, twice), (901, prose(chance, 50))]
+    return [*rows, (None, unnamed), (None, unnamed), (None, popular)]
 
 
 def _word(number: int) -> str:

@@ -13,7 +13,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 def test_the_common_turns_are_rendered_once(spark):
     question, thanks = (1, 0, "user", "Hi 😀"), (1, 2, "user", "Thanks")
     same = (2, None, None, None)
-    chosen = [question, question, (1, 1, "assistant", "Yes"), thanks, same, (3, 0, "user", "<|end|>"), (None, 0, "user", "x")]
+    chosen = [question, question, (1, 1, "assistant", "Yes"), thanks, same]
+    chosen += [(3, 0, "user", "<|end|>"), (None, 0, "user", "x")]
     rejected = [question, (1, 1, "assistant", "No"), thanks, same]
     examples = format_preferences(*(with_clashing_columns(spark.createDataFrame(t, TURNS)) for t in (chosen, rejected)))
     yes, no = (f"<|assistant|>\n{reply}<|end|>\n<|user|>\nThanks<|end|>\n" for reply in ("Yes", "No"))
