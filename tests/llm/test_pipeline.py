@@ -1,4 +1,4 @@
-"""The stages of the corpus pipeline, one after another."""
+"""The stages of the corpus pipeline, one after another, and the command line."""
 
 import random
 
@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from sparkdocs.llm.__main__ import main
 from sparkdocs.llm.corpus import store
 from sparkdocs.llm.jobs import SURROGATE_KEY_SETTING
 from sparkdocs.session import configured
@@ -51,3 +52,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, write_input(tmp_path, [], []))
     assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars"] and mixed.collect() == []
+
+
+def test_the_command_line_writes_a_report(spark, tmp_path):
+    folder = write_input(tmp_path, [{"doc_id": 1, "text": "too short"}], [])
+    main(["quality_verdicts", "--input", folder, "--output", str(tmp_path / "verdicts.parquet")])
+    assert Tables(tmp_path).sql("SELECT doc_id, n_words, kept FROM verdicts") == [(1, 2, False)]
