@@ -112,7 +112,8 @@ def cut_segments(symbols: np.ndarray, offsets: np.ndarray, window: int) -> Segme
     row = np.searchsorted(offsets, start, "right") - 1
     inside = end <= offsets[row + 1]
     start, end, row = start[inside], end[inside], row[inside]
-    anchor = prints[least[start] & _POSITION]
+    # Least fingerprints are small numbers, and would crowd into a few ranges if they were not mixed again.
+    anchor = mix(prints[least[start] & _POSITION])
     runs = np.append(np.flatnonzero(run_starts(anchor, row, start // _LONGEST_RUN)), len(anchor))
     first, last = runs[:-1], runs[1:] - 1
     return Segments(anchor[first], row[first], start[first], end[last], 1 + (last > first))
