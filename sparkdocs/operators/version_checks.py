@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ACCEPTED = ("created", "updated", "deleted")
 
-_HIGHEST_VERSION = 2**63 - 1
+HIGHEST_VERSION = 2**63 - 1
 _WRITE = ("op", "given", "external")
 
 
@@ -67,7 +67,10 @@ def apply_write(version: int | None, op: str, given: int | None, external: bool)
         return "conflict", version
     if op == "delete":
         return "deleted", None
-    return "created" if version is None else "updated", given if external and given is not None else current + 1
+    following = given if external and given is not None else current + 1
+    if following > HIGHEST_VERSION:
+        return "overflow", version
+    return "created" if version is None else "updated", following
 
 
 class BlockEffect:
@@ -88,7 +91,7 @@ class BlockEffect:
         if version is None:
             return self.if_absent
         outcome = self.outcomes[bisect.bisect_right(self.starts, version + self.shift) - 1]
-        return version + self.shift if outcome == self.SHIFTED else outcome
+        return min(version + self.shift, HIGHEST_VERSION) if outcome == self.SHIFTED else outcome
 
     def prepend(self, op: str, given: int | None, external: bool) -> None:
         """Take in the write that comes before all that are already covered."""
@@ -96,14 +99,16 @@ class BlockEffect:
         if op in ("index", "update", "delete"):
             if given is not None:
                 first, last = (-math.inf, given - 1) if external else (given, given)
-                self._assign(first, last + 1, self(apply_write(last, op, given, external)[1]))
+                # Versions stop rising at the highest, so what was shifted beyond it stands for the highest.
+                stop = math.inf if last == HIGHEST_VERSION else last + 1
+                self._assign(first, stop, self(apply_write(last, op, given, external)[1]))
             elif op == "delete":
                 self.starts, self.outcomes = [-math.inf], [self.if_absent]
             else:
                 self.shift += 1
         self.if_absent = if_absent
 
-    def _assign(self, start: float, stop: int, outcome: int | None) -> None:
+    def _assign(self, start: float, stop: float, outcome: int | None) -> None:
         start, stop = start + self.shift, stop + self.shift
         left, right = bisect.bisect_left(self.starts, start), bisect.bisect_right(self.starts, stop)
         beyond = self.outcomes[right - 1]
@@ -130,7 +135,7 @@ def _chain(key: tuple, effects: Iterable[tuple]) -> Iterator[tuple]:
     for place, (block, start, effect) in enumerate(effects):
         if place == 0:
             version = start
-        yield *key, block, _storable(version)
+        yield *key, block, version
         version = BlockEffect(**json.loads(effect))(version)
 
 
@@ -139,12 +144,7 @@ def _replay(_: tuple, writes: Iterable[tuple]) -> Iterator[tuple]:
         if place == 0:
             version = start
         result, version = apply_write(version, *write)
-        yield seq, result, _storable(version)
-
-
-def _storable(version: int | None) -> int | None:
-    """One write that names the highest version must not make the next one fail the whole job."""
-    return version and min(version, _HIGHEST_VERSION)
+        yield seq, result, version
 
 
 def _walk(

@@ -30,11 +30,11 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], folder: str | None = None) -> "Lookup":
         """Copy a table of several files' size to scratch space, or to ``folder`` unless an earlier run did."""
-        spark = rows.sparkSession
-        if rows.count() <= LOOKUP_FILE_ROWS.of(spark):
+        spark, n_rows = rows.sparkSession, rows.count()
+        if n_rows <= LOOKUP_FILE_ROWS.of(spark):
             return cls(rows, keys, None)
         folder = folder or scratch_path(spark)
-        tables.publish(spark, folder, lambda staging: write_keyed(rows, keys, staging))
+        tables.publish(spark, folder, lambda staging: write_keyed(rows, keys, staging, n_rows))
         return cls(rows, keys, folder)
 
     def at(self, wanted: DataFrame) -> DataFrame:
@@ -46,12 +46,12 @@ class Lookup:
         return with_keys_of(wanted, rows, self.keys)
 
 
-def write_keyed(rows: DataFrame, keys: Sequence[str], folder: str, n_rows: int | None = None) -> None:
+def write_keyed(rows: DataFrame, keys: Sequence[str], folder: str, n_rows: int, sorted_by: str | None = None) -> None:
     """Write one file per slot of the key's hash. Slots are a power of two, so one hash serves folders of any size."""
     spark = rows.sparkSession
-    n_rows = rows.count() if n_rows is None else n_rows
     n_slots = min(2 ** (n_rows // LOOKUP_FILE_ROWS.of(spark)).bit_length(), _MOST_SLOTS)
-    rows.repartitionById(n_slots, F.pmod(F.hash(*keys), n_slots)).write.parquet(folder)
+    dealt = rows.repartitionById(n_slots, F.pmod(F.hash(*keys), n_slots))
+    (dealt.sortWithinPartitions(sorted_by) if sorted_by else dealt).write.parquet(folder)
     files.touch(spark, posixpath.join(folder, f"{_MARKER}{n_slots}"))
 
 

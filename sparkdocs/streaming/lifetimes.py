@@ -23,7 +23,8 @@ def follow_expiry(changes: DataFrame, folder: str) -> LiveResult:
         *ADDRESS, "seq", expiry_time(F.coalesce("ts", "sent_at"), F.col("ttl_ms")).alias("expires_at"), "sent_at"
     )
     schema = writes.drop("sent_at").withColumn("expired", F.lit(False)).schema
-    leases = LiveTable(spark, f"{folder}/documents", schema, keep_last(ADDRESS, F.struct("seq", "expired")))
+    newest = keep_last(ADDRESS, F.struct("seq", "expired"))
+    leases = LiveTable(spark, f"{folder}/documents", schema, newest, sorted_by="expires_at")
     clock = LiveTable(spark, f"{folder}/clock", "sent_at timestamp_ntz", keep_last([], "sent_at"))
 
     def latest(times: DataFrame) -> Column:
@@ -34,7 +35,7 @@ def follow_expiry(changes: DataFrame, folder: str) -> LiveResult:
         clock.commit(batch_no, batch.select("sent_at"))
         is_due = F.col("expires_at") <= latest(clock.rows_before(batch_no + 1))
         # A renewed lease may be marked here too, which is harmless: the higher seq wins on reading.
-        falling_due = leases.rows_before(batch_no).where(is_due & ~holds(F.col("expires_at") <= before))
+        falling_due = leases.rows_before(batch_no).where(is_due & (before.isNull() | (F.col("expires_at") > before)))
         touched = batch.drop("sent_at").union(falling_due.drop("expired"))
         leases.commit(batch_no, touched.withColumn("expired", holds(is_due)))
 

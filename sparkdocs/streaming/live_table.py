@@ -45,7 +45,8 @@ class LiveTable:
     A batch writes only its own rows, so its cost does not grow with the table. Parts appear whole or
     not at all and are named by their batches, so a replayed batch changes nothing. Runs of parts are
     combined into larger ones, which keeps the number that a reader needs logarithmic. If the table
-    has ``keys``, those larger parts are laid out for looking them up.
+    has ``keys``, those larger parts are laid out for looking them up. If it is ``sorted_by`` a column,
+    a filter on a range of that skips most of each.
 
     A part is removed some batches after a larger one has replaced it, but only by the run that
     wrote it. So a DataFrame from :meth:`read` should be used soon.
@@ -56,6 +57,7 @@ class LiveTable:
     schema: StructType | str
     combine: Combine = keep_all
     keys: Sequence[str] = ()
+    sorted_by: str | None = None
     _own_parts: set[str] = field(default_factory=set, init=False)
 
     def commit(self, batch_no: int, rows: DataFrame) -> None:
@@ -64,7 +66,7 @@ class LiveTable:
         span = _PARTS_PER_LEVEL
         while batch_no and batch_no % span == 0:
             first = batch_no - span + 1
-            self._publish(first, batch_no, self._scan(self._parts(first, batch_no + 1)), self.keys)
+            self._publish(first, batch_no, self._scan(self._parts(first, batch_no + 1)))
             span *= _PARTS_PER_LEVEL
         self._retire(batch_no - _GRACE_BATCHES)
 
@@ -82,13 +84,15 @@ class LiveTable:
         rows = self._scan(keyed.paths_for(self._parts(0, batch_no), self.keys, wanted))
         return keyed.with_keys_of(wanted, rows, self.keys)
 
-    def _publish(self, first: int, last: int, rows: DataFrame, keys: Sequence[str] = ()) -> None:
+    def _publish(self, first: int, last: int, rows: DataFrame) -> None:
         part = posixpath.join(self.path, f"{first:010d}-{last:010d}")
         combined = self.combine(rows).to(self._scan([]).schema.toNullable())
 
         def write(folder: str) -> None:
-            if keys:
-                keyed.write_keyed(combined, keys, folder, rows.count())
+            if first < last and self.keys:
+                keyed.write_keyed(combined, self.keys, folder, rows.count(), self.sorted_by)
+            elif first < last and self.sorted_by:
+                combined.orderBy(self.sorted_by).write.parquet(folder)
             else:
                 combined.write.parquet(folder)
             self._own_parts.add(part)

@@ -24,7 +24,7 @@ def follow_alerts(changes: DataFrame, registered: DataFrame, folder: str) -> Liv
     """
     schema = "seq bigint, query_id bigint, sent_at timestamp_ntz, query_name string"
     alerts = LiveTable(registered.sparkSession, f"{folder}/alerts", schema)
-    seen = LiveTable(registered.sparkSession, f"{folder}/seen", "seq bigint")
+    seen = LiveTable(registered.sparkSession, f"{folder}/seen", "seq bigint", sorted_by="seq")
 
     def each_term(text: str) -> Column:
         return F.explode(labelled(distinct_terms(text), "index_name")).alias("term")
@@ -48,7 +48,7 @@ def follow_search_stats(requests: DataFrame, stored: DataFrame, folder: str) ->
     bucket = ["hour_start", "stats_tag"]
     schema = "hour_start timestamp_ntz, stats_tag string, search_count bigint, no_hit_count bigint"
     stats = LiveTable(stored.sparkSession, f"{folder}/stats", schema, add_up(bucket))
-    seen = LiveTable(stored.sparkSession, f"{folder}/seen", "search_id bigint")
+    seen = LiveTable(stored.sparkSession, f"{folder}/seen", "search_id bigint", sorted_by="search_id")
     by_term = Lookup.of(build_postings(stored, scored=False).rows, ["term"])
 
     def handle(batch_no: int, batch: DataFrame) -> None:

@@ -64,7 +64,7 @@ def follow_write_log(changes: DataFrame, stored: DataFrame, folder: str) -> Live
     original = stored.drop("doc_no")
     beginning = Lookup.of(original, ADDRESS, f"{folder}/start")
     writes = read_writes(changes).drop("received_at", "percolate")
-    history = LiveTable(spark, f"{folder}/history", writes.schema, keys=ADDRESS)
+    history = LiveTable(spark, f"{folder}/history", writes.schema, keys=ADDRESS, sorted_by="seq")
     state_schema = original.selectExpr("*", "0L AS first_seq", "0L AS last_seq", "0L AS batch_no").schema
     states = LiveTable(spark, f"{folder}/states", state_schema, keys=ADDRESS)
 

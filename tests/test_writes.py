@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from functools import reduce
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +14,7 @@ from sparkdocs.jobs.shared_sql import STORE_AFTER_WRITES
 from sparkdocs.jobs.writing_sql import FIRST_POSTS
 from sparkdocs.operators.deletes import delete_where
 from sparkdocs.operators.updates import update_where
-from sparkdocs.operators.version_checks import ACCEPTED, BlockEffect, apply_write, decide_writes
+from sparkdocs.operators.version_checks import ACCEPTED, HIGHEST_VERSION, BlockEffect, apply_write, decide_writes
 from sparkdocs.session import configured
 from sparkdocs.sources.bulk_text import read_dump
 from sparkdocs.sources.schemas import SCHEMAS
@@ -39,6 +40,18 @@ def test_a_block_effect_equals_replaying_the_block(writes):
         assert effect(start) == version
 
 
+@settings(deadline=None)
+@given(st.lists(WRITES, max_size=12))
+def test_versions_stop_at_the_highest_in_blocks_too(writes):
+    assert apply_write(HIGHEST_VERSION, "update", None, False) == ("overflow", HIGHEST_VERSION)
+    writes = [(op, given and HIGHEST_VERSION - given % 3, external) for op, given, external in writes]
+    effect = BlockEffect()
+    for write in reversed(writes):
+        effect.prepend(*write)
+    for start in range(HIGHEST_VERSION - 4, HIGHEST_VERSION + 1):
+        assert effect(start) == reduce(lambda version, write: apply_write(version, *write)[1], writes, start)
+
+
 def test_the_effect_of_a_long_chain_of_checked_writes_stays_small():
     effect = BlockEffect()
     for version in reversed(range(10_000)):
