@@ -81,6 +81,8 @@ def score(clause: Clause, doc: dict, fields: dict[str, Collection]) -> float | N
         parts = [1] * (doc[field] is not None and clause.low <= doc[field] <= clause.high)
     elif clause.kind in ("everything", "exact"):
         parts = [1] * (clause.kind == "everything" or doc[field] == clause.text)
+    elif clause.kind == "prefix":
+        parts = [fields[field].weight(doc, term) for term in set(held) if term.startswith(clause.text.lower())]
     elif clause.kind == "pattern":
         parts = [fields[field].weight(doc, term) for term in set(held) if fnmatchcase(term, clause.text.lower())]
     elif clause.kind == "fuzzy":

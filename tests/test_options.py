@@ -7,7 +7,7 @@ from sparkdocs import settings
 from sparkdocs.functions import predicates
 from sparkdocs.functions.text import terms, whitespace_terms
 from sparkdocs.jobs.retrieval import scan_collections
-from sparkdocs.jobs.search import search_batch
+from sparkdocs.jobs.search import count_matches, search_batch
 from sparkdocs.operators.like import more_like
 from sparkdocs.operators.postings import Postings, build_postings
 from sparkdocs.operators.search import read_searches, search, search_postings
@@ -35,6 +35,18 @@ def test_saved_postings_answer_searches_without_the_documents(spark, awkward, tm
     assert_same_rows(hits.select("search_id", "hit_rank", "score", "doc_no"), expected)
 
 
+def test_jobs_share_saved_postings_but_never_use_those_of_another_snapshot(spark, tmp_path):
+    docs = [{"doc_no": 1, "text": "red fox"}, {"doc_no": 2, "text": "red hen"}]
+    tables = Tables.write(tmp_path / "in", stored_docs=docs, search_requests=[{"search_id": 1, "q": "fox"}])
+    saved = str(tmp_path / "postings")
+    assert tuples(search_batch(spark, tables.folder, postings_dir=saved).select("doc_no")) == [(1,)]
+    Tables.write(tables.path, search_requests=[{"search_id": 2, "q": "red"}])
+    assert tuples(count_matches(spark, tables.folder, postings_dir=saved)) == [(2, 2, 2)]
+    Tables.write(tables.path, stored_docs=docs[:1])
+    with pytest.raises(FileExistsError):
+        count_matches(spark, tables.folder, postings_dir=saved)
+
+
 def test_one_search_with_every_option(spark, awkward):
     docs = awkward.rows("stored_docs")
     asked = {"q": "the OF", "default_op": "AND", "indices": "main", "doc_types": None}
