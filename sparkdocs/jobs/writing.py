@@ -68,7 +68,7 @@ def update_script(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def free_script_update(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run users' scripts, which may assign and add to fields, change tags or delete the document."""
+    """Run users' scripts, which compute fields with Spark SQL expressions or delete the document."""
     run = Run("free_script_update", spark, input_dir, output_dir)
     snapshot = _publish(run, scripts.run_scripts(*_store_and_log(run))).snapshot
     fields = ["author", "title", "text", F.to_json("tags").alias("tags"), "view_count", "attrs"]
