@@ -86,9 +86,10 @@ def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
 
 
 def pieces(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
-    """Cut a batch into consecutive rows of about ``most_bytes``. A longer text is never cut."""
-    offsets = Texts.of(texts).offsets[:-1]
-    cuts = np.flatnonzero(run_starts((offsets + _ROW_BYTES * np.arange(len(texts))) // most_bytes)).tolist()
+    """Cut a batch evenly into consecutive rows of about ``most_bytes``. A longer text is never cut."""
+    offsets = Texts.of(texts).offsets + _ROW_BYTES * np.arange(len(texts) + 1)
+    n_pieces = max(round(offsets[-1] / most_bytes), 1)
+    cuts = np.flatnonzero(run_starts(offsets[:-1] * n_pieces // max(offsets[-1], 1))).tolist()
     return map(slice, cuts, [*cuts[1:], len(texts)])
 
 

@@ -7,18 +7,20 @@ only these notes are shuffled to meet it.
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sparkdocs.llm.arrays import pieces
 from sparkdocs.llm.limits import BLOCK_BYTES
+from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.scratch import scratch_path
 from sparkdocs.session import configured
 from sparkdocs.settings import SHUFFLE_PARTITIONS, Limit
@@ -27,7 +29,6 @@ from sparkdocs.settings import SHUFFLE_PARTITIONS, Limit
 _BLOCK_BITS, _ROW_BITS = 18, 22
 
 _MOST_BUCKETS = Limit("spark.sql.sources.bucketing.maxBuckets", 100_000)
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
 
 Columns = Mapping[str, object]
@@ -78,14 +79,36 @@ class Corpus:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared checkpoint folder, release the shuffles behind them, and return a scan."""
+    """Write ``rows`` to the shared checkpoint folder, and return a scan of them."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    with configured(spark, {_SHUFFLE_CLEANUP: True}):
+    with frugally(spark):
         rows.write.options(**_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def frugally(spark: SparkSession) -> AbstractContextManager:
+    """Inside this, jobs send Python one block of text at a time, and release their shuffles when they end.
+
+    Larger batches are built outside the heap, in memory that executors are slow to give back.
+    """
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": BLOCK_BYTES.of(spark),
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    }
+    return configured(spark, settings)
+
+
+def row_key() -> Column:
+    """Tells documents apart even where ids are null or repeated."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+
+
+def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose :func:`row_key` is not among ``keys``."""
+    return join_skewed(docs.select(row_key(), F.struct("*").alias("row")), keys, ["key"], "left_anti").select("row.*")
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -142,7 +165,8 @@ def _write_bucketed(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     name = f"sparkdocs_blocks_{uuid.uuid4().hex}"
     writer = rows.write.format("parquet").options(path=scratch_path(spark), **_PARQUET)
-    writer.bucketBy(min(SHUFFLE_PARTITIONS.of(spark), _MOST_BUCKETS.of(spark)), "block").saveAsTable(name)
+    with frugally(spark):
+        writer.bucketBy(min(SHUFFLE_PARTITIONS.of(spark), _MOST_BUCKETS.of(spark)), "block").saveAsTable(name)
     try:
         return spark.table(name).select("*")
     finally:

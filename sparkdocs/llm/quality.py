@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkdocs.llm.arrays import Texts, covered, gram_fingerprints, mix, owners, pieces, run_starts, sums, window_starts
-from sparkdocs.llm.corpus import arrow_schema, store
+from sparkdocs.llm.corpus import arrow_schema, row_key, store, without_keys
 from sparkdocs.llm.limits import BLOCK_BYTES
 from sparkdocs.plans.balance import fits_broadcast, join_skewed, spread
 
@@ -92,8 +92,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: Policy = Policy())
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps. Texts are measured twice, which is cheaper than moving them."""
-    cutoffs = learn_cutoffs(docs, labels, policy)
+    """The rows that :func:`judge_quality` keeps.
+
+    If too many are rejected to broadcast, the texts are measured again, which is cheaper than moving them.
+    """
+    measured = store(_measure(docs, policy, row_key().alias("row_key")))
+    cutoffs = _calibrate(measured, labels, policy)
+    rejected = _judge(measured, cutoffs, policy).where("NOT kept").select(F.col("row_key").alias("key"))
+    if fits_broadcast(rejected, []):
+        return without_keys(docs, F.broadcast(rejected))
     return _judge(_measure(docs, policy, F.struct("*").alias("row")), cutoffs, policy).where("kept").select("row.*")
 
 

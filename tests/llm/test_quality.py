@@ -9,6 +9,8 @@ import pytest
 
 from sparkdocs.llm import jobs
 from sparkdocs.llm.quality import Policy, judge_quality, keep_good, learn_cutoffs, most_rejections
+from sparkdocs.session import configured
+from sparkdocs.settings import BROADCAST_BYTES
 from tests.llm.corpora import CLASHING, odd_corpus, prose, table, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -69,6 +71,8 @@ def test_cutoffs_follow_their_stratum_and_spare_unseen_good_documents(spark):
     assert cutoffs[None, "symbols"] == best and ("code", "capitals") in cutoffs and "rare" not in dict(list(cutoffs))
     result = keep_good(docs, labels, policy).collect()
     assert {row[4:] for row in result} == {CLASHING}
+    with configured(spark, {BROADCAST_BYTES.key: 0}):
+        assert sorted(keep_good(docs, labels, policy).collect()) == sorted(result)
     kept = {row.doc_id for row in result}
     assert all({None: shares[n] <= best, "code": good[n], "rare": True}[langs[n]] for n in kept)
     for lang in (None, "code", "rare"):
