@@ -99,14 +99,16 @@ def frugally(spark: SparkSession) -> AbstractContextManager:
     return configured(spark, settings)
 
 
-def row_key() -> Column:
-    """Tells documents apart even where ids are null or repeated."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+def row_key(*more: str) -> Column:
+    """Tells documents apart, by their text and further columns, even where ids are null or repeated."""
+    content = F.xxhash64("text", *more).alias("content")
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content).alias("key")
 
 
-def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+def without_keys(docs: DataFrame, keys: DataFrame, *more: str) -> DataFrame:
     """The rows whose :func:`row_key` is not among ``keys``."""
-    return join_skewed(docs.select(row_key(), F.struct("*").alias("row")), keys, ["key"], "left_anti").select("row.*")
+    keyed = docs.select(row_key(*more), F.struct("*").alias("row"))
+    return join_skewed(keyed, keys, ["key"], "left_anti").select("row.*")
 
 
 def map_batches(

@@ -14,7 +14,7 @@ from sparkdocs.llm.quality import judge_quality
 from sparkdocs.llm.repeated_bytes import remove_repeated_bytes
 from sparkdocs.llm.repeated_phrases import remove_repeated_phrases
 from sparkdocs.llm.surrogates import replace_personal_data
-from sparkdocs.sources.tables import read_table, table_path
+from sparkdocs.sources.tables import read_table
 
 # Spark hides settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.sparkdocs.llm.surrogateSecret"
@@ -86,16 +86,12 @@ def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's counts, and whether the quality rules keep it with the cutoffs learned for its language."""
-    judged = judge_quality(read_table(spark, input_dir, "documents"), read_labels(spark, input_dir))
+    judged = judge_quality(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     rules = F.array_join("rejected_by", ",").alias("rejected_by")
     return judged.select("doc_id", *counts, "base_failed", "kept", rules)
 
 
-def read_labels(spark: SparkSession, input_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(input_dir, "labels"))
-
-
 def anonymise(docs: DataFrame) -> DataFrame:
     """Replace personal data under the session's key, and bring ``n_chars`` up to date."""
     key = docs.sparkSession.conf.get(SURROGATE_KEY_SETTING, None)

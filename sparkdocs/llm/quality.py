@@ -96,11 +96,11 @@ def keep_good(docs: DataFrame, labels: DataFrame, policy: Policy = Policy()) ->
 
     If too many are rejected to broadcast, the texts are measured again, which is cheaper than moving them.
     """
-    measured = store(_measure(docs, policy, row_key().alias("row_key")))
+    measured = store(_measure(docs, policy, row_key(policy.stratum).alias("row_key")))
     cutoffs = _calibrate(measured, labels, policy)
     rejected = _judge(measured, cutoffs, policy).where("NOT kept").select(F.col("row_key").alias("key"))
     if fits_broadcast(rejected, []):
-        return without_keys(docs, F.broadcast(rejected))
+        return without_keys(docs, F.broadcast(rejected), policy.stratum)
     return _judge(_measure(docs, policy, F.struct("*").alias("row")), cutoffs, policy).where("kept").select("row.*")
 
 
