@@ -2,8 +2,6 @@
 
 import random
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -23,8 +21,8 @@ def surrogate_key(spark):
 
 
 def write_input(folder, documents: list[dict], benchmark: list[dict]) -> str:
-    pq.write_table(pa.table({"doc_id": [1, None], "quality": [None, 1]}), folder / "labels.parquet")
-    return Tables.write(folder, documents=documents, benchmark=benchmark).folder
+    labels = [{"doc_id": 1}, {"quality": 1}]
+    return Tables.write(folder, documents=documents, benchmark=benchmark, labels=labels).folder
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
