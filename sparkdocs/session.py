@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew at every adaptive step, even with no page to show it on.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
