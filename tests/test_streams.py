@@ -67,13 +67,14 @@ def test_batches_and_a_crash_do_not_change_the_result(spark, awkward, tmp_path,
         JOBS[name](spark, growing.folder, output, files_per_batch=1)
 
     arrive(growing, log, 3, rows[2 * third :])
-    assert_same_rows(JOBS[name](spark, growing.folder, output, files_per_batch=1), expected_rows(name, awkward))
+    result = JOBS[name](spark, growing.folder, output, files_per_batch=1)
+    assert_same_rows(result, expected_rows(name, awkward))
     published = Tables(max(output.glob("as-of-*")))
     if name in BATCH_FORMS:
         JOBS[BATCH_FORMS[name]](spark, awkward.folder, tmp_path / "batch")
         assert_same_rows(published.sql("FROM stored_docs"), Tables(tmp_path / "batch").sql("FROM stored_docs"))
     else:
-        assert_same_rows(published.sql("FROM result"), expected_rows(name, awkward))
+        assert_same_rows(published.sql(f"SELECT {', '.join(result.columns)} FROM result"), expected_rows(name, awkward))
 
 
 def test_documents_expire_as_the_clock_advances_and_can_be_renewed(spark, tmp_path):
