@@ -47,8 +47,10 @@ def merge(
     stays = F.lit(True) if delete is None else ~holds(delete)
     rows = stored.join(packed, list(ADDRESS), "left").where(stays)
     if insert:
-        added = packed.where(stays).join(stored_at(stored, packed), list(ADDRESS), "left_anti")
-        rows = rows.unionByName(number_new_documents(added, stored), allowMissingColumns=True)
+        # Only the addresses are sorted for numbering, not the documents.
+        free = packed.where(stays).select(*ADDRESS).join(stored_at(stored, packed), list(ADDRESS), "left_anti")
+        added = packed.join(number_new_documents(free, stored), list(ADDRESS))
+        rows = rows.unionByName(added, allowMissingColumns=True)
     patched = {name: F.when(F.col("patch").isNull(), F.col(name)).otherwise(value) for name, value in assign.items()}
     return rows.withColumns(patched).select(*stored.columns)
 
@@ -65,15 +67,13 @@ def number_new_documents(added: DataFrame, stored: DataFrame) -> DataFrame:
     """Give new addresses a ``doc_no`` above all stored ones, if the store has such numbers.
 
     The numbers have gaps, but do not depend on partitioning, so a rerun gives the same ones.
-    Only the addresses are sorted for this.
     """
     if "doc_no" not in stored.columns:
         return added
     highest = stored.agg(F.max("doc_no")).first()[0] or 0
     series = F.pmod(F.xxhash64(*ADDRESS), _NUMBER_SERIES)
     place = F.row_number().over(Window.partitionBy(series).orderBy(*ADDRESS)).cast("long") - 1
-    numbers = added.select(*ADDRESS, (place * _NUMBER_SERIES + series + 1 + highest).alias("doc_no"))
-    return added.join(numbers, list(ADDRESS))
+    return added.withColumn("doc_no", place * _NUMBER_SERIES + series + 1 + highest)
 
 
 def sent_document() -> dict[str, Column]:

@@ -46,7 +46,8 @@ def first_creates(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def create(stored: DataFrame, changes: DataFrame) -> tuple[Applied, DataFrame]:
     """Apply ``create`` changes only where the address is still free. Also gives the ones that were admitted."""
     admitted = materialize(first_creates(stored, changes))
-    added = number_new_documents(admitted, stored).withColumn("doc_version", F.lit(1))
+    numbers = number_new_documents(admitted.select(*ADDRESS), stored)
+    added = admitted.join(numbers, list(ADDRESS)).withColumn("doc_version", F.lit(1))
     refused = refusals(whole_writes(changes, "create").join(admitted, "seq", "left_anti"), F.lit("exists")).distinct()
     return Applied(stored.union(added.select(*stored.columns)), refused), admitted
 

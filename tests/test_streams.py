@@ -105,7 +105,7 @@ def test_the_state_of_spaced_creates_stays_bounded(spark, tmp_path):
 
 
 def test_a_live_table_combines_old_parts_and_ignores_replays(spark, tmp_path):
-    table = LiveTable(spark, str(tmp_path), "key string, total bigint", add_up(["key"]))
+    table = LiveTable(spark, str(tmp_path), "key string, total bigint", add_up(["key"]), sorted_by="total")
     assert table.read().isEmpty()
     for batch_no in [*range(9), 8, 9, 10, 10]:
         table.commit(batch_no, spark.sql(f"SELECT 'a' AS key, {2**batch_no} AS total"))
