@@ -1,17 +1,19 @@
 """A corpus laid out for several passes, so that its texts are never shuffled.
 
-The documents are written once to the shared checkpoint folder, cut into blocks and bucketed by
-block. What is learned about a block elsewhere comes back as small *notes* that name the block, and
-only these notes are shuffled to meet it.
+The documents are cut into blocks and written once to the shared checkpoint folder. Consecutive
+blocks form a *shelf*, which lies in one file of a table that is bucketed by shelf. What is learned
+about a block elsewhere comes back as small *notes* that name the block, and only these notes are
+shuffled to meet it.
 """
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sparkdocs.llm.arrays import pieces
-from sparkdocs.llm.limits import BLOCK_BYTES
+from sparkdocs.llm.limits import BLOCK_BYTES, SHELF_BLOCKS, SHELF_GROWTH
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.scratch import scratch_path
 from sparkdocs.session import configured
@@ -40,20 +42,23 @@ class Corpus:
 
     rows: DataFrame
     input_columns: list[str]
+    shelf_of_block: Column
 
     @classmethod
     def of(cls, docs: DataFrame, **more: Column) -> "Corpus":
         """Lay out the ids and texts of ``docs``, and any further named values."""
         named = [value.alias(name) for name, value in more.items()]
         rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *named)
-        blocks = _cut_into_blocks(rows).withColumn("n_bytes", F.octet_length("text"))
-        return cls(_write_bucketed(blocks), docs.columns)
+        shelf = _shelf_of_block(docs.sparkSession)
+        blocks = _cut_into_blocks(rows).withColumns({"n_bytes": F.octet_length("text"), "shelf": shelf})
+        return cls(_write_bucketed(blocks), docs.columns, shelf)
 
     @classmethod
     def of_whole_rows(cls, docs: DataFrame) -> "Corpus":
         """Lay out ``docs`` with all their columns, for :meth:`rewrite`."""
         names = _safe_names(docs.columns)
-        return cls(cls.of(docs.toDF(*names), **{n: F.col(n) for n in names if n[0] == "_"}).rows, docs.columns)
+        corpus = cls.of(docs.toDF(*names), **{name: F.col(name) for name in names if name[0] == "_"})
+        return replace(corpus, input_columns=docs.columns)
 
     def n_bytes(self) -> int:
         return self.rows.agg(F.sum("n_bytes")).first()[0] or 0
@@ -61,30 +66,44 @@ class Corpus:
     def map(self, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
         """Apply a function to each block, whose rows always come in the same order."""
         shape = arrow_schema(schema)
-        return self._blocks().applyInArrow(lambda block: as_table(function(block.sort_by("place")), shape), schema)
+
+        def apply(shelf: pa.Table) -> pa.Table:
+            return pa.concat_tables(as_table(function(block), shape) for block in _blocks_of(shelf))
+
+        return self._texts().groupBy("shelf").applyInArrow(apply, schema)
 
     def map_with(self, notes: DataFrame, function: Callable[[pa.Table, pa.Table], Columns], schema: str) -> DataFrame:
         """Apply a function to each block and the notes for it."""
         shape = arrow_schema(schema)
-        both = self._blocks().cogroup(_by_block(notes))
-        return both.applyInArrow(lambda block, own: as_table(function(block.sort_by("place"), own), shape), schema)
+        return self._meet(self._texts(), notes, lambda block, own: as_table(function(block, own), shape), schema)
 
     def rewrite(self, notes: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
         """The input's own columns, after a function has dropped or changed rows of each block by its notes."""
-        changed = self.rows.groupBy("block").cogroup(_by_block(notes)).applyInArrow(function, self.rows.schema)
+        changed = self._meet(self.rows, notes, function, self.rows.schema)
         return changed.select(*_safe_names(self.input_columns)).toDF(*self.input_columns)
 
-    def _blocks(self):
-        return self.rows.select(*(name for name in self.rows.columns if name[0] != "_")).groupBy("block")
+    def _texts(self) -> DataFrame:
+        return self.rows.select(*(name for name in self.rows.columns if name[0] != "_"))
+
+    def _meet(self, rows: DataFrame, notes: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+        def apply(shelf: pa.Table, own: pa.Table) -> pa.Table:
+            return pa.concat_tables(function(block, _of_block(own, block["block"][0])) for block in _blocks_of(shelf))
+
+        shelved = notes.toDF(*notes.columns).withColumn("shelf", self.shelf_of_block)
+        return rows.groupBy("shelf").cogroup(shelved.groupBy("shelf")).applyInArrow(apply, schema)
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder, and return a scan of them."""
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    with frugally(spark):
+    path = scratch_path(rows.sparkSession)
+    write(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` to a new folder, as Parquet that suits long texts."""
+    with frugally(rows.sparkSession):
         rows.write.options(**_PARQUET).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 def frugally(spark: SparkSession) -> AbstractContextManager:
@@ -144,8 +163,19 @@ def _safe_names(columns: list[str]) -> list[str]:
     return [name if name in ("doc_id", "text") else f"_{position}" for position, name in enumerate(columns)]
 
 
-def _by_block(notes: DataFrame):
-    return notes.toDF(*notes.columns).groupBy("block")
+def _blocks_of(shelf: pa.Table) -> Iterator[pa.Table]:
+    return (_of_block(shelf, number).sort_by("place") for number in shelf["block"].unique())
+
+
+def _of_block(rows: pa.Table, number: pa.Scalar) -> pa.Table:
+    return rows.filter(pc.equal(rows["block"], number))
+
+
+def _shelf_of_block(spark: SparkSession) -> Column:
+    """The first block of a block's shelf. It follows from the block's number, so notes can find it too."""
+    most, partition = SHELF_BLOCKS.of(spark), F.shiftright("block", _BLOCK_BITS)
+    width = F.least(F.ceil((partition + 1) * most / SHELF_GROWTH.of(spark)), F.lit(most))
+    return F.col("block") - F.col("block") % 2**_BLOCK_BITS % width
 
 
 def _cut_into_blocks(rows: DataFrame) -> DataFrame:
@@ -168,7 +198,7 @@ def _write_bucketed(rows: DataFrame) -> DataFrame:
     name = f"sparkdocs_blocks_{uuid.uuid4().hex}"
     writer = rows.write.format("parquet").options(path=scratch_path(spark), **_PARQUET)
     with frugally(spark):
-        writer.bucketBy(min(SHUFFLE_PARTITIONS.of(spark), _MOST_BUCKETS.of(spark)), "block").saveAsTable(name)
+        writer.bucketBy(min(SHUFFLE_PARTITIONS.of(spark), _MOST_BUCKETS.of(spark)), "shelf").saveAsTable(name)
     try:
         return spark.table(name).select("*")
     finally:

@@ -94,8 +94,13 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def anonymise(docs: DataFrame) -> DataFrame:
     """Replace personal data under the session's key, and bring ``n_chars`` up to date."""
-    key = docs.sparkSession.conf.get(SURROGATE_KEY_SETTING, None)
+    replaced = replace_personal_data(docs, surrogate_key(docs.sparkSession))
+    return replaced.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's key for surrogates, or a public one with a warning."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
         warnings.warn(f"{SURROGATE_KEY_SETTING} is not set, so anyone can test guesses against the surrogates")
-    replaced = replace_personal_data(docs, (key or "for trials only").encode())
-    return replaced.withColumn("n_chars", F.length("text").cast("long"))
+    return (key or "for trials only").encode()

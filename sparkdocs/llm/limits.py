@@ -5,6 +5,12 @@ from sparkdocs.settings import Limit
 # The text that a task analyses at once. It needs up to fifty times as much memory.
 BLOCK_BYTES = Limit("spark.sparkdocs.llm.blockBytes", 2 * 2**20)
 
+# The most blocks that are stored together. A task holds their text and results at once, but analyses one at a time.
+SHELF_BLOCKS = Limit("spark.sparkdocs.llm.shelfBlocks", 16)
+
+# Shelves grow to that size over this many input partitions, so that a small corpus still has enough for all tasks.
+SHELF_GROWTH = Limit("spark.sparkdocs.llm.shelfGrowth", 4_096)
+
 # The fingerprints whose counts a task adds up at once.
 COUNTED_KEYS = Limit("spark.sparkdocs.llm.countedKeys", 1_500_000)
 

@@ -8,6 +8,8 @@ from sparkdocs.session import configured
 
 TINY_PIECES = {
     limits.BLOCK_BYTES.key: 6_000,
+    limits.SHELF_BLOCKS.key: 4,
+    limits.SHELF_GROWTH.key: 2,
     limits.COUNTED_KEYS.key: 3_000,
     limits.SHARD_BYTES.key: 4_000,
     limits.ANCHOR_SEGMENTS.key: 8,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
-CLASHING = ("block", "place", "row", "key", "size", "counts", "kept", "rank", "_0", "_key_hash", "n_bytes", "a.b")
+CLASHING = "block shelf place row key size counts kept rank _0 _key_hash n_bytes a.b".split()
 
 _SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 
