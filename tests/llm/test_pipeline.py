@@ -9,6 +9,7 @@ from sparkdocs.llm.__main__ import main
 from sparkdocs.llm.corpus import store
 from sparkdocs.llm.jobs import SURROGATE_KEY_SETTING
 from sparkdocs.session import configured
+from sparkdocs.sources import files
 from sparkdocs.sources.tables import read_table
 from tests.llm.corpora import edited, prose, with_clashing_columns
 from tests.support import Tables
@@ -52,6 +53,32 @@ def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars"] and mixed.collect() == []
 
 
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, kept = write_input(tmp_path / "input", [{"doc_id": n} for n in range(4)], []), str(tmp_path / "stages")
+    intermediate = []
+
+    def drop_lowest(spark, docs, sf_dir):
+        rest = store(docs.orderBy("doc_id").offset(1))
+        intermediate.append(rest.inputFiles()[0])
+        return rest
+
+    def crash(spark, docs, sf_dir):
+        raise ConnectionError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_lowest), ("second", crash)])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, folder, kept)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", crash), ("second", drop_lowest)])
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, kept).collect()) == [2, 3]
+    assert [files.exists(spark, path) for path in intermediate] == [False, False]
+
+    with configured(spark, {SURROGATE_KEY_SETTING: "another key"}), pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, folder, kept)
+    Tables.write(tmp_path / "input", benchmark=[{"item_id": 1, "text": "a new item"}])
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, folder, kept)
+
+
 def test_the_command_line_writes_a_report(spark, tmp_path):
     folder = write_input(tmp_path, [{"doc_id": 1, "text": "too short"}], [])
     main(["quality_verdicts", "--input", folder, "--output", str(tmp_path / "verdicts.parquet")])
