@@ -1,6 +1,7 @@
 """Find personal data in a text, and invent values of the same kind and form."""
 
 import hmac
+import ipaddress
 import itertools
 import string
 import unicodedata
@@ -47,10 +48,13 @@ _SCRIPTS = {
 
 _NAME_CUE = "|".join([*LISTED_NAMES, *(rf"{title}\.?" for title in _TITLES)])
 _NAME_WORD = r"\b(?:\p{Lu}')?\p{Lu}[\p{Ll}\p{M}]+(?:-?\p{Lu}[\p{Ll}\p{M}]+)*\b"
+_CAPITALS_WORD = r"\b(?:\p{Lu}')?\p{Lu}[\p{Lu}\p{M}]{2,}(?:-[\p{Lu}\p{M}]+)*\b"
+_NAME_SPELLING = regex.compile(f"{_NAME_WORD}|{_CAPITALS_WORD}")
 _NAMED_PERSON = regex.compile(rf"\b(?:(?:{_NAME_CUE}) ){{1,4}}{_NAME_WORD}(?: {_NAME_WORD})?")
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _GAP = "[ .-]"
+_HEX = "[0-9A-Fa-f]"
 
 # Group 1 is the part to replace. Where matches overlap, the one that starts first wins, or the earlier kind.
 _PATTERNS = {
@@ -61,6 +65,8 @@ _PATTERNS = {
             "iban": r"\b([A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?)\b",
             "card": r"(?<![^\W_]|\d\.)([2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}))(?![a-f]*\d)",
             "ip_address": rf"(?<!\d\.?)((?:{_OCTET}\.){{3}}{_OCTET})(?!\.?\d)",
+            "ipv6_address": rf"(?<!\w|\d:|::)({_HEX}{{4}}(?:::?{_HEX}{{1,4}}){{1,7}})(?!:*\w|\.\d)",
+            "mac_address": rf"(?<!\w|\b{_HEX}{{2}}[:-])({_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}})(?![:-]?\w)",
             "national_id": r"(?<![\w-])(\d{3}-\d\d-\d{4})(?!-?\d)",
             "phone": rf"(?|(\(\d{{2,4}}\){_GAP}?\d{{3,4}}{_GAP}?\d{{3,4}})|\b(\d{{3}}{_GAP}\d{{3}}{_GAP}\d{{4}})"
             rf"|(?<!\w)\+(?:[17]|\d\d){_GAP}?(\d(?:{_GAP}?\d){{7,11}}))(?!\d)",
@@ -69,10 +75,15 @@ _PATTERNS = {
 }
 
 # Every text with a mention matches this, which is plain enough for a fast scan.
-HINT = rf"@|\d[ .)-]?\d[ .)-]?\d|[A-Z]\d\d|(?:{_NAME_CUE}) \p{{Lu}}"
+HINT = rf"@|\d[ .)-]?\d[ .)-]?\d|[A-Z]\d\d|{_HEX}{{2}}(?:::?|-){_HEX}|(?:{_NAME_CUE}) \p{{Lu}}"
 
 # Kinds that are the same however their characters are grouped.
-_GROUPED = ("iban", "card", "national_id", "phone")
+_GROUPED = ("iban", "card", "national_id", "phone", "mac_address")
+
+# Kinds that are the same in either case.
+_CASELESS = ("ipv6_address", "mac_address", "name")
+
+_SHORTEST_IBAN = 15
 
 # After this many collisions, a form counts as used up and surrogates grow longer.
 _ATTEMPTS_IN_FORM = 6
@@ -112,6 +123,10 @@ def invent(key: bytes, kind: str, value: str, gender: str | None, attempt: int)
     if kind == "ip_address":
         by_width = {1: range(1, 10), 2: range(10, 100), 3: range(100, 224)}
         return ".".join(str(choose(range(1, 224) if longer else by_width[len(part)])) for part in value.split("."))
+    if kind == "ipv6_address":
+        return regex.sub(r"(?<=:)[1-9a-f]\w*", lambda group: _invent_hex(4 if longer else len(group[0]), choose), value)
+    if kind == "mac_address":
+        return _invent_hex(len(value), choose)
     if kind == "card":
         body = value[0] + _scramble(value[1:-1], choose)
         return body + str((_luhn_remainder(value) - _luhn_remainder(body + "0")) % 10)
@@ -123,6 +138,8 @@ def invent(key: bytes, kind: str, value: str, gender: str | None, attempt: int)
 
 def respell(kind: str, original: str, surrogate: str) -> str:
     """A surrogate with the grouping or the case of one mention."""
+    if kind in _CASELESS and original.isupper():
+        surrogate = surrogate.upper()
     if kind in _GROUPED:
         rest = iter(surrogate)
         return "".join(next(rest) if character.isalnum() else character for character in original) + "".join(rest)
@@ -135,14 +152,45 @@ def respell(kind: str, original: str, surrogate: str) -> str:
 def _patterned(text: str) -> Iterator[Mention]:
     for kind, pattern in _PATTERNS.items():
         for match in pattern.finditer(text):
-            value = "".join(filter(str.isalnum, match[1])) if kind in _GROUPED else match[1].lower()
-            fails_check = _luhn_remainder(value) if kind == "card" else kind == "iban" and _iban_remainder(value) != 1
-            if not fails_check:
-                yield Mention(*match.span(1), kind, value)
+            spelt = _without_following_words(match[1]) if kind == "iban" else match[1]
+            if value := _checked_value(kind, spelt):
+                yield Mention(match.start(1), match.start(1) + len(spelt), kind, value)
+
+
+def _without_following_words(account: str) -> str:
+    """Words in capitals, such as a currency, look like further groups of an account number until it is checked."""
+    while not _checked_value("iban", account) and " " in account[_SHORTEST_IBAN:]:
+        account = account.rpartition(" ")[0]
+    return account
+
+
+def _checked_value(kind: str, spelt: str) -> str | None:
+    """What all spellings of an entity have in common, or None if a match only looks like one."""
+    value = "".join(filter(str.isalnum, spelt)) if kind in _GROUPED else spelt.lower()
+    if kind == "card":
+        return value if _luhn_remainder(value) == 0 else None
+    if kind == "iban":
+        return value if _iban_remainder(value) == 1 else None
+    if kind == "mac_address":
+        # Six pairs of decimal digits are more likely a date and a time.
+        return None if value.isdigit() else value.lower()
+    return _host_address(value) if kind == "ipv6_address" else value
+
+
+def _host_address(spelt: str) -> str | None:
+    """The shortest spelling of an IPv6 address. One with under three groups in use, such as fe80::1, is nobody's."""
+    try:
+        address = ipaddress.IPv6Address(spelt).compressed
+    except ValueError:
+        return None
+    return address if sum(bool(group.strip("0")) for group in address.split(":")) >= 3 else None
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """The words of names that follow a title or start with a listed name, and the same words anywhere else."""
+    """The words of names that follow a title or start with a listed name, and the same words anywhere else.
+
+    Elsewhere they also count in capitals, if they have at least three letters.
+    """
     genders = {}
     for match in _NAMED_PERSON.finditer(text):
         words = match[0].replace(".", "").split()
@@ -150,9 +198,10 @@ def _names(text: str) -> Iterator[Mention]:
         genders |= {name: genders.get(name) for name in names}
         if len(names) > 1:
             genders[names[0]] = genders[names[0]] or _TITLES.get(words[0])
-    for match in regex.finditer(_NAME_WORD, text) if genders else ():
-        if match[0] in genders:
-            yield Mention(*match.span(), "name", match[0], genders[match[0]])
+    spellings = {spelling: name for name in genders for spelling in (name, name.upper())}
+    for match in _NAME_SPELLING.finditer(text) if genders else ():
+        if name := spellings.get(match[0]):
+            yield Mention(*match.span(), "name", name, genders[name])
 
 
 def _invent_name(key: bytes, name: str, gender: str | None, choose: Choose, longer: int) -> str:
@@ -165,6 +214,11 @@ def _invent_name(key: bytes, name: str, gender: str | None, choose: Choose, long
     return next(new for _ in itertools.count() if (new := _scramble(stem, choose) + ending) not in LISTED_NAMES)
 
 
+def _invent_hex(length: int, choose: Choose) -> str:
+    """Hexadecimal digits. The first is a letter, so they have no shorter spelling and do not pass for a date."""
+    return choose("abcdef") + "".join(choose("0123456789abcdef") for _ in range(length - 1))
+
+
 def _chooser(key: bytes, *subject: object) -> Choose:
     """A function that picks from options, as the key and the subject decide."""
     seed, counter = hmac.digest(key, repr(subject).encode(), "sha256"), itertools.count()

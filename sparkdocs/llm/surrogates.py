@@ -24,10 +24,11 @@ _MENTION = "block long, place long, start long, end long, kind string, value str
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """The rows of ``docs``, with surrogates in ``text`` and all other columns as they were.
 
-    Replaced are names, e-mail and IPv4 addresses, and phone, card, bank account and social security
-    numbers. A surrogate keeps script, case, grouping and check digits, and a name keeps its gender
-    where a list, a title or its ending tells it. Different entities get different surrogates. None
-    is a real value of the corpus, except that the listed given names trade places.
+    Replaced are names, e-mail, IP and hardware addresses, and phone, card, bank account and social
+    security numbers. A surrogate keeps script, case, grouping and check digits, but an IPv6 address
+    gets its shortest spelling. A name keeps its gender where a list, a title or its ending tells
+    it. Different entities get different surrogates. None is a real value of the corpus, except that
+    the listed given names trade places.
 
     A text without personal data, so also a null or empty one, is unchanged. Long texts are read
     whole. Ids play no part, repeated rows come out alike, and an empty table gives no rows.
