@@ -37,7 +37,8 @@ def sorted_pages(docs: DataFrame, saved: DataFrame, fields: Sequence[str] = SORT
     """``saved_id``, ``hit_rank`` and ``doc_no`` for one page per request, ordered by its ``sort_spec``.
 
     That is a comma list of ``field`` or ``field:desc``; entries naming none of ``fields`` are skipped.
-    Nulls come last and ties go by ``doc_no``. Requests with the same order and indices share one listing.
+    Nulls come last and ties go by ``doc_no``. Requests with the same order and indices share one listing,
+    and a listing meets only the documents whose first sort field lets them reach its depth.
     """
     requests = (
         saved.select(
@@ -51,8 +52,9 @@ def sorted_pages(docs: DataFrame, saved: DataFrame, fields: Sequence[str] = SORT
     )
     listings = materialize(requests.groupBy("listing", "codes", "indices").agg(F.max("depth").alias("most")))
     order, limit = _order_and_limit(docs, fields, listings)
-    offered = spread(docs).select("doc_no", *fields, offered_scopes())
-    rows = join_skewed(offered, listings.select("listing", "codes", "most", asked_scopes()), ["scope"])
+    lead = F.coalesce(F.get("codes", 0), F.lit(0)).alias("lead")
+    asked = listings.select("listing", "codes", "most", lead, asked_scopes())
+    rows = join_skewed(_contenders(docs, fields, asked, limit), asked, ["scope", "lead"])
     listed = top_rows(rows, ["listing"], order, ["doc_no"], limit, F.col("most")).drop("codes")
     pages = join_skewed(requests, listed, ["listing"]).where("hit_rank > skip AND hit_rank <= depth")
     return pages.select("saved_id", "hit_rank", "doc_no")
@@ -85,6 +87,21 @@ def sorted_hits(docs: DataFrame, requests: DataFrame, fields: Sequence[str] = SO
     return pages.where("hit_rank > skip").select("request_id", "hit_rank", "doc_no")
 
 
+def _contenders(docs: DataFrame, fields: Sequence[str], asked: DataFrame, limit: int) -> DataFrame:
+    """Per ``scope`` and ``lead``, the first documents by that one sort code, and all that tie with them.
+
+    There are only two codes per field, so the work per document does not grow with the requests.
+    """
+    keys = ["scope", "lead"]
+    leads = asked.groupBy(*keys).agg(F.max("most").alias("most"))
+    value = F.xxhash64(*(F.when(F.abs("lead") == code, F.col(name)) for code, name in enumerate(["doc_no", *fields])))
+    offered = spread(docs).select("doc_no", *fields, offered_scopes())
+    rows = join_skewed(offered, leads, ["scope"]).withColumn("_value", value)
+    first = top_rows(rows, keys, _sort_keys(docs, fields, F.col("lead")), ["doc_no"], limit, F.col("most"))
+    reached = materialize(first.select(*keys, "_value").distinct())
+    return join_skewed(rows, reached, reached.columns, "left_semi").select(*keys, "doc_no", *fields)
+
+
 def _order_and_limit(docs: DataFrame, fields: Sequence[str], listings: DataFrame) -> tuple[list[Column], int]:
     """Sort keys that follow each row's own ``codes``, and the greatest depth of all listings."""
     limit, key_count = listings.selectExpr("coalesce(max(most), 1)", "coalesce(max(size(codes)), 0)").first()
