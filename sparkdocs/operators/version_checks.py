@@ -4,7 +4,8 @@ That is sequential per address, and no built-in aggregate or window can express
 columns pass through Python in sorted Arrow batches. An address with very many writes is not given
 to one task. Its writes are cut into blocks, and each block is reduced to a :class:`BlockEffect`, the
 version it leaves for every version it might find. Chaining those few effects gives each block its
-starting version, and then all blocks are replayed in parallel.
+starting version, and then all blocks are replayed in parallel. The only write to an address, as in
+a first load, depends on no other and is decided by a column expression.
 """
 
 import bisect
@@ -16,13 +17,14 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sparkdocs.functions.columns import ColumnOrName, content_key
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.ordered import BLOCK, cut_into_blocks, split_by_group_size
+from sparkdocs.plans.scratch import materialize
 from sparkdocs.sources.schemas import ADDRESS
 
 # Sends this module's functions along with the tasks, so executors need not have the package.
@@ -46,12 +48,14 @@ def decide_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
         started = join_skewed(rows, stored.selectExpr(*ADDRESS, "doc_version AS start"), ADDRESS, "left")
         return started.select(content_key(*ADDRESS).alias("address"), "start", "seq", *_WRITE)
 
-    small, large = split_by_group_size(narrow, ADDRESS)
-    blocks = with_start(small).withColumn(BLOCK, F.lit(0))
+    small, large = split_by_group_size(materialize(narrow), ADDRESS)
+    counted = with_start(small).withColumn("alone", F.count("*").over(Window.partitionBy("address")) == 1)
+    blocks = counted.where("NOT alone").drop("alone").withColumn(BLOCK, F.lit(0))
     if large is not None:
         blocks = blocks.unionByName(_with_block_starts(cut_into_blocks(with_start(large), ["address"], ["seq"])))
     outcome = {"seq": pa.int64(), "result": pa.string(), "version_after": pa.int64()}
-    return _walk(blocks, ["address", BLOCK], "seq", ["start", "seq", *_WRITE], _replay, outcome)
+    replayed = _walk(blocks, ["address", BLOCK], "seq", ["start", "seq", *_WRITE], _replay, outcome)
+    return replayed.unionByName(_apply_to_start(counted.where("alone")))
 
 
 def apply_write(version: int | None, op: str, given: int | None, external: bool) -> tuple[str, int | None]:
@@ -116,6 +120,24 @@ class BlockEffect:
         self.outcomes[left:right] = [outcome] if beyond == outcome else [outcome, beyond]
 
 
+def _apply_to_start(writes: DataFrame) -> DataFrame:
+    """:func:`apply_write` for writes that each find the version ``start``."""
+    result = f"""CASE
+        WHEN op = 'invalid' THEN 'invalid'
+        WHEN op = 'create' AND start IS NOT NULL THEN 'exists'
+        WHEN op IN ('update', 'delete') AND start IS NULL THEN 'missing'
+        WHEN IF(external, given <= coalesce(start, 0), given != coalesce(start, 0)) THEN 'conflict'
+        WHEN op = 'delete' THEN 'deleted'
+        WHEN following IS NULL THEN 'overflow'
+        ELSE IF(start IS NULL, 'created', 'updated') END"""
+    version = "CASE WHEN result IN ('created', 'updated') THEN following WHEN result != 'deleted' THEN start END"
+    return (
+        writes.withColumn("following", F.expr("coalesce(IF(external, given, NULL), try_add(coalesce(start, 0), 1))"))
+        .withColumn("result", F.expr(result))
+        .select("seq", "result", F.expr(version).alias("version_after"))
+    )
+
+
 def _with_block_starts(blocks: DataFrame) -> DataFrame:
     """Replace the address's ``start`` version by that of each block."""
     block = {"address": pa.binary(), BLOCK: pa.int32(), "start": pa.int64()}

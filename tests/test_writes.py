@@ -1,5 +1,6 @@
 """Write operators beyond their listed results: version chains, scripts, ids and whole snapshots."""
 
+import itertools
 import json
 from datetime import datetime
 from functools import reduce
@@ -70,6 +71,18 @@ def test_a_chain_of_version_checks_carries_across_blocks(spark, as_if_huge):
     assert_same_rows(decide_writes(stored, writes), expected)
 
 
+def test_the_only_write_to_an_address_follows_the_same_rules(spark):
+    versions, ops = [None, -1, 0, 1, 2, HIGHEST_VERSION], ["index", "create", "update", "delete", "invalid"]
+    cases = list(enumerate(itertools.product(versions, ops, versions, [False, True])))
+    columns = "seq bigint, start bigint, op string, doc_version bigint, external boolean"
+    place = ["'main' AS index_name", "'note' AS doc_type", "string(seq) AS doc_id"]
+    writes = spark.createDataFrame([(seq, *case) for seq, case in cases], columns).selectExpr(
+        "*", *place, "IF(external, 'external', NULL) AS version_type"
+    )
+    stored = writes.where("start IS NOT NULL").withColumn("doc_version", F.col("start"))
+    assert_same_rows(decide_writes(stored, writes), [(seq, *apply_write(*case)) for seq, case in cases])
+
+
 def test_scripts_equal_running_them_one_by_one(spark, tables):
     def with_tag_set(row: tuple, tags: list | None) -> tuple:
         return *row[:8], sorted(set(tags or []), key=str), *row[9:]
