@@ -5,6 +5,12 @@ from labelled documents, in the manner of Learn then Test (Angelopoulos et al.,
 candidate cutoffs are fixed beforehand, so all labels serve as the holdout. An exact binomial test
 certifies the cutoffs that reject few good documents. The cutoffs of one rule are nested and so
 form a single fixed sequence of tests; across rules and strata the Bonferroni correction applies.
+
+A stratum with too few good labels to split the risk between the rules tests them jointly, at the
+whole risk, along one fixed sequence: its n-th step takes the n-th candidate of every rule. Whatever
+is looser than a certified step is certified too. Larger strata keep the split, since there a rule
+that does not suit them cannot hold back the others. Only the number of labels decides between the
+two ways, so the guarantee is the same.
 """
 
 from collections.abc import Sequence
@@ -134,31 +140,37 @@ def _measure(docs: DataFrame, policy: Policy, *carried: Column) -> DataFrame:
 def _calibrate(measured: DataFrame, labels: DataFrame, policy: Policy) -> DataFrame:
     verdicts = labels.groupBy(_doc_id()).agg(F.max(F.col("quality") == 1).alias("good")).where("good IS NOT NULL")
     passed = [F.size(F.filter(F.lit(list(rule.candidates)), lambda at: rule.value() > at)) for rule in policy.rules]
+    # The joint sequence is counted like one more rule, after the others.
+    joint, n_steps = len(policy.rules), max(len(rule.candidates) for rule in policy.rules)
+    with_joint = F.array_append("passed", F.array_max("passed"))
     histogram = store(
         join_skewed(measured.where("NOT base_failed"), verdicts, ["doc_id"])
-        .select("stratum", "good", F.posexplode(F.array(*passed)).alias("rule", "n_passed"))
+        .select("stratum", "good", F.array(*passed).alias("passed"))
+        .select("stratum", "good", F.posexplode(with_joint).alias("rule", "n_passed"))
         .groupBy("stratum", "rule", "n_passed")
         .agg(F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad"))
     )
-    n_tests = histogram.select("stratum", "rule").distinct().count()
+    n_strata = histogram.select("stratum").distinct().count()
     shape = arrow_schema(_CUTOFF)
 
     def choose(own: pa.Table) -> pa.Table:
-        rule = policy.rules[own["rule"][0].as_py()]
-        good, bad = (
-            np.bincount(own["n_passed"].to_numpy(), own[name].to_numpy(), len(rule.candidates) + 1).astype(np.int64)
-            for name in ("n_good", "n_bad")
-        )
-        good_rejected, bad_rejected = (counts.sum() - np.cumsum(counts)[:-1] for counts in (good, bad))
-        allowed = most_rejections(good.sum(), policy.risk / len(policy.rules), (1 - policy.confidence) / n_tests)
-        gain = np.where(good_rejected <= allowed, bad_rejected - policy.false_rejection_cost * good_rejected, 0)
-        if gain.max() <= 0:
-            return shape.empty_table()
-        best = int(np.flatnonzero(gain == gain.max())[-1])
-        row = own["stratum"][0], rule.name, rule.candidates[best], good.sum(), good_rejected[best], bad_rejected[best]
-        return pa.Table.from_pylist([dict(zip(shape.names, row))], shape)
-
-    return store(histogram.groupBy("stratum", "rule").applyInArrow(choose, _CUTOFF))
+        counts = np.zeros((2, joint + 1, n_steps + 1), np.int64)
+        counts[:, own["rule"].to_numpy(), own["n_passed"].to_numpy()] = own["n_good"], own["n_bad"]
+        good_rejected, bad_rejected = counts.sum(axis=2, keepdims=True) - counts.cumsum(axis=2)
+        n_good, error = counts[0, joint].sum(), (1 - policy.confidence) / n_strata
+        allowed = most_rejections(n_good, policy.risk / len(policy.rules), error / len(policy.rules))
+        if allowed >= 0:
+            certified = good_rejected <= allowed
+        else:
+            certified = good_rejected[joint] <= most_rejections(n_good, policy.risk, error)
+        gains, rows = np.where(certified, bad_rejected - policy.false_rejection_cost * good_rejected, 0), []
+        for rule, gain, good, bad in zip(policy.rules, gains, good_rejected, bad_rejected):
+            most, best = max(zip(gain, range(len(rule.candidates))))
+            if most > 0:
+                rows.append((own["stratum"][0], rule.name, rule.candidates[best], n_good, good[best], bad[best]))
+        return pa.Table.from_pylist([dict(zip(shape.names, row)) for row in rows], shape)
+
+    return store(histogram.groupBy("stratum").applyInArrow(choose, _CUTOFF))
 
 
 def _judge(measured: DataFrame, cutoffs: DataFrame, policy: Policy) -> DataFrame:

@@ -70,7 +70,7 @@ def test_cutoffs_follow_their_stratum_and_spare_unseen_good_documents(spark):
     cutoffs = {(row.stratum, row.rule): row.cutoff for row in learn_cutoffs(docs, labels, policy).collect()}
     assert cutoffs[None, "symbols"] == best and ("code", "capitals") in cutoffs and "rare" not in dict(list(cutoffs))
     result = keep_good(docs, labels, policy).collect()
-    assert {row[4:] for row in result} == {CLASHING}
+    assert {row[4:] for row in result} == {tuple(CLASHING)}
     with configured(spark, {BROADCAST_BYTES.key: 0}):
         assert sorted(keep_good(docs, labels, policy).collect()) == sorted(result)
     kept = {row.doc_id for row in result}
@@ -80,6 +80,26 @@ def test_cutoffs_follow_their_stratum_and_spare_unseen_good_documents(spark):
         assert sum(spared) >= (1 - policy.risk) * len(spared)
 
 
+def test_small_strata_certify_their_rules_jointly_within_the_whole_risk(spark):
+    chance = random.Random(2)
+
+    # Made-up texts: prose, and the same spoilt by symbols or by capitals.
+    def texts(n_plain: int, n_symbols: int, n_capitals: int) -> list[str]:
+        styles = [str] * n_plain + [lambda text: text.replace(" ", "# ")] * n_symbols + [str.upper] * n_capitals
+        return [style(prose(chance, 40)) for style in styles]
+
+    # Of 300 good documents 6 may be rejected. In "over" each rule alone stays within that, but not both.
+    assert [most_rejections(n, 0.05, 0.05 / 4) for n in (85, 86, 300)] == [-1, 0, 6]
+    good = {"few": texts(85, 0, 0), "enough": texts(86, 0, 0), "within": texts(294, 3, 3), "over": texts(293, 4, 3)}
+    labelled = [(text, lang, 1) for lang, own in good.items() for text in own]
+    labelled += [(text, lang, 0) for lang in good for text in texts(0, 40, 40)]
+    docs = table(spark, [(n, text, lang) for n, (text, lang, _) in enumerate(labelled)])
+    labels = spark.createDataFrame([(n, quality) for n, (*_, quality) in enumerate(labelled)], LABELS)
+    rejected = Counter(labelled[row.doc_id][1:] for row in judge_quality(docs, labels).where("NOT kept").collect())
+    assert [(rejected[lang, 1], rejected[lang, 0]) for lang in list(good)[:3]] == [(0, 0), (0, 80), (6, 80)]
+    assert rejected["over", 1] <= 6 and 40 <= rejected["over", 0] < 80
+
+
 def test_report(spark, sample):
     expected = [base_counts(*row) for row in sample.sql("SELECT doc_id, text FROM documents")]
     assert_same_rows(jobs.quality_verdicts(spark, sample.folder).select(BASE), expected)
