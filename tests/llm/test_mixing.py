@@ -37,7 +37,7 @@ def test_odd_rows_mix_alike_in_any_order(spark, tiny_pieces):
     assert len(plan) == len(rows)
     assert_near_targets(plan)
     mixed = mix_sources(with_clashing_columns(table(spark, rows[::-1])), recipe).collect()
-    assert {row[4:] for row in mixed} == {CLASHING}
+    assert {row[4:] for row in mixed} == {tuple(CLASHING)}
     planned = Counter((row.doc_id, row.source) for row in plan for _ in range(row.copies))
     assert Counter((row.doc_id, row.source) for row in mixed) == planned
 
