@@ -16,6 +16,10 @@ JOBS = (
     jobs.anonymised_documents,
     jobs.language_model_scores,
     jobs.source_mix,
+    jobs.importance_sample,
+    jobs.document_fingerprints,
+    jobs.fingerprint_matches,
+    jobs.collocations,
 )
 
 

@@ -1,10 +1,11 @@
-"""Reports on the tables of a folder. Each is ``job(spark, input_dir)`` and has one row per document."""
+"""Reports on the tables of a folder. Each is ``job(spark, input_dir)``, and most have one row per document."""
 
 import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkdocs.llm.collocations import Criteria, mine_collocations
 from sparkdocs.llm.credentials import STRONG_KINDS, find_credentials
 from sparkdocs.llm.decontamination import find_leaks
 from sparkdocs.llm.jaccard_join import similar_groups
@@ -13,7 +14,9 @@ from sparkdocs.llm.mixing import Recipe, plan_mix, weights_in_turn
 from sparkdocs.llm.quality import judge_quality
 from sparkdocs.llm.repeated_bytes import remove_repeated_bytes
 from sparkdocs.llm.repeated_phrases import remove_repeated_phrases
+from sparkdocs.llm.resampling import Draw, Features, rank_by_importance
 from sparkdocs.llm.surrogates import replace_personal_data
+from sparkdocs.llm.winnowing import fingerprint_texts, locate_matches
 from sparkdocs.sources.tables import read_table
 
 # Spark hides settings with "secret" in their name from its logs.
@@ -92,6 +95,29 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", rules)
 
 
+def importance_sample(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weigh every document by how much it resembles the benchmark, and draw a quarter of them by those weights."""
+    docs, target = read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark")
+    return rank_by_importance(docs, target, Draw(percent=25, min_words=20, seed=7), Features(2, 10_000))
+
+
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The winnowed fingerprint of every document."""
+    return fingerprint_texts(read_table(spark, input_dir, "documents")).drop("text")
+
+
+def fingerprint_matches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where the fingerprint of a document matches that of an earlier one, with the position in both."""
+    return locate_matches(read_table(spark, input_dir, "documents"))
+
+
+def collocations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases: their count a, their parts' l and r, and all words n."""
+    criteria = Criteria(top=2_000, min_count=30, max_words=4, nested_percent=80)
+    found = mine_collocations(read_table(spark, input_dir, "documents"), criteria)
+    return found.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"})
+
+
 def anonymise(docs: DataFrame) -> DataFrame:
     """Replace personal data under the session's key, and bring ``n_chars`` up to date."""
     replaced = replace_personal_data(docs, surrogate_key(docs.sparkSession))

@@ -33,3 +33,31 @@ levels AS (
     FROM sources WINDOW so_far AS (ORDER BY source_size / weight, source ROWS UNBOUNDED PRECEDING))
 SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(level) FROM levels)) AS target
 FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source"""
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, {_WORDS.format("piece")} AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+              unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)),
+runs AS (
+    SELECT lang, size, unnest(list_transform(
+        range(1, len(words) - size + 2), lambda start: array_to_string(words[start : start + size - 1], ' '))) AS phrase
+    FROM pieces, range(1, 5) sizes(size)),
+counts AS (SELECT lang, size, phrase, count(*) AS a FROM runs GROUP BY ALL),
+totals AS (SELECT lang, sum(a)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang),
+candidates AS (SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size > 1 AND a >= 30),
+scored AS (
+    SELECT c.lang, c.phrase, c.size, c.a, head.a AS l, tail.a AS r,
+        (2000000::HUGEINT * c.a // (head.a + tail.a))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(words[: k], ' ')
+    JOIN counts tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[k + 1 :], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang)
+WHERE NOT EXISTS (
+    FROM candidates longer
+    WHERE longer.lang = scored.lang AND longer.size > scored.size AND 100 * longer.a >= 80 * scored.a
+        AND contains(' ' || longer.phrase || ' ', ' ' || scored.phrase || ' '))
+QUALIFY rank <= 2000"""

@@ -22,3 +22,6 @@ ANCHOR_SEGMENTS = Limit("spark.sparkdocs.llm.anchorSegments", 4_096)
 
 # A prefix n-gram of more sets is dealt out to several tasks for the join.
 PREFIX_SETS = Limit("spark.sparkdocs.llm.prefixSets", 256)
+
+# The most that a Bloom filter of phrases takes. A fuller one only lets more phrases be counted.
+SIEVE_BYTES = Limit("spark.sparkdocs.llm.sieveBytes", 16 * 2**20)

@@ -1,11 +1,16 @@
 """Limits so low that small tables take the paths meant for huge ones."""
 
+import hypothesis
 import pytest
 
 from sparkdocs import settings
 from sparkdocs.llm import limits
 from sparkdocs.session import configured
 
+# The first example of a test also pays for importing Arrow's kernels.
+hypothesis.settings.register_profile("patient", deadline=None)
+hypothesis.settings.load_profile("patient")
+
 TINY_PIECES = {
     limits.BLOCK_BYTES.key: 6_000,
     limits.SHELF_BLOCKS.key: 4,
