@@ -56,16 +56,19 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     undecided one is rounded to the nearest. The result depends only on the rows and the recipe.
 
     Null is a source like any other, and ids may be null. A null or wordless text gets no copies.
-    Repeated rows each count, and get equally many. An empty table gives no rows.
+    Repeated rows each count, and share their copies as evenly as whole numbers allow. An empty table
+    gives no rows.
     """
+    sized = _measure(docs, recipe)
+    planned = _deal(sized.select("key"), _shares(sized, recipe))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return _plan(docs, recipe).select("key.doc_id", "size", "source_size", "target", taken, "copies", "key.source")
+    return planned.select("key.doc_id", "size", "source_size", "target", taken, "copies", "key.source")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of ``docs``, each as often as :func:`plan_mix` says."""
-    copies = _plan(docs, recipe).where("copies > 0").select("key", "copies").distinct()
-    chosen = join_skewed(docs.select(_key(recipe), F.struct("*").alias("row")), copies, ["key"])
+    shares = _shares(_measure(docs, recipe), recipe).where("total > 0").select("key", "repeats", "total")
+    chosen = _deal(docs.select(_key(recipe), F.struct("*").alias("row")), shares).where("copies > 0")
     return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
@@ -74,18 +77,34 @@ def _key(recipe: Recipe) -> Column:
     return F.struct("source", "doc_id", lot.alias("lot")).alias("key")
 
 
-def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
+def _measure(docs: DataFrame, recipe: Recipe) -> DataFrame:
     if recipe.fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = store(spread(docs).select(_key(recipe), F.struct("source").alias("group"), size.alias("size")))
+    return store(spread(docs).select(_key(recipe), F.struct("source").alias("group"), size.alias("size")))
+
+
+def _shares(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each distinct row with the number of its ``repeats``, and the ``total`` of copies that they get together."""
     sources = _targets(sized, recipe)
-    due = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    rows = join_skewed(sized, sources, ["group"]).withColumns({"lot": F.col("key.lot"), "due": due})
+    distinct = sized.groupBy("key", "group", "size").agg(F.count("*").alias("repeats"))
+    due = F.when(F.col("size") > 0, F.col("repeats") * (F.col("target") / F.col("source_size"))).otherwise(0.0)
+    rows = store(join_skewed(distinct, sources, ["group"]).withColumns({"lot": F.col("key.lot"), "due": due}))
     most_leaves = sources.agg(F.max("n_leaves")).first()[0] or 1
-    extra = _rounded_up(rows, most_leaves, recipe.fan_in).withColumn("extra", F.lit(1))
-    copies = F.when(F.col("size") > 0, F.floor("due") + F.coalesce("extra", F.lit(0))).otherwise(0)
-    return join_skewed(rows, extra, ["rank", "lot"], "left").withColumn("copies", copies)
+    extra = _rounded_up(rows, most_leaves, recipe.fan_in).distinct().withColumn("extra", F.lit(1))
+    total = F.floor("due") + F.coalesce("extra", F.lit(0))
+    return store(rows.join(extra, ["rank", "lot"], "left").withColumn("total", total))
+
+
+def _deal(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    """The rows with their ``copies``. Only repeats that cannot all have equally many need to be numbered."""
+    matched, is_even = join_skewed(rows, shares, ["key"]), F.expr("total % repeats = 0")
+    even = matched.where(is_even).withColumn("copies", F.expr("total DIV repeats"))
+    if shares.where(~is_even).isEmpty():
+        return even
+    ties = {"spelling": F.xxhash64(F.struct(*rows.columns).cast("string")), "serial": F.monotonically_increasing_id()}
+    numbered = number_rows(store(matched.where(~is_even).withColumns(ties)), ["key"], list(ties), "nth", store)
+    return even.union(numbered.withColumn("copies", F.expr("(total + repeats - nth) DIV repeats")).select(even.columns))
 
 
 def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
@@ -108,11 +127,8 @@ def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _rounded_up(rows: DataFrame, most_leaves: int, fan_in: int) -> DataFrame:
     """The ``(rank, lot)`` of the documents whose fraction of a copy becomes a whole one."""
-    undecided = (
-        rows.where("size > 0 AND due > floor(due)")
-        .groupBy("rank", F.pmod("lot", "n_leaves").alias("node"), "lot")
-        .agg(F.sum("size").alias("size"), (F.sum("size") * (F.max("due") % 1)).alias("mass"))
-    )
+    node, mass = F.pmod("lot", "n_leaves"), F.col("size") * (F.col("due") % 1)
+    undecided = rows.where("due > floor(due)").select("rank", node.alias("node"), "lot", "size", mass.alias("mass"))
     levels = []
     while True:
         draw = F.shiftrightunsigned(F.xxhash64("lot", F.lit(len(levels))), 11) / 2**53

@@ -17,7 +17,7 @@ def assert_near_targets(plan: list) -> None:
         assert row.taken == row.copies * row.size <= 3 * row.size
         by_source[row.source].append(row)
     for rows in by_source.values():
-        largest = max(size * times for (_, size), times in Counter((row.doc_id, row.size) for row in rows).items())
+        largest = max(row.size for row in rows)
         assert abs(sum(row.taken for row in rows) - rows[0].target) <= largest / 2 + 1e-6
 
 
@@ -42,6 +42,14 @@ def test_odd_rows_mix_alike_in_any_order(spark, tiny_pieces):
     assert Counter((row.doc_id, row.source) for row in mixed) == planned
 
 
+def test_repeated_rows_share_their_copies_and_meet_the_target(spark, tiny_pieces):
+    rows = [(1, "w " * 10, None, "a")] * 900 + [(number, "w " * 10, None, "b") for number in range(2, 402)]
+    plan = plan_mix(table(spark, rows), jobs.STANDARD_MIX).collect()
+    assert_near_targets(plan)
+    assert Counter(row.copies for row in plan if row.source == "a") == {1: 433, 0: 467}
+    assert mix_sources(table(spark, rows), jobs.STANDARD_MIX).where("source = 'a'").count() == 433
+
+
 def test_short_and_long_documents_have_the_same_chance(spark):
     docs = table(spark, [(n, "w " * (1, 30)[n % 2], None, "web" if n % 100 else "other") for n in range(6_000)])
     plan = plan_mix(docs, Recipe(weights_by_name({"web": 1}), share=0.3, fan_in=32)).collect()
