@@ -6,11 +6,10 @@ candidate cutoffs are fixed beforehand, so all labels serve as the holdout. An e
 certifies the cutoffs that reject few good documents. The cutoffs of one rule are nested and so
 form a single fixed sequence of tests; across rules and strata the Bonferroni correction applies.
 
-A stratum with too few good labels to split the risk between the rules tests them jointly, at the
-whole risk, along one fixed sequence: its n-th step takes the n-th candidate of every rule. Whatever
-is looser than a certified step is certified too. Larger strata keep the split, since there a rule
-that does not suit them cannot hold back the others. Only the number of labels decides between the
-two ways, so the guarantee is the same.
+Splitting the risk between the rules takes many labels. So the rules are also tested jointly, at the
+whole risk, along one fixed sequence: its n-th step takes the n-th candidate of every rule, and whatever
+is looser than a certified step is certified too. There, a rule that does not suit a stratum holds back
+the others. Every stratum is tested both ways, which share the error, and gets the better set of cutoffs.
 """
 
 from collections.abc import Sequence
@@ -42,6 +41,9 @@ _COUNTS = (
 _SYMBOL = bytes(byte in b"#*$%&|<>" for byte in range(256))
 _CAPITAL = bytes(bytes([byte]).isupper() for byte in range(256))
 
+# The joint test is the only one that few labels can pass, so it gets most of the error.
+_JOINT_ERROR_SHARE = 0.98
+
 _CUTOFF = "stratum string, rule string, cutoff double, n_good long, n_good_rejected long, n_bad_rejected long"
 
 
@@ -141,7 +143,8 @@ def _calibrate(measured: DataFrame, labels: DataFrame, policy: Policy) -> DataFr
     verdicts = labels.groupBy(_doc_id()).agg(F.max(F.col("quality") == 1).alias("good")).where("good IS NOT NULL")
     passed = [F.size(F.filter(F.lit(list(rule.candidates)), lambda at: rule.value() > at)) for rule in policy.rules]
     # The joint sequence is counted like one more rule, after the others.
-    joint, n_steps = len(policy.rules), max(len(rule.candidates) for rule in policy.rules)
+    joint = n_rules = len(policy.rules)
+    n_steps = max(len(rule.candidates) for rule in policy.rules)
     with_joint = F.array_append("passed", F.array_max("passed"))
     histogram = store(
         join_skewed(measured.where("NOT base_failed"), verdicts, ["doc_id"])
@@ -158,16 +161,21 @@ def _calibrate(measured: DataFrame, labels: DataFrame, policy: Policy) -> DataFr
         counts[:, own["rule"].to_numpy(), own["n_passed"].to_numpy()] = own["n_good"], own["n_bad"]
         good_rejected, bad_rejected = counts.sum(axis=2, keepdims=True) - counts.cumsum(axis=2)
         n_good, error = counts[0, joint].sum(), (1 - policy.confidence) / n_strata
-        allowed = most_rejections(n_good, policy.risk / len(policy.rules), error / len(policy.rules))
-        if allowed >= 0:
-            certified = good_rejected <= allowed
-        else:
-            certified = good_rejected[joint] <= most_rejections(n_good, policy.risk, error)
-        gains, rows = np.where(certified, bad_rejected - policy.false_rejection_cost * good_rejected, 0), []
-        for rule, gain, good, bad in zip(policy.rules, gains, good_rejected, bad_rejected):
-            most, best = max(zip(gain, range(len(rule.candidates))))
-            if most > 0:
-                rows.append((own["stratum"][0], rule.name, rule.candidates[best], n_good, good[best], bad[best]))
+        jointly = most_rejections(n_good, policy.risk, error * _JOINT_ERROR_SHARE)
+        singly = most_rejections(n_good, policy.risk / n_rules, error * (1 - _JOINT_ERROR_SHARE) / n_rules)
+        worth = bad_rejected - policy.false_rejection_cost * good_rejected
+
+        def best_steps(certified: np.ndarray) -> list[tuple[float, int]]:
+            gains = np.where(certified, np.maximum(worth, 0), 0)
+            return [max(zip(gain, range(len(rule.candidates)))) for rule, gain in zip(policy.rules, gains)]
+
+        ways = map(best_steps, [good_rejected <= singly, good_rejected[joint] <= jointly])
+        chosen = max(ways, key=lambda steps: sum(gain for gain, _ in steps))
+        rows = [
+            (own["stratum"][0], rule.name, rule.candidates[step], n_good, good[step], bad[step])
+            for rule, (gain, step), good, bad in zip(policy.rules, chosen, good_rejected, bad_rejected)
+            if gain > 0
+        ]
         return pa.Table.from_pylist([dict(zip(shape.names, row)) for row in rows], shape)
 
     return store(histogram.groupBy("stratum").applyInArrow(choose, _CUTOFF))

@@ -63,7 +63,7 @@ def test_cutoffs_follow_their_stratum_and_spare_unseen_good_documents(spark):
     passing = [counts for doc_id, text, _ in rows if not (counts := base_counts(doc_id, text))[-1]]
     shares = {doc_id: n_symbols / n_words for doc_id, n_words, _, n_symbols, *_ in passing}
     holdout = [(good[n], share) for n, share in shares.items() if n in known and langs[n] is None]
-    allowed = most_rejections(sum(label for label, _ in holdout), 0.15 / 5, 0.05 / 15)
+    allowed = most_rejections(sum(label for label, _ in holdout), 0.15, 0.98 * 0.05 / 3)
     rejected = {step / 50: Counter(label for label, share in holdout if share > step / 50) for step in range(1, 50)}
     _, best = max((own[False] - 0.01 * own[True], cutoff) for cutoff, own in rejected.items() if own[True] <= allowed)
 
@@ -100,6 +100,19 @@ def test_small_strata_certify_their_rules_jointly_within_the_whole_risk(spark):
     assert rejected["over", 1] <= 6 and 40 <= rejected["over", 0] < 80
 
 
+def test_more_labels_never_turn_the_filter_off(spark):
+    chance = random.Random(3)
+    # Made-up texts: one good one is as full of symbols as the bad ones. In "loud", good ones are in capitals.
+    plain, spoilt = prose(chance, 40), prose(chance, 40).replace(" ", "# ")
+    good = {str(count): [plain] * (count - 1) + [spoilt] for count in (596, 597, 800)} | {"loud": [plain.upper()] * 1_200}
+    labelled = [(text, lang, 1) for lang, own in good.items() for text in own]
+    labelled += [(spoilt, lang, 0) for lang in good for _ in range(100)]
+    docs = table(spark, [(n, text, lang) for n, (text, lang, _) in enumerate(labelled)])
+    labels = spark.createDataFrame([(n, quality) for n, (*_, quality) in enumerate(labelled)], LABELS)
+    rejected = Counter(labelled[row.doc_id][1:] for row in judge_quality(docs, labels).where("NOT kept").collect())
+    assert [(rejected[lang, 1], rejected[lang, 0]) for lang in good] == [(1, 100), (1, 100), (1, 100), (0, 100)]
+
+
 def test_report(spark, sample):
     expected = [base_counts(*row) for row in sample.sql("SELECT doc_id, text FROM documents")]
     assert_same_rows(jobs.quality_verdicts(spark, sample.folder).select(BASE), expected)
