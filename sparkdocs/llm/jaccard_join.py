@@ -142,20 +142,30 @@ def _postings(index: _Index, *carried: str) -> DataFrame:
 
 
 def _pairs_across_labels(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidate pairs with different labels. The sets of an n-gram's commonest label never meet each other."""
-    sizes = postings.groupBy("gram", "label").count()
+    """The candidate pairs with different labels. The sets of an n-gram's commonest label never meet each other.
+
+    The first n-gram that two similar sets share lies in the *indexing* prefix of the smaller one: the part that
+    would do against a set of its own size. So two postings meet only if one of them is there, which keeps apart
+    the pages of a template that differ just too much to be similar.
+    """
+    size = F.col("posting.size")
+    postings = postings.withColumn("indexed", _is_enough(size - F.col("posting.position"), size, size, threshold))
+    per_salt = PREFIX_SETS.of(postings.sparkSession)
+    sizes = postings.groupBy("gram", "label").agg(F.count("*").alias("count"), F.count_if("indexed").alias("n_indexed"))
     contested = sizes.groupBy("gram").agg(
         F.max(F.struct("count", "label")).label.alias("commonest"),
-        F.ceil(F.sum("count") / PREFIX_SETS.of(postings.sparkSession)).alias("n_salts"),
+        F.ceil(F.sum("n_indexed") / per_salt).alias("n_salts"),
+        F.ceil((F.sum("count") - F.sum("n_indexed")) / per_salt).alias("n_other_salts"),
         F.count("*").alias("n_labels"),
     )
-    postings = store(join_skewed(postings, contested.where("n_labels > 1"), ["gram"]))
-    probes = postings.where("label != commonest").select(
-        "gram", "label", "posting", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
-    )
+    postings = store(join_skewed(postings, contested.where("n_labels > 1 AND n_salts > 0"), ["gram"]))
+    # Indexed partners have the salts from 0 up, and the others those below.
+    salts = F.expr("explode(sequence(IF(indexed, -n_other_salts, 0), n_salts - 1))")
+    salt = F.expr("IF(indexed, pmod(xxhash64(posting.place), n_salts), ~pmod(xxhash64(posting.place), n_other_salts))")
+    probes = postings.where("label != commonest").select("gram", "label", "posting", salts.alias("salt"))
     partners = postings.select(
         "gram",
-        F.pmod(F.xxhash64("posting.place"), "n_salts").alias("salt"),
+        salt.alias("salt"),
         F.col("posting").alias("partner"),
         F.nullif("label", "commonest").alias("partner_label"),
     )

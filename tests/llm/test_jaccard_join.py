@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from sparkdocs.llm import jobs
+from sparkdocs.llm import jaccard_join, jobs
 from sparkdocs.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
 from tests.llm.corpora import CLASHING, edited, odd_corpus, prose, table, with_clashing_columns
 from tests.support import assert_same_rows
@@ -61,6 +61,22 @@ def test_the_filters_lose_no_pair(spark, tiny_pieces):
     assert_same_rows(found, [*pairs, (rows[0][0], 9_999, 1.0)])
 
 
+def test_pages_of_a_template_that_are_not_similar_do_not_meet_in_pairs(spark, monkeypatch):
+    def counting(joined, threshold):
+        visited.append(joined.count())
+        return filter_pairs(joined, threshold)
+
+    def page(number: int) -> str:
+        return " ".join(f"own{number}at{at}" if at % 50 == 25 else f"word{at}" for at in range(200))
+
+    filter_pairs, visited = jaccard_join._pairs, []
+    monkeypatch.setattr(jaccard_join, "_pairs", counting)
+    found = similar_groups(table(spark, [(number, page(number)) for number in range(1_000)]), n=3, threshold=0.9)
+    assert_same_rows(found, [(number, 198, number) for number in range(1_000)])
+    # Each page meets the hubs of the eight shared n-grams in its prefix, and nothing else.
+    assert visited == [8_000, 0]
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     kept = [(1, "a b c d e f g h i"), (3, "a b c d e f"), (4, None), (5, None), (6, ""), (7, "x"), (None, "y")]
     surplus = [(2, "A B c d e f g h"), (7, "x"), (None, "x"), (None, "y")]
