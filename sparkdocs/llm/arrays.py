@@ -59,11 +59,11 @@ class Texts(NamedTuple):
     def words(self) -> Words:
         return self.runs(self.where(_IN_WORD))
 
-    def runs(self, inside: np.ndarray) -> Words:
-        """The longest runs of marked bytes that stay within one text."""
+    def runs(self, inside: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+        """The longest runs of marked bytes that stay within one text and cross none of the ``cuts``."""
         edge = np.ones(len(inside) + 1, bool)
         edge[1:-1] = inside[1:] != inside[:-1]
-        edge[self.offsets] = True
+        edge[self.offsets if cuts is None else np.append(self.offsets, cuts)] = True
         starts = np.flatnonzero(edge[:-1] & inside)
         return Words(starts, np.flatnonzero(edge[1:] & inside) + 1, np.searchsorted(starts, self.offsets))
 
