@@ -5,7 +5,7 @@ import ipaddress
 import itertools
 import string
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import regex
@@ -46,11 +46,35 @@ _SCRIPTS = {
     "GREEK": _Script("αεηιου", "βγδθκλμνπρτφ", {"female": "α", "male": "ος"}),
 }
 
-_NAME_CUE = "|".join([*LISTED_NAMES, *(rf"{title}\.?" for title in _TITLES)])
+_ABBREVIATED_TITLES = "Dr Mlle Mme Mr Mrs Ms Prof Sr Sra Srta".split()
+
+# How people introduce themselves, in English, German, French and Spanish.
+_INTRODUCTION = "[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|m['’]appelle|[Mm]e llamo"
+
+# Words that mostly stand before a person, words that mostly stand after one, and the words for "and".
+_BEFORE_PERSON = "Dear|asked|met|said|says|told|Liebe|Lieber|sagte|traf|Cher|Chère|déclare|selon|Estimad[ao]|dijo|según"
+_AFTER_PERSON = "born|met|said|says|told|who|wrote|geboren|sagte|schrieb|traf|a déclaré|a dit|née?|dijo|escribió|nació"
+_AND = "and|und|et|y"
+
+# The small words inside names.
+_PARTICLES = "(?:(?:al|bin|da|de|del|della|der|di|dos|du|la|le|van|von|zu) ){0,2}"
+
+_TITLE = "|".join(rf"{title}\.?" if title in _ABBREVIATED_TITLES else title for title in _TITLES)
+_LISTED = "|".join(LISTED_NAMES)
 _NAME_WORD = r"\b(?:\p{Lu}')?\p{Lu}[\p{Ll}\p{M}]+(?:-?\p{Lu}[\p{Ll}\p{M}]+)*\b"
 _CAPITALS_WORD = r"\b(?:\p{Lu}')?\p{Lu}[\p{Lu}\p{M}]{2,}(?:-[\p{Lu}\p{M}]+)*\b"
-_NAME_SPELLING = regex.compile(f"{_NAME_WORD}|{_CAPITALS_WORD}")
-_NAMED_PERSON = regex.compile(rf"\b(?:(?:{_NAME_CUE}) ){{1,4}}{_NAME_WORD}(?: {_NAME_WORD})?")
+NAME_SPELLING = regex.compile(f"{_NAME_WORD}|{_CAPITALS_WORD}")
+
+# In these patterns the group ``word`` captures each word of a name in turn.
+_WORD = f"(?P<word>{_NAME_WORD})"
+_NEXT_WORD = rf"(?: (?:\p{{Lu}}\. ?){{0,3}}{_PARTICLES}{_WORD})"
+_FULL_NAME = f"{_WORD}{_NEXT_WORD}{{1,3}}"
+_PEOPLE = f"{_FULL_NAME}(?:(?:,|,? (?:{_AND})) {_FULL_NAME}){{0,9}}"
+_NAME_RUN = regex.compile(f"{_WORD}{_NEXT_WORD}+")
+_NAMED_PERSON = regex.compile(rf"\b(?:{_TITLE}|{_INTRODUCTION}|(?P<word>{_LISTED}))(?: (?:{_TITLE}))*{_NEXT_WORD}+")
+_LIKELY_PEOPLE = regex.compile(
+    rf"\b(?=(?:{_BEFORE_PERSON}) {_PEOPLE})| (?=(?:{_AFTER_PERSON})\b)(?<={_PEOPLE},? )|{_WORD}, (?P<word>{_LISTED})\b"
+)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _GAP = "[ .-]"
@@ -69,13 +93,18 @@ _PATTERNS = {
             "mac_address": rf"(?<!\w|\b{_HEX}{{2}}[:-])({_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}})(?![:-]?\w)",
             "national_id": r"(?<![\w-])(\d{3}-\d\d-\d{4})(?!-?\d)",
             "phone": rf"(?|(\(\d{{2,4}}\){_GAP}?\d{{3,4}}{_GAP}?\d{{3,4}})|\b(\d{{3}}{_GAP}\d{{3}}{_GAP}\d{{4}})"
+            rf"|(?<!\w|\d[ .,/-])(0[1-9](?:{_GAP}\d\d){{4}}|0[1-9]\d{{1,3}}[ /-]\d{{6,8}})"
+            rf"|\b(?=[2-9]\d\d )(?<=(?i:tel|tél|fon|phone|móvil).{{0,60}})(\d{{3}}(?: \d{{3}} \d{{3}}|(?: \d\d){{3}}))"
             rf"|(?<!\w)\+(?:[17]|\d\d){_GAP}?(\d(?:{_GAP}?\d){{7,11}}))(?!\d)",
         }.items()
     },
 }
 
-# Every text with a mention matches this, which is plain enough for a fast scan.
-HINT = rf"@|\d[ .)-]?\d[ .)-]?\d|[A-Z]\d\d|{_HEX}{{2}}(?:::?|-){_HEX}|(?:{_NAME_CUE}) \p{{Lu}}"
+# Every text with a suspected name matches this, which is plain enough for a fast scan.
+NAME_HINT = rf"(?:\p{{Lu}}[\p{{Ll}}\p{{M}}]+,?|{_TITLE}|{_INTRODUCTION}) {_PARTICLES}\p{{Lu}}"
+
+# And every text with a mention matches this, unless that is of a name learned elsewhere.
+HINT = rf"@|\d[ .)-]?\d[ .)-]?\d|[A-Z]\d\d|{_HEX}{{2}}(?:::?|-){_HEX}|{NAME_HINT}"
 
 # Kinds that are the same however their characters are grouped.
 _GROUPED = ("iban", "card", "national_id", "phone", "mac_address")
@@ -101,15 +130,21 @@ class Mention(NamedTuple):
     gender: str | None = None
 
 
-def find_mentions(text: str) -> list[Mention]:
-    """The mentions of a text, in order and without overlaps."""
+def find_mentions(text: str, known_names: Mapping[str, str] | None = None) -> list[Mention]:
+    """The mentions of a text, in order and without overlaps. ``known_names`` are found by their spellings."""
     mentions = []
-    for mention in sorted([*_patterned(text), *_names(text)], key=lambda found: found.start):
+    for mention in sorted([*_patterned(text), *_names(text, known_names or {})], key=lambda found: found.start):
         if not mentions or mention.start >= mentions[-1].end:
             mentions.append(mention)
     return mentions
 
 
+def suspected_names(text: str) -> set[str]:
+    """The words that a text surely uses as names, and those of full names beside a word such as "said"."""
+    matches = (match for pattern in (_NAMED_PERSON, _LIKELY_PEOPLE) for match in pattern.finditer(text))
+    return {word for match in matches for word in _name_words(match)}
+
+
 def invent(key: bytes, kind: str, value: str, gender: str | None, attempt: int) -> str:
     """A value like ``value`` that only the holder of the key can derive from it. Each attempt gives another."""
     choose = _chooser(key, kind, value, attempt)
@@ -133,7 +168,8 @@ def invent(key: bytes, kind: str, value: str, gender: str | None, attempt: int)
     if kind == "iban":
         account = _scramble(value[4:], choose)
         return f"{value[:2]}{98 - _iban_remainder(value[:2] + '00' + account):02}{account}"
-    return ("0" if value[0] == "0" else choose("2345678")) + _scramble(value[1:] + "0" * longer, choose)
+    trunk = "0" if value[0] == "0" else ""
+    return trunk + choose("2345678") + _scramble(value[len(trunk) + 1 :] + "0" * longer, choose)
 
 
 def respell(kind: str, original: str, surrogate: str) -> str:
@@ -186,22 +222,32 @@ def _host_address(spelt: str) -> str | None:
     return address if sum(bool(group.strip("0")) for group in address.split(":")) >= 3 else None
 
 
-def _names(text: str) -> Iterator[Mention]:
-    """The words of names that follow a title or start with a listed name, and the same words anywhere else.
+def _names(text: str, known: Mapping[str, str]) -> Iterator[Mention]:
+    """The known names, the other words of names that a text makes sure of, and those words anywhere else in it.
 
-    Elsewhere they also count in capitals, if they have at least three letters.
+    A name is sure after a title or an introduction, and from a listed or known word on. Elsewhere its
+    words also count in capitals, if they have at least three letters.
     """
     genders = {}
     for match in _NAMED_PERSON.finditer(text):
-        words = match[0].replace(".", "").split()
-        names = [word for word in words if word not in _TITLES]
+        names = _name_words(match)
         genders |= {name: genders.get(name) for name in names}
         if len(names) > 1:
-            genders[names[0]] = genders[names[0]] or _TITLES.get(words[0])
+            genders[names[0]] = genders[names[0]] or _TITLES.get(match[0].split()[0].rstrip("."))
+    if not genders and not known:
+        return
+    words = list(NAME_SPELLING.finditer(text))
+    for match in _NAME_RUN.finditer(text) if any(word[0] in known for word in words) else ():
+        for name in itertools.dropwhile(lambda word: word not in known, _name_words(match)):
+            genders.setdefault(name)
     spellings = {spelling: name for name in genders for spelling in (name, name.upper())}
-    for match in _NAME_SPELLING.finditer(text) if genders else ():
-        if name := spellings.get(match[0]):
-            yield Mention(*match.span(), "name", name, genders[name])
+    for word in words:
+        if name := spellings.get(word[0]) or known.get(word[0]):
+            yield Mention(*word.span(), "name", name, genders.get(name))
+
+
+def _name_words(match: "regex.Match") -> list[str]:
+    return [word for word in match.captures("word") if word not in _TITLES]
 
 
 def _invent_name(key: bytes, name: str, gender: str | None, choose: Choose, longer: int) -> str:

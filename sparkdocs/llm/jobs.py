@@ -119,9 +119,9 @@ def collocations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def anonymise(docs: DataFrame) -> DataFrame:
-    """Replace personal data under the session's key, and bring ``n_chars`` up to date."""
+    """Replace personal data under the session's key, and bring ``n_chars`` up to date if there is one."""
     replaced = replace_personal_data(docs, surrogate_key(docs.sparkSession))
-    return replaced.withColumn("n_chars", F.length("text").cast("long"))
+    return replaced.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else replaced
 
 
 def surrogate_key(spark: SparkSession) -> bytes:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkdocs.llm.corpus import Columns, Corpus, block_column, store
 from sparkdocs.llm.entities import HINT, LISTED_NAMES, Mention, find_mentions, invent, respell
+from sparkdocs.llm.names import confirmed_names
 from sparkdocs.plans.balance import join_skewed
 
 _MOST_ATTEMPTS = 40
@@ -30,11 +31,14 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     it. Different entities get different surrogates. None is a real value of the corpus, except that
     the listed given names trade places.
 
+    A name that one document makes known is replaced in all. If it is also a common word, that holds
+    only for the documents that themselves show it to be a name. Initials and particles stay.
+
     A text without personal data, so also a null or empty one, is unchanged. Long texts are read
     whole. Ids play no part, repeated rows come out alike, and an empty table gives no rows.
     """
     corpus = Corpus.of_whole_rows(docs)
-    mentions = store(corpus.map(_find_in_block, _MENTION))
+    mentions = store(corpus.map_with(confirmed_names(corpus), _find_in_block, _MENTION))
     entities = store(mentions.groupBy("kind", "value").agg(F.min("gender").alias("gender")))
     replacements = join_skewed(mentions, assign_surrogates(entities, key), ["kind", "value"])
     return corpus.rewrite(replacements.select("block", "place", "start", "end", "kind", "surrogate"), _replace_in_block)
@@ -65,10 +69,11 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError(f"there are too few unused values of the kind {waiting.first().kind}")
 
 
-def _find_in_block(block: pa.Table) -> Columns:
-    hinted = block.filter(pc.match_substring_regex(block["text"], HINT))
+def _find_in_block(block: pa.Table, names: pa.Table) -> Columns:
+    known = dict(sorted(zip(names["word"].to_pylist(), names["name"].to_pylist())))
+    hinted = block.filter(pc.is_valid(block["text"]) if known else pc.match_substring_regex(block["text"], HINT))
     texts = zip(hinted["place"].to_pylist(), hinted["text"].to_pylist())
-    found = [(place, *mention) for place, text in texts for mention in find_mentions(text)]
+    found = [(place, *mention) for place, text in texts for mention in find_mentions(text, known)]
     columns = {name: [row[position] for row in found] for position, name in enumerate(["place", *Mention._fields])}
     return {"block": block_column(block, len(found)), **columns}
 
