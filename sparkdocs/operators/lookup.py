@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkdocs.functions.columns import holds
 from sparkdocs.functions.options import ALL, comma_list
 from sparkdocs.plans.balance import join_skewed
+from sparkdocs.plans.membership import join_wanted
 
 
 def find_documents(docs: DataFrame, keys: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -16,13 +17,14 @@ def find_documents(docs: DataFrame, keys: DataFrame, columns: Sequence[str] = ()
     A key has ``index_name``, ``doc_id``, ``doc_type`` (null or ``_all``: any) and ``parent_id``
     (null: any). Of several documents the lowest type counts. That choice is made once per key, so an
     id that is both often asked for and held under many types never pairs requests with documents.
+    However many the keys are, hardly a document is shuffled that none of them names.
     """
     asked_type = F.nullif(F.col("doc_type"), F.lit(ALL))
     shape = F.struct(asked_type.isNotNull().alias("by_type"), F.col("parent_id").isNotNull().alias("by_parent"))
     shapes = keys.select("index_name", "doc_id", shape.alias("shape")).distinct()
     offered = _key(F.expr("IF(shape.by_type, doc_type, NULL)"), F.expr("IF(shape.by_parent, parent_id, NULL)"))
     found = (
-        join_skewed(docs, shapes, ["index_name", "doc_id"])
+        join_wanted(docs, shapes, ["index_name", "doc_id"])
         .groupBy(offered.alias("_key"))
         .agg(F.min_by(F.struct("doc_no", *columns), "doc_type").alias("doc"))
     )

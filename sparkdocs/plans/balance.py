@@ -54,10 +54,14 @@ def join_salted(
     return dealt.join(never_broadcast(copied), [*on, "_salt"]).drop("_salt")
 
 
+def broadcast_size(rows: DataFrame, texts: Sequence[str]) -> int:
+    """Measure the bytes that rows, whose only columns of any length are ``texts``, would take in a broadcast."""
+    return rows.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + _ROW_BYTES)).first()[0] or 0
+
+
 def fits_broadcast(rows: DataFrame, texts: Sequence[str]) -> bool:
-    """Measure whether rows, whose only columns of any length are ``texts``, are small enough to broadcast."""
-    size = rows.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + _ROW_BYTES)).first()[0]
-    return (size or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
+    """Whether the :func:`broadcast_size` of rows is within the limit."""
+    return broadcast_size(rows, texts) <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Keeps streaming state on disk, where it can outgrow the executors' heaps. Stateful processors need it.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
+# Lets a join use a partitioning by some of its keys. Not for whole sessions: it keeps hot keys from being split.
+JOINS_ON_PART_OF_KEY = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,10 +27,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
     # One job generates more classes than the default cache holds, so streams would compile them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Keeps streaming state on disk, where it can outgrow the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    **STATE_ON_DISK,
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

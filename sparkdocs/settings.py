@@ -32,7 +32,16 @@ COMMON_TERM_DOCS = Limit("spark.sparkdocs.commonTermDocs", 1_000)
 PRUNE_ABOVE_POSTINGS = Limit("spark.sparkdocs.pruneAbovePostings", 2_000_000)
 
 # The rows in one file of a table that streams look keys up in. A batch reads only the files of its keys.
-LOOKUP_FILE_ROWS = Limit("spark.sparkdocs.lookupFileRows", 200_000)
+LOOKUP_FILE_ROWS = Limit("spark.sparkdocs.lookupFileRows", 1_000_000)
+
+# A batch of up to this many keys also skips the pages, within those files, that hold none of them.
+LOOKUP_KEYS = Limit("spark.sparkdocs.lookupKeys", 32_768)
+
+# The documents in one bucket of a laid-out snapshot, which one task merges.
+BUCKET_ROWS = Limit("spark.sparkdocs.bucketRows", 4_000_000)
+
+# The most that the Bloom filter of keys takes, where the keys themselves are too many to broadcast.
+BLOOM_FILTER_BYTES = Limit("spark.sparkdocs.bloomFilterBytes", 256 * 2**20)
 
 # The most saved searches that are tested as column predicates in one scan of the store.
 PREDICATES_PER_SCAN = Limit("spark.sparkdocs.predicatesPerScan", 64)
