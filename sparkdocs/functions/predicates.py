@@ -60,12 +60,16 @@ def compare(value: Column, comparison: Column, bound: Column) -> Column:
 
 def fits_star_pattern(name: Column, pattern: Column, any_one: str = "") -> Column:
     """A name fits a pattern from another column, where ``*`` is any run and the mark ``any_one`` one character."""
+    return holds(F.regexp_like(name, star_regex(pattern, any_one)))
+
+
+def star_regex(pattern: Column, any_one: str = "") -> Column:
+    """The regular expression behind :func:`fits_star_pattern`. It does not backtrack over inner stars."""
     literal = F.regexp_replace(pattern, r"[\p{Punct}&&[^*]]", r"\\$0")
     if any_one:
         literal = F.replace(literal, F.lit("\\" + any_one), F.lit("."))
     inner_runs = F.regexp_replace(literal, r"\*([^*]*)(?=\*)", "(?>.{0,}?$1)")
-    regex = F.concat(F.lit(r"(?s)\A"), F.replace(inner_runs, F.lit("*"), F.lit(".*")), F.lit(r"\z"))
-    return holds(F.regexp_like(name, regex))
+    return F.concat(F.lit(r"(?s)\A"), F.replace(inner_runs, F.lit("*"), F.lit(".*")), F.lit(r"\z"))
 
 
 def all_of(conditions: Sequence[Column]) -> Column:

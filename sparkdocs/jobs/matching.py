@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkdocs.jobs.run import Run
-from sparkdocs.operators import fields, filters, hierarchy, open_fields, percolate, snapshots, write_log
+from sparkdocs.operators import fields, filters, hierarchy, open_fields, patterns, percolate, snapshots, write_log
 
 
 def match_fields(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -15,13 +15,13 @@ def match_fields(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def prefix_match(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the documents in which a field, or one of its terms, starts with each saved prefix."""
     run = Run("prefix_match", spark, input_dir, output_dir)
-    return run.answer("matches", filters.match_prefixes(run.table("stored_docs"), run.saved_searches("prefix")))
+    return run.answer("matches", patterns.match_prefixes(run.table("stored_docs"), run.saved_searches("prefix")))
 
 
 def wildcard_match(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the documents in which a field, or one of its terms, fits each saved pattern with * and ?."""
     run = Run("wildcard_match", spark, input_dir, output_dir)
-    return run.answer("matches", filters.match_wildcards(run.table("stored_docs"), run.saved_searches("wildcard")))
+    return run.answer("matches", patterns.match_wildcards(run.table("stored_docs"), run.saved_searches("wildcard")))
 
 
 def query_string_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

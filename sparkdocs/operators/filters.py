@@ -1,4 +1,4 @@
-"""Saved searches that are arbitrary conditions: prefixes, wildcards, query strings and JSON definitions.
+"""Saved searches that are arbitrary conditions: query strings and JSON definitions.
 
 These are few and long-lived, and no join key fits them all. So each becomes a column predicate, and
 one scan without any shuffle tests a whole batch of them. If there are more, equal ones are tested
@@ -28,7 +28,6 @@ from sparkdocs.plans.scratch import materialize
 from sparkdocs.settings import PREDICATES_PER_SCAN
 
 TEXT_FIELDS = ("author", "title", "text")
-PATTERN_FIELDS = (*TEXT_FIELDS, "doc_id")
 DEFINITION_FIELDS = (*TEXT_FIELDS, "index_name", "doc_type")
 
 # One clause of a query string. The groups are its sign, field, word, star and phrase.
@@ -52,16 +51,6 @@ class Filtered(NamedTuple):
     unreadable: DataFrame
 
 
-def match_prefixes(docs: DataFrame, saved: DataFrame) -> DataFrame:
-    """The documents whose ``field_name`` starts with ``q``, or has such a term if ``analyze_wildcard``."""
-    return _match_patterns(docs, saved, predicates.prefix)
-
-
-def match_wildcards(docs: DataFrame, saved: DataFrame) -> DataFrame:
-    """The documents whose ``field_name`` fits the pattern ``q``, or has such a term if ``analyze_wildcard``."""
-    return _match_patterns(docs, saved, predicates.wildcard)
-
-
 def match_query_strings(docs: DataFrame, saved: DataFrame) -> Filtered:
     """Match queries such as ``+title:spark -"hello world" stream*``.
 
@@ -95,8 +84,7 @@ def scan_with_predicates(docs: DataFrame, requests: DataFrame, predicate_of: Cal
     """
     spark = docs.sparkSession
     size = PREDICATES_PER_SCAN.of(spark)
-    fields = dict.fromkeys([*PATTERN_FIELDS, *DEFINITION_FIELDS])
-    analysed = spread(docs).withColumns({f"{field}_terms": terms(field) for field in fields})
+    analysed = spread(docs).withColumns({f"{field}_terms": terms(field) for field in DEFINITION_FIELDS})
     if len(first := requests.take(size + 1)) <= size:
         return _scan(analysed, first, predicate_of)
     keyed = requests.withColumn("condition", content_key(*requests.drop("saved_id").columns))
@@ -127,22 +115,6 @@ def _scan(analysed: DataFrame, batch: list[Row], predicate_of: Callable[[Row], C
     )
 
 
-def _match_patterns(docs: DataFrame, saved: DataFrame, condition: Callable[[Column, str], Column]) -> DataFrame:
-    requests = saved.where(F.col("field_name").isin(*PATTERN_FIELDS) & F.col("q").isNotNull()).selectExpr(
-        "saved_id",
-        "field_name",
-        "analyze_wildcard",
-        "IF(analyze_wildcard OR lowercase_terms IS NOT FALSE, lower(q), q) AS pattern",
-    )
-
-    def predicate_of(request: Row) -> Column:
-        if request.analyze_wildcard:
-            return predicates.any_term(F.col(f"{request.field_name}_terms"), condition, request.pattern)
-        return condition(F.col(request.field_name), request.pattern)
-
-    return scan_with_predicates(docs, requests, predicate_of).matches
-
-
 def _query_string_predicate(request: Row) -> Column:
     if not request.clauses:
         raise UnreadableQuery("the query is not a list of words, word prefixes and phrases")
