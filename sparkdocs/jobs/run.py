@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkdocs.plans.scratch import scratch_path
 from sparkdocs.sources import files, tables
+from sparkdocs.sources.layout import Layout
 
 
 class Run:
@@ -56,11 +57,20 @@ class Run:
         return self.output_dir
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Publish a table and return a scan of it."""
+        """Publish a table and return a scan of it. A snapshot keeps the layout of the one in the input."""
+        if posixpath.basename(name) == tables.STORE:
+            if layout := Layout.at(self.spark, tables.table_path(self.input_dir, tables.STORE)):
+                return self.write_laid_out(rows, layout, name)
         path = tables.table_path(self.output_dir, name)
         self.publish(path, lambda folder: rows.write.parquet(folder, partitionBy=partition_by))
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def write_laid_out(self, docs: DataFrame, layout: Layout, name: str = tables.STORE) -> DataFrame:
+        """Publish a snapshot in a layout, and return a scan of it."""
+        path = tables.table_path(self.output_dir, name)
+        self.publish(path, lambda folder: layout.write(docs, folder))
+        return tables.read_table(self.spark, posixpath.dirname(path), tables.STORE)
+
     def write_text(self, name: str, lines: DataFrame) -> str:
         """Publish a folder of text files and return its path."""
         path = posixpath.join(self.output_dir, name)

@@ -2,16 +2,19 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkdocs.functions.columns import content_key
 from sparkdocs.functions.options import name_list
 from sparkdocs.functions.predicates import fits_star_pattern
 from sparkdocs.operators.matching import words
-from sparkdocs.plans.balance import join_skewed
+from sparkdocs.plans.balance import fits_broadcast, join_skewed
 from sparkdocs.plans.scratch import materialize
 
+# The most pairs of an index and a type that are listed in a filter.
+_LISTED_SCOPES = 1_000
+
 
 class Resolved(NamedTuple):
     """Beside the request's key, ``selected`` has ``index_name``, and ``failed`` has ``entry`` and ``reason``."""
@@ -54,9 +57,18 @@ def resolve_searches(catalog: DataFrame, requests: DataFrame) -> tuple[DataFrame
 
 
 def scan_selected(docs: DataFrame, saved: DataFrame, selected: DataFrame) -> DataFrame:
-    """``saved_id`` with each whole document in the request's selected indices and ``doc_types``."""
-    scopes = selected.join(saved.select("saved_id", name_list("doc_types").alias("doc_types")), "saved_id")
-    scanned = join_skewed(docs, materialize(scopes), ["index_name"])
+    """``saved_id`` with each whole document in the request's selected indices and ``doc_types``.
+
+    Of a store with a folder for each index and type, only the selected folders are opened. Spark prunes the
+    indices at run time, by the broadcast side of the join. The types are a filter beside it.
+    """
+    scopes = materialize(selected.join(saved.select("saved_id", name_list("doc_types").alias("doc_types")), "saved_id"))
+    typed = docs.where(_has_wanted_type(scopes))
+    if fits_broadcast(scopes, ["index_name", "doc_types"]):
+        # Spark prunes only by a side that has a filter, so this one gets a filter that always holds.
+        scanned = typed.join(F.broadcast(scopes.where("length(index_name) >= 0")), "index_name")
+    else:
+        scanned = join_skewed(typed, scopes, ["index_name"])
     return scanned.where("doc_types IS NULL OR array_contains(doc_types, doc_type)").select("saved_id", *docs.columns)
 
 
@@ -90,6 +102,16 @@ def describe_aliases(catalog: DataFrame, docs: DataFrame) -> DataFrame:
     return listed.join(counts, "alias", "left").fillna(0, ["doc_count", "clash_count"])
 
 
+def _has_wanted_type(scopes: DataFrame) -> Column:
+    """A condition that all documents in any of the scopes meet."""
+    pairs = scopes.select("index_name", F.explode_outer("doc_types")).distinct().take(_LISTED_SCOPES + 1)
+    typed = [f"{index_name}/{doc_type}" for index_name, doc_type in pairs if doc_type is not None]
+    if not typed or len(pairs) > _LISTED_SCOPES:
+        return F.lit(True)
+    whole = [index_name for index_name, doc_type in pairs if doc_type is None]
+    return F.col("index_name").isin(whole) | F.concat_ws("/", "index_name", "doc_type").isin(typed)
+
+
 def _resolve(catalog: DataFrame, requests: DataFrame, key: str) -> Resolved:
     options = ["expand_wildcards", "allow_no_indices", "ignore_missing", "ignore_closed"]
     entry = F.explode(F.coalesce(name_list("indices"), F.lit(["*"]))).alias("entry")

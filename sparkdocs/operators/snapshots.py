@@ -14,6 +14,7 @@ from sparkdocs.functions.columns import holds, is_filled
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.plans.scratch import materialize
+from sparkdocs.sources.layout import beside, stayed_in_place
 from sparkdocs.sources.schemas import ADDRESS, METADATA_FIELDS, PLACE_TYPE, SOURCE_FIELDS
 
 # Everything that replacing a document sets.
@@ -41,7 +42,8 @@ def merge(
 
     ``assign`` and ``delete`` see the patch as the struct ``patch``; ``assign`` also sees the stored
     columns, which are null for a new document. The patches are stored first, so Spark knows their
-    size: if they are few it broadcasts them, and the store is not shuffled.
+    size: if they are few it broadcasts them, and the store is not shuffled. A store with a
+    :class:`~sparkdocs.sources.layout.Layout` is not shuffled however many they are.
     """
     packed = materialize(patches).select(*ADDRESS, F.struct(*patches.drop(*ADDRESS).columns).alias("patch"))
     stays = F.lit(True) if delete is None else ~holds(delete)
@@ -50,9 +52,9 @@ def merge(
         # Only the addresses are sorted for numbering, not the documents.
         free = packed.where(stays).select(*ADDRESS).join(stored_at(stored, packed), list(ADDRESS), "left_anti")
         added = packed.join(number_new_documents(free, stored), list(ADDRESS))
-        rows = rows.unionByName(added, allowMissingColumns=True)
+        rows = rows.unionByName(beside(stored, added), allowMissingColumns=True)
     patched = {name: F.when(F.col("patch").isNull(), F.col(name)).otherwise(value) for name, value in assign.items()}
-    return rows.withColumns(patched).select(*stored.columns)
+    return stayed_in_place(rows.withColumns(patched).select(*stored.columns))
 
 
 def replace_documents(

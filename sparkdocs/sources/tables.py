@@ -5,14 +5,18 @@ The table ``name`` is the Parquet file or folder ``name.parquet``.
 
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkdocs.sources import files
+from sparkdocs.sources.layout import Layout
 from sparkdocs.sources.schemas import SCHEMAS
 
+STORE = "stored_docs"
+
 
 def table_path(folder: str, name: str) -> str:
     return posixpath.join(folder, f"{name}.parquet")
@@ -24,7 +28,15 @@ def table_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table with its declared schema. Its files are listed once, so all uses see the same rows."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if name == STORE and (layout := Layout.at(spark, path)):
+        return layout.read(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The rows of some Parquet files or folders, which may be none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
