@@ -28,3 +28,20 @@ def hour_start(time: Column) -> Column:
 def as_instant(time: Column) -> Column:
     """The same moment as a zoned timestamp, which is the type that watermarks need."""
     return F.timestamp_seconds((time - timestamp("1970-01-01 00:00:00")).cast("decimal(20,6)"))
+
+
+def timer_ticks(time: Column) -> Column:
+    """A positive number that rises with a time, to stand for milliseconds in watermarks and timers.
+
+    Those count whole milliseconds from 1970, so they could not tell close times apart, nor any earlier ones.
+    Ticks rise with every microsecond from 1950 to 2200, and with every millisecond of the other years.
+    """
+
+    def micros(moment: Column, since: str) -> Column:
+        return ((moment - timestamp(since)).cast("decimal(20,6)") * 1_000_000).cast("long")
+
+    def within(first: str, last: str) -> Column:
+        return micros(F.least(F.greatest(time, timestamp(first)), timestamp(last)), first)
+
+    coarse = F.call_function("div", within("0001-01-01", "9999-12-31 23:59:59.999"), F.lit(1_000))
+    return F.when(time.isNotNull(), 1 + coarse + within("1950-01-01", "2200-01-01"))

@@ -2,7 +2,7 @@
 
 Each reads its log as a stream of files, catches up with what has arrived, and returns the current
 result. Run it again with the same output folder to continue where it stopped. To run without end,
-start the ``writer`` of the matching function in :mod:`sparkdocs.streaming` instead.
+``start`` the result of the matching function in :mod:`sparkdocs.streaming` instead.
 
 After each run, the subfolder ``as-of-N`` of the output folder holds the results after N micro-batches
 as ordinary tables. For the streams that maintain the store that includes a complete ``stored_docs``,
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkdocs.jobs.run import Run
 from sparkdocs.sources.schemas import ADDRESS
-from sparkdocs.streaming import lifetimes, monitoring, stores
+from sparkdocs.streaming import alerts, lifetimes, monitoring, stores
 from sparkdocs.streaming.live_table import LiveResult, finished_batches
 
 FILES_PER_BATCH = 1_000
@@ -88,8 +88,11 @@ def percolate_stream(
 ) -> DataFrame:
     """Raise an alert for each arriving document and each registered query that matches it."""
     run = Run("percolate_stream", spark, input_dir, output_dir)
-    changes = run.stream("doc_changes", files_per_batch)
-    return _catch_up(run, monitoring.follow_alerts(changes, run.live_table("registered_queries"), run.stream_folder()))
+    changes, folder = run.stream("doc_changes", files_per_batch), run.stream_folder()
+    # Which terms are rare is learned once, from the documents that have arrived by the first run.
+    arrived = run.live_table("doc_changes").select("index_name", "doc.text")
+    doc_freqs = run.write("doc_freqs", alerts.term_frequencies(arrived))
+    return _catch_up(run, alerts.follow_alerts(changes, run.live_table("registered_queries"), doc_freqs, folder))
 
 
 def term_dictionary_stream(

@@ -1,22 +1,44 @@
-"""Tables whose files are laid out by a hash of a key, so that looking up a few keys reads only a few files."""
+"""Tables clustered by their key, so that looking up a batch of keys costs what the batch costs.
+
+Rows are sorted by a hash of the key, their *spot*, and cut into files of even size, so a hot key spans
+several. A small table beside them lists each file's range of spots. A lookup opens only the files whose
+range holds one of its spots, and hands those spots to the Parquet reader, which skips all other row
+groups and pages by their statistics. Pages are kept small, so a key costs about one page per column.
+"""
 
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sparkdocs.plans.balance import join_skewed
-from sparkdocs.plans.scratch import scratch_path
-from sparkdocs.settings import LOOKUP_FILE_ROWS
+from sparkdocs.plans.scratch import materialize, scratch_path
+from sparkdocs.session import configured
+from sparkdocs.settings import LOOKUP_FILE_ROWS, LOOKUP_KEYS
 from sparkdocs.sources import files, tables
 
-# An empty file of this name, followed by the number of slots, marks a folder as laid out.
-_MARKER = "_slots-"
+_SPOT = "_spot"
+
+# Where a folder lists its files. Plain scans of the folder pass over names with an underscore.
+_RANGES = "_clustered/ranges"
+
+# Dictionaries are off, since reading any page of a column would mean reading its whole dictionary.
+_SMALL_PAGES = {
+    "parquet.page.row.count.limit": "64",
+    "parquet.page.size.row.check.min": "64",
+    "parquet.enable.dictionary": "false",
+}
 
-# Bounds the slots that a lookup lists.
-_MOST_SLOTS = 2**17
+# Parquet tests a list of values as a chain of alternatives, by recursion, so one scan gets only this many.
+_SPOTS_PER_SCAN = 256
+
+# Bounds the spots that are fetched to choose files by.
+_MOST_SPOTS = 2**20
 
 
 @dataclass(frozen=True)
@@ -39,37 +61,71 @@ class Lookup:
 
     def at(self, wanted: DataFrame) -> DataFrame:
         """The rows whose key occurs in ``wanted``."""
-        rows = self.rows
         if self.folder:
-            paths = paths_for([self.folder], self.keys, wanted)
-            rows = rows.sparkSession.read.schema(rows.schema).parquet(*paths) if paths else rows.limit(0)
-        return with_keys_of(wanted, rows, self.keys)
+            return look_up([self.folder], self.rows.schema, self.keys, wanted)
+        return _with_keys_of(wanted, self.rows, self.keys)
 
 
-def write_keyed(rows: DataFrame, keys: Sequence[str], folder: str, n_rows: int, sorted_by: str | None = None) -> None:
-    """Write one file per slot of the key's hash. Slots are a power of two, so one hash serves folders of any size."""
+def write_keyed(rows: DataFrame, keys: Sequence[str], folder: str, n_rows: int) -> None:
+    """Write about ``n_rows`` rows for :func:`look_up`. A single file's worth is not worth clustering."""
     spark = rows.sparkSession
-    n_slots = min(2 ** (n_rows // LOOKUP_FILE_ROWS.of(spark)).bit_length(), _MOST_SLOTS)
-    dealt = rows.repartitionById(n_slots, F.pmod(F.hash(*keys), n_slots))
-    (dealt.sortWithinPartitions(sorted_by) if sorted_by else dealt).write.parquet(folder)
-    files.touch(spark, posixpath.join(folder, f"{_MARKER}{n_slots}"))
-
-
-def paths_for(folders: Sequence[str], keys: Sequence[str], wanted: DataFrame) -> list[str]:
-    """The files that can hold the keys of ``wanted``. A folder that is not laid out is taken whole."""
-    names = {folder: files.children(wanted.sparkSession, folder) for folder in folders}
-    markers = ((folder, name) for folder in folders for name in names[folder] if name.startswith(_MARKER))
-    n_slots = {folder: int(name.removeprefix(_MARKER)) for folder, name in markers}
-    if max(n_slots.values(), default=1) == 1:
-        return list(folders)
-    hashes = wanted.select(F.pmod(F.hash(*keys), max(n_slots.values()))).distinct().collect()
-    paths = [folder for folder in folders if folder not in n_slots]
-    for folder, count in n_slots.items():
-        slots = {value % count for (value,) in hashes}
-        parts = (name for name in names[folder] if name.startswith("part-") and int(name.split("-")[1]) in slots)
-        paths += [posixpath.join(folder, name) for name in parts]
-    return paths
-
-
-def with_keys_of(wanted: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    n_files = -(-n_rows // LOOKUP_FILE_ROWS.of(spark))
+    if n_files <= 1:
+        rows.write.parquet(folder)
+        return
+    ranged = rows.withColumn(_SPOT, F.xxhash64(*keys)).repartitionByRange(n_files, _SPOT, F.xxhash64(*rows.columns))
+    ranged.sortWithinPartitions(_SPOT).write.options(**_SMALL_PAGES).parquet(folder)
+    by_file = _scan(spark, [folder], rows.schema).groupBy(F.col("_metadata.file_name").alias("name"))
+    ranges = by_file.agg(F.min(_SPOT).alias("first"), F.max(_SPOT).alias("last"))
+    ranges.write.parquet(posixpath.join(folder, _RANGES))
+
+
+def look_up(folders: Sequence[str], schema: StructType, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """The rows of some folders whose key occurs in ``wanted``. A folder that is not clustered is read whole.
+
+    For more keys than :data:`~sparkdocs.settings.LOOKUP_KEYS` the chosen files are read whole, too.
+    """
+    spark = wanted.sparkSession
+
+    def found_in(*scans: DataFrame) -> DataFrame:
+        return _with_keys_of(wanted, reduce(DataFrame.union, scans).drop(_SPOT), keys)
+
+    ranges = {folder: _read_ranges(spark, folder) for folder in folders if files.exists(spark, f"{folder}/{_RANGES}")}
+    spots = _spots_of(wanted, keys) if ranges else None
+    if spots is None:
+        return found_in(_scan(spark, folders, schema))
+
+    def files_with(some: np.ndarray) -> DataFrame:
+        paths = []
+        for folder, (names, firsts, lasts) in ranges.items():
+            hit = np.searchsorted(some, firsts) < np.searchsorted(some, lasts, "right")
+            paths += [posixpath.join(folder, name) for name in names[hit]]
+        return _scan(spark, paths, schema)
+
+    plain = _scan(spark, [folder for folder in folders if folder not in ranges], schema)
+    if len(spots) > LOOKUP_KEYS.of(spark):
+        return found_in(plain, files_with(spots))
+    groups = (spots[start : start + _SPOTS_PER_SCAN] for start in range(0, len(spots), _SPOTS_PER_SCAN))
+    pages = [files_with(some).where(f"{_SPOT} IN ({'L, '.join(map(str, some))}L)") for some in groups]
+    with configured(spark, {"spark.sql.parquet.pushdown.inFilterThreshold": _SPOTS_PER_SCAN}):
+        return materialize(found_in(plain, *pages))
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    return tables.read_files(spark, paths, StructType([*schema, StructField(_SPOT, LongType())]))
+
+
+def _read_ranges(spark: SparkSession, folder: str) -> list[np.ndarray]:
+    """The name, first spot and last spot of each file. That is no more than Spark lists for any scan of them."""
+    ranges = tables.read_files(spark, [posixpath.join(folder, _RANGES)], "name string, first bigint, last bigint")
+    return [column.to_numpy() for column in ranges.toArrow().columns]
+
+
+def _spots_of(wanted: DataFrame, keys: Sequence[str]) -> np.ndarray | None:
+    """The rising spots of the wanted keys, unless they are too many."""
+    spots = wanted.select(F.xxhash64(*keys)).distinct().limit(_MOST_SPOTS + 1).toArrow()[0]
+    return np.sort(spots.to_numpy()) if len(spots) <= _MOST_SPOTS else None
+
+
+def _with_keys_of(wanted: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_skewed(rows, wanted.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)

@@ -1,45 +1,39 @@
 """Streams in which event time decides: documents that expire, and creates that repeat too soon."""
 
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkdocs.functions.columns import holds, is_filled
-from sparkdocs.functions.times import as_instant, expiry_time, timestamp
+from sparkdocs.functions.times import as_instant, expiry_time, timer_ticks
 from sparkdocs.plans.balance import join_skewed
+from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.sources.schemas import ADDRESS
-from sparkdocs.streaming.live_table import LiveResult, LiveTable, each_batch, keep_last
+from sparkdocs.streaming.live_table import LiveResult, LiveTable, append_to, each_batch, keep_last
+from sparkdocs.streaming.state import Lease, thin_out
 
 
 def follow_expiry(changes: DataFrame, folder: str) -> LiveResult:
     """Per address, the ``seq`` and ``expires_at`` of its last ``index``, and whether it has ``expired``.
 
-    The clock is the latest ``sent_at`` so far. As it advances, each batch also marks the documents that
-    fall due without being written. A later write renews a document, even an expired one.
+    The clock is the latest ``sent_at`` so far. Each document has a timer on it, which marks the document
+    without a further write. A later write renews a document, even an expired one. Every renewal and expiry
+    is appended to the table ``leases`` in ``folder``, which other streams can follow in turn.
     """
-    spark = changes.sparkSession
-    writes = changes.where((F.col("op") == "index") & is_filled("doc_id")).select(
-        *ADDRESS, "seq", expiry_time(F.coalesce("ts", "sent_at"), F.col("ttl_ms")).alias("expires_at"), "sent_at"
+    expires_at = expiry_time(F.coalesce("ts", "sent_at"), F.col("ttl_ms"))
+    writes = (
+        changes.where((F.col("op") == "index") & is_filled("doc_id"))
+        .withColumn("clock", F.timestamp_millis(timer_ticks(F.col("sent_at"))))
+        .withWatermark("clock", "0 seconds")
+        # Without its column the watermark still fires timers, but no longer drops the writes that are late.
+        .select(*ADDRESS, "seq", expires_at.cast("string").alias("expires_at"), timer_ticks(expires_at).alias("due"))
     )
-    schema = writes.drop("sent_at").withColumn("expired", F.lit(False)).schema
-    newest = keep_last(ADDRESS, F.struct("seq", "expired"))
-    leases = LiveTable(spark, f"{folder}/documents", schema, newest, sorted_by="expires_at")
-    clock = LiveTable(spark, f"{folder}/clock", "sent_at timestamp_ntz", keep_last([], "sent_at"))
-
-    def latest(times: DataFrame) -> Column:
-        return timestamp(times.agg(F.max("sent_at").cast("string")).first()[0])
-
-    def handle(batch_no: int, batch: DataFrame) -> None:
-        before = latest(clock.rows_before(batch_no))
-        clock.commit(batch_no, batch.select("sent_at"))
-        is_due = F.col("expires_at") <= latest(clock.rows_before(batch_no + 1))
-        # A renewed lease may be marked here too, which is harmless: the higher seq wins on reading.
-        falling_due = leases.rows_before(batch_no).where(is_due & (before.isNull() | (F.col("expires_at") > before)))
-        touched = batch.drop("sent_at").union(falling_due.drop("expired"))
-        leases.commit(batch_no, touched.withColumn("expired", holds(is_due)))
-
-    return LiveResult(each_batch(writes, folder, handle), leases.read)
+    by_address = thin_out(writes, [("seq", "descending")]).groupBy(*ADDRESS)
+    reports = by_address.transformWithState(Lease(), Lease.REPORT, "Append", "EventTime")
+    leases = append_to(reports.withColumn("expires_at", F.col("expires_at").cast("timestamp_ntz")), folder, "leases")
+    return replace(leases, current=lambda: last_per_key(leases.current(), ADDRESS, F.struct("seq", "expired")))
 
 
 def follow_spaced_creates(changes: DataFrame, folder: str, delay: timedelta, disorder: timedelta) -> LiveResult:

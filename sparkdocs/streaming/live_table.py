@@ -2,16 +2,18 @@
 
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from sparkdocs.functions.columns import ColumnOrName
 from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.plans.scratch import materialize, scratch_path, scratch_scope
+from sparkdocs.session import STATE_ON_DISK, configured
 from sparkdocs.sources import files, keyed, tables
 
 # This many parts are combined into one, and as many of those into the next larger one.
@@ -45,8 +47,8 @@ class LiveTable:
     A batch writes only its own rows, so its cost does not grow with the table. Parts appear whole or
     not at all and are named by their batches, so a replayed batch changes nothing. Runs of parts are
     combined into larger ones, which keeps the number that a reader needs logarithmic. If the table
-    has ``keys``, those larger parts are laid out for looking them up. If it is ``sorted_by`` a column,
-    a filter on a range of that skips most of each.
+    has ``keys``, those larger parts are clustered for looking them up. If instead it is ``sorted_by``
+    a column, a filter on a range of that skips most of each.
 
     A part is removed some batches after a larger one has replaced it, but only by the run that
     wrote it. So a DataFrame from :meth:`read` should be used soon.
@@ -80,9 +82,8 @@ class LiveTable:
         return self._scan(self._parts(0, batch_no))
 
     def look_up(self, wanted: DataFrame, batch_no: int) -> DataFrame:
-        """The :meth:`rows_before` a batch whose key occurs in ``wanted``, from only the files that can hold them."""
-        rows = self._scan(keyed.paths_for(self._parts(0, batch_no), self.keys, wanted))
-        return keyed.with_keys_of(wanted, rows, self.keys)
+        """The :meth:`rows_before` a batch whose key occurs in ``wanted``, from only the pages that can hold them."""
+        return keyed.look_up(self._parts(0, batch_no), self._scan([]).schema, self.keys, wanted)
 
     def _publish(self, first: int, last: int, rows: DataFrame) -> None:
         part = posixpath.join(self.path, f"{first:010d}-{last:010d}")
@@ -90,7 +91,7 @@ class LiveTable:
 
         def write(folder: str) -> None:
             if first < last and self.keys:
-                keyed.write_keyed(combined, self.keys, folder, rows.count(), self.sorted_by)
+                keyed.write_keyed(combined, self.keys, folder, rows.count())
             elif first < last and self.sorted_by:
                 combined.orderBy(self.sorted_by).write.parquet(folder)
             else:
@@ -120,29 +121,46 @@ class LiveTable:
         return chosen
 
     def _scan(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*parts)
+        return tables.read_files(self.spark, parts, self.schema)
 
 
 @dataclass(frozen=True)
 class LiveResult:
     """A stream that is ready to start, and the result that it maintains.
 
-    Start ``writer`` with any trigger. ``current`` may be called at any time, also while it runs. So
+    :meth:`start` it with any trigger. ``current`` may be called at any time, also while it runs. So
     may the functions in ``tables``, which give further results by name, such as the whole ``stored_docs``.
     """
 
     writer: DataStreamWriter
     current: Callable[[], DataFrame]
     tables: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    configure: Callable[[], AbstractContextManager] = nullcontext
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Start the stream, for example with ``processingTime="1 minute"``, under the settings that it needs."""
+        with self.configure():
+            return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self.start(availableNow=True).awaitTermination()
         return self.current()
 
 
+def append_to(stream: DataFrame, folder: str, name: str, settings: dict | None = None) -> LiveResult:
+    """Append a stream to the table ``name`` through Spark's file sink, which takes every batch exactly once.
+
+    The table, the stream's progress and its state are kept under ``folder``.
+    """
+    spark, path = stream.sparkSession, f"{folder}/{name}"
+    return LiveResult(
+        stream.writeStream.format("parquet").options(path=path, checkpointLocation=f"{folder}/progress"),
+        lambda: tables.read_files(spark, [path] if files.exists(spark, path) else [], stream.schema),
+        configure=lambda: configured(spark, STATE_ON_DISK | (settings or {})),
+    )
+
+
 def each_batch(stream: DataFrame, folder: str, handle: Callable[[int, DataFrame], None]) -> DataStreamWriter:
     """A writer that calls ``handle`` with the number, from 1, and the rows of every micro-batch.
 
@@ -162,7 +180,7 @@ def each_batch(stream: DataFrame, folder: str, handle: Callable[[int, DataFrame]
 
 
 def finished_batches(spark: SparkSession, folder: str) -> int:
-    """How many micro-batches the stream of :func:`each_batch` has finished in all its runs."""
+    """How many micro-batches the stream under ``folder`` has finished in all its runs."""
     names = files.children(spark, f"{folder}/progress/commits")
     return max((int(name) + 1 for name in names if name.isdigit()), default=0)
 

@@ -1,14 +1,13 @@
-"""Alerts and statistics over streams of documents and searches."""
+"""Statistics over streams of documents and searches."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkdocs.functions.text import distinct_terms, labelled, terms
+from sparkdocs.functions.text import terms
 from sparkdocs.functions.times import hour_start
-from sparkdocs.operators import percolate
 from sparkdocs.operators.counts import count_hits
 from sparkdocs.operators.matching import scope, words
-from sparkdocs.operators.postings import Postings, build_postings, count_terms
+from sparkdocs.operators.postings import EVERY_DOCUMENT, Postings, build_postings, count_terms
 from sparkdocs.operators.snapshots import index_or_delete
 from sparkdocs.plans.scratch import materialize
 from sparkdocs.sources.keyed import Lookup
@@ -16,40 +15,20 @@ from sparkdocs.sources.schemas import ADDRESS
 from sparkdocs.streaming.live_table import LiveResult, LiveTable, add_up, each_batch, keep_last, unseen
 
 
-def follow_alerts(changes: DataFrame, registered: DataFrame, folder: str) -> LiveResult:
-    """An alert for each arriving document and each query, registered by then, that matches it.
-
-    The queries are filed under their terms once, and a batch meets only those that share one with it.
-    A retry does not alert again, however late it comes.
-    """
-    schema = "seq bigint, query_id bigint, sent_at timestamp_ntz, query_name string"
-    alerts = LiveTable(registered.sparkSession, f"{folder}/alerts", schema)
-    seen = LiveTable(registered.sparkSession, f"{folder}/seen", "seq bigint", sorted_by="seq")
-
-    def each_term(text: str) -> Column:
-        return F.explode(labelled(distinct_terms(text), "index_name")).alias("term")
-
-    by_term = Lookup.of(materialize(registered.select("*", each_term("q"))), ["term"])
-
-    def handle(batch_no: int, batch: DataFrame) -> None:
-        sent = unseen(percolate.sent_documents(batch), seen.rows_before(batch_no), "seq")
-        concerned = materialize(by_term.at(sent.select(each_term("text"))).drop("term").distinct())
-        alerts.commit(batch_no, percolate.alerts(sent, concerned))
-        seen.commit(batch_no, sent)
-
-    return LiveResult(each_batch(changes.where("op IN ('index', 'create')"), folder, handle), alerts.read)
-
-
 def follow_search_stats(requests: DataFrame, stored: DataFrame, folder: str) -> LiveResult:
     """Per hour and ``stats_tag``, the ``search_count`` and the ``no_hit_count`` of distinct searches.
 
-    The store is analysed once at the start, and every batch reads only the postings of its terms.
+    The store is analysed once at the start. A search that any one term satisfies needs just a witness: one
+    posting of that term for each index and type. Only the others read all postings of their terms.
     """
     bucket = ["hour_start", "stats_tag"]
     schema = "hour_start timestamp_ntz, stats_tag string, search_count bigint, no_hit_count bigint"
     stats = LiveTable(stored.sparkSession, f"{folder}/stats", schema, add_up(bucket))
     seen = LiveTable(stored.sparkSession, f"{folder}/seen", "search_id bigint", sorted_by="search_id")
-    by_term = Lookup.of(build_postings(stored, scored=False).rows, ["term"])
+    held = build_postings(stored, scored=False).rows
+    firsts = held.groupBy("term", "index_name", "doc_type").agg(F.min("doc_no").alias("doc_no"))
+    witnesses = Lookup.of(materialize(firsts), ["term"])
+    by_term = Lookup.of(held.where(F.col("term") != EVERY_DOCUMENT), ["term"])
 
     def handle(batch_no: int, batch: DataFrame) -> None:
         fresh = unseen(batch, seen.rows_before(batch_no), "search_id")
@@ -60,7 +39,9 @@ def follow_search_stats(requests: DataFrame, stored: DataFrame, folder: str) ->
             *words(null_finds_all=True),
             *scope(),
         )
-        postings = Postings.of(materialize(by_term.at(searches.select(F.explode("terms").alias("term")))))
+        asked = searches.selectExpr("explode(terms) AS term", "require_all AND size(terms) > 1 AS needs_all")
+        found = witnesses.at(asked).unionByName(by_term.at(asked.where("needs_all")))
+        postings = Postings.of(materialize(found.distinct()))
         totals = count_hits(postings, searches, ["search_id", *bucket])
         stats.commit(batch_no, totals.selectExpr(*bucket, "1 AS search_count", "IF(total = 0, 1, 0) AS no_hit_count"))
         seen.commit(batch_no, fresh)

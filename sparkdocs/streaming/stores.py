@@ -2,15 +2,17 @@
 
 The starting snapshot is never rewritten. The current store is that snapshot with a live table of the
 written addresses laid over it. Each function keeps its tables and progress under ``folder``, and
-resumes when it is given the same folder again. A large snapshot is copied there once, laid out by
-address, so that a batch reads only the files that its addresses can be in.
+resumes when it is given the same folder again. A large snapshot is copied there once, clustered by
+address, so that a batch reads only the pages that its addresses can be in.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkdocs.operators import bulk
-from sparkdocs.operators.snapshots import WHOLE_DOCUMENT, index_or_delete, replace_documents, whole_writes
+from sparkdocs.operators.snapshots import WHOLE_DOCUMENT, index_or_delete, replace_documents, stored_at, whole_writes
 from sparkdocs.operators.write_log import read_writes, replay
 from sparkdocs.operators.writes import first_creates, index_and_delete
 from sparkdocs.plans.balance import join_skewed
@@ -18,7 +20,8 @@ from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.plans.scratch import materialize
 from sparkdocs.sources.keyed import Lookup
 from sparkdocs.sources.schemas import ADDRESS
-from sparkdocs.streaming.live_table import LiveResult, LiveTable, each_batch, keep_last, unseen
+from sparkdocs.streaming.live_table import LiveResult, LiveTable, append_to, each_batch, keep_last, unseen
+from sparkdocs.streaming.state import HighestVersion, thin_out
 
 
 def follow_bulk_calls(calls: DataFrame, stored: DataFrame, folder: str) -> LiveResult:
@@ -64,24 +67,25 @@ def follow_write_log(changes: DataFrame, stored: DataFrame, folder: str) -> Live
     original = stored.drop("doc_no")
     beginning = Lookup.of(original, ADDRESS, f"{folder}/start")
     writes = read_writes(changes).drop("received_at", "percolate")
-    history = LiveTable(spark, f"{folder}/history", writes.schema, keys=ADDRESS, sorted_by="seq")
+    history = LiveTable(spark, f"{folder}/history", writes.schema, keys=ADDRESS)
+    seen = LiveTable(spark, f"{folder}/seen", "seq bigint", sorted_by="seq")
     state_schema = original.selectExpr("*", "0L AS first_seq", "0L AS last_seq", "0L AS batch_no").schema
     states = LiveTable(spark, f"{folder}/states", state_schema, keys=ADDRESS)
 
     def handle(batch_no: int, batch: DataFrame) -> None:
-        fresh = unseen(batch, history.rows_before(batch_no), "seq")
+        fresh = unseen(batch, seen.rows_before(batch_no), "seq")
         touched = fresh.groupBy(*ADDRESS).agg(F.min("seq").alias("first_seq"), F.max("seq").alias("top_seq"))
         points = _resume_points(touched, states.look_up(fresh, batch_no))
         continued = points.where("state.doc_version IS NOT NULL").select("state.*").select(*original.columns)
         start = materialize(beginning.at(points.where("state IS NULL")).union(continued))
         late = points.where("first_seq < known_seq").selectExpr(*ADDRESS, "state.last_seq AS since")
-        earliest = late.agg(F.min(F.struct("since"))["since"]).first()[0]
-        earlier = history.look_up(late, batch_no).where("true" if earliest is None else f"seq > {earliest}")
+        earlier = history.look_up(late, batch_no)
         repeated = join_skewed(earlier, late, ADDRESS).where("since IS NULL OR seq > since").drop("since")
         result = replay(start, fresh.unionByName(materialize(repeated))).snapshot
         last_seq = F.greatest("top_seq", "known_seq").alias("last_seq")
         marks = points.select(*ADDRESS, "first_seq", last_seq, F.lit(batch_no).alias("batch_no"))
         history.commit(batch_no, fresh)
+        seen.commit(batch_no, fresh)
         states.commit(batch_no, marks.join(result, list(ADDRESS), "left"))
 
     def written() -> DataFrame:
@@ -115,6 +119,9 @@ def follow_external_versions(changes: DataFrame, stored: DataFrame, folder: str)
 
     On ties the stored document wins, with a null ``seq``, and then the lowest ``seq``. A delete keeps
     its version, so an older write that arrives later does not bring the document back.
+
+    The state of an address is two numbers. A write that beats them is appended to the table ``versions`` in
+    ``folder``. Batches read neither that table nor the store; those two meet when the result is read.
     """
     writes = (
         index_or_delete(changes)
@@ -122,15 +129,17 @@ def follow_external_versions(changes: DataFrame, stored: DataFrame, folder: str)
         .withColumns({"deleted": F.col("op") == "delete", "text": F.expr("IF(op = 'index', doc.text, NULL)")})
         .select(*ADDRESS, "doc_version", "seq", "deleted", "text")
     )
-    precedence = F.struct("doc_version", F.isnull("seq"), F.bitwise_not("seq"))
-    newest = LiveTable(stored.sparkSession, f"{folder}/newest", writes.schema, keep_last(ADDRESS, precedence))
-    original = Lookup.of(stored.select(*ADDRESS, "doc_version", "text"), ADDRESS, f"{folder}/start")
+    by_address = thin_out(writes, [("doc_version", "descending"), ("seq", "ascending")]).groupBy(*ADDRESS)
+    raised = by_address.transformWithState(HighestVersion(), writes.schema.toNullable(), "Append", "None")
+    versions = append_to(raised, folder, "versions")
 
-    def handle(batch_no: int, batch: DataFrame) -> None:
-        rivals = original.at(batch).selectExpr(*ADDRESS, "doc_version", "NULL", "false", "text")
-        newest.commit(batch_no, batch.union(rivals))
+    def current() -> DataFrame:
+        written = versions.current()
+        rivals = stored_at(stored, written).selectExpr(*ADDRESS, "doc_version", "NULL", "false", "text")
+        precedence = F.struct("doc_version", F.isnull("seq"), F.bitwise_not("seq"))
+        return last_per_key(written.union(rivals), ADDRESS, precedence)
 
-    return LiveResult(each_batch(writes, folder, handle), newest.read)
+    return replace(versions, current=current)
 
 
 def _resume_points(touched: DataFrame, states: DataFrame) -> DataFrame:

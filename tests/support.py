@@ -2,7 +2,9 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -65,6 +67,26 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def steps_above(plan: str, pattern: str) -> str:
+    """The lines of a plan that the rows of the first line with a pattern pass through, in that order."""
+    lines = plan[: re.search(pattern, plan).end()].splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    return "\n".join(lines[at] for at in reversed(range(len(lines) - 1)) if depths[at] < min(depths[at + 1 :]))
+
+
+@contextmanager
+def unreadable(*paths: Path | str) -> Iterator[None]:
+    """Fill files with zeros for the length of a block, so that whatever opens one of them fails."""
+    contents = {Path(path): Path(path).read_bytes() for path in paths}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def assert_same_rows(actual: DataFrame | list[tuple], expected: list[tuple]) -> None:
     """Both have the same rows, in any order, with numbers equal up to floating-point noise."""
     found = sorted(tuples(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)

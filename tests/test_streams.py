@@ -1,7 +1,6 @@
 """Streams reach the same result whatever the batches, and after stopping at the worst moment."""
 
-import os
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,19 +9,20 @@ from sparkdocs.jobs import streams
 from sparkdocs.jobs.search import search_batch
 from sparkdocs.session import configured
 from sparkdocs.settings import LOOKUP_FILE_ROWS
-from sparkdocs.sources.keyed import Lookup
 from sparkdocs.sources.tables import stream_table
 from sparkdocs.streaming import stores
 from sparkdocs.streaming.lifetimes import follow_spaced_creates
 from sparkdocs.streaming.live_table import LiveTable, add_up
 from tests.expected import JOBS, expected_rows
-from tests.support import Tables, assert_same_rows, tuples, write_file
+from tests.logs import arrive, change, forget_that_the_last_batch_finished
+from tests.support import Tables, assert_same_rows, tuples
 
 STREAMS = [name for name, job in JOBS.items() if job.__module__ == streams.__name__]
 LOGS = {"bulk_load_stream": "bulk_requests", "search_stats_stream": "search_requests"}
 BATCH_FORMS = {"bulk_load_stream": "bulk_load", "write_log_stream": "write_log_replay"}
 
-NOON = datetime(2025, 1, 1, 12)
+# These write through Spark's own file sink.
+APPENDING = ("version_stream", "expire_stream", "percolate_stream")
 
 
 @pytest.fixture(autouse=True)
@@ -31,18 +31,6 @@ def small_lookup_files(spark):
         yield
 
 
-def arrive(tables: Tables, log: str, number: int, rows: list[dict]) -> None:
-    """Add a file to a log. Its time puts it after the files with lower numbers."""
-    path = tables.path / f"{log}.parquet" / f"part-{number}.parquet"
-    write_file(path, log, rows)
-    os.utime(path, (NOON.timestamp() + number,) * 2)
-
-
-def change(seq: int, op: str, doc_id: str, hours: float, **columns) -> dict:
-    when = dict.fromkeys(["sent_at", "received_at"], NOON + timedelta(hours=hours))
-    return {"seq": seq, "op": op, "index_name": "main", "doc_type": "note", "doc_id": doc_id, **when, **columns}
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_and_a_crash_do_not_change_the_result(spark, awkward, tmp_path, monkeypatch, name):
     log = LOGS.get(name, "doc_changes")
@@ -62,9 +50,13 @@ def test_batches_and_a_crash_do_not_change_the_result(spark, awkward, tmp_path,
         if batch_no == 2:
             raise InterruptedError("stopped after writing, before the batch was marked as done")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after writing"):
-        patch.setattr(LiveTable, "commit", commit_then_crash)
+    if name in APPENDING:
         JOBS[name](spark, growing.folder, output, files_per_batch=1)
+        forget_that_the_last_batch_finished(output)
+    else:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after writing"):
+            patch.setattr(LiveTable, "commit", commit_then_crash)
+            JOBS[name](spark, growing.folder, output, files_per_batch=1)
 
     arrive(growing, log, 3, rows[2 * third :])
     result = JOBS[name](spark, growing.folder, output, files_per_batch=1)
@@ -116,15 +108,12 @@ def test_a_live_table_combines_old_parts_and_ignores_replays(spark, tmp_path):
     assert Tables(tmp_path).sql(f"SELECT count(*), sum(total) FROM '{tmp_path}/*/*.parquet'") == [(4, 2**11 - 1)]
 
 
-def test_lookups_read_only_the_files_of_their_keys_and_a_run_removes_only_its_own_parts(spark, tmp_path):
-    wanted = spark.range(7, 8)
-    found = Lookup.of(spark.range(1_500), ["id"]).at(wanted)
-    assert tuples(found) == [(7,)] and spark.read.parquet(*found.inputFiles()).count() < 150
+def test_a_live_table_finds_keys_in_all_its_parts_and_a_run_removes_only_its_own(spark, tmp_path):
     first, resumed = (LiveTable(spark, str(tmp_path), "id bigint", keys=["id"]) for _ in range(2))
     for batch_no in range(1, 11):
         (first if batch_no < 3 else resumed).commit(batch_no, spark.range(batch_no, 1_500, 10, 1))
-    found = resumed.look_up(wanted, 9)
-    assert tuples(found) == [(7,)] and spark.read.parquet(*found.inputFiles()).count() < 150
+    assert_same_rows(resumed.look_up(spark.range(7, 11), 10), [(7,), (8,), (9,)])
+    assert len(list(tmp_path.glob("*1-*8/part-*"))) == 12
     spans = [tuple(map(int, part.name.split("-"))) for part in sorted(tmp_path.glob("0*"))]
     assert spans == [(1, 1), (1, 8), (2, 2), (9, 9), (10, 10)]
 
