@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkdocs.functions.columns import fully_matches, holds
+from sparkdocs.operators.counters import has_huge_counts, overflowing
 from sparkdocs.operators.percolate import matching_tags
 from sparkdocs.operators.snapshots import Applied, edited_values, fold_edits, merge, refusals, setting, without_document
-from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.scratch import materialize
 from sparkdocs.sources.schemas import ADDRESS, DOC_FIELDS
 
@@ -26,7 +26,7 @@ def update_fields(stored: DataFrame, changes: DataFrame) -> Applied:
 def update_counters(stored: DataFrame, changes: DataFrame) -> Applied:
     """Apply the updates whose script is ``view_count += n``, ``-= n`` or ``= n``, taking null as 0.
 
-    Additions that :func:`overflowing` names are refused as ``overflow``.
+    An addition that would leave 64 bits is refused as ``overflow``; earlier and later scripts still run.
     """
     scripted = changes.where("op = 'update' AND script IS NOT NULL")
     valid = scripted.where(is_counter_script())
@@ -34,27 +34,12 @@ def update_counters(stored: DataFrame, changes: DataFrame) -> Applied:
     missing = refusals(without_document(valid, stored), F.lit("missing"))
     refused = invalid.union(missing)
     if has_huge_counts(stored):
-        excess = overflowing(stored, valid.withColumns(counter_edits()))
+        unchecked = valid.withColumns({**counter_edits(), "doc_version": F.lit(None).cast("long")})
+        excess = overflowing(stored, unchecked)
         valid, refused = valid.join(excess, "seq", "left_anti"), refused.union(refusals(excess, F.lit("overflow")))
     return Applied(_apply_edits(stored, valid, counter_edits() | renewal_edits()), refused.distinct())
 
 
-def has_huge_counts(docs: DataFrame) -> bool:
-    """Whether any ``view_count`` is over half of what 64 bits hold. Others need billions of scripts to overflow."""
-    return not docs.where(~F.col("view_count").between(-(2**62), 2**62)).isEmpty()
-
-
-def overflowing(stored: DataFrame, edits: DataFrame) -> DataFrame:
-    """``seq`` and address of the additions, since a count was last set, that together take it out of range."""
-    set_at = F.expr("max(IF(view_count IS NULL, NULL, seq)) AS set_at")
-    counts = stored.selectExpr(*ADDRESS, "view_count AS stored_count")
-    start = "coalesce(IF(view_count IS NULL, stored_count, view_count.value), 0)"
-    totals = fold_edits(edits, ["view_count"], set_at).join(counts, list(ADDRESS), "left")
-    full = totals.where(f"views_added IS NOT NULL AND try_add({start}, views_added) IS NULL").select(*ADDRESS, "set_at")
-    additions = join_skewed(edits.where("views_added IS NOT NULL"), full, ADDRESS)
-    return materialize(additions.where("set_at IS NULL OR seq > set_at").select("seq", *ADDRESS).distinct())
-
-
 def partial_edits() -> dict[str, Column]:
     """What an update without a script does, as columns for :func:`~sparkdocs.operators.snapshots.fold_edits`."""
     return {name: setting(F.array_contains("set_fields", name), F.col(f"doc.{name}")) for name in DOC_FIELDS}

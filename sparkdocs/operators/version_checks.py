@@ -54,7 +54,7 @@ def decide_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
     if large is not None:
         blocks = blocks.unionByName(_with_block_starts(cut_into_blocks(with_start(large), ["address"], ["seq"])))
     outcome = {"seq": pa.int64(), "result": pa.string(), "version_after": pa.int64()}
-    replayed = _walk(blocks, ["address", BLOCK], "seq", ["start", "seq", *_WRITE], _replay, outcome)
+    replayed = walk_groups(blocks, ["address", BLOCK], "seq", ["start", "seq", *_WRITE], _replay, outcome)
     return replayed.unionByName(_apply_to_start(counted.where("alone")))
 
 
@@ -120,6 +120,23 @@ class BlockEffect:
         self.outcomes[left:right] = [outcome] if beyond == outcome else [outcome, beyond]
 
 
+def walk_groups(
+    rows: DataFrame, keys: Sequence[str], order: ColumnOrName, columns: Sequence[str], step: Callable, types: dict
+) -> DataFrame:
+    """Stream each group's ``columns`` in order through ``step``, holding one Arrow batch at a time."""
+    schema, width = pa.schema(types), len(keys)
+
+    def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for batch in batches for record in zip(*(column.to_pylist() for column in batch.columns)))
+        groups = itertools.groupby(records, lambda record: record[:width])
+        results = (result for key, group in groups for result in step(key, (record[width:] for record in group)))
+        while chunk := list(itertools.islice(results, 10_000)):
+            yield pa.record_batch(list(map(list, zip(*chunk))), schema=schema)
+
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, order).select(*keys, *columns)
+    return ordered.mapInArrow(walk_partition, from_arrow_schema(schema))
+
+
 def _apply_to_start(writes: DataFrame) -> DataFrame:
     """:func:`apply_write` for writes that each find the version ``start``."""
     result = f"""CASE
@@ -141,8 +158,8 @@ def _apply_to_start(writes: DataFrame) -> DataFrame:
 def _with_block_starts(blocks: DataFrame) -> DataFrame:
     """Replace the address's ``start`` version by that of each block."""
     block = {"address": pa.binary(), BLOCK: pa.int32(), "start": pa.int64()}
-    effects = _walk(blocks, list(block), F.desc("seq"), _WRITE, _summarise, block | {"effect": pa.string()})
-    starts = _walk(effects, ["address"], BLOCK, [BLOCK, "start", "effect"], _chain, block)
+    effects = walk_groups(blocks, list(block), F.desc("seq"), _WRITE, _summarise, block | {"effect": pa.string()})
+    starts = walk_groups(effects, ["address"], BLOCK, [BLOCK, "start", "effect"], _chain, block)
     return blocks.drop("start").join(starts, ["address", BLOCK])
 
 
@@ -167,20 +184,3 @@ def _replay(_: tuple, writes: Iterable[tuple]) -> Iterator[tuple]:
             version = start
         result, version = apply_write(version, *write)
         yield seq, result, version
-
-
-def _walk(
-    rows: DataFrame, keys: Sequence[str], order: ColumnOrName, columns: Sequence[str], step: Callable, types: dict
-) -> DataFrame:
-    """Stream each group's ``columns`` in order through ``step``, holding one Arrow batch at a time."""
-    schema, width = pa.schema(types), len(keys)
-
-    def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in zip(*(column.to_pylist() for column in batch.columns)))
-        groups = itertools.groupby(records, lambda record: record[:width])
-        results = (result for key, group in groups for result in step(key, (record[width:] for record in group)))
-        while chunk := list(itertools.islice(results, 10_000)):
-            yield pa.record_batch(list(map(list, zip(*chunk))), schema=schema)
-
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, order).select(*keys, *columns)
-    return ordered.mapInArrow(walk_partition, from_arrow_schema(schema))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkdocs.functions.columns import is_filled
+from sparkdocs.operators.counters import has_huge_counts, overflowing
 from sparkdocs.operators.snapshots import (
     WHOLE_DOCUMENT,
     Applied,
@@ -19,14 +20,7 @@ from sparkdocs.operators.snapshots import (
     sent_document,
     setting,
 )
-from sparkdocs.operators.updates import (
-    counter_edits,
-    has_huge_counts,
-    is_counter_script,
-    overflowing,
-    partial_edits,
-    renewal_edits,
-)
+from sparkdocs.operators.updates import counter_edits, is_counter_script, partial_edits, renewal_edits
 from sparkdocs.operators.version_checks import ACCEPTED, decide_writes
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.ordered import with_preceding
@@ -54,16 +48,11 @@ def answer_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
 
     Additions that would take a counter out of range count as invalid.
     """
-    outcomes = _decide(stored, writes)
-    if not has_huge_counts(stored.select("view_count").union(writes.select("doc.view_count"))):
-        return outcomes
-    while True:
-        excess = overflowing(stored, _as_edits(writes).join(outcomes.where(F.col("result").isin(*ACCEPTED)), "seq"))
-        if excess.isEmpty():
-            return outcomes
+    if has_huge_counts(stored.select("view_count").union(writes.select("doc.view_count"))):
+        excess = overflowing(stored, _as_edits(writes, "op", "doc_version", "version_type"))
         marked = writes.join(excess.selectExpr("seq", "'invalid' AS verdict"), "seq", "left")
-        writes = marked.withColumn("op", F.coalesce("verdict", "op")).drop("verdict")
-        outcomes = _decide(stored, writes)
+        writes = marked.withColumn("op", F.coalesce("verdict", "op"))
+    return _decide(stored, writes)
 
 
 def replay(stored: DataFrame, writes: DataFrame) -> Applied:
