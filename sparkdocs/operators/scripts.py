@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -142,13 +143,18 @@ def _compile(shape: str, docs: DataFrame) -> str | None:
     constants = (f"script.constants[{number}]" for number in itertools.count())
     try:
         steps = [_statement(text.strip(), constants) for text in shape.strip().removesuffix(";").split(";")]
-        program = "array(state.doc)"
-        for step in [*steps, _with_value("doc_version", "doc.doc_version + 1")]:
-            program = f"transform({program}, doc -> IF(doc IS NULL, NULL, {step}))"
+        steps.append(_with_value("doc_version", "doc.doc_version + 1"))
+        cases = " ".join(f"WHEN {turn} THEN {step}" for turn, step in enumerate(steps, 1))
+        in_turn = f"(doc, turn) -> CASE IF(doc IS NULL, 0, turn) {cases} END"
+        program = f"aggregate(sequence(1, {len(steps)}), state.doc, {in_turn})"
         docs.selectExpr("struct(doc) AS state", "struct(doc.tags AS constants) AS script").selectExpr(program)
     except (ValueError, AnalysisException):
         return None
-    return f"{program}[0]"
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "StackOverflowError":
+            raise
+        return None
+    return program
 
 
 def _statement(text: str, constants: Iterator[str]) -> str:
