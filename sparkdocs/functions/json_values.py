@@ -12,14 +12,18 @@ from sparkdocs.functions.columns import ColumnOrName, as_column, bind, fully_mat
 OBJECT_TYPE = "map<string,variant>"
 DECIMAL_PATTERN = r"-?[0-9]+(\.[0-9]+)?"
 
+# Lets the last of repeated keys count. Otherwise Spark takes such an object for broken JSON.
+REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of repeated keys count. Otherwise Spark takes such an object for broken JSON."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Set :data:`REPEATED_KEYS` for the rest of the session, as plans that run later need it."""
+    for key, value in REPEATED_KEYS.items():
+        spark.conf.set(key, value)
 
 
-def parse_object(text: ColumnOrName) -> Column:
-    """The members of a text that is exactly one JSON object, else null.
+def parse_value(text: ColumnOrName, sql_type: str = "variant") -> Column:
+    """A text that is exactly one JSON value of some type, else null.
 
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
     first element of an array, and counts only if its own hash follows as the second.
@@ -30,12 +34,15 @@ def parse_object(text: ColumnOrName) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     return bind(
         wrapped,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "long") == seal, F.try_variant_get(pair, "$[0]", OBJECT_TYPE)
-        ),
+        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "long") == seal, F.try_variant_get(pair, "$[0]", sql_type)),
     )
 
 
+def parse_object(text: ColumnOrName) -> Column:
+    """The members of a text that is exactly one JSON object, else null."""
+    return parse_value(text, OBJECT_TYPE)
+
+
 def json_lines(body: ColumnOrName) -> Column:
     """One element per non-blank line of a text: its object, or null where it is none."""
     lines = F.filter(F.split(F.coalesce(body, F.lit("")), "\n"), lambda line: line.rlike(r"\S"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkdocs.jobs.run import Run
-from sparkdocs.operators import like, phrases, related, suggest
+from sparkdocs.operators import completion, like, phrases, related, suggest
 
 
 def suggest_missing(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,6 +23,15 @@ def suggest_always(spark: SparkSession, input_dir: str, output_dir: str | None =
     return run.answer("suggestions", suggestions.drop("distance"))
 
 
+def complete_prefixes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, field: str = "text", size: int = 5
+) -> DataFrame:
+    """Complete the last word of every logged search at each keystroke, from the terms of the indices it searches."""
+    run = Run("complete_prefixes", spark, input_dir, output_dir, field, size)
+    typed = completion.keystrokes(run.table("search_requests"))
+    return run.write("completions", completion.complete(run.table("stored_docs"), typed, ["search_id"], field, size))
+
+
 def did_you_mean(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Correct the unknown words of each logged search, and count what the corrected search would find."""
     run = Run("did_you_mean", spark, input_dir, output_dir)

@@ -1,6 +1,6 @@
-"""The results of the similar-document jobs, in DuckDB SQL."""
+"""The results of the completion and similar-document jobs, in DuckDB SQL."""
 
-from sparkdocs.jobs.shared_sql import best_first, listed, or_default, terms, weights
+from sparkdocs.jobs.shared_sql import analysed, best_first, listed, or_default, terms, weights
 
 
 def _heaviest_terms(count: int, condition: str) -> str:
@@ -84,3 +84,20 @@ SCROLL_SIMILAR_DOCS = f"""{_LIKE_HITS}
     SELECT like_id, hit_rank, (hit_rank - 1) // if(search_size > 0, search_size, 10) + 1 AS page_no, doc_no, score
     FROM (SELECT hits.*, {best_first("like_id", "doc_no")}::BIGINT AS hit_rank
           FROM hits JOIN stored_docs USING (doc_no) WHERE view_count >= 10)"""
+
+COMPLETE_PREFIXES = f"""
+    WITH typed AS (
+        SELECT search_id, indices, left(words[-1], unnest(range(1, length(words[-1]) + 1))) AS prefix
+        FROM {analysed("search_requests", "q")}),
+    held AS (
+        SELECT index_name, completion, count(*) AS holders
+        FROM (SELECT index_name, unnest(list_distinct(words)) AS completion FROM {analysed("stored_docs")}) GROUP BY ALL),
+    counted AS (
+        SELECT search_id, prefix, completion, CAST(sum(holders) AS BIGINT) AS doc_freq
+        FROM typed JOIN held ON left(prefix, 1) = left(completion, 1)
+        WHERE starts_with(completion, prefix) AND {listed("index_name", "indices")} GROUP BY ALL)
+    SELECT search_id, prefix,
+           CAST(row_number() OVER (PARTITION BY search_id, prefix ORDER BY doc_freq DESC, completion) AS INTEGER)
+               AS completion_rank,
+           completion, doc_freq
+    FROM counted QUALIFY completion_rank <= 5"""

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkdocs.jobs.run import Run
-from sparkdocs.operators import bulk, copies, messages
-from sparkdocs.sources.bulk_text import bulk_lines, read_dump
+from sparkdocs.operators import bulk, copies, messages, nesting
+from sparkdocs.plans.balance import spread
+from sparkdocs.sources.bulk_text import bulk_lines, pack_calls, read_dump, unpack_calls
+from sparkdocs.sources.layout import FOLDER_COLUMNS, Layout
 from sparkdocs.sources.schemas import ADDRESS, SCHEMAS
 
 
@@ -30,6 +32,23 @@ def bulk_item_replies(spark: SparkSession, input_dir: str, output_dir: str | Non
     return run.write("replies", bulk.answer_items(run.table("stored_docs"), _screened_calls(run)))
 
 
+def index_joined_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, docs_per_call: int = 500
+) -> DataFrame:
+    """Turn each order, with its customer and lines, into one nested document, and pack those into bulk calls.
+
+    The calls are written as ``bulk_requests``, which ``bulk_load`` takes, and the result is read back from them.
+    Lines whose order is missing go to ``quarantine``.
+    """
+    run = Run("index_joined_tables", spark, input_dir, output_dir, docs_per_call)
+    orders, orphans = nesting.order_documents(*map(run.table, ("orders", "lineitem", "customer", "nation", "part")))
+    run.write("quarantine", orphans)
+    docs = orders.selectExpr("'orders' AS index_name", "'order' AS doc_type", "string(order_key) AS doc_id", "source")
+    calls = run.write("bulk_requests", pack_calls(docs, docs_per_call))
+    sent = unpack_calls(spread(calls), docs.schema["source"].dataType)
+    return sent.selectExpr(*ADDRESS, "request_id AS call_no", "source.*")
+
+
 def message_store(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the front end's posts and deletes into its table of messages, quarantining malformed ones."""
     run = Run("message_store", spark, input_dir, output_dir)
@@ -54,6 +73,16 @@ def dump_and_restore(spark: SparkSession, input_dir: str, output_dir: str | None
     return restored.select(*ADDRESS, *metadata, *source, "place.city", "place.geo.lat", "place.geo.lon", "attrs")
 
 
+def lay_out_store(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, partition_by: tuple[str, ...] = FOLDER_COLUMNS
+) -> DataFrame:
+    """Copy the store into folders by index and type and buckets by id, which scans prune and merges leave in place."""
+    run = Run("lay_out_store", spark, input_dir, output_dir, partition_by)
+    stored = run.table("stored_docs")
+    snapshot = run.write_laid_out(stored, Layout.suiting(stored, partition_by))
+    return snapshot.select("doc_no", *ADDRESS, "doc_version", "title", "text")
+
+
 def reindex_alias(
     spark: SparkSession,
     input_dir: str,

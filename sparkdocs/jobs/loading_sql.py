@@ -46,3 +46,19 @@ SNAPSHOT_DIFF = f"""
            if(change_kind = 'changed', concat_ws(',', {_DIFFERING}), NULL) AS changed_fields
     FROM stored_docs old FULL JOIN {STORE_AFTER_WRITES} new USING ({ADDRESS})
     WHERE changed_fields IS DISTINCT FROM ''"""
+
+LAY_OUT_STORE = f"SELECT doc_no, {ADDRESS}, doc_version, title, text FROM stored_docs"
+
+INDEX_JOINED_TABLES = """
+    WITH lines AS (
+        SELECT l_orderkey AS o_orderkey,
+               list({line_no: l_linenumber, part_name: p_name, quantity: l_quantity, price: l_extendedprice}
+                    ORDER BY l_linenumber NULLS FIRST, p_name NULLS FIRST, l_quantity NULLS FIRST,
+                             l_extendedprice NULLS FIRST) AS lines
+        FROM lineitem LEFT JOIN part ON l_partkey = p_partkey GROUP BY ALL)
+    SELECT 'orders' AS index_name, 'order' AS doc_type, CAST(o_orderkey AS TEXT) AS doc_id,
+           (row_number() OVER (ORDER BY doc_id) - 1) // 500 + 1 AS call_no,
+           o_orderstatus AS status, o_orderdate AS ordered_at, o_totalprice AS total_price,
+           if(c_custkey IS NULL, NULL, {name: c_name, nation: n_name}) AS customer, coalesce(lines, []) AS lines
+    FROM orders LEFT JOIN lines USING (o_orderkey)
+    LEFT JOIN customer ON o_custkey = c_custkey LEFT JOIN nation ON c_nationkey = n_nationkey"""

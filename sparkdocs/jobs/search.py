@@ -8,8 +8,10 @@ from sparkdocs.functions.options import first_page, page_bounds
 from sparkdocs.functions.scoring import best_first
 from sparkdocs.jobs.run import Run
 from sparkdocs.operators import catalog, compound, counts, explain, field_search, paging, search, snapshots, writes
+from sparkdocs.operators.facets import dashboard_facets, summarise_hits
 from sparkdocs.operators.matching import scope, words
 from sparkdocs.operators.postings import Postings, build_postings, posting_rows
+from sparkdocs.operators.substrings import search_substrings
 from sparkdocs.plans.balance import spread
 from sparkdocs.plans.scratch import materialize
 from sparkdocs.sources.multi_search_text import parse_multi_search
@@ -46,6 +48,21 @@ def multi_field_search(spark: SparkSession, input_dir: str, output_dir: str | No
     return run.write("hits", field_search.search_fields(run.table("stored_docs"), run.query_requests("fields")))
 
 
+def unspaced_text_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run every logged search on text without spaces, finding each word anywhere inside a sentence or a compound."""
+    run = Run("unspaced_text_search", spark, input_dir, output_dir)
+    searches = run.table("search_requests").select("search_id", *words(), *scope())
+    return run.write("hits", search_substrings(run.table("stored_docs"), searches, ["search_id"]))
+
+
+def search_facets(spark: SparkSession, input_dir: str, output_dir: str | None = None, size: int = 10) -> DataFrame:
+    """Summarise all hits of every logged search: leading tags and authors, counts by month, and their mean views."""
+    run = Run("search_facets", spark, input_dir, output_dir, size)
+    searches = run.table("search_requests").select("search_id", *words(null_finds_all=True), *scope())
+    buckets = summarise_hits(run.table("stored_docs"), searches, ["search_id"], dashboard_facets(size), "view_count")
+    return run.write("buckets", buckets.withColumnRenamed("mean", "mean_views"))
+
+
 def alias_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Search and count through aliases and index patterns, and report requests for closed or missing indices."""
     run = Run("alias_search", spark, input_dir, output_dir)

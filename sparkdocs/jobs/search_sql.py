@@ -167,3 +167,39 @@ SORTED_SEARCH = f"""
     SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY sort_key, doc_no) AS INT) AS hit_rank,
            doc_no, {ADDRESS}, ts, view_count, author, title
     FROM hits QUALIFY hit_rank - {or_default("from_hit", "0")} BETWEEN 1 AND {or_default("page_size", "10")}"""
+
+UNSPACED_TEXT_SEARCH = f"""
+    WITH texts AS (
+        SELECT doc_no, index_name, doc_type, array_to_string(words, ' ') AS runs, length(replace(runs, ' ', '')) AS dl
+        FROM {analysed("stored_docs")} WHERE len(words) > 0),
+    asked AS (
+        SELECT search_id, indices, doc_types, unnest(list_distinct(words)) AS word,
+               if(upper(default_op) = 'AND', len(list_distinct(words)), 1) AS required
+        FROM {analysed("search_requests", "q")}),
+    found AS (
+        SELECT * EXCLUDE (runs), count(*) OVER (PARTITION BY word) AS df,
+               len(list_filter(range(1, length(runs) + 1), lambda start: starts_with(runs[start:], word))) AS tf
+        FROM texts JOIN (SELECT DISTINCT word FROM asked) ON contains(runs, word)),
+    hits AS (
+        SELECT search_id, doc_no,
+               sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
+        FROM asked s JOIN found d USING (word), (SELECT count(*) AS n, avg(dl) AS avgdl FROM texts)
+        WHERE {in_scope()} GROUP BY search_id, doc_no, required HAVING count(*) >= required)
+    SELECT search_id, {best_first("search_id", "doc_no")} AS hit_rank, doc_no, score,
+           count(*) OVER (PARTITION BY search_id) AS total
+    FROM hits QUALIFY hit_rank <= 10"""
+
+SEARCH_FACETS = f"""
+    WITH faceted AS (
+        SELECT search_id, view_count, unnest(['tag', 'author', 'month']) AS facet,
+               list_distinct(unnest([coalesce(tags, []), [author], [strftime(ts, '%Y-%m')]])) AS buckets
+        FROM {SEARCH_MATCHES}),
+    counted AS (
+        SELECT search_id, facet, bucket, count(*) AS doc_count, avg(view_count) AS mean_views
+        FROM (SELECT *, unnest(buckets) AS bucket FROM faceted) GROUP BY ALL),
+    missing AS (SELECT search_id, facet, count(*) FILTER (len(buckets) = 0) AS missing_count FROM faceted GROUP BY ALL)
+    SELECT search_id, facet,
+           CAST(row_number() OVER (PARTITION BY search_id, facet ORDER BY if(facet = 'month', 0, -doc_count), bucket)
+                AS INTEGER) AS bucket_rank,
+           bucket, doc_count, mean_views, missing_count
+    FROM counted JOIN missing USING (search_id, facet) QUALIFY facet = 'month' OR bucket_rank <= 10"""

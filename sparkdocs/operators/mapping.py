@@ -60,23 +60,33 @@ def infer_mapping(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def find_drift(docs: DataFrame, changes: DataFrame) -> DataFrame:
-    """The fields and kinds that incoming documents bring to an index whose stored documents lack them."""
+def find_drift(docs: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fields and kinds that incoming documents bring to an index whose stored documents lack them.
+
+    Also gives the ``seq`` of every change, and the ``doc_no`` of every document, whose ``attrs`` is unreadable.
+    """
     sent = changes.where("op IN ('index', 'create')").select("seq", "index_name", "doc.attrs").distinct()
     field = ["index_name", "field_path"]
-    incoming = (
+    incoming = materialize(
         _leaves(sent, ["seq", "index_name"])
-        .where("NOT unreadable")
-        .groupBy(*field, "value_kind")
+        .groupBy(*field, "value_kind", F.expr("IF(unreadable, seq, NULL) AS unreadable_seq"))
         .agg(F.count_distinct("seq").alias("change_count"), F.min("seq").alias("first_seq"))
+        .withColumnRenamed("unreadable_seq", "seq")
     )
-    known = _leaves(docs, ["index_name"]).groupBy(*field).agg(F.collect_set("value_kind").alias("kinds"))
-    return (
-        incoming.join(known, field, "left")
+    known = materialize(
+        _leaves(docs, ["doc_no", "index_name"])
+        .groupBy(*field, F.expr("IF(unreadable, doc_no, NULL) AS doc_no"))
+        .agg(F.collect_set("value_kind").alias("kinds"))
+    )
+    drift = (
+        incoming.where("seq IS NULL")
+        .join(known, field, "left")
         .where("kinds IS NULL OR NOT array_contains(kinds, value_kind)")
         .withColumn("drift", F.expr("IF(kinds IS NULL, 'new_field', 'new_type')"))
         .select(*field, "value_kind", "drift", "change_count", "first_seq")
     )
+    both = incoming.unionByName(known, allowMissingColumns=True)
+    return drift, both.where("coalesce(seq, doc_no) IS NOT NULL").select("seq", "doc_no", "index_name")
 
 
 def _leaves(docs: DataFrame, columns: Sequence[str]) -> DataFrame:

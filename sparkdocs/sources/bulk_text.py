@@ -2,11 +2,16 @@
 ``{"delete": {...}}`` stands alone. Reading and writing it stay inside the JVM.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkdocs.functions.columns import bind
 from sparkdocs.functions.json_values import accept_repeated_keys, as_integer, as_object, as_string, json_lines
+from sparkdocs.plans.ordered import number_rows
+from sparkdocs.plans.scratch import materialize
 from sparkdocs.sources.schemas import ADDRESS, PLACE_TYPE, SOURCE_FIELDS
 
 # The members of an action line, by the column that each one holds.
@@ -53,18 +58,42 @@ def bulk_lines(docs: DataFrame, delete: Column | None = None) -> DataFrame:
     Both lines are one row, so they always land in the same file. Null fields are left out, and
     ``attrs`` is written as a string, which keeps it exactly even where it is no JSON.
     """
-
-    def action(op: str, columns) -> Column:
-        members = [F.col(name).alias(_ACTION_MEMBERS[name]) for name in columns if name in docs.columns]
-        return F.to_json(F.struct(F.struct(*members).alias(op)), _JSON_OPTIONS)
-
     source = F.to_json(F.struct(*[name for name in SOURCE_FIELDS if name in docs.columns]))
-    text = F.concat_ws("\n", action("index", _ACTION_MEMBERS), source)
+    text = F.concat_ws("\n", _action_line("index", docs.columns), source)
     if delete is not None:
-        text = F.when(delete, action("delete", ADDRESS)).otherwise(text)
+        text = F.when(delete, _action_line("delete", ADDRESS)).otherwise(text)
     return docs.select(text.alias("value"))
 
 
+def pack_calls(docs: DataFrame, docs_per_call: int) -> DataFrame:
+    """Bulk calls ``(request_id, doc_count, body)`` that index documents with distinct addresses and a ``source``.
+
+    All calls but the last are full. Documents are dealt out in the order of their addresses, so a rerun makes the
+    same calls. Only the addresses are sorted for that.
+    """
+    source = F.to_json("source", _JSON_OPTIONS | {"ignoreNullFields": "false"})
+    item = F.concat(_action_line("index", ADDRESS), F.lit("\n"), source, F.lit("\n"))
+    items = materialize(docs.select(*ADDRESS, item.alias("item")))
+    placed = items.join(number_rows(items.select(*ADDRESS), [], ADDRESS, "place"), list(ADDRESS))
+    body = F.array_join(F.sort_array(F.collect_list(F.struct("place", "item")))["item"], "")
+    calls = placed.groupBy(F.expr(f"(place - 1) DIV {docs_per_call} + 1").alias("request_id"))
+    return calls.agg(F.count("*").alias("doc_count"), body.alias("body"))
+
+
+def unpack_calls(calls: DataFrame, source_type: StructType) -> DataFrame:
+    """``request_id``, address and ``source`` of the documents in calls from :func:`pack_calls`. Damage fails the read."""
+    options = _JSON_OPTIONS | {"mode": "FAILFAST"}
+    action_type = ",".join(f"{_ACTION_MEMBERS[name]} string" for name in ADDRESS)
+    items = calls.select("request_id", F.explode(F.regexp_extract_all("body", F.lit(r"[^\n]+\n[^\n]*"), 0)).alias("item"))
+    parsed = items.select(
+        "request_id",
+        F.from_json(F.substring_index("item", "\n", 1), f"index struct<{action_type}>", options).alias("action"),
+        F.from_json(F.substring_index("item", "\n", -1), source_type, options).alias("source"),
+    )
+    address = [F.col(f"action.index.{_ACTION_MEMBERS[name]}").alias(name) for name in ADDRESS]
+    return parsed.select("request_id", *address, "source")
+
+
 def read_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The documents in files of index actions from :func:`bulk_lines`, with the declared ``schema``.
 
@@ -94,6 +123,11 @@ def read_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
+def _action_line(op: str, columns: Sequence[str]) -> Column:
+    members = [F.col(name).alias(member) for name, member in _ACTION_MEMBERS.items() if name in columns]
+    return F.to_json(F.struct(F.struct(*members).alias(op)), _JSON_OPTIONS)
+
+
 def _split_into_items(requests: DataFrame) -> DataFrame:
     """A row per item with ``op`` and the members of its ``action`` and ``source``, or one for a call without items.
 

@@ -44,6 +44,12 @@ ATTRS = [
     '{"client": null}',
 ]
 
+PROPS = [
+    '{"a": [1, [2.5, null, {"b": [true]}], {"b": "x"}, []], "": {"": 0.001}, "row_id": 100.0, "_source": -0}',
+    '{"big": 9223372036854775807, "huge": 9223372036854775808, "a[]": "key", "q\\"\'`?": [[], {}, "\\n"]}',
+    '{"deep": ' + '[{"z": ' * 12 + "1.0" + "}]" * 12 + "}",
+]
+
 SCRIPTS = ["view_count += 3", "view_count-=10", "view_count = 007", "view_count += 1\n", "view_count += many", ""]
 SCRIPTS += ['tags.add("a")', 'tags.remove("a"); tags.add("z;")', 'tags.clear();tags.add("b");']
 SCRIPTS += ["ttl_ms -= -5; author = null", 'title = "a \\"b\\" (c)"; title += "\\u00e9"', 'text += " more"']
@@ -174,6 +180,45 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "pages": [{"page_id": -1, "url": None}, {"page_id": 2, "url": "https://example.com/"}],
         "conversations": [{"conv_id": 1, "turn": None, "role": "user", "text": "made-up turn"}] * 2,
         "query_requests": dice.log("request_id", 240, lambda: _query_request(dice)),
+        "events": [{"event_id": dice.randrange(40), "props": text} for text in (ATTRS + PROPS) * 2],
+        **_orders(dice),
+    }
+
+
+def _orders(dice: _Dice) -> dict[str, list[dict]]:
+    def amount() -> float | None:
+        return dice.pick(None, 1.0, 0.1 + 0.2, math.nan, -math.inf, 1e300)
+
+    def name() -> str | None:
+        return dice.pick(None, "", "é", "Z", "𠀀", "￿", 'line\n"two"\u2028')
+
+    def key(count: int) -> int | None:
+        return dice.pick(None, 0, dice.randrange(count + 2))
+
+    return {
+        "nation": [{"n_nationkey": number, "n_name": name()} for number in range(4)],
+        "customer": [{"c_custkey": number, "c_name": name(), "c_nationkey": key(4)} for number in range(30)],
+        "part": [{"p_partkey": number, "p_name": name()} for number in range(20)],
+        "orders": [
+            {
+                "o_orderkey": number,
+                "o_custkey": key(30),
+                "o_orderstatus": name(),
+                "o_totalprice": amount(),
+                "o_orderdate": dice.pick(None, START - timedelta(microseconds=1), datetime(1, 1, 1), dice.time()),
+            }
+            for number in range(-2, 1_100)
+        ],
+        "lineitem": [
+            {
+                "l_orderkey": dice.pick(7, -9, dice.randrange(1_200)),
+                "l_partkey": key(20),
+                "l_linenumber": key(1),
+                "l_quantity": amount(),
+                "l_extendedprice": amount(),
+            }
+            for _ in range(900)
+        ],
     }
 
 

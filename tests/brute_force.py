@@ -169,6 +169,10 @@ def bulk_item_replies(tables: Tables):
     return run_bulk(tables)[1]
 
 
+def overflows(count: int | None, amount: str) -> bool:
+    return not -(2**63) <= (count or 0) + int(amount) < 2**63
+
+
 def run_write_log(tables: Tables) -> tuple[dict, list[tuple]]:
     store, replies = {address(doc): doc for doc in tables.rows("stored_docs")}, []
     for change in tables.log("doc_changes"):
@@ -185,6 +189,8 @@ def run_write_log(tables: Tables) -> tuple[dict, list[tuple]]:
             result = "missing"
         elif given <= current if external else given not in (None, current):
             result = "conflict"
+        elif op == "update" and script and script[1] and overflows(doc.get("view_count"), script[1] + script[2]):
+            result = "invalid"
         elif op == "delete":
             result = "deleted"
             del store[place]
@@ -392,6 +398,31 @@ def mapping_drift(tables: Tables):
         yield *leaf, "new_type" if leaf[:2] in fields else "new_field", len(sent[leaf]), min(sent[leaf])
 
 
+def scalars(value, path: str = "", positions: tuple = ()):
+    if isinstance(value, dict):
+        for key, inner in value.items():
+            yield from scalars(inner, f"{path}.{key}", positions)
+    elif isinstance(value, list):
+        for position, inner in enumerate(value):
+            yield from scalars(inner, f"{path}[]", (*positions, str(position)))
+    elif value is not None:
+        is_huge = isinstance(value, int) and not -(2**63) <= value < 2**63
+        yield path[1:], ",".join(positions), float(value) if is_huge else value
+
+
+def shred_json_columns(tables: Tables):
+    names = {str: "string", bool: "boolean", int: "long", float: "double"}
+    for source, key, column in [("events", "event_id", "props"), ("stored_docs", "doc_no", "attrs")]:
+        found = [(row[key], *scalar) for row in tables.rows(source) for scalar in scalars(json_object(row[column]))]
+        kinds = defaultdict(set)
+        for _, path, _, value in found:
+            kinds[path].add(type(value))
+        for row_id, path, positions, value in found:
+            value = float(value) if kinds[path] == {int, float} else value
+            field_type = names[type(value)] if len(kinds[path]) == 1 or kinds[path] == {int, float} else "mixed"
+            yield source, row_id, path, positions, field_type, *(value if type(value) is own else None for own in names)
+
+
 def merged_attrs(tables: Tables) -> dict[int, dict]:
     def merge(old, new):
         if isinstance(old, dict) and isinstance(new, dict):

@@ -1,6 +1,7 @@
 """Very deep, very large and otherwise extreme requests, with results that were worked out by hand."""
 
 import json
+import random
 import re
 
 import pytest
@@ -12,7 +13,7 @@ from sparkdocs.operators import deletes, postings
 from sparkdocs.plans import ranking
 from sparkdocs.session import configured
 from sparkdocs.sources.tables import read_table
-from tests.expected import JOBS
+from tests.expected import JOBS, expected_rows
 from tests.support import Tables, assert_same_rows, plan_of, tuples
 
 PLACE = {"index_name": "main", "doc_type": "note"}
@@ -85,6 +86,27 @@ def test_a_script_that_overflows_is_refused(spark, tmp_path, name, reason):
     assert output.sql("SELECT seq, reason FROM refused") == [(0, reason)]
 
 
+def test_only_the_additions_that_overflow_at_their_turn_are_refused(spark, tmp_path):
+    scripts = [(0, "+= 1"), (0, "+= 100"), (0, "-= 100"), (0, "+= 108"), (0, "+= 1"), (1, "-= 1"), (1, "= 5")]
+    changes = updates(*((number, {"script": f"view_count {script}"}) for number, script in scripts))
+    docs = store("view_count", HIGHEST - 9, -HIGHEST - 1)
+    tables = Tables.write(tmp_path / "in", stored_docs=docs, doc_changes=changes * 2)
+    assert_same_rows(writing.update_script(spark, tables.folder, tmp_path / "out"), [(0, 3, 4, HIGHEST), (1, 1, 2, 5)])
+    assert_same_rows(Tables(tmp_path / "out").sql("SELECT seq FROM refused"), [(1,), (4,), (5,)])
+
+
+def test_overflows_and_version_checks_decide_each_other_in_order(spark, tmp_path):
+    chance = random.Random(1)
+    writes = [{"script": f"view_count {sign}= {amount}"} for sign in "++-" for amount in (1, 4)]
+    writes += [{"op": "index", "doc": {"view_count": HIGHEST - 2}}] * 2 + [{"op": "delete"}]
+    checks = [{}] * 8 + [{"doc_version": version} for version in range(1, 5)]
+    changes = updates(*((chance.randrange(3), chance.choice(writes) | chance.choice(checks)) for _ in range(300)))
+    tables = Tables.write(tmp_path, stored_docs=store("view_count", HIGHEST, None), doc_changes=changes)
+    expected = expected_rows("write_log_replies", tables)
+    assert sum(result == "invalid" for _, result, _ in expected) > 10
+    assert_same_rows(writing.write_log_replies(spark, tables.folder), expected)
+
+
 def test_scripts_compute_with_fields_and_conditions_but_reach_nothing_else(spark, tmp_path):
     accepted = ["view_count *= 2", "author = 'a;1'; title = upper(author) || view_count", "view_count += 0.5 * 4"]
     accepted += ["text = IF(view_count > 7, 'popular', text)", "delete where view_count > 100", "ttl_ms = 1 / 0"]
@@ -100,6 +122,20 @@ def test_scripts_compute_with_fields_and_conditions_but_reach_nothing_else(spark
     assert_same_rows(output.sql("SELECT seq, reason FROM refused"), [(seq, "invalid") for seq in range(len(refused))])
 
 
+def test_neither_a_long_script_nor_a_deep_one_ends_the_job(spark, tmp_path):
+    long, deep = "view_count += 1;" * 60, "view_count = " + "(" * 5_000 + "1" + ")" * 5_000
+    changes = updates((0, {"script": long}), (1, {"script": deep}))
+    tables = Tables.write(tmp_path, stored_docs=store("view_count", 3, 3), doc_changes=changes)
+    assert_same_rows(writing.free_script_update(spark, tables.folder).select("doc_no", "view_count"), [(0, 63), (1, 3)])
+
+
+def test_json_that_is_too_deep_to_map_is_reported_by_the_drift_check(spark, tmp_path):
+    changes = updates(*((0, {"op": "index", "doc": {"attrs": attrs}}) for attrs in (nested(1), nested(200_000))))
+    tables = Tables.write(tmp_path / "in", stored_docs=store("attrs", nested(200_000)), doc_changes=changes)
+    assert tuples(profiling.mapping_drift(spark, tables.folder, tmp_path / "out").select("field_path")) == [("z",)]
+    assert_same_rows(Tables(tmp_path / "out").sql("SELECT seq, doc_no FROM unreadable"), [(1, None), (None, 0)])
+
+
 @pytest.mark.parametrize("name", ["search_batch", "multi_search", "more_like_this", "sort_page"])
 def test_one_deep_page_leaves_the_others_trimmed_before_the_shuffle(spark, tmp_path, monkeypatch, name):
     def counting_sort(rows, *arguments):

@@ -36,6 +36,12 @@ def test_a_rerun_after_a_stop_gives_the_same_snapshot(spark, awkward, tmp_path,
     assert_same_rows(Tables(resumed).sql("FROM stored_docs"), Tables(straight).sql("FROM stored_docs"))
 
 
+def test_a_rerun_after_a_stop_packs_every_order_once(spark, awkward, tmp_path, monkeypatch):
+    run_until("bulk_requests", monkeypatch, loading.index_joined_tables, spark, awkward.folder, tmp_path)
+    packed = loading.index_joined_tables(spark, awkward.folder, tmp_path)
+    assert_same_rows(packed, expected_rows("index_joined_tables", awkward))
+
+
 @pytest.mark.parametrize("name, table", [("scroll_export", "pages"), ("reindex_alias", "target_index")])
 def test_a_resumed_copy_keeps_its_view_of_a_store_that_has_changed(spark, awkward, tmp_path, monkeypatch, name, table):
     docs = awkward.rows("stored_docs")
