@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkdocs.jobs.run import Run
 from sparkdocs.operators import fields, filters, hierarchy, open_fields, patterns, percolate, snapshots, write_log
+from sparkdocs.operators.query_strings import match_query_strings
 
 
 def match_fields(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,7 +28,7 @@ def wildcard_match(spark: SparkSession, input_dir: str, output_dir: str | None =
 def query_string_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match saved query strings with signs, fields, word prefixes and phrases, and report unreadable ones."""
     run = Run("query_string_search", spark, input_dir, output_dir)
-    matches, unreadable = filters.match_query_strings(run.table("stored_docs"), run.saved_searches("syntax"))
+    matches, unreadable = match_query_strings(run.table("stored_docs"), run.saved_searches("syntax"))
     run.write("unreadable", unreadable)
     return run.answer("matches", matches)
 

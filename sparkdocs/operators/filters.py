@@ -1,4 +1,4 @@
-"""Saved searches that are arbitrary conditions: query strings and JSON definitions.
+"""Saved searches that are arbitrary conditions, such as nested JSON definitions.
 
 These are few and long-lived, and no join key fits them all. So each becomes a column predicate, and
 one scan without any shuffle tests a whole batch of them. If there are more, equal ones are tested
@@ -19,9 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkdocs.functions import predicates
 from sparkdocs.functions.columns import content_key, holds
-from sparkdocs.functions.options import requires_all
-from sparkdocs.functions.predicates import all_of, any_of
-from sparkdocs.functions.text import TERM_CHARACTER, terms
+from sparkdocs.functions.text import terms
 from sparkdocs.plans.balance import join_skewed, spread
 from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.plans.scratch import materialize
@@ -30,10 +28,6 @@ from sparkdocs.settings import PREDICATES_PER_SCAN
 TEXT_FIELDS = ("author", "title", "text")
 DEFINITION_FIELDS = (*TEXT_FIELDS, "index_name", "doc_type")
 
-# One clause of a query string. The groups are its sign, field, word, star and phrase.
-_CLAUSE = rf'([+-]?)(?:({"|".join(TEXT_FIELDS)}):)?(?:({TERM_CHARACTER}+)(\*?)|"([^"]*)")(?: +|\z)'
-_CLAUSE_PARTS = ("sign", "field", "word", "star", "phrase")
-
 _LONG_RANGE = (-(2**63), 2**63 - 1)
 
 # Where the walk through a definition's clauses can end.
@@ -51,27 +45,6 @@ class Filtered(NamedTuple):
     unreadable: DataFrame
 
 
-def match_query_strings(docs: DataFrame, saved: DataFrame) -> Filtered:
-    """Match queries such as ``+title:spark -"hello world" stream*``.
-
-    Clauses are a word, a word prefix or a phrase, in one of :data:`TEXT_FIELDS` or in any. All with
-    ``+`` must hold and none with ``-``. Unsigned clauses are required if ``default_op`` is AND;
-    otherwise one of them must hold, unless another clause is required.
-    """
-    found = F.regexp_extract_all("q", F.lit(_CLAUSE), 0)
-    clauses = F.transform(
-        found,
-        lambda clause: F.struct(
-            *[F.lower(F.regexp_extract(clause, _CLAUSE, at)).alias(name) for at, name in enumerate(_CLAUSE_PARTS, 1)]
-        ),
-    )
-    nothing_else = F.array_join(found, "") == F.ltrim("q")
-    requests = saved.select(
-        "saved_id", F.when(nothing_else, clauses).alias("clauses"), requires_all("default_op").alias("require_all")
-    )
-    return scan_with_predicates(docs, requests, _query_string_predicate)
-
-
 def match_definitions(docs: DataFrame, saved: DataFrame) -> Filtered:
     """Match JSON definitions made of ``match_all``, ``term``, ``match``, ``range`` and nested ``bool`` clauses."""
     return scan_with_predicates(docs, saved.select("saved_id", "q"), lambda request: _definition_predicate(request.q))
@@ -115,22 +88,6 @@ def _scan(analysed: DataFrame, batch: list[Row], predicate_of: Callable[[Row], C
     )
 
 
-def _query_string_predicate(request: Row) -> Column:
-    if not request.clauses:
-        raise UnreadableQuery("the query is not a list of words, word prefixes and phrases")
-    by_sign = {"+": [], "-": [], "": []}
-    for clause in request.clauses:
-        fields = [clause.field] if clause.field else TEXT_FIELDS
-        sign = clause.sign or ("+" if request.require_all else "")
-        by_sign[sign].append(any_of([_clause_predicate(clause, F.col(f"{field}_terms")) for field in fields]))
-    return (all_of(by_sign["+"]) if by_sign["+"] else any_of(by_sign[""])) & ~any_of(by_sign["-"])
-
-
-def _clause_predicate(clause: Row, analyzed: Column) -> Column:
-    # Lowercasing can turn one word into several terms, so words too are matched as phrases.
-    return predicates.phrase(analyzed, clause.word or clause.phrase, open_ended=bool(clause.star))
-
-
 def _definition_predicate(text: str | None) -> Column:
     """A flat expression for a definition of any depth.
 
