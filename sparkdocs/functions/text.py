@@ -1,5 +1,7 @@
 """Analyzers, which turn a text into an array of terms. A null text has no terms."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from sparkdocs.functions.columns import ColumnOrName, as_column, bind
 
 TERM_CHARACTER = r"[\p{L}\p{N}]"
 
+Analyzer = Callable[[ColumnOrName], Column]
+
 
 def terms(text: ColumnOrName) -> Column:
     """The standard analyzer: runs of letters and digits in the lowercased text, in order."""

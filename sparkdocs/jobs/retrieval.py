@@ -13,22 +13,31 @@ SOURCE_PATHS = ("author", "title", "text", "view_count", "place.city", "place.ge
 PAGES_PER_VOLUME = 10_000
 
 
-def multi_get(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def multi_get(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, resolve_aliases: bool = False
+) -> DataFrame:
     """Fetch the document for every requested key, and write a reply that tells found from missing."""
-    run = Run("multi_get", spark, input_dir, output_dir)
-    return run.write("replies", lookup.get_documents(run.table("stored_docs"), run.table("get_requests")))
+    run = Run("multi_get", spark, input_dir, output_dir, resolve_aliases)
+    items = _requested_keys(run, resolve_aliases)
+    return run.write("replies", lookup.get_documents(run.table("stored_docs"), items))
 
 
-def exists_batch(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def exists_batch(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, resolve_aliases: bool = False
+) -> DataFrame:
     """Say for every requested key whether such a document exists."""
-    run = Run("exists_batch", spark, input_dir, output_dir)
-    return run.answer("replies", lookup.exists(run.table("stored_docs"), run.table("get_requests")))
+    run = Run("exists_batch", spark, input_dir, output_dir, resolve_aliases)
+    items = _requested_keys(run, resolve_aliases)
+    return run.answer("replies", lookup.exists(run.table("stored_docs"), items))
 
 
-def get_source(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def get_source(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, resolve_aliases: bool = False
+) -> DataFrame:
     """Fetch only the source of requested documents, cut down by each request's include and exclude lists."""
-    run = Run("get_source", spark, input_dir, output_dir)
-    return run.answer("sources", lookup.get_sources(run.table("stored_docs"), run.table("get_requests"), SOURCE_PATHS))
+    run = Run("get_source", spark, input_dir, output_dir, resolve_aliases)
+    items = _requested_keys(run, resolve_aliases)
+    return run.answer("sources", lookup.get_sources(run.table("stored_docs"), items, SOURCE_PATHS))
 
 
 def source_filter(
@@ -97,3 +106,8 @@ def thread_roots(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Follow parent ids to each document's root, exposing orphans and loops."""
     run = Run("thread_roots", spark, input_dir, output_dir)
     return run.answer("roots", hierarchy.find_roots(run.table("stored_docs")))
+
+
+def _requested_keys(run: Run, resolve_aliases: bool) -> DataFrame:
+    items = run.table("get_requests")
+    return lookup.through_aliases(items, run.table("index_catalog")) if resolve_aliases else items

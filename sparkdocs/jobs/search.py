@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sparkdocs.functions import languages
 from sparkdocs.functions.options import first_page, page_bounds
 from sparkdocs.functions.scoring import best_first
+from sparkdocs.functions.text import ANALYZERS
 from sparkdocs.jobs.run import Run
 from sparkdocs.operators import catalog, compound, counts, explain, field_search, paging, search, snapshots, writes
 from sparkdocs.operators.facets import dashboard_facets, summarise_hits
@@ -137,17 +138,22 @@ def score_percentiles(spark: SparkSession, input_dir: str, output_dir: str | Non
     return run.answer("percentiles", search.score_spread(run.table("stored_docs"), run.saved_searches("match")))
 
 
-def explain_scores(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def explain_scores(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, field: str = "text", analyzer: str = "standard"
+) -> DataFrame:
     """Explain, term by term, whether and how well each rated document matches its search."""
-    run = Run("explain_scores", spark, input_dir, output_dir)
-    explained = explain.explain(run.table("stored_docs"), run.table("search_requests"), run.table("hit_ratings"))
-    return run.answer("explanations", explained)
+    run = Run("explain_scores", spark, input_dir, output_dir, field, analyzer)
+    tables = map(run.table, ("stored_docs", "search_requests", "hit_ratings"))
+    return run.answer("explanations", explain.explain(*tables, field, ANALYZERS[analyzer]))
 
 
-def explain_hits(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def explain_hits(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, field: str = "text", analyzer: str = "standard"
+) -> DataFrame:
     """Write each logged search's page of hits, with the computation of every score term by term."""
-    run = Run("explain_hits", spark, input_dir, output_dir)
-    return run.write("hits", explain.explain_pages(run.table("stored_docs"), run.table("search_requests")))
+    run = Run("explain_hits", spark, input_dir, output_dir, field, analyzer)
+    tables = map(run.table, ("stored_docs", "search_requests"))
+    return run.write("hits", explain.explain_pages(*tables, field, ANALYZERS[analyzer]))
 
 
 def multi_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,24 +1,27 @@
-"""Explain, term by term, how given documents score for given searches."""
+"""Explain, term by term, how given documents score for given searches, in any field and by any analyzer."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkdocs.functions import scoring
+from sparkdocs.functions.text import Analyzer, terms
 from sparkdocs.operators.matching import words
 from sparkdocs.operators.postings import Corpus, build_postings
 from sparkdocs.operators.search import read_searches, search_postings
 from sparkdocs.plans.balance import join_skewed, never_broadcast
 
 
-def pair_terms(docs: DataFrame, requests: DataFrame, pairs: DataFrame) -> tuple[DataFrame, Corpus]:
+def pair_terms(
+    docs: DataFrame, requests: DataFrame, pairs: DataFrame, field: str = "text", analyzer: Analyzer = terms
+) -> tuple[DataFrame, Corpus]:
     """The ingredients of BM25 for distinct ``(search_id, doc_no)`` pairs, and the corpus statistics.
 
     Each pair whose search and document exist gives one row per query term, with its own columns,
     ``require_all``, ``term``, ``tf``, ``df``, ``dl`` and ``idf``. A search without terms gives one row
     whose term is null.
     """
-    searches = requests.select("search_id", *words())
-    postings = build_postings(docs, searches)
+    searches = requests.select("search_id", *words(analyzer=analyzer))
+    postings = build_postings(docs, searches, analyzed=analyzer(field))
     each_term = searches.select("search_id", "require_all", F.explode_outer("terms").alias("term")).distinct()
     asked = join_skewed(each_term, postings.doc_freqs, ["term"], "left")
     rows = (
@@ -36,19 +39,21 @@ def term_score(corpus: Corpus, k1: float = scoring.K1, b: float = scoring.B) ->
     return F.col("idf") * scoring.saturation(F.col("tf"), F.col("dl"), corpus.mean_length, k1, b)
 
 
-def explain(docs: DataFrame, requests: DataFrame, pairs: DataFrame) -> DataFrame:
+def explain(
+    docs: DataFrame, requests: DataFrame, pairs: DataFrame, field: str = "text", analyzer: Analyzer = terms
+) -> DataFrame:
     """Per pair and query term its statistics and ``weight``, and whether the pair ``matched``."""
-    rows, corpus = pair_terms(docs, requests, pairs.select("search_id", "doc_no").distinct())
+    rows, corpus = pair_terms(docs, requests, pairs.select("search_id", "doc_no").distinct(), field, analyzer)
     pair = Window.partitionBy("search_id", "doc_no")
     matched = F.when(F.col("require_all"), F.min("tf").over(pair)).otherwise(F.max("tf").over(pair)) > 0
     explained = rows.where("term IS NOT NULL").withColumns({"weight": term_score(corpus), "matched": matched})
     return explained.select("search_id", "doc_no", "term", "tf", "df", "dl", "idf", "weight", "matched")
 
 
-def explain_pages(docs: DataFrame, requests: DataFrame) -> DataFrame:
+def explain_pages(docs: DataFrame, requests: DataFrame, field: str = "text", analyzer: Analyzer = terms) -> DataFrame:
     """Each search's page of hits, with a row for every query term that a hit has: its statistics and ``weight``."""
-    searches = read_searches(requests.where("q IS NOT NULL"))
-    postings = build_postings(docs, searches)
+    searches = read_searches(requests.where("q IS NOT NULL"), analyzer)
+    postings = build_postings(docs, searches, analyzed=analyzer(field))
     each_term = searches.select("search_id", F.explode("terms").alias("term")).distinct()
     asked = join_skewed(each_term, postings.doc_freqs.withColumnRenamed("doc_freq", "df"), ["term"])
     return (

@@ -32,6 +32,20 @@ def find_documents(docs: DataFrame, keys: DataFrame, columns: Sequence[str] = ()
     return join_skewed(asked, found, ["_key"], "left").drop("_key")
 
 
+def through_aliases(keys: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The keys, with each alias in ``index_name`` replaced by the index that it stands for.
+
+    The name of an index means that index, even if it is an alias too. An alias that several indices share
+    does not name one document, so it stays as it is and finds nothing.
+    """
+    each_name = "explode(array_append(coalesce(aliases, array()), index_name)) AS name"
+    names = catalog.selectExpr("index_name AS meant", each_name)
+    meanings = names.groupBy("name").agg(F.min("meant").alias("_meant"), F.count_distinct("meant").alias("count"))
+    unique = meanings.where("count = 1").selectExpr("name AS index_name", "_meant")
+    resolved = join_skewed(keys, unique, ["index_name"], "left")
+    return resolved.withColumn("index_name", F.coalesce("_meant", "index_name")).select(*keys.columns)
+
+
 def exists(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``item_id`` and ``found`` for each distinct item."""
     found = find_documents(docs, items).select("item_id", F.col("doc").isNotNull().alias("found"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkdocs.functions.columns import ColumnOrName, as_column, content_key
 from sparkdocs.functions.options import asked_scopes, name_list, non_negative, requires_all
-from sparkdocs.functions.text import distinct_terms
+from sparkdocs.functions.text import Analyzer, terms
 from sparkdocs.operators.postings import EVERY_DOCUMENT, Postings
 from sparkdocs.plans.balance import fits_broadcast, join_salted, join_skewed, never_broadcast
 from sparkdocs.plans.ranking import last_per_key
@@ -68,9 +68,14 @@ class Queries:
         return join_skewed(self.routes, per_query, ["query"]).drop("query")
 
 
-def words(q: ColumnOrName = "q", operator: ColumnOrName = "default_op", null_finds_all: bool = False) -> list[Column]:
+def words(
+    q: ColumnOrName = "q",
+    operator: ColumnOrName = "default_op",
+    null_finds_all: bool = False,
+    analyzer: Analyzer = terms,
+) -> list[Column]:
     """The columns ``terms`` and ``require_all`` of a plain-text search."""
-    wanted = distinct_terms(q)
+    wanted = F.array_distinct(analyzer(q))
     if null_finds_all:
         wanted = F.when(as_column(q).isNull(), F.array(F.lit(EVERY_DOCUMENT))).otherwise(wanted)
     return [wanted.alias("terms"), requires_all(operator).alias("require_all")]

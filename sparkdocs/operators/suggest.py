@@ -1,9 +1,11 @@
 """Spelling suggestions from the store's own vocabulary. Each distinct word is looked up once."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkdocs.functions.options import requires_all
+from sparkdocs.functions.options import non_negative, requires_all
 from sparkdocs.functions.text import distinct_terms, terms
 from sparkdocs.operators.counts import count_hits
 from sparkdocs.operators.matching import scope
@@ -15,6 +17,10 @@ from sparkdocs.plans.scratch import materialize
 
 MODES = ("missing", "always")
 
+FIELDS = ("text", "title", "author")
+
+_SUGGESTION = ("search_id", "token", "suggestion_rank", "token_known", "suggestion", "distance", "doc_freq")
+
 
 def suggest_terms(
     docs: DataFrame,
@@ -31,9 +37,30 @@ def suggest_terms(
     """
     tokens = requests.select("search_id", F.explode(distinct_terms("q")).alias("token"))
     ranked = rank_suggestions(tokens, materialize(vocabulary(docs, field)), mode, max_distance, size)
-    return join_skewed(tokens.distinct(), ranked, ["token"]).select(
-        "search_id", "token", "suggestion_rank", "token_known", "suggestion", "distance", "doc_freq"
-    )
+    return join_skewed(tokens.distinct(), ranked, ["token"]).select(*_SUGGESTION)
+
+
+def suggest_as_requested(docs: DataFrame, requests: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Like :func:`suggest_terms`, with each request's own ``suggest_field``, ``suggest_mode`` and ``suggest_size``.
+
+    Null options mean the text, missing tokens and five suggestions. A field that is not one of :data:`FIELDS`
+    has no terms to suggest. Each field that is asked for is analysed once.
+    """
+    tokens = requests.select(
+        "search_id",
+        F.coalesce("suggest_field", F.lit("text")).alias("field"),
+        F.col("suggest_mode").eqNullSafe("always").alias("always"),
+        non_negative("suggest_size", 5).alias("size"),
+        F.explode(distinct_terms("q")).alias("token"),
+    ).where(F.col("field").isin(*FIELDS) & (F.col("size") > 0))
+
+    def in_field(field: str, always: bool, size: int) -> DataFrame:
+        own, known = tokens.where(F.col("field") == field), materialize(vocabulary(docs, field))
+        return join_skewed(own.distinct(), rank_suggestions(own, known, MODES[always], max_distance, size), ["token"])
+
+    widest = tokens.groupBy("field").agg(F.max("always"), F.max("size")).collect() or [("text", False, 1)]
+    offered = reduce(DataFrame.union, (in_field(*options) for options in widest))
+    return offered.where("suggestion_rank <= size AND (always OR NOT token_known)").select(*_SUGGESTION)
 
 
 def rank_suggestions(tokens: DataFrame, known: DataFrame, mode: str, max_distance: int, size: int) -> DataFrame:

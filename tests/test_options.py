@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from sparkdocs import settings
 from sparkdocs.functions import predicates
 from sparkdocs.functions.text import terms, whitespace_terms
-from sparkdocs.jobs.retrieval import scan_collections
-from sparkdocs.jobs.search import count_matches, search_batch
+from sparkdocs.jobs.retrieval import multi_get, scan_collections
+from sparkdocs.jobs.search import count_matches, explain_hits, explain_scores, search_batch
 from sparkdocs.operators.like import more_like
 from sparkdocs.operators.postings import Postings, build_postings
 from sparkdocs.operators.search import read_searches, search, search_postings
+from sparkdocs.operators.suggest import suggest_as_requested
 from sparkdocs.session import configured
 from sparkdocs.sources.tables import read_table
 from tests.brute_force import Collection, ranked
@@ -77,6 +78,42 @@ def test_collections_can_be_chosen_by_pattern_and_type(spark, awkward):
     assert tuples(scanned.select("index_name", "parent_id")) == [("conversations", "1")] * 2
 
 
+def test_lookups_can_go_through_an_alias_of_one_index(spark, tmp_path):
+    aliases = {"old": ["both", "new"], "new": ["both", "live", "live", None], "bare": None}
+    asked = ["live", "both", "new", "bare", "gone"]
+    tables = Tables.write(
+        tmp_path,
+        index_catalog=[{"index_name": name, "aliases": own} for name, own in aliases.items()],
+        stored_docs=[{"doc_no": n, "index_name": at, "doc_type": "t", "doc_id": "a"} for n, at in enumerate(aliases)],
+        get_requests=[{"item_id": n, "index_name": name, "doc_id": "a"} for n, name in enumerate(asked)],
+    )
+    found = multi_get(spark, tables.folder, resolve_aliases=True).select("item_id", "doc_no")
+    assert_same_rows(found, list(enumerate([1, None, 1, 2, None])))
+
+
+@pytest.mark.parametrize("job", [explain_scores, explain_hits])
+def test_explanations_follow_the_chosen_field_and_analyzer(spark, tmp_path, job):
+    tables = Tables.write(
+        tmp_path,
+        stored_docs=[{"doc_no": 1, "title": "C++ or C++", "text": "c"}, {"doc_no": 2, "title": "c", "text": "C++"}],
+        search_requests=[{"search_id": 1, "q": "C++"}],
+        hit_ratings=[{"search_id": 1, "doc_no": 1}],
+    )
+    explained = job(spark, tables.folder, field="title", analyzer="whitespace")
+    assert tuples(explained.select("doc_no", "term", "tf", "df", "dl")) == [(1, "C++", 2, 1, 3)]
+
+
+def test_each_request_chooses_the_field_mode_and_size_of_its_suggestions(spark):
+    docs = spark.createDataFrame([("cat bat", "hat"), ("bat mat", None)], "text string, title string")
+    asked = [("rat", None, None, 2), ("cat", None, None, None), ("cat", "text", "always", 1), ("cat", "title", "", -1)]
+    requests = spark.createDataFrame(
+        [(number, *own) for number, own in enumerate([*asked, ("cat", "colour", None, None)])],
+        "search_id long, q string, suggest_field string, suggest_mode string, suggest_size int",
+    )
+    suggested = suggest_as_requested(docs, requests, max_distance=1).select("search_id", "suggestion")
+    assert_same_rows(suggested, [(0, "bat"), (0, "cat"), (2, "bat"), (3, "hat")])
+
+
 def test_predicates_are_never_null_and_many_stars_stay_fast(spark):
     text = F.col("text")
     conditions = [
