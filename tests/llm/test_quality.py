@@ -104,7 +104,8 @@ def test_more_labels_never_turn_the_filter_off(spark):
     chance = random.Random(3)
     # Made-up texts: one good one is as full of symbols as the bad ones. In "loud", good ones are in capitals.
     plain, spoilt = prose(chance, 40), prose(chance, 40).replace(" ", "# ")
-    good = {str(count): [plain] * (count - 1) + [spoilt] for count in (596, 597, 800)} | {"loud": [plain.upper()] * 1_200}
+    good = {str(count): [plain] * (count - 1) + [spoilt] for count in (596, 597, 800)}
+    good["loud"] = [plain.upper()] * 1_200
     labelled = [(text, lang, 1) for lang, own in good.items() for text in own]
     labelled += [(spoilt, lang, 0) for lang in good for _ in range(100)]
     docs = table(spark, [(n, text, lang) for n, (text, lang, _) in enumerate(labelled)])
