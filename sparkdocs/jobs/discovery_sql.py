@@ -91,7 +91,8 @@ COMPLETE_PREFIXES = f"""
         FROM {analysed("search_requests", "q")}),
     held AS (
         SELECT index_name, completion, count(*) AS holders
-        FROM (SELECT index_name, unnest(list_distinct(words)) AS completion FROM {analysed("stored_docs")}) GROUP BY ALL),
+        FROM (SELECT index_name, unnest(list_distinct(words)) AS completion FROM {analysed("stored_docs")})
+        GROUP BY ALL),
     counted AS (
         SELECT search_id, prefix, completion, CAST(sum(holders) AS BIGINT) AS doc_freq
         FROM typed JOIN held ON left(prefix, 1) = left(completion, 1)

@@ -34,11 +34,12 @@ def embed_many(parents: DataFrame, children: DataFrame, key: str, name: str) ->
 def order_documents(
     orders: DataFrame, lineitem: DataFrame, customer: DataFrame, nation: DataFrame, part: DataFrame
 ) -> Nested:
-    """Each order as ``order_key`` and a ``source`` that holds its customer and lines, and the lines without an order."""
+    """Each order as ``order_key`` and a ``source`` with its customer and lines, and the lines without an order."""
     nations = nation.selectExpr("n_nationkey AS c_nationkey", "n_name AS nation")
     customers = join_skewed(customer, nations, ["c_nationkey"], "left")
     customers = customers.selectExpr("c_custkey AS o_custkey", "c_name AS name", "nation")
-    lines = join_skewed(lineitem, part.selectExpr("p_partkey AS l_partkey", "p_name"), ["l_partkey"], "left").selectExpr(
+    parts = part.selectExpr("p_partkey AS l_partkey", "p_name")
+    lines = join_skewed(lineitem, parts, ["l_partkey"], "left").selectExpr(
         "l_orderkey AS o_orderkey",
         "l_linenumber AS line_no",
         "p_name AS part_name",

@@ -81,11 +81,11 @@ def pack_calls(docs: DataFrame, docs_per_call: int) -> DataFrame:
 
 
 def unpack_calls(calls: DataFrame, source_type: StructType) -> DataFrame:
-    """``request_id``, address and ``source`` of the documents in calls from :func:`pack_calls`. Damage fails the read."""
+    """``request_id``, address and ``source`` of the documents from :func:`pack_calls`. Damage fails the read."""
     options = _JSON_OPTIONS | {"mode": "FAILFAST"}
     action_type = ",".join(f"{_ACTION_MEMBERS[name]} string" for name in ADDRESS)
-    items = calls.select("request_id", F.explode(F.regexp_extract_all("body", F.lit(r"[^\n]+\n[^\n]*"), 0)).alias("item"))
-    parsed = items.select(
+    item = F.explode(F.regexp_extract_all("body", F.lit(r"[^\n]+\n[^\n]*"), 0))
+    parsed = calls.withColumn("item", item).select(
         "request_id",
         F.from_json(F.substring_index("item", "\n", 1), f"index struct<{action_type}>", options).alias("action"),
         F.from_json(F.substring_index("item", "\n", -1), source_type, options).alias("source"),

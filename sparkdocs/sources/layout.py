@@ -75,9 +75,10 @@ class Layout:
         spark = docs.sparkSession
         if docs.schema["doc_id"].metadata != {"buckets": self.n_buckets, "in_place": True}:
             docs = docs.repartition(self.n_buckets, "doc_id")
-        writer = docs.withMetadata("doc_id", {}).write.format("parquet").option("path", files.qualified(spark, folder))
+        writer = detached(docs).write.format("parquet").option("path", files.qualified(spark, folder))
+        bucketed = writer.partitionBy(*self.partition_by).bucketBy(self.n_buckets, "doc_id").sortBy("doc_id")
         with configured(spark, BUCKET_WISE), _passing_table(spark) as name:
-            writer.partitionBy(*self.partition_by).bucketBy(self.n_buckets, "doc_id").sortBy("doc_id").saveAsTable(name)
+            bucketed.saveAsTable(name)
         files.touch(spark, posixpath.join(folder, _MARKER, "-".join([str(self.n_buckets), *self.partition_by])))
 
 
@@ -93,6 +94,11 @@ def stayed_in_place(docs: DataFrame) -> DataFrame:
     return docs.withMetadata("doc_id", {**noted, "in_place": True}) if "buckets" in noted else docs
 
 
+def detached(docs: DataFrame) -> DataFrame:
+    """Documents that no longer stand for their snapshot, so that merges into them ignore its buckets."""
+    return docs.withMetadata("doc_id", {})
+
+
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     """A name for an external table. Its folders are found by listing, so scans outlive the catalog's entry."""

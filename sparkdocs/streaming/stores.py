@@ -19,6 +19,7 @@ from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.plans.scratch import materialize
 from sparkdocs.sources.keyed import Lookup
+from sparkdocs.sources.layout import detached
 from sparkdocs.sources.schemas import ADDRESS
 from sparkdocs.streaming.live_table import LiveResult, LiveTable, append_to, each_batch, keep_last, unseen
 from sparkdocs.streaming.state import HighestVersion, thin_out
@@ -64,7 +65,7 @@ def follow_write_log(changes: DataFrame, stored: DataFrame, folder: str) -> Live
     address goes back to the last state before it, and replays only the history since then.
     """
     spark = stored.sparkSession
-    original = stored.drop("doc_no")
+    original = detached(stored.drop("doc_no"))
     beginning = Lookup.of(original, ADDRESS, f"{folder}/start")
     writes = read_writes(changes).drop("received_at", "percolate")
     history = LiveTable(spark, f"{folder}/history", writes.schema, keys=ADDRESS)

@@ -13,8 +13,10 @@ from sparkdocs.session import configured
 from sparkdocs.sources.keyed import Lookup
 from sparkdocs.sources.layout import BUCKET_WISE, Layout
 from sparkdocs.sources.schemas import ADDRESS
-from sparkdocs.sources.tables import read_table
+from sparkdocs.sources.tables import read_table, stream_table
+from sparkdocs.streaming.stores import follow_write_log
 from tests.expected import JOBS, expected_rows
+from tests.logs import arrive, change
 from tests.support import Tables, assert_same_rows, plan_of, steps_above, tuples, unreadable
 
 LOGS = ("doc_changes", "bulk_requests")
@@ -38,14 +40,21 @@ def bytes_read(spark, action) -> int:
         return so_far() - before
 
 
-def test_a_batch_of_a_thousand_keys_reads_a_small_share_of_the_store(spark, tmp_path):
-    docs = numbered_docs(spark, 600_000).withColumn("text", F.sha2("doc_id", 512))
+def test_a_batch_of_a_thousand_writes_reads_a_small_share_of_the_store(spark, tmp_path):
+    def visit(number: int) -> dict:
+        return change(number, "update", str(number), 0, index_name=f"i{number % 3}", script="view_count += 2")
+
+    growing = Tables(tmp_path / "in")
+    docs = numbered_docs(spark, 600_000).withColumn("text", F.concat(F.sha2("doc_id", 512), F.sha2("doc_id", 384)))
+    docs.withColumn("doc_version", F.lit(1).cast("long")).write.parquet(f"{growing.folder}/stored_docs.parquet")
+    arrive(growing, "doc_changes", 1, list(map(visit, range(7, 660_000, 660))))
+    stored = read_table(spark, growing.folder, "stored_docs")
     with configured(spark, {settings.LOOKUP_FILE_ROWS.key: 100_000}):
-        store = Lookup.of(docs, ADDRESS, str(tmp_path / "store"))
-    wanted, found = numbered_docs(spark, 7, 660_000, 660), []
-    whole = bytes_read(spark, lambda: spark.read.parquet(store.folder).select(F.max(F.xxhash64("*"))).collect())
-    assert 0 < bytes_read(spark, lambda: found.extend(tuples(store.at(wanted)))) < whole / 6
-    assert_same_rows(found, tuples(docs.where("doc_no % 660 = 7")))
+        live = follow_write_log(stream_table(spark, growing.folder, "doc_changes", 1), stored, str(tmp_path / "out"))
+    whole = bytes_read(spark, stored.select(F.max(F.xxhash64("*"))).collect)
+    assert 0 < bytes_read(spark, live.catch_up) < whole / 4
+    updated = live.current().where("view_count = 2 AND doc_version = 2").select("doc_id", "text")
+    assert_same_rows(updated, tuples(docs.where("doc_no % 660 = 7").select("doc_id", "text")))
 
 
 @pytest.mark.parametrize("most_keys", [0, 1_000])

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkdocs.jobs import discovery, matching, profiling, search
+from sparkdocs.operators.search import read_searches, search_many
 from sparkdocs.operators.word_breaks import Cutter, Training, break_quality, learn_vocabulary, word_analyzer
 from sparkdocs.session import configured
+from sparkdocs.sources.tables import read_table
 from tests.brute_force import terms
 from tests.support import Tables, assert_same_rows, plan_of, tuples
 
@@ -111,6 +113,16 @@ def test_learned_words_cut_unseen_text_whatever_the_partitioning(spark):
     assert break_quality(unseen, "made", "spaced").first().quality > 0.9
 
 
+def test_a_saved_vocabulary_cuts_texts_and_queries_for_a_search(spark, tmp_path):
+    words = spark.createDataFrame([(word, 9) for word in ("北京", "大学", "东北", "京都")], "word string, count long")
+    searches = [{"search_id": 1, "q": "大学北京"}]
+    tables = Tables.write(tmp_path, stored_docs=store(["我在北京大学", "东北京都"]), search_requests=searches)
+    docs, requests = (read_table(spark, tables.folder, name) for name in ("stored_docs", "search_requests"))
+    cut = word_analyzer(words)
+    hits = search_many(docs, read_searches(requests, analyzer=cut), ["search_id"], analyzed=cut("text"))
+    assert tuples(hits.select("search_id", "doc_no")) == [(1, 0)]
+
+
 def test_word_breaks_keep_every_letter_and_report_their_quality(spark, tables, sample, tmp_path):
     def breaks(words: list[str]) -> set[int]:
         return {match.start() - number for number, match in enumerate(re.finditer(" ", " ".join(words)))}

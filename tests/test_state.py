@@ -1,6 +1,5 @@
 """Streams that keep state in Spark's state store and append to its file sink."""
 
-import random
 import re
 from datetime import datetime, timedelta
 
@@ -65,7 +64,8 @@ def test_timers_survive_a_restart_and_report_each_expiry_once(spark, tmp_path):
     live = follow_expiry(stream_table(spark, growing.folder, "doc_changes", files_per_batch=1), str(output))
     finished(live)
     arrive(growing, "doc_changes", 2, [change(4, "index", "renewed", 1)])
-    arrive(growing, "doc_changes", 3, [*firsts, change(0, "index", "due", -9), change(5, "index", "late", -9, ttl_ms=1)])
+    late = [change(0, "index", "due", -9), change(5, "index", "late", -9, ttl_ms=1)]
+    arrive(growing, "doc_changes", 3, firsts + late)
     with unreadable(*output.glob("leases/part-*")):
         finished(live)
     reports = spark.read.parquet(str(output / "leases")).select("seq", "expired")
@@ -83,7 +83,7 @@ def test_ticks_keep_the_order_of_times_and_fit_a_timestamp(spark):
 
 
 def test_queries_are_anchored_on_their_rarest_terms(spark):
-    docs = spark.createDataFrame([("main", "the fox")] * 3 + [("main", "the owl")] * 2, "index_name string, text string")
+    docs = spark.createDataFrame([("main", "the fox")] * 3 + [("main", "the owl")] * 2, ["index_name", "text"])
     queries = [(1, "main", "all", "the owl fox", "AND", None, None), (2, "main", "any", "the fox", None, None, None)]
     registered = spark.createDataFrame(queries, SCHEMAS["registered_queries"])
     assert_same_rows(
@@ -113,5 +113,5 @@ def test_a_query_registered_between_runs_alerts_only_on_what_arrives_later(spark
     posts = [change(seq, "index", "", 0, doc={"text": "red fox"}) for seq in (1, 1, 2)]
     arrive(growing, "doc_changes", 1, posts[:2])
     assert run_with("red fox") == [(1, "red fox")]
-    arrive(growing, "doc_changes", 2, random.Random(1).sample(posts, 3))
+    arrive(growing, "doc_changes", 2, posts)
     assert_same_rows(run_with("red fox", "red"), [(1, "red fox"), (2, "red fox"), (2, "red")])
