@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparkdocs.llm.corpus import store
 from sparkdocs.llm.phrase_counts import Block, Sieve, ahead, all_along, count_phrases
 from sparkdocs.plans.balance import join_skewed, spread
-from sparkdocs.plans.ranking import top_rows
+from sparkdocs.plans.ordered import number_rows
 
 # Scores are whole millionths.
 SCALE = 1_000_000
@@ -67,8 +67,7 @@ def mine_collocations(docs: DataFrame, criteria: Criteria = Criteria(), language
         phrases = store(_assess(known, criteria))
         # Leaders may yet prove nested, so the search looks further down, and twice as far with every step.
         depth = criteria.top + (criteria.top // 4 + 1) * 2**step
-        standing, order = phrases.where("score IS NOT NULL AND NOT nested"), [F.desc("score"), F.desc("count")]
-        leaders = store(top_rows(standing, ["lang"], order, ["phrase"], depth, rank="rank"))
+        leaders = _rank(phrases).where(F.col("rank") <= depth)
         frontier = store(_best_of_frontier(phrases, leaders, criteria, depth))
         lengths = [length for (length,) in frontier.select(_length("phrase")).distinct().collect()]
         if not lengths:
@@ -77,7 +76,7 @@ def mine_collocations(docs: DataFrame, criteria: Criteria = Criteria(), language
         known = store(_combine(known, grown, frontier))
     best = join_skewed(leaders.where(F.col("rank") <= criteria.top), sizes, ["lang"])
     counts = ["count", "left_count", "right_count", "n_words"]
-    return best.select("lang", F.col("rank").cast("long"), "phrase", *counts, "score")
+    return best.select("lang", "rank", "phrase", *counts, "score")
 
 
 def dice(together: Column, left: Column, right: Column) -> Column:
@@ -162,6 +161,12 @@ def _assess(known: DataFrame, criteria: Criteria) -> DataFrame:
     )
 
 
+def _rank(phrases: DataFrame) -> DataFrame:
+    """The scored phrases that are not known to be nested, with their ``rank``. All tasks share a large language."""
+    standing = phrases.where("score IS NOT NULL AND NOT nested")
+    return number_rows(standing, ["lang"], [F.desc("score"), F.desc("count"), "phrase"], "rank", store)
+
+
 def _best_of_frontier(phrases: DataFrame, leaders: DataFrame, criteria: Criteria, depth: int) -> DataFrame:
     """What to expand next: in each unfinished language, whatever can reach the score of rank ``depth``.
 
