@@ -170,16 +170,19 @@ SORTED_SEARCH = f"""
 
 UNSPACED_TEXT_SEARCH = f"""
     WITH texts AS (
-        SELECT doc_no, index_name, doc_type, array_to_string(words, ' ') AS runs, length(replace(runs, ' ', '')) AS dl
+        SELECT doc_no, index_name, doc_type, words, length(array_to_string(words, '')) AS dl
         FROM {analysed("stored_docs")} WHERE len(words) > 0),
     asked AS (
         SELECT search_id, indices, doc_types, unnest(list_distinct(words)) AS word,
                if(upper(default_op) = 'AND', len(list_distinct(words)), 1) AS required
         FROM {analysed("search_requests", "q")}),
+    runs AS (SELECT * EXCLUDE (words), unnest(words) AS run FROM texts),
+    inside AS (
+        SELECT run, word, len(list_filter(range(length(run)), lambda skip: starts_with(run[skip + 1:], word))) AS times
+        FROM (SELECT DISTINCT run FROM runs) JOIN (SELECT DISTINCT word FROM asked) ON contains(run, word)),
     found AS (
-        SELECT * EXCLUDE (runs), count(*) OVER (PARTITION BY word) AS df,
-               len(list_filter(range(1, length(runs) + 1), lambda start: starts_with(runs[start:], word))) AS tf
-        FROM texts JOIN (SELECT DISTINCT word FROM asked) ON contains(runs, word)),
+        SELECT *, count(*) OVER (PARTITION BY word) AS df
+        FROM (SELECT * EXCLUDE (run, times), sum(times) AS tf FROM runs JOIN inside USING (run) GROUP BY ALL)),
     hits AS (
         SELECT search_id, doc_no,
                sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
