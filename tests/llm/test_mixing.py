@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkdocs.llm import jobs, jobs_sql
 from sparkdocs.llm.mixing import Recipe, mix_sources, plan_mix, weights_by_name, weights_in_turn
@@ -50,6 +51,23 @@ def test_repeated_rows_share_their_copies_and_meet_the_target(spark, tiny_pieces
     assert mix_sources(table(spark, rows), jobs.STANDARD_MIX).where("source = 'a'").count() == 433
 
 
+def test_one_node_rounds_like_the_sequential_pivotal_method(spark):
+    docs = table(spark, [(number, "w", None, "web") for number in range(50)])
+    lots = docs.select(F.xxhash64(F.lit(0), "doc_id", "text").alias("lot"), "doc_id")
+    first, *others = sorted(lots.selectExpr("*", "shiftrightunsigned(xxhash64(lot, 0), 11) / pow(2, 53)").collect())
+    # With equal sizes, two chances a and b become 0 and a + b, or 1 and a + b - 1.
+    share = 0.3141
+    waiting, a, taken = first.doc_id, share, set()
+    for _, doc_id, draw in others:
+        if a + share < 1:
+            waiting, a = waiting if draw < a / (a + share) else doc_id, a + share
+        else:
+            winner, waiting = (waiting, doc_id) if draw < (1 - share) / (2 - a - share) else (doc_id, waiting)
+            taken, a = taken | {winner}, a + share - 1
+    mixed = mix_sources(docs, Recipe(weights_by_name({"web": 1}), share=share))
+    assert {row.doc_id for row in mixed.collect()} == taken | ({waiting} if a >= 0.5 else set())
+
+
 def test_short_and_long_documents_have_the_same_chance(spark):
     docs = table(spark, [(n, "w " * (1, 30)[n % 2], None, "web" if n % 100 else "other") for n in range(6_000)])
     plan = plan_mix(docs, Recipe(weights_by_name({"web": 1}), share=0.3, fan_in=32)).collect()
