@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkdocs.llm.corpus import store
-from sparkdocs.llm.phrase_counts import Block, Sieve, ahead, all_along, count_phrases
+from sparkdocs.llm.phrase_counts import Block, Sieve, ahead, all_along, build_sieve, count_phrases
 from sparkdocs.plans.balance import join_skewed, spread
 from sparkdocs.plans.ordered import number_rows
 
@@ -60,8 +60,8 @@ def mine_collocations(docs: DataFrame, criteria: Criteria = Criteria(), language
     is_frequent = F.col("count") >= criteria.min_count
     words, sizes = _count_words(texts, is_frequent)
     # Any frequent word may begin a perfect phrase, so all of them are expanded at once.
-    pairs = store(_count_pairs(texts, Sieve.of(words)).where(is_frequent))
-    links = Sieve.of(pairs)
+    pairs = store(_count_pairs(texts, build_sieve(words)).where(is_frequent))
+    links = build_sieve(pairs)
     known = words.unionByName(pairs).withColumn("expanded", F.lit(False))
     for step in count():
         phrases = store(_assess(known, criteria))
@@ -72,7 +72,7 @@ def mine_collocations(docs: DataFrame, criteria: Criteria = Criteria(), language
         lengths = [length for (length,) in frontier.select(_length("phrase")).distinct().collect()]
         if not lengths:
             break
-        grown = _expand(texts, Sieve.of(frontier), lengths, links).where(is_frequent)
+        grown = _expand(texts, build_sieve(frontier), lengths, links).where(is_frequent)
         known = store(_combine(known, grown, frontier))
     best = join_skewed(leaders.where(F.col("rank") <= criteria.top), sizes, ["lang"])
     counts = ["count", "left_count", "right_count", "n_words"]

@@ -67,25 +67,6 @@ class Sieve(NamedTuple):
 
     cells: np.ndarray
 
-    @classmethod
-    def of(cls, phrases: DataFrame) -> "Sieve":
-        """Build it from ``(lang, phrase)`` rows, which should be cheap to read twice."""
-        n_cells = min(phrases.count() // _PHRASES_PER_CELL, SIEVE_BYTES.of(phrases.sparkSession) // 8) + 1
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in filter(len, batches):
-                block = Block([(*row, b"") for row in zip(*batch.to_pydict().values())])
-                firsts, lengths = block.words.offsets[:-1], np.diff(block.words.offsets)
-                for length in np.unique(lengths).tolist():
-                    cell, bits = _locate(block.fingerprints(length)[firsts[lengths == length]], n_cells)
-                    yield {"cell": cell, "bits": bits.view(np.int64)}
-
-        placed = map_batches(_as_input(phrases.withColumnRenamed("phrase", "text")), place, "cell int, bits long")
-        filled = placed.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-        cells = np.zeros(n_cells, np.int64)
-        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(cells.view(np.uint64))
-
     def passes(self, block: Block, length: int) -> np.ndarray:
         """Where one of its phrases of ``length`` words may start. A phrase passes everywhere or nowhere."""
         cell, bits = _locate(block.fingerprints(length), len(self.cells))
@@ -96,6 +77,25 @@ class Sieve(NamedTuple):
 Choice = Callable[[Block], dict[int, np.ndarray | bool]]
 
 
+def build_sieve(phrases: DataFrame) -> Sieve:
+    """A sieve of ``(lang, phrase)`` rows, which should be cheap to read twice."""
+    n_cells = min(phrases.count() // _PHRASES_PER_CELL, SIEVE_BYTES.of(phrases.sparkSession) // 8) + 1
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in filter(len, batches):
+            block = Block([(*row, b"") for row in zip(*batch.to_pydict().values())])
+            firsts, lengths = block.words.offsets[:-1], np.diff(block.words.offsets)
+            for length in np.unique(lengths).tolist():
+                cell, bits = _locate(block.fingerprints(length)[firsts[lengths == length]], n_cells)
+                yield {"cell": cell, "bits": bits.view(np.int64)}
+
+    placed = map_batches(_as_input(phrases.withColumnRenamed("phrase", "text")), place, "cell int, bits long")
+    filled = placed.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    cells = np.zeros(n_cells, np.int64)
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return Sieve(cells.view(np.uint64))
+
+
 def count_phrases(texts: DataFrame, choose: Choice, longest: int) -> DataFrame:
     """``(lang, phrase, count)`` for the chosen phrases, of up to ``longest`` words, in ``(lang, text)`` rows."""
     spark = texts.sparkSession

@@ -2,9 +2,12 @@
 
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from sparkdocs.llm import collocations, jobs, jobs_sql
@@ -89,6 +92,19 @@ def test_bounds_spare_most_phrases_and_ties_are_followed_up(spark, monkeypatch):
     assert sorted(expanded) == ["p q", "p q r", "q r", "q r s", "r s", "x y"]
 
 
+def test_tasks_do_not_need_the_package(spark, tmp_path, monkeypatch):
+    def noting(rows, function, schema):
+        sent.append(function)
+        return map_in_arrow(rows, function, schema)
+
+    docs, sent = table(spark, [(1, "a b c. " * 30)]), []
+    map_in_arrow = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", noting)
+    mine_collocations(docs, Criteria(max_words=3))
+    load = [sys.executable, "-E", "-c", "import pickle, sys; assert pickle.load(sys.stdin.buffer)"]
+    subprocess.run(load, input=cloudpickle.dumps(sent), cwd=tmp_path, check=True)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     counts = [2**62 - 1, 2**62, 2**62]
     assert spark.range(1).select(dice(*map(F.lit, counts))).first()[0] == 999_999
