@@ -1,38 +1,51 @@
-"""Saved searches that are arbitrary conditions, such as nested JSON definitions.
+"""Match a table of nested JSON definitions in one scan of the store.
 
-These are few and long-lived, and no join key fits them all. So each becomes a column predicate, and
-one scan without any shuffle tests a whole batch of them. If there are more, equal ones are tested
-once, and each further batch takes another scan.
+The executors flatten each definition into *steps*: a test, and the step that decides next if it holds and
+if it does not. A definition is filed under *anchors*, the keys of a few tests of which every match passes
+one. Documents offer their terms, their whole values and the magnitude of their view count as keys. An
+equi-join pairs each document with just the definitions that it can match, and their steps are walked there.
 """
 
 import itertools
 import json
 import math
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Iterator
 from decimal import Decimal
-from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from sparkdocs.functions import predicates
-from sparkdocs.functions.columns import content_key, holds
-from sparkdocs.functions.text import terms
+from sparkdocs.functions.columns import content_key
+from sparkdocs.functions.text import distinct_terms, labelled
+from sparkdocs.operators.postings import EVERY_DOCUMENT
 from sparkdocs.plans.balance import join_skewed, spread
-from sparkdocs.plans.ranking import last_per_key
+from sparkdocs.plans.membership import join_wanted
 from sparkdocs.plans.scratch import materialize
-from sparkdocs.settings import PREDICATES_PER_SCAN
+
+# Sends this module's functions along with the tasks, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TEXT_FIELDS = ("author", "title", "text")
 DEFINITION_FIELDS = (*TEXT_FIELDS, "index_name", "doc_type")
 
 _LONG_RANGE = (-(2**63), 2**63 - 1)
 
-# Where the walk through a definition's clauses can end.
+# Where the walk through a definition's steps can end.
 _HOLDS, _FAILS = -1, -2
 
+# Guesses at the share of all documents that pass a test of a field with few values. They only choose anchors.
+_COARSE_SHARES = {"index_name": 0.1, "view_count": 0.2, "doc_type": 0.3}
+
+_FLATTENED = """reason string, is_anchored boolean, steps array<struct<
+    number: int, if_true: int, if_false: int, kind: string, field: string, value: string,
+    lowest: long, highest: long, is_anchor: boolean>>"""
+
 
 class UnreadableQuery(ValueError):
     """A saved search does not follow the syntax of its kind."""
@@ -46,71 +59,110 @@ class Filtered(NamedTuple):
 
 
 def match_definitions(docs: DataFrame, saved: DataFrame) -> Filtered:
-    """Match JSON definitions made of ``match_all``, ``term``, ``match``, ``range`` and nested ``bool`` clauses."""
-    return scan_with_predicates(docs, saved.select("saved_id", "q"), lambda request: _definition_predicate(request.q))
+    """Match JSON definitions made of ``match_all``, ``term``, ``match``, ``range`` and nested ``bool`` clauses.
 
+    Tests fail on a null field. Equal definitions are matched once, and only the text fields that some
+    definition tests are read. One that a document can match by failing every test has no anchors, and
+    meets all documents.
+    """
+    requests = saved.select("saved_id", "q", content_key("q").alias("definition"))
+    flattened = requests.select("definition", "q").distinct().withColumn("flat", _flatten_all(F.col("q")))
+    definitions = materialize(flattened.select("definition", "flat.*"))
+    tests = definitions.select(F.inline("steps")).where("kind IS NOT NULL")
+    tested = tests.agg(F.collect_set(F.struct("kind", "field"))).first()[0]
+    candidates = join_wanted(_offers(docs, tested), materialize(_filed(definitions)), ["anchor"])
+    matches = candidates.where(_end_of_walk() == _HOLDS).select("definition", "doc_no").distinct()
+    unreadable = definitions.where("reason IS NOT NULL").select("definition", "reason")
+    askers = requests.drop("q")
+    return Filtered(
+        join_skewed(matches, askers, ["definition"]).select("saved_id", "doc_no"),
+        join_skewed(askers, unreadable, ["definition"]).select("saved_id", "reason"),
+    )
 
-def scan_with_predicates(docs: DataFrame, requests: DataFrame, predicate_of: Callable[[Row], Column]) -> Filtered:
-    """Test the predicate of each request on all documents, holding only one batch of requests at a time.
 
-    A predicate can use ``<field>_terms``. Each field that a batch uses is analysed once per document.
-    """
-    spark = docs.sparkSession
-    size = PREDICATES_PER_SCAN.of(spark)
-    analysed = spread(docs).withColumns({f"{field}_terms": terms(field) for field in DEFINITION_FIELDS})
-    if len(first := requests.take(size + 1)) <= size:
-        return _scan(analysed, first, predicate_of)
-    keyed = requests.withColumn("condition", content_key(*requests.drop("saved_id").columns))
-    distinct = materialize(last_per_key(keyed, ["condition"], "saved_id"))
-    remaining, scans = distinct.toLocalIterator(), []
-    while batch := list(itertools.islice(remaining, size)):
-        scans.append(Filtered(*map(materialize, _scan(analysed, batch, predicate_of))))
-
-    def for_equal_requests(parts: tuple[DataFrame, ...]) -> DataFrame:
-        results = join_skewed(reduce(DataFrame.union, parts), distinct.select("saved_id", "condition"), ["saved_id"])
-        askers = keyed.select("condition", "saved_id")
-        return join_skewed(askers, results.drop("saved_id"), ["condition"]).drop("condition")
-
-    return Filtered(*map(for_equal_requests, zip(*scans)))
-
-
-def _scan(analysed: DataFrame, batch: list[Row], predicate_of: Callable[[Row], Column]) -> Filtered:
-    tests, unreadable = [], []
-    for request in batch:
+def _keys(kind: Column, field: Column, value: Column, lowest: Column, highest: Column) -> Column:
+    """The keys of a test, or those of a document for such tests. A document that passes shares one with it."""
+
+    def magnitude(number: Column) -> Column:
+        return (F.signum(number) * F.floor(F.log2(F.abs(number.cast("double")) + 1))).cast("int")
+
+    magnitudes = F.sequence(magnitude(lowest), magnitude(highest)).cast("array<string>")
+    keys = (
+        F.when(kind == "term", F.array(F.concat(F.lit("="), F.sha2(value, 256))))
+        .when(kind == "match", distinct_terms(value))
+        .when(kind == "range", magnitudes)
+    )
+    return labelled(F.coalesce(F.array_compact(keys), F.array()), field)
+
+
+def _filed(definitions: DataFrame) -> DataFrame:
+    """A row for each ``anchor`` of each readable definition, whose ``steps`` have ``keys`` in place of values."""
+
+    def with_keys(step: Column) -> Column:
+        keys = _keys(step.kind, step.field, step.value, step.lowest, step.highest)
+        return step.withField("keys", keys).dropFields("kind", "field", "value")
+
+    keyed = definitions.where("reason IS NULL").withColumn("steps", F.transform("steps", with_keys))
+    own = F.array_distinct(F.flatten(F.filter("steps", lambda step: step.is_anchor)["keys"]))
+    anchors = F.when(F.col("is_anchored"), own).otherwise(F.lit([EVERY_DOCUMENT]))
+    return keyed.select("definition", "steps", F.explode(anchors).alias("anchor"))
+
+
+def _offers(docs: DataFrame, tested: list[tuple[str, str]]) -> DataFrame:
+    """``doc_no``, ``view_count`` and the keys ``offered`` to some kinds of test by field, with each as ``anchor``."""
+    views = F.col("view_count")
+    keys = [_keys(F.lit(kind), F.lit(field), F.col(field).cast("string"), views, views) for kind, field in tested]
+    offered = spread(docs).select("doc_no", views, F.concat(F.lit([EVERY_DOCUMENT]), *keys).alias("offered"))
+    return offered.withColumn("anchor", F.explode_outer("offered"))
+
+
+def _end_of_walk() -> Column:
+    def take(due: Column, step: Column) -> Column:
+        within = F.col("view_count").between(step.lowest, step.highest)
+        passes = F.when(step.lowest.isNull(), F.arrays_overlap(step["keys"], "offered")).otherwise(within)
+        return F.when(step.number != due, due).when(passes, step.if_true).otherwise(step.if_false)
+
+    return F.aggregate("steps", F.lit(0), take)
+
+
+def _flatten_all(texts: Column) -> Column:
+    """The ``steps`` of each definition and whether it ``is_anchored``, or the ``reason`` why it cannot be read."""
+    schema = StructType.fromDDL(_FLATTENED)
+    shape = to_arrow_type(schema)
+
+    def read(text: str | None) -> dict:
         try:
-            tests.append(F.when(predicate_of(request), request.saved_id))
+            return _with_anchors(_steps(text))
         except UnreadableQuery as error:
-            unreadable.append({"saved_id": request.saved_id, "reason": str(error)})
-    passed = F.array_compact(F.array(*tests).cast("array<bigint>"))
-    report = pa.Table.from_pylist(unreadable, pa.schema({"saved_id": pa.int64(), "reason": pa.string()}))
-    return Filtered(
-        analysed.select(F.explode(passed).alias("saved_id"), "doc_no"), analysed.sparkSession.createDataFrame(report)
-    )
+            return {"reason": str(error)}
 
+    @F.arrow_udf(schema)
+    def flatten(batch: pa.Array) -> pa.Array:
+        return pa.array([read(text) for text in batch.to_pylist()], shape)
 
-def _definition_predicate(text: str | None) -> Column:
-    """A flat expression for a definition of any depth.
+    return flatten(texts)
 
-    The clauses are listed from the outside in. Each names the clause that decides next if it holds,
-    and if it does not, so one walk along the list ends at the answer.
-    """
+
+def _steps(text: str | None) -> list[dict]:
+    """The steps of a definition of any depth. Each names only later ones, and one without a test never holds."""
     try:
         waiting = [(json.loads(text or "", parse_float=Decimal), 0, _HOLDS, _FAILS)]
-    except (ValueError, RecursionError) as error:
+    except (ValueError, ArithmeticError, RecursionError) as error:
         raise UnreadableQuery(f"broken JSON: {error}") from error
     numbers, steps = itertools.count(1), []
     while waiting:
         clause, number, if_true, if_false = waiting.pop()
         kind, body = _only_member(clause)
+        step = {"number": number, "if_true": _FAILS, "if_false": if_false}
         if kind == "bool" and _has_only(body, ("must", "must_not", "should"), (list,)):
-            first, members = _chain_members(body, numbers, if_true, if_false)
+            step["if_false"], members = _chain_members(body, numbers, if_true, if_false)
             waiting += members
-            target = F.lit(first)
-        else:
-            target = F.when(_leaf_predicate(kind, body), if_true).otherwise(if_false)
-        steps.append(F.array(F.lit(number), target))
-    end = F.aggregate(F.array(*steps), F.lit(0), lambda due, step: F.when(step[0] == due, step[1]).otherwise(due))
-    return end == _HOLDS
+        elif kind == "match_all" and body == {}:
+            step["if_false"] = if_true
+        elif test := _test(kind, body):
+            step |= {"if_true": if_true, **test}
+        steps.append(step)
+    return steps
 
 
 def _chain_members(body: dict, numbers: Iterator[int], if_true: int, if_false: int) -> tuple[int, list[tuple]]:
@@ -128,19 +180,42 @@ def _chain_members(body: dict, numbers: Iterator[int], if_true: int, if_false: i
     return following, members
 
 
-def _leaf_predicate(kind: str, body) -> Column:
-    if kind == "match_all" and body == {}:
-        return F.lit(True)
+def _test(kind: str, body) -> dict | None:
+    """What a clause asks of a field, or None if no value can pass."""
     if kind in ("term", "match", "range"):
         field, value = _only_member(body)
         if kind == "range" and field == "view_count" and _has_only(value, ("gt", "gte", "lt", "lte"), (int, Decimal)):
-            return _whole_number_within(F.col(field), value)
+            lowest, highest = _whole_bounds(value)
+            return {"kind": kind, "field": field, "lowest": lowest, "highest": highest} if lowest <= highest else None
         if kind != "range" and field in DEFINITION_FIELDS and isinstance(value, str):
-            value = value.encode(errors="replace").decode()
-            return holds(F.col(field) == value) if kind == "term" else predicates.match(F.col(f"{field}_terms"), value)
+            return {"kind": kind, "field": field, "value": value.encode(errors="replace").decode()}
     raise UnreadableQuery(f"unknown or malformed clause {kind!a}")
 
 
+def _with_anchors(steps: list[dict]) -> dict:
+    """Mark tests that few documents pass, so that every way to a match passes one of them.
+
+    Going backwards gives the share of documents that guarding all ways from a step would let through.
+    Going forwards, a test becomes an anchor if that is cheaper than guarding what comes after it.
+    """
+    shares = {_HOLDS: math.inf, _FAILS: 0.0}
+    for step in reversed(steps):
+        shares[step["number"]] = shares[step["if_false"]] + min(shares[step["if_true"]], _guessed_share(step))
+    unguarded = {0}
+    for step in steps:
+        if step["number"] in unguarded:
+            step["is_anchor"] = _guessed_share(step) < shares[step["if_true"]]
+            unguarded |= {step["if_false"], _FAILS if step["is_anchor"] else step["if_true"]}
+    return {"steps": steps, "is_anchored": _HOLDS not in unguarded}
+
+
+def _guessed_share(step: dict) -> float:
+    """Whole values are taken for rarest, and longer words for rarer than short ones."""
+    if step.get("field") in _COARSE_SHARES:
+        return _COARSE_SHARES[step["field"]]
+    return sum(len(word) ** -2 for word in step["value"].split()) if step.get("kind") == "match" else 1e-3
+
+
 def _only_member(value) -> tuple:
     if not isinstance(value, dict) or len(value) != 1:
         raise UnreadableQuery("expected an object with exactly one member")
@@ -151,8 +226,8 @@ def _has_only(value, keys: tuple[str, ...], types: tuple[type, ...]) -> bool:
     return isinstance(value, dict) and all(key in keys and type(member) in types for key, member in value.items())
 
 
-def _whole_number_within(number: Column, bounds: dict) -> Column:
-    """Compare against whole bounds, since large counts would lose digits as floating-point numbers."""
+def _whole_bounds(bounds: dict) -> tuple[int, int]:
+    """The least and greatest whole number within bounds. Large counts would lose digits in floating point."""
     lowest, highest = _LONG_RANGE
     for name, bound in bounds.items():
         bound = min(max(bound, _LONG_RANGE[0] - 1), _LONG_RANGE[1] + 1)
@@ -160,4 +235,4 @@ def _whole_number_within(number: Column, bounds: dict) -> Column:
             lowest = max(lowest, math.ceil(bound) if name == "gte" else math.floor(bound) + 1)
         else:
             highest = min(highest, math.floor(bound) if name == "lte" else math.ceil(bound) - 1)
-    return holds(number.between(lowest, highest)) if lowest <= highest else F.lit(False)
+    return lowest, highest

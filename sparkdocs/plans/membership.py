@@ -21,7 +21,8 @@ def join_wanted(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFr
 
     ``wanted`` is read up to four times, so it should be cheap to compute.
     """
-    if fits_broadcast(wanted, [name for name, kind in wanted.dtypes if kind in ("string", "array<string>")]):
+    spelled = wanted.withColumns({name: F.to_json(name) for name, kind in wanted.dtypes if "struct<" in kind})
+    if fits_broadcast(spelled, [name for name, kind in spelled.dtypes if kind in ("string", "array<string>")]):
         return rows.join(F.broadcast(wanted), list(on))
     return join_skewed(possibly_wanted(rows, wanted, on), never_broadcast(wanted), on)
 

@@ -43,7 +43,7 @@ BUCKET_ROWS = Limit("spark.sparkdocs.bucketRows", 4_000_000)
 # The most that the Bloom filter of keys takes, where the keys themselves are too many to broadcast.
 BLOOM_FILTER_BYTES = Limit("spark.sparkdocs.bloomFilterBytes", 256 * 2**20)
 
-# The most saved searches that are tested as column predicates in one scan of the store.
+# The most purge queries, or shapes of scripts, that become column expressions of one plan.
 PREDICATES_PER_SCAN = Limit("spark.sparkdocs.predicatesPerScan", 64)
 
 # Spark's own settings that plans depend on.
