@@ -14,7 +14,7 @@ frontier can reach or tie its last wanted score.
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkdocs.llm.corpus import store
@@ -27,6 +27,9 @@ SCALE = 1_000_000
 
 UNKNOWN_LANGUAGE = "und"
 
+# The search rounds the scores that it must reach down to multiples of this, so a language has 10,001 levels at most.
+_LEVEL_WIDTH = 100
+
 _KEY = ["lang", "phrase"]
 
 
@@ -67,14 +70,16 @@ def mine_collocations(docs: DataFrame, criteria: Criteria = Criteria(), language
         phrases = store(_assess(known, criteria))
         # Leaders may yet prove nested, so the search looks further down, and twice as far with every step.
         depth = criteria.top + (criteria.top // 4 + 1) * 2**step
-        leaders = _rank(phrases).where(F.col("rank") <= depth)
-        frontier = store(_best_of_frontier(phrases, leaders, criteria, depth))
-        lengths = [length for (length,) in frontier.select(_length("phrase")).distinct().collect()]
+        levelled = join_skewed(phrases, _levels(phrases, criteria.top, depth), ["lang"])
+        frontier = store(_best_of_frontier(levelled))
+        lengths = frontier.agg(F.collect_set(_length("phrase"))).first()[0]
         if not lengths:
             break
         grown = _expand(texts, build_sieve(frontier), lengths, links).where(is_frequent)
         known = store(_combine(known, grown, frontier))
-    best = join_skewed(leaders.where(F.col("rank") <= criteria.top), sizes, ["lang"])
+    leaders = store(levelled.where("score >= needed AND NOT nested"))
+    ranked = number_rows(leaders, ["lang"], [F.desc("score"), F.desc("count"), "phrase"], "rank", store)
+    best = join_skewed(ranked.where(F.col("rank") <= criteria.top), sizes, ["lang"])
     counts = ["count", "left_count", "right_count", "n_words"]
     return best.select("lang", "rank", "phrase", *counts, "score")
 
@@ -125,9 +130,10 @@ def _combine(known: DataFrame, grown: DataFrame, frontier: DataFrame) -> DataFra
 
 
 def _assess(known: DataFrame, criteria: Criteria) -> DataFrame:
-    """The known candidates with their ``bound``, whether they are known to be ``nested``, and their weakest cut.
+    """The known candidates with their weakest cut, and whether they are known to be ``nested``.
 
     The ``score`` is null while a part is uncounted, which happens only below a prefix that is not expanded.
+    A phrase of the frontier has a ``promise``: the best score that expanding it can add or withdraw.
     """
     sides = "cut -> array(substring_index(phrase, ' ', cut), substring_index(phrase, ' ', cut - length))"
     parts = (
@@ -136,51 +142,58 @@ def _assess(known: DataFrame, criteria: Criteria) -> DataFrame:
         .selectExpr("*", f"posexplode(flatten(transform(sequence(1, length - 1), {sides}))) AS (place, part)")
     )
     counts = known.selectExpr("lang", "phrase AS part", "count AS part_count")
-    parts = store(join_skewed(parts, counts, ["lang", "part"], "left"))
     holds_most = 100 * _wide(F.col("count")) >= criteria.nested_percent * _wide(F.col("part_count"))
-    nested = parts.where(holds_most).selectExpr("lang", "part AS phrase", "true AS nested").distinct()
+    # A part tells its phrase its count, and a phrase tells a part that it is nested, all in one shuffle.
+    told = join_skewed(parts, counts, ["lang", "part"], "left").withColumn(
+        "to_part", F.explode(F.when(holds_most, F.lit([False, True])).otherwise(F.lit([False])))
+    )
+
+    def own(value: Column) -> Column:
+        return F.when(~F.col("to_part"), value)
 
     def cut_at(cut: Column) -> Column:
         left, right = (F.get("parts.part_count", 2 * cut + side) for side in (0, 1))
         score = dice(F.col("count"), left, right)
         return F.struct(score.alias("score"), cut.alias("cut"), left.alias("left_count"), right.alias("right_count"))
 
+    bound = dice(F.col("count"), F.col("parts")[0].part_count, F.col("count"))
+    on_frontier = ~F.col("expanded") & (_length("phrase") < criteria.max_words)
     return (
-        parts.groupBy(*_KEY, "length", "count", "expanded")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "part_count"))).alias("parts"))
-        .join(nested, _KEY, "left")
-        .withColumns(
-            {
-                "nested": F.isnotnull("nested"),
-                "bound": dice(F.col("count"), F.col("parts")[0].part_count, F.col("count")),
-                "weakest": F.array_min(F.transform(F.sequence(F.lit(0), F.col("length") - 2), cut_at)),
-            }
+        told.groupBy("lang", F.expr("IF(to_part, part, phrase)").alias("phrase"))
+        .agg(
+            *(F.max(own(F.col(name))).alias(name) for name in ("count", "expanded")),
+            F.max("to_part").alias("nested"),
+            F.sort_array(F.collect_list(own(F.struct("place", "part_count")))).alias("parts"),
         )
+        .where("count IS NOT NULL")
+        .withColumn("weakest", F.array_min(F.transform(F.sequence(F.lit(0), _length("phrase") - 2), cut_at)))
         .select("*", "weakest.*")
+        .withColumn("promise", F.when(on_frontier, F.greatest(bound, F.expr("IF(nested, NULL, score)"))))
         .drop("parts", "weakest", "cut")
     )
 
 
-def _rank(phrases: DataFrame) -> DataFrame:
-    """The scored phrases that are not known to be nested, with their ``rank``. All tasks share a large language."""
-    standing = phrases.where("score IS NOT NULL AND NOT nested")
-    return number_rows(standing, ["lang"], [F.desc("score"), F.desc("count"), "phrase"], "rank", store)
+def _levels(phrases: DataFrame, top: int, depth: int) -> DataFrame:
+    """Per language the levels of the ranks ``top`` and ``depth``, and whether its frontier can still reach the first.
+
+    They are read off a histogram of the scores, so no phrases are sorted. A rank that nothing holds has level 0.
+    """
+    score = F.expr("IF(nested, NULL, score)")
+    histogram = phrases.groupBy("lang", (score - score % _LEVEL_WIDTH).alias("level")).agg(
+        F.count(score).alias("size"), F.max("promise").alias("promise")
+    )
+    filled = histogram.withColumn("last_rank", F.sum("size").over(Window.partitionBy("lang").orderBy(F.desc("level"))))
+    needed, tried = (F.expr(f"coalesce(max(IF(last_rank >= {rank}, level, NULL)), 0)") for rank in (top, depth))
+    unfinished = F.max("promise") >= needed
+    return filled.groupBy("lang").agg(needed.alias("needed"), tried.alias("tried"), unfinished.alias("unfinished"))
 
 
-def _best_of_frontier(phrases: DataFrame, leaders: DataFrame, criteria: Criteria, depth: int) -> DataFrame:
-    """What to expand next: in each unfinished language, whatever can reach the score of rank ``depth``.
+def _best_of_frontier(levelled: DataFrame) -> DataFrame:
+    """What to expand next: in each unfinished language, whatever can reach the level that is ``tried``.
 
     The endings of a phrase are expanded with it, since the scores of its children need their counts.
     """
-
-    def score_at(rank: int) -> Column:
-        return F.max(F.when(F.col("rank") == rank, F.col("score")))
-
-    levels = leaders.groupBy("lang").agg(score_at(criteria.top).alias("needed"), score_at(depth).alias("tried"))
-    frontier = phrases.where(~F.col("expanded") & (F.col("length") < criteria.max_words))
-    promise = F.expr("greatest(bound, IF(nested, NULL, score))")
-    frontier = join_skewed(frontier.withColumn("promise", promise), levels, ["lang"], "left")
-    unfinished = frontier.where("promise >= coalesce(needed, 0)").select("lang").distinct()
-    best = join_skewed(frontier.where("promise >= coalesce(tried, 0)"), unfinished, ["lang"], "left_semi")
-    endings = "explode(transform(sequence(2, length), kept -> substring_index(phrase, ' ', -kept))) AS phrase"
-    return best.selectExpr("lang", endings).distinct().join(phrases.where("expanded"), _KEY, "left_anti")
+    endings = "transform(sequence(2, size(split(phrase, ' '))), kept -> substring_index(phrase, ' ', -kept))"
+    chosen = levelled.where("unfinished AND (expanded OR promise >= tried)")
+    named = chosen.selectExpr("lang", "expanded", f"explode(IF(expanded, array(phrase), {endings})) AS phrase")
+    return named.groupBy(*_KEY).agg(F.max("expanded").alias("expanded")).where("NOT expanded").select(*_KEY)
