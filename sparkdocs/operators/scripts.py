@@ -65,7 +65,7 @@ def run_scripts(stored: DataFrame, changes: DataFrame) -> Applied:
 
     A script is refused whole: as ``invalid`` if it cannot be read or a value does not fit its field,
     and as ``missing`` if its document is absent or was deleted by an earlier script. ``+=`` and the
-    like take null for 0 or the empty text.
+    like take null for 0 or the empty text, and ``/=`` by zero is invalid.
 
     A script can read what the one before wrote, so those of one document cannot run in parallel.
     Each pass runs a bounded number of them per document, of a bounded number of shapes.
@@ -171,7 +171,8 @@ def _statement(text: str, constants: Iterator[str]) -> str:
     field, sign, value = assignment[1], assignment[2], _expression(assignment[3], constants)
     if sign == "+" and FIELDS[field] == "string":
         return _assign(field, f"concat_ws('', doc.{field}, {value})")
-    return _assign(field, f"coalesce({_expression(field, constants)}, 0) {sign} {value}" if sign else value)
+    changed = _assign(field, f"coalesce({_expression(field, constants)}, 0) {sign} {value}" if sign else value)
+    return f"IF(CAST({value} AS double) = 0, NULL, {changed})" if sign == "/" else changed
 
 
 def _expression(text: str, constants: Iterator[str]) -> str:

@@ -107,6 +107,15 @@ def test_overflows_and_version_checks_decide_each_other_in_order(spark, tmp_path
     assert_same_rows(writing.write_log_replies(spark, tables.folder), expected)
 
 
+def test_a_division_is_refused_by_the_value_of_its_divisor(spark, tmp_path):
+    changes = updates(*((0, {"script": f"view_count /= {divisor}"}) for divisor in (2, 0, 3)))
+    tables = Tables.write(tmp_path / "in", stored_docs=store("view_count", 12), doc_changes=changes)
+    output = Tables(tmp_path / "out")
+    writing.free_script_update(spark, tables.folder, output.folder)
+    assert output.sql("SELECT doc_version, view_count FROM stored_docs") == [(3, 2)]
+    assert output.sql("SELECT seq, reason FROM refused") == [(1, "invalid")]
+
+
 def test_scripts_compute_with_fields_and_conditions_but_reach_nothing_else(spark, tmp_path):
     accepted = ["view_count *= 2", "author = 'a;1'; title = upper(author) || view_count", "view_count += 0.5 * 4"]
     accepted += ["text = IF(view_count > 7, 'popular', text)", "delete where view_count > 100", "ttl_ms = 1 / 0"]
