@@ -83,3 +83,10 @@ def test_the_command_line_writes_a_report(spark, tmp_path):
     folder = write_input(tmp_path, [{"doc_id": 1, "text": "too short"}], [])
     main(["quality_verdicts", "--input", folder, "--output", str(tmp_path / "verdicts.parquet")])
     assert Tables(tmp_path).sql("SELECT doc_id, n_words, kept FROM verdicts") == [(1, 2, False)]
+
+
+def test_the_command_needs_a_secret_key(spark, sample, tmp_path, capsys):
+    with configured(spark, {SURROGATE_KEY_SETTING: ""}), pytest.raises(SystemExit):
+        corpus_pipeline.main([sample.folder, str(tmp_path / "mix")])
+    assert SURROGATE_KEY_SETTING in capsys.readouterr().err
+    assert not (tmp_path / "mix").exists()
