@@ -25,7 +25,7 @@ from sparkdocs.functions.columns import content_key
 from sparkdocs.functions.text import distinct_terms, labelled
 from sparkdocs.operators.postings import EVERY_DOCUMENT
 from sparkdocs.plans.balance import join_skewed, spread
-from sparkdocs.plans.membership import join_wanted
+from sparkdocs.plans.membership import join_wanted, verified
 from sparkdocs.plans.scratch import materialize
 
 # Sends this module's functions along with the tasks, so executors need not have the package.
@@ -71,7 +71,7 @@ def match_definitions(docs: DataFrame, saved: DataFrame) -> Filtered:
     tests = definitions.select(F.inline("steps")).where("kind IS NOT NULL")
     tested = tests.agg(F.collect_set(F.struct("kind", "field"))).first()[0]
     candidates = join_wanted(_offers(docs, tested), materialize(_filed(definitions)), ["anchor"])
-    matches = candidates.where(_end_of_walk() == _HOLDS).select("definition", "doc_no").distinct()
+    matches = verified(candidates, _end_of_walk() == _HOLDS, ["definition", "doc_no"]).distinct()
     unreadable = definitions.where("reason IS NOT NULL").select("definition", "reason")
     askers = requests.drop("q")
     return Filtered(

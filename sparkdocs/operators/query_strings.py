@@ -13,7 +13,7 @@ from sparkdocs.functions.options import requires_all
 from sparkdocs.functions.text import TERM_CHARACTER, terms
 from sparkdocs.operators.filters import TEXT_FIELDS, Filtered
 from sparkdocs.plans.balance import join_skewed, spread
-from sparkdocs.plans.membership import join_wanted
+from sparkdocs.plans.membership import join_wanted, verified
 from sparkdocs.plans.scratch import materialize
 
 # One clause. The groups are its sign, field, word, star and phrase.
@@ -45,7 +45,7 @@ def match_query_strings(docs: DataFrame, saved: DataFrame) -> Filtered:
         return F.when(is_found(place), F.when(sign == "-", 2).otherwise(1)).when(sign == "+", 2)
 
     candidates = join_wanted(_offers(docs, widths), queries, ["anchor"])
-    matches = candidates.where(F.array_max(F.transform("signs", vote)) == 1).select("query", "doc_no").distinct()
+    matches = verified(candidates, F.array_max(F.transform("signs", vote)) == 1, ["query", "doc_no"]).distinct()
     return Filtered(
         join_skewed(matches, requests.select("query", "saved_id"), ["query"]).select("saved_id", "doc_no"),
         requests.where("clauses IS NULL").select("saved_id", F.lit(_REASON).alias("reason")),

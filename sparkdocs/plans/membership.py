@@ -27,6 +27,15 @@ def join_wanted(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFr
     return join_skewed(possibly_wanted(rows, wanted, on), never_broadcast(wanted), on)
 
 
+def verified(candidates: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
+    """Some ``columns`` of the joined rows that meet a condition with lambdas in it.
+
+    As a filter the condition would become part of the join, for which Spark then generates no code. Rows
+    that are exploded into the join would all be copied whole, instead of just those that find a partner.
+    """
+    return candidates.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def possibly_wanted(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """All rows whose key occurs in ``wanted``, and about 1% of the others, without a shuffle of ``rows``.
 

@@ -72,6 +72,7 @@ def test_ten_thousand_definitions_take_one_scan_and_meet_few_documents(spark, tm
     matches = matching.json_query_search(spark, tables_of(tmp_path, docs, definitions).folder)
     (scan,) = re.findall(r"FileScan parquet \[doc_no#[^]]*", plan_of(matches))
     assert "title" not in scan and "author" not in scan
+    assert not re.search("Join.*lambdafunction", plan_of(matches))
     assert joined[0].count() == len(docs)
     assert_same_rows(matches, [(number, number) for number in range(100, 500)])
 
