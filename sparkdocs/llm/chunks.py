@@ -19,3 +19,10 @@ def word_chunks(text: bytes, size: int, lookahead: int) -> Iterator[tuple[bytes,
         end = space.start() if space else len(text)
         yield text[start:end], following.match(text, end).group()
         start = end
+
+
+def word_cuts(text: bytes | memoryview, size: int) -> Iterator[int]:
+    """Places of white space, at least ``size`` bytes from each other and from the start."""
+    start = 0
+    while space := _SPACE.search(text, start + size):
+        yield (start := space.start())
