@@ -1,4 +1,4 @@
-"""Find personal data in a text, and invent values of the same kind and form."""
+"""Find personal data and secrets in a text, and invent values of the same kind and form."""
 
 import hmac
 import ipaddress
@@ -80,12 +80,17 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _GAP = "[ .-]"
 _HEX = "[0-9A-Fa-f]"
 
+# What stands before an assigned secret, and the beginnings of keys that only tell who issued them.
+_SECRET_IS = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
+_ISSUER = regex.compile(r"(?:A[KS]IA|sk[-_]|gh[opsu]_|xox[abp]-)(?=.{12})|")
+
 # Group 1 is the part to replace. Where matches overlap, the one that starts first wins, or the earlier kind.
 _PATTERNS = {
     "email": regex.compile(r"(?<![\w.%+-])([\w.%+-]+@[\w-]+(?:\.[\w-]+)+)"),
     **{
         kind: regex.compile(pattern, regex.ASCII)
         for kind, pattern in {
+            "secret": rf"(?|{_SECRET_IS}([\w+/.=-]{{6,}})|(A[KS]IA[A-Z\d]{{16,}})|([\da-f]{{24,}}))",
             "iban": r"\b([A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?)\b",
             "card": r"(?<![^\W_]|\d\.)([2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}))(?![a-f]*\d)",
             "ip_address": rf"(?<!\d\.?)((?:{_OCTET}\.){{3}}{_OCTET})(?!\.?\d)",
@@ -104,7 +109,10 @@ _PATTERNS = {
 NAME_HINT = rf"(?:\p{{Lu}}[\p{{Ll}}\p{{M}}]+,?|{_TITLE}|{_INTRODUCTION}) {_PARTICLES}\p{{Lu}}"
 
 # And every text with a mention matches this, unless that is of a name learned elsewhere.
-HINT = rf"@|\d[ .)-]?\d[ .)-]?\d|[A-Z]\d\d|{_HEX}{{2}}(?:::?|-){_HEX}|{NAME_HINT}"
+HINT = (
+    rf"@|\d[ .)-]?\d[ .)-]?\d|[A-Z]\d\d|{_HEX}{{2}}(?:::?|-){_HEX}|{NAME_HINT}"
+    rf"|{_SECRET_IS}|A[KS]IA|[\da-f]{{24}}"
+)
 
 # Kinds that are the same however their characters are grouped.
 _GROUPED = ("iban", "card", "national_id", "phone", "mac_address")
@@ -112,7 +120,7 @@ _GROUPED = ("iban", "card", "national_id", "phone", "mac_address")
 # Kinds that are the same in either case.
 _CASELESS = ("ipv6_address", "mac_address", "name")
 
-_SHORTEST_IBAN = 15
+_SHORTEST_IBAN, _SHORTEST_HEX_KEY = 15, 24
 
 # After this many collisions, a form counts as used up and surrogates grow longer.
 _ATTEMPTS_IN_FORM = 6
@@ -151,6 +159,8 @@ def invent(key: bytes, kind: str, value: str, gender: str | None, attempt: int)
     longer = max(attempt - _ATTEMPTS_IN_FORM + 1, 0)
     if kind == "name":
         return _invent_name(key, value, gender, choose, longer)
+    if kind == "secret":
+        return _invent_secret(value + "0" * longer, choose)
     if kind == "email":
         user, _, domain = value.rpartition("@")
         site, _, top_level = domain.rpartition(".")
@@ -188,7 +198,7 @@ def respell(kind: str, original: str, surrogate: str) -> str:
 def _patterned(text: str) -> Iterator[Mention]:
     for kind, pattern in _PATTERNS.items():
         for match in pattern.finditer(text):
-            spelt = _without_following_words(match[1]) if kind == "iban" else match[1]
+            spelt = _without_following_words(match[1]) if kind == "iban" else match[1].rstrip(".")
             if value := _checked_value(kind, spelt):
                 yield Mention(match.start(1), match.start(1) + len(spelt), kind, value)
 
@@ -202,6 +212,10 @@ def _without_following_words(account: str) -> str:
 
 def _checked_value(kind: str, spelt: str) -> str | None:
     """What all spellings of an entity have in common, or None if a match only looks like one."""
+    if kind == "secret":
+        # Rules, placeholders such as xxxxxx, and long decimal numbers give nothing away.
+        is_plain = len(set(filter(str.isalnum, spelt))) < 2 or spelt.isdigit() and len(spelt) >= _SHORTEST_HEX_KEY
+        return None if is_plain else spelt
     value = "".join(filter(str.isalnum, spelt)) if kind in _GROUPED else spelt.lower()
     if kind == "card":
         return value if _luhn_remainder(value) == 0 else None
@@ -260,6 +274,13 @@ def _invent_name(key: bytes, name: str, gender: str | None, choose: Choose, long
     return next(new for _ in itertools.count() if (new := _scramble(stem, choose) + ending) not in LISTED_NAMES)
 
 
+def _invent_secret(secret: str, choose: Choose) -> str:
+    if regex.fullmatch(r"[0-9a-f]+", secret):
+        return "".join(choose(string.digits if character.isdigit() else "abcdef") for character in secret)
+    issuer = _ISSUER.match(secret)[0]
+    return issuer + _scramble(secret[len(issuer) :], choose)
+
+
 def _invent_hex(length: int, choose: Choose) -> str:
     """Hexadecimal digits. The first is a letter, so they have no shorter spelling and do not pass for a date."""
     return choose("abcdef") + "".join(choose("0123456789abcdef") for _ in range(length - 1))

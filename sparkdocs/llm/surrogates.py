@@ -31,6 +31,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     it. Different entities get different surrogates. None is a real value of the corpus, except that
     the listed given names trade places.
 
+    Secrets are replaced too: values assigned to passwords, tokens and keys, cloud access ids, and runs
+    of 24 or more hexadecimal digits. Their surrogates still look like secrets to a scan, but open nothing.
+
     A name that one document makes known is replaced in all. If it is also a common word, that holds
     only for the documents that themselves show it to be a name. Initials and particles stay.
 
