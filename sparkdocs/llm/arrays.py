@@ -18,6 +18,9 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 # What a row weighs besides its text, so that pieces of empty texts are bounded too.
 _ROW_BYTES = 64
 
+# The bytes that are gathered at once, since each needs a position of eight bytes meanwhile.
+_GATHERED_BYTES = 2**22
+
 
 class Words(NamedTuple):
     """The byte range of every word. Those of text ``i`` are ``offsets[i]`` up to ``offsets[i + 1]``."""
@@ -54,7 +57,10 @@ class Texts(NamedTuple):
         return Texts(np.frombuffer(self.data.tobytes().lower(), np.uint8), self.offsets)
 
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
-        return Texts(self.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+        offsets = offsets_of(ends - starts)
+        cuts = np.searchsorted(offsets, range(_GATHERED_BYTES, offsets[-1], _GATHERED_BYTES))
+        positions = map(ranges, np.split(starts, cuts), np.split(ends - starts, cuts))
+        return Texts(np.concatenate([self.data[some] for some in positions]), offsets)
 
     def words(self) -> Words:
         return self.runs(self.where(_IN_WORD))
@@ -156,8 +162,10 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in any of the ranges."""
-    depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(depth[:size]) > 0
+    starts, ends = np.sort(starts), np.sort(ends)
+    # Once both are sorted, a gap can only lie between one end and the next start.
+    edges = np.column_stack([starts, np.minimum(ends, np.append(starts, size)[1:])]).ravel()
+    return np.repeat(np.arange(len(edges) + 1) % 2 == 1, np.diff(edges, prepend=0, append=size))
 
 
 def matching(keys: np.ndarray, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -24,6 +24,9 @@ from sparkdocs.llm.limits import ANCHOR_SEGMENTS, SHARD_BYTES
 # Periodic text keeps one anchor for ever, so its segments are cut after about this many windows.
 _LONGEST_RUN = 1_024
 
+# The windows whose anchors are found at once. A longer text is read in overlapping stretches.
+_STRETCH_WINDOWS = 2**22
+
 _POSITION = np.uint64(2**32 - 1)
 
 _SEGMENT = "anchor long, salt long, weight byte, total long, block long, start int, text binary"
@@ -101,6 +104,15 @@ def search_shards(segments: DataFrame, search: Callable[[Shard], Iterable[Column
 
 def cut_segments(symbols: np.ndarray, offsets: np.ndarray, window: int) -> Segments:
     """Cut texts into segments, so that each of their windows lies in exactly one."""
+    stretches = []
+    for first in range(0, max(len(symbols) - window + 1, 1), _STRETCH_WINDOWS):
+        stretch = symbols[first : first + _STRETCH_WINDOWS + window - 1]
+        cut = _cut_stretch(stretch, (offsets - first).clip(0, len(stretch)), window)
+        stretches.append(cut._replace(start=cut.start + first, end=cut.end + first))
+    return Segments(*map(np.concatenate, zip(*stretches)))
+
+
+def _cut_stretch(symbols: np.ndarray, offsets: np.ndarray, window: int) -> Segments:
     piece = (window + 1) // 2
     prints = gram_fingerprints(symbols, piece)
     least = _sliding_minimum((prints & ~_POSITION) | np.arange(len(prints), dtype=np.uint64), window - piece + 1)
