@@ -140,3 +140,14 @@ def test_word_breaks_keep_every_letter_and_report_their_quality(spark, tables, s
     quality = 2 * counts["right"] / counts["both"]
     assert Tables(tmp_path).sql("SELECT quality FROM quality") == [(pytest.approx(quality),)]
     assert quality > 0.85 or tables is not sample
+
+
+def test_many_texts_are_cut_side_by_side_just_as_one_by_one(monkeypatch):
+    chance, alone = random.Random(4), []
+    cut = Cutter({"".join(chance.choices("ab𠀀", k=chance.randint(1, 5))): chance.randint(1, 4) for _ in range(40)})
+    texts = ["".join(chance.choices("ab𠀀c", k=chance.choice([0, 1, 29, 30]))) for _ in range(800)] + ["ab" * 500]
+    expected, choose_alone = list(map(cut, texts)), cut._choose_alone
+    monkeypatch.setattr(cut, "_choose_alone", lambda words: alone.append(len(words)) or choose_alone(words))
+    numbers, sizes = cut.cut_all(texts)
+    assert cut.spell(numbers).to_pylist() == [word for words in expected for word in words]
+    assert sizes.tolist() == list(map(len, expected)) and alone == [1_000]
