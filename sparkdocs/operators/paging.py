@@ -10,12 +10,16 @@ from sparkdocs.functions.options import asked_scopes, comma_list, name_list, off
 from sparkdocs.operators.matching import find_hits, plan_searches, scope, words
 from sparkdocs.operators.postings import build_postings
 from sparkdocs.plans.balance import join_skewed, spread
+from sparkdocs.plans.membership import join_wanted
 from sparkdocs.plans.ordered import number_rows
 from sparkdocs.plans.ranking import top_rows
 from sparkdocs.plans.scratch import materialize
 
 SORT_FIELDS = ("ts", "view_count", "author", "title")
 
+# A trial on more than one in this many of a query's hits saves too little.
+_LEAST_STRIDE = 4
+
 
 def paginate(
     rows: DataFrame,
@@ -64,7 +68,8 @@ def sorted_hits(docs: DataFrame, requests: DataFrame, fields: Sequence[str] = SO
     """``request_id``, ``hit_rank`` and ``doc_no`` for one page of each text search, in the order of its ``sort_spec``.
 
     The order is as for :func:`sorted_pages`, and a null ``q`` finds everything in scope. Each distinct
-    query is listed once per order, and a request merges the beginnings of its queries' listings.
+    query is listed once per order, and a request merges the beginnings of its queries' listings. No score
+    ties the words of an OR search together, so each is a query of its own, shared by all searches for it.
     """
     searches = requests.select(
         "request_id",
@@ -74,12 +79,14 @@ def sorted_hits(docs: DataFrame, requests: DataFrame, fields: Sequence[str] = SO
         *page_bounds("from_hit", "page_size"),
     ).where("depth > skip")
     postings = build_postings(docs, searches, scored=False)
-    queries = plan_searches(postings, searches, share_common=True)
-    routes = queries.routes.withColumn("listing", content_key("query", "codes"))
+    parts = F.expr("posexplode(IF(require_all, array(terms), transform(terms, term -> array(term)))) AS (part, terms)")
+    queries = plan_searches(postings, searches.select(*searches.drop("terms").columns, parts))
+    routes = queries.routes.drop("part").withColumn("listing", content_key("query", "codes"))
     listings = materialize(routes.groupBy("listing", "query", "codes").agg(F.max("depth").alias("most")))
     order, limit = _order_and_limit(docs, fields, listings)
     hits = find_hits(postings, queries.probes).select("query", "doc_no")
-    rows = join_skewed(join_skewed(hits, docs.select("doc_no", *fields), ["doc_no"]), listings, ["query"])
+    described = materialize(join_skewed(hits, docs.select("doc_no", *fields), ["doc_no"]))
+    rows = _within_reach(described, listings, fields, order, limit)
     listed = top_rows(rows, ["listing"], order, ["doc_no"], limit, F.col("most")).drop("query", "codes")
     leaders = join_skewed(routes, listed, ["listing"]).where("hit_rank <= depth")
     merged = leaders.select("request_id", "codes", "skip", "depth", "doc_no", *fields).distinct()
@@ -87,6 +94,39 @@ def sorted_hits(docs: DataFrame, requests: DataFrame, fields: Sequence[str] = SO
     return pages.where("hit_rank > skip").select("request_id", "hit_rank", "doc_no")
 
 
+def _within_reach(
+    hits: DataFrame, listings: DataFrame, fields: Sequence[str], order: Sequence[Column], limit: int
+) -> DataFrame:
+    """Each listing with those hits of its query that can be among its first ``most``.
+
+    A trial lists only some hits of a large query. The true listing ends no later than the trial's, so all hits
+    after that ``bar`` are dropped unsorted. Both sort about the square root of the hits times the depth.
+    """
+    sizes = hits.groupBy("query").count().join(listings.groupBy("query").agg(F.max("most").alias("most")), "query")
+    strides = sizes.selectExpr("query", "floor(sqrt(count / most)) AS stride").where(F.col("stride") >= _LEAST_STRIDE)
+    tried = join_wanted(hits, materialize(strides), ["query"]).where("xxhash64(doc_no) % stride = 0").drop("stride")
+    trials = top_rows(join_skewed(tried, listings, ["query"]), ["listing"], order, ["doc_no"], limit, F.col("most"))
+    bar = F.struct("doc_no", *fields).alias("bar")
+    barred = materialize(trials.where("hit_rank = most").select(*listings.columns, bar))
+    key_count = barred.agg(F.max(F.size("codes"))).first()[0] or 0
+    reaching = join_wanted(hits, barred, ["query"]).where(_not_after_bar(fields, key_count)).drop("bar")
+    others = materialize(listings.join(barred, "listing", "left_anti"))
+    return reaching.unionByName(join_wanted(hits, others, ["query"]))
+
+
+def _not_after_bar(fields: Sequence[str], key_count: int) -> Column:
+    """Whether a document is its row's ``bar`` or precedes it, in the order of the row's ``codes``."""
+
+    def verdict(code: Column, place: int, field: str) -> Column:
+        own, bar = F.col(field), F.col("bar")[field]
+        precedes = F.coalesce((own < bar) == (code > 0), bar.isNull())
+        return F.when((F.abs(code) == place) & ~own.eqNullSafe(bar), precedes)
+
+    codes = [F.get("codes", key) for key in range(key_count)]
+    verdicts = [verdict(code, place, field) for code in codes for place, field in enumerate(fields, 1)]
+    return F.coalesce(*verdicts, F.expr("doc_no <= bar.doc_no"))
+
+
 def _contenders(docs: DataFrame, fields: Sequence[str], asked: DataFrame, limit: int) -> DataFrame:
     """Per ``scope`` and ``lead``, the first documents by that one sort code, and all that tie with them.
 

@@ -28,3 +28,23 @@ def test_listings_meet_only_the_documents_that_can_reach_their_page(spark, monke
     by_first_field, by_listing = ranked
     assert by_first_field.count() == 2 * len(FIELDS) * len(rows)
     assert max(size for _, size in tuples(by_listing.groupBy("listing").count())) < 30
+
+
+def test_searches_for_common_words_sort_few_of_their_hits(spark, monkeypatch):
+    values = ["nullif(id % 4, 0) AS stars", "IF(id % 500 = 0, id, NULL) AS price", "id DIV 7 AS age"]
+    text = "IF(id % 2 = 0, 'the ', 'of ') || 'rare' || id % 1000 AS text"
+    docs = spark.range(6_000).selectExpr("id AS doc_no", text, *values)
+    orders = list(itertools.permutations(itertools.product(FIELDS, ("asc", "desc")), 2))
+    specs = [(number, f"the of rare{number}", ",".join(map(":".join, order))) for number, order in enumerate(orders)]
+    requests = spark.createDataFrame(specs, "request_id bigint, q string, sort_spec string").selectExpr(
+        "*", "'OR' AS default_op", "'' AS indices", "'' AS doc_types", "2 AS from_hit", "8 AS page_size"
+    )
+    ranked = []
+    monkeypatch.setattr(paging, "top_rows", lambda *some, **named: ranked.append(some[0]) or top_rows(*some, **named))
+
+    rows, signs, expected = docs.collect(), {"asc": 1, "desc": -1}, []
+    for number, order in enumerate(orders):
+        keys = [([(row[by] is None, signs[way] * (row[by] or 0)) for by, way in order], row.doc_no) for row in rows]
+        expected += [(number, rank, doc_no) for rank, (_, doc_no) in enumerate(sorted(keys)[2:10], 3)]
+    assert_same_rows(paging.sorted_hits(docs, requests, FIELDS), expected)
+    assert sum(some.count() for some in ranked) < len(orders) * len(rows) / 4
