@@ -1,13 +1,19 @@
 """Search text that is written without spaces, where a word counts wherever it stands inside a run of letters.
 
-No analyzer can know the words of such a text, but the searches do. So one scan turns the texts into postings of
-exactly the words that are asked for, and the usual operators rank and count on those. A word is keyed by its
-first few bytes. Every position of a run offers a key for each width in use, and the join tests the rest.
-Since no UTF-8 character starts inside another, a match of bytes is a match of characters.
+No analyzer can know the words of such a text, but the searches do. So the texts are turned into postings of
+exactly the words that are asked for, and the usual operators rank and count on those. The shortest words, which
+occur most, are counted within each text by an automaton (Aho and Corasick, 1975), as many as can be broadcast.
+
+Any others are keyed by their first few bytes. Every position of a run offers a key for each width in use, and a
+join tests the rest. Since no UTF-8 character starts inside another, a match of bytes is a match of characters.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +22,15 @@ from sparkdocs.functions.text import term_counts, terms
 from sparkdocs.operators.counts import count_hits
 from sparkdocs.operators.postings import EVERY_DOCUMENT, Postings
 from sparkdocs.operators.search import search_postings
-from sparkdocs.plans.balance import spread
+from sparkdocs.plans.balance import beyond_broadcast, spread
 from sparkdocs.plans.membership import join_wanted
 from sparkdocs.plans.scratch import materialize
 
 # Four Chinese characters. Few words share so long a beginning.
 _KEY_BYTES = 12
 
+_DOCUMENT = ("doc_no", "index_name", "doc_type")
+
 
 def search_substrings(
     docs: DataFrame, searches: DataFrame, keys: Sequence[str], size: int = DEFAULT_PAGE_SIZE
@@ -43,22 +51,51 @@ def substring_postings(docs: DataFrame, searches: DataFrame) -> Postings:
     """
     asked = searches.select(F.explode(F.array_append("terms", EVERY_DOCUMENT)).alias("term")).distinct()
     words = materialize(asked.withColumn("key", F.substring(F.col("term").cast("binary"), 1, _KEY_BYTES)))
+    beyond = beyond_broadcast(words, ["term"], F.length("key"))
+    is_short = F.lit(True) if beyond is None else F.length("key") < max(beyond, 1)
+    runs = spread(docs).select(*_DOCUMENT, terms("text").alias("runs"))
+    texts = runs.withColumn("dl", F.length(F.array_join("runs", "")))
+    rows = _by_automaton(texts, words.where(is_short).select("term").toArrow()["term"].to_pylist())
+    return Postings.of(materialize(rows if beyond is None else rows.union(_by_join(texts, words.where(~is_short)))))
+
+
+def _by_automaton(texts: DataFrame, words: list[str]) -> DataFrame:
+    """The postings of words that every task can hold, without a shuffle."""
+    always = [word for word in words if word == EVERY_DOCUMENT]
+
+    @F.arrow_udf("array<struct<term:string,tf:long>>")
+    def count_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for word in words:
+            automaton.add_word(word, word)
+        automaton.make_automaton()
+        for batch in batches:
+            found, tfs, offsets = [], [], [0]
+            for text in batch.to_pylist():
+                counts = Counter(map(itemgetter(1), automaton.iter(text) if len(automaton) else ()))
+                counts.update(always)
+                found += counts
+                tfs += counts.values()
+                offsets.append(len(found))
+            columns = [pa.array(found, pa.string()), pa.array(tfs, pa.int64())]
+            yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["term", "tf"]))
+
+    counted = texts.select(*_DOCUMENT, "dl", F.inline(count_words(F.array_join("runs", " "))))
+    return counted.select(*_DOCUMENT, "term", "dl", "tf")
+
+
+def _by_join(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """The postings of any number of words that are not empty."""
     widths, longest = words.agg(F.collect_set(F.length("key")), F.max(F.octet_length("term"))).first()
-    document = ["doc_no", "index_name", "doc_type"]
-    counted = F.explode(term_counts(F.array_append("runs", EVERY_DOCUMENT))).alias("counted")
     offers = (
-        spread(docs)
-        .select(*document, terms("text").alias("runs"))
-        .withColumn("dl", F.length(F.array_join("runs", "")))
-        .select(*document, "dl", counted)
-        .select(*document, "dl", "counted.tf", F.col("counted.term").cast("binary").alias("run"))
+        texts.select(*_DOCUMENT, "dl", F.explode(term_counts("runs")).alias("counted"))
+        .select(*_DOCUMENT, "dl", "counted.tf", F.col("counted.term").cast("binary").alias("run"))
         .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-        # The empty word, which lists every document, occurs just once, in the empty run.
-        .where("width <= length(run) AND (width > 0 OR length(run) = 0)")
+        .where("width <= length(run)")
         .withColumn("start", F.expr("explode(sequence(1, length(run) - width + 1))"))
         .withColumn("key", F.expr("substring(run, start, width)"))
         .withColumn("ahead", F.expr(f"IF(width < {_KEY_BYTES}, NULL, substring(run, start, {longest or 0}))"))
         .drop("run", "start", "width")
     )
     found = join_wanted(offers, words, ["key"]).where("ahead IS NULL OR startswith(ahead, CAST(term AS BINARY))")
-    return Postings.of(materialize(found.groupBy(*document, "term", "dl").agg(F.sum("tf").alias("tf"))))
+    return found.groupBy(*_DOCUMENT, "term", "dl").agg(F.sum("tf").alias("tf"))
