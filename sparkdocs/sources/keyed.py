@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.scratch import materialize, scratch_path
 from sparkdocs.session import configured
-from sparkdocs.settings import LOOKUP_FILE_ROWS, LOOKUP_KEYS
+from sparkdocs.settings import LOOKUP_FILE_ROWS, LOOKUP_KEYS, SHUFFLE_PARTITIONS
 from sparkdocs.sources import files, tables
 
 _SPOT = "_spot"
@@ -73,6 +73,8 @@ def write_keyed(rows: DataFrame, keys: Sequence[str], folder: str, n_rows: int)
     if n_files <= 1:
         rows.write.parquet(folder)
         return
+    # Rows can be wide, so the sort is shared by no fewer tasks than any other shuffle.
+    n_files = max(n_files, SHUFFLE_PARTITIONS.of(spark))
     ranged = rows.withColumn(_SPOT, F.xxhash64(*keys)).repartitionByRange(n_files, _SPOT, F.xxhash64(*rows.columns))
     ranged.sortWithinPartitions(_SPOT).write.options(**_SMALL_PAGES).parquet(folder)
     by_file = _scan(spark, [folder], rows.schema).groupBy(F.col("_metadata.file_name").alias("name"))

@@ -139,3 +139,17 @@ def test_keys_too_many_to_broadcast_shuffle_little_more_than_their_hits(spark, a
 def test_an_overfull_bloom_filter_still_loses_no_row(spark):
     with configured(spark, {settings.BLOOM_FILTER_BYTES.key: 0}):
         assert possibly_wanted(spark.range(9_000), spark.range(5_000), ["id"]).where("id < 5000").count() == 5_000
+
+
+def largest_share_of_copy(spark, folder, job: str) -> float:
+    """The share of the store that one task sorts when a stream copies a store of two files' size."""
+    tables = Tables.write(folder / "in", doc_changes=[change(1, "delete", "1", 0)])
+    docs = numbered_docs(spark, 2_000).selectExpr("*", "1L AS doc_version")
+    docs.write.parquet(f"{tables.folder}/stored_docs.parquet")
+    with configured(spark, {settings.LOOKUP_FILE_ROWS.key: 1_000}):
+        JOBS[job](spark, tables.folder, folder / "out")
+    return max(tables.sql(f"SELECT count(*) FROM '{folder}/out/start/*.parquet' GROUP BY filename"))[0] / 2_000
+
+
+def test_all_tasks_share_the_copy_for_a_write_log(spark, tmp_path):
+    assert largest_share_of_copy(spark, tmp_path, "write_log_stream") < 0.25
