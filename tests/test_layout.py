@@ -153,3 +153,7 @@ def largest_share_of_copy(spark, folder, job: str) -> float:
 
 def test_all_tasks_share_the_copy_for_a_write_log(spark, tmp_path):
     assert largest_share_of_copy(spark, tmp_path, "write_log_stream") < 0.25
+
+
+def test_all_tasks_share_the_copy_for_a_term_dictionary(spark, tmp_path):
+    assert largest_share_of_copy(spark, tmp_path, "term_dictionary_stream") < 0.25
