@@ -23,6 +23,7 @@ from sparkdocs.functions.scoring import SCORE_DECIMALS
 from sparkdocs.functions.text import terms
 from sparkdocs.operators.vocabulary import similar_terms
 from sparkdocs.plans.balance import join_skewed, spread
+from sparkdocs.plans.membership import sieved
 from sparkdocs.plans.scratch import materialize
 
 # Sends this module's functions along with the tasks, so executors need not have the package.
@@ -42,7 +43,7 @@ def suggest_rewrites(docs: DataFrame, requests: DataFrame, max_distance: int = 2
     """For each search with terms: ``original_q`` and ``suggested_q`` as terms, the ``edits`` and a log ``score``.
 
     Each word stays or becomes any stored word within ``max_distance`` edits. Searches with the same
-    terms are solved once, and only the word pairs that some rewrite could contain are counted.
+    terms are solved once, and hardly any word pairs are counted that no rewrite could contain.
     """
     texts = spread(docs).select(terms("text").alias("words"))
     unigrams = materialize(texts.select(F.explode("words").alias("term")).groupBy("term").count())
@@ -89,7 +90,7 @@ def _candidates(tokens: DataFrame, unigrams: DataFrame, total: int, max_distance
 def _bigrams(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     pairs, words = texts.select(F.inline(_with_previous("words"))).dropna(), candidates.select("word").distinct()
     for side in ("previous", "word"):
-        pairs = join_skewed(pairs, words.toDF(side), [side], "left_semi")
+        pairs = sieved(pairs, words.toDF(side), [side])
     return materialize(pairs.groupBy("previous", "word").agg(F.count("*").alias("together")))
 
 
@@ -104,9 +105,10 @@ def _seen_links(pairs: DataFrame, candidates: DataFrame, bigrams: DataFrame, tot
     firsts = join_skewed(firsts, bigrams.groupBy("previous").agg(F.count("*").alias("followers")), ["previous"])
     firsts = join_skewed(firsts, candidates.groupBy("token").agg(F.count("*").alias("choices")), ["token"])
     firsts = spread(materialize(firsts))
-    by_follower = join_skewed(firsts.where("followers < choices"), bigrams, ["previous"])
+    seldom_followed = firsts.where("followers < choices")
+    by_follower = join_skewed(seldom_followed, sieved(bigrams, seldom_followed, ["previous"]), ["previous"])
     by_choice = join_skewed(firsts.where("followers >= choices"), candidates, ["token"])
-    seen = join_skewed(by_follower, candidates, ["token", "word"])
+    seen = join_skewed(sieved(by_follower, candidates, ["token", "word"]), candidates, ["token", "word"])
     seen = seen.unionByName(join_skewed(by_choice, bigrams, ["previous", "word"]))
     odds = BIGRAM_WEIGHT / (1 - BIGRAM_WEIGHT) * F.col("together") / F.col("previous_count") * total / F.col("count")
     link = F.struct("first", F.col("candidate").alias("second"), F.log1p(odds).alias("lift"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sparkdocs.functions.text import distinct_terms
 from sparkdocs.operators.postings import count_documents
 from sparkdocs.plans.balance import fits_broadcast, join_skewed, never_broadcast, spread
+from sparkdocs.plans.membership import sieved
 from sparkdocs.plans.ranking import top_rows
 
 # Longer terms have too many deletions and are found through their pieces instead.
@@ -54,8 +55,9 @@ def _share_a_deletion(tokens: DataFrame, known: DataFrame, max_distance: int, be
     offered = long_keys.select("key", "term", "doc_freq").union(short_keys.select("key", "term", "doc_freq"))
     asked = _deletions(tokens.where(F.length("token") <= _LONGEST_BY_DELETION + max_distance), "token", max_distance)
     asked = asked.select("key", "token")
-    asked = F.broadcast(asked) if fits_broadcast(asked, asked.columns) else never_broadcast(asked)
-    return join_skewed(offered, asked, ["key"]).drop("key")
+    if fits_broadcast(asked, asked.columns):
+        return offered.join(F.broadcast(asked), "key").drop("key")
+    return join_skewed(sieved(offered, asked, ["key"]), never_broadcast(asked), ["key"]).drop("key")
 
 
 def _deletions(words: DataFrame, word: str, count: int) -> DataFrame:
