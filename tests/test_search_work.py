@@ -46,3 +46,7 @@ def test_equally_common_words_lead_only_where_they_are_strong(spark, as_if_huge,
     monkeypatch.setattr(matching, "_find_candidates", noting)
     assert_same_rows(JOBS["multi_field_search"](spark, tables.folder), expected_rows("multi_field_search", tables))
     assert sum(pairs.count() for pairs in paired) < sum(("the" in text) + ("of" in text) for text in texts)
+
+
+def test_aliases_are_searched_without_shuffling_all_postings(spark, awkward, as_if_huge, monkeypatch):
+    assert not shuffles_all_postings(spark, awkward, monkeypatch, "alias_search")
