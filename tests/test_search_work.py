@@ -50,3 +50,7 @@ def test_equally_common_words_lead_only_where_they_are_strong(spark, as_if_huge,
 
 def test_aliases_are_searched_without_shuffling_all_postings(spark, awkward, as_if_huge, monkeypatch):
     assert not shuffles_all_postings(spark, awkward, monkeypatch, "alias_search")
+
+
+def test_a_refreshed_store_is_searched_without_shuffling_all_postings(spark, awkward, as_if_huge, monkeypatch):
+    assert not shuffles_all_postings(spark, awkward, monkeypatch, "search_after_writes")
