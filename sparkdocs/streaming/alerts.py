@@ -61,12 +61,24 @@ def _terms_in_index(text: str) -> Column:
     return labelled(distinct_terms(text), "index_name")
 
 
+def _index_of(term: Column) -> Column:
+    """The label of a term, up to its first colon. All terms of a document agree in it."""
+    return F.substring_index(term, ":", 1)
+
+
+def _shards_per_index(anchors: DataFrame, n_shards: int) -> list[tuple[str, int]]:
+    """The indices whose anchors fill more than one shard, and how many. There are fewer of them than shards."""
+    width = F.ceil(F.count("*") * n_shards / anchors.count()).alias("width")
+    return anchors.groupBy(_index_of(F.col("term"))).agg(width).where("width > 1").collect()
+
+
 def _meet(sent: DataFrame, anchors: DataFrame) -> DataFrame:
     """Each document, with all its ``terms``, beside each anchor that it holds.
 
     Anchors that are too many to broadcast are cut into shards by their term. A document is then sent once to
     each shard that it concerns, and only there split into terms. Each shard is copied to several lanes, which
-    share out the documents of a hot term.
+    share out the documents of a hot term. An index takes only its own share of the shards, so the queries of
+    other indices do not multiply its documents.
     """
     spark = anchors.sparkSession
     size, limit = broadcast_size(anchors, ["query_name", "term", "others"]), BROADCAST_BYTES.of(spark)
@@ -75,13 +87,21 @@ def _meet(sent: DataFrame, anchors: DataFrame) -> DataFrame:
     n_shards = min(size // max(limit, 1) + 1, SHUFFLE_PARTITIONS.of(spark))
     n_lanes = SHUFFLE_PARTITIONS.of(spark) // n_shards
 
+    widths = _shards_per_index(anchors, n_shards)
+
+    def with_index_of(rows: DataFrame, term: Column) -> DataFrame:
+        index = _index_of(term)
+        width = F.coalesce(*[F.when(index == name, own) for name, own in widths], F.lit(1))
+        return rows.withColumns({"home": F.pmod(F.hash(index), n_shards), "width": width})
+
     def shard_of(term: Column) -> Column:
-        return F.pmod(F.hash(term), n_shards)
+        return (F.col("home") + F.pmod(F.hash(term), "width")) % n_shards
 
     def dealt(rows: DataFrame) -> DataFrame:
         cells = rows.withColumn("cell", F.col("shard") * n_lanes + F.col("lane"))
         return cells.repartition(n_shards * n_lanes, "cell")
 
+    sent, anchors = with_index_of(sent, F.get("terms", 0)), with_index_of(anchors, F.col("term"))
     shards = F.explode(F.array_distinct(F.transform("terms", shard_of)))
     documents = dealt(sent.withColumns({"shard": shards, "lane": F.pmod(F.hash("seq"), n_lanes)}))
     own_terms = F.filter("terms", lambda term: shard_of(term) == F.col("shard"))

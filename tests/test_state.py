@@ -115,3 +115,13 @@ def test_a_query_registered_between_runs_alerts_only_on_what_arrives_later(spark
     assert run_with("red fox") == [(1, "red fox")]
     arrive(growing, "doc_changes", 2, posts)
     assert_same_rows(run_with("red fox", "red"), [(1, "red fox"), (2, "red fox"), (2, "red")])
+
+
+def test_a_document_is_sent_only_to_the_shards_of_its_own_index(spark, as_if_huge):
+    indices = {"large": 600, "small:1": 50, "tiny": 30}
+    terms = [[f"{index}:word{number}" for number in range(size)] for index, size in indices.items()]
+    sent = spark.createDataFrame(list(enumerate(terms)), ["seq", "terms"])
+    anchors = sent.selectExpr("'' AS query_name", "explode(terms) AS term", "array('') AS others")
+    met = alerts._meet(sent, anchors)
+    assert_same_rows(met.select("seq", "term"), [(seq, term) for seq, own in enumerate(terms) for term in own])
+    assert_same_rows(met.select("seq", "cell").distinct().groupBy("seq").count(), [(0, 3), (1, 1), (2, 1)])
