@@ -54,3 +54,7 @@ def test_aliases_are_searched_without_shuffling_all_postings(spark, awkward, as_
 
 def test_a_refreshed_store_is_searched_without_shuffling_all_postings(spark, awkward, as_if_huge, monkeypatch):
     assert not shuffles_all_postings(spark, awkward, monkeypatch, "search_after_writes")
+
+
+def test_facets_are_counted_without_shuffling_all_postings(spark, awkward, as_if_huge, monkeypatch):
+    assert not shuffles_all_postings(spark, awkward, monkeypatch, "search_facets")
