@@ -58,3 +58,7 @@ def test_a_refreshed_store_is_searched_without_shuffling_all_postings(spark, awk
 
 def test_facets_are_counted_without_shuffling_all_postings(spark, awkward, as_if_huge, monkeypatch):
     assert not shuffles_all_postings(spark, awkward, monkeypatch, "search_facets")
+
+
+def test_purges_are_matched_without_shuffling_all_postings(spark, awkward, as_if_huge, monkeypatch):
+    assert not shuffles_all_postings(spark, awkward, monkeypatch, "purge_log_replay")
