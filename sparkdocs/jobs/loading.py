@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sparkdocs.jobs.run import Run
 from sparkdocs.operators import bulk, copies, messages, nesting
 from sparkdocs.plans.balance import spread
-from sparkdocs.sources.bulk_text import bulk_lines, pack_calls, read_dump, unpack_calls
+from sparkdocs.sources.bulk_text import bulk_lines, pack_calls, place_addresses, read_dump, unpack_calls
 from sparkdocs.sources.layout import FOLDER_COLUMNS, Layout
 from sparkdocs.sources.schemas import ADDRESS, SCHEMAS
 
@@ -43,8 +43,11 @@ def index_joined_tables(
     run = Run("index_joined_tables", spark, input_dir, output_dir, docs_per_call)
     orders, orphans = nesting.order_documents(*map(run.table, ("orders", "lineitem", "customer", "nation", "part")))
     run.write("quarantine", orphans)
-    docs = orders.selectExpr("'orders' AS index_name", "'order' AS doc_type", "string(order_key) AS doc_id", "source")
-    calls = run.write("bulk_requests", pack_calls(docs, docs_per_call))
+    address = ("'orders' AS index_name", "'order' AS doc_type", "string(order_key) AS doc_id")
+    places = place_addresses(orders.selectExpr("order_key", *address))
+    # The nested orders are partitioned by this key already, so only the places are shuffled.
+    docs = orders.join(places, "order_key")
+    calls = run.write("bulk_requests", pack_calls(docs, docs_per_call, is_placed=True))
     sent = unpack_calls(spread(calls), docs.schema["source"].dataType)
     return sent.selectExpr(*ADDRESS, "request_id AS call_no", "source.*")
 

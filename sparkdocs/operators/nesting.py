@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkdocs.plans.balance import join_skewed
+from sparkdocs.plans.membership import sieved
+from sparkdocs.plans.scratch import materialize
 
 
 class Nested(NamedTuple):
@@ -31,6 +33,13 @@ def embed_many(parents: DataFrame, children: DataFrame, key: str, name: str) ->
     return parents.join(families, key, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
+def orphans_of(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The ``children`` whose ``key`` no parent has. Keys are compared first, so hardly any others are shuffled."""
+    known = parents.select(key)
+    missing = materialize(children.select(key).distinct().join(known, key, "left_anti"))
+    return join_skewed(sieved(children, missing, [key]), known, [key], "left_anti")
+
+
 def order_documents(
     orders: DataFrame, lineitem: DataFrame, customer: DataFrame, nation: DataFrame, part: DataFrame
 ) -> Nested:
@@ -50,5 +59,5 @@ def order_documents(
     source = "struct(o_orderstatus AS status, o_orderdate AS ordered_at, o_totalprice AS total_price, customer, lines)"
     return Nested(
         nested.selectExpr("o_orderkey AS order_key", f"{source} AS source"),
-        join_skewed(lineitem, orders.selectExpr("o_orderkey AS l_orderkey"), ["l_orderkey"], "left_anti"),
+        orphans_of(lineitem, orders.selectExpr("o_orderkey AS l_orderkey"), "l_orderkey"),
     )

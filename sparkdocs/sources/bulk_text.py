@@ -65,16 +65,25 @@ def bulk_lines(docs: DataFrame, delete: Column | None = None) -> DataFrame:
     return docs.select(text.alias("value"))
 
 
-def pack_calls(docs: DataFrame, docs_per_call: int) -> DataFrame:
+def place_addresses(addresses: DataFrame) -> DataFrame:
+    """Add the ``place`` that :func:`pack_calls` gives each address."""
+    return number_rows(addresses, [], ADDRESS, "place")
+
+
+def pack_calls(docs: DataFrame, docs_per_call: int, is_placed: bool = False) -> DataFrame:
     """Bulk calls ``(request_id, doc_count, body)`` that index documents with distinct addresses and a ``source``.
 
     All calls but the last are full. Documents are dealt out in the order of their addresses, so a rerun makes the
-    same calls. Only the addresses are sorted for that.
+    same calls. Only the addresses are sorted for that. ``is_placed`` says that the documents already have the
+    column of :func:`place_addresses`, which spares storing them and shuffling them twice.
     """
     source = F.to_json("source", _JSON_OPTIONS | {"ignoreNullFields": "false"})
     item = F.concat(_action_line("index", ADDRESS), F.lit("\n"), source, F.lit("\n"))
-    items = materialize(docs.select(*ADDRESS, item.alias("item")))
-    placed = items.join(number_rows(items.select(*ADDRESS), [], ADDRESS, "place"), list(ADDRESS))
+    if is_placed:
+        placed = docs.select("place", item.alias("item"))
+    else:
+        items = materialize(docs.select(*ADDRESS, item.alias("item")))
+        placed = items.join(place_addresses(items.select(*ADDRESS)), list(ADDRESS))
     body = F.array_join(F.sort_array(F.collect_list(F.struct("place", "item")))["item"], "")
     calls = placed.groupBy(F.expr(f"(place - 1) DIV {docs_per_call} + 1").alias("request_id"))
     return calls.agg(F.count("*").alias("doc_count"), body.alias("body"))
