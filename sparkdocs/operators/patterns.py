@@ -28,6 +28,9 @@ _TARGETS = [(field, analysed) for field in FIELDS for analysed in (False, True)]
 _INSIDE, _END, _START = range(3)
 _WIDEST = {_INSIDE: 4, _END: 128, _START: 128}
 
+# Searching a value for this many inner pieces costs less than cutting it into all of its own.
+_FEW_INSIDE = 16
+
 
 def match_prefixes(docs: DataFrame, saved: DataFrame) -> DataFrame:
     """``saved_id`` and ``doc_no`` where ``field_name`` starts with ``q``, or a term does if ``analyze_wildcard``."""
@@ -54,13 +57,19 @@ def _match(
         .withColumn("target", target.cast("int"))
         .select("saved_id", "target", test.alias("test"), _best_anchor(literals).alias("best"))
         .select("*", "best.*", content_key("target", "test").alias("condition"))
-        .withColumn("anchor", _anchor(F.col("side"), F.col("piece")))
-        .drop("best", "piece")
+        .drop("best")
     )
-    shapes = requests.select("target", "side", "width").distinct().collect()
-    conditions = requests.select("anchor", "condition", F.col("target").alias("tested"), "test").distinct()
-    candidates = join_wanted(_offers(docs, shapes), conditions, ["anchor"])
-    fitting = candidates.where((F.col("target") == F.col("tested")) & passes(F.col("value"), F.col("test")))
+    shape = ["target", "side", "width"]
+    counted = requests.groupBy(*shape).agg(F.count_distinct("condition").alias("alike"))
+    # These few are filed under the empty beginning, which every value offers.
+    is_searched = (F.col("side") == _INSIDE) & (F.col("alike") <= _FEW_INSIDE)
+    refiled = {name: F.when(is_searched, to).otherwise(F.col(name)) for name, to in [("side", _START), ("width", 0)]}
+    filed = requests.drop("saved_id").distinct().join(F.broadcast(counted), shape).withColumns(refiled)
+    filed = materialize(filed.withColumn("anchor", _anchor(F.col("side"), F.expr("substring(piece, 1, width)"))))
+    conditions = filed.select("anchor", "condition", F.col("target").alias("tested"), "test", "piece")
+    candidates = join_wanted(_offers(docs, filed.select(*shape).distinct().collect()), conditions, ["anchor"])
+    holds_piece = F.contains(F.col("value").cast("binary"), F.col("piece"))
+    fitting = candidates.where(F.expr("target = tested") & holds_piece & passes(F.col("value"), F.col("test")))
     matches = fitting.select("condition", "doc_no").distinct()
     return join_skewed(matches, requests.select("condition", "saved_id"), ["condition"]).select("saved_id", "doc_no")
 
@@ -91,21 +100,22 @@ def _offers(docs: DataFrame, shapes: list[tuple[int, int, int]]) -> DataFrame:
             return F.array().cast("array<string>")
         return distinct_terms(field) if analysed else F.array_compact(F.array(field))
 
-    def anchors_of(value: Column) -> Column:
-        def on_side(side: int, starts: Callable[[Column], Column]) -> Column:
-            def pieces(width: Column) -> Column:
-                return F.transform(starts(width), lambda at: _anchor(F.lit(side), F.substring(value, at, width)))
-
-            in_use = [[shape[2] for shape in shapes if shape[:2] == (target, side)] for target in range(len(_TARGETS))]
-            widths = F.lit(in_use).cast("array<array<int>>")[F.col("target")]
-            return F.flatten(F.transform(F.filter(widths, lambda width: width <= F.length(value)), pieces))
+    def shapes_of(target: int) -> Column:
+        own = [F.struct(*map(F.lit, shape[1:])) for shape in shapes if shape[0] == target]
+        return F.array(*own).cast("array<struct<side:int,width:int>>")
 
-        return F.concat(
-            on_side(_START, lambda _: F.array(F.lit(1))),
-            on_side(_END, lambda width: F.array(-width)),
-            F.array_distinct(on_side(_INSIDE, lambda width: F.sequence(F.lit(1), F.length(value) - width + 1))),
-        )
+    def inner_anchors(value: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(value) - width + 1)
+        return F.array_distinct(F.transform(starts, lambda at: _anchor(side, F.substring(value, at, width))))
 
-    each_target = F.posexplode(F.array(*map(values_of, range(len(_TARGETS))))).alias("target", "values")
+    targets, side, width = range(len(_TARGETS)), F.col("side"), F.col("width")
+    each_target = F.posexplode(F.array(*map(values_of, targets))).alias("target", "values")
     values = spread(docs).select("doc_no", each_target).select("doc_no", "target", F.explode("values").alias("value"))
-    return values.withColumn("anchor", F.explode(bind(F.col("value").cast("binary"), anchors_of)))
+    shaped = values.select("*", F.inline(F.array(*map(shapes_of, targets))[F.col("target")]))
+    shaped, value = shaped.where(width <= F.octet_length("value")), F.col("value").cast("binary")
+    outer = _anchor(side, F.substring(value, F.when(side == _END, -width).otherwise(1), width))
+    if all(shape[1] != _INSIDE for shape in shapes):
+        return shaped.withColumn("anchor", outer)
+    # Exploding a finished column stays in generated code, which does not copy the value for each anchor.
+    anchors = F.when(side == _INSIDE, bind(value, inner_anchors)).otherwise(F.array(outer))
+    return shaped.withColumn("anchors", anchors).withColumn("anchor", F.explode_outer("anchors")).drop("anchors")

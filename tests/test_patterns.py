@@ -151,3 +151,17 @@ def test_many_texts_are_cut_side_by_side_just_as_one_by_one(monkeypatch):
     numbers, sizes = cut.cut_all(texts)
     assert cut.spell(numbers).to_pylist() == [word for words in expected for word in words]
     assert sizes.tolist() == list(map(len, expected)) and alone == [1_000]
+
+
+def test_a_few_inner_patterns_do_not_cut_texts_into_all_their_pieces(spark, tmp_path, monkeypatch):
+    def noting(rows, wanted, on):
+        offered.append(rows.count())
+        return rows.join(wanted, on)
+
+    texts, offered = [" ".join(map(str, range(first, first + 500))) for first in (0, 1_000, 1_200)], []
+    patterns = ["*1100*1400*", "*1300*"]
+    saved = [{"saved_id": n, "kind": "wildcard", "field_name": "text", "q": q} for n, q in enumerate(patterns)]
+    tables = Tables.write(tmp_path, stored_docs=store(texts), saved_searches=saved)
+    monkeypatch.setattr("sparkdocs.operators.patterns.join_wanted", noting)
+    assert_same_rows(matching.wildcard_match(spark, tables.folder), [(0, 1), (1, 1), (1, 2)])
+    assert offered == [len(texts)]
