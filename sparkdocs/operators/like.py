@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkdocs.functions.columns import bind, content_key, holds
+from sparkdocs.functions.columns import content_key, holds
 from sparkdocs.functions.options import DEFAULT_PAGE_SIZE, name_list, non_negative, page_bounds
 from sparkdocs.functions.scoring import SCORE_DECIMALS, best_first, tf_idf
-from sparkdocs.functions.text import distinct_terms, labelled, term_counts, terms
+from sparkdocs.functions.text import distinct_terms, term_counts, terms
 from sparkdocs.operators.lookup import find_documents
 from sparkdocs.operators.matching import Queries, find_hits, plan_term, share_queries
 from sparkdocs.operators.paging import paginate
-from sparkdocs.operators.postings import Postings, build_postings, count_documents
+from sparkdocs.operators.postings import Postings, count_documents
 from sparkdocs.operators.top_hits import merge_pages, query_leaders
 from sparkdocs.plans.balance import join_skewed, spread
+from sparkdocs.plans.membership import sieved
 from sparkdocs.plans.scratch import materialize
 from sparkdocs.sources.schemas import ADDRESS
 
@@ -72,22 +73,23 @@ def _missing(askers: DataFrame, examples: DataFrame) -> DataFrame:
 
 def _plan(docs: DataFrame, examples: DataFrame, among: Column | None) -> tuple[Postings, Queries]:
     """The examples' queries, and the postings of the terms that they chose."""
-    held = spread(docs).select(F.explode(F.array_distinct(_terms_of_all_views())).alias("term"))
     wanted = examples.select(F.explode("counts.term").alias("term")).distinct()
-    doc_freqs = count_documents(join_skewed(held, wanted, ["term"], "left_semi"))
+    doc_freqs = materialize(count_documents(sieved(_postings_of_all_views(docs), materialize(wanted), ["term"])))
     queries = share_queries(_choose_terms(examples, doc_freqs, docs.count()))
     chosen, eligible = queries.probes.selectExpr("array(term) AS terms"), docs if among is None else docs.where(among)
-    return build_postings(eligible, chosen, analyzed=_terms_of_all_views(), scored=False), queries
+    return Postings.of(_postings_of_all_views(eligible)).narrowed_to(chosen), queries
 
 
-def _terms_of_all_views() -> Column:
-    """A document's terms as ``title:term``, as ``text:term``, and bare for both fields together."""
+def _postings_of_all_views(docs: DataFrame) -> DataFrame:
+    """A document's terms as ``title:term``, as ``text:term``, and bare for both fields together.
 
-    def views(fields: Column) -> Column:
-        title, text = fields[0], fields[1]
-        return F.concat(labelled(title, F.lit("title")), labelled(text, F.lit("text")), title, text)
-
-    return bind(F.array(distinct_terms("title"), distinct_terms("text")), views)
+    Terms are labelled after they are exploded, since Spark generates no code for lambdas.
+    """
+    document = ["doc_no", "index_name", "doc_type"]
+    analysed = spread(docs).select(*document, *[distinct_terms(name).alias(name) for name in ("title", "text")])
+    views = "explode(map('title:', title, 'text:', text, '', array_union(title, text))) AS (label, terms)"
+    each_term = analysed.selectExpr(*document, views).selectExpr(*document, "label", "explode_outer(terms) AS term")
+    return each_term.where("term IS NOT NULL").selectExpr(*document, "label || term AS term")
 
 
 def _read_examples(docs: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
