@@ -70,3 +70,7 @@ def test_a_log_of_searches_is_ranked_without_shuffling_all_postings(spark, awkwa
 
 def test_similar_documents_are_counted_without_shuffling_all_postings(spark, awkward, as_if_huge, monkeypatch):
     assert not shuffles_all_postings(spark, awkward, monkeypatch, "more_like_this_counts")
+
+
+def test_similar_documents_are_ranked_without_shuffling_all_postings(spark, awkward, as_if_huge, monkeypatch):
+    assert not shuffles_all_postings(spark, awkward, monkeypatch, "more_like_this")
