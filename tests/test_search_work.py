@@ -74,3 +74,7 @@ def test_similar_documents_are_counted_without_shuffling_all_postings(spark, awk
 
 def test_similar_documents_are_ranked_without_shuffling_all_postings(spark, awkward, as_if_huge, monkeypatch):
     assert not shuffles_all_postings(spark, awkward, monkeypatch, "more_like_this")
+
+
+def test_similar_documents_are_exported_without_shuffling_all_postings(spark, awkward, as_if_huge, monkeypatch):
+    assert not shuffles_all_postings(spark, awkward, monkeypatch, "scroll_similar_docs")
