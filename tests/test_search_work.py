@@ -78,3 +78,7 @@ def test_similar_documents_are_ranked_without_shuffling_all_postings(spark, awkw
 
 def test_similar_documents_are_exported_without_shuffling_all_postings(spark, awkward, as_if_huge, monkeypatch):
     assert not shuffles_all_postings(spark, awkward, monkeypatch, "scroll_similar_docs")
+
+
+def test_past_matches_are_counted_without_shuffling_all_postings(spark, awkward, as_if_huge, monkeypatch):
+    assert not shuffles_all_postings(spark, awkward, monkeypatch, "count_as_of_request")
