@@ -31,7 +31,6 @@ from sparkdocs.llm.latent_space import (
     inverse_frequencies,
     lengths_of,
     occurring,
-    sample_passages,
     slots_of,
 )
 from sparkdocs.llm.limits import BLOCK_BYTES
@@ -51,16 +50,15 @@ _FOUND = "key struct<doc_id:long,content:long>, item_id long, cosine double, ove
 class Search(NamedTuple):
     """How leaks are looked for.
 
-    The space has ``rank`` dimensions. It is fitted to the items and to at most ``sample_passages``
-    passages of the corpus; term statistics and the search cover all passages. The benchmark is
-    taken ``batch_bytes`` at a time, with one pass over the corpus for each, which bounds what is
+    The space has ``rank`` dimensions. It is fitted to the items and to all passages of the corpus,
+    which term statistics and the search cover too. The benchmark is
+    taken ``batch_bytes`` at a time, with one search of the corpus for each, which bounds what is
     broadcast. Overlaps are shares of an item's terms. Parts of a short item cannot be told from
     chance, so one of under ``min_terms`` terms must occur word for word, and one of under
     ``min_inner_terms`` must be all that the document says.
     """
 
     rank: int = 256
-    sample_passages: int = 10_000
     batch_bytes: int = 2**23
     min_terms: int = 5
     min_inner_terms: int = 3
@@ -77,7 +75,7 @@ class _Item(NamedTuple):
 
 
 class _Statistics(NamedTuple):
-    """Each slot's IDF and whether the corpus has it, and a sample of the corpus's passages."""
+    """Each slot's IDF and whether the corpus has it, and the corpus's texts."""
 
     idf: np.ndarray
     occurs: np.ndarray
@@ -121,8 +119,7 @@ def common_subsequence(terms: list[int], others: list[int]) -> int:
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     rows = spread(docs).select(row_key(), F.col("text").cast("string"))
     idf, n_passages = inverse_frequencies(rows.select("text"))
-    background = sample_passages(rows.select("text"), n_passages, search.sample_passages)
-    statistics = _Statistics(idf, occurring(idf, n_passages), background)
+    statistics = _Statistics(idf, occurring(idf, n_passages), rows.select("text"))
     found = (_search_batch(rows, batch, statistics, search) for batch in _batches(benchmark, search.batch_bytes))
     return reduce(DataFrame.union, found).select("key", F.struct(*_LEAK).alias("leak"))
 

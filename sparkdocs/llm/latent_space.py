@@ -6,6 +6,7 @@ size for any corpus. A passage is a row of slots, filled up with :data:`EMPTY`.
 """
 
 from collections.abc import Iterator
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from sparkdocs.llm.arrays import Texts, offsets_of, pieces, ranges
 from sparkdocs.llm.chunks import word_cuts
 from sparkdocs.llm.corpus import Columns, frugally, map_batches, store
 from sparkdocs.llm.limits import BLOCK_BYTES
+from sparkdocs.session import configured
 
 EMPTY = 2**18
 
@@ -47,6 +49,11 @@ _STRIPE_ROWS, _CACHED_ROWS = 1_024, 32
 # The columns of the matrix that is decomposed. Further terms share them, which bounds the size of a space.
 _MOST_COLUMNS = 2**14
 
+# The cells of the corpus's Gram matrix that a task holds, and the rows of it that are stored together.
+_HELD_CELLS, _STORED_ROWS = 2**25, 128
+
+_GRAM_PART = "n_passages long, rows binary, columns binary, cells binary"
+
 
 class Terms(NamedTuple):
     """The fingerprints of all terms of some texts, and where those of each text begin."""
@@ -146,32 +153,23 @@ def occurring(idf: np.ndarray, n_passages: int) -> np.ndarray:
     return idf < np.log(n_passages + 1)
 
 
-def sample_passages(texts: DataFrame, n_passages: int, most: int) -> DataFrame:
-    """The ``slots`` of at most ``most`` passages, from texts that are chosen by their hash."""
-    block_bytes = BLOCK_BYTES.of(texts.sparkSession)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return ({"slots": _pack(passages)} for passages in _all_passages(batches, block_bytes))
-
-    chosen = texts.where(F.pmod(F.xxhash64(*texts.columns), max(n_passages, 1)) < most).distinct()
-    return store(map_batches(chosen, cut, "slots binary").orderBy(F.xxhash64("slots"), "slots").limit(most))
-
-
 def fit_space(focus: np.ndarray, background: DataFrame, idf: np.ndarray, rank: int) -> Space:
     """The leading right singular vectors of unit-length passages, over the terms of the ``focus`` passages.
 
-    The ``background`` passages together weigh at most as much as those. By subspace iteration from
-    a random start (Halko, Martinsson and Tropp, 2011), the passages stay on the executors and only
-    matrices of terms by ``rank`` are sent back and forth.
+    ``background`` is a column of texts. All their passages count, and together weigh at most as much
+    as the ``focus``. By subspace iteration from a random start (Halko, Martinsson and Tropp, 2011), the
+    passages stay on the executors and only matrices of terms by ``rank`` are sent back and forth.
     """
     spark = background.sparkSession
     used = np.setdiff1d(focus, [EMPTY])
     n_columns = min(len(used), _MOST_COLUMNS)
     row_of_slot = np.full(EMPTY + 1, n_columns, np.int32)
     row_of_slot[used] = np.arange(len(used)) % n_columns
-    weighted = background.withColumn("weight", F.lit(len(focus) / max(background.count(), len(focus))))
-    own = spark.createDataFrame(pa.table({"slots": _pack(focus), "weight": np.ones(len(focus))}))
-    passages = weighted.union(own).repartition(min(spark.sparkContext.defaultParallelism, 16))
+    n_tasks = spark.sparkContext.defaultParallelism
+    parts = _gram_parts(background.coalesce(n_tasks), idf, row_of_slot)
+    weight = len(focus) / max(parts.agg(F.sum("n_passages")).first()[0] or 0, len(focus))
+    own = spark.createDataFrame(pa.table({"slots": _pack(focus)})).repartition(min(n_tasks, 16))
+    passages = own.unionByName(parts.where("cells IS NOT NULL").coalesce(n_tasks), allowMissingColumns=True)
 
     def space_of(basis: np.ndarray) -> Space:
         return Space(idf, row_of_slot, np.pad(basis, ((0, 1), (0, 0))).astype(np.float32))
@@ -179,24 +177,68 @@ def fit_space(focus: np.ndarray, background: DataFrame, idf: np.ndarray, rank: i
     product = np.random.default_rng(0).standard_normal((n_columns, min(rank + _OVERSAMPLING, n_columns)))
     for _ in range(_POWER_STEPS + 1):
         basis = np.linalg.qr(product)[0]
-        product = _gram_product(passages, space_of(basis))[:-1]
+        product = _gram_product(passages, weight, space_of(basis))[:-1]
     return space_of(basis @ np.linalg.eigh(basis.T @ product)[1][:, -rank:])
 
 
-def _gram_product(passages: DataFrame, space: Space) -> np.ndarray:
-    """The space's vectors, multiplied by the weighted Gram matrix of the unit-length passages."""
+def _gram_parts(texts: DataFrame, idf: np.ndarray, row_of_slot: np.ndarray) -> DataFrame:
+    """Blocks of ``cells`` that add up, with their transposes, to the Gram matrix of all unit-length passages.
+
+    Their size does not depend on that of the corpus, so the steps of the iteration need not read it again. It is
+    read once for each band of rows that a task can hold: once up to 5,792 columns, and eight times at most.
+    """
+    block_bytes, n_columns = BLOCK_BYTES.of(texts.sparkSession), int(row_of_slot[EMPTY])
+    height = _HELD_CELLS // n_columns
+
+    def add_up(first: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        band, n_passages = np.zeros((min(height, n_columns - first), min(first + height, n_columns))), 0
+        for passages in _all_passages(batches, block_bytes):
+            _add_products(band, first, passages, idf, row_of_slot)
+            n_passages += len(passages)
+        if not first:
+            yield {"n_passages": [n_passages], "rows": [None], "columns": [None], "cells": [None]}
+        filled = np.flatnonzero(band.any(axis=1))
+        for start in range(0, len(filled), _STORED_ROWS):
+            rows = filled[start : start + _STORED_ROWS]
+            columns = np.flatnonzero(band[rows].any(axis=0))
+            block = {"rows": first + rows, "columns": columns, "cells": band[np.ix_(rows, columns)].astype(np.float32)}
+            yield {"n_passages": [0], **{name: [values.tobytes()] for name, values in block.items()}}
+
+    bands = (map_batches(texts, partial(add_up, first), _GRAM_PART) for first in range(0, n_columns, height))
+    return store(reduce(DataFrame.union, bands))
+
+
+def _add_products(band: np.ndarray, first: int, passages: np.ndarray, idf: np.ndarray, row_of_slot: np.ndarray) -> None:
+    """Add each pair of a passage's terms once, and half of each square, to a triangle's rows from ``first`` on."""
+    ordered = np.sort(row_of_slot[passages].astype(np.int64) << 32 | passages, axis=1)
+    rows, values = ordered >> 32, idf[ordered & 2**32 - 1] / lengths_of(passages, idf)[:, None].astype(band.dtype)
+    for place, in_band in enumerate(((rows >= first) & (rows < first + len(band))).T):
+        own_rows, own_values = rows[in_band, : place + 1], values[in_band, : place + 1]
+        products = own_values * own_values[:, -1:]
+        products[:, -1] /= 2
+        cells = (own_rows[:, -1:] - first) * band.shape[1] + own_rows
+        np.add.at(band.ravel(), cells.ravel(), products.ravel())
+
+
+def _gram_product(passages: DataFrame, weight: float, space: Space) -> np.ndarray:
+    """The space's vectors, multiplied by the Gram matrix of unit-length passages and of parts with a ``weight``."""
     shared = passages.sparkSession.sparkContext.broadcast(tuple(space))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         idf, row_of_slot, vectors = shared.value
         product = np.zeros(vectors.shape, np.float32)
-        for batch in batches:
-            for packed, weight in zip(*batch.to_pydict().values()):
-                slots, counts = np.unique(np.frombuffer(packed, np.int32), return_counts=True)
+        for part in (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch))):
+            if part["slots"] is None:
+                rows, columns = (np.frombuffer(part[name], np.int64) for name in ("rows", "columns"))
+                cells = weight * np.frombuffer(part["cells"], np.float32).reshape(len(rows), -1)
+                product[rows] += cells @ vectors[columns]
+                product[columns] += cells.T @ vectors[rows]
+            else:
+                slots, counts = np.unique(np.frombuffer(part["slots"], np.int32), return_counts=True)
                 values = counts * idf[slots]
                 rows, row = np.unique(row_of_slot[slots], return_inverse=True)
                 folded = np.bincount(row, values / np.linalg.norm(values)).astype(np.float32)
-                product[rows] += np.outer(folded * weight, folded @ vectors[rows])
+                product[rows] += np.outer(folded, folded @ vectors[rows])
         stripes = range(0, len(product), _STRIPE_ROWS)
         yield {"stripe": list(stripes), "values": [product[at : at + _STRIPE_ROWS].tobytes() for at in stripes]}
 
@@ -205,7 +247,9 @@ def _gram_product(passages: DataFrame, space: Space) -> np.ndarray:
         return pa.table({"stripe": parts["stripe"][:1], "values": [total.tobytes()]})
 
     schema = "stripe long, values binary"
-    stripes = map_batches(passages, multiply, schema).groupBy("stripe").applyInArrow(add, schema).toArrow()
+    # A part can take megabytes, so few are read at once.
+    with frugally(spark := passages.sparkSession), configured(spark, {"spark.sql.parquet.columnarReaderBatchSize": 4}):
+        stripes = map_batches(passages, multiply, schema).groupBy("stripe").applyInArrow(add, schema).toArrow()
     shared.unpersist()
     return Texts.of(stripes.sort_by("stripe")["values"]).data.view(np.float32).reshape(space.vectors.shape)
 

@@ -186,3 +186,26 @@ def test_report(spark, sample):
 def test_empty_tables(spark):
     assert_same_rows(find_leaks(table(spark, [(1, "some words")]), spark.createDataFrame([], ITEMS)), [(1, [])])
     assert find_leaks(table(spark, []), spark.createDataFrame([(1, "a b c d e f")], ITEMS)).collect() == []
+
+
+@pytest.mark.parametrize("held_cells", [2**25, 500])
+def test_the_space_is_that_of_all_passages_of_a_large_corpus(spark, monkeypatch, held_cells):
+    def noting(focus, background, idf, rank):
+        fitted.append((focus, fit_space(focus, background, idf, rank)))
+        return fitted[-1][1]
+
+    def gram_of(passages: np.ndarray) -> np.ndarray:
+        vectors = (passages[:, :, None] == used).sum(axis=1) * space.idf[used]
+        vectors /= lengths_of(passages, space.idf)[:, None]
+        return vectors.T @ vectors / len(passages)
+
+    chance, words, fitted = random.Random(13), [f"word{number}" for number in range(40)], []
+    texts = [" ".join(chance.choices(words, range(1, 41), k=8)) for _ in range(12_000)]
+    items = [(number, " ".join(words[5 * number : 5 * number + 10])) for number in range(5)]
+    monkeypatch.setattr(decontamination, "fit_space", noting)
+    monkeypatch.setattr("sparkdocs.llm.latent_space._HELD_CELLS", held_cells)
+    find_leaks(table(spark, list(enumerate(texts))), spark.createDataFrame(items, ITEMS), Search(rank=15))
+    ((focus, space),) = fitted
+    used, strides = np.setdiff1d(focus, [EMPTY]), Terms.of(pa.array(texts)).strides()[0]
+    exact = np.linalg.eigh(gram_of(focus) + gram_of(strides[::2]))[1][:, -15:]
+    assert space.vectors[:-1] @ space.vectors[:-1].T == pytest.approx(exact @ exact.T, abs=1e-3)
