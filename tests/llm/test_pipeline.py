@@ -90,3 +90,13 @@ def test_the_command_needs_a_secret_key(spark, sample, tmp_path, capsys):
         corpus_pipeline.main([sample.folder, str(tmp_path / "mix")])
     assert SURROGATE_KEY_SETTING in capsys.readouterr().err
     assert not (tmp_path / "mix").exists()
+
+
+def test_decontamination_learns_from_every_passage(spark, tmp_path, monkeypatch):
+    chance, stored = random.Random(8), []
+    rows = [{"doc_id": number, "text": prose(chance, 10, 10**6)} for number in range(12_000)]
+    folder = write_input(tmp_path, rows, [{"item_id": 1, "text": rows[0]["text"]}])
+    monkeypatch.setattr("sparkdocs.llm.latent_space.store", lambda parts: stored.append(store(parts)) or stored[-1])
+    kept = corpus_pipeline.decontaminate(spark, read_table(spark, folder, "documents"), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(1, len(rows)))
+    assert [parts.groupBy().sum("n_passages").first()[0] for parts in stored] == [len(rows)]
