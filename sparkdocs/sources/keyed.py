@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sparkdocs.plans.balance import join_skewed
+from sparkdocs.plans.membership import possibly_wanted
 from sparkdocs.plans.scratch import materialize, scratch_path
 from sparkdocs.session import configured
-from sparkdocs.settings import LOOKUP_FILE_ROWS, LOOKUP_KEYS, SHUFFLE_PARTITIONS
+from sparkdocs.settings import LOOKUP_FILE_BYTES, LOOKUP_FILE_ROWS, LOOKUP_KEYS, SHUFFLE_PARTITIONS
 from sparkdocs.sources import files, tables
 
 _SPOT = "_spot"
@@ -52,11 +53,11 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], folder: str | None = None) -> "Lookup":
         """Copy a table of several files' size to scratch space, or to ``folder`` unless an earlier run did."""
-        spark, n_rows = rows.sparkSession, rows.count()
-        if n_rows <= LOOKUP_FILE_ROWS.of(spark):
+        spark, n_files = rows.sparkSession, count_files(rows)
+        if n_files <= 1:
             return cls(rows, keys, None)
         folder = folder or scratch_path(spark)
-        tables.publish(spark, folder, lambda staging: write_keyed(rows, keys, staging, n_rows))
+        tables.publish(spark, folder, lambda staging: write_keyed(rows, keys, staging, n_files))
         return cls(rows, keys, folder)
 
     def at(self, wanted: DataFrame) -> DataFrame:
@@ -66,10 +67,17 @@ class Lookup:
         return _with_keys_of(wanted, self.rows, self.keys)
 
 
-def write_keyed(rows: DataFrame, keys: Sequence[str], folder: str, n_rows: int) -> None:
-    """Write about ``n_rows`` rows for :func:`look_up`. A single file's worth is not worth clustering."""
+def count_files(rows: DataFrame) -> int:
+    """How many files a table fills, by its rows or by the bytes of its texts."""
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "array<string>")]
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))).first()
+    spark = rows.sparkSession
+    return max(-(-n_rows // LOOKUP_FILE_ROWS.of(spark)), -(-(n_bytes or 0) // LOOKUP_FILE_BYTES.of(spark)))
+
+
+def write_keyed(rows: DataFrame, keys: Sequence[str], folder: str, n_files: int) -> None:
+    """Write rows that fill ``n_files`` for :func:`look_up`. A single file's worth is not worth clustering."""
     spark = rows.sparkSession
-    n_files = -(-n_rows // LOOKUP_FILE_ROWS.of(spark))
     if n_files <= 1:
         rows.write.parquet(folder)
         return
@@ -85,7 +93,8 @@ def write_keyed(rows: DataFrame, keys: Sequence[str], folder: str, n_rows: int)
 def look_up(folders: Sequence[str], schema: StructType, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
     """The rows of some folders whose key occurs in ``wanted``. A folder that is not clustered is read whole.
 
-    For more keys than :data:`~sparkdocs.settings.LOOKUP_KEYS` the chosen files are read whole, too.
+    For more keys than :data:`~sparkdocs.settings.LOOKUP_KEYS` the chosen files are read whole, too. A Bloom filter
+    then keeps nearly all other rows out of the join.
     """
     spark = wanted.sparkSession
 
@@ -95,7 +104,8 @@ def look_up(folders: Sequence[str], schema: StructType, keys: Sequence[str], wan
     ranges = {folder: _read_ranges(spark, folder) for folder in folders if files.exists(spark, f"{folder}/{_RANGES}")}
     spots = _spots_of(wanted, keys) if ranges else None
     if spots is None:
-        return found_in(_scan(spark, folders, schema))
+        whole = _scan(spark, folders, schema)
+        return found_in(possibly_wanted(whole, wanted, keys) if ranges else whole)
 
     def files_with(some: np.ndarray) -> DataFrame:
         paths = []
@@ -106,7 +116,7 @@ def look_up(folders: Sequence[str], schema: StructType, keys: Sequence[str], wan
 
     plain = _scan(spark, [folder for folder in folders if folder not in ranges], schema)
     if len(spots) > LOOKUP_KEYS.of(spark):
-        return found_in(plain, files_with(spots))
+        return found_in(possibly_wanted(plain.union(files_with(spots)), wanted, keys))
     groups = (spots[start : start + _SPOTS_PER_SCAN] for start in range(0, len(spots), _SPOTS_PER_SCAN))
     pages = [files_with(some).where(f"{_SPOT} IN ({'L, '.join(map(str, some))}L)") for some in groups]
     with configured(spark, {"spark.sql.parquet.pushdown.inFilterThreshold": _SPOTS_PER_SCAN}):

@@ -91,7 +91,7 @@ class LiveTable:
 
         def write(folder: str) -> None:
             if first < last and self.keys:
-                keyed.write_keyed(combined, self.keys, folder, rows.count())
+                keyed.write_keyed(combined, self.keys, folder, keyed.count_files(rows))
             elif first < last and self.sorted_by:
                 combined.orderBy(self.sorted_by).write.parquet(folder)
             else:

@@ -157,3 +157,14 @@ def test_all_tasks_share_the_copy_for_a_write_log(spark, tmp_path):
 
 def test_all_tasks_share_the_copy_for_a_term_dictionary(spark, tmp_path):
     assert largest_share_of_copy(spark, tmp_path, "term_dictionary_stream") < 0.25
+
+
+def test_few_long_texts_are_sorted_in_parts_of_bounded_size(spark, tmp_path):
+    tables = Tables.write(tmp_path / "in", doc_changes=[change(1, "delete", "1", 0, index_name="i1")])
+    docs = numbered_docs(spark, 400).selectExpr("*", "1L AS doc_version", "repeat('word ', 1000) AS text")
+    docs.write.parquet(f"{tables.folder}/stored_docs.parquet")
+    with configured(spark, {settings.LOOKUP_FILE_BYTES.key: 100_000, settings.LOOKUP_KEYS.key: 0}):
+        counted = JOBS["term_dictionary_stream"](spark, tables.folder, tmp_path / "out")
+    assert_same_rows(counted, [(f"i{n}", "word", count, 1_000 * count) for n, count in enumerate([134, 132, 133])])
+    sizes = tables.sql(f"SELECT sum(length(text)) FROM '{tmp_path}/out/start/*.parquet' GROUP BY filename")
+    assert max(sizes)[0] < 150_000
