@@ -35,6 +35,8 @@ _PLAN = ("terms", "leading", "required", "split", "min_score", "scope", "scope_t
 # What a candidate carries along while its trailing terms are still to be looked up.
 _FOR_LOOKUPS = ("split", "trailing_count", "trailing_weight")
 
+_OF_ASKED_TYPE = "scope_type IS NULL OR scope_type = doc_type"
+
 # Looking a term up for one candidate costs about as much as scanning this many postings.
 _LOOKUP_COST = 5
 
@@ -161,6 +163,7 @@ def lead_with(probes: DataFrame, leads: Column, cut: Column | float = 0.0) -> Da
     return probes.withColumns({"leads": leads, "cut": F.lit(cut)}).withColumns(
         {
             "visits": F.expr(f"sum(IF(leads AND term != '{EVERY_DOCUMENT}', doc_freq, 0D))").over(query),
+            "term_count": F.count("*").over(query),
             "trailing_count": F.expr("count_if(NOT leads OR cut > 0)").over(query),
             "trailing_weight": F.expr("sum(IF(leads AND cut = 0, 0D, weight * IF(leads, cut, peak)))").over(query),
         }
@@ -184,8 +187,10 @@ def find_hits(postings: Postings, probes: DataFrame, floor: Column | None = None
     def paired(some: DataFrame) -> DataFrame:
         return join(some).where(_reaches_cut(postings) & in_stride)
 
-    complete = _find_candidates(paired(leading.where("trailing_count = 0")), hit)
-    partial = _find_candidates(paired(leading.where("trailing_count > 0")), [*hit, *_FOR_LOOKUPS])
+    several = leading.where("term_count > 1")
+    single = _single_term_hits(paired(leading.where("term_count = 1")), hit)
+    complete = _find_candidates(paired(several.where("trailing_count = 0")), hit).union(single)
+    partial = _find_candidates(paired(several.where("trailing_count > 0")), [*hit, *_FOR_LOOKUPS])
     hopeful = partial.where("matched + trailing_count >= required")
     if floor is not None:
         hopeful = hopeful.where(F.col("score") + F.col("trailing_weight") * postings.max_impact >= floor)
@@ -224,12 +229,17 @@ def _reaches_cut(postings: Postings) -> Column:
 def _find_candidates(pairs: DataFrame, kept: list[str]) -> DataFrame:
     """The in-scope documents that hold a leading term, with ``matched`` and ``score`` for those terms."""
     return (
-        pairs.where("scope_type IS NULL OR scope_type = doc_type")
+        pairs.where(_OF_ASKED_TYPE)
         .groupBy(*kept, "required")
         .agg(F.expr("count(*) AS matched"), F.expr("sum(weight * impact) AS score"))
     )
 
 
+def _single_term_hits(pairs: DataFrame, kept: list[str]) -> DataFrame:
+    """Like :func:`_find_candidates` for queries of one term. Each posting is a whole hit, so none is shuffled."""
+    return pairs.where(_OF_ASKED_TYPE).select(*kept, "required", F.lit(1), F.expr("weight * impact"))
+
+
 def _look_up_trailing(postings: Postings, trailing: DataFrame, candidates: DataFrame) -> DataFrame:
     """Complete ``matched`` and ``score`` of the candidates, and add their ``shared_score``."""
     on = [*postings.key, "term"]

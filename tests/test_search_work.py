@@ -82,3 +82,20 @@ def test_similar_documents_are_exported_without_shuffling_all_postings(spark, aw
 
 def test_past_matches_are_counted_without_shuffling_all_postings(spark, awkward, as_if_huge, monkeypatch):
     assert not shuffles_all_postings(spark, awkward, monkeypatch, "count_as_of_request")
+
+
+def test_the_hits_of_a_single_word_are_not_regrouped(spark, tmp_path, monkeypatch):
+    def noting(pairs, kept):
+        paired.append(pairs)
+        return find_candidates(pairs, kept)
+
+    paired, find_candidates = [], matching._find_candidates
+    tables = Tables.write(
+        tmp_path,
+        stored_docs=[{"doc_no": n, "index_name": "main", "text": "the" + " fox" * (n % 7)} for n in range(200)],
+        query_requests=[{"request_id": 1, "kind": "alias", "indices": "live", "q": "the"}],
+        index_catalog=[{"index_name": "main", "index_state": "open", "aliases": ["live"]}],
+    )
+    monkeypatch.setattr(matching, "_find_candidates", noting)
+    assert_same_rows(JOBS["alias_search"](spark, tables.folder), expected_rows("alias_search", tables))
+    assert paired and all(pairs.isEmpty() for pairs in paired)
