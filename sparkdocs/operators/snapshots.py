@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from sparkdocs.functions.columns import holds, is_filled
 from sparkdocs.plans.balance import join_skewed
+from sparkdocs.plans.membership import join_sparse
 from sparkdocs.plans.ranking import last_per_key
 from sparkdocs.plans.scratch import materialize
-from sparkdocs.sources.layout import beside, stayed_in_place
+from sparkdocs.settings import SIEVE_ABOVE_CHANGES
+from sparkdocs.sources.layout import beside, bucket_count, stayed_in_place
 from sparkdocs.sources.schemas import ADDRESS, METADATA_FIELDS, PLACE_TYPE, SOURCE_FIELDS
 
 # Everything that replacing a document sets.
@@ -42,12 +44,13 @@ def merge(
 
     ``assign`` and ``delete`` see the patch as the struct ``patch``; ``assign`` also sees the stored
     columns, which are null for a new document. The patches are stored first, so Spark knows their
-    size: if they are few it broadcasts them, and the store is not shuffled. A store with a
+    size: if they are few it broadcasts them, and the store is not shuffled. If they are many, little
+    more than the documents that they address is. A store with a
     :class:`~sparkdocs.sources.layout.Layout` is not shuffled however many they are.
     """
     packed = materialize(patches).select(*ADDRESS, F.struct(*patches.drop(*ADDRESS).columns).alias("patch"))
     stays = F.lit(True) if delete is None else ~holds(delete)
-    rows = stored.join(packed, list(ADDRESS), "left").where(stays)
+    rows = with_changes(stored, packed).where(stays)
     if insert:
         # Only the addresses are sorted for numbering, not the documents.
         free = packed.where(stays).select(*ADDRESS).join(stored_at(stored, packed), list(ADDRESS), "left_anti")
@@ -57,6 +60,13 @@ def merge(
     return stayed_in_place(rows.withColumns(patched).select(*stored.columns))
 
 
+def with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every stored document with the ``changes`` at its address, if any. They should be cheap to count and read."""
+    if bucket_count(stored) or changes.count() <= SIEVE_ABOVE_CHANGES.of(stored.sparkSession):
+        return stored.join(changes, list(ADDRESS), "left")
+    return join_sparse(stored, changes, ADDRESS)
+
+
 def replace_documents(
     stored: DataFrame, patches: DataFrame, version: Column, delete: Column | None = None
 ) -> DataFrame:

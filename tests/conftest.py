@@ -18,6 +18,7 @@ AS_IF_HUGE = {
     settings.COMMON_TERM_DOCS.key: 25,
     settings.PRUNE_ABOVE_POSTINGS.key: 0,
     settings.LOOKUP_FILE_ROWS.key: 100,
+    settings.SIEVE_ABOVE_CHANGES.key: 0,
     settings.PREDICATES_PER_SCAN.key: 16,
     "spark.sql.shuffle.partitions": 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
