@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkdocs.functions.columns import content_key
-from sparkdocs.operators.matching import find_hits, plan_searches
+from sparkdocs.operators.matching import Queries, find_hits, plan_searches
 from sparkdocs.operators.postings import build_postings
 from sparkdocs.plans.balance import join_skewed
 from sparkdocs.plans.ranking import top_rows
 from sparkdocs.plans.scratch import materialize
+from sparkdocs.settings import COMMON_TERM_DOCS
 
 _DEFINITION = ("terms", "require_all", "indices", "doc_types")
 
@@ -43,54 +44,84 @@ def summarise_hits(
     :func:`~sparkdocs.operators.matching.scope`. ``mean`` averages a whole-number ``measure`` where it is not
     null. ``missing_count`` counts the search's hits that are in no bucket of the facet.
 
-    Equal searches are summarised once, and get only their reported buckets. Hits are counted per distinct
-    query, so searches that share an index or a common word share that work too.
+    Equal searches are summarised once, and get only their reported buckets. Searches with many hits are counted
+    per distinct query, so those that share an index or a common word share that work too. The few hits of any
+    other search go to one task, which counts and ranks them without shuffling a bucket.
     """
     sorted_lists = {name: F.sort_array(name) for name in _DEFINITION if name != "require_all"}
     named = searches.withColumns(sorted_lists).withColumn("search", content_key(*_DEFINITION))
     distinct = materialize(named.select("search", *_DEFINITION).distinct())
-    buckets = materialize(_count_buckets(docs, distinct, facets, measure))
-    reported = _rank_buckets(buckets, {facet.name: facet.size for facet in facets if facet.size is not None})
+    reported = _report_buckets(docs, distinct, facets, measure)
     mean = F.try_divide(F.col("measure_sum").cast("double"), "measure_count").alias("mean")
     found = join_skewed(named.select(*keys, "search").distinct(), reported, ["search"])
     return found.select(*keys, "facet", "bucket_rank", "bucket", "doc_count", mean, "missing_count")
 
 
-def _count_buckets(docs: DataFrame, searches: DataFrame, facets: Sequence[Facet], measure: str) -> DataFrame:
-    """The sums of every bucket of every search. Hits without a value are in the null bucket."""
+def _report_buckets(docs: DataFrame, searches: DataFrame, facets: Sequence[Facet], measure: str) -> DataFrame:
+    """The sums and ranks of the reported buckets of every search. Hits without a value are in the null bucket."""
 
-    def memberships(facet: Facet) -> Column:
+    def buckets_of(facet: Facet) -> Column:
         values = F.array_distinct(F.array_compact(facet.values))
-        buckets = F.when(F.size(values) > 0, values).otherwise(F.array(F.lit(None)))
-        return F.transform(buckets, lambda bucket: F.struct(F.lit(facet.name).alias("facet"), bucket.alias("bucket")))
+        return F.when(F.size(values) > 0, values).otherwise(F.array(F.lit(None)))
+
+    def add_up(hits: DataFrame, key: str) -> DataFrame:
+        named = [F.struct(F.lit(facet.name).alias("facet"), F.col(name).alias("in")) for name, facet in held.items()]
+        members = hits.select(key, "measure", F.inline(F.array(*named))).withColumn("bucket", F.explode_outer("in"))
+        return members.groupBy(key, "facet", "bucket").agg(*[value.alias(name) for name, value in sums.items()])
+
+    exact = F.col("measure").cast("decimal(20,0)")
+    sums = {"doc_count": F.count("*"), "measure_sum": F.sum(exact), "measure_count": F.count(exact)}
+    held = {f"buckets_{place}": facet for place, facet in enumerate(facets)}
+    sizes = {facet.name: facet.size for facet in facets if facet.size is not None}
+    values = [buckets_of(facet).alias(name) for name, facet in held.items()]
+    described = docs.select("doc_no", F.col(measure).alias("measure"), *values)
 
     postings = build_postings(docs, searches, scored=False)
     queries = plan_searches(postings, searches, share_common=True)
+    narrow, broad = _split_routes(queries)
     hits = find_hits(postings, queries.probes).where("shared_score IS NULL").select("query", "doc_no")
-    exact = F.col(measure).cast("decimal(20,0)").alias("measure")
-    described = docs.select("doc_no", exact, F.concat(*map(memberships, facets)).alias("memberships"))
-    sums = {"doc_count": F.count("*"), "measure_sum": F.sum("measure"), "measure_count": F.count("measure")}
-    per_query = (
-        join_skewed(hits, described, ["doc_no"])
-        .select("query", "measure", F.inline_outer("memberships"))
-        .groupBy("query", "facet", "bucket")
-        .agg(*[value.alias(name) for name, value in sums.items()])
-    )
-    per_search = queries.per_search(per_query).groupBy("search", "facet", "bucket")
-    return per_search.agg(*[F.sum(name).alias(name) for name in sums])
+    # A hit is counted for each narrow search of its query, and once, under the query's own key, for all broad ones.
+    tallies = narrow.selectExpr("query", "search AS tally", "true AS is_own")
+    tallies = tallies.union(broad.selectExpr("query", "query AS tally", "false AS is_own").distinct())
+    hits = join_skewed(join_skewed(hits, tallies, ["query"]), described, ["doc_no"])
+    hits = materialize(hits.drop("query", "doc_no"))
+
+    own = add_up(hits.where("is_own").withColumnRenamed("tally", "search").repartition("search"), "search")
+    per_query = add_up(hits.where("NOT is_own").withColumnRenamed("tally", "query"), "query")
+    shared = join_skewed(broad, per_query, ["query"])
+    shared = materialize(shared.groupBy("search", "facet", "bucket").agg(*[F.sum(name).alias(name) for name in sums]))
+    return _rank_buckets(own, sizes).unionByName(_rank_buckets(_leading_buckets(shared, sizes), sizes))
+
+
+def _split_routes(queries: Queries) -> tuple[DataFrame, DataFrame]:
+    """The routes of the searches that can have only few hits, and those of the others."""
+    reached = queries.probes.where("leads").groupBy("query").agg(F.sum("doc_freq").alias("postings"))
+    # A search's queries for different scopes have the same terms, and find different documents.
+    most = F.max("postings").over(Window.partitionBy("search"))
+    is_narrow = (most <= COMMON_TERM_DOCS.of(reached.sparkSession)).alias("narrow")
+    routes = materialize(join_skewed(queries.routes, reached, ["query"]).select("query", "search", is_narrow))
+    return routes.where("narrow").drop("narrow"), routes.where("NOT narrow").drop("narrow")
+
+
+def _size_and_order(sizes: dict[str, int]) -> tuple[Column, list[Column]]:
+    """How many buckets a facet reports, and their order. The null one leads."""
+    size = F.coalesce(*[F.when(F.col("facet") == name, own) for name, own in sizes.items()], F.lit(None).cast("int"))
+    return size, [F.isnull("bucket").desc(), F.when(size.isNotNull(), F.col("doc_count")).desc()]
+
+
+def _leading_buckets(buckets: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """The buckets that can be reported, and the null ones, found without sorting a large facet in one task."""
+    (size, order), most = _size_and_order(sizes), max(sizes.values(), default=0) + 1
+    leaders = top_rows(buckets.where(size.isNotNull()), ["search", "facet"], order, ["bucket"], most)
+    return buckets.where(size.isNull()).unionByName(leaders.drop("hit_rank"))
 
 
 def _rank_buckets(buckets: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """The reported buckets. The null one leads its facet until the others have taken their ``missing_count``."""
-    group, is_missing = ["search", "facet"], F.isnull("bucket")
-    size = F.coalesce(*[F.when(F.col("facet") == name, own) for name, own in sizes.items()], F.lit(None).cast("int"))
-    order = [is_missing.desc(), F.when(size.isNotNull(), F.col("doc_count")).desc()]
-    leaders = top_rows(buckets.where(size.isNotNull()), group, order, ["bucket"], max(sizes.values(), default=0) + 1)
-    facet = Window.partitionBy(*group).orderBy(*order, "bucket")
+    """The reported buckets. The null one stays until the others have taken their ``missing_count``."""
+    size, order = _size_and_order(sizes)
+    facet = Window.partitionBy("search", "facet").orderBy(*order, "bucket")
     return (
-        buckets.where(size.isNull())
-        .unionByName(leaders.drop("hit_rank"))
-        .withColumn("missing_count", F.sum(F.when(is_missing, F.col("doc_count")).otherwise(0)).over(facet))
+        buckets.withColumn("missing_count", F.expr("sum(IF(bucket IS NULL, doc_count, 0))").over(facet))
         .withColumn("bucket_rank", F.count("bucket").over(facet).cast("int"))
         .where(F.col("bucket_rank").between(1, F.coalesce(size, "bucket_rank")))
     )
