@@ -109,8 +109,7 @@ def purge_log_replay(spark: SparkSession, input_dir: str, output_dir: str | None
     searches, void = catalog.resolve_searches(run.table("index_catalog"), run.query_requests("purge"))
     run.write("void", void)
     snapshot, fates = purges.replay_with_purges(*_store_and_log(run), searches)
-    final = fates.join(run.write("stored_docs", snapshot), list(ADDRESS), "left")
-    return run.answer("fates", final.selectExpr(*ADDRESS, "doc_no IS NOT NULL AS present", "text", "purged_by"))
+    return run.answer("fates", purges.final_states(run.write("stored_docs", snapshot), fates))
 
 
 def cascade_delete(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -40,6 +40,16 @@ def replay_with_purges(stored: DataFrame, changes: DataFrame, purges: DataFrame)
     )
 
 
+def final_states(snapshot: DataFrame, fates: DataFrame) -> DataFrame:
+    """The two results of :func:`replay_with_purges` as ``present``, ``text`` and ``purged_by`` per address.
+
+    A document that is still there was not purged, so its text needs no join.
+    """
+    present = snapshot.dropna(subset=ADDRESS).selectExpr(*ADDRESS, "doc_no IS NOT NULL AS present", "text")
+    absent = fates.join(snapshot, list(ADDRESS), "left_anti").withColumn("present", F.lit(False))
+    return present.unionByName(absent, allowMissingColumns=True)
+
+
 def _first_matching_purges(versions: DataFrame, purges: DataFrame) -> DataFrame:
     """Each query's hits and purges are walked backwards in time, so repeated purges are not paired with hits."""
     postings = build_postings(versions, purges, key=(*ADDRESS, "at"), scored=False)
