@@ -9,6 +9,7 @@ from sparkdocs.functions.options import asked_scopes, offered_scopes
 from sparkdocs.functions.text import distinct_terms
 from sparkdocs.operators.matching import find_hits, plan_searches, scope, words
 from sparkdocs.operators.postings import Postings, build_postings
+from sparkdocs.operators.snapshots import with_changes
 from sparkdocs.plans.balance import join_skewed, spread
 from sparkdocs.plans.ordered import with_preceding
 from sparkdocs.plans.scratch import materialize
@@ -90,8 +91,8 @@ def _versions(stored: DataFrame, writes: DataFrame) -> DataFrame:
         .where("op = 'index' AND (until IS NULL OR sent_at < until)")
         .selectExpr("index_name", "doc_type", "text", "struct(seq AS number, sent_at AS since, until) AS version")
     )
-    first_writes = writes.groupBy(*ADDRESS).agg(F.min("sent_at").alias("until"))
-    original = stored.join(first_writes, list(ADDRESS), "left").selectExpr(
+    first_writes = materialize(writes.groupBy(*ADDRESS).agg(F.min("sent_at").alias("until")))
+    original = with_changes(stored, first_writes).selectExpr(
         "index_name", "doc_type", "text", "struct(doc_no AS number, CAST(NULL AS TIMESTAMP_NTZ) AS since, until)"
     )
     return written.union(original)
