@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from sparkdocs.functions.columns import content_key, holds
 from sparkdocs.functions.options import DEFAULT_PAGE_SIZE, name_list, non_negative, page_bounds
 from sparkdocs.functions.scoring import SCORE_DECIMALS, best_first, tf_idf
-from sparkdocs.functions.text import distinct_terms, term_counts, terms
+from sparkdocs.functions.text import term_counts, terms
 from sparkdocs.operators.lookup import find_documents
 from sparkdocs.operators.matching import Queries, find_hits, plan_term, share_queries
 from sparkdocs.operators.paging import paginate
-from sparkdocs.operators.postings import Postings, count_documents
+from sparkdocs.operators.postings import Postings
 from sparkdocs.operators.top_hits import merge_pages, query_leaders
 from sparkdocs.plans.balance import join_skewed, spread
 from sparkdocs.plans.membership import sieved
@@ -19,6 +19,8 @@ from sparkdocs.sources.schemas import ADDRESS
 
 DEFAULT_SHARE = 0.3
 
+_DOCUMENT = ("doc_no", "index_name", "doc_type")
+
 
 def required_terms(chosen: Column, share: Column | float = DEFAULT_SHARE) -> Column:
     """How many of ``chosen`` terms a hit must hold: at least one, and at least the share."""
@@ -73,23 +75,45 @@ def _missing(askers: DataFrame, examples: DataFrame) -> DataFrame:
 
 def _plan(docs: DataFrame, examples: DataFrame, among: Column | None) -> tuple[Postings, Queries]:
     """The examples' queries, and the postings of the terms that they chose."""
-    wanted = examples.select(F.explode("counts.term").alias("term")).distinct()
-    doc_freqs = materialize(count_documents(sieved(_postings_of_all_views(docs), materialize(wanted), ["term"])))
-    queries = share_queries(_choose_terms(examples, doc_freqs, docs.count()))
-    chosen, eligible = queries.probes.selectExpr("array(term) AS terms"), docs if among is None else docs.where(among)
-    return Postings.of(_postings_of_all_views(eligible)).narrowed_to(chosen), queries
+    analysed = materialize(_analyse(docs, F.lit(True) if among is None else holds(among)))
+    wanted = _postings_among(analysed, examples.select(F.explode("counts.term").alias("term")))
+    per_view = _in_each_view(wanted.groupBy("term", "fields").count())
+    doc_freqs = materialize(per_view.groupBy("term").agg(F.sum("count").alias("doc_freq")))
+    queries = share_queries(_choose_terms(examples, doc_freqs, analysed.count()))
+    offered = _in_each_view(_postings_among(analysed.where("eligible"), queries.probes))
+    return Postings.of(offered).narrowed_to(queries.probes.selectExpr("array(term) AS terms")), queries
+
+
+def _analyse(docs: DataFrame, eligible: Column) -> DataFrame:
+    """Each document's distinct terms, apart by the fields that hold them."""
+    analysed = [terms(name).alias(name) for name in ("title", "text")]
+    return (
+        spread(docs)
+        .select(*_DOCUMENT, eligible.alias("eligible"), *analysed)
+        .select(
+            *_DOCUMENT,
+            "eligible",
+            F.array_except("title", "text").alias("title_only"),
+            F.array_except("text", "title").alias("text_only"),
+            F.array_intersect("text", "title").alias("in_both"),
+        )
+    )
 
 
-def _postings_of_all_views(docs: DataFrame) -> DataFrame:
-    """A document's terms as ``title:term``, as ``text:term``, and bare for both fields together.
+def _postings_among(analysed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The postings of the terms that are ``wanted`` in any view, and of few others, with their ``fields``."""
+    bare = materialize(wanted.select(F.substring_index("term", ":", -1).alias("term")).distinct())
+    parts = "stack(3, 'title', title_only, 'text', text_only, 'both', in_both) AS (fields, terms)"
+    each_term = analysed.selectExpr(*_DOCUMENT, parts).selectExpr(*_DOCUMENT, "fields", "explode_outer(terms) AS term")
+    return sieved(each_term.where("term IS NOT NULL"), bare, ["term"])
 
-    Terms are labelled after they are exploded, since Spark generates no code for lambdas.
-    """
-    document = ["doc_no", "index_name", "doc_type"]
-    analysed = spread(docs).select(*document, *[distinct_terms(name).alias(name) for name in ("title", "text")])
-    views = "explode(map('title:', title, 'text:', text, '', array_union(title, text))) AS (label, terms)"
-    each_term = analysed.selectExpr(*document, views).selectExpr(*document, "label", "explode_outer(terms) AS term")
-    return each_term.where("term IS NOT NULL").selectExpr(*document, "label || term AS term")
+
+def _in_each_view(rows: DataFrame) -> DataFrame:
+    """A term as ``title:term`` and as ``text:term`` where its ``fields`` say so, and bare for both together."""
+    labels = """CASE fields WHEN 'title' THEN array('', 'title:') WHEN 'text' THEN array('', 'text:')
+        ELSE array('', 'title:', 'text:') END"""
+    labelled = rows.selectExpr("*", f"explode({labels}) AS label")
+    return labelled.withColumn("term", F.concat("label", "term")).drop("fields", "label")
 
 
 def _read_examples(docs: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
