@@ -99,3 +99,22 @@ def test_the_hits_of_a_single_word_are_not_regrouped(spark, tmp_path, monkeypatc
     monkeypatch.setattr(matching, "_find_candidates", noting)
     assert_same_rows(JOBS["alias_search"](spark, tables.folder), expected_rows("alias_search", tables))
     assert paired and all(pairs.isEmpty() for pairs in paired)
+
+
+def test_a_log_of_searches_joins_only_the_postings_that_can_reach_a_page(spark, as_if_huge, tmp_path, monkeypatch):
+    def noting(offered, *rest):
+        joined.append(offered)
+        return choose_join(offered, *rest)
+
+    chance, joined, choose_join = random.Random(2), [], matching.choose_join
+    texts = [chance.choices(["the", "of", "fox"], [1, 1, 30], k=chance.randint(5, 80)) for _ in range(3_000)]
+    docs = [
+        {"doc_no": n, "index_name": f"part{n % 3}", "doc_type": f"kind{n % 2}", "text": " ".join([*t, f"w{n % 500}"])}
+        for n, t in enumerate(texts)
+    ]
+    asked = [{"q": "the"}, {"q": "w7 of", "indices": "part1"}, {"q": None}, {"q": None, "doc_types": "kind1"}]
+    requests = [{**request, "search_id": n, "from_hit": n, "page_size": 2} for n, request in enumerate(asked)]
+    tables = Tables.write(tmp_path, stored_docs=docs, search_requests=requests)
+    monkeypatch.setattr(matching, "choose_join", noting)
+    assert_same_rows(JOBS["search_batch"](spark, tables.folder), expected_rows("search_batch", tables))
+    assert joined and all(offered.count() < len(docs) / 2 for offered in joined)
