@@ -1,14 +1,18 @@
 """More like this: search for documents with the most characteristic terms of an example."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkdocs.functions.columns import content_key, holds
+from sparkdocs.functions.columns import bind, content_key, holds
 from sparkdocs.functions.options import DEFAULT_PAGE_SIZE, name_list, non_negative, page_bounds
 from sparkdocs.functions.scoring import SCORE_DECIMALS, best_first, tf_idf
 from sparkdocs.functions.text import term_counts, terms
 from sparkdocs.operators.lookup import find_documents
-from sparkdocs.operators.matching import Queries, find_hits, plan_term, share_queries
+from sparkdocs.operators.matching import Queries, find_hits, leading_postings, plan_term, share_queries
 from sparkdocs.operators.paging import paginate
 from sparkdocs.operators.postings import Postings
 from sparkdocs.operators.top_hits import merge_pages, query_leaders
@@ -46,7 +50,7 @@ def scroll_like(docs: DataFrame, requests: DataFrame, among: Column | None = Non
     """Like :func:`more_like` with every hit, and its ``page_no`` in pages of ``search_size`` from one view."""
     askers, examples = _read_examples(docs, requests)
     postings, queries = _plan(docs, examples, among)
-    hits = queries.per_search(find_hits(postings, queries.probes).select("query", "doc_no", "score"))
+    hits = queries.per_search(_every_hit(postings, queries).select("query", "doc_no", "score"))
     size = F.coalesce(F.nullifzero(F.col("depth") - F.col("skip")), F.lit(DEFAULT_PAGE_SIZE)).alias("size")
     others = materialize(hits.where("doc_no != example_no").select("request", size, "doc_no", "score"))
     pages = paginate(others, [best_first(), "doc_no"], F.col("size"), ["request"]).drop("size", "page_pos")
@@ -57,7 +61,7 @@ def count_like(docs: DataFrame, requests: DataFrame) -> DataFrame:
     """``like_id`` and the ``total`` of all hits that :func:`more_like` pages through; null without an example."""
     askers, examples = _read_examples(docs, requests)
     postings, queries = _plan(docs, examples, None)
-    counts = queries.per_search(find_hits(postings, queries.probes).groupBy("query").count())
+    counts = queries.per_search(_every_hit(postings, queries).groupBy("query").count())
     # An example holds all of its own terms, so it is among the hits exactly if it is in scope.
     excluded = F.expr("NOT array_contains(indices, index_name) OR NOT array_contains(doc_types, example_type)")
     others = F.coalesce(F.col("hits") - F.when(excluded, 0).otherwise(1), F.lit(0))
@@ -65,6 +69,11 @@ def count_like(docs: DataFrame, requests: DataFrame) -> DataFrame:
     return _per_asker(askers, totals.select("request", F.when(F.isnotnull("example_no"), others).alias("total")))
 
 
+def _every_hit(postings: Postings, queries: Queries) -> DataFrame:
+    offered = materialize(leading_postings(postings, queries.probes)) if postings.are_many else None
+    return find_hits(postings, queries.probes, offered=offered)
+
+
 def _per_asker(askers: DataFrame, per_request: DataFrame) -> DataFrame:
     return join_skewed(askers, per_request, ["request"]).drop("request")
 
@@ -76,36 +85,52 @@ def _missing(askers: DataFrame, examples: DataFrame) -> DataFrame:
 def _plan(docs: DataFrame, examples: DataFrame, among: Column | None) -> tuple[Postings, Queries]:
     """The examples' queries, and the postings of the terms that they chose."""
     analysed = materialize(_analyse(docs, F.lit(True) if among is None else holds(among)))
-    wanted = _postings_among(analysed, examples.select(F.explode("counts.term").alias("term")))
-    per_view = _in_each_view(wanted.groupBy("term", "fields").count())
-    doc_freqs = materialize(per_view.groupBy("term").agg(F.sum("count").alias("doc_freq")))
+    wanted = _among(_partial_counts(analysed), examples.select(F.explode("counts.term").alias("term")))
+    doc_freqs = materialize(_in_each_view(wanted).groupBy("term").agg(F.sum("count").alias("doc_freq")))
     queries = share_queries(_choose_terms(examples, doc_freqs, analysed.count()))
-    offered = _in_each_view(_postings_among(analysed.where("eligible"), queries.probes))
+    offered = _in_each_view(_among(_each_term(analysed.where("eligible")), queries.probes))
     return Postings.of(offered).narrowed_to(queries.probes.selectExpr("array(term) AS terms")), queries
 
 
 def _analyse(docs: DataFrame, eligible: Column) -> DataFrame:
-    """Each document's distinct terms, apart by the fields that hold them."""
+    """Each document's distinct terms, apart by the fields that hold them.
+
+    They are joined by spaces, which is much cheaper to store and to read than an array.
+    """
     analysed = [terms(name).alias(name) for name in ("title", "text")]
+    parts = {"title": F.array_except("title", "both"), "text": F.array_except("text", "both"), "both": F.col("both")}
     return (
         spread(docs)
         .select(*_DOCUMENT, eligible.alias("eligible"), *analysed)
-        .select(
-            *_DOCUMENT,
-            "eligible",
-            F.array_except("title", "text").alias("title_only"),
-            F.array_except("text", "title").alias("text_only"),
-            F.array_intersect("text", "title").alias("in_both"),
-        )
+        .withColumn("both", F.array_intersect("text", "title"))
+        .select(*_DOCUMENT, "eligible", *[F.array_join(part, " ").alias(fields) for fields, part in parts.items()])
     )
 
 
-def _postings_among(analysed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The postings of the terms that are ``wanted`` in any view, and of few others, with their ``fields``."""
+def _partial_counts(analysed: DataFrame) -> DataFrame:
+    """For each batch of documents, the ``count`` of those that hold a ``term`` in just these ``fields``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fields, joined in zip(batch.schema.names, batch.columns):
+                found, counts = pc.value_counts(pc.list_flatten(pc.split_pattern(joined, " "))).flatten()
+                labels = pa.repeat(pa.scalar(fields, found.type), len(found))
+                yield pa.record_batch([labels, found, counts], ["fields", "term", "count"])
+
+    return analysed.select("title", "text", "both").mapInArrow(count, "fields string, term string, count long")
+
+
+def _each_term(analysed: DataFrame) -> DataFrame:
+    """A row for each document and ``term``, with the ``fields`` that hold it."""
+    parts = "stack(3, 'title', title, 'text', text, 'both', `both`) AS (fields, terms)"
+    each_part = analysed.selectExpr(*_DOCUMENT, parts).where("terms != ''")
+    return each_part.selectExpr(*_DOCUMENT, "fields", "explode_outer(split(terms, ' ')) AS term")
+
+
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of the terms that are ``wanted`` in any view, and of few others."""
     bare = materialize(wanted.select(F.substring_index("term", ":", -1).alias("term")).distinct())
-    parts = "stack(3, 'title', title_only, 'text', text_only, 'both', in_both) AS (fields, terms)"
-    each_term = analysed.selectExpr(*_DOCUMENT, parts).selectExpr(*_DOCUMENT, "fields", "explode_outer(terms) AS term")
-    return sieved(each_term.where("term IS NOT NULL"), bare, ["term"])
+    return sieved(rows.where("term != ''"), bare, ["term"])
 
 
 def _in_each_view(rows: DataFrame) -> DataFrame:
@@ -129,16 +154,20 @@ def _read_examples(docs: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
         """CASE like_fields WHEN 'title' THEN doc.title WHEN 'text' THEN doc.text
            ELSE concat_ws(' ', doc.title, doc.text) END"""
     )
-    allowed = F.filter(
-        term_counts(F.filter(terms(text), lambda term: ~holds(F.array_contains("stop_words", term)))),
-        lambda count: _within(count["tf"], "min_term_freq")
-        & _within(F.length(count["term"]), "min_word_len", "max_word_len"),
+    allowed = bind(
+        F.transform("stop_words", lambda word: F.lower(word)),
+        lambda stop_words: F.filter(
+            term_counts(terms(text)),
+            lambda count: _within(count["tf"], "min_term_freq")
+            & _within(F.length(count["term"]), "min_word_len", "max_word_len")
+            & ~holds(F.array_contains(stop_words, count["term"])),
+        ),
     )
 
     def names(option: str, own: str) -> Column:
         return F.when(F.col(option).isNull(), F.array(own)).otherwise(name_list(option))
 
-    examples = found.withColumn("stop_words", F.transform("stop_words", lambda word: F.lower(word))).select(
+    examples = found.select(
         "request",
         *ADDRESS,
         "min_doc_freq",
